@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from vitals.jobs.refresh import refresh
+from vitals.period import DEFAULT_PERIOD
 from vitals.session import session_builder
+from vitals.sources.feeds import parquet_feeds
 from vitals.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,3 +39,11 @@ def data_dir() -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def refreshed_store(spark: SparkSession, data_dir: str) -> Store:
+    """A store with all twelve tables. Tests must not change it."""
+    filled = Store.new(spark)
+    refresh(parquet_feeds(spark, data_dir), filled, DEFAULT_PERIOD).raise_for_failures()
+    return filled

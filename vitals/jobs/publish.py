@@ -10,11 +10,11 @@ from vitals.operators.columns import summarise
 from vitals.operators.grids import as_text, grid_export
 from vitals.operators.rows import union_by_name
 from vitals.plans import quality
-from vitals.session import run_together
+from vitals.session import cached, run_together
 from vitals.sources.feeds import Feeds, typed
 from vitals.sources.landing import broken_documents, intact_documents
 from vitals.sources.store import Store, Table
-from vitals.sources.tables import DAY_COLUMNS, TRAINING_LOAD
+from vitals.sources.tables import DAY_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -85,24 +85,19 @@ def read_sheet(store: Store, table: Table, user_id: int) -> DataFrame:
     return store.read(sheets_of(table), {user_id % SHEET_SHARDS}).where(f"user_id = {user_id:d}").orderBy("sheet_row")
 
 
-def report_verdicts(store: Store, load: DataFrame) -> None:
-    """Store the findings on a training load table and a verdict per athlete, and log the totals."""
+def report_findings(store: Store, load: DataFrame) -> None:
+    """Store the findings on a training load table and log their number per rule. They never undo its write."""
     store.write(LOAD_FINDINGS, quality.load_findings(load))
-    store.write(LOAD_VERDICTS, quality.load_verdicts(load, store.read(LOAD_FINDINGS)))
-    totals = summarise(
-        store.read(LOAD_VERDICTS),
-        [],
-        passed="count_if(passed)",
-        failed="count_if(NOT passed)",
-        warnings="coalesce(sum(warnings), 0)",
-    ).first()
-    level = logging.WARNING if totals.failed else logging.INFO
-    logger.log(level, "Training load: %d athletes passed, %d failed, %d warnings.", *totals)
-
-
-def validate_load(store: Store) -> None:
-    """Check the stored training load table. Findings are reported and never undo the write."""
-    report_verdicts(store, store.read(TRAINING_LOAD))
+    for found in sorted(summarise(store.read(LOAD_FINDINGS), ["severity", "rule"], days="count(*)").collect()):
+        logger.log(logging.WARNING if found.severity == "error" else logging.INFO, "Load %s %s: %d days.", *found)
+
+
+def report_verdicts(store: Store, load: DataFrame) -> None:
+    """Report the findings on a training load table, and store whether each athlete passed."""
+    with cached(load):
+        report_findings(store, load)
+        store.write(LOAD_VERDICTS, quality.load_verdicts(load, store.read(LOAD_FINDINGS)))
+    logger.info("The verdict per athlete is in %s", ", ".join(store.folders(LOAD_VERDICTS)))
 
 
 def quarantine_rejects(store: Store, feeds: Feeds) -> None:

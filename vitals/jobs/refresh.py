@@ -127,7 +127,7 @@ def _extend_if_current(run: Run, table: Table) -> None:
 def _recompute_load(run: Run, table: Table) -> None:
     load = training.training_load(run.current(tables.ACTIVITIES), run.period.today)
     run.store.write(table, derive(load, loaded_run=str(run.number)), tag=run.tag)
-    publish.validate_load(run.store)
+    publish.report_findings(run.store, run.store.read(table))
 
 
 def _resume_load(run: Run, table: Table) -> None:
@@ -194,14 +194,19 @@ def _attempt(run: Run, chain: Sequence[Step]) -> dict[str, Exception]:
     return failed
 
 
+def last_run(store: Store) -> dict | None:
+    """The log record of the last finished run: its `number`, `today`, `refreshed` tables and `failed` ones."""
+    return store.ledger(_RUNS).latest()
+
+
 def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] = tuple(STEPS.values())) -> Report:
     """Bring a store up to `period.today`, and record the outcome in its run log.
 
     Args:
         steps: The tables to refresh; by default all twelve.
     """
-    runs = store.ledger(_RUNS)
-    run = Run(feeds, store, period, number=(runs.latest() or {"number": 0})["number"] + 1)
+    previous = last_run(store)
+    run = Run(feeds, store, period, number=previous["number"] + 1 if previous else 1)
     wanted = {step.table.name: step for step in steps}
     failed: dict[str, Exception] = {}
     for stage in _STAGES:
@@ -210,7 +215,7 @@ def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] =
             failed |= errors
     report = Report(run.number, tuple(name for name in wanted if name not in failed), failed)
     messages = {name: str(error) for name, error in failed.items()}
-    runs.add(run.number, today=str(period.today), refreshed=report.refreshed, failed=messages)
+    store.ledger(_RUNS).add(run.number, today=str(period.today), refreshed=report.refreshed, failed=messages)
     return report
 
 

@@ -13,6 +13,9 @@ _RANK_TOLERANCE = 1e-13
 # A column whose spread is this small beside its mean is constant; merging partial means leaves such noise.
 _CONSTANT_TOLERANCE = 1e-14
 
+# Pairs of terms after which the continued fraction for a p-value has converged, whatever the degrees of freedom.
+_FRACTION_DEPTH = 100
+
 
 def solve_normal_equations(gram: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Solve `gram @ slopes = target` for m systems at once: shapes (m, k, k) and (m, k).
@@ -77,22 +80,19 @@ def two_sided_p_value(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     """The probability that Student's t with these degrees of freedom is at least as far from 0 as `t`.
 
     That is the regularised incomplete beta function I_x(freedom / 2, 1 / 2) at x = freedom / (freedom + t^2).
-    It is summed as a hypergeometric series (DLMF 8.17.8), mirrored where that converges faster.
+    It is evaluated as a continued fraction (DLMF 8.17.22), mirrored where that converges faster.
     """
     known = np.isfinite(t)
     square = np.where(known, t, 0.0) ** 2
     x, rest = freedom / (freedom + square), square / (freedom + square)
-    mirrored = (square < 36) & (x > 0.5)
+    mirrored = x > (freedom + 2) / (freedom + 5)
     a, b = np.where(mirrored, 0.5, freedom / 2), np.where(mirrored, freedom / 2, 0.5)
     x, rest = np.where(mirrored, rest, x), np.where(mirrored, x, rest)
 
+    fraction = np.ones_like(x)
+    for m in range(_FRACTION_DEPTH, 0, -1):
+        fraction = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m) * fraction)
+        fraction = 1 - (a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1) * fraction)
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    with np.errstate(divide="ignore"):
-        term = np.exp(a * np.log(x) + b * np.log(rest) + log_gamma(a + b) - log_gamma(a + 1) - log_gamma(b))
-    total = term.copy()
-    pending, step = np.flatnonzero(term > 0), 0
-    while pending.size:
-        term[pending] *= x[pending] * (a[pending] + b[pending] + step) / (a[pending] + 1 + step)
-        total[pending] += term[pending]
-        pending, step = pending[term[pending] > np.maximum(1e-17 * total[pending], 1e-300)], step + 1
-    return np.where(known, np.clip(np.where(mirrored, 1 - total, total), 0.0, 1.0), np.nan)
+    beta = x**a * rest**b * np.exp(log_gamma(a + b) - log_gamma(a + 1) - log_gamma(b)) / fraction
+    return np.where(known, np.where(mirrored, 1 - beta, beta), np.nan)

@@ -13,11 +13,11 @@ from vitals.functions.sql import over, struct
 from vitals.functions.times import day_of, epoch_seconds, interval, seconds_between
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
-from vitals.operators.rows import union_by_name
 
 PERSON_INSTANT = ("user_id", "ts")
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_NEIGHBOURS = {"before": "lag", "after": "lead"}
 
 
 def _look_ahead(instants: DataFrame, reach: timedelta, **windowed: str) -> DataFrame:
@@ -43,37 +43,28 @@ def seconds_until_next(instants: DataFrame, longest: timedelta, name: str) -> Da
     return _look_ahead(instants, longest, **{name: f"least({until_next}, {int(longest.total_seconds())})"})
 
 
-def asof_nearest(events: DataFrame, instants: DataFrame, name: str) -> DataFrame:
-    """Add to each event the person's nearest instant, in either direction and however far, as a struct.
+def asof_nearest(instants: DataFrame, carried: Sequence[str], *, is_probe: str, is_point: str) -> DataFrame:
+    """For each probe, the person's `nearest` point, in either direction and however far: its `ts` and carried columns.
 
-    At equal distance the earlier instant wins; the struct is null for people without instants. Neighbours are
-    found within each day. A second pass over one row per day supplies those that lie beyond it.
+    Probes and points share one series of instants, and an instant may be both. At equal distance the earlier point
+    wins; `nearest` is null for people without points.
+
+    Neighbours are first sought within each day. Only the rows that lack one there, which are each day's first and
+    last point and the probes beyond them, are then lined up along the person's whole history.
     """
-    points = project(instants, *PERSON_INSTANT, point=struct(*(c for c in instants.columns if c not in PERSON)))
-    probes = project(events, *PERSON_INSTANT).distinct()
-    timeline = derive(union_by_name([points, probes]), date=day_of("ts")).repartition(*PERSON_DAY)
-
-    def last_point(order: str) -> str:
-        return f"last(point, true) {over(PERSON_DAY, order, 'ROWS UNBOUNDED PRECEDING')}"
-
-    # Looking ahead is written as looking back in reverse order: Spark re-reads a frame that is open at its end.
-    within_day = derive(timeline, before=last_point("ts, point IS NULL"), after=last_point("ts DESC"))
-    point_time = "IF(point IS NULL, NULL, ts)"
-    edges = summarise(timeline, PERSON_DAY, head=f"min_by(point, {point_time})", tail=f"max_by(point, {point_time})")
-    beyond_day = project(
-        edges,
-        *PERSON_DAY,
-        before_day=f"last(tail, true) {over(PERSON, 'date', _EARLIER_ROWS)}",
-        after_day=f"last(head, true) {over(PERSON, 'date DESC', _EARLIER_ROWS)}",
-    )
-    neighbours = project(
-        within_day.where("point IS NULL").join(beyond_day, list(PERSON_DAY)),
-        *PERSON_INSTANT,
-        before="coalesce(before, before_day)",
-        after="coalesce(after, after_day)",
-    )
+
+    def neighbours(keys: Sequence[str]) -> dict[str, str]:
+        return {side: f"{step}(point) IGNORE NULLS {over(keys, 'ts')}" for side, step in _NEIGHBOURS.items()}
+
+    dated = instants if "date" in instants.columns else derive(instants, date=day_of("ts"))
+    timeline = project(dated, *PERSON_DAY, "ts", is_probe=is_probe, point=f"IF({is_point}, {struct('ts', *carried)}, NULL)")
+    within_day = derive(timeline, **neighbours(PERSON_DAY))
+    open_ended = "before IS NULL OR after IS NULL"
+    # Probes that are already settled stay in their own day, where the second pass finds nothing to add.
+    needed = derive(within_day.where(f"is_probe OR {open_ended}"), date=f"IF({open_ended}, NULL, date)")
+    resolved = derive(needed, **{side: f"coalesce(point, {side}, {found})" for side, found in neighbours(PERSON_DAY).items()})
     nearest = "IF(before IS NULL OR after.ts - ts < ts - before.ts, after, before)"
-    return events.join(project(neighbours, *PERSON_INSTANT, **{name: nearest}), list(PERSON_INSTANT), "left")
+    return project(resolved.where("is_probe"), *PERSON_INSTANT, nearest=nearest)
 
 
 def summarise_following(events: DataFrame, instants: DataFrame, span: timedelta, **measures: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """How each cleaned and published table derives from the raw feeds."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators.columns import project
 from vitals.period import Period
 from vitals.plans import body, glucose, integration, journal, nutrition, sleep, training, wellness
+from vitals.session import run_together
 from vitals.sources import tables
-from vitals.sources.feeds import Feeds, parquet_feeds, read_either
+from vitals.sources.feeds import Feeds, parquet_feeds, read_either, spread
 from vitals.sources.store import Table
 
 
@@ -28,7 +29,9 @@ class Cleaned:
         return getattr(self, table.name)
 
     def read_all(self, *wanted: Table) -> dict[str, DataFrame]:
-        return {table.name: self.read(table) for table in wanted}
+        """Several tables by name. Their files are listed and their plans analysed side by side."""
+        plans = run_together(SparkSession.active(), *(partial(self.read, table) for table in wanted))
+        return {table.name: plan for table, plan in zip(wanted, plans, strict=True)}
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -74,7 +77,7 @@ class Cleaned:
 
     @cached_property
     def glucose_readings(self) -> DataFrame:
-        return _as(tables.GLUCOSE_READINGS, glucose.glucose_readings(self.feeds("glucose_export"), self.period))
+        return _as(tables.GLUCOSE_READINGS, glucose.glucose_readings(spread(self.feeds("glucose_export")), self.period))
 
     @cached_property
     def glucose_daily(self) -> DataFrame:

@@ -46,11 +46,12 @@ def _beside_wake_time(readings: DataFrame, wake_times: DataFrame, how: str) -> D
     """Join each reading to its day's `wake_ts`, unless it lies in an earlier quarter of the day.
 
     Joining by quarter spreads a hot account's day over several tasks. It also puts a shuffle of partial sums between
-    the join and the daily aggregate, which leaves Spark free to split a quarter that is still too large.
+    the join and the daily aggregate, which leaves Spark free to split a quarter that is still too large. The
+    wake times, one per key, are hashed, so the readings are never sorted or broadcast.
     """
     quarters = f"explode(sequence(hour(wake_ts) DIV {_HOURS_PER_JOIN_KEY}, 23 DIV {_HOURS_PER_JOIN_KEY}))"
     return derive(readings, quarter=f"hour(ts) DIV {_HOURS_PER_JOIN_KEY}").join(
-        project(wake_times, "*", quarter=quarters), [*PERSON_DAY, "quarter"], how
+        project(wake_times, "*", quarter=quarters).hint("shuffle_hash"), [*PERSON_DAY, "quarter"], how
     )
 
 
@@ -77,14 +78,15 @@ def day_targets(readings: DataFrame, wake_times: DataFrame) -> DataFrame:
 
 
 def instants_with_peak(readings: DataFrame, **measures: str) -> DataFrame:
-    """One row per person and reading time, with `max_glucose_2h` and any further aggregates of that time's readings."""
+    """One row per person and time, with `date`, `max_glucose_2h` and any further aggregates of that time's rows."""
     instants = summarise(readings, PERSON_INSTANT, highest="max(glucose)", **measures)
-    return forward_peak(instants, "highest", PEAK_SPAN, "max_glucose_2h").drop("highest", "date")
+    return forward_peak(instants, "highest", PEAK_SPAN, "max_glucose_2h")
 
 
 def readings_with_peak(readings: DataFrame) -> DataFrame:
     """Every reading with the highest value of the two hours that start with it."""
-    peaks = readings.join(instants_with_peak(readings), list(PERSON_INSTANT))
+    # Readings compress so well that Spark would take either side for small enough to broadcast.
+    peaks = readings.join(instants_with_peak(readings).hint("merge"), list(PERSON_INSTANT))
     return project(peaks, "seq", *PERSON_INSTANT, "glucose", "max_glucose_2h")
 
 

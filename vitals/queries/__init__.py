@@ -1,5 +1,6 @@
 """Every job as one call: `query(spark, data_dir)` reads the raw feeds in a folder and returns the result.
 
-Reports return a lazy plan. Jobs whose purpose is a stored table write it to a new store in the cluster's shared
-folder and return it as read back. The `.sql` files beside this code state the same results in plain SQL.
+Jobs whose purpose is a stored table write it to a new store in the cluster's shared folder and return it as read
+back. Reports return a lazy plan; those that need only cleaned tables also take a refreshed store as `data_dir`, and
+then skip the cleaning. The files in `sql/` state the same results in plain SQL.
 """

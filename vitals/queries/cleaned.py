@@ -6,6 +6,7 @@ from vitals.jobs.refresh import STEPS, refresh
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import journal, training
 from vitals.plans.cleaning import Cleaned
+from vitals.queries.inputs import read_table
 from vitals.sources import tables
 from vitals.sources.feeds import parquet_feeds
 from vitals.sources.store import Store, Table
@@ -46,7 +47,7 @@ def wellness_daily(spark: SparkSession, data_dir: str, period: Period = DEFAULT_
 
 def daily_stress_score(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every calendar day's training stress, by the built-in formula of the day's activity category."""
-    return training.daily_stress_score(Cleaned.of(spark, data_dir, period).activities, period.today)
+    return training.daily_stress_score(read_table(spark, data_dir, period, tables.ACTIVITIES), period.today)
 
 
 def training_load(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -7,8 +7,9 @@ from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import charts, commentary, nutrition, overview
 from vitals.plans import scorecard as summary
 from vitals.plans.cleaning import Cleaned
+from vitals.queries.inputs import read_table
 from vitals.sources.store import Store, Table
-from vitals.sources.tables import DASHBOARD_DAILY, INTEGRATED_DAILY
+from vitals.sources.tables import DASHBOARD_DAILY, GLUCOSE_READINGS, INTEGRATED_DAILY, MEAL_ITEMS, SLEEP_RECOVERY
 
 # The session setting that names the language model for commentary.
 COMMENTARY_MODEL = "spark.vitals.commentary.model"
@@ -33,13 +34,13 @@ def dashboard_daily(spark: SparkSession, data_dir: str, period: Period = DEFAULT
 def dashboard_sheet_export(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Store each person's dashboard table as a spreadsheet grid: a header row, then one row of text cells per day."""
     store = Store.new(spark)
-    publish.export_sheets(store, DASHBOARD_DAILY, Cleaned.of(spark, data_dir, period).dashboard_daily)
+    publish.export_sheets(store, DASHBOARD_DAILY, read_table(spark, data_dir, period, DASHBOARD_DAILY))
     return store.read(publish.sheets_of(DASHBOARD_DAILY))
 
 
 def period_comparison(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Nine indicators per person: the mean of the last two weeks, and its difference from the month before."""
-    return summary.period_comparison(Cleaned.of(spark, data_dir, period).integrated_daily)
+    return summary.period_comparison(read_table(spark, data_dir, period, INTEGRATED_DAILY))
 
 
 def scorecard(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -62,61 +63,61 @@ def scorecard_commentary(spark: SparkSession, data_dir: str, period: Period = DE
 
 def overview_cards(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Six cards per person: the latest value, its change over a week, its direction and its six-week range."""
-    return overview.overview_cards(Cleaned.of(spark, data_dir, period).dashboard_daily)
+    return overview.overview_cards(read_table(spark, data_dir, period, DASHBOARD_DAILY))
 
 
 def overview_weekly(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The weekly means of the six cards, each compared with the week before."""
-    return overview.overview_weekly(Cleaned.of(spark, data_dir, period).dashboard_daily)
+    return overview.overview_weekly(read_table(spark, data_dir, period, DASHBOARD_DAILY))
 
 
 def overview_sparklines(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily points behind the six cards, with each card's description and unit."""
-    return overview.overview_sparklines(Cleaned.of(spark, data_dir, period).dashboard_daily)
+    return overview.overview_sparklines(read_table(spark, data_dir, period, DASHBOARD_DAILY))
 
 
 def target_status(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every day's six key indicators, graded against their targets."""
-    return overview.target_status(Cleaned.of(spark, data_dir, period).dashboard_daily)
+    return overview.target_status(read_table(spark, data_dir, period, DASHBOARD_DAILY))
 
 
 def population_weekly_bands(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Approximate weekly percentiles of the key indicators across everyone, as a peer context."""
-    return overview.population_weekly_bands(Cleaned.of(spark, data_dir, period).dashboard_daily)
+    return overview.population_weekly_bands(read_table(spark, data_dir, period, DASHBOARD_DAILY))
 
 
 def preset_range_summary(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each person's five main metrics, summarised over trailing ranges from a week to a year."""
-    return overview.preset_range_summary(Cleaned.of(spark, data_dir, period).integrated_daily)
+    return overview.preset_range_summary(read_table(spark, data_dir, period, INTEGRATED_DAILY))
 
 
 def trend_series(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The eight series of the training, recovery and nutrition charts, with their colours."""
-    return charts.trend_series(Cleaned.of(spark, data_dir, period).integrated_daily)
+    return charts.trend_series(read_table(spark, data_dir, period, INTEGRATED_DAILY))
 
 
 def day_detail(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily glucose view: each day's list position, status, peak, zone counts and sleep interval."""
-    cleaned = Cleaned.of(spark, data_dir, period)
-    return charts.day_detail(cleaned.integrated_daily, cleaned.glucose_readings)
+    days, readings = (read_table(spark, data_dir, period, table) for table in (INTEGRATED_DAILY, GLUCOSE_READINGS))
+    return charts.day_detail(days, readings)
 
 
 def day_glucose_curve(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily glucose chart: every reading with its zone, and whether it fell into that day's sleep."""
-    cleaned = Cleaned.of(spark, data_dir, period)
-    return charts.day_glucose_curve(cleaned.glucose_readings, cleaned.sleep_recovery)
+    readings, nights = (read_table(spark, data_dir, period, table) for table in (GLUCOSE_READINGS, SLEEP_RECOVERY))
+    return charts.day_glucose_curve(readings, nights)
 
 
 def day_meal_summary(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily meal view: nutrient totals and cleaned food lists for each of the four meals."""
-    return nutrition.day_meal_summary(Cleaned.of(spark, data_dir, period).meal_items)
+    return nutrition.day_meal_summary(read_table(spark, data_dir, period, MEAL_ITEMS))
 
 
 def clean_food_names(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The catalogue of logged foods, with their display names and how often and by how many they were logged."""
-    return nutrition.food_catalogue(Cleaned.of(spark, data_dir, period).meal_items)
+    return nutrition.food_catalogue(read_table(spark, data_dir, period, MEAL_ITEMS))
 
 
 def frequent_foods_approx(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The foods that make up at least half a percent of all entries, with an estimate of how many people log them."""
-    return nutrition.frequent_foods(Cleaned.of(spark, data_dir, period).meal_items)
+    return nutrition.frequent_foods(read_table(spark, data_dir, period, MEAL_ITEMS))

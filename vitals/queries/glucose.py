@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import glucose, meals
 from vitals.plans.cleaning import Cleaned
+from vitals.queries.inputs import read_table
 from vitals.session import materialize
+from vitals.sources.tables import GLUCOSE_READINGS
 
 
 def _meals_and_readings(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
@@ -21,17 +23,17 @@ def glucose_day_targets(spark: SparkSession, data_dir: str, period: Period = DEF
 
 def glucose_forward_peak(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every reading with the highest value of the two hours that start with it."""
-    return glucose.readings_with_peak(Cleaned.of(spark, data_dir, period).glucose_readings)
+    return glucose.readings_with_peak(read_table(spark, data_dir, period, GLUCOSE_READINGS))
 
 
 def glucose_time_in_range(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The share of each day's monitored time spent below, in and above the healthy range."""
-    return glucose.time_in_range(Cleaned.of(spark, data_dir, period).glucose_readings)
+    return glucose.time_in_range(read_table(spark, data_dir, period, GLUCOSE_READINGS))
 
 
 def glucose_hourly_percentiles(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each person's typical glucose day, as approximate percentile bands by hour."""
-    return glucose.hourly_percentiles(Cleaned.of(spark, data_dir, period).glucose_readings)
+    return glucose.hourly_percentiles(read_table(spark, data_dir, period, GLUCOSE_READINGS))
 
 
 def meal_glucose_timeline(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -9,9 +9,11 @@ from vitals.operators.columns import summarise
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import drivers, run_models, stress_models
 from vitals.plans.cleaning import Cleaned
+from vitals.queries.inputs import read_table
 from vitals.session import materialize
 from vitals.sources.feeds import parquet_feeds, typed
 from vitals.sources.store import Store, Table
+from vitals.sources.tables import INTEGRATED_DAILY
 
 logger = logging.getLogger(__name__)
 
@@ -99,19 +101,19 @@ def run_model_large_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def habit_effects(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """How each person's next-day sleep, recovery and body fat differ after a habit's yes and after its no."""
-    return drivers.habit_effects(Cleaned.of(spark, data_dir, period).integrated_daily)
+    return drivers.habit_effects(read_table(spark, data_dir, period, INTEGRATED_DAILY))
 
 
 def driver_correlations(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each person's correlations of key indicators with measured behaviour, on the same day and a day later."""
-    return drivers.driver_correlations(Cleaned.of(spark, data_dir, period).integrated_daily)
+    return drivers.driver_correlations(read_table(spark, data_dir, period, INTEGRATED_DAILY))
 
 
 def recovery_driver_model(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, holdout_start: date = date(2024, 6, 1)
 ) -> DataFrame:
     """Learn across everyone what drives recovery, and predict the held-out days; weights and errors are logged."""
-    features = materialize(drivers.recovery_features(Cleaned.of(spark, data_dir, period).integrated_daily), "recovery-days")
+    features = materialize(drivers.recovery_features(read_table(spark, data_dir, period, INTEGRATED_DAILY)), "recovery-days")
     model = materialize(drivers.fit_recovery_model(features, holdout_start), "recovery-model")
     for weight in drivers.recovery_weights(model, features, holdout_start).collect():
         logger.info("Recovery model: %s has weight %s and importance %s.", *weight)

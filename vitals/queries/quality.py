@@ -6,7 +6,7 @@ from vitals.jobs import publish
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import quality
 from vitals.plans.cleaning import Cleaned
-from vitals.session import cached
+from vitals.queries.inputs import read_table
 from vitals.sources import tables
 from vitals.sources.feeds import parquet_feeds
 from vitals.sources.store import Store
@@ -14,8 +14,7 @@ from vitals.sources.store import Store
 
 def _validated(spark: SparkSession, data_dir: str, period: Period) -> Store:
     store = Store.new(spark)
-    with cached(Cleaned.of(spark, data_dir, period).training_load) as load:
-        publish.report_verdicts(store, load)
+    publish.report_verdicts(store, read_table(spark, data_dir, period, tables.TRAINING_LOAD))
     return store
 
 
@@ -43,7 +42,7 @@ def source_coverage(spark: SparkSession, data_dir: str, period: Period = DEFAULT
 
 def column_completeness(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """On how many of each person's days each dashboard column holds data."""
-    return quality.column_completeness(Cleaned.of(spark, data_dir, period).dashboard_daily)
+    return quality.column_completeness(read_table(spark, data_dir, period, tables.DASHBOARD_DAILY))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

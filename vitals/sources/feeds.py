@@ -10,6 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitals.functions.sql import literal
 from vitals.operators.columns import Columns, conform_schema
@@ -138,6 +139,16 @@ def streamed_feeds(spark: SparkSession, folder: str, files_per_batch: int | None
     return read
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Deal a feed out to all cores if its scan would leave most of them idle; a large feed is left as it is.
+
+    A few megabytes of Parquet can hold a million readings, which Spark would parse in a single task. Rows that
+    arrived together stay together, which keeps partial aggregation effective.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(cores, F.expr("seq DIV 1024")) if 4 * feed.rdd.getNumPartitions() <= cores else feed
+
+
 def as_landed_by(feeds: Feeds, day: date) -> Feeds:
     """The feeds as they stood at the end of a past day. Profiles have no history and are given whole."""
     landed = f"landed_at < CAST({literal(day + timedelta(days=1))} AS TIMESTAMP_NTZ)"
