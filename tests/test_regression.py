@@ -112,3 +112,8 @@ def test_huber_fits_reach_the_minimum(spark, groups):
 def test_a_huber_fit_that_runs_out_of_passes_says_so(spark, groups):
     points = frame(spark, SCHEMA, as_rows(groups))
     assert not fit_huber(points, "name", {"large": [0.0, 0.0]}, ["a"], "y", delta=10.0, max_passes=2)["large"].converged
+
+
+def test_a_huber_fit_that_overflows_says_so(spark):
+    points = frame(spark, "name STRING, x DOUBLE, y DOUBLE", [("absurd", 1e200, 1.0), ("absurd", 1.0, 2.0)])
+    assert not fit_huber(points, "name", {"absurd": [None, None]}, ["x"], "y", delta=10.0)["absurd"].converged

@@ -42,7 +42,7 @@ BROKEN_DOCUMENTS = Table("broken_documents", typed("STRING", "feed file raw"), (
 def csv_copy(table: Table) -> Table:
     """The declaration of a table's spreadsheet-ready copy; `Store.folders` tells where its files are."""
     columns = {name: "STRING" if sql_type == "DOUBLE" else sql_type for name, sql_type in table.columns.items()}
-    return Table(f"{table.name}_csv", columns, table.key, partition=None, file_format="csv")
+    return Table(f"{table.name}_csv", columns, table.key, partition=None, clustered=True, file_format="csv")
 
 
 def export_csv(store: Store, table: Table, tag: str | None = None) -> None:

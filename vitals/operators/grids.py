@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from vitals.functions.formatting import plain_number
 from vitals.functions.sql import array, literal, struct
 from vitals.operators import PERSON
-from vitals.operators.columns import derive, project
+from vitals.operators.columns import derive, derive_once, project
 from vitals.operators.daily import BY_DATE
 
 
@@ -23,8 +23,15 @@ def grid_scan(sheets: DataFrame, kept: Sequence[str], headers: Mapping[str, str]
 
 
 def as_text(rows: DataFrame) -> DataFrame:
-    """Write doubles as a spreadsheet expects them: in plain decimal notation."""
-    return derive(rows, **{name: plain_number(name) for name, sql_type in rows.dtypes if sql_type == "double"})
+    """Write doubles as a spreadsheet expects them: in plain decimal notation.
+
+    They are formatted as one array, because an expression per column makes a method too large for the JVM to compile.
+    """
+    doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
+    if not doubles:
+        return rows
+    formatted = derive_once(rows, "_texts", f"transform({array(doubles)}, number -> {plain_number('number')})")
+    return derive(formatted, **{name: f"_texts[{position}]" for position, name in enumerate(doubles)}).drop("_texts")
 
 
 def grid_export(days: DataFrame) -> DataFrame:

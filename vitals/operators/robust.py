@@ -39,6 +39,10 @@ class _Point:
     inliers: np.ndarray
     outliers: np.ndarray
 
+    @property
+    def overflowed(self) -> bool:
+        return not np.isfinite([self.inliers, self.outliers]).all()
+
     def step(self, damping: float) -> tuple[np.ndarray, float]:
         """The next coefficients and the fall in loss they promise.
 
@@ -53,12 +57,11 @@ class _Point:
 
 def _evaluate(design: DataFrame, terms: Sequence[str], trials: Mapping[str, np.ndarray], delta: float) -> dict[str, _Point]:
     """One pass: each group's loss, and the weighted products of terms and residual for inliers and outliers."""
-    predictions = {
-        group: " + ".join(f"{literal(value)} * {term}" for value, term in zip(coefficients, terms, strict=True))
-        for group, coefficients in trials.items()
-    }
+    # As arrays, the coefficients stay out of the generated code, which is then compiled only once for all passes.
+    tried = derive(design, trial=switch("model", {group: array(map(literal, guess)) for group, guess in trials.items()}))
+    predicted = " + ".join(f"trial[{position}] * {term}" for position, term in enumerate(terms))
     limit = literal(delta)
-    residuals = derive(design, r=f"label - {switch('model', predictions)}").where("r IS NOT NULL")
+    residuals = derive(tried.where("trial IS NOT NULL"), r=f"label - ({predicted})")
     weighted = derive(residuals, is_outlier=f"abs(r) > {limit}", weight=f"{limit} / greatest(abs(r), {limit})")
     pairs = combinations_with_replacement([*terms, "r"], 2)
     sums = summarise(
@@ -72,7 +75,7 @@ def _evaluate(design: DataFrame, terms: Sequence[str], trials: Mapping[str, np.n
     width = len(terms) + 1
     upper, right = np.triu_indices(width)
     points = {}
-    for group in {row.model for row in sums}:
+    for group in sorted({row.model for row in sums}):
         halves = [row for row in sums if row.model == group]
         matrices = np.zeros((2, width, width))
         for half in halves:
@@ -99,7 +102,7 @@ def fit_huber(
     """
     terms = {f"x{position}": f"double({value})" for position, value in enumerate(["1", *features])}
     design = project(rows, model=key, label=label, **terms)
-    trials = {group: np.array(coefficients, dtype=float) for group, coefficients in start.items()}
+    trials = {group: np.nan_to_num(np.array(guess, dtype=float), posinf=0, neginf=0) for group, guess in start.items()}
     damping = dict.fromkeys(start, 1.0)
     best: dict[str, _Point] = {}
     for _ in range(max_passes):
@@ -111,10 +114,13 @@ def fit_huber(
                 best[group], damping[group] = point, max(damping[group] / 10, _LEAST_DAMPING)
             else:
                 damping[group] = min(damping[group] * 4, 1.0)
+            if best[group].overflowed:
+                continue
             coefficients, gain = best[group].step(damping[group])
             if gain > _RELATIVE_GAIN * max(best[group].loss, 1.0):
                 trials[group] = coefficients
+    unfinished = trials.keys() | {group for group, point in best.items() if point.overflowed}
     return {
-        group: HuberFit(point.coefficients.tolist(), point.n, point.loss / point.n, converged=group not in trials)
+        group: HuberFit(point.coefficients.tolist(), point.n, point.loss / point.n, group not in unfinished)
         for group, point in best.items()
     }

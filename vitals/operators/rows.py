@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from vitals.functions.sql import over
 from vitals.operators.columns import derive, project, summarise
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name; a column that a table lacks is null."""
@@ -18,10 +20,13 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 def dedup_latest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """Keep the row with the greatest `order` for each key. Null keys equal each other.
 
-    This is an aggregate, so copies of a hot key collapse before the shuffle, and unused columns are pruned.
+    Each task keeps one row per key before the shuffle, so copies of a hot key never meet in one place. Rows of
+    numbers and times go through a hash aggregate. Others have to be sorted, and are then cheaper to keep whole.
     """
-    latest = {column: f"max_by({column}, {order})" for column in rows.columns if column not in keys}
-    return project(summarise(rows, keys, **latest), *rows.columns)
+    payload = {column: sql_type for column, sql_type in rows.dtypes if column not in keys}
+    if not _FIXED_WIDTH.issuperset(payload.values()):
+        return top_rows(rows, keys, f"{order} DESC", 1, "_version").drop("_version")
+    return project(summarise(rows, keys, **{column: f"max_by({column}, {order})" for column in payload}), *rows.columns)
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

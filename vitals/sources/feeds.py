@@ -121,9 +121,24 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return conform_schema(spark.range(0).limit(0).drop("id"), columns)
 
 
+def _spread(feed: DataFrame) -> DataFrame:
+    """Deal a feed out to all cores if its scan would leave most of them idle; a large feed is left as it is.
+
+    A few megabytes of Parquet can hold a million readings, which Spark would parse in a single task. Rows that
+    arrived together stay together, which keeps partial aggregation effective.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(cores, F.expr("seq DIV 1024")) if 4 * feed.rdd.getNumPartitions() <= cores else feed
+
+
 def parquet_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Feeds kept as `<folder>/<feed>.parquet`, each a file or a folder of files."""
-    return lambda name: spark.read.schema(ddl(FEED_COLUMNS[name])).parquet(f"{folder}/{name}.parquet")
+
+    def read(name: str) -> DataFrame:
+        rows = spark.read.schema(ddl(FEED_COLUMNS[name])).parquet(f"{folder}/{name}.parquet")
+        return _spread(rows) if name == "glucose_export" else rows
+
+    return read
 
 
 def streamed_feeds(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Feeds:
@@ -139,16 +154,6 @@ def streamed_feeds(spark: SparkSession, folder: str, files_per_batch: int | None
     return read
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """Deal a feed out to all cores if its scan would leave most of them idle; a large feed is left as it is.
-
-    A few megabytes of Parquet can hold a million readings, which Spark would parse in a single task. Rows that
-    arrived together stay together, which keeps partial aggregation effective.
-    """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    return feed.repartition(cores, F.expr("seq DIV 1024")) if 4 * feed.rdd.getNumPartitions() <= cores else feed
-
-
 def as_landed_by(feeds: Feeds, day: date) -> Feeds:
     """The feeds as they stood at the end of a past day. Profiles have no history and are given whole."""
     landed = f"landed_at < CAST({literal(day + timedelta(days=1))} AS TIMESTAMP_NTZ)"

@@ -33,9 +33,11 @@ class Table:
 
     Attributes:
         columns: What readers get.
-        key: Identifies a row, and orders the rows within a file. Rows that share its first column share a file.
+        key: Identifies a row, and orders the rows within a file.
         partition: An integer expression. Rows are replaced in units of its values; None makes the table one unit.
         bookkeeping: Further stored columns that only the jobs which maintain the table need.
+        clustered: Shuffle before writing, so that rows which share the key's first column share a file. Most tables
+            come out of a shuffle that has already sized their tasks, and are spared another.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Table:
     key: tuple[str, ...] = ("user_id", "date")
     partition: str | None = by_month()
     bookkeeping: Columns = field(default_factory=dict)
+    clustered: bool = False
     file_format: str = "parquet"
 
     @property
@@ -162,16 +165,17 @@ class Store:
         self.write(table, rows, replacing=(), tag=tag)
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write to a new folder. Rebalancing merges small tasks and splits those of a hot key."""
+        """Write to a new folder. Unlike repartitioning, rebalancing splits the task of a hot key."""
         batch = uuid.uuid4().hex
         path = f"{self.root}/{table.name}/{batch}"
         if table.partition is None:
             parts, path = [], f"{path}/{_PART}=0"
         else:
             parts, rows = [_PART], project(rows, "*", **{_PART: table.partition})
-        ordered = rows.hint("rebalance", *parts, table.key[0]).sortWithinPartitions(*parts, *table.key)
+        if table.clustered:
+            rows = rows.hint("rebalance", *parts, table.key[0])
         options = WRITE_OPTIONS if table.file_format == "csv" else {}
-        ordered.write.save(path, table.file_format, partitionBy=parts, **options)
+        rows.sortWithinPartitions(*parts, *table.key).write.save(path, table.file_format, partitionBy=parts, **options)
         return [_relative(folder) for folder in self.ledger(table.name).glob(f"{batch}/{_PART}=*")]
 
 

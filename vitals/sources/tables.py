@@ -92,6 +92,7 @@ GLUCOSE_READINGS = Table(
     "glucose_readings",
     {"seq": "BIGINT", **DAY_COLUMNS, "time": "STRING", "glucose": "DOUBLE", "ts": "TIMESTAMP_NTZ"},
     key=("user_id", "ts", "seq"),
+    clustered=True,
 )
 
 GLUCOSE_DAILY = Table(
