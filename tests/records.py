@@ -5,7 +5,9 @@ from datetime import datetime, timedelta
 from tests.support import at, day
 
 
-def workout(start: str, kind: str | None = "running", duration: float | None = 3600.0, load: float = 100.0, **more) -> dict:
+def workout(
+    start: str, kind: str | None = "running", duration: float | None = 3600.0, load: float = 100.0, **more
+) -> dict:
     fields = {"activity_type": {"type_key": kind}, "duration": duration, "activity_training_load": load}
     return {"activity_id": 1, "start_time_local": str(at(start)), **fields, **more}
 

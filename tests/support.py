@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitals.queries.definitions import standalone
-from vitals.sources.feeds import FEED_COLUMNS, Feeds, ddl
+from vitals.sources.feeds import Feeds
+from vitals.sources.schemas import FEED_COLUMNS, ddl
 from vitals.sources.store import Table
 
 
@@ -82,7 +83,9 @@ def _order(row: tuple) -> tuple:
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order."""
     selected = rows.select(*columns) if columns else rows
-    return sorted((tuple(row) for row in selected.collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+    return sorted(
+        (tuple(row) for row in selected.collect()), key=lambda row: [(cell is not None, cell) for cell in row]
+    )
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:

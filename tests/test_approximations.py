@@ -23,20 +23,30 @@ def assert_close_count(estimate: int, exact: int) -> None:
 
 
 def test_hourly_percentiles(spark, data_dir):
-    hours = dict(iter(defined(data_dir, "glucose_readings").assign(hour=lambda rows: rows.ts.dt.hour).groupby(["user_id", "hour"])))
+    hours = dict(
+        iter(
+            defined(data_dir, "glucose_readings").assign(hour=lambda rows: rows.ts.dt.hour).groupby(["user_id", "hour"])
+        )
+    )
     bands = glucose.glucose_hourly_percentiles(spark, data_dir).collect()
-    assert {(band.user_id, band.hour): band.readings for band in bands} == {key: len(rows) for key, rows in hours.items()}
+    assert {(band.user_id, band.hour): band.readings for band in bands} == {
+        key: len(rows) for key, rows in hours.items()
+    }
     for band in bands:
         estimates = {0.05: band.p05, 0.25: band.p25, 0.5: band.p50, 0.75: band.p75, 0.95: band.p95}
         assert_close_ranks(hours[band.user_id, band.hour].glucose, estimates)
 
 
 def test_population_bands(spark, data_dir, refreshed_store):
-    measured = defined(data_dir, "dashboard_daily").melt(["user_id", "date"], list(CARDS), "metric").dropna().query("value != 0")
+    measured = defined(data_dir, "dashboard_daily").melt(
+        ["user_id", "date"], list(CARDS), "metric"
+    ).dropna().query("value != 0")
     mondays = measured.date.map(lambda date: date - timedelta(days=date.weekday()))
     weeks = dict(iter(measured.groupby(["metric", mondays])))
     bands = dashboards.population_weekly_bands(spark, refreshed_store.root).collect()
-    assert {(band.metric, band.week_start): band.user_days for band in bands} == {key: len(rows) for key, rows in weeks.items()}
+    assert {(band.metric, band.week_start): band.user_days for band in bands} == {
+        key: len(rows) for key, rows in weeks.items()
+    }
     for band in bands:
         week = weeks[band.metric, band.week_start]
         assert_close_count(band.users, week.user_id.nunique())
@@ -48,6 +58,8 @@ def test_frequent_foods(spark, data_dir):
     exact = items.groupby("clean_name").user_id.agg(entries="size", users="nunique")
     foods = dashboards.frequent_foods_approx(spark, data_dir).collect()
     assert foods
-    assert {food.clean_name: food.entries for food in foods} == exact.entries[exact.entries >= 0.005 * len(items)].to_dict()
+    assert {food.clean_name: food.entries for food in foods} == exact.entries[
+        exact.entries >= 0.005 * len(items)
+    ].to_dict()
     for food in foods:
         assert_close_count(food.users, exact.users[food.clean_name])

@@ -58,7 +58,13 @@ def test_workouts_are_told_apart_by_day_type_and_duration(spark):
 
 
 def test_vo2max_is_trusted_only_on_days_with_distance(spark):
-    days = {"05-01": (0.0, 48.0), "05-02": (5000.0, 50.0), "05-03": (0.0, 51.0), "05-04": (4000.0, 0.0), "05-05": (6e3, 52.0)}
+    days = {
+        "05-01": (0.0, 48.0),
+        "05-02": (5000.0, 50.0),
+        "05-03": (0.0, 51.0),
+        "05-04": (4000.0, 0.0),
+        "05-05": (6e3, 52.0),
+    }
     wellness = cleaned(
         spark,
         workouts=[workout(date, distance=distance) for date, (distance, _) in days.items()],
@@ -78,7 +84,10 @@ def test_one_main_sleep_per_local_day(spark):
         sleep("first", "05-01 22:00"),
         sleep("second", "05-02 13:00", hours=1.5),
         *(sleep("withdrawn", "05-02 22:00"), sleep("withdrawn", "05-02 22:00", nap=True)),
-        *(sleep("unscored", "05-03 22:00", score_state="PENDING_SCORE"), sleep("nowhere", "05-04", timezone_offset="local")),
+        *(
+            sleep("unscored", "05-03 22:00", score_state="PENDING_SCORE"),
+            sleep("nowhere", "05-04", timezone_offset="local"),
+        ),
     ]
     recoveries = [recovery("second", 40.0), recovery("second", 60.0), recovery("evening", 99.0, user_id=2)]
     nights = cleaned(spark, sleeps=sleeps, recoveries=recoveries).sleep_recovery
@@ -97,9 +106,19 @@ def test_daily_glucose_starts_at_the_earliest_waking(spark):
         reading("05-02 23:59", 120.0),
         *(reading("05-03 12:00", 100.0), reading("03-22 23:59", 100.0)),
     ]
-    sleeps = [sleep("night", "05-01 23:00:00.900"), sleep("later", "05-02 13:00", 1), sleep("nap", "05-03 09:00", 1, nap=True)]
+    sleeps = [
+        sleep("night", "05-01 23:00:00.900"),
+        sleep("later", "05-02 13:00", 1),
+        sleep("nap", "05-03 09:00", 1, nap=True),
+    ]
     tables = cleaned(spark, glucose_export=export, sleeps=sleeps)
-    assert values(tables.glucose_readings, "seq", "glucose") == [(1, 80.0), (2, 90.0), (3, 150.0), (5, 120.0), (6, 100.0)]
+    assert values(tables.glucose_readings, "seq", "glucose") == [
+        (1, 80.0),
+        (2, 90.0),
+        (3, 150.0),
+        (5, 120.0),
+        (6, 100.0),
+    ]
     assert values(tables.glucose_readings)[0] == (1, 1, day("05-02"), "06:45:00", 80.0, at("05-02 06:45"))
     assert values(tables.glucose_daily) == [(1, day("05-02"), 120.0, pytest.approx(30), 150.0, 90.0)]
 
@@ -108,7 +127,11 @@ def test_only_the_newest_diary_of_a_day_counts(spark):
     diaries = [
         diary("05-01", food("erased")),
         diary("05-01"),
-        *[diary("05-02", food("Acme - egg", 70.25, "1/2"), None, food("Acme - egg", 70.25, "2"), food("tea", INF), seq=9)] * 2,
+        *[
+            diary(
+                "05-02", food("Acme - egg", 70.25, "1/2"), None, food("Acme - egg", 70.25, "2"), food("tea", INF), seq=9
+            )
+        ] * 2,
     ]
     items = cleaned(spark, food_diaries=diaries).meal_items
     assert values(items, "entry_pos", "food", "quant", "calories") == [
@@ -127,10 +150,24 @@ def test_daily_nutrition_takes_meals_by_position_and_the_first_exercise_group(sp
     def burning(*amounts):
         return {"entries": [{"nutrition_information": {"calories burned": amount}} for amount in amounts]}
 
-    meals = [{"totals": {"calories": 300.0}, "entries": []}, {"name": "brunch", "totals": {"calories": 700.0}, "entries": [None]}]
+    meals = [
+        {"totals": {"calories": 300.0}, "entries": []},
+        {"name": "brunch", "totals": {"calories": 700.0}, "entries": [None]},
+    ]
     fields = {"totals": {"calories": 1800.0, "fat": NAN}, "goals": {"calories": 2000.0}, "meals": meals}
-    diaries = [diary("05-01", **fields, exercises=[burning(200.0, None, 50.0), burning(999.0)]), diary("05-02"), diary("06-30")]
-    columns = ("date", "fat", "calories_net", "calories_burned", "calories_consumed_breakfast", "calories_consumed_lunch")
+    diaries = [
+        diary("05-01", **fields, exercises=[burning(200.0, None, 50.0), burning(999.0)]),
+        diary("05-02"),
+        diary("06-30"),
+    ]
+    columns = (
+        "date",
+        "fat",
+        "calories_net",
+        "calories_burned",
+        "calories_consumed_breakfast",
+        "calories_consumed_lunch",
+    )
     assert values(cleaned(spark, food_diaries=diaries).nutrition_daily, *columns) == [
         (day("05-01"), None, -200.0, 250.0, 0.0, 700.0),
         (day("05-02"), None, None, 0.0, 0.0, 0.0),
@@ -140,7 +177,9 @@ def test_daily_nutrition_takes_meals_by_position_and_the_first_exercise_group(sp
 def test_body_comes_from_the_newest_pull_with_weights(spark):
     pulls = [
         scale_pull([("04-30", "1")]),
-        scale_pull([("05-01", "150"), ("05-01", "160"), ("05-01", "71,5"), ("13-01", "1")], [("05-01", "20"), ("05-02", "21")]),
+        scale_pull(
+            [("05-01", "150"), ("05-01", "160"), ("05-01", "71,5"), ("13-01", "1")], [("05-01", "20"), ("05-02", "21")]
+        ),
         scale_pull([], [("05-01", "99")]),
         scale_pull([("05-01", "70")], user_id=2),
     ]
@@ -149,8 +188,17 @@ def test_body_comes_from_the_newest_pull_with_weights(spark):
 
 
 def test_the_form_takes_over_when_the_export_ends(spark):
-    export = [answer("05-01 23:00", None), answer("05-02 01:00", False), answer("05-01 23:00", True), answer("05-03 22:00", True, "?")]
-    responses = [["5/3/2024 8:00:00", "", "a gap"], ["5/5/2024 9:00:00", "", "Yes, 3"], ["5/5/2024 8:00:00", "2024-05-04", "No"]]
+    export = [
+        answer("05-01 23:00", None),
+        answer("05-02 01:00", False),
+        answer("05-01 23:00", True),
+        answer("05-03 22:00", True, "?"),
+    ]
+    responses = [
+        ["5/3/2024 8:00:00", "", "a gap"],
+        ["5/5/2024 9:00:00", "", "Yes, 3"],
+        ["5/5/2024 8:00:00", "2024-05-04", "No"],
+    ]
     journal = cleaned(spark, journal_export=export, journal_forms=[form(*responses, ["never"]), form()]).journal_daily
     assert values(journal, "date", "alcohol", "source") == [
         (day("05-01"), "No", "export"),
@@ -163,14 +211,19 @@ def test_the_journal_needs_only_one_of_its_feeds(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="journal_export, journal_forms"):
         Cleaned.of(spark, str(tmp_path), DEFAULT_PERIOD).journal_daily.count()
     write_feed(tmp_path / "journal_forms.parquet", "journal_forms", [form(["5/3/2024 8:00:00", "", "no"])])
-    assert values(Cleaned.of(spark, str(tmp_path), DEFAULT_PERIOD).journal_daily, "date", "alcohol") == [(day("05-02"), "no")]
+    assert values(Cleaned.of(spark, str(tmp_path), DEFAULT_PERIOD).journal_daily, "date", "alcohol") == [
+        (day("05-02"), "no")
+    ]
 
 
 def test_the_dashboard_starts_at_the_profiles_date_and_drops_empty_days(spark):
     dashboard = cleaned(
         spark,
         profiles=[{"user_id": 1, "height_m": 1.75, "start_date": day("05-01")}, {"user_id": 2, "height_m": 0.0}],
-        body_series=[scale_pull([("04-30", "71"), ("05-01", "70.04")], [("05-01", "20")]), scale_pull([("04-30", "60")], user_id=2)],
+        body_series=[
+            scale_pull([("04-30", "71"), ("05-01", "70.04")], [("05-01", "20")]),
+            scale_pull([("04-30", "60")], user_id=2),
+        ],
         journal_forms=[form(["5/3/2024 8:00:00", "", "TRUE"], ["5/4/2024 8:00:00", "", "maybe"])],
     ).dashboard_daily
     assert values(dashboard, "user_id", "date", "weight", "bmi", "fat_weight", "alcohol", "muscle_mass") == [

@@ -18,7 +18,10 @@ def test_a_refresh_with_missing_feeds_exits_with_1_and_can_still_be_queried(spar
     dates = ["--today", "2024-01-06", "--start", "2024-01-01"]
     assert main(["refresh", "--input", str(tmp_path / "raw"), "--store", store.root, *dates]) == 1
     assert main(["query", "daily_stress_score", "--input", store.root, "--output", str(tmp_path / "out"), *dates]) == 0
-    assert values(spark.read.parquet(str(tmp_path / "out")), "date", "tss") == [(day("01-05"), 61.2), (day("01-06"), 0.0)]
+    assert values(spark.read.parquet(str(tmp_path / "out")), "date", "tss") == [
+        (day("01-05"), 61.2),
+        (day("01-06"), 0.0),
+    ]
 
 
 def test_a_stream_catches_up_and_stops(store, tmp_path):

@@ -8,8 +8,8 @@ from vitals.plans.glucose import glucose_readings
 from vitals.plans.sleep import flat_sleeps
 from vitals.sources import landing
 from vitals.sources.csv_files import read_csv, write_csv
-from vitals.sources.feeds import ddl
 from vitals.sources.layouts import read_layouts
+from vitals.sources.schemas import ddl
 
 TIME, HISTORIC, SCAN = landing.LANDED_NAMES["glucose_export"].values()
 
@@ -21,7 +21,9 @@ AWKWARD_TEXTS = [
 
 def test_csv_carries_any_text_there_and_back(spark, tmp_path):
     columns = {"text": "STRING", "id": "INT", "date": "DATE", "x": "DOUBLE", "ts": "TIMESTAMP_NTZ"}
-    rows = [(text, n, day("03-31"), 0.1 + 1e-17**n, at("03-31 02:30:00.000001")) for n, text in enumerate(AWKWARD_TEXTS)]
+    rows = [
+        (text, n, day("03-31"), 0.1 + 1e-17**n, at("03-31 02:30:00.000001")) for n, text in enumerate(AWKWARD_TEXTS)
+    ]
     table, folder = frame(spark, ddl(columns), [*rows, (None, 99, None, None, None)]), str(tmp_path / "csv")
     for _ in range(2):
         write_csv(table.where("id < 10"), folder, columns, "overwrite")
@@ -31,13 +33,27 @@ def test_csv_carries_any_text_there_and_back(spark, tmp_path):
 
 def test_exports_are_read_by_each_files_own_header(spark, tmp_path):
     note = f'"felt ""ok"", then\n{TIME},{HISTORIC},{SCAN},user_id"'
-    first = ["Report for user_id 1", f"user_id,notes,{TIME},{HISTORIC},{SCAN}", f"1,{note},02-05-2024 06:45,80,", "1,,--,90,"]
-    second = ["﻿Report,generated,today", f'"{SCAN}","{HISTORIC}",{TIME},user_id', *["150,NaN,02/05/2024 08:00,2"] * 2]
+    first = [
+        "Report for user_id 1",
+        f"user_id,notes,{TIME},{HISTORIC},{SCAN}",
+        f"1,{note},02-05-2024 06:45,80,",
+        "1,,--,90,",
+    ]
+    second = [
+        "\ufeffReport,generated,today",
+        f'"{SCAN}","{HISTORIC}",{TIME},user_id',
+        *["150,NaN,02/05/2024 08:00,2"] * 2,
+    ]
     (tmp_path / "first export.csv").write_text("\n".join(first), encoding="utf-8")
     (tmp_path / "second.csv").write_bytes("\r\n".join(second).encode())
     (tmp_path / "empty.csv").touch()
-    readings = glucose_readings(landing.read_export(spark, str(tmp_path), "glucose_export", ["user_id"]), DEFAULT_PERIOD)
-    assert values(readings, "user_id", "ts", "glucose") == [(1, at("05-02 06:45"), 80.0), *[(2, at("05-02 08:00"), 150.0)] * 2]
+    readings = glucose_readings(
+        landing.read_export(spark, str(tmp_path), "glucose_export", ["user_id"]), DEFAULT_PERIOD
+    )
+    assert values(readings, "user_id", "ts", "glucose") == [
+        (1, at("05-02 06:45"), 80.0),
+        *[(2, at("05-02 08:00"), 150.0)] * 2,
+    ]
 
 
 @pytest.mark.parametrize("header", [f"user_id,{TIME},{HISTORIC}", "nothing,known"])

@@ -24,7 +24,9 @@ def test_literals_survive_quotes_backslashes_and_precision(spark):
 
 
 def test_finite_drops_nan_and_infinities(spark):
-    check(spark, numbers.finite("x"), "x DOUBLE", {1.5: 1.5, -1e308: -1e308, NAN: None, INF: None, -INF: None, None: None})
+    check(
+        spark, numbers.finite("x"), "x DOUBLE", {1.5: 1.5, -1e308: -1e308, NAN: None, INF: None, -INF: None, None: None}
+    )
 
 
 def test_only_plain_decimals_are_numbers(spark):
@@ -71,7 +73,12 @@ def test_times_are_read_strictly(spark, parse, readable, unreadable):
 
 
 def test_the_sign_of_an_offset_covers_its_minutes(spark):
-    cases = {"+05:30": at("05-01 17:30"), "-03:30": at("05-01 08:30"), "-00:30": at("05-01 11:30"), "Z": at("05-01 12:00")}
+    cases = {
+        "+05:30": at("05-01 17:30"),
+        "-03:30": at("05-01 08:30"),
+        "-00:30": at("05-01 11:30"),
+        "Z": at("05-01 12:00"),
+    }
     unreadable = dict.fromkeys(["local", "+5:30", "+24:00", "+01:60", "", None])
     check(spark, times.to_local_time("'2024-05-01T12:00:00Z'", "x"), "x STRING", cases | unreadable)
 
@@ -84,7 +91,11 @@ def test_wall_clock_times_ignore_daylight_saving(spark):
 
 
 def test_sleep_belongs_to_the_next_day_strictly_after_eight(spark):
-    cases = {at("05-01 20:00:00.900"): day("05-01"), at("05-01 20:00:01"): day("05-02"), at("05-02 00:30"): day("05-02")}
+    cases = {
+        at("05-01 20:00:00.900"): day("05-01"),
+        at("05-01 20:00:01"): day("05-02"),
+        at("05-02 00:30"): day("05-02"),
+    }
     check(spark, times.sleep_day("x"), "x TIMESTAMP_NTZ", cases)
 
 
@@ -139,7 +150,14 @@ def test_food_names_keep_only_the_food(spark):
         (formatting.sleep_length("x"), {27000.0: "7h 30m", 25559.0: "7h 5m", None: None}),
         (
             formatting.plain_number("x"),
-            {82.0: "82.0", 7.25: "7.25", -0.0: "0.0", 12345678.9: "12345678.9", 1e21: f"1{'0' * 21}.0", -1.5e-5: "-0.000015"},
+            {
+                82.0: "82.0",
+                7.25: "7.25",
+                -0.0: "0.0",
+                12345678.9: "12345678.9",
+                1e21: f"1{'0' * 21}.0",
+                -1.5e-5: "-0.000015",
+            },
         ),
     ],
 )

@@ -64,14 +64,18 @@ def runners(data_dir) -> list[tuple[int, Fit, pd.DataFrame]]:
     for user_id, runs in defined(data_dir, "single_run_days").groupby("user_id"):
         train = runs[runs.split == "train"]
         if len(train) >= 7 and (fit := Fit(train, RUN_FEATURES, "tss", intercept=False)).rank == 6:
-            fitted.append((user_id, fit, runs.assign(predicted=fit.predict(runs), error=abs(runs.tss - fit.predict(runs)))))
+            fitted.append(
+                (user_id, fit, runs.assign(predicted=fit.predict(runs), error=abs(runs.tss - fit.predict(runs))))
+            )
     return fitted
 
 
 @pytest.fixture(scope="module")
 def eaters(data_dir) -> list[tuple[int, Fit, pd.DataFrame]]:
     groups = defined(data_dir, "meal_response").groupby("user_id")
-    return [(user_id, fit, meals) for user_id, meals in groups if (fit := Fit(meals, NUTRIENTS, "max_glucose_2h")).rank == 5]
+    return [
+        (user_id, fit, meals) for user_id, meals in groups if (fit := Fit(meals, NUTRIENTS, "max_glucose_2h")).rank == 5
+    ]
 
 
 def test_athlete_formulas(spark, data_dir, athletes):
@@ -90,7 +94,10 @@ def test_feature_importance(spark, data_dir, athletes):
     expected = []
     for key, fit in athletes.items():
         sizes = abs(fit.x * fit.slopes).mean(axis=0)
-        expected += [(*key, *rest) for rest in zip(fit.features, fit.slopes, sizes, ranked(fit.features, -sizes.round(6)), strict=True)]
+        expected += [
+            (*key, *rest)
+            for rest in zip(fit.features, fit.slopes, sizes, ranked(fit.features, -sizes.round(6)), strict=True)
+        ]
     check(models.stress_feature_importance(spark, data_dir), expected)
 
 
@@ -142,7 +149,9 @@ def test_runner_coefficients(spark, data_dir, runners):
     for user_id, fit, _ in runners:
         errors = np.sqrt(fit.squares / (fit.n - 6) * (np.linalg.pinv(fit.x) ** 2).sum(axis=1))
         t = fit.slopes / errors
-        columns = fit.slopes, errors, t, two_sided_p_value(t, np.full(6, fit.n - 6.0)), ranked(RUN_FEATURES, -fit.slopes)
+        columns = fit.slopes, errors, t, two_sided_p_value(
+            t, np.full(6, fit.n - 6.0)
+        ), ranked(RUN_FEATURES, -fit.slopes)
         expected += [(user_id, *rest) for rest in zip(RUN_FEATURES, *columns, strict=True)]
     check(models.run_model_coefficients(spark, data_dir), expected)
 
@@ -178,7 +187,10 @@ def test_least_explained_meals(spark, data_dir, eaters):
     for user_id, fit, meals in eaters:
         scored = meals.assign(predicted=fit.predict(meals), residual=meals.max_glucose_2h - fit.predict(meals))
         worst = sorted(scored.itertuples(), key=lambda meal: (-round(abs(meal.residual), 4), meal.meal_seq))[:5]
-        expected += [(user_id, rank, m.meal_seq, m.ts, m.max_glucose_2h, m.predicted, m.residual) for rank, m in enumerate(worst, 1)]
+        expected += [
+            (user_id, rank, m.meal_seq, m.ts, m.max_glucose_2h, m.predicted, m.residual)
+            for rank, m in enumerate(worst, 1)
+        ]
     check(glucose.meal_top_residuals(spark, data_dir), expected)
 
 

@@ -43,14 +43,18 @@ def test_conform_schema_renames_fills_casts_and_drops(spark):
 
 
 def test_the_latest_version_wins_whole_even_where_it_is_null(spark):
-    versions = frame(spark, "key STRING, seq INT, x STRING", [("a", 1, "old"), ("a", 2, None), ("a", 2, None), (None, 3, "z")])
+    versions = frame(
+        spark, "key STRING, seq INT, x STRING", [("a", 1, "old"), ("a", 2, None), ("a", 2, None), (None, 3, "z")]
+    )
     assert values(rows.dedup_latest(versions.repartition(3), ["key"])) == [(None, 3, "z"), ("a", 2, None)]
 
 
 @pytest.mark.parametrize("block", ["0", "step DIV 4", "step"])
 def test_ordered_split_does_not_depend_on_its_blocks(spark, block):
     series = frame(spark, "user_id INT, step INT", [(size, step) for size in (1, 7, 23) for step in range(size)])
-    split = rows.ordered_split(series, PERSON, block=block, order="step", eligible="step % 3 != 1", train_share=Fraction(4, 5))
+    split = rows.ordered_split(
+        series, PERSON, block=block, order="step", eligible="step % 3 != 1", train_share=Fraction(4, 5)
+    )
     expected = []
     for size in (1, 7, 23):
         eligible = [step for step in range(size) if step % 3 != 1]
@@ -73,7 +77,12 @@ def test_the_fallback_never_fills_earlier_gaps(spark):
 
 def test_the_calendar_runs_from_each_first_day_to_the_last_one(spark):
     sparse = days_of(spark, [1, 3, 9], 5.0).union(days_of(spark, [9], 5.0, user_id=2))
-    assert values(daily.densify_calendar(sparse, may(4))) == [(1, may(1), 5.0), (1, may(2), None), (1, may(3), 5.0), (1, may(4), None)]
+    assert values(daily.densify_calendar(sparse, may(4))) == [
+        (1, may(1), 5.0),
+        (1, may(2), None),
+        (1, may(3), 5.0),
+        (1, may(4), None),
+    ]
 
 
 def test_gaps_are_runs_between_present_days(spark):
@@ -97,14 +106,19 @@ def test_smoothing_equals_the_plain_recurrence_bit_for_bit(spark):
 
 def test_smoothing_resumes_from_a_seed(spark):
     seeded = frame(spark, f"{DAYS}, level DOUBLE", [(1, may(1), 9.0, 50.0), (1, may(2), 0.0, None)])
-    assert values(exponential_load(seeded, "x", {"level": 7}), "date", "level") == [(may(1), 50.0), (may(2), math.exp(-1 / 7) * 50)]
+    assert values(exponential_load(seeded, "x", {"level": 7}), "date", "level") == [
+        (may(1), 50.0),
+        (may(2), math.exp(-1 / 7) * 50),
+    ]
 
 
 @pytest.mark.parametrize("hours", [2, 30])
 def test_forward_peak_looks_across_midnight(spark, instants, hours):
     span = timedelta(hours=hours)
     peaks = temporal.forward_peak(frame(spark, "user_id INT, ts TIMESTAMP_NTZ, x DOUBLE", instants), "x", span, "peak")
-    expected = [(u, ts, max(x for v, later, x in instants if v == u and ts <= later <= ts + span)) for u, ts, _ in instants]
+    expected = [
+        (u, ts, max(x for v, later, x in instants if v == u and ts <= later <= ts + span)) for u, ts, _ in instants
+    ]
     assert values(peaks, "user_id", "ts", "peak") == sorted(expected)
 
 
@@ -114,7 +128,9 @@ def test_instants_last_until_the_next_one_or_the_limit(spark, instants):
         (u, ts, min([900, *((later - ts).total_seconds() for v, later, _ in instants if v == u and later > ts)]))
         for u, ts, _ in instants
     ]
-    assert values(temporal.seconds_until_next(series, timedelta(minutes=15), "s"), "user_id", "ts", "s") == sorted(expected)
+    assert values(
+        temporal.seconds_until_next(series, timedelta(minutes=15), "s"), "user_id", "ts", "s"
+    ) == sorted(expected)
 
 
 def test_asof_finds_the_nearest_point_however_far(spark, instants):
@@ -123,7 +139,9 @@ def test_asof_finds_the_nearest_point_however_far(spark, instants):
     probes = {(u, at("03-30 00:00") + timedelta(seconds=offset)) for u in (1, 2, 3) for offset in offsets}
     series = [(*key, points.get(key), key in probes) for key in points.keys() | probes]
     matches = temporal.asof_nearest(
-        frame(spark, "user_id INT, ts TIMESTAMP_NTZ, x DOUBLE, asks BOOLEAN", series), ["x"], is_probe="asks", is_point="x IS NOT NULL"
+        frame(
+            spark, "user_id INT, ts TIMESTAMP_NTZ, x DOUBLE, asks BOOLEAN", series
+        ), ["x"], is_probe="asks", is_point="x IS NOT NULL"
     )
 
     def nearest(user_id, ts):
@@ -135,7 +153,9 @@ def test_asof_finds_the_nearest_point_however_far(spark, instants):
 
 def test_range_join_includes_both_ends(spark, instants):
     span = timedelta(hours=2)
-    events = [(u, ts - shift) for u, ts, _ in instants[::9] for shift in (timedelta(0), span, span + timedelta(seconds=1))]
+    events = [
+        (u, ts - shift) for u, ts, _ in instants[::9] for shift in (timedelta(0), span, span + timedelta(seconds=1))
+    ]
     counted = temporal.summarise_following(
         frame(spark, "user_id INT, ts TIMESTAMP_NTZ", events * 2),
         frame(spark, "user_id INT, ts TIMESTAMP_NTZ, x DOUBLE", instants),
@@ -189,8 +209,16 @@ def test_a_change_set_turns_the_old_version_into_the_new_one(spark):
 
 def test_ragged_grids_are_read_by_their_own_headers(spark):
     sheets = [(1, [["B", "A", "A"], ["b", "a", "second", "extra"], ["only"], [], None]), (2, [["A"], [""]]), (3, None)]
-    scanned = grids.grid_scan(frame(spark, "user_id INT, grid ARRAY<ARRAY<STRING>>", sheets), PERSON, {"a": "A", "b": "B"})
-    assert values(scanned) == [(1, 1, "a", "b"), (1, 2, None, "only"), (1, 3, None, None), (1, 4, None, None), (2, 1, None, None)]
+    scanned = grids.grid_scan(
+        frame(spark, "user_id INT, grid ARRAY<ARRAY<STRING>>", sheets), PERSON, {"a": "A", "b": "B"}
+    )
+    assert values(scanned) == [
+        (1, 1, "a", "b"),
+        (1, 2, None, "only"),
+        (1, 3, None, None),
+        (1, 4, None, None),
+        (2, 1, None, None),
+    ]
 
 
 def test_each_sheet_has_a_header_and_its_days_in_order(spark):

@@ -7,8 +7,8 @@ import pytest
 from tests.records import diary, food, reading, scale_pull, sleep, watch_day, workout
 from tests.support import at, day, feeds_of, values
 from vitals.jobs.landing import refresh_from_landing
-from vitals.jobs.publish import BROKEN_DOCUMENTS, LOAD_FINDINGS
 from vitals.jobs.refresh import RESUME_LOAD, STALE_EXPORTS, STEPS, Step, describe_run, last_run, refresh
+from vitals.jobs.validation import BROKEN_DOCUMENTS, LOAD_FINDINGS
 from vitals.period import Period
 from vitals.plans import training
 from vitals.sources import tables
@@ -24,14 +24,20 @@ def run(store, period, *steps, **rows):
 def test_a_withdrawn_sleep_disappears_only_inside_the_look_back(store):
     nights = [sleep(date, date) for date in ("05-12", "05-13", "05-20")]
     run(store, FIRST_NIGHT, "sleep_recovery", sleeps=nights)
-    corrections = [sleep("05-12", "05-12", nap=True), sleep("05-13", "05-13", nap=True), sleep("new", "04-01", user_id=2)]
+    corrections = [
+        sleep("05-12", "05-12", nap=True),
+        sleep("05-13", "05-13", nap=True),
+        sleep("new", "04-01", user_id=2),
+    ]
     run(store, SECOND_NIGHT, "sleep_recovery", sleeps=nights + corrections)
     stored = values(store.read_stored(tables.SLEEP_RECOVERY), "sleep_id", "loaded_run")
     assert stored == [("05-12", 1), ("05-20", 2), ("new", 2)]
 
 
 def test_vo2max_is_carried_across_the_cut(store):
-    days, workouts = [watch_day("04-01", vo2max=50.0), watch_day("05-20", vo2max=44.0)], [workout("04-01", distance=1.0)]
+    days, workouts = [watch_day("04-01", vo2max=50.0), watch_day("05-20", vo2max=44.0)], [
+        workout("04-01", distance=1.0)
+    ]
     run(store, FIRST_NIGHT, "wellness_daily", watch_days=days, workouts=workouts)
     later = [watch_day("04-01", vo2max=60.0), watch_day("06-01")]
     run(store, SECOND_NIGHT, "wellness_daily", watch_days=days + later, workouts=workouts)
@@ -94,8 +100,13 @@ def test_a_failing_feed_keeps_its_table_and_the_rest_is_published(store):
 
     report = refresh(feeds, store, SECOND_NIGHT)
     assert last_run(store)["failed"] == {"body_daily": "made to fail"}
-    assert values(store.read(tables.DASHBOARD_DAILY), "date", "weight", "ctl") == [(day("05-01"), 70.0, None), (day("06-02"), None, 61.2)]
-    assert values(describe_run(store, report).where("status = 'kept'"), "table_name", "row_count") == [("body_daily", 1)]
+    assert values(store.read(tables.DASHBOARD_DAILY), "date", "weight", "ctl") == [
+        (day("05-01"), 70.0, None),
+        (day("06-02"), None, 61.2),
+    ]
+    assert values(describe_run(store, report).where("status = 'kept'"), "table_name", "row_count") == [
+        ("body_daily", 1)
+    ]
     with pytest.raises(ExceptionGroup, match="body_daily"):
         report.raise_for_failures()
 
@@ -103,8 +114,14 @@ def test_a_failing_feed_keeps_its_table_and_the_rest_is_published(store):
 def test_a_landing_folder_may_lack_feeds_and_hold_broken_lines(store, tmp_path):
     # The second document is cut short on purpose.
     document = '{"seq": 1, "user_id": 1, "body-weight": [{"date_time": "2024-05-01", "value": "70"}]}'
-    journal = "Answered yes,Question text,Cycle start time,seq,user_id,landed_at\ntrue,Spend time stretching?,2024-05-01 23:00:00,1,1,"
-    for name, text in {"body_series/pull.json": f"{document}\n{document[:30]}", "journal_export/week.csv": journal}.items():
+    journal = (
+        "Answered yes,Question text,Cycle start time,seq,user_id,landed_at\n"
+        "true,Spend time stretching?,2024-05-01 23:00:00,1,1,"
+    )
+    for name, text in {
+        "body_series/pull.json": f"{document}\n{document[:30]}",
+        "journal_export/week.csv": journal,
+    }.items():
         (tmp_path / "landing" / name).parent.mkdir(parents=True)
         (tmp_path / "landing" / name).write_text(text)
     report = refresh_from_landing(str(tmp_path / "landing"), feeds_of(store.spark)("profiles"), store, FIRST_NIGHT)

@@ -81,7 +81,10 @@ def test_no_rows_give_no_model(spark):
 def test_correlation_with_a_constant_is_null(spark):
     points = [("flat", 0.1, float(y)) for y in range(7)] + [("falling", float(x), -2.0 * x) for x in range(7)]
     pairs = frame(spark, "name STRING, x DOUBLE, y DOUBLE", points).repartition(3)
-    assert values(summarise(pairs, ["name"], r=correlation("x", "y"))) == [("falling", pytest.approx(-1)), ("flat", None)]
+    assert values(summarise(pairs, ["name"], r=correlation("x", "y"))) == [
+        ("falling", pytest.approx(-1)),
+        ("flat", None),
+    ]
 
 
 def test_p_values_match_closed_forms_and_tables():

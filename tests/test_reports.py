@@ -7,7 +7,7 @@ import pytest
 from tests.records import reading, timed_meal
 from tests.support import at, day, feeds_of, table_rows, values
 from vitals.period import DEFAULT_PERIOD
-from vitals.plans import commentary, drivers, glucose, meals, overview, quality, scorecard
+from vitals.plans import commentary, drivers, glucose, meals, overview, quality, recovery_model, scorecard
 from vitals.sources.tables import INTEGRATED_DAILY, TRAINING_LOAD
 
 
@@ -52,7 +52,9 @@ def test_rules_comment_on_the_traffic_lights(graded):
 
 def test_a_model_gets_each_digest_in_its_prompt(graded):
     # A made-up model that answers with its prompt in capitals.
-    written = commentary.model_commentary(graded, lambda: lambda prompts: [prompt.upper() for prompt in prompts]).first()
+    written = commentary.model_commentary(
+        graded, lambda: lambda prompts: [prompt.upper() for prompt in prompts]
+    ).first()
     assert (written.author, written.commentary) == ("model", (commentary.PROMPT % written.digest).upper())
 
 
@@ -88,11 +90,14 @@ def test_a_habit_is_paired_with_the_next_calendar_day_only(spark):
 
 
 def test_recovery_features_know_nothing_of_their_own_day_but_its_sleep(spark):
-    history = [row | {"tss": row["recovery_score"], "sleep_duration": 7.0} for row in series("recovery_score", [50, 70, 60, 20])]
+    history = [
+        row | {"tss": row["recovery_score"], "sleep_duration": 7.0}
+        for row in series("recovery_score", [50, 70, 60, 20])
+    ]
     changed = {"recovery_score": 5.0, "tss": 300.0, "alcohol": "Yes", "average_stress_level": 90.0}
     altered = [*history[:2], history[2] | changed, history[3] | changed | {"sleep_duration": 2.0}]
     first, second = (
-        values(drivers.recovery_features(table_rows(spark, INTEGRATED_DAILY, days)).drop("recovery_score"))
+        values(recovery_model.recovery_features(table_rows(spark, INTEGRATED_DAILY, days)).drop("recovery_score"))
         for days in (history, altered)
     )
     assert first[:3] == second[:3]
@@ -124,9 +129,14 @@ def test_meals_take_the_nearest_of_readings_that_share_a_time(spark):
     feeds = feeds_of(
         spark,
         glucose_export=[reading(f"05-02 {time}", value) for time, value in export],
-        timed_meals=[*map(timed_meal, ["04-01", "05-02 07:00", "05-02 07:30", "05-02 07:31"]), timed_meal("05-02", user_id=2)],
+        timed_meals=[
+            *map(timed_meal, ["04-01", "05-02 07:00", "05-02 07:30", "05-02 07:31"]),
+            timed_meal("05-02", user_id=2),
+        ],
+    )
+    inputs = meals.clean_meals(feeds("timed_meals"), DEFAULT_PERIOD), glucose.glucose_readings(
+        feeds("glucose_export"), DEFAULT_PERIOD
     )
-    inputs = meals.clean_meals(feeds("timed_meals"), DEFAULT_PERIOD), glucose.glucose_readings(feeds("glucose_export"), DEFAULT_PERIOD)
     assert values(meals.nearest_readings(*inputs), "meal_seq", "glucose", "gap_seconds") == [
         (1, 90.0, (at("05-02 07:00") - at("04-01")).total_seconds()),
         (2, 91.0, 0),

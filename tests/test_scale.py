@@ -34,7 +34,9 @@ def test_a_page_drawn_from_the_store_shuffles_once(spark, refreshed_store, plan_
     assert plan_of(QUERIES[name](spark, refreshed_store.root)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["glucose_day_targets", "glucose_forward_peak", "meal_glucose_timeline", "meal_response"])
+@pytest.mark.parametrize(
+    "name", ["glucose_day_targets", "glucose_forward_peak", "meal_glucose_timeline", "meal_response"]
+)
 def test_readings_are_never_broadcast(spark, data_dir, plan_of, name):
     assert "Broadcast" not in plan_of(QUERIES[name](spark, data_dir))
 

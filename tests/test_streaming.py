@@ -16,18 +16,22 @@ from vitals.plans.cleaning import Cleaned
 from vitals.queries.definitions import standalone
 from vitals.sources.feeds import streamed_feeds
 from vitals.sources.store import Store
-from vitals.streaming import glucose, watch
+from vitals.streaming import glucose, meals, watch
 from vitals.streaming import sleep as sleep_stream
 
 # Each job with its table, the definition of its result, and its feeds.
 JOBS = {
     "stream_watch_upsert": (watch.keep_watch_days, watch.LIVE_WATCH_DAYS, ["watch_days"]),
     "stream_training_load": (watch.keep_training_load, watch.LIVE_TRAINING_LOAD, ["workouts"]),
-    "stream_sleep_recovery": (sleep_stream.keep_sleep_recovery, sleep_stream.LIVE_SLEEP_RECOVERY, ["sleeps", "recoveries"]),
+    "stream_sleep_recovery": (
+        sleep_stream.keep_sleep_recovery,
+        sleep_stream.LIVE_SLEEP_RECOVERY,
+        ["sleeps", "recoveries"],
+    ),
     "stream_glucose_ingest": (glucose.keep_readings, glucose.LIVE_READINGS, ["glucose_export"]),
     "stream_daily_glucose": (glucose.keep_daily_glucose, glucose.LIVE_GLUCOSE_DAYS, ["glucose_export"]),
     "stream_glucose_spikes": (glucose.keep_spikes, glucose.LIVE_GLUCOSE_SPIKES, ["glucose_export"]),
-    "stream_meal_peaks": (glucose.keep_meal_peaks, glucose.LIVE_MEAL_PEAKS, ["glucose_export", "timed_meals"]),
+    "stream_meal_peaks": (meals.keep_meal_peaks, meals.LIVE_MEAL_PEAKS, ["glucose_export", "timed_meals"]),
 }
 
 
@@ -84,7 +88,11 @@ def test_load_is_extended_to_a_later_today_and_ignores_late_workouts(spark, stor
     first = [workout("05-28", user_id=user_id, landed_at=at("05-28")) for user_id in (1, 2)]
     corrected = workout("05-28", load=200.0, landed_at=at("06-04 23:59"))
     deliver(watch.keep_training_load, Period(day("05-30")), workouts=first)
-    deliver(watch.keep_training_load, Period(day("06-05")), workouts=[corrected, workout("05-28", load=9.0, landed_at=at("06-05"))])
+    deliver(
+        watch.keep_training_load,
+        Period(day("06-05")),
+        workouts=[corrected, workout("05-28", load=9.0, landed_at=at("06-05"))],
+    )
     expected = Cleaned(feeds_of(spark, workouts=[*first, corrected]), Period(day("06-05"))).training_load
     assert values(store.read(watch.LIVE_TRAINING_LOAD)) == values(expected)
 
@@ -100,16 +108,24 @@ def test_a_moved_sleep_gives_its_place_to_another(store, deliver):
 
 def test_a_wrong_clock_is_counted_and_pushes_out_nothing(store, deliver):
     wrong_clock = reading("05-08", 1.0, device_time="08-05-2031 00:00", landed_at=at("05-08"))
-    deliver(glucose.keep_daily_glucose, glucose_export=[wrong_clock, reading("05-09 23:59", 90.0, landed_at=at("05-08"))])
+    deliver(
+        glucose.keep_daily_glucose, glucose_export=[wrong_clock, reading("05-09 23:59", 90.0, landed_at=at("05-08"))]
+    )
     late = [reading(time, 100.0, landed_at=at("05-08 23:59")) for time in ("05-01 00:00", "04-30 23:59")]
     deliver(glucose.keep_daily_glucose, glucose_export=late)
-    assert values(store.read(glucose.LIVE_GLUCOSE_DAYS), "date", "mean_glucose") == [(day("05-01"), 100.0), (day("05-09"), 90.0)]
+    assert values(store.read(glucose.LIVE_GLUCOSE_DAYS), "date", "mean_glucose") == [
+        (day("05-01"), 100.0),
+        (day("05-09"), 90.0),
+    ]
     assert values(store.read(glucose.LIVE_OFF_TIME_READINGS)) == [(1, day("05-08"), 2)]
 
 
 def test_a_newer_export_replaces_a_reading_and_unusable_lines_are_set_aside(store, deliver):
     deliver(glucose.keep_readings, glucose_export=[reading("05-01", 90.0), reading("05-01", 80.0, device_serial="B")])
-    deliver(glucose.keep_readings, glucose_export=[reading("05-01", 95.0, device_time="01/05/2024 00:00"), reading("05-01", None)])
+    deliver(
+        glucose.keep_readings,
+        glucose_export=[reading("05-01", 95.0, device_time="01/05/2024 00:00"), reading("05-01", None)],
+    )
     assert values(store.read(glucose.LIVE_READINGS), "device_serial", "glucose") == [(None, 95.0), ("B", 80.0)]
     assert values(store.read(glucose.LIVE_READING_REJECTS), "seq", "reason") == [(4, "no_value")]
 
@@ -124,8 +140,10 @@ def test_a_late_reading_joins_episodes_across_a_month_end(store, deliver):
 
 
 def test_meals_and_readings_meet_in_either_order_across_a_month_end(store, deliver):
-    deliver(glucose.keep_meal_peaks, glucose_export=[], timed_meals=[timed_meal("05-31 23:00"), timed_meal("05-01")])
-    deliver(glucose.keep_meal_peaks, glucose_export=[reading(f"06-01 {time}", 150.0) for time in ("00:30", "01:00", "01:01")])
-    deliver(glucose.keep_meal_peaks, timed_meals=[timed_meal("05-31 23:00")])
-    peaks = values(store.read(glucose.LIVE_MEAL_PEAKS), "readings", "peak_glucose", "peak_ts")
+    deliver(meals.keep_meal_peaks, glucose_export=[], timed_meals=[timed_meal("05-31 23:00"), timed_meal("05-01")])
+    deliver(
+        meals.keep_meal_peaks, glucose_export=[reading(f"06-01 {time}", 150.0) for time in ("00:30", "01:00", "01:01")]
+    )
+    deliver(meals.keep_meal_peaks, timed_meals=[timed_meal("05-31 23:00")])
+    peaks = values(store.read(meals.LIVE_MEAL_PEAKS), "readings", "peak_glucose", "peak_ts")
     assert peaks == [(0, None, None), *[(2, 150.0, at("06-01 00:30"))] * 2]

@@ -15,7 +15,7 @@ from vitals.queries.catalog import QUERIES
 from vitals.session import session_builder
 from vitals.sources.feeds import parquet_feeds, streamed_feeds
 from vitals.sources.store import Store
-from vitals.streaming import glucose, sleep, watch
+from vitals.streaming import glucose, meals, sleep, watch
 
 STREAMS = {
     "watch-days": watch.keep_watch_days,
@@ -24,7 +24,7 @@ STREAMS = {
     "glucose-readings": glucose.keep_readings,
     "glucose-days": glucose.keep_daily_glucose,
     "glucose-spikes": glucose.keep_spikes,
-    "meal-peaks": glucose.keep_meal_peaks,
+    "meal-peaks": meals.keep_meal_peaks,
 }
 
 
@@ -59,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--input", required=True, help="folder with one <feed>.parquet per raw feed")
     common.add_argument("--today", required=True, type=date.fromisoformat, help="the last, still unfinished day")
     common.add_argument("--start", default=Period.start, type=date.fromisoformat, help="first day of every feed")
-    common.add_argument("--glucose-start", default=Period.glucose_start, type=date.fromisoformat, help="first glucose day")
+    common.add_argument(
+        "--glucose-start", default=Period.glucose_start, type=date.fromisoformat, help="first glucose day"
+    )
 
     parser = argparse.ArgumentParser(prog="vitals", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -67,7 +69,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("refresh", parents=[common], help="fill or update a store; exits 1 if a feed failed")
     command.add_argument("--store", required=True, help="folder of the stored tables")
-    command.add_argument("--landing", help="read downloaded JSON and CSV files from here, and only profiles from --input")
+    command.add_argument(
+        "--landing", help="read downloaded JSON and CSV files from here, and only profiles from --input"
+    )
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("stream", parents=[common], help="keep a table current as files land")

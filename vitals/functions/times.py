@@ -88,6 +88,11 @@ def as_instant(time: str) -> str:
     return f"timestamp_seconds({epoch_seconds(time)})"
 
 
+def day_of_instant(instant: str) -> str:
+    """An instant's day in UTC."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
 def interval(span: timedelta) -> str:
     return f"INTERVAL {int(span.total_seconds())} SECONDS"
 

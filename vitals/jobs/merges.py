@@ -1,4 +1,4 @@
-"""Changing a stored table in place. Each change rewrites only the partitions it touches, and lands whole or not at all."""
+"""Changing a stored table. Each change rewrites only the partitions it touches, and lands whole or not at all."""
 
 from collections.abc import Callable
 from datetime import date

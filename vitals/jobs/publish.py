@@ -1,43 +1,19 @@
-"""What follows the writing of a table: spreadsheet copies, summaries, validation and quarantine."""
+"""Publishing a daily table: the table itself, its spreadsheet-ready copies and a summary."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from vitals.operators import PERSON_DAY
 from vitals.operators.columns import summarise
 from vitals.operators.grids import as_text, grid_export
-from vitals.operators.rows import union_by_name
-from vitals.plans import quality
-from vitals.session import cached, run_together
-from vitals.sources.feeds import Feeds, typed
-from vitals.sources.landing import broken_documents, intact_documents
+from vitals.session import run_together
 from vitals.sources.store import Store, Table
-from vitals.sources.tables import DAY_COLUMNS
 
 logger = logging.getLogger(__name__)
 
 SHEET_SHARDS = 16
 
-LOAD_FINDINGS = Table(
-    "load_findings",
-    DAY_COLUMNS | typed("STRING", "rule severity") | {"value": "DOUBLE"},
-    key=("user_id", "date", "rule"),
-    partition=None,
-)
-LOAD_VERDICTS = Table(
-    "load_verdicts", typed("BIGINT", "user_id days errors warnings") | {"passed": "BOOLEAN"}, ("user_id",), partition=None
-)
-FEED_REJECTS = Table(
-    "feed_rejects",
-    {"table_name": "STRING", "seq": "BIGINT", "user_id": "BIGINT", "reason": "STRING"},
-    key=("seq", "table_name"),
-    partition=None,
-    bookkeeping={"raw": "STRING"},
-)
-BROKEN_DOCUMENTS = Table("broken_documents", typed("STRING", "feed file raw"), ("file", "raw"), partition=None)
-
 
 def csv_copy(table: Table) -> Table:
     """The declaration of a table's spreadsheet-ready copy; `Store.folders` tells where its files are."""
@@ -59,12 +35,17 @@ def log_summary(store: Store, table: Table) -> None:
     logger.info("%s: %d rows from %s to %s; values: %s", table.name, totals.rows, totals.first, totals.last, filled)
 
 
-def publish(store: Store, table: Table, rows: DataFrame, tag: str | None = None) -> None:
-    """Replace a daily table, then export and summarise it."""
-    store.write(table, rows, tag=tag)
+def announce(store: Store, table: Table, tag: str | None = None) -> None:
+    """Export and summarise a daily table as it is stored."""
     run_together(store.spark, lambda: export_csv(store, table, tag), lambda: log_summary(store, table))
 
 
+def publish(store: Store, table: Table, rows: DataFrame) -> None:
+    """Replace a daily table, then export and summarise it."""
+    store.write(table, rows)
+    announce(store, table)
+
+
 def sheets_of(table: Table) -> Table:
     """The declaration of a daily table's personal sheets.
 
@@ -72,7 +53,7 @@ def sheets_of(table: Table) -> Table:
     reading one opens a single shard and skips nearly all of it.
     """
     columns = {"user_id": "BIGINT", "sheet_row": "INT", "cells": "ARRAY<STRING>"}
-    return Table(f"{table.name}_sheets", columns, ("user_id", "sheet_row"), f"pmod(user_id, {SHEET_SHARDS})")
+    return Table(f"{table.name}_sheets", columns, ("user_id", "sheet_row"), f"pmod(hash(user_id), {SHEET_SHARDS})")
 
 
 def export_sheets(store: Store, table: Table, days: DataFrame) -> None:
@@ -82,33 +63,6 @@ def export_sheets(store: Store, table: Table, days: DataFrame) -> None:
 
 def read_sheet(store: Store, table: Table, user_id: int) -> DataFrame:
     """One person's sheet, in order."""
-    return store.read(sheets_of(table), {user_id % SHEET_SHARDS}).where(f"user_id = {user_id:d}").orderBy("sheet_row")
-
-
-def report_findings(store: Store, load: DataFrame) -> None:
-    """Store the findings on a training load table and log their number per rule. They never undo its write."""
-    store.write(LOAD_FINDINGS, quality.load_findings(load))
-    for found in sorted(summarise(store.read(LOAD_FINDINGS), ["severity", "rule"], days="count(*)").collect()):
-        logger.log(logging.WARNING if found.severity == "error" else logging.INFO, "Load %s %s: %d days.", *found)
-
-
-def report_verdicts(store: Store, load: DataFrame) -> None:
-    """Report the findings on a training load table, and store whether each athlete passed."""
-    with cached(load):
-        report_findings(store, load)
-        store.write(LOAD_VERDICTS, quality.load_verdicts(load, store.read(LOAD_FINDINGS)))
-    logger.info("The verdict per athlete is in %s", ", ".join(store.folders(LOAD_VERDICTS)))
-
-
-def quarantine_rejects(store: Store, feeds: Feeds) -> None:
-    """Store the raw rows that cleaning cannot use, and log how many there are per feed and reason."""
-    store.write(FEED_REJECTS, quality.feed_rejects(feeds))
-    for count in sorted(summarise(store.read(FEED_REJECTS), ["table_name", "reason"], rows="count(*)").collect()):
-        logger.info("Rejected from %s for %s: %d rows.", *count)
-
-
-def quarantine_documents(store: Store, parsed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store the broken lines of parsed JSON feeds, and return each feed's intact documents."""
-    if parsed:
-        store.write(BROKEN_DOCUMENTS, union_by_name(broken_documents(lines, feed) for feed, lines in parsed.items()))
-    return {feed: intact_documents(lines) for feed, lines in parsed.items()}
+    sheets = sheets_of(table)
+    shard = sheets.partitions_of(store.spark.range(user_id, user_id + 1).toDF("user_id"))
+    return store.read(sheets, shard).where(f"user_id = {user_id:d}").orderBy("sheet_row")

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 
 from vitals.functions.sql import array, literal, struct
-from vitals.jobs import publish
+from vitals.jobs import publish, validation
 from vitals.jobs.merges import replace_from
 from vitals.operators import PERSON
 from vitals.operators.columns import derive, project, summarise
@@ -79,10 +80,17 @@ class Run:
 
 @dataclass(frozen=True)
 class Step:
-    """How one table is brought up to date."""
+    """How one table is brought up to date.
+
+    Attributes:
+        needs: The tables that it builds on, whose steps run first.
+        follow_up: What is done with the new table; other steps do not wait for this.
+    """
 
     table: Table
     update: Callable[[Run, Table], None]
+    needs: tuple[Table, ...] = ()
+    follow_up: Callable[[Run, Table], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -127,7 +135,6 @@ def _extend_if_current(run: Run, table: Table) -> None:
 def _recompute_load(run: Run, table: Table) -> None:
     load = training.training_load(run.current(tables.ACTIVITIES), run.period.today)
     run.store.write(table, derive(load, loaded_run=str(run.number)), tag=run.tag)
-    publish.report_findings(run.store, run.store.read(table))
 
 
 def _resume_load(run: Run, table: Table) -> None:
@@ -136,61 +143,66 @@ def _resume_load(run: Run, table: Table) -> None:
     run.replace_from(table, cuts, training.resumed_load(run.store.read_stored(table), workouts, cuts, today))
 
 
+def _validate_load(run: Run, table: Table) -> None:
+    validation.report_findings(run.store, run.store.read(table))
+
+
 def _integrate(run: Run, table: Table) -> None:
     sources = {source.name: run.store.read(source) for source in tables.DAILY_SOURCES}
-    publish.publish(run.store, table, integration.integrated_daily(sources, run.fresh.profiles, run.period), run.tag)
+    run.store.write(table, integration.integrated_daily(sources, run.fresh.profiles, run.period), tag=run.tag)
 
 
 def _cut_dashboard(run: Run, table: Table) -> None:
     days = integration.dashboard_daily(run.store.read(tables.INTEGRATED_DAILY), run.fresh.profiles)
-    publish.publish(run.store, table, days, run.tag)
+    run.store.write(table, days, tag=run.tag)
+
+
+def _announce(run: Run, table: Table) -> None:
+    publish.announce(run.store, table, run.tag)
 
 
 STEPS = {
     step.table.name: step
     for step in (
-        Step(tables.BODY_DAILY, _reload),
-        Step(tables.JOURNAL_DAILY, _reload),
         Step(tables.GLUCOSE_READINGS, _reload),
-        Step(tables.GLUCOSE_DAILY, _extend_if_current),
-        Step(tables.MEAL_ITEMS, _look_back),
-        Step(tables.NUTRITION_DAILY, _look_back),
-        Step(tables.SLEEP_RECOVERY, _look_back),
+        Step(tables.GLUCOSE_DAILY, _extend_if_current, needs=(tables.GLUCOSE_READINGS,)),
         Step(tables.ACTIVITIES, _look_back),
+        Step(tables.TRAINING_LOAD, _recompute_load, needs=(tables.ACTIVITIES,), follow_up=_validate_load),
         Step(tables.WELLNESS_DAILY, _look_back_and_carry),
-        Step(tables.TRAINING_LOAD, _recompute_load),
-        Step(tables.INTEGRATED_DAILY, _integrate),
-        Step(tables.DASHBOARD_DAILY, _cut_dashboard),
+        Step(tables.SLEEP_RECOVERY, _look_back),
+        Step(tables.MEAL_ITEMS, _look_back),
+        Step(tables.NUTRITION_DAILY, _look_back),
+        Step(tables.JOURNAL_DAILY, _reload),
+        Step(tables.BODY_DAILY, _reload),
+        Step(tables.INTEGRATED_DAILY, _integrate, needs=tables.DAILY_SOURCES, follow_up=_announce),
+        Step(tables.DASHBOARD_DAILY, _cut_dashboard, needs=(tables.INTEGRATED_DAILY,), follow_up=_announce),
     )
 }
 
 # An alternative to recomputing the training load: replay each athlete only from the first day that changed.
-RESUME_LOAD = Step(tables.TRAINING_LOAD, _resume_load)
-
-# Tables in one chain build on each other. The chains of a stage run side by side.
-_STAGES = (
-    (
-        ("glucose_readings", "glucose_daily"),
-        ("activities", "training_load"),
-        ("wellness_daily",),
-        ("sleep_recovery",),
-        ("meal_items",),
-        ("nutrition_daily",),
-        ("journal_daily",),
-        ("body_daily",),
-    ),
-    (("integrated_daily", "dashboard_daily"),),
-)
-
-
-def _attempt(run: Run, chain: Sequence[Step]) -> dict[str, Exception]:
+RESUME_LOAD = Step(tables.TRAINING_LOAD, _resume_load, needs=(tables.ACTIVITIES,))
+
+
+def _run_steps(run: Run, steps: Sequence[Step]) -> dict[str, Exception]:
+    """Submit all steps at once; each waits only for the tables it needs. Returns the errors by table name."""
+    attempted = {step.table.name: Event() for step in steps}
     failed = {}
-    for step in chain:
+
+    def attempt(step: Step) -> None:
+        for needed in attempted.keys() & {table.name for table in step.needs}:
+            attempted[needed].wait()
         try:
             step.update(run, step.table)
         except Exception as error:
             logger.error("Could not refresh %s, which stays as it was: %s", step.table.name, error)
             failed[step.table.name] = error
+            return
+        finally:
+            attempted[step.table.name].set()
+        if step.follow_up:
+            step.follow_up(run, step.table)
+
+    run_together(run.store.spark, *(partial(attempt, step) for step in steps))
     return failed
 
 
@@ -207,13 +219,8 @@ def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] =
     """
     previous = last_run(store)
     run = Run(feeds, store, period, number=previous["number"] + 1 if previous else 1)
-    wanted = {step.table.name: step for step in steps}
-    failed: dict[str, Exception] = {}
-    for stage in _STAGES:
-        chains = [[wanted[name] for name in chain if name in wanted] for chain in stage]
-        for errors in run_together(store.spark, *(partial(_attempt, run, chain) for chain in chains if chain)):
-            failed |= errors
-    report = Report(run.number, tuple(name for name in wanted if name not in failed), failed)
+    failed = _run_steps(run, steps)
+    report = Report(run.number, tuple(step.table.name for step in steps if step.table.name not in failed), failed)
     messages = {name: str(error) for name, error in failed.items()}
     store.ledger(_RUNS).add(run.number, today=str(period.today), refreshed=report.refreshed, failed=messages)
     return report
@@ -232,9 +239,9 @@ def describe_run(store: Store, report: Report) -> DataFrame:
 
 
 def high_water_marks(stored: Mapping[str, DataFrame], profiles: DataFrame, period: Period) -> DataFrame:
-    """For each person with a profile and each named incremental table: the last date, and where the next run reloads."""
+    """The last date and the next run's first one, for each person with a profile and each named incremental table."""
     last_dates = {name: f"max(date) FILTER (WHERE source = {literal(name)})" for name in stored}
-    people = project(profiles, *PERSON).join(summarise(source_dates(stored), PERSON, **last_dates), list(PERSON), "left")
+    people = profiles.join(summarise(source_dates(stored), PERSON, **last_dates), list(PERSON), "left")
     marks = array(
         struct(
             table_name=literal(name),

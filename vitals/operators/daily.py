@@ -34,6 +34,11 @@ def daily_change(column: str) -> str:
     return f"({column} - lag({column}) {BY_DATE})"
 
 
+def day_before(column: str) -> str:
+    """The expression for the person's value on the previous calendar day; null across a gap."""
+    return f"IF(lag(date) {BY_DATE} = date_sub(date, 1), lag({column}) {BY_DATE}, NULL)"
+
+
 def carry_forward(column: str, trusted: str) -> str:
     """The expression for the person's latest trusted value so far; before the first one, the day's own."""
     so_far = over(PERSON, "date", "ROWS UNBOUNDED PRECEDING")
@@ -81,4 +86,6 @@ def with_gap_after(days: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
 def gaps(days: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
     """One row per unbroken run of missing dates. No calendar is generated, so a date years away costs one row."""
     before_gaps = with_gap_after(days, keys).where("gap_days > 0")
-    return project(before_gaps, *keys, gap_start="date_add(date, 1)", gap_end="date_add(date, gap_days)", gap_days="gap_days")
+    return project(
+        before_gaps, *keys, gap_start="date_add(date, 1)", gap_end="date_add(date, gap_days)", gap_days="gap_days"
+    )

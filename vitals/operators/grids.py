@@ -38,6 +38,8 @@ def grid_export(days: DataFrame) -> DataFrame:
     """Each person's daily table as a sheet of (`sheet_row`, `cells`): a header in row 1, then the days in order."""
     columns = [name for name in days.columns if name not in PERSON]
     cells = array(f"coalesce(CAST({name} AS STRING), '')" for name in columns)
-    numbered = project(as_text(derive(days, sheet_row=f"row_number() {BY_DATE} + 1")), *PERSON, "sheet_row", cells=cells)
+    numbered = project(
+        as_text(derive(days, sheet_row=f"row_number() {BY_DATE} + 1")), *PERSON, "sheet_row", cells=cells
+    )
     header, day = struct(sheet_row="1", cells=array(map(literal, columns))), struct("sheet_row", "cells")
     return project(numbered, *PERSON, f"inline(IF(sheet_row = 2, array({header}, {day}), array({day})))")

@@ -90,7 +90,9 @@ def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], tolera
 
 def change_set(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes that turn one version of a table into the next."""
-    return project(compare_versions(old, new, keys).where("change IS NOT NULL"), *keys, "change", "changed_columns", "new")
+    return project(
+        compare_versions(old, new, keys).where("change IS NOT NULL"), *keys, "change", "changed_columns", "new"
+    )
 
 
 def apply_change_set(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

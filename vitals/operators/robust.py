@@ -55,10 +55,14 @@ class _Point:
         return self.coefficients + change, float(descent @ change)
 
 
-def _evaluate(design: DataFrame, terms: Sequence[str], trials: Mapping[str, np.ndarray], delta: float) -> dict[str, _Point]:
+def _evaluate(
+    design: DataFrame, terms: Sequence[str], trials: Mapping[str, np.ndarray], delta: float
+) -> dict[str, _Point]:
     """One pass: each group's loss, and the weighted products of terms and residual for inliers and outliers."""
     # As arrays, the coefficients stay out of the generated code, which is then compiled only once for all passes.
-    tried = derive(design, trial=switch("model", {group: array(map(literal, guess)) for group, guess in trials.items()}))
+    tried = derive(
+        design, trial=switch("model", {group: array(map(literal, guess)) for group, guess in trials.items()})
+    )
     predicted = " + ".join(f"trial[{position}] * {term}" for position, term in enumerate(terms))
     limit = literal(delta)
     residuals = derive(tried.where("trial IS NOT NULL"), r=f"label - ({predicted})")

@@ -1,4 +1,4 @@
-"""Choosing among rows: versions, top-k and ordered splits."""
+"""Choosing among rows: versions, top-k, ordered splits and joins on hot keys."""
 
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
@@ -61,3 +61,14 @@ def ordered_split(
     position = f"_before + sum(_counts) {over(blocks, order, 'ROWS UNBOUNDED PRECEDING')}"
     split = f"IF(_counts = 0, NULL, IF({position} <= _train, 'train', 'test'))"
     return project(blocked.join(offsets, blocks), *rows.columns, split=split)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: str, salts: int = 8) -> DataFrame:
+    """Join rows to the one row that their key has in `per_key`, without gathering a hot key in a single task.
+
+    The salt alone divides a key by `salts`. It also forces a shuffle before any later step by key, and only then
+    is Spark willing to split whatever partition is still too large.
+    """
+    salted = derive(rows, _salt=f"pmod(hash({row_id}), {salts})")
+    copies = project(per_key, "*", _salt=f"explode(sequence(0, {salts - 1}))")
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

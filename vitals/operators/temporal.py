@@ -17,7 +17,10 @@ from vitals.operators.columns import derive, project, summarise
 PERSON_INSTANT = ("user_id", "ts")
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_NEIGHBOURS = {"before": "lag", "after": "lead"}
+_NEIGHBOURS = {
+    "before": f"lag(point) IGNORE NULLS {over(PERSON_DAY, 'ts')}",
+    "after": f"lead(point) IGNORE NULLS {over(PERSON_DAY, 'ts')}",
+}
 
 
 def _look_ahead(instants: DataFrame, reach: timedelta, **windowed: str) -> DataFrame:
@@ -52,17 +55,13 @@ def asof_nearest(instants: DataFrame, carried: Sequence[str], *, is_probe: str,
     Neighbours are first sought within each day. Only the rows that lack one there, which are each day's first and
     last point and the probes beyond them, are then lined up along the person's whole history.
     """
-
-    def neighbours(keys: Sequence[str]) -> dict[str, str]:
-        return {side: f"{step}(point) IGNORE NULLS {over(keys, 'ts')}" for side, step in _NEIGHBOURS.items()}
-
     dated = instants if "date" in instants.columns else derive(instants, date=day_of("ts"))
-    timeline = project(dated, *PERSON_DAY, "ts", is_probe=is_probe, point=f"IF({is_point}, {struct('ts', *carried)}, NULL)")
-    within_day = derive(timeline, **neighbours(PERSON_DAY))
+    point = f"IF({is_point}, {struct('ts', *carried)}, NULL)"
+    within_day = derive(project(dated, *PERSON_DAY, "ts", is_probe=is_probe, point=point), **_NEIGHBOURS)
+    # Rows with both neighbours stay in their own day, where the second pass adds nothing; the others lose their date.
     open_ended = "before IS NULL OR after IS NULL"
-    # Probes that are already settled stay in their own day, where the second pass finds nothing to add.
-    needed = derive(within_day.where(f"is_probe OR {open_ended}"), date=f"IF({open_ended}, NULL, date)")
-    resolved = derive(needed, **{side: f"coalesce(point, {side}, {found})" for side, found in neighbours(PERSON_DAY).items()})
+    lined_up = derive(within_day.where(f"is_probe OR {open_ended}"), date=f"IF({open_ended}, NULL, date)")
+    resolved = derive(lined_up, **{side: f"coalesce(point, {side}, {found})" for side, found in _NEIGHBOURS.items()})
     nearest = "IF(before IS NULL OR after.ts - ts < ts - before.ts, after, before)"
     return project(resolved.where("is_probe"), *PERSON_INSTANT, nearest=nearest)
 

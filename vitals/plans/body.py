@@ -19,8 +19,8 @@ def _parsed_entries(series: str) -> str:
     return f"coalesce(transform({series}, entry -> {entry}), array())"
 
 
-def extract_body_series(pulls: DataFrame, profiles: DataFrame, period: Period) -> DataFrame:
-    """One row per pull (`seq`) and date with a weight, in kilograms. The last valid entry of a date counts."""
+def extract_body_series(pulls: DataFrame, period: Period) -> DataFrame:
+    """One row per pull (`seq`) and date with a weight, in the scale's unit. The last valid entry of a date counts."""
     entries = project(
         pulls,
         *PERSON,
@@ -28,12 +28,15 @@ def extract_body_series(pulls: DataFrame, profiles: DataFrame, period: Period) -
         f"posexplode(concat({_parsed_entries('body_weight')}, {_parsed_entries('body_fat')})) AS (position, entry)",
     )
     valid = filter_dates(project(entries, "*", "entry.*").where("value IS NOT NULL"), period.start, period.today)
-    days = summarise(
+    return summarise(
         valid,
         [*PERSON_DAY, "seq"],
         weight="max_by(value, position) FILTER (WHERE series = 'body_weight')",
         body_fat="max_by(value, position) FILTER (WHERE series = 'body_fat')",
     ).where("weight IS NOT NULL")
+
+
+def _in_kilograms(days: DataFrame, profiles: DataFrame) -> DataFrame:
     with_unit = days.join(project(profiles, *PERSON, "weight_unit"), list(PERSON), "left")
     kilograms = f"IF(weight_unit = 'lb', weight * {literal(KILOGRAMS_PER_POUND)}, weight)"
     return derive(with_unit, weight=kilograms).drop("weight_unit")
@@ -42,4 +45,9 @@ def extract_body_series(pulls: DataFrame, profiles: DataFrame, period: Period) -
 def body_daily(body_series: DataFrame, profiles: DataFrame, period: Period) -> DataFrame:
     """The days of each person's newest pull that holds weights, so that deletions on the scale carry over."""
     newest = dedup_latest(body_series.where("size(body_weight) > 0"), PERSON)
-    return extract_body_series(newest, profiles, period).drop("seq")
+    return _in_kilograms(extract_body_series(newest, period), profiles).drop("seq")
+
+
+def body_history(body_series: DataFrame, profiles: DataFrame, period: Period) -> DataFrame:
+    """Every date that any pull holds, from the newest pull (`seq`) that holds it."""
+    return _in_kilograms(dedup_latest(extract_body_series(body_series, period), PERSON_DAY), profiles)

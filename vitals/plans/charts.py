@@ -51,7 +51,7 @@ def _with_sleep_interval(days: DataFrame) -> DataFrame:
 
 
 def day_detail(integrated: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each day with a mean glucose: its place in the day list, its status, its readings' zones and the night's sleep."""
+    """Each day with a mean glucose: its place in the list, its status, its readings' zones and the night's sleep."""
     days = rank_rows(integrated.where("mean_glucose IS NOT NULL"), PERSON, "date DESC", "day_rank")
     graded = derive(days, status=status_band("mean_glucose", INDICATORS["mean_glucose"].level))
     labelled = derive(graded, label=f"concat(date, ': ', {fixed('mean_glucose', 1)}, ' ', status)")

@@ -59,7 +59,8 @@ class Cleaned:
 
     @cached_property
     def wellness_daily(self) -> DataFrame:
-        return _as(tables.WELLNESS_DAILY, wellness.wellness_daily(self.feeds("watch_days"), self.activities, self.period))
+        days = wellness.wellness_daily(self.feeds("watch_days"), self.activities, self.period)
+        return _as(tables.WELLNESS_DAILY, days)
 
     @cached_property
     def training_load(self) -> DataFrame:

@@ -1,15 +1,12 @@
 """Which behaviours go with which outcomes. These are associations, not proof of cause."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from vitals.functions.numbers import or_zero
-from vitals.functions.sql import array, literal, lookup, over, struct
-from vitals.operators import PERSON, PERSON_DAY
-from vitals.operators.columns import derive, long_form, project, summarise
-from vitals.operators.daily import BY_DATE
-from vitals.operators.regression import correlation, fit_linear, per_feature, prediction
+from vitals.functions.sql import array, literal, struct
+from vitals.operators import PERSON
+from vitals.operators.columns import derive, project, summarise
+from vitals.operators.daily import day_before
+from vitals.operators.regression import correlation
 
 # The outcome that each habit is thought to move.
 HABIT_OUTCOMES = {
@@ -30,25 +27,11 @@ OUTCOME_DRIVERS = {
     "predicted_marathon": ("distance", "elevation_gain", "atl"),
 }
 
-# The recovery model reads a value outside these limits as missing. A stress of 0 or less means the watch was off.
-_PLAUSIBLE = {"recovery_score": (0, 100), "sleep_duration": (0, 24), "average_stress_level": (1, 100), "tss": (0, 2000)}
-_EVENING_HABITS = ("alcohol", "stretch", "sick_or_ill", "bed_full", "screen_bed", "read_bed")
-
-RECOVERY_FEATURES = (
-    *("usual_recovery", "is_first_recovery", "extra_recovery_yesterday", "extra_sleep"),
-    *("extra_stress_yesterday", "extra_tss_yesterday", *_EVENING_HABITS),
-)
-
-
-def _day_before(value: str) -> str:
-    """The person's value on the previous calendar day; null across a gap."""
-    return f"IF(lag(date) {BY_DATE} = date_sub(date, 1), lag({value}) {BY_DATE}, NULL)"
-
 
 def habit_effects(integrated: DataFrame) -> DataFrame:
     """Each person's mean outcome on the morning after a yes and after a no, and the difference."""
     pairs = array(
-        struct(habit=literal(habit), outcome=literal(outcome), answer=_day_before(habit), result=outcome)
+        struct(habit=literal(habit), outcome=literal(outcome), answer=day_before(habit), result=outcome)
         for habit, outcome in HABIT_OUTCOMES.items()
     )
     mornings = project(project(integrated, *PERSON, pairs=pairs), *PERSON, "inline(pairs)")
@@ -70,7 +53,7 @@ def driver_correlations(integrated: DataFrame, least_pairs: int = 3) -> DataFram
         struct(outcome=literal(outcome), driver=literal(driver), lag_days=str(lag), x=earlier, y=outcome)
         for outcome, drivers in OUTCOME_DRIVERS.items()
         for driver in drivers
-        for lag, earlier in enumerate([driver, _day_before(driver)])
+        for lag, earlier in enumerate([driver, day_before(driver)])
     )
     paired = project(project(measured, *PERSON, pairs=pairs), *PERSON, "inline(pairs)")
     return summarise(
@@ -79,66 +62,3 @@ def driver_correlations(integrated: DataFrame, least_pairs: int = 3) -> DataFram
         pairs="count(*)",
         r=correlation("x", "y"),
     ).where(f"pairs >= {least_pairs}")
-
-
-def recovery_features(integrated: DataFrame) -> DataFrame:
-    """For each day with a recovery score, what was known before it: that night's sleep and the earlier days.
-
-    Measures enter as their distance from the person's own earlier mean, and habits as 1 for yes and -1 for no. So
-    0 is neutral, and stands in for whatever is missing.
-    """
-    sound = {f"sound_{name}": f"IF({name} BETWEEN {low} AND {high}, {name}, NULL)" for name, (low, high) in _PLAUSIBLE.items()}
-    earlier_days = over(PERSON, "date", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-
-    def usual(name: str) -> str:
-        return f"avg(sound_{name}) {earlier_days}"
-
-    def extra_yesterday(name: str) -> str:
-        return or_zero(f"{_day_before(f'sound_{name}')} - {usual(name)}")
-
-    return project(
-        derive(integrated, **sound),
-        *PERSON_DAY,
-        "recovery_score",
-        usual_recovery=or_zero(usual("recovery_score")),
-        is_first_recovery=f"double({usual('recovery_score')} IS NULL)",
-        extra_recovery_yesterday=extra_yesterday("recovery_score"),
-        extra_sleep=or_zero(f"sound_sleep_duration - {usual('sleep_duration')}"),
-        extra_stress_yesterday=extra_yesterday("average_stress_level"),
-        extra_tss_yesterday=extra_yesterday("tss"),
-        **{habit: or_zero(lookup(_day_before(habit), {"Yes": 1.0, "No": -1.0})) for habit in _EVENING_HABITS},
-    ).where("recovery_score IS NOT NULL")
-
-
-def _training_days(features: DataFrame, holdout_start: date) -> DataFrame:
-    return features.where(f"date < {literal(holdout_start)} AND recovery_score BETWEEN 0 AND 100")
-
-
-def fit_recovery_model(features: DataFrame, holdout_start: date) -> DataFrame:
-    """One linear model of recovery for everyone, from the days before `holdout_start`; no row if there are none."""
-    return fit_linear(_training_days(features, holdout_start), [], RECOVERY_FEATURES, "recovery_score")
-
-
-def recovery_weights(model: DataFrame, features: DataFrame, holdout_start: date) -> DataFrame:
-    """Each feature's `weight`, and its `importance`: the points of recovery that one standard deviation moves."""
-    values = long_form(_training_days(features, holdout_start), [], RECOVERY_FEATURES)
-    spreads = summarise(values.withColumnRenamed("metric", "feature"), ["feature"], spread="stddev_pop(value)")
-    weights = per_feature(model, RECOVERY_FEATURES, weight="slopes").join(spreads, "feature")
-    return project(weights, "feature", "weight", importance="abs(weight) * spread")
-
-
-def predict_recovery(model: DataFrame, features: DataFrame, holdout_start: date) -> DataFrame:
-    """`predicted` for the days from `holdout_start` on, beside the `baseline` of always guessing the training mean.
-
-    Without a model, both are the middle of the scale.
-    """
-    training_mean = prediction([f"means[{position}]" for position in range(len(RECOVERY_FEATURES))])
-    fitted = project(model, fitted=struct("intercept", "slopes", training_mean=training_mean)).scalar()
-    held_out = features.where(f"date >= {literal(holdout_start)}").withColumn("fitted", fitted)
-    return project(
-        project(held_out, "*", "fitted.*"),
-        *PERSON_DAY,
-        "recovery_score",
-        predicted=f"least(greatest(coalesce({prediction(RECOVERY_FEATURES)}, 50), 0), 100)",
-        baseline="coalesce(training_mean, 50)",
-    )

@@ -38,19 +38,20 @@ _FORM_TIMES = {"submitted_text": "Timestamp", "stated_day": "Day logging (if emp
 HABITS = tuple(EXPORT_QUESTIONS)
 
 
+def _first_answer(question: str) -> str:
+    answered = f"question_text = {literal(question)} AND answered_yes IS NOT NULL"
+    return yes_or_no(f"min_by(answered_yes, seq) FILTER (WHERE {answered})")
+
+
 def export_days(journal_export: DataFrame) -> DataFrame:
     """One row of eight `Yes` or `No` habits per evening. The first answer to a question counts."""
-    asked = journal_export.where("question_text IS NOT NULL")
-    dated = derive_once(asked, "date", journal_day(parse_local_time("cycle_start_time"))).where("date IS NOT NULL")
-    first_answers = {
-        habit: f"min_by(answered_yes, seq) FILTER (WHERE question_text = {literal(question)} AND answered_yes IS NOT NULL)"
-        for habit, question in EXPORT_QUESTIONS.items()
-    }
-    return summarise(dated, PERSON_DAY, **{habit: yes_or_no(answer) for habit, answer in first_answers.items()})
+    answers = journal_export.where("question_text IS NOT NULL")
+    dated = derive_once(answers, "date", journal_day(parse_local_time("cycle_start_time"))).where("date IS NOT NULL")
+    return summarise(dated, PERSON_DAY, **{habit: _first_answer(asked) for habit, asked in EXPORT_QUESTIONS.items()})
 
 
 def form_days(journal_forms: DataFrame) -> DataFrame:
-    """One row of free-text answers per day, from each person's newest sheet with responses. The last one sent counts."""
+    """The free-text answers last sent for each day, from each person's newest sheet with responses."""
     sheets = dedup_latest(journal_forms.where("size(grid) >= 2"), PERSON)
     responses = grid_scan(sheets, PERSON, _FORM_TIMES | FORM_QUESTIONS)
     sent = derive_once(responses, "submitted", parse_form_time("submitted_text")).where("submitted IS NOT NULL")

@@ -38,6 +38,11 @@ def _total(items: str, amount: str) -> str:
     return or_zero(f"aggregate({items}, 0D, (total, item) -> total + {or_zero(amount)})")
 
 
+def _meal_calories(position: int) -> str:
+    meal = f"get(meals, {position})"
+    return or_zero(f"IF(size({meal}.entries) > 0, {_amount(meal + '.totals', 'calories')}, NULL)")
+
+
 def _diaries(food_diaries: DataFrame, first: date, last: date) -> DataFrame:
     return filter_dates(food_diaries.withColumnRenamed("diary_date", "date"), first, last)
 
@@ -46,7 +51,9 @@ def meal_items(food_diaries: DataFrame, period: Period) -> DataFrame:
     """One row per entry of each day's newest diary. Amounts already cover the entry's whole quantity."""
     diaries = project(_diaries(food_diaries, period.start, period.today), *PERSON_DAY, "seq", "meals")
     meals = project(dedup_latest(diaries, PERSON_DAY), *PERSON_DAY, "posexplode(meals) AS (meal_pos, logged)")
-    entries = project(meals, *PERSON_DAY, "meal_pos", "posexplode(logged.entries) AS (entry_pos, entry)", meal="logged.name")
+    entries = project(
+        meals, *PERSON_DAY, "meal_pos", "posexplode(logged.entries) AS (entry_pos, entry)", meal="logged.name"
+    )
     return derive(
         entries,
         food="entry.name",
@@ -61,12 +68,6 @@ def nutrition_daily(food_diaries: DataFrame, period: Period) -> DataFrame:
     The goal already includes exercise, so net calories do not subtract it again. Meals are taken by position,
     because people rename them.
     """
-    by_meal = {
-        f"calories_consumed_{meal}": or_zero(
-            f"IF(size(get(meals, {position}).entries) > 0, {_amount(f'get(meals, {position}).totals', 'calories')}, NULL)"
-        )
-        for position, meal in enumerate(MEALS)
-    }
     versions = project(
         _diaries(food_diaries, period.start, period.yesterday),
         *PERSON_DAY,
@@ -75,7 +76,7 @@ def nutrition_daily(food_diaries: DataFrame, period: Period) -> DataFrame:
         **{name: _amount("totals", key) for name, key in NUTRIENTS.items() if name != "calories"},
         calories_consumed=_amount("totals", "calories"),
         calories_goal=_amount("goals", "calories"),
-        **by_meal,
+        **{f"calories_consumed_{meal}": _meal_calories(position) for position, meal in enumerate(MEALS)},
     )
     return derive(dedup_latest(versions, PERSON_DAY), calories_net="calories_consumed - calories_goal").drop("seq")
 
@@ -84,7 +85,9 @@ def day_meal_summary(items: DataFrame) -> DataFrame:
     """Whole-number totals and the cleaned food list of each day's four meals, matched by name; empty meals too."""
     entry = struct("meal_pos", "entry_pos", "meal", *_MEAL_NUTRIENTS, name=clean_food_name("food"))
     days = summarise(items, PERSON_DAY, diary=f"sort_array(collect_list({entry}))")
-    meals = array(struct(meal=literal(meal), eaten=f"filter(diary, item -> item.meal = {literal(meal)})") for meal in MEALS)
+    meals = array(
+        struct(meal=literal(meal), eaten=f"filter(diary, item -> item.meal = {literal(meal)})") for meal in MEALS
+    )
     return project(
         project(days, *PERSON_DAY, f"inline({meals})"),
         *PERSON_DAY,

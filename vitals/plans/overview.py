@@ -43,7 +43,9 @@ class Card:
         return "%" if self.unit == "%" else ""
 
     def value_text(self, value: str) -> str:
-        return race_time(value) if self.is_race_time else unless_missing(value, fixed(value, self.decimals, self._suffix))
+        if self.is_race_time:
+            return race_time(value)
+        return unless_missing(value, fixed(value, self.decimals, self._suffix))
 
     def change_text(self, change: str) -> str:
         size = race_time_change(f"abs({change})") if self.is_race_time else fixed(f"abs({change})", 1, self._suffix)
@@ -59,7 +61,9 @@ CARDS = {
     "wake_up_glucose": Card("Fasting Glucose", Target(90, 100), unit="mg/dL"),
     "body_fat": Card("Body Fat Percentage", Target(15, 20), unit="%", decimals=1, sign_of_no_change="+"),
     "ctl": Card("Chronic Training Load", Target(80, 60), decimals=1),
-    "predicted_marathon": Card("Predicted Marathon Time", Target(12600, 14400), is_race_time=True, sign_of_no_change="+"),
+    "predicted_marathon": Card(
+        "Predicted Marathon Time", Target(12600, 14400), is_race_time=True, sign_of_no_change="+"
+    ),
 }
 
 

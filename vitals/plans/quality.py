@@ -94,7 +94,9 @@ def missing_days(sources: Mapping[str, DataFrame]) -> DataFrame:
     return gaps(source_dates(sources), _PERSON_SOURCE)
 
 
-def source_coverage(sources: Mapping[str, DataFrame], profiles: DataFrame, period: Period, listed: int = 5) -> DataFrame:
+def source_coverage(
+    sources: Mapping[str, DataFrame], profiles: DataFrame, period: Period, listed: int = 5
+) -> DataFrame:
     """Each person's range, days present, days missing and first few missing dates in each of the named daily tables."""
     days = from_start_date(source_dates(sources).repartition(*PERSON), profiles, period)
     start_of_gap = f"IF(gap_days > 0, sequence(date_add(date, 1), date_add(date, least(gap_days, {listed}))), NULL)"
@@ -131,12 +133,16 @@ def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _quarantined(feed: str, rows: DataFrame, reason: str) -> DataFrame:
     rejected = derive_once(rows, "reason", reason).where("reason IS NOT NULL")
-    return project(rejected, "seq", *PERSON, "reason", table_name=literal(feed), raw=f"to_json({struct(*rows.columns)})")
+    return project(
+        rejected, "seq", *PERSON, "reason", table_name=literal(feed), raw=f"to_json({struct(*rows.columns)})"
+    )
 
 
 def unusable_rows(feed: str, rows: DataFrame) -> DataFrame:
     """A feed's rows that cleaning cannot use, with the `reason` and the `raw` row as JSON."""
-    return _quarantined(feed, rows, case((applies, literal(reason)) for reason, applies in REJECT_REASONS[feed].items()))
+    return _quarantined(
+        feed, rows, case((applies, literal(reason)) for reason, applies in REJECT_REASONS[feed].items())
+    )
 
 
 def feed_rejects(feeds: Feeds) -> DataFrame:

@@ -10,7 +10,7 @@ from vitals.functions.times import day_of, parse_local_time
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
 from vitals.operators.regression import fit_linear, linear_shap, per_feature, prediction, with_significance
-from vitals.operators.rows import dedup_latest, ordered_split, rank_rows
+from vitals.operators.rows import dedup_latest, ordered_split, rank_rows, salted_join
 from vitals.plans.stress_models import LARGE_ERROR
 from vitals.plans.training import RUN_TYPES
 
@@ -36,7 +36,9 @@ def single_run_days(workouts: DataFrame, workout_log: DataFrame) -> DataFrame:
         **{feature: finite(feature) for feature in FEATURES},
     )
     runs = derive(dedup_latest(versions, _RUN), date=day_of("started"))
-    logged = summarise(derive(workout_log, date="workout_day"), PERSON_DAY, entries="count(*)", tss=f"max({finite('tss')})")
+    logged = summarise(
+        derive(workout_log, date="workout_day"), PERSON_DAY, entries="count(*)", tss=f"max({finite('tss')})"
+    )
     split = ordered_split(
         runs.join(logged.where("entries = 1"), list(PERSON_DAY)),
         PERSON,
@@ -56,7 +58,7 @@ def fit_holdout(runs: DataFrame) -> DataFrame:
 
 def _predict(runs: DataFrame, models: DataFrame) -> DataFrame:
     """All runs of the runners with a model. The residual is null for an incomplete run."""
-    predicted = derive(runs.join(models, list(PERSON)), predicted_tss=prediction(FEATURES))
+    predicted = derive(salted_join(runs, models, PERSON, "activity_id"), predicted_tss=prediction(FEATURES))
     return derive(predicted, residual="tss - predicted_tss")
 
 
@@ -88,7 +90,9 @@ def coefficient_table(runs: DataFrame, models: DataFrame) -> DataFrame:
     """
     freedom = f"(n - {len(FEATURES)})"
     squares = summarise(_predict(runs, models), PERSON, squares=_TRAIN_SQUARES)
-    terms = per_feature(models.join(squares, list(PERSON)), FEATURES, coefficient="slopes", inflation="inverse_diagonal")
+    terms = per_feature(
+        models.join(squares, list(PERSON)), FEATURES, coefficient="slopes", inflation="inverse_diagonal"
+    )
     tested = with_significance(derive(terms, std_error=f"sqrt(squares / {freedom} * inflation / n)"), freedom)
     estimates = project(tested, *PERSON, "feature", "coefficient", "std_error", "t_value", "p_value")
     return rank_rows(estimates, PERSON, "coefficient DESC, feature", "coefficient_rank")
@@ -99,7 +103,7 @@ def attributions(runs: DataFrame, models: DataFrame) -> DataFrame:
     complete = runs.where("split IS NOT NULL")
     background = summarise(complete, PERSON, means=array(f"avg({feature})" for feature in FEATURES))
     explained = derive(
-        complete.join(models.drop("means").join(background, list(PERSON)), list(PERSON)),
+        salted_join(complete, models.drop("means").join(background, list(PERSON)), PERSON, "activity_id"),
         inputs=array(FEATURES),
         shares=array(linear_shap(FEATURES)),
         base_value=prediction([f"means[{position}]" for position in range(len(FEATURES))]),

@@ -9,7 +9,7 @@ from vitals.functions.formatting import NOT_AVAILABLE, fixed, plus_if_positive
 from vitals.functions.numbers import round_half_even
 from vitals.functions.sql import literal, lookup, struct, switch
 from vitals.operators import PERSON
-from vitals.operators.columns import derive, long_form, project, require_columns, summarise
+from vitals.operators.columns import derive, long_form, require_columns, summarise
 from vitals.operators.daily import trailing_period
 
 # Ages in days before a person's last date, inclusive: 15 recent dates, and the 30 before them.
@@ -72,7 +72,9 @@ def scorecard(comparison: DataFrame) -> DataFrame:
     return derive(
         comparison,
         status=switch("metric", {metric: status_band("value", shown.level) for metric, shown in INDICATORS.items()}),
-        trend_status=switch("metric", {metric: status_band("trend", shown.trend) for metric, shown in INDICATORS.items()}),
+        trend_status=switch(
+            "metric", {metric: status_band("trend", shown.trend) for metric, shown in INDICATORS.items()}
+        ),
     )
 
 

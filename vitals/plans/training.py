@@ -40,7 +40,10 @@ STRESS_FORMULAS = {
         -15.4521,
         {"training_load": 0.7234, "duration": 0.0012, "aerobic_te": -18.3421, "avg_hr": 0.2145, "is_trail": 5.8932},
     ),
-    "strength": (12.8932, {"training_load": 0.4567, "duration": 0.0008, "aerobic_te": -12.4532, "anaerobic_te": 8.3421}),
+    "strength": (
+        12.8932,
+        {"training_load": 0.4567, "duration": 0.0008, "aerobic_te": -12.4532, "anaerobic_te": 8.3421},
+    ),
     "other": (8.2341, {"training_load": 0.8605, "duration": 0.0007, "aerobic_te": -24.0555}),
 }
 
@@ -89,7 +92,9 @@ def training_days(workouts: DataFrame, *, skip_missing_hr: bool = False) -> Data
 def stress_score() -> str:
     """The expression for a training day's score: its category's formula, to one decimal and never below 0."""
     formulas = {
-        category: " + ".join([literal(intercept), *(f"{literal(weight)} * {total}" for total, weight in weights.items())])
+        category: " + ".join(
+            [literal(intercept), *(f"{literal(weight)} * {total}" for total, weight in weights.items())]
+        )
         for category, (intercept, weights) in STRESS_FORMULAS.items()
     }
     return f"IF(duration = 0, 0D, greatest({round_half_even(switch('category', formulas), 1)}, 0D))"
@@ -129,6 +134,6 @@ def resumed_load(stored_load: DataFrame, workouts: DataFrame, cuts: DataFrame, t
     An athlete without a stored row on that day starts afresh. The result includes that day's row, if any.
     """
     seeds = stored_load.join(cuts, list(PERSON)).where("date = date_sub(cut, 1)")
-    later = scored_days(workouts.join(cuts, list(PERSON)).where("date >= cut"))
+    later = scored_days(workouts).join(cuts, list(PERSON)).where("date >= cut")
     days = [project(seeds, *PERSON_DAY, "tss", *TIME_CONSTANTS), project(later, *PERSON_DAY, "tss")]
     return _advance(union_by_name(days), today)

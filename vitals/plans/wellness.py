@@ -9,7 +9,7 @@ from vitals.operators.daily import carry_forward, filter_dates
 from vitals.operators.rows import dedup_latest
 from vitals.period import Period
 from vitals.plans.training import STRENGTH_TYPE
-from vitals.sources.feeds import WATCH_STATS
+from vitals.sources.schemas import WATCH_STATS
 
 _PREDICTIONS = {
     "predicted_5k": "time_5k",
@@ -26,7 +26,9 @@ def extract_wellness(watch_days: DataFrame) -> DataFrame:
         "user_id",
         "seq",
         date="calendar_date",
-        **{name: finite(f"stats.{name}") if kind == "DOUBLE" else f"stats.{name}" for name, kind in WATCH_STATS.items()},
+        **{
+            name: finite(f"stats.{name}") if kind == "DOUBLE" else f"stats.{name}" for name, kind in WATCH_STATS.items()
+        },
         **{name: finite(f"get(predictions, 0).{field}") for name, field in _PREDICTIONS.items()},
         own_vo2max=f"nullif({finite('get(max_metrics, 0).generic.vo2_max_value')}, 0)",
     )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.jobs.refresh import STEPS, refresh
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import journal, training
-from vitals.plans.cleaning import Cleaned
 from vitals.queries.inputs import read_table
 from vitals.sources import tables
 from vitals.sources.feeds import parquet_feeds

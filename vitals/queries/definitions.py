@@ -7,7 +7,7 @@ Each file in `sql/` selects from the raw feeds and from other files, by name. A
 import re
 from pathlib import Path
 
-from vitals.sources.feeds import FEED_COLUMNS
+from vitals.sources.schemas import FEED_COLUMNS
 
 DEFINITIONS = {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("sql").glob("*.sql"))}
 

@@ -1,29 +1,19 @@
 """Fitted models of training stress, and the analysis of what drives sleep, recovery and body fat."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.operators.columns import summarise
+from vitals.jobs import models
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import drivers, run_models, stress_models
 from vitals.plans.cleaning import Cleaned
 from vitals.queries.inputs import read_table
 from vitals.session import materialize
-from vitals.sources.feeds import parquet_feeds, typed
-from vitals.sources.store import Store, Table
+from vitals.sources.feeds import parquet_feeds
+from vitals.sources.store import Store
 from vitals.sources.tables import INTEGRATED_DAILY
 
-logger = logging.getLogger(__name__)
-
-POOLED_MODELS = Table(
-    "pooled_stress_models",
-    {"category": "STRING", "n": "BIGINT", "slopes": "ARRAY<DOUBLE>", **typed("DOUBLE", "intercept r2 rmse")},
-    key=("category",),
-    partition=None,
-)
-
 
 def _activities_and_log(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
     cleaned = Cleaned.of(spark, data_dir, period)
@@ -58,14 +48,14 @@ def stress_model_pooled(spark: SparkSession, data_dir: str, period: Period = DEF
 
 def stress_model_robust(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The pooled formulas under the Huber loss, which double-logged and mistyped scores cannot pull far."""
-    return stress_models.fit_robust(materialize(stress_model_features(spark, data_dir, period), "labelled-days"))
+    return models.fit_robust_models(stress_model_features(spark, data_dir, period))
 
 
 def stress_model_scoring(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Store the pooled models, then estimate the outside score of every training day, labelled or not, with them."""
     inputs, store = _activities_and_log(spark, data_dir, period), Store.new(spark)
-    store.write(POOLED_MODELS, stress_models.fit_pooled(stress_models.model_features(*inputs)))
-    return stress_models.score_days(stress_models.model_features(*inputs, keep_unlabelled=True), store.read(POOLED_MODELS))
+    models.store_pooled_models(store, stress_models.model_features(*inputs))
+    return models.score_with_stored_models(store, stress_models.model_features(*inputs, keep_unlabelled=True))
 
 
 def stress_formula_validation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -113,11 +103,4 @@ def recovery_driver_model(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, holdout_start: date = date(2024, 6, 1)
 ) -> DataFrame:
     """Learn across everyone what drives recovery, and predict the held-out days; weights and errors are logged."""
-    features = materialize(drivers.recovery_features(read_table(spark, data_dir, period, INTEGRATED_DAILY)), "recovery-days")
-    model = materialize(drivers.fit_recovery_model(features, holdout_start), "recovery-model")
-    for weight in drivers.recovery_weights(model, features, holdout_start).collect():
-        logger.info("Recovery model: %s has weight %s and importance %s.", *weight)
-    predictions = drivers.predict_recovery(model, features, holdout_start)
-    errors = {guess: f"avg(abs(recovery_score - {guess}))" for guess in ("predicted", "baseline")}
-    logger.info("Held-out mean absolute error: %s, against %s for the training mean.", *summarise(predictions, [], **errors).first())
-    return predictions.drop("baseline")
+    return models.train_recovery_model(read_table(spark, data_dir, period, INTEGRATED_DAILY), holdout_start)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.jobs import publish
+from vitals.jobs import validation
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import quality
 from vitals.plans.cleaning import Cleaned
@@ -14,18 +14,18 @@ from vitals.sources.store import Store
 
 def _validated(spark: SparkSession, data_dir: str, period: Period) -> Store:
     store = Store.new(spark)
-    publish.report_verdicts(store, read_table(spark, data_dir, period, tables.TRAINING_LOAD))
+    validation.report_verdicts(store, read_table(spark, data_dir, period, tables.TRAINING_LOAD))
     return store
 
 
 def load_findings(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Impossible values, implausible highs, sudden changes of form and missing days in the training load."""
-    return _validated(spark, data_dir, period).read(publish.LOAD_FINDINGS)
+    return _validated(spark, data_dir, period).read(validation.LOAD_FINDINGS)
 
 
 def load_verdicts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Whether each athlete's training load passes validation, with their numbers of errors and warnings."""
-    return _validated(spark, data_dir, period).read(publish.LOAD_VERDICTS)
+    return _validated(spark, data_dir, period).read(validation.LOAD_VERDICTS)
 
 
 def missing_days(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -48,5 +48,5 @@ def column_completeness(spark: SparkSession, data_dir: str, period: Period = DEF
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that cleaning cannot use, and list them with their reasons."""
     store = Store.new(spark)
-    publish.quarantine_rejects(store, parquet_feeds(spark, data_dir))
-    return store.read(publish.FEED_REJECTS)
+    validation.quarantine_rejects(store, parquet_feeds(spark, data_dir))
+    return store.read(validation.FEED_REJECTS)

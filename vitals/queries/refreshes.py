@@ -103,7 +103,7 @@ def nutrition_daily_increment(
 def training_load_resume(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER
 ) -> DataFrame:
-    """Stored training load, advanced from saved state; `replayed` marks each athlete's days from the first change on."""
+    """Stored training load, advanced from saved state; `replayed` marks the days from an athlete's first change."""
     load = _replay(spark, data_dir, period, earlier, [job.RESUME_LOAD]).read_stored(tables.TRAINING_LOAD)
     return project(load, *tables.TRAINING_LOAD.columns, replayed="loaded_run > 1")
 
@@ -125,12 +125,14 @@ def high_water_marks(spark: SparkSession, data_dir: str, period: Period = DEFAUL
     return job.high_water_marks(cleaned.read_all(*incremental), cleaned.profiles, period)
 
 
-def body_upsert(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER) -> DataFrame:
+def body_upsert(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER
+) -> DataFrame:
     """Every pull of the scale merged into one table, in two loads: the newest pull wins and no date is ever deleted."""
     feeds, store = parquet_feeds(spark, data_dir), Store.new(spark)
     for comparison in ("<=", ">"):
         pulls = feeds("body_series").where(f"{day_of('landed_at')} {comparison} {literal(earlier)}")
-        merges.upsert(store, BODY_HISTORY, body.extract_body_series(pulls, feeds("profiles"), period))
+        merges.upsert(store, BODY_HISTORY, body.body_history(pulls, feeds("profiles"), period))
     return store.read(BODY_HISTORY)
 
 

@@ -1,7 +1,8 @@
 WITH foods AS (
     SELECT food, split_part(food, ',', 1) AS head,
         regexp_replace(
-            if(contains(head, ' - '), split_part(head, ' - ', 2), head), '[^A-Za-zñÑáéíóúÁÉÍÓÚ\t-\r\x85\pZ]', '', 'g'
+            if(contains(head, ' - '), split_part(head, ' - ', 2), head),
+            '[^A-Za-zñÑáéíóúÁÉÍÓÚ\t-\r\x85\pZ]', '', 'g'
         ) AS letters,
         count(*) AS entries, count(DISTINCT user_id) AS users
     FROM meal_items

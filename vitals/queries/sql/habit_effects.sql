@@ -12,7 +12,8 @@ WITH answers AS (
     SELECT user_id, date, outcome, x
     FROM integrated_daily UNPIVOT (x FOR outcome IN (sleep_score_performance, recovery_score, body_fat))
 )
-SELECT user_id, habit, outcome, count(*) FILTER (answer = 'Yes') AS yes_days, count(*) FILTER (answer = 'No') AS no_days,
+SELECT user_id, habit, outcome,
+    count(*) FILTER (answer = 'Yes') AS yes_days, count(*) FILTER (answer = 'No') AS no_days,
     avg(x) FILTER (answer = 'Yes') AS yes_mean, avg(x) FILTER (answer = 'No') AS no_mean, yes_mean - no_mean AS effect
 FROM answers
 JOIN outcomes USING (user_id, date, outcome)

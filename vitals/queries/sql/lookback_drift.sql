@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT 'activities' AS table_name, true AS is_stored, user_id, date, t::VARCHAR AS content FROM refreshed.activities t
+    SELECT 'activities' AS table_name, true AS is_stored, user_id, date, t::VARCHAR AS content
+    FROM refreshed.activities t
     UNION ALL SELECT 'activities', false, user_id, date, t::VARCHAR FROM activities t
     UNION ALL SELECT 'wellness_daily', true, user_id, date, t::VARCHAR FROM refreshed.wellness_daily t
     UNION ALL SELECT 'wellness_daily', false, user_id, date, t::VARCHAR FROM wellness_daily t

@@ -1,5 +1,6 @@
 WITH newest AS (
-    SELECT *, lag(value, 7) OVER (card ORDER BY date) AS previous, min(value) OVER card AS low, max(value) OVER card AS high
+    SELECT *, lag(value, 7) OVER (card ORDER BY date) AS previous,
+    min(value) OVER card AS low, max(value) OVER card AS high
     FROM overview_values
     WINDOW card AS (PARTITION BY user_id, metric)
     QUALIFY place = n

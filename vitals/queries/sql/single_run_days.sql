@@ -3,11 +3,12 @@ WITH newest AS (
     FROM workouts
     QUALIFY row_number() OVER (PARTITION BY user_id, activity_id ORDER BY seq DESC) = 1
 ), only_entries AS (
-    SELECT user_id, workout_day AS date, tss FROM workout_log QUALIFY count(*) OVER (PARTITION BY user_id, workout_day) = 1
+    SELECT user_id, workout_day AS date, tss FROM workout_log
+    QUALIFY count(*) OVER (PARTITION BY user_id, workout_day) = 1
 ), runs AS (
     SELECT user_id, activity_id, date, started, seq,
-        [if(isfinite(x), x, NULL) FOR x IN [distance, elevation_gain, average_speed, max_speed, calories, average_hr, tss]]
-            AS measures,
+        [distance, elevation_gain, average_speed, max_speed, calories, average_hr, tss] AS raw_measures,
+        [if(isfinite(x), x, NULL) FOR x IN raw_measures] AS measures,
         list_count(measures) = 7 AS complete
     FROM newest
     JOIN only_entries USING (user_id, date)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.sources.feeds import Feeds, streamed_feeds
 from vitals.sources.store import Store, Table
-from vitals.streaming import glucose, sleep, watch
+from vitals.streaming import glucose, meals, sleep, watch
 
 type StreamingJob = Callable[[Feeds, Store, Period], StreamingQuery]
 
@@ -51,4 +51,4 @@ def stream_glucose_spikes(spark: SparkSession, data_dir: str, period: Period = D
 
 def stream_meal_peaks(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each meal's glucose peak within two hours, whether the meal or its readings arrive first."""
-    return _catch_up(spark, data_dir, period, glucose.keep_meal_peaks, glucose.LIVE_MEAL_PEAKS)
+    return _catch_up(spark, data_dir, period, meals.keep_meal_peaks, meals.LIVE_MEAL_PEAKS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.functions.sql import array, literal, struct
 from vitals.operators.columns import Columns, derive, project, require_columns, summarise
 from vitals.session import materialize
-from vitals.sources.feeds import ddl
+from vitals.sources.schemas import ddl
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -69,7 +69,8 @@ def read_by_header(spark: SparkSession, folder: str, columns: Columns, headers:
     """
     header_of = {name: headers.get(name, name) for name in columns}
     layouts = materialize(_find_headers(spark, folder, list(header_of.values())), "csv-headers")
-    check = summarise(layouts, [], width="max(size(cells))", bad="min(IF(size(absent) > 0, (file, absent), NULL))").first()
+    first_incomplete = "min((file, absent)) FILTER (WHERE size(absent) > 0)"
+    check = summarise(layouts, [], width="max(size(cells))", bad=first_incomplete).first()
     if check.bad:
         raise ValueError(f"{check.bad.file} lacks the columns {', '.join(map(repr, check.bad.absent))}")
 

@@ -1,8 +1,4 @@
-"""The twelve raw feeds and their declared schemas.
-
-Every feed but `profiles` starts with three columns that the loader fills: `seq`, the arrival number, of which the
-higher marks the newer version of a record; `user_id`; and `landed_at`, the arrival time in UTC.
-"""
+"""Reading the raw feeds from Parquet, in batch or as streams."""
 
 import logging
 from collections.abc import Callable
@@ -13,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.functions.sql import literal
-from vitals.operators.columns import Columns, conform_schema
+from vitals.sources.schemas import FEED_COLUMNS, ddl, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -21,106 +17,6 @@ logger = logging.getLogger(__name__)
 type Feeds = Callable[[str], DataFrame]
 
 
-def typed(sql_type: str, names: str) -> dict[str, str]:
-    """Columns of one type, from their names separated by white space."""
-    return dict.fromkeys(names.split(), sql_type)
-
-
-def ddl(columns: Columns) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-
-
-def _struct(fields: Columns) -> str:
-    return f"STRUCT<{ddl(fields)}>"
-
-
-def _list(fields: Columns) -> str:
-    return f"ARRAY<{_struct(fields)}>"
-
-
-LOADER_COLUMNS = typed("BIGINT", "seq user_id") | typed("TIMESTAMP_NTZ", "landed_at")
-
-WATCH_STATS = {
-    **typed("DOUBLE", "average_stress_level"),
-    **typed("DOUBLE", "rest_stress_percentage low_stress_percentage medium_stress_percentage high_stress_percentage"),
-    **typed("STRING", "stress_qualifier"),
-    **typed("DOUBLE", "body_battery_highest_value body_battery_lowest_value body_battery_during_sleep"),
-}
-_SLEEP_STAGES = {
-    **typed("BIGINT", "total_in_bed_time_milli total_awake_time_milli total_no_data_time_milli"),
-    **typed("BIGINT", "total_light_sleep_time_milli total_slow_wave_sleep_time_milli total_rem_sleep_time_milli"),
-}
-_SLEEP_SCORE = {
-    **typed("DOUBLE", "sleep_performance_percentage sleep_consistency_percentage sleep_efficiency_percentage"),
-    "stage_summary": _struct(_SLEEP_STAGES),
-}
-_RECOVERY_SCORE = typed("DOUBLE", "recovery_score resting_heart_rate hrv_rmssd_milli spo2_percentage skin_temp_celsius")
-_AMOUNTS = "MAP<STRING, DOUBLE>"
-_FOOD_ENTRY = {"name": "STRING", "quantity": "STRING", "nutrition_information": _AMOUNTS}
-
-FEED_COLUMNS: dict[str, Columns] = {
-    "profiles": {"user_id": "BIGINT", "height_m": "DOUBLE", "weight_unit": "STRING", "start_date": "DATE"},
-    "glucose_export": {
-        **LOADER_COLUMNS,
-        **typed("STRING", "device_serial device_time"),
-        "record_type": "INT",
-        **typed("DOUBLE", "historic_glucose scan_glucose"),
-        "notes": "STRING",
-    },
-    "workouts": {
-        **LOADER_COLUMNS,
-        "activity_id": "BIGINT",
-        **typed("STRING", "activity_name start_time_local"),
-        "activity_type": _struct({"type_key": "STRING"}),
-        **typed("DOUBLE", "duration activity_training_load aerobic_training_effect anaerobic_training_effect"),
-        **typed("DOUBLE", "average_hr max_hr avg_power norm_power intensity_factor training_stress_score"),
-        **typed("DOUBLE", "distance elevation_gain average_speed max_speed calories"),
-    },
-    "workout_log": {**LOADER_COLUMNS, "workout_day": "DATE", "title": "STRING", "tss": "DOUBLE"},
-    "watch_days": {
-        **LOADER_COLUMNS,
-        "calendar_date": "DATE",
-        "stats": _struct(WATCH_STATS),
-        "predictions": _list(typed("DOUBLE", "time_5k time_10k time_half_marathon time_marathon")),
-        "max_metrics": _list({"generic": _struct({"vo2_max_value": "DOUBLE"})}),
-    },
-    "sleeps": {
-        **LOADER_COLUMNS,
-        **typed("STRING", "sleep_id start_utc end_utc timezone_offset"),
-        "nap": "BOOLEAN",
-        "score_state": "STRING",
-        "score": _struct(_SLEEP_SCORE),
-    },
-    "recoveries": {**LOADER_COLUMNS, **typed("STRING", "sleep_id score_state"), "score": _struct(_RECOVERY_SCORE)},
-    "food_diaries": {
-        **LOADER_COLUMNS,
-        "diary_date": "DATE",
-        **typed(_AMOUNTS, "totals goals"),
-        "meals": _list({"name": "STRING", "totals": _AMOUNTS, "entries": _list(_FOOD_ENTRY)}),
-        "exercises": _list({"name": "STRING", "entries": _list({"nutrition_information": _AMOUNTS})}),
-    },
-    "body_series": {**LOADER_COLUMNS, **typed(_list(typed("STRING", "date_time value")), "body_weight body_fat")},
-    "journal_export": {
-        **LOADER_COLUMNS,
-        **typed("STRING", "cycle_start_time question_text"),
-        "answered_yes": "BOOLEAN",
-        "notes": "STRING",
-    },
-    "journal_forms": {**LOADER_COLUMNS, "grid": "ARRAY<ARRAY<STRING>>"},
-    "timed_meals": {
-        **LOADER_COLUMNS,
-        "ts": "TIMESTAMP_NTZ",
-        "dish": "STRING",
-        **typed("DOUBLE", "carbs sugar fiber fat protein"),
-    },
-}
-
-
-def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
-    """An empty table, which the optimizer knows to be empty."""
-    return conform_schema(spark.range(0).limit(0).drop("id"), columns)
-
-
 def _spread(feed: DataFrame) -> DataFrame:
     """Deal a feed out to all cores if its scan would leave most of them idle; a large feed is left as it is.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators.columns import Columns, conform_schema
-from vitals.sources.feeds import ddl
+from vitals.sources.schemas import ddl
 
 
 def read_layouts(spark: SparkSession, paths: Sequence[str], columns: Columns, renamed: Mapping[str, str]) -> DataFrame:

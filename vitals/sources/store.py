@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.operators.columns import Columns, conform_schema, project, require_columns
 from vitals.session import new_folder
 from vitals.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from vitals.sources.feeds import ddl, no_rows
+from vitals.sources.schemas import ddl, no_rows
 
 _PART = "part"
 
@@ -157,7 +157,7 @@ class Store:
         if tag is not None and version["tag"] == tag:
             return
         require_columns(rows, table.stored_columns, f"table {table.name}")
-        kept = [folder for folder in version["folders"] if replacing is not None and _partition(folder) not in replacing]
+        kept = [] if replacing is None else [path for path in version["folders"] if _partition(path) not in replacing]
         added = self._write_files(table, conform_schema(rows, table.stored_columns))
         self.ledger(table.name).add(version["number"] + 1, tag=tag, folders=kept + added)
 

@@ -1,6 +1,6 @@
 """The ten cleaned tables and the two published ones."""
 
-from vitals.sources.feeds import WATCH_STATS, typed
+from vitals.sources.schemas import WATCH_STATS, typed
 from vitals.sources.store import Table
 
 DAY_COLUMNS = {"user_id": "BIGINT", "date": "DATE"}
@@ -102,7 +102,15 @@ GLUCOSE_DAILY = Table(
 )
 
 # The tables that the integrated table sets side by side, and their columns that it leaves out.
-DAILY_SOURCES = (TRAINING_LOAD, SLEEP_RECOVERY, NUTRITION_DAILY, GLUCOSE_DAILY, WELLNESS_DAILY, JOURNAL_DAILY, BODY_DAILY)
+DAILY_SOURCES = (
+    TRAINING_LOAD,
+    SLEEP_RECOVERY,
+    NUTRITION_DAILY,
+    GLUCOSE_DAILY,
+    WELLNESS_DAILY,
+    JOURNAL_DAILY,
+    BODY_DAILY,
+)
 NOT_INTEGRATED = ("sleep_id", "device_tss", "source")
 
 INTEGRATED_DAILY = Table(

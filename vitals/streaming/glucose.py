@@ -1,4 +1,4 @@
-"""Readings, daily statistics, red-zone episodes and meal peaks from the stream of glucose exports."""
+"""Readings, daily statistics and red-zone episodes from the stream of glucose exports."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -6,19 +6,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.functions.times import as_instant, day_of, interval
+from vitals.functions.times import as_instant, day_of, day_of_instant, interval
 from vitals.jobs.merges import upsert
-from vitals.jobs.publish import FEED_REJECTS
+from vitals.jobs.validation import FEED_REJECTS
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
-from vitals.operators.rows import union_by_name
 from vitals.operators.temporal import PERSON_INSTANT, merge_intervals
 from vitals.period import Period
-from vitals.plans.glucose import DAY_STATISTICS, PEAK_SPAN, RANGE_HIGH, glucose_readings
-from vitals.plans.meals import clean_meals, meal_peaks
+from vitals.plans.glucose import DAY_STATISTICS, RANGE_HIGH, glucose_readings
 from vitals.plans.quality import unusable_rows
 from vitals.session import cached, run_together
-from vitals.sources.feeds import Feeds, typed
+from vitals.sources.feeds import Feeds
+from vitals.sources.schemas import typed
 from vitals.sources.store import Store, Table, by_month
 from vitals.sources.tables import DAY_COLUMNS
 from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, batch_tag, start
@@ -47,33 +46,20 @@ LIVE_READINGS = Table(
     partition=by_month("ts"),
 )
 LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects")
-LIVE_GLUCOSE_DAYS = Table("live_glucose_days", DAY_COLUMNS | {"readings": "BIGINT"} | dict.fromkeys(DAY_STATISTICS, "DOUBLE"))
+LIVE_GLUCOSE_DAYS = Table(
+    "live_glucose_days",
+    {**DAY_COLUMNS, "readings": "BIGINT", **typed("DOUBLE", "mean_glucose std_glucose max_glucose")},
+)
 
 # How many of a person's readings were not on time, by the day on which they landed.
-LIVE_OFF_TIME_READINGS = Table("live_off_time_readings", DAY_COLUMNS | {"readings": "BIGINT"})
+LIVE_OFF_TIME_READINGS = Table("live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"})
+
 LIVE_GLUCOSE_SPIKES = Table(
     "live_glucose_spikes",
     {"user_id": "BIGINT", **typed("TIMESTAMP_NTZ", "start_ts end_ts"), "readings": "BIGINT", "peak_glucose": "DOUBLE"},
     key=("user_id", "start_ts"),
     partition=by_month("start_ts"),
 )
-LIVE_MEAL_PEAKS = Table(
-    "live_meal_peaks",
-    {
-        **typed("BIGINT", "meal_seq user_id"),
-        "ts": "TIMESTAMP_NTZ",
-        "readings": "BIGINT",
-        "peak_glucose": "DOUBLE",
-        "peak_ts": "TIMESTAMP_NTZ",
-    },
-    key=("user_id", "ts", "meal_seq"),
-    partition=by_month("ts"),
-)
-
-# Every reading seen so far, for meals that are logged after their readings.
-LIVE_MEAL_READINGS = Table(
-    "live_meal_readings", {"user_id": "BIGINT", "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"}, PERSON_INSTANT, by_month("ts")
-)
 
 
 def keep_readings(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
@@ -96,16 +82,13 @@ def keep_daily_glucose(feeds: Feeds, store: Store, period: Period, every: str |
     A reading that is not on time is timed by its landing, which keeps a wrong clock from moving the watermark.
     """
     judged = derive(glucose_readings(feeds("glucose_export"), period), on_time=_ON_TIME)
-    timed = derive(judged, event_time=as_instant("IF(on_time, ts, landed_at)")).withWatermark("event_time", _WATERMARK_DELAY)
-    windows = summarise(
-        project(timed, *PERSON, "on_time", "glucose", "window(event_time, '1 day')"),
-        [*PERSON, "on_time", "window"],
-        readings="count(*)",
-        **DAY_STATISTICS,
-    )
+    timed = derive(judged, event_time=as_instant("IF(on_time, ts, landed_at)"))
+    in_days = project(timed.withWatermark("event_time", _WATERMARK_DELAY), "*", "window(event_time, '1 day')")
+    windows = summarise(in_days, [*PERSON, "on_time", "window"], readings="count(*)", **DAY_STATISTICS)
 
     def apply(updated: DataFrame, _: int) -> None:
-        with cached(derive(updated, date="date_from_unix_date(int(floor(unix_seconds(window.start) / 86400)))")) as days:
+        with cached(derive(updated, date=day_of_instant("window.start"))) as days:
+            # Counting runs the stateful step once, in full; the two writes then read its cached output.
             if days.count():
                 run_together(
                     days.sparkSession,
@@ -116,6 +99,21 @@ def keep_daily_glucose(feeds: Feeds, store: Store, period: Period, every: str |
     return start(windows, store, LIVE_GLUCOSE_DAYS.name, apply, every)
 
 
+def _episodes_within_days(high_readings: DataFrame) -> DataFrame:
+    """Episodes cut at midnight. The gap allows a person at most 48 a day, however many readings they have."""
+    instants = summarise(high_readings, PERSON_INSTANT, readings="count(*)", peak_glucose="max(glucose)")
+    points = derive(instants, date=day_of("ts"), start_ts="ts", end_ts="ts")
+    return merge_intervals(points, PERSON_DAY, EPISODE_GAP, **_EPISODE_MEASURES).drop("date")
+
+
+def _months_in_reach(store: Store, pieces: DataFrame) -> set[int]:
+    """The partitions of the stored episodes that the new pieces may extend or join."""
+    gap = interval(EPISODE_GAP)
+    reach = summarise(pieces, PERSON, earliest=f"min(start_ts) - {gap}", latest=f"max(end_ts) + {gap}")
+    stored = store.read(LIVE_GLUCOSE_SPIKES).join(reach, list(PERSON))
+    return LIVE_GLUCOSE_SPIKES.partitions_of(stored.where("end_ts > earliest AND start_ts < latest"))
+
+
 def keep_spikes(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep the episodes of on-time readings above the range in `LIVE_GLUCOSE_SPIKES`, open ones included.
 
@@ -125,45 +123,10 @@ def keep_spikes(feeds: Feeds, store: Store, period: Period, every: str | None =
     high = glucose_readings(feeds("glucose_export"), period).where(f"{_ON_TIME} AND glucose > {RANGE_HIGH}")
 
     def apply(readings: DataFrame, batch: int) -> None:
-        instants = summarise(readings, PERSON_INSTANT, readings="count(*)", peak_glucose="max(glucose)")
-        points = derive(instants, date=day_of("ts"), start_ts="ts", end_ts="ts")
-        with cached(merge_intervals(points, PERSON_DAY, EPISODE_GAP, **_EPISODE_MEASURES).drop("date")) as pieces:
-            gap = interval(EPISODE_GAP)
-            reach = summarise(pieces, PERSON, earliest=f"min(start_ts) - {gap}", latest=f"max(end_ts) + {gap}")
-            nearby = store.read(LIVE_GLUCOSE_SPIKES).join(reach, list(PERSON)).where("end_ts > earliest AND start_ts < latest")
-            months = LIVE_GLUCOSE_SPIKES.partitions_of(nearby)
+        with cached(_episodes_within_days(readings)) as pieces:
+            months = _months_in_reach(store, pieces)
             known = store.read(LIVE_GLUCOSE_SPIKES, months).unionByName(pieces)
             episodes = merge_intervals(known, PERSON, EPISODE_GAP, **_EPISODE_MEASURES)
             store.write(LIVE_GLUCOSE_SPIKES, episodes, replacing=months, tag=batch_tag(batch))
 
     return start(project(high, *PERSON_INSTANT, "glucose"), store, LIVE_GLUCOSE_SPIKES.name, apply, every)
-
-
-def keep_meal_peaks(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
-    """Keep each meal's two-hour peak in `LIVE_MEAL_PEAKS`, whether the meal or its readings land first.
-
-    No row is too late, so both sides are kept in tables instead of join state. A batch recomputes its own meals and
-    those of the days that its readings can follow, and reads only the months concerned.
-    """
-    readings = project(glucose_readings(feeds("glucose_export"), period), *PERSON_INSTANT, "glucose")
-    meals = project(clean_meals(feeds("timed_meals"), period), *PERSON_INSTANT, "meal_seq")
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            new_readings, new_meals = rows.where("meal_seq IS NULL"), rows.where("meal_seq IS NOT NULL")
-            store.append(LIVE_MEAL_READINGS, new_readings, tag=batch_tag(batch))
-            revised = union_by_name([_meals_before(store, new_readings), new_meals])
-            with cached(project(revised, *PERSON_INSTANT, "meal_seq")) as due:
-                months = LIVE_MEAL_READINGS.partitions_of(project(due, ts=f"explode(array(ts, ts + {interval(PEAK_SPAN)}))"))
-                upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, store.read(LIVE_MEAL_READINGS, months)), order="readings")
-
-    return start(union_by_name([readings, meals]), store, LIVE_MEAL_PEAKS.name, apply, every)
-
-
-def _meals_before(store: Store, readings: DataFrame) -> DataFrame:
-    """The stored meals of the days on which a meal can have one of the readings within its two hours."""
-    if not store.partitions(LIVE_MEAL_PEAKS):
-        return store.read(LIVE_MEAL_PEAKS)
-    meal_times = project(readings, *PERSON, ts=f"explode(array(ts - {interval(PEAK_SPAN)}, ts))")
-    stored = derive(store.read(LIVE_MEAL_PEAKS, LIVE_MEAL_PEAKS.partitions_of(meal_times)), date=day_of("ts"))
-    return stored.join(project(meal_times, *PERSON, date=day_of("ts")).distinct(), list(PERSON_DAY), "left_semi")

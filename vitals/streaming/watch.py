@@ -14,7 +14,8 @@ from vitals.period import Period
 from vitals.plans.training import extract_activities, resumed_load
 from vitals.plans.wellness import extract_wellness
 from vitals.session import cached
-from vitals.sources.feeds import WATCH_STATS, Feeds
+from vitals.sources.feeds import Feeds
+from vitals.sources.schemas import WATCH_STATS
 from vitals.sources.store import Store, Table
 from vitals.sources.tables import ACTIVITIES, DAY_COLUMNS, TRAINING_LOAD
 from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, batch_tag, start
@@ -37,6 +38,7 @@ def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str |
     day it touches, and extends those whose rows end before today because an earlier start had an earlier one.
     """
     versions = extract_activities(feeds("workouts"), period, "landed_at")
+    accepted = versions.where(f"{DAYS_LATE} <= {ALLOWED_LATENESS_DAYS}")
 
     def apply(workouts: DataFrame, batch: int) -> None:
         stored = store.read_stored(LIVE_TRAINING_LOAD)
@@ -48,4 +50,4 @@ def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str |
                 load = resumed_load(stored, store.read(LIVE_ACTIVITIES), cuts, period.today)
                 replace_from(store, LIVE_TRAINING_LOAD, cuts, derive(load, loaded_run=str(batch + 1)), batch_tag(batch))
 
-    return start(versions.where(f"{DAYS_LATE} <= {ALLOWED_LATENESS_DAYS}"), store, LIVE_TRAINING_LOAD.name, apply, every)
+    return start(accepted, store, LIVE_TRAINING_LOAD.name, apply, every)
