@@ -44,10 +44,17 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, store):
     assert values(store.read(TABLE), "date", "x") == [(APRIL, 1.0), (MAY, 1.0)]
 
 
-def test_a_tagged_append_takes_effect_once(spark, store):
-    for tag in ("batch 0", "batch 0", "batch 1"):
-        store.append(TABLE, numbers(spark, [MAY]), tag=tag)
-    assert store.read(TABLE).count() == 2
+def test_appends_take_effect_once_per_tag_and_are_compacted(spark, store):
+    for batch in (0, 0, 1, 2, 2):
+        merges.append(store, TABLE, numbers(spark, [MAY], seq=batch), f"batch {batch}", compact_at=2)
+    assert values(store.read(TABLE), "seq") == [(0,), (1,), (2,)]
+    assert len(store.folders(TABLE)) == 1
+
+
+def test_the_latest_record_is_the_highest_number(store):
+    for number in (9, 100, 10, 1, 99):
+        store.ledger("log").add(number)
+    assert store.ledger("log").latest() == {"number": 100}
 
 
 def test_a_second_writer_is_noticed(store):

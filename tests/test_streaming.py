@@ -85,15 +85,14 @@ def test_three_batches_and_a_crash_give_the_defined_result(spark, store, data_di
 
 
 def test_load_is_extended_to_a_later_today_and_ignores_late_workouts(spark, store, deliver):
-    first = [workout("05-28", user_id=user_id, landed_at=at("05-28")) for user_id in (1, 2)]
+    earlier, later = Period(day("05-30")), Period(day("06-05"))
+    dates = {1: "05-28", 2: "05-28", 3: "06-01"}
+    first = [workout(date, user_id=user_id, landed_at=at(date)) for user_id, date in dates.items()]
     corrected = workout("05-28", load=200.0, landed_at=at("06-04 23:59"))
-    deliver(watch.keep_training_load, Period(day("05-30")), workouts=first)
-    deliver(
-        watch.keep_training_load,
-        Period(day("06-05")),
-        workouts=[corrected, workout("05-28", load=9.0, landed_at=at("06-05"))],
-    )
-    expected = Cleaned(feeds_of(spark, workouts=[*first, corrected]), Period(day("06-05"))).training_load
+    too_late = workout("05-28", load=9.0, landed_at=at("06-05"))
+    deliver(watch.keep_training_load, earlier, workouts=first)
+    deliver(watch.keep_training_load, later, workouts=[corrected, too_late])
+    expected = Cleaned(feeds_of(spark, workouts=[*first, corrected]), later).training_load
     assert values(store.read(watch.LIVE_TRAINING_LOAD)) == values(expected)
 
 

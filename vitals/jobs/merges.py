@@ -12,9 +12,7 @@ from vitals.session import cached
 from vitals.sources.store import Store, Table
 
 
-def _merge(
-    store: Store, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
+def _merge(store: Store, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Replace the partitions that the changes fall into by `merge(their stored rows, changes)`."""
     if not store.partitions(table):
         store.write(table, merge(store.read_stored(table), changes))
@@ -24,6 +22,13 @@ def _merge(
             store.write(table, merge(store.read_stored(table, touched), changes), replacing=touched)
 
 
+def append(store: Store, table: Table, rows: DataFrame, tag: str, compact_at: int = 32) -> None:
+    """Add rows, once per tag. A partition that has gathered `compact_at` folders is rewritten into one."""
+    scattered = store.partitions(table, least_folders=compact_at)
+    both = store.read_stored(table, scattered).unionByName(project(rows, *table.stored_columns))
+    store.write(table, both, replacing=scattered, tag=tag)
+
+
 def upsert(store: Store, table: Table, changes: DataFrame, order: str | None = "seq") -> None:
     """Merge rows into a table by its key, which must determine the partition. Doing it again changes nothing.
 

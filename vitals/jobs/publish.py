@@ -21,9 +21,9 @@ def csv_copy(table: Table) -> Table:
     return Table(f"{table.name}_csv", columns, table.key, partition=None, clustered=True, file_format="csv")
 
 
-def export_csv(store: Store, table: Table, tag: str | None = None) -> None:
+def export_csv(store: Store, table: Table) -> None:
     """Replace a table's CSV copy, which has a header, plain numbers, and empty cells for nulls."""
-    store.write(csv_copy(table), as_text(store.read(table)), tag=tag)
+    store.write(csv_copy(table), as_text(store.read(table)))
     logger.info("Exported %s to %s", table.name, ", ".join(store.folders(csv_copy(table))))
 
 
@@ -35,9 +35,9 @@ def log_summary(store: Store, table: Table) -> None:
     logger.info("%s: %d rows from %s to %s; values: %s", table.name, totals.rows, totals.first, totals.last, filled)
 
 
-def announce(store: Store, table: Table, tag: str | None = None) -> None:
+def announce(store: Store, table: Table) -> None:
     """Export and summarise a daily table as it is stored."""
-    run_together(store.spark, lambda: export_csv(store, table, tag), lambda: log_summary(store, table))
+    run_together(store.spark, lambda: export_csv(store, table), lambda: log_summary(store, table))
 
 
 def publish(store: Store, table: Table, rows: DataFrame) -> None:

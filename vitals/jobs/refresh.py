@@ -1,7 +1,8 @@
 """The refresh: bring every cleaned table up to date by its own rule, then integrate and publish.
 
 The same call fills an empty store and updates a filled one. A feed that fails leaves its tables as they were and
-does not hold up the others. A run that is stopped can be started again: it skips the tables it has already written.
+does not hold up the others. A run that is stopped can be started again: it skips the feeds that it has already
+loaded, and rebuilds what is derived from them.
 """
 
 import logging
@@ -17,7 +18,7 @@ from vitals.jobs import publish, validation
 from vitals.jobs.merges import replace_from
 from vitals.operators import PERSON
 from vitals.operators.columns import derive, project, summarise
-from vitals.operators.incremental import freeze_stale, lookback_cuts, lookback_refresh
+from vitals.operators.incremental import freeze_stale, fresh_increment, kept_rows, lookback_cuts
 from vitals.period import Period
 from vitals.plans import glucose, integration, training, wellness
 from vitals.plans.cleaning import Cleaned
@@ -40,6 +41,10 @@ LOOKBACK_DAYS = {
     "glucose_daily": 0,
 }
 
+# The date of a raw row, in the feeds where it decides which day the row can affect. A correction can move a sleep
+# to another day, so sleeps can be cut only after their newest version is known.
+_RAW_DATES = {"workouts": training.WORKOUT_DATE, "watch_days": "calendar_date", "food_diaries": "diary_date"}
+
 STALE_EXPORTS = Table("stale_glucose_exports", {"user_id": "BIGINT"}, key=PERSON, partition=None)
 
 _RUNS = "_runs"
@@ -62,6 +67,16 @@ class Run:
     def fresh(self) -> Cleaned:
         return Cleaned(self.feeds, self.period)
 
+    def fresh_from(self, cuts: DataFrame) -> Cleaned:
+        """Like `fresh`, but raw rows before a person's cut are dropped before any work is spent on them."""
+
+        def recent(name: str) -> DataFrame:
+            if name not in _RAW_DATES:
+                return self.feeds(name)
+            return fresh_increment(derive(self.feeds(name), date=_RAW_DATES[name]), cuts).drop("date")
+
+        return Cleaned(recent, self.period)
+
     def current(self, table: Table) -> DataFrame:
         """A table as this run stored it or, if it has not, as derived from the feeds."""
         return self.store.read(table) if self.store.has(table, self.tag) else self.fresh.read(table)
@@ -111,14 +126,16 @@ def _reload(run: Run, table: Table) -> None:
 
 
 def _look_back(run: Run, table: Table) -> None:
-    run.replace_from(table, run.lookback_cuts(table), run.fresh.read(table))
+    cuts = run.lookback_cuts(table)
+    run.replace_from(table, cuts, run.fresh_from(cuts).read(table))
 
 
 def _look_back_and_carry(run: Run, table: Table) -> None:
     """VO2max is carried over the stored days and the fresh ones together, so that it crosses the cut."""
     cuts = run.lookback_cuts(table)
-    observed = wellness.observed_days(run.feeds("watch_days"), run.fresh.activities, run.period)
-    history = lookback_refresh(project(run.store.read_stored(table), *observed.columns), observed, cuts)
+    recent = run.fresh_from(cuts)
+    observed = wellness.observed_days(recent.feeds("watch_days"), recent.activities, run.period)
+    history = project(kept_rows(run.store.read_stored(table), cuts), *observed.columns).union(observed)
     run.replace_from(table, cuts, wellness.complete_days(history))
 
 
@@ -129,12 +146,13 @@ def _extend_if_current(run: Run, table: Table) -> None:
     if run.store.partitions(table):
         run.store.write(STALE_EXPORTS, cuts.where("cut IS NULL"), tag=run.tag)
         logger.info("Skipped %d people whose glucose export is stale.", run.store.read(STALE_EXPORTS).count())
-    run.replace_from(table, cuts, glucose.glucose_daily(run.current(tables.GLUCOSE_READINGS), run.fresh.wake_times))
+    readings = fresh_increment(run.current(tables.GLUCOSE_READINGS), cuts)
+    run.replace_from(table, cuts, glucose.glucose_daily(readings, run.fresh.wake_times))
 
 
 def _recompute_load(run: Run, table: Table) -> None:
     load = training.training_load(run.current(tables.ACTIVITIES), run.period.today)
-    run.store.write(table, derive(load, loaded_run=str(run.number)), tag=run.tag)
+    run.store.write(table, derive(load, loaded_run=str(run.number)))
 
 
 def _resume_load(run: Run, table: Table) -> None:
@@ -149,16 +167,16 @@ def _validate_load(run: Run, table: Table) -> None:
 
 def _integrate(run: Run, table: Table) -> None:
     sources = {source.name: run.store.read(source) for source in tables.DAILY_SOURCES}
-    run.store.write(table, integration.integrated_daily(sources, run.fresh.profiles, run.period), tag=run.tag)
+    run.store.write(table, integration.integrated_daily(sources, run.fresh.profiles, run.period))
 
 
 def _cut_dashboard(run: Run, table: Table) -> None:
     days = integration.dashboard_daily(run.store.read(tables.INTEGRATED_DAILY), run.fresh.profiles)
-    run.store.write(table, days, tag=run.tag)
+    run.store.write(table, days)
 
 
 def _announce(run: Run, table: Table) -> None:
-    publish.announce(run.store, table, run.tag)
+    publish.announce(run.store, table)
 
 
 STEPS = {

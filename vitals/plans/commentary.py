@@ -16,6 +16,7 @@ from vitals.plans.scorecard import INDICATORS, digest_text, in_scorecard_order,
 # Loads a model and returns the function that completes a batch of prompts.
 type ModelLoader = Callable[[], Callable[[list[str]], Sequence[str]]]
 
+# The request put to the model; the digest takes the place of %s.
 PROMPT = "Provide insights based on the following metrics:\n\n%s\n\nInsights:"
 
 _FINDINGS = {

@@ -31,6 +31,8 @@ MEASURES = {
     "elevation_gain": "elevation_gain",
 }
 
+WORKOUT_DATE = day_of(parse_local_time("start_time_local"))
+
 RUN_TYPES = "('running', 'trail_running')"
 STRENGTH_TYPE = "'strength_training'"
 
@@ -53,7 +55,7 @@ TIME_CONSTANTS = {"exact_ctl": 42, "exact_atl": 7}
 
 def extract_activities(workouts: DataFrame, period: Period, *carried: str) -> DataFrame:
     """Every fetched version of a workout with a readable start inside the period. Missing measures become 0."""
-    dated = derive_once(workouts, "date", day_of(parse_local_time("start_time_local")))
+    dated = derive_once(workouts, "date", WORKOUT_DATE)
     return project(
         filter_dates(dated, period.start, period.today),
         "seq",

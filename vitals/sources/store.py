@@ -9,7 +9,9 @@ Nothing is ever deleted here; `Store.unused_folders` lists what housekeeping may
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,30 +68,27 @@ class Ledger:
         self._folder = folder
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _matches(self, pattern: str) -> Sequence:
+        """Hadoop's statuses of the paths that match a pattern, sorted by path."""
+        return self._files.globStatus(self._path(f"{self._folder}/{pattern}")) or []
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, which is relative to the folder."""
-        found = self._files.globStatus(self._path(f"{self._folder}/{pattern}"))
-        return sorted(status.getPath().toString() for status in found or [])
+        return [status.getPath().toString() for status in self._matches(pattern)]
 
     def latest(self) -> dict | None:
         """The last record, with its `number`."""
-        records = self.glob("[0-9]*.json")
+        records = self._matches("[0-9]*.json")
         if not records:
             return None
-        stream = self._files.open(self._path(records[-1]))
-        try:
+        with closing(self._files.open(records[-1].getPath())) as stream:
             return json.loads(self._hadoop.io.IOUtils.readFullyToByteArray(stream))
-        finally:
-            stream.close()
 
     def add(self, number: int, **record: object) -> None:
         """Write a record under a number that must still be free."""
         draft = self._path(f"{self._folder}/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
-        try:
+        with closing(self._files.create(draft)) as stream:
             stream.write(json.dumps({"number": number, **record}, indent=1).encode())
-        finally:
-            stream.close()
         target = self._path(f"{self._folder}/{number:09d}.json")
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"Another job has written {target.toString()}; a table can have only one writer.")
@@ -121,8 +120,10 @@ class Store:
         """Whether the table's last write carried this tag."""
         return tag is not None and self._version(table)["tag"] == tag
 
-    def partitions(self, table: Table) -> set[int]:
-        return {_partition(folder) for folder in self._version(table)["folders"]}
+    def partitions(self, table: Table, least_folders: int = 1) -> set[int]:
+        """The partitions that hold data, or those whose data is spread over at least that many folders."""
+        counts = Counter(map(_partition, self._version(table)["folders"]))
+        return {partition for partition, folders in counts.items() if folders >= least_folders}
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's current files."""
@@ -161,9 +162,6 @@ class Store:
         added = self._write_files(table, conform_schema(rows, table.stored_columns))
         self.ledger(table.name).add(version["number"] + 1, tag=tag, folders=kept + added)
 
-    def append(self, table: Table, rows: DataFrame, *, tag: str | None = None) -> None:
-        self.write(table, rows, replacing=(), tag=tag)
-
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a new folder. Unlike repartitioning, rebalancing splits the task of a hot key."""
         batch = uuid.uuid4().hex

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitals.functions.times import as_instant, day_of, day_of_instant, interval
-from vitals.jobs.merges import upsert
+from vitals.jobs.merges import append, upsert
 from vitals.jobs.validation import FEED_REJECTS
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
@@ -69,7 +69,7 @@ def keep_readings(feeds: Feeds, store: Store, period: Period, every: str | None
         run_together(
             lines.sparkSession,
             lambda: upsert(store, LIVE_READINGS, glucose_readings(lines, period)),
-            lambda: store.append(LIVE_READING_REJECTS, unusable_rows("glucose_export", lines), tag=batch_tag(batch)),
+            lambda: append(store, LIVE_READING_REJECTS, unusable_rows("glucose_export", lines), tag=batch_tag(batch)),
         )
 
     return start(feeds("glucose_export"), store, LIVE_READINGS.name, apply, every)

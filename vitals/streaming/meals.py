@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitals.functions.times import day_of, interval
-from vitals.jobs.merges import upsert
+from vitals.jobs.merges import append, upsert
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project
 from vitals.operators.rows import union_by_name
@@ -71,7 +71,7 @@ def keep_meal_peaks(feeds: Feeds, store: Store, period: Period, every: str | Non
     def apply(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             new_readings, new_meals = rows.where("meal_seq IS NULL"), rows.where("meal_seq IS NOT NULL")
-            store.append(LIVE_MEAL_READINGS, new_readings, tag=batch_tag(batch))
+            append(store, LIVE_MEAL_READINGS, new_readings, tag=batch_tag(batch))
             _update_peaks(store, union_by_name([_stored_meals_before(store, new_readings), new_meals]))
 
     return start(union_by_name([readings, meals]), store, LIVE_MEAL_PEAKS.name, apply, every)

@@ -1,28 +1,29 @@
 """Daily watch statistics and training load from streams of the watch's payloads."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.functions.sql import literal
 from vitals.jobs.merges import replace_from, upsert
-from vitals.operators import PERSON, PERSON_DAY
-from vitals.operators.columns import derive, project, summarise
-from vitals.operators.incremental import high_water_mark
+from vitals.operators import PERSON
+from vitals.operators.columns import project, summarise
 from vitals.period import Period
-from vitals.plans.training import extract_activities, resumed_load
+from vitals.plans.training import TIME_CONSTANTS, extract_activities, first_changed_days, resumed_load
 from vitals.plans.wellness import extract_wellness
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
 from vitals.sources.schemas import WATCH_STATS
 from vitals.sources.store import Store, Table
 from vitals.sources.tables import ACTIVITIES, DAY_COLUMNS, TRAINING_LOAD
-from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, batch_tag, start
+from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, start
 
 LIVE_WATCH_DAYS = Table("live_watch_days", {**DAY_COLUMNS, "seq": "BIGINT", **WATCH_STATS})
 LIVE_ACTIVITIES = replace(ACTIVITIES, name="live_activities", bookkeeping={})
-LIVE_TRAINING_LOAD = replace(TRAINING_LOAD, name="live_training_load")
+LIVE_TRAINING_LOAD = replace(
+    TRAINING_LOAD, name="live_training_load", bookkeeping=dict.fromkeys(TIME_CONSTANTS, "DOUBLE")
+)
 
 
 def keep_watch_days(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
@@ -31,23 +32,34 @@ def keep_watch_days(feeds: Feeds, store: Store, period: Period, every: str | Non
     return start(days, store, LIVE_WATCH_DAYS.name, lambda rows, _: upsert(store, LIVE_WATCH_DAYS, rows), every)
 
 
+def _replay_from(store: Store, cuts: DataFrame, today: date) -> None:
+    """Recompute the athletes in `cuts` from there to today, reading only the months from the earliest seed on."""
+    with cached(cuts):
+        seed_months = LIVE_TRAINING_LOAD.partitions_of(project(cuts, date="date_sub(cut, 1)"))
+        if not seed_months:
+            return
+        load, workouts = (
+            store.read_stored(table, {month for month in store.partitions(table) if month >= min(seed_months)})
+            for table in (LIVE_TRAINING_LOAD, LIVE_ACTIVITIES)
+        )
+        replace_from(store, LIVE_TRAINING_LOAD, cuts, resumed_load(load, workouts, cuts, today))
+
+
 def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_TRAINING_LOAD` current up to `period.today`, from workouts that land at most a week late.
 
-    An athlete's state is their stored, unrounded fitness and fatigue. A batch replays each athlete from the earliest
-    day it touches, and extends those whose rows end before today because an earlier start had an earlier one.
+    An athlete's state is their stored, unrounded fitness and fatigue, and a batch replays them from the earliest
+    day it touches. Workouts dated after today are kept, and count once the job is started again with a later today.
     """
-    versions = extract_activities(feeds("workouts"), period, "landed_at")
-    accepted = versions.where(f"{DAYS_LATE} <= {ALLOWED_LATENESS_DAYS}")
+    if store.partitions(LIVE_ACTIVITIES):
+        behind = first_changed_days(store.read(LIVE_TRAINING_LOAD), store.read(LIVE_ACTIVITIES), period.today)
+        _replay_from(store, behind, period.today)
 
-    def apply(workouts: DataFrame, batch: int) -> None:
-        stored = store.read_stored(LIVE_TRAINING_LOAD)
-        behind = high_water_mark(stored).where(f"mark < {literal(period.today)}")
+    def apply(workouts: DataFrame, _: int) -> None:
         with cached(workouts):
             upsert(store, LIVE_ACTIVITIES, workouts)
-            open_days = project(workouts, *PERSON_DAY).union(project(behind, *PERSON, date="date_add(mark, 1)"))
-            with cached(summarise(open_days, PERSON, cut="min(date)")) as cuts:
-                load = resumed_load(stored, store.read(LIVE_ACTIVITIES), cuts, period.today)
-                replace_from(store, LIVE_TRAINING_LOAD, cuts, derive(load, loaded_run=str(batch + 1)), batch_tag(batch))
+            _replay_from(store, summarise(workouts, PERSON, cut="min(date)"), period.today)
 
+    versions = extract_activities(feeds("workouts"), replace(period, today=date.max), "landed_at")
+    accepted = versions.where(f"{DAYS_LATE} <= {ALLOWED_LATENESS_DAYS}")
     return start(accepted, store, LIVE_TRAINING_LOAD.name, apply, every)
