@@ -49,6 +49,12 @@ def test_the_latest_version_wins_whole_even_where_it_is_null(spark):
     assert values(rows.dedup_latest(versions.repartition(3), ["key"])) == [(None, 3, "z"), ("a", 2, None)]
 
 
+def test_a_salted_join_equals_the_plain_one(spark):
+    many = frame(spark, "user_id INT, id INT", [(min(number % 7, 3), number) for number in range(-50, 50)])
+    per_person = frame(spark, "user_id INT, name STRING", [(1, "a"), (3, "hot"), (9, "unused")])
+    assert values(rows.salted_join(many, per_person, PERSON, "id")) == values(many.join(per_person, "user_id"))
+
+
 @pytest.mark.parametrize("block", ["0", "step DIV 4", "step"])
 def test_ordered_split_does_not_depend_on_its_blocks(spark, block):
     series = frame(spark, "user_id INT, step INT", [(size, step) for size in (1, 7, 23) for step in range(size)])

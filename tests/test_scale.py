@@ -5,7 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from vitals.operators.incremental import lookback_cuts, lookback_refresh
+from vitals.operators.rows import dedup_latest
 from vitals.queries.catalog import QUERIES
+from vitals.sources.feeds import parquet_feeds
+from vitals.sources.tables import ACTIVITIES
 
 LAZY_QUERIES = (
     *("scorecard_digest", "overview_weekly", "day_detail", "driver_correlations", "source_coverage"),
@@ -54,3 +58,14 @@ def test_date_limits_reach_the_scan(spark, data_dir, plan_of):
 
 def test_top_meals_are_cut_down_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES["worst_meals"](spark, data_dir)))
+
+
+def test_versions_are_cut_down_before_the_shuffle(spark, data_dir, plan_of):
+    sleeps = parquet_feeds(spark, data_dir)("sleeps")
+    assert re.search("WindowGroupLimit .* Partial", plan_of(dedup_latest(sleeps, ["user_id"])))
+    assert "partial_max_by" in plan_of(dedup_latest(sleeps.select("user_id", "seq", "nap"), ["user_id"]))
+
+
+def test_a_first_load_pays_nothing_for_the_look_back(store, refreshed_store, plan_of):
+    empty, fresh = store.read(ACTIVITIES), refreshed_store.read(ACTIVITIES)
+    assert re.findall("Join|Union|Exchange", plan_of(lookback_refresh(empty, fresh, lookback_cuts(empty, 7)))) == []

@@ -138,11 +138,11 @@ def test_a_late_reading_joins_episodes_across_a_month_end(store, deliver):
     ]
 
 
-def test_meals_and_readings_meet_in_either_order_across_a_month_end(store, deliver):
-    deliver(meals.keep_meal_peaks, glucose_export=[], timed_meals=[timed_meal("05-31 23:00"), timed_meal("05-01")])
+def test_meals_and_readings_meet_in_either_order_across_the_end_of_a_week_and_month(store, deliver):
+    deliver(meals.keep_meal_peaks, glucose_export=[], timed_meals=[timed_meal("03-31 23:00"), timed_meal("05-01")])
     deliver(
-        meals.keep_meal_peaks, glucose_export=[reading(f"06-01 {time}", 150.0) for time in ("00:30", "01:00", "01:01")]
+        meals.keep_meal_peaks, glucose_export=[reading(f"04-01 {time}", 150.0) for time in ("00:30", "01:00", "01:01")]
     )
-    deliver(meals.keep_meal_peaks, timed_meals=[timed_meal("05-31 23:00")])
+    deliver(meals.keep_meal_peaks, timed_meals=[timed_meal("03-31 23:00")])
     peaks = values(store.read(meals.LIVE_MEAL_PEAKS), "readings", "peak_glucose", "peak_ts")
-    assert peaks == [(0, None, None), *[(2, 150.0, at("06-01 00:30"))] * 2]
+    assert peaks == [(0, None, None), *[(2, 150.0, at("04-01 00:30"))] * 2]

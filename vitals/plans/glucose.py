@@ -47,7 +47,7 @@ def _beside_wake_time(readings: DataFrame, wake_times: DataFrame, how: str) -> D
 
     Joining by quarter spreads a hot account's day over several tasks. It also puts a shuffle of partial sums between
     the join and the daily aggregate, which leaves Spark free to split a quarter that is still too large. The
-    wake times, one per key, are hashed, so the readings are never sorted or broadcast.
+    hint hashes the wake times, one per key; left alone, Spark may broadcast the well-compressed readings.
     """
     quarters = f"explode(sequence(hour(wake_ts) DIV {_HOURS_PER_JOIN_KEY}, 23 DIV {_HOURS_PER_JOIN_KEY}))"
     return derive(readings, quarter=f"hour(ts) DIV {_HOURS_PER_JOIN_KEY}").join(

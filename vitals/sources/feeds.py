@@ -13,26 +13,32 @@ from vitals.sources.schemas import FEED_COLUMNS, ddl, no_rows
 
 logger = logging.getLogger(__name__)
 
+_LARGEST_FEED = "glucose_export"
+
 # Gives the rows of a raw feed by its name.
 type Feeds = Callable[[str], DataFrame]
 
 
-def _spread(feed: DataFrame) -> DataFrame:
-    """Deal a feed out to all cores if its scan would leave most of them idle; a large feed is left as it is.
+def _scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(ddl(FEED_COLUMNS[name])).parquet(f"{folder}/{name}.parquet")
+
+
+def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if a scan of their files would leave most idle; a large feed is left as it is.
 
     A few megabytes of Parquet can hold a million readings, which Spark would parse in a single task. Rows that
     arrived together stay together, which keeps partial aggregation effective.
     """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    return feed.repartition(cores, F.expr("seq DIV 1024")) if 4 * feed.rdd.getNumPartitions() <= cores else feed
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.expr("seq DIV 1024")) if 4 * scan.rdd.getNumPartitions() <= cores else rows
 
 
 def parquet_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Feeds kept as `<folder>/<feed>.parquet`, each a file or a folder of files."""
 
     def read(name: str) -> DataFrame:
-        rows = spark.read.schema(ddl(FEED_COLUMNS[name])).parquet(f"{folder}/{name}.parquet")
-        return _spread(rows) if name == "glucose_export" else rows
+        rows = _scan(spark, folder, name)
+        return _spread(rows, rows) if name == _LARGEST_FEED else rows
 
     return read
 
@@ -45,7 +51,8 @@ def streamed_feeds(spark: SparkSession, folder: str, files_per_batch: int | None
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only through a glob.
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return _spread(rows, _scan(spark, folder, name)) if name == _LARGEST_FEED else rows
 
     return read
 

@@ -106,4 +106,4 @@ FEED_COLUMNS: dict[str, Columns] = {
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    return conform_schema(spark.range(0).limit(0).drop("id"), columns)
+    return conform_schema(spark.range(0).where("false").drop("id"), columns)

@@ -29,6 +29,11 @@ def by_month(column: str = "date") -> str:
     return f"year({column}) * 100 + month({column})"
 
 
+def by_week(column: str = "date") -> str:
+    """The partition expression that puts the 26th ISO week of 2024 into 202426, for tables of single readings."""
+    return f"extract(YEAROFWEEK FROM {column}) * 100 + weekofyear({column})"
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table.

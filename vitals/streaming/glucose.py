@@ -18,7 +18,7 @@ from vitals.plans.quality import unusable_rows
 from vitals.session import cached, run_together
 from vitals.sources.feeds import Feeds
 from vitals.sources.schemas import typed
-from vitals.sources.store import Store, Table, by_month
+from vitals.sources.store import Store, Table, by_month, by_week
 from vitals.sources.tables import DAY_COLUMNS
 from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, batch_tag, start
 
@@ -43,7 +43,7 @@ LIVE_READINGS = Table(
         "glucose": "DOUBLE",
     },
     key=("user_id", "ts", "device_serial", "record_type"),
-    partition=by_month("ts"),
+    partition=by_week("ts"),
 )
 LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects")
 LIVE_GLUCOSE_DAYS = Table(

@@ -15,7 +15,7 @@ from vitals.plans.meals import clean_meals, meal_peaks
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
 from vitals.sources.schemas import typed
-from vitals.sources.store import Store, Table, by_month
+from vitals.sources.store import Store, Table, by_month, by_week
 from vitals.streaming.sink import batch_tag, start
 
 LIVE_MEAL_PEAKS = Table(
@@ -36,7 +36,7 @@ LIVE_MEAL_READINGS = Table(
     "live_meal_readings",
     {"user_id": "BIGINT", "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"},
     key=PERSON_INSTANT,
-    partition=by_month("ts"),
+    partition=by_week("ts"),
 )
 
 _SPAN = interval(PEAK_SPAN)
@@ -53,10 +53,10 @@ def _stored_meals_before(store: Store, readings: DataFrame) -> DataFrame:
 
 
 def _update_peaks(store: Store, meals: DataFrame) -> None:
-    """Recompute meals from the stored readings of their months. Readings only accumulate, so more means newer."""
+    """Recompute meals from the stored readings of their weeks. Readings only accumulate, so more means newer."""
     with cached(project(meals, *LIVE_MEAL_PEAKS.key)) as due:
-        months = LIVE_MEAL_READINGS.partitions_of(project(due, ts=f"explode(array(ts, ts + {_SPAN}))"))
-        upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, store.read(LIVE_MEAL_READINGS, months)), order="readings")
+        weeks = LIVE_MEAL_READINGS.partitions_of(project(due, ts=f"explode(array(ts, ts + {_SPAN}))"))
+        upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, store.read(LIVE_MEAL_READINGS, weeks)), order="readings")
 
 
 def keep_meal_peaks(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
