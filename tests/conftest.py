@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    """The folder of the sample feeds."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

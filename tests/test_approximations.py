@@ -4,9 +4,12 @@ from datetime import timedelta
 
 import numpy as np
 
-from tests.support import defined
-from vitals.plans.overview import CARDS
+from tests.support import at, day, defined, table_rows, values
+from vitals.plans.glucose import hourly_percentiles
+from vitals.plans.nutrition import frequent_foods
+from vitals.plans.overview import CARDS, population_weekly_bands
 from vitals.queries import dashboards, glucose
+from vitals.sources.tables import DASHBOARD_DAILY, GLUCOSE_READINGS, MEAL_ITEMS
 
 
 def assert_close_ranks(exact, estimates: dict[float, float]) -> None:
@@ -63,3 +66,29 @@ def test_frequent_foods(spark, data_dir):
     ].to_dict()
     for food in foods:
         assert_close_count(food.users, exact.users[food.clean_name])
+
+
+def test_percentiles_of_a_huge_hour_and_a_tiny_one(spark):
+    many = [*np.random.default_rng(7).lognormal(4.6, 0.3, 40_000).tolist(), *[100.0] * 5_000, -1.0, 1e12]
+    readings = [*({"ts": at("03-31 02:30"), "glucose": value} for value in many), {"ts": at("03-31"), "glucose": 90.0}]
+    tiny, huge = values(hourly_percentiles(table_rows(spark, GLUCOSE_READINGS, readings).repartition(16)))
+    assert tiny == (1, 0, 1, *[90.0] * 5)
+    assert huge[:3] == (1, 2, len(many))
+    assert_close_ranks(many, dict(zip([0.05, 0.25, 0.5, 0.75, 0.95], huge[3:], strict=True)))
+
+
+def test_bands_of_many_people_skip_nulls_and_zeros(spark):
+    fitness = [number / 10 for number in range(1, 30_001)]
+    days = [
+        {"user_id": place // 2, "date": day("03-31"), "ctl": ctl} for place, ctl in enumerate([*fitness, 0.0, None])
+    ]
+    (band,) = population_weekly_bands(table_rows(spark, DASHBOARD_DAILY, days).repartition(16)).collect()
+    assert (band.metric, band.week_start, band.user_days) == ("ctl", day("03-25"), 30_000)
+    assert_close_count(band.users, 15_000)
+    assert_close_ranks(fitness, {0.1: band.p10, 0.5: band.p50, 0.9: band.p90})
+
+
+def test_the_share_of_a_frequent_food_is_inclusive_and_ignores_unnamed_entries(spark):
+    logged = {"Acme - EGG, 1": 500, "egg": 491, "豆腐": 5, "rare": 4, None: 300}
+    items = [{"user_id": number % 3, "food": name} for name, times in logged.items() for number in range(times)]
+    assert values(frequent_foods(table_rows(spark, MEAL_ITEMS, items))) == [("", 5, 3), ("Egg", 991, 3)]

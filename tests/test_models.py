@@ -1,9 +1,13 @@
-"""The fitted models, against NumPy on each group's own rows and against held-out days."""
+"""The fitted models, against NumPy on each group's own rows and against held-out days.
+
+Every test runs on a few odd people that are built here, and on the sample tables.
+"""
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tests.odd_people import odd_records, write_feeds
 from tests.support import assert_same_rows, day, defined
 from vitals.operators.solver import two_sided_p_value
 from vitals.plans.meals import NUTRIENTS
@@ -25,7 +29,7 @@ class Fit:
         self.slopes, _, self.rank, _ = np.linalg.lstsq(self.x, y - y_centre, rcond=1e-12)
         self.intercept = y_centre - x_centre @ self.slopes
         self.squares = ((y - self.predict(rows)) ** 2).sum()
-        self.r2 = 1 - self.squares / ((y - y_centre) ** 2).sum()
+        self.r2 = 1 - self.squares / total if (total := ((y - y_centre) ** 2).sum()) else None
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         return self.intercept + rows[self.features].to_numpy(float) @ self.slopes
@@ -42,6 +46,11 @@ def check(rows, expected) -> None:
     assert_same_rows(rows.collect(), expected, TOLERANCE)
 
 
+@pytest.fixture(scope="module", params=["odd people", "sample"])
+def data_dir(request, data_dir, tmp_path_factory) -> str:
+    return data_dir if request.param == "sample" else write_feeds(tmp_path_factory.mktemp("odd"), odd_records())
+
+
 @pytest.fixture(scope="module")
 def labelled(data_dir) -> pd.DataFrame:
     return defined(data_dir, "stress_model_features")
@@ -194,10 +203,10 @@ def test_least_explained_meals(spark, data_dir, eaters):
     check(glucose.meal_top_residuals(spark, data_dir), expected)
 
 
-def test_the_recovery_model_beats_the_training_mean_on_held_out_days(spark, data_dir, refreshed_store):
+def test_the_recovery_model_beats_the_training_mean_on_held_out_days(spark, data_dir):
     days = defined(data_dir, "integrated_daily").dropna(subset="recovery_score")[["user_id", "date", "recovery_score"]]
     held_out = days.date >= day("06-01")
-    result = models.recovery_driver_model(spark, refreshed_store.root).toPandas()
+    result = models.recovery_driver_model(spark, data_dir).toPandas()
     assert_same_rows(result[days.columns].itertuples(index=False), days[held_out].itertuples(index=False))
     assert result.predicted.between(0, 100).all()
     baseline_error = abs(result.recovery_score - days.recovery_score[~held_out].mean()).mean()

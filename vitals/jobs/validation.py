@@ -34,7 +34,7 @@ FEED_REJECTS = Table(
     {"table_name": "STRING", "seq": "BIGINT", "user_id": "BIGINT", "reason": "STRING"},
     key=("table_name", "seq"),
     partition=None,
-    bookkeeping={"raw": "STRING"},
+    bookkeeping={"landed_at": "TIMESTAMP_NTZ", "raw": "STRING"},
 )
 BROKEN_DOCUMENTS = Table("broken_documents", typed("STRING", "feed file raw"), key=("file", "raw"), partition=None)
 

@@ -18,6 +18,7 @@ from vitals.plans.integration import from_start_date
 from vitals.plans.meals import AMOUNTS
 from vitals.plans.sleep import SLEEP
 from vitals.sources.feeds import Feeds
+from vitals.sources.schemas import LOADER_COLUMNS
 from vitals.sources.store import Table
 
 # The rules for the training load table: severity, the value that is checked, and when it breaks the rule.
@@ -133,16 +134,14 @@ def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _quarantined(feed: str, rows: DataFrame, reason: str) -> DataFrame:
     rejected = derive_once(rows, "reason", reason).where("reason IS NOT NULL")
-    return project(
-        rejected, "seq", *PERSON, "reason", table_name=literal(feed), raw=f"to_json({struct(*rows.columns)})"
-    )
+    raw = f"to_json({struct(*rows.columns)})"
+    return project(rejected, *LOADER_COLUMNS, "reason", table_name=literal(feed), raw=raw)
 
 
 def unusable_rows(feed: str, rows: DataFrame) -> DataFrame:
     """A feed's rows that cleaning cannot use, with the `reason` and the `raw` row as JSON."""
-    return _quarantined(
-        feed, rows, case((applies, literal(reason)) for reason, applies in REJECT_REASONS[feed].items())
-    )
+    first_reason = case((applies, literal(reason)) for reason, applies in REJECT_REASONS[feed].items())
+    return _quarantined(feed, rows, first_reason)
 
 
 def feed_rejects(feeds: Feeds) -> DataFrame:

@@ -121,9 +121,9 @@ class Store:
     def _version(self, table: Table) -> dict:
         return self.ledger(table.name).latest() or {"number": 0, "tag": None, "folders": []}
 
-    def has(self, table: Table, tag: str | None) -> bool:
+    def has(self, table: Table, tag: str) -> bool:
         """Whether the table's last write carried this tag."""
-        return tag is not None and self._version(table)["tag"] == tag
+        return self._version(table)["tag"] == tag
 
     def partitions(self, table: Table, least_folders: int = 1) -> set[int]:
         """The partitions that hold data, or those whose data is spread over at least that many folders."""

@@ -45,7 +45,7 @@ LIVE_READINGS = Table(
     key=("user_id", "ts", "device_serial", "record_type"),
     partition=by_week("ts"),
 )
-LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects")
+LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects", partition=by_month("landed_at"))
 LIVE_GLUCOSE_DAYS = Table(
     "live_glucose_days",
     {**DAY_COLUMNS, "readings": "BIGINT", **typed("DOUBLE", "mean_glucose std_glucose max_glucose")},
