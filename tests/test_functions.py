@@ -1,6 +1,9 @@
 """The scalar rules, at their boundaries."""
 
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -72,6 +75,22 @@ def test_times_are_read_strictly(spark, parse, readable, unreadable):
     check(spark, parse("x"), "x STRING", readable | dict.fromkeys([*unreadable, "", None]))
 
 
+def test_no_two_changed_characters_slip_past_the_device_time_parser(spark):
+    def strictly(candidate):
+        if re.fullmatch(r"\d\d(-\d\d-|/\d\d/)\d{4} \d\d:\d\d", candidate, re.ASCII):
+            with suppress(ValueError):
+                return datetime.strptime(candidate.replace("/", "-"), "%d-%m-%Y %H:%M")
+        return None
+
+    valid, replacements = "12-11-2004 10:35", [*" \t\n\x0009T:-/+.Zé٣", ""]
+    texts = {
+        valid[:first] + one + valid[first + 1 : second] + other + valid[second + 1 :]
+        for first, second in combinations(range(len(valid)), 2)
+        for one, other in product(replacements, repeat=2)
+    }
+    check(spark, times.parse_device_time("x"), "x STRING", {candidate: strictly(candidate) for candidate in texts})
+
+
 def test_the_sign_of_an_offset_covers_its_minutes(spark):
     cases = {
         "+05:30": at("05-01 17:30"),

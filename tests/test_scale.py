@@ -47,7 +47,7 @@ def test_readings_are_never_broadcast(spark, data_dir, plan_of, name):
 
 def test_the_largest_feed_is_scanned_narrowly_and_parsed_once(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["meal_response"](spark, data_dir), "formatted")
-    assert plan.count("RLIKE(device_time") == 1
+    assert plan.count("octet_length(device_time") == 1
     assert re.findall("notes|device_serial|landed_at|dish", plan) == []
 
 

@@ -22,6 +22,17 @@ def _month_first_as_iso(text: str) -> str:
     return f"regexp_replace({text}, {literal(r'(\d+)/(\d+)/(\d+)')}, '$3-$1-$2')"
 
 
+def _splice(text: str, *parts: slice | str) -> str:
+    """Text put together from byte ranges of another and from constants."""
+    pieces = (
+        f"substr(binary({text}), {part.start + 1}, {part.stop - part.start})"
+        if isinstance(part, slice)
+        else f"binary({literal(part)})"
+        for part in parts
+    )
+    return f"string(concat({', '.join(pieces)}))"
+
+
 def parse_iso_date(text: str) -> str:
     """`yyyy-MM-dd`, else null."""
     return _parse(text, _ISO_DATE, text, "DATE")
@@ -38,9 +49,17 @@ def parse_utc_time(text: str) -> str:
 
 
 def parse_device_time(text: str) -> str:
-    """`dd-MM-yyyy HH:mm` or `dd/MM/yyyy HH:mm`, else null."""
-    as_iso = f"concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', substr({text}, 1, 2), substr({text}, 11))"
-    return _parse(text, rf"\d\d(?:-\d\d-|/\d\d/){_YEAR} \d\d:\d\d", as_iso, "TIMESTAMP_NTZ")
+    """`dd-MM-yyyy HH:mm` or `dd/MM/yyyy HH:mm`, else null.
+
+    This runs on every row of the largest feed, where a regular expression would double the cost of the scan. So only
+    the separators are tested. The cast takes nothing but digits between them, since the added sign and seconds leave
+    it no ends to trim.
+    """
+    day, month, year, clock = slice(0, 2), slice(3, 5), slice(6, 10), slice(10, 16)
+    separators = _splice(text, *(slice(place, place + 1) for place in (2, 5, 10, 13)))
+    shaped = f"octet_length({text}) = 16 AND {separators} IN ('-- :', '// :') AND {_splice(text, year)} != '0000'"
+    as_iso = _splice(text, "+", year, "-", month, "-", day, clock, ":00")
+    return f"IF({shaped}, try_cast({as_iso} AS TIMESTAMP_NTZ), NULL)"
 
 
 def parse_form_time(text: str) -> str:
