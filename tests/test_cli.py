@@ -1,7 +1,7 @@
 """The command line."""
 
 from tests.records import watch_day, workout
-from tests.support import day, values, write_feed
+from tests.support import day, table_rows, values, write_feed
 from vitals.cli import main
 from vitals.queries.catalog import QUERIES
 from vitals.streaming.watch import LIVE_WATCH_DAYS
@@ -28,3 +28,12 @@ def test_a_stream_catches_up_and_stops(store, tmp_path):
     write_feed(tmp_path / "watch_days.parquet", "watch_days", [watch_day("05-01")])
     assert main(["stream", "watch-days", "--input", str(tmp_path), "--store", store.root, "--today", "2024-06-30"]) == 0
     assert values(store.read(LIVE_WATCH_DAYS), "date", "average_stress_level") == [(day("05-01"), 30.0)]
+
+
+def test_only_superseded_folders_are_listed_as_unused(spark, store, capsys):
+    days = table_rows(spark, LIVE_WATCH_DAYS, [{"date": day("05-01")}])
+    store.write(LIVE_WATCH_DAYS, days)
+    (superseded,) = store.folders(LIVE_WATCH_DAYS)
+    store.write(LIVE_WATCH_DAYS, days)
+    assert main(["unused", "--store", store.root]) == 0
+    assert capsys.readouterr().out.split() == [f"file:{superseded}"]

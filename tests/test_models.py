@@ -99,6 +99,16 @@ def test_athlete_formulas(spark, data_dir, athletes):
         assert model.formula == f"TSS = {model.intercept:.2f}{terms}"
 
 
+def test_day_attributions(spark, data_dir, labelled, athletes):
+    expected = []
+    for (user_id, category), fit in athletes.items():
+        days = labelled[(labelled.user_id == user_id) & (labelled.category == category)]
+        for feature, slope in zip(fit.features, fit.slopes, strict=True):
+            pairs, mean = zip(days.date, days[feature].astype(float), strict=True), days[feature].mean()
+            expected += [(user_id, date, category, feature, x, slope, slope * (x - mean)) for date, x in pairs]
+    check(models.stress_model_attributions(spark, data_dir), expected)
+
+
 def test_feature_importance(spark, data_dir, athletes):
     expected = []
     for key, fit in athletes.items():
@@ -176,10 +186,20 @@ def test_runner_attributions(spark, data_dir, runners):
     check(models.run_model_attributions(spark, data_dir), expected)
 
 
-def test_runner_large_errors(spark, data_dir, runners):
-    runs = pd.concat(runs for _, _, runs in runners)
-    missed = runs[runs.error > 0.1 * runs.tss][["user_id", "activity_id", "date", "split", "tss", "predicted", "error"]]
-    check(models.run_model_large_errors(spark, data_dir), missed.itertuples(index=False))
+def test_runner_feature_importance(spark, data_dir, runners):
+    expected = []
+    for user_id, fit, runs in runners:
+        x = runs.dropna(subset="split")[fit.features].to_numpy()
+        sizes = abs((x - x.mean(axis=0)) * fit.slopes).mean(axis=0)
+        expected += [(user_id, *rest) for rest in zip(RUN_FEATURES, sizes, ranked(RUN_FEATURES, -sizes), strict=True)]
+    check(models.run_feature_importance(spark, data_dir), expected)
+
+
+def test_runner_predictions_and_large_errors(spark, data_dir, runners):
+    columns = ["user_id", "activity_id", "date", "split", "tss", "predicted", "error"]
+    runs = pd.concat(runs[columns] for _, _, runs in runners).dropna()
+    check(models.run_model_predictions(spark, data_dir), runs.itertuples(index=False))
+    check(models.run_model_large_errors(spark, data_dir), runs[runs.error > 0.1 * runs.tss].itertuples(index=False))
 
 
 def test_nutrient_effects(spark, data_dir, eaters):
@@ -191,6 +211,15 @@ def test_nutrient_effects(spark, data_dir, eaters):
     check(glucose.meal_response_model(spark, data_dir), expected)
 
 
+def test_meal_predictions(spark, data_dir, eaters):
+    expected = (
+        (meal.meal_seq, user_id, meal.ts, meal.max_glucose_2h, predicted, meal.max_glucose_2h - predicted)
+        for user_id, fit, meals in eaters
+        for meal, predicted in zip(meals.itertuples(), fit.predict(meals), strict=True)
+    )
+    check(glucose.meal_predictions(spark, data_dir), expected)
+
+
 def test_least_explained_meals(spark, data_dir, eaters):
     expected = []
     for user_id, fit, meals in eaters:

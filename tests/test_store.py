@@ -32,7 +32,7 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, store):
     store.write(TABLE, derive(before.where("month(date) = 5"), x="x + 1"))
     assert values(Store(spark, store.root).read(TABLE), "date", "x") == [(MAY, 2.0)]
     assert values(before, "date", "x") == [(APRIL, 1.0), (MAY, 1.0)]
-    assert len(store.unused_folders(TABLE)) == 2
+    assert len(store.unused_folders()) == 2
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, store):

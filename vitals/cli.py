@@ -28,24 +28,28 @@ STREAMS = {
 }
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace, period: Period) -> int:
+def _period(options: argparse.Namespace) -> Period:
+    return Period(options.today, options.start, options.glucose_start)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     feeds, store = parquet_feeds(spark, options.input), Store(spark, options.store)
     if options.landing:
-        report = refresh_from_landing(options.landing, feeds("profiles"), store, period)
+        report = refresh_from_landing(options.landing, feeds("profiles"), store, _period(options))
     else:
-        report = refresh(feeds, store, period)
+        report = refresh(feeds, store, _period(options))
     return 1 if report.failed else 0
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace, period: Period) -> int:
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     feeds = streamed_feeds(spark, options.input, options.files_per_batch)
-    STREAMS[options.job](feeds, Store(spark, options.store), period, options.every).awaitTermination()
+    STREAMS[options.job](feeds, Store(spark, options.store), _period(options), options.every).awaitTermination()
     return 0
 
 
-def _query(spark: SparkSession, options: argparse.Namespace, period: Period) -> int:
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     query = QUERIES[options.name]
-    dates = {"period": period} if "period" in inspect.signature(query).parameters else {}
+    dates = {"period": _period(options)} if "period" in inspect.signature(query).parameters else {}
     rows = query(spark, options.input, **dates)
     if options.output:
         rows.write.parquet(options.output)
@@ -54,6 +58,12 @@ def _query(spark: SparkSession, options: argparse.Namespace, period: Period) ->
     return 0
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
+    for folder in Store(spark, options.store).unused_folders():
+        print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="folder with one <feed>.parquet per raw feed")
@@ -85,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("--output", help="new folder for the result as Parquet; by default, show the first rows")
     command.set_defaults(run=_query)
+
+    command = commands.add_parser("unused", help="list a store's superseded folders, for housekeeping")
+    command.add_argument("--store", required=True, help="folder of the stored tables")
+    command.set_defaults(run=_unused)
     return parser
 
 
@@ -97,4 +111,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vitals").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    return options.run(spark, options, Period(options.today, options.start, options.glucose_start))
+    return options.run(spark, options)

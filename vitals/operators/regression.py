@@ -13,9 +13,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitals.functions.numbers import round_half_even
 from vitals.functions.sql import array, literal, struct
 from vitals.operators import solver
 from vitals.operators.columns import derive, project, summarise
+from vitals.operators.rows import rank_rows
 
 # The solver travels with the task, so executors need NumPy but no copy of this package.
 cloudpickle.register_pickle_by_value(solver)
@@ -76,6 +78,11 @@ def per_feature(models: DataFrame, features: Sequence[str], **arrays: str) -> Da
     return project(models, "*", f"inline({array(entries)})")
 
 
+def rank_by_importance(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number each model's features from the greatest `importance` down; ties at six decimals go by name."""
+    return rank_rows(features, keys, f"{round_half_even('importance', 6)} DESC, feature", "importance_rank")
+
+
 def with_significance(coefficients: DataFrame, freedom: str) -> DataFrame:
     """Add `t_value` and its two-sided `p_value` to rows of `coefficient` and `std_error`; null for an error of 0."""
 

@@ -63,13 +63,9 @@ def day_detail(integrated: DataFrame, readings: DataFrame) -> DataFrame:
         high_readings=f"count_if(glucose > {RANGE_HIGH})",
         low_readings=f"count_if(glucose < {GREEN_ZONE})",
     )
-    return project(
-        _with_sleep_interval(labelled).join(zones, list(PERSON_DAY), "left"),
-        *PERSON_DAY,
-        *("day_rank", "mean_glucose", "status", "label"),
-        *("readings", "peak_glucose", "high_readings", "low_readings"),
-        *("sleep_start", "sleep_end", "sleep_mid", "sleep_text"),
-    )
+    detailed = _with_sleep_interval(labelled).join(zones, list(PERSON_DAY), "left")
+    listing, night = ("day_rank", "mean_glucose", "status", "label"), ("sleep_start", "sleep_end", "sleep_mid")
+    return project(detailed, *PERSON_DAY, *listing, *zones.drop(*PERSON_DAY).columns, *night, "sleep_text")
 
 
 def day_glucose_curve(readings: DataFrame, sleep_recovery: DataFrame) -> DataFrame:

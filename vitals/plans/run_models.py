@@ -9,7 +9,14 @@ from vitals.functions.sql import array, literal
 from vitals.functions.times import day_of, parse_local_time
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
-from vitals.operators.regression import fit_linear, linear_shap, per_feature, prediction, with_significance
+from vitals.operators.regression import (
+    fit_linear,
+    linear_shap,
+    per_feature,
+    prediction,
+    rank_by_importance,
+    with_significance,
+)
 from vitals.operators.rows import dedup_latest, ordered_split, rank_rows, salted_join
 from vitals.plans.stress_models import LARGE_ERROR
 from vitals.plans.training import RUN_TYPES
@@ -18,8 +25,8 @@ FEATURES = ("distance", "elevation_gain", "average_speed", "max_speed", "calorie
 TRAIN_SHARE = Fraction(4, 5)
 
 _RUN = ("user_id", "activity_id")
-_IS_LARGE = f"abs(residual) > {literal(LARGE_ERROR)} * tss"
-_TRAIN_SQUARES = "sum(residual * residual) FILTER (WHERE split = 'train')"
+_IS_LARGE = f"abs_error > {literal(LARGE_ERROR)} * tss"
+_TRAIN_SQUARES = "sum(abs_error * abs_error) FILTER (WHERE split = 'train')"
 
 
 def single_run_days(workouts: DataFrame, workout_log: DataFrame) -> DataFrame:
@@ -57,9 +64,9 @@ def fit_holdout(runs: DataFrame) -> DataFrame:
 
 
 def _predict(runs: DataFrame, models: DataFrame) -> DataFrame:
-    """All runs of the runners with a model. The residual is null for an incomplete run."""
+    """All runs of the runners with a model. The error is null for an incomplete run."""
     predicted = derive(salted_join(runs, models, PERSON, "activity_id"), predicted_tss=prediction(FEATURES))
-    return derive(predicted, residual="tss - predicted_tss")
+    return derive(predicted, abs_error="abs(tss - predicted_tss)")
 
 
 def holdout_metrics(runs: DataFrame, models: DataFrame) -> DataFrame:
@@ -71,16 +78,21 @@ def holdout_metrics(runs: DataFrame, models: DataFrame) -> DataFrame:
         n_train="count_if(split = 'train')",
         n_test="count_if(split = 'test')",
         train_r2=f"1 - try_divide({_TRAIN_SQUARES}, sum(tss * tss) FILTER (WHERE split = 'train'))",
-        test_mse="avg(residual * residual) FILTER (WHERE split = 'test')",
+        test_mse="avg(abs_error * abs_error) FILTER (WHERE split = 'test')",
         large_errors=f"count_if({_IS_LARGE})",
         large_error_pct=f"100 * count_if({_IS_LARGE}) / count(*)",
     )
 
 
-def large_errors(runs: DataFrame, models: DataFrame) -> DataFrame:
-    """The runs that their model misses by more than a tenth."""
-    missed = _predict(runs, models).where(_IS_LARGE)
-    return project(missed, *_RUN, "date", "split", "tss", "predicted_tss", abs_error="abs(residual)")
+def predictions(runs: DataFrame, models: DataFrame) -> DataFrame:
+    """Every complete run of the runners with a model, with its predicted score and the absolute error."""
+    complete = _predict(runs.where("split IS NOT NULL"), models)
+    return project(complete, *_RUN, "date", "split", "tss", "predicted_tss", "abs_error")
+
+
+def large_errors(predicted_runs: DataFrame) -> DataFrame:
+    """The rows of `predictions` that miss by more than a tenth."""
+    return predicted_runs.where(_IS_LARGE)
 
 
 def coefficient_table(runs: DataFrame, models: DataFrame) -> DataFrame:
@@ -110,3 +122,9 @@ def attributions(runs: DataFrame, models: DataFrame) -> DataFrame:
     )
     terms = per_feature(explained, FEATURES, feature_value="inputs", attribution="shares")
     return project(terms, *_RUN, "feature", "feature_value", "attribution", "base_value")
+
+
+def feature_importance(attributed_runs: DataFrame) -> DataFrame:
+    """Each runner's features, ranked by their mean absolute share in the rows of `attributions`."""
+    sizes = summarise(attributed_runs, [*PERSON, "feature"], importance="avg(abs(attribution))")
+    return rank_by_importance(sizes, PERSON)

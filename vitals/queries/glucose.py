@@ -61,10 +61,15 @@ def meal_response_model(spark: SparkSession, data_dir: str, period: Period = DEF
     return meals.nutrient_effects(meals.fit_meal_response(meal_response(spark, data_dir, period)))
 
 
+def meal_predictions(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every meal's peak beside the one that the person's model predicts from its nutrients."""
+    responses = materialize(meal_response(spark, data_dir, period), "meal-responses")
+    return meals.predict_peaks(responses, meals.fit_meal_response(responses))
+
+
 def meal_top_residuals(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each person's five meals whose peak their nutrients explain least."""
-    responses = materialize(meal_response(spark, data_dir, period), "meal-responses")
-    return meals.top_residuals(responses, meals.fit_meal_response(responses))
+    return meals.top_residuals(meal_predictions(spark, data_dir, period))
 
 
 def nutrient_peak_correlation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -35,10 +35,15 @@ def stress_model_by_category(spark: SparkSession, data_dir: str, period: Period
     return stress_models.describe_models(stress_models.fit_by_athlete(stress_model_features(spark, data_dir, period)))
 
 
+def stress_model_attributions(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every labelled day's score under the athlete's own formula, explained by the contribution of each feature."""
+    days = materialize(stress_model_features(spark, data_dir, period), "labelled-days")
+    return stress_models.attributions(days, stress_models.fit_by_athlete(days))
+
+
 def stress_feature_importance(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The features of every athlete's formula, ranked by their mean absolute attribution."""
-    days = materialize(stress_model_features(spark, data_dir, period), "labelled-days")
-    return stress_models.feature_importance(days, stress_models.fit_by_athlete(days))
+    return stress_models.feature_importance(stress_model_attributions(spark, data_dir, period))
 
 
 def stress_model_pooled(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -84,9 +89,19 @@ def run_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models.attributions(*_runs_and_models(spark, data_dir))
 
 
+def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of every runner's model, ranked by their mean absolute attribution."""
+    return run_models.feature_importance(run_model_attributions(spark, data_dir))
+
+
+def run_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's score beside the one that the runner's model predicts."""
+    return run_models.predictions(*_runs_and_models(spark, data_dir))
+
+
 def run_model_large_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose score the runner's model misses by more than a tenth."""
-    return run_models.large_errors(*_runs_and_models(spark, data_dir))
+    return run_models.large_errors(run_model_predictions(spark, data_dir))
 
 
 def habit_effects(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

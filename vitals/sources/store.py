@@ -118,30 +118,33 @@ class Store:
     def ledger(self, name: str) -> Ledger:
         return Ledger(self.spark, f"{self.root}/{name}")
 
-    def _version(self, table: Table) -> dict:
-        return self.ledger(table.name).latest() or {"number": 0, "tag": None, "folders": []}
+    def _version(self, name: str) -> dict:
+        return self.ledger(name).latest() or {"number": 0, "tag": None, "folders": []}
 
     def has(self, table: Table, tag: str) -> bool:
         """Whether the table's last write carried this tag."""
-        return self._version(table)["tag"] == tag
+        return self._version(table.name)["tag"] == tag
 
     def partitions(self, table: Table, least_folders: int = 1) -> set[int]:
         """The partitions that hold data, or those whose data is spread over at least that many folders."""
-        counts = Counter(map(_partition, self._version(table)["folders"]))
+        counts = Counter(map(_partition, self._version(table.name)["folders"]))
         return {partition for partition, folders in counts.items() if folders >= least_folders}
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's current files."""
         return [
             f"{self.root}/{table.name}/{folder}"
-            for folder in self._version(table)["folders"]
+            for folder in self._version(table.name)["folders"]
             if partitions is None or _partition(folder) in partitions
         ]
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders of earlier versions and of failed writes. They can go once no job is using the table."""
-        current = set(self._version(table)["folders"])
-        return [path for path in self.ledger(table.name).glob(f"*/{_PART}=*") if _relative(path) not in current]
+    def unused_folders(self) -> list[str]:
+        """All tables' folders of earlier versions and of failed writes. They can go once no job uses the store."""
+        unused = []
+        for name in sorted({path.split("/")[-2] for path in Ledger(self.spark, self.root).glob("*/[0-9]*.json")}):
+            current = set(self._version(name)["folders"])
+            unused += [path for path in self.ledger(name).glob(f"*/{_PART}=*") if _relative(path) not in current]
+        return unused
 
     def read_stored(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, with its bookkeeping columns."""
@@ -159,7 +162,7 @@ class Store:
         self, table: Table, rows: DataFrame, *, replacing: Collection[int] | None = None, tag: str | None = None
     ) -> None:
         """Add rows and, in the same step, drop the partitions in `replacing`: by default, the whole table."""
-        version = self._version(table)
+        version = self._version(table.name)
         if tag is not None and version["tag"] == tag:
             return
         require_columns(rows, table.stored_columns, f"table {table.name}")
