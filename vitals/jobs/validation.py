@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from vitals.operators.columns import summarise
 from vitals.operators.rows import union_by_name
 from vitals.plans import quality
-from vitals.session import cached
 from vitals.sources.feeds import Feeds
 from vitals.sources.landing import broken_documents, intact_documents
 from vitals.sources.schemas import typed
@@ -47,10 +46,9 @@ def report_findings(store: Store, load: DataFrame) -> None:
 
 
 def report_verdicts(store: Store, load: DataFrame) -> None:
-    """Report the findings on a training load table, and store whether each athlete passed."""
-    with cached(load):
-        report_findings(store, load)
-        store.write(LOAD_VERDICTS, quality.load_verdicts(load, store.read(LOAD_FINDINGS)))
+    """Report the findings on a stored training load table, and store whether each athlete passed."""
+    report_findings(store, load)
+    store.write(LOAD_VERDICTS, quality.load_verdicts(load, store.read(LOAD_FINDINGS)))
     logger.info("The verdict per athlete is in %s", ", ".join(store.folders(LOAD_VERDICTS)))
 
 

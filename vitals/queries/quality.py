@@ -7,6 +7,7 @@ from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import quality
 from vitals.plans.cleaning import Cleaned
 from vitals.queries.inputs import read_table
+from vitals.session import materialize
 from vitals.sources import tables
 from vitals.sources.feeds import parquet_feeds
 from vitals.sources.store import Store
@@ -14,7 +15,7 @@ from vitals.sources.store import Store
 
 def _validated(spark: SparkSession, data_dir: str, period: Period) -> Store:
     store = Store.new(spark)
-    validation.report_verdicts(store, read_table(spark, data_dir, period, tables.TRAINING_LOAD))
+    validation.report_verdicts(store, materialize(read_table(spark, data_dir, period, tables.TRAINING_LOAD), "load"))
     return store
 
 

@@ -49,10 +49,11 @@ LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects", partit
 LIVE_GLUCOSE_DAYS = Table(
     "live_glucose_days",
     {**DAY_COLUMNS, "readings": "BIGINT", **typed("DOUBLE", "mean_glucose std_glucose max_glucose")},
+    clustered=True,
 )
 
 # How many of a person's readings were not on time, by the day on which they landed.
-LIVE_OFF_TIME_READINGS = Table("live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"})
+LIVE_OFF_TIME_READINGS = Table("live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"}, clustered=True)
 
 LIVE_GLUCOSE_SPIKES = Table(
     "live_glucose_spikes",

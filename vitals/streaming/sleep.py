@@ -12,15 +12,19 @@ from vitals.period import Period
 from vitals.plans.sleep import SLEEP, main_sleep_per_day, recovery_versions, sleep_versions
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
-from vitals.sources.store import Store
+from vitals.sources.store import Store, Table
 from vitals.sources.tables import SLEEP_RECOVERY
 from vitals.streaming.sink import start
 
 LIVE_SLEEP_RECOVERY = replace(SLEEP_RECOVERY, name="live_sleep_recovery", bookkeeping={})
 
 # Every current main sleep, so that another can take the place of one that is withdrawn.
-LIVE_MAIN_SLEEPS = replace(
-    SLEEP_RECOVERY, name="live_main_sleeps", key=("user_id", "date", "sleep_id"), bookkeeping={"seq": "BIGINT"}
+LIVE_MAIN_SLEEPS = Table(
+    "live_main_sleeps",
+    SLEEP_RECOVERY.columns,
+    key=("user_id", "date", "sleep_id"),
+    bookkeeping={"seq": "BIGINT"},
+    clustered=True,
 )
 
 
