@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.records import reading, recovery, sleep, timed_meal, workout
+from tests.records import reading, recovery, sleep, timed_meal, watch_day, workout
 from tests.support import assert_matches_sql, at, day, feeds_of, values, write_feed
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans.cleaning import Cleaned
@@ -84,6 +84,24 @@ def test_three_batches_and_a_crash_give_the_defined_result(spark, store, data_di
     assert_matches_sql(store.read(table), data_dir, standalone(f"FROM {name}"))
 
 
+def test_a_running_job_picks_up_new_files_and_keeps_the_highest_seq(spark, store, tmp_path):
+    def land(seq: int, stress: float) -> None:
+        # Spark skips names that start with a dot, so it never sees the file half written.
+        hidden = tmp_path / "watch_days.parquet" / f".{seq}"
+        write_feed(hidden, "watch_days", [watch_day("05-01", stress, seq=seq)])
+        hidden.rename(hidden.with_name(f"{seq}.parquet"))
+
+    land(1, 10.0)
+    running = watch.keep_watch_days(streamed_feeds(spark, str(tmp_path)), store, DEFAULT_PERIOD, every="1 second")
+    try:
+        for seq, stress in [(3, 30.0), (2, 20.0)]:
+            land(seq, stress)
+            running.processAllAvailable()
+            assert values(store.read(watch.LIVE_WATCH_DAYS), "seq", "average_stress_level") == [(3, 30.0)]
+    finally:
+        running.stop()
+
+
 def test_load_is_extended_to_a_later_today_and_ignores_late_workouts(spark, store, deliver):
     earlier, later = Period(day("05-30")), Period(day("06-05"))
     dates = {1: "05-28", 2: "05-28", 3: "06-01"}
