@@ -55,17 +55,15 @@ def day_detail(integrated: DataFrame, readings: DataFrame) -> DataFrame:
     days = rank_rows(integrated.where("mean_glucose IS NOT NULL"), PERSON, "date DESC", "day_rank")
     graded = derive(days, status=status_band("mean_glucose", INDICATORS["mean_glucose"].level))
     labelled = derive(graded, label=f"concat(date, ': ', {fixed('mean_glucose', 1)}, ' ', status)")
-    zones = summarise(
-        readings,
-        PERSON_DAY,
-        readings="count(*)",
-        peak_glucose="max(glucose)",
-        high_readings=f"count_if(glucose > {RANGE_HIGH})",
-        low_readings=f"count_if(glucose < {GREEN_ZONE})",
-    )
-    detailed = _with_sleep_interval(labelled).join(zones, list(PERSON_DAY), "left")
-    listing, night = ("day_rank", "mean_glucose", "status", "label"), ("sleep_start", "sleep_end", "sleep_mid")
-    return project(detailed, *PERSON_DAY, *listing, *zones.drop(*PERSON_DAY).columns, *night, "sleep_text")
+    zones = {
+        "readings": "count(*)",
+        "peak_glucose": "max(glucose)",
+        "high_readings": f"count_if(glucose > {RANGE_HIGH})",
+        "low_readings": f"count_if(glucose < {GREEN_ZONE})",
+    }
+    detailed = _with_sleep_interval(labelled).join(summarise(readings, PERSON_DAY, **zones), list(PERSON_DAY), "left")
+    night = ("sleep_start", "sleep_end", "sleep_mid", "sleep_text")
+    return project(detailed, *PERSON_DAY, "day_rank", "mean_glucose", "status", "label", *zones, *night)
 
 
 def day_glucose_curve(readings: DataFrame, sleep_recovery: DataFrame) -> DataFrame:
