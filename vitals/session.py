@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these settings; they only make the jobs faster or leaner.
 RECOMMENDED_SETTINGS = {
@@ -48,15 +50,48 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """A new folder of intermediate tables, which is removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, until the block ends. The shuffle files that led to the table are released at once."""
+        with setting(self._spark, _RELEASE_SHUFFLES, "true"):
+            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
