@@ -29,6 +29,7 @@ def remove_similar_lines(
     block_chars: int = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
+    spans_column: str = "removed",
 ) -> DataFrame:
     """Keep one line of every group of equal or similar lines: that of the lowest id, then position.
 
@@ -59,7 +60,7 @@ def remove_similar_lines(
         )
         components = bucket_components(members, verify, scratch, block_chars, _SIGNED_BYTES, texts.drop("chars"))
         survivors = materialize(_earliest_per_component(firsts, components), "surviving-lines")
-    return units.keep_only(docs, survivors)
+    return units.keep_only(docs, survivors, spans_column)
 
 
 def _shared_bands(lines: DataFrame, banding: Banding, shards: int) -> DataFrame:

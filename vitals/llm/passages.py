@@ -18,6 +18,7 @@ def remove_repeated_passages(
     rank: Column | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    spans_column: str = "removed",
 ) -> DataFrame:
     """Keep only the first occurrence of every line, or of every paragraph with `separator=PARAGRAPH`.
 
@@ -32,4 +33,4 @@ def remove_repeated_passages(
     Only digests are grouped. The texts move once, to meet the list of their own surviving positions.
     """
     units = Units(separator, min_chars, id_column, text_column)
-    return units.keep_only(docs, first_occurrences(units.explode(docs, normalised, rank)))
+    return units.keep_only(docs, first_occurrences(units.explode(docs, normalised, rank)), spans_column)

@@ -1,19 +1,32 @@
 """The text operators with their production settings, over a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm import fuzzy_lines, mixing, passages, quality, simhash
+from vitals.llm import fuzzy_lines, mixing, passages, quality, sentence_pieces, simhash, token_files, toxicity, warc
 from vitals.llm.frames import word_count
-from vitals.session import materialize
+from vitals.session import materialize, new_folder
 
 SOURCE_WEIGHTS = mixing.cycling_weights((1, 2, 3))
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that `TOKENIZER_DIR` names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Pass the folder that holds {name}, or name it in the environment variable TOKENIZER_DIR.")
+    return os.path.join(folder, name)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -50,3 +63,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.assign_copies(sized, mixing.plan_mix(sized, F.col("size"), SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return sentence_pieces.encode_pieces(_texts(spark, data_dir), model).drop("text")
+
+
+def packed_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as bit-packed token files, and give each document's place and checksum as read from them."""
+    folder = new_folder(spark, "tokens")
+    token_files.write_token_files(_texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    documents = token_files.read_token_files(spark, folder)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, and describe its record as read from the archives."""
+    folder = new_folder(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four folds; the fifth is marked `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    docs = _texts(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -15,7 +15,7 @@ LINE = "\n"
 PARAGRAPH = r"\n(?:[ \t\r\n]*\n)"
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_REWRITTEN = "struct<text: string, removed: array<struct<start: int, end: int>>>"
+_REWRITTEN = "struct<text: string, spans: array<struct<start: int, end: int>>>"
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,10 @@ class Units:
         )
         return units.where(F.col("unit").isNotNull()).select("unit", F.struct(*order, "position").alias("place"))
 
-    def keep_only(self, docs: DataFrame, survivors: DataFrame) -> DataFrame:
+    def keep_only(self, docs: DataFrame, survivors: DataFrame, spans_column: str) -> DataFrame:
         """Remove every unit that is long enough and whose `place` is not among the survivors.
 
-        The text column is rewritten, and `removed` lists what was cut as spans of the original text's characters.
+        The text column is rewritten, and `spans_column` lists what was cut as spans of the original text.
         """
         key, kept = spare_name(), spare_name()
         positions = survivors.groupBy(F.col("place.document").alias(key)).agg(
@@ -66,11 +66,11 @@ class Units:
                 for rows in text_slices(texts, SLICE_BYTES):
                     left, spans = zip(*map(self._cut, texts[rows].to_pylist(), staying[rows].to_pylist()), strict=True)
                     columns = [pa.array(left, pa.string()), pa.array(spans, _SPANS)]
-                    yield pa.StructArray.from_arrays(columns, ["text", "removed"])
+                    yield pa.StructArray.from_arrays(columns, ["text", "spans"])
 
         rewritten = F.arrow_udf(rewrite, _REWRITTEN).asNondeterministic()(F.make_valid_utf8(self.text_column), kept)
         joined = docs.withColumn(key, self.document).join(positions, key, "left")
-        result = with_derived(joined, rewritten, lambda new: {self.text_column: new["text"], "removed": new["removed"]})
+        result = with_derived(joined, rewritten, lambda new: {self.text_column: new["text"], spans_column: new["spans"]})
         return result.drop(key, kept)
 
     def _cut(self, text: str | None, survivors: list[int] | None) -> tuple[str | None, list[tuple[int, int]]]:
