@@ -36,7 +36,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of the sample feeds."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture

@@ -12,6 +12,7 @@ FROM_THE_STORE = (
     *("period_comparison", "scorecard_digest", "overview_weekly", "overview_sparklines", "target_status"),
     *("preset_range_summary", "trend_series", "day_detail", "day_glucose_curve", "dashboard_sheet_export"),
     *("habit_effects", "driver_correlations", "column_completeness", "load_verdicts"),
+    *("bedtime_sleep_effects", "date_range_report", "future_dated_rows"),
 )
 
 
@@ -21,6 +22,13 @@ def test_query_matches_its_definition(spark, data_dir, refreshed_store, name):
     assert_matches_sql(QUERIES[name](spark, source), data_dir, standalone(DEFINITIONS[name]))
 
 
+@pytest.mark.parametrize(
+    "name", ["high_water_marks", "missing_days", "source_coverage", "glucose_day_targets", "key_indicator_board"]
+)
+def test_a_store_gives_the_same_report_as_the_raw_feeds(spark, data_dir, refreshed_store, name):
+    assert_matches_sql(QUERIES[name](spark, refreshed_store.root), data_dir, standalone(DEFINITIONS[name]))
+
+
 @pytest.mark.parametrize("table", tables.CLEANED + tables.PUBLISHED, ids=lambda table: table.name)
 def test_a_refreshed_store_holds_the_defined_tables(data_dir, refreshed_store, table):
     assert_matches_sql(refreshed_store.read(table), data_dir, standalone(DEFINITIONS[table.name]))

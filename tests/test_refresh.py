@@ -1,6 +1,7 @@
 """Successive refreshes of one store: each table's rule, failures and restarts."""
 
 import logging
+from functools import partial
 
 import pytest
 
@@ -10,8 +11,9 @@ from vitals.jobs.landing import refresh_from_landing
 from vitals.jobs.refresh import RESUME_LOAD, STALE_EXPORTS, STEPS, Step, describe_run, last_run, refresh
 from vitals.jobs.validation import BROKEN_DOCUMENTS, LOAD_FINDINGS
 from vitals.period import Period
-from vitals.plans import training
+from vitals.plans import glucose, training
 from vitals.sources import tables
+from vitals.sources.store import partition_of
 
 FIRST_NIGHT, SECOND_NIGHT = Period(day("05-20")), Period(day("06-02"))
 
@@ -34,6 +36,75 @@ def test_a_withdrawn_sleep_disappears_only_inside_the_look_back(store):
     assert stored == [("05-12", 1), ("05-20", 2), ("new", 2)]
 
 
+def written_by(store, table, change):
+    """The people and dates of the rows in the files that a change wrote."""
+    before = set(store.folders(table))
+    change()
+    return values(store.read_folders(table, sorted(set(store.folders(table)) - before)), "user_id", "date")
+
+
+def test_closed_rows_are_not_rewritten_though_people_left_in_every_month(store):
+    months = {3: 3, 4: 4, 5: 5, 6: 5}
+    workouts = [
+        workout(f"0{month}-{date}", user_id=user_id)
+        for user_id, last_month in months.items()
+        for month in range(3, last_month + 1)
+        for date in (16, 30)
+    ]
+    run(store, Period(day("05-30")), "activities", workouts=workouts)
+    workouts.append(workout("06-20", user_id=6))
+    last_days = [(3, day("03-30")), (4, day("04-30")), (5, day("05-30"))]
+    for today, closing in (("06-20", [(6, day("05-30"))]), ("06-21", [])):
+        night = partial(run, store, Period(day(today)), "activities", workouts=workouts)
+        assert written_by(store, tables.ACTIVITIES, night) == [*last_days, *closing, (6, day("06-20"))]
+    assert store.read(tables.ACTIVITIES).count() == len(workouts)
+
+
+def test_a_cut_that_moves_backwards_reopens_only_the_month_that_it_reaches(store):
+    nights = [sleep(date, date) for date in ("03-20", "04-01", "04-20", "05-20")]
+    run(store, FIRST_NIGHT, "sleep_recovery", sleeps=nights)
+    nights += [sleep("05-20", "05-20", nap=True), sleep("04-20", "04-20", hours=5), sleep("04-01", "04-01", hours=5)]
+    run(store, SECOND_NIGHT, "sleep_recovery", sleeps=nights)
+    assert values(store.read(tables.SLEEP_RECOVERY), "sleep_duration") == [(8.0,)] * 3
+    third_night = partial(run, store, Period(day("06-03")), "sleep_recovery", sleeps=nights)
+    assert written_by(store, tables.SLEEP_RECOVERY, third_night) == [(1, day("04-01")), (1, day("04-20"))]
+    stored = values(store.read_stored(tables.SLEEP_RECOVERY), "sleep_id", "sleep_duration", "loaded_run")
+    assert stored == [("03-20", 8.0, 1), ("04-01", 8.0, 1), ("04-20", 5.0, 3)]
+
+
+def test_glucose_days_are_extended_from_the_months_that_the_cuts_and_new_people_need(store, monkeypatch):
+    def feeds(*days):
+        return {
+            "sleeps": [sleep(date, date, user_id=user_id) for user_id, date in days],
+            "glucose_export": [
+                reading(f"{date} 09:00", 100.0, user_id=user_id, landed_at=at("06-02")) for user_id, date in days
+            ],
+        }
+
+    def recording(readings, wake_times):
+        opened.update(partition_of(path.rpartition("/")[0]) for path in readings.inputFiles())
+        return glucose_daily(readings, wake_times)
+
+    days = [(1, "03-25"), (1, "04-10"), (1, "05-20")]
+    run(store, FIRST_NIGHT, "glucose_readings", "glucose_daily", **feeds(*days))
+    opened, glucose_daily = set(), glucose.glucose_daily
+    monkeypatch.setattr(glucose, "glucose_daily", recording)
+    run(store, SECOND_NIGHT, "glucose_readings", "glucose_daily", **feeds(*days, (1, "06-01"), (2, "03-30")))
+    assert opened == {202403, 202405, 202406}
+    assert store.read(tables.GLUCOSE_DAILY).count() == 5
+
+
+def test_the_load_runs_on_from_the_stored_workouts_when_their_feed_fails(store):
+    def unreadable(_):
+        raise OSError("made to fail")
+
+    run(store, FIRST_NIGHT, "activities", "training_load", workouts=[workout("05-20")])
+    report = refresh(unreadable, store, SECOND_NIGHT, [STEPS["activities"], STEPS["training_load"]])
+    assert (list(report.failed), report.refreshed) == (["activities"], ("training_load",))
+    assert values(store.read(tables.ACTIVITIES), "date") == [(day("05-20"),)]
+    assert values(store.read(tables.TRAINING_LOAD), "date")[-1] == (SECOND_NIGHT.today,)
+
+
 def test_vo2max_is_carried_across_the_cut(store):
     days, workouts = [watch_day("04-01", vo2max=50.0), watch_day("05-20", vo2max=44.0)], [
         workout("04-01", distance=1.0)
@@ -43,6 +114,9 @@ def test_vo2max_is_carried_across_the_cut(store):
     run(store, SECOND_NIGHT, "wellness_daily", watch_days=days + later, workouts=workouts)
     stored = values(store.read_stored(tables.WELLNESS_DAILY), "date", "vo2max", "loaded_run")
     assert stored == [(day("04-01"), 50.0, 1), (day("05-20"), 50.0, 2), (day("06-01"), 50.0, 2)]
+    later.append(watch_day("06-20"))
+    run(store, Period(day("06-20")), "wellness_daily", watch_days=days + later, workouts=workouts)
+    assert values(store.read(tables.WELLNESS_DAILY), "vo2max") == [(50.0,)] * 4
 
 
 def test_a_stale_glucose_export_deletes_nothing_and_is_reported(store):
@@ -125,6 +199,7 @@ def test_a_landing_folder_may_lack_feeds_and_hold_broken_lines(store, tmp_path):
         (tmp_path / "landing" / name).parent.mkdir(parents=True)
         (tmp_path / "landing" / name).write_text(text)
     report = refresh_from_landing(str(tmp_path / "landing"), feeds_of(store.spark)("profiles"), store, FIRST_NIGHT)
-    assert set(report.refreshed) == {"body_daily", "journal_daily", "integrated_daily", "dashboard_daily"}
+    derived = {"training_load", "integrated_daily", "dashboard_daily"}
+    assert set(report.refreshed) == {"body_daily", "journal_daily", *derived}
     assert values(store.read(tables.DASHBOARD_DAILY), "date", "weight", "stretch") == [(day("05-01"), 70.0, "Yes")]
     assert values(store.read(BROKEN_DOCUMENTS), "feed", "raw") == [("body_series", document[:30])]

@@ -8,6 +8,7 @@ from tests.records import reading, timed_meal
 from tests.support import at, day, feeds_of, table_rows, values
 from vitals.period import DEFAULT_PERIOD
 from vitals.plans import commentary, drivers, glucose, meals, overview, quality, recovery_model, scorecard
+from vitals.queries.catalog import QUERIES
 from vitals.sources.tables import INTEGRATED_DAILY, TRAINING_LOAD
 
 
@@ -45,9 +46,19 @@ def test_the_digest_has_nine_lines(graded):
 
 
 def test_rules_comment_on_the_traffic_lights(graded):
-    written = commentary.rule_commentary(graded).first()
-    assert written.author == "rules"
-    assert written.commentary.startswith("Needs attention: Weight. Worth watching: CTL, TSB. No recent data: ATL, ")
+    written = commentary.scorecard_findings(graded).first()
+    assert written.findings.startswith("Needs attention: Weight. Worth watching: CTL, TSB. No recent data: ATL, ")
+
+
+def test_everyone_with_a_red_light_is_told_so(spark, refreshed_store):
+    in_red = QUERIES["scorecard"](spark, refreshed_store.root).where("status = 'red'").select("user_id").distinct()
+    told = QUERIES["scorecard_findings"](spark, refreshed_store.root).where("findings LIKE 'Needs attention: %'")
+    assert values(told, "user_id") == values(in_red) != []
+
+
+def test_commentary_without_a_model_is_an_error(spark, data_dir):
+    with pytest.raises(ValueError, match="needs a language model"):
+        QUERIES["scorecard_commentary"](spark, data_dir)
 
 
 def test_a_model_gets_each_digest_in_its_prompt(graded):
@@ -55,7 +66,7 @@ def test_a_model_gets_each_digest_in_its_prompt(graded):
     written = commentary.model_commentary(
         graded, lambda: lambda prompts: [prompt.upper() for prompt in prompts]
     ).first()
-    assert (written.author, written.commentary) == ("model", (commentary.PROMPT % written.digest).upper())
+    assert written.commentary == (commentary.PROMPT % written.digest).upper()
 
 
 def test_a_card_moves_beyond_two_percent_and_from_nine_rows_on(spark):

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether they hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from vitals.operators.incremental import lookback_cuts, lookback_refresh
 from vitals.operators.rows import dedup_latest
+from vitals.period import DEFAULT_PERIOD
+from vitals.plans.cleaning import Cleaned
 from vitals.queries.catalog import QUERIES
+from vitals.session import setting
 from vitals.sources.feeds import parquet_feeds
 from vitals.sources.tables import ACTIVITIES
 
@@ -30,7 +34,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_plan_pairs_all_rows_or_funnels_them_into_one_task(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan) == []
+    assert re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython|ShuffledHashJoin", plan) == []
 
 
 @pytest.mark.parametrize("name", ["scorecard_digest", "overview_weekly", "preset_range_summary", "driver_correlations"])
@@ -69,3 +73,24 @@ def test_versions_are_cut_down_before_the_shuffle(spark, data_dir, plan_of):
 def test_a_first_load_pays_nothing_for_the_look_back(store, refreshed_store, plan_of):
     empty, fresh = store.read(ACTIVITIES), refreshed_store.read(ACTIVITIES)
     assert re.findall("Join|Union|Exchange", plan_of(lookback_refresh(empty, fresh, lookback_cuts(empty, 7)))) == []
+
+
+def test_the_dashboard_picks_the_versions_of_sleeps_and_of_workouts_once(spark, data_dir, plan_of):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = plan_of(Cleaned.of(spark, data_dir, DEFAULT_PERIOD).dashboard_daily, "formatted")
+    scans = Counter(re.findall(r"(\w+)\.parquet\]", plan))
+    assert {feed: count for feed, count in scans.items() if count > 1} == {"profiles": 2}
+    assert len(scans) == 10
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"),
+    [
+        ("glucose_forward_peak", "glucose_export"),
+        ("meal_glucose_timeline", "glucose_export"),
+        ("day_detail", "glucose_export"),
+        ("frequent_foods_approx", "food_diaries"),
+    ],
+)
+def test_a_feed_that_is_needed_twice_is_not_scanned_again(spark, data_dir, plan_of, name, feed):
+    assert f"{feed}.parquet" not in plan_of(QUERIES[name](spark, data_dir), "formatted")

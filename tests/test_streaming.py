@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their rows are split and wherever they are stopped."""
 
 import os
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -62,18 +63,19 @@ def deliver(store, tmp_path):
     return land_and_run
 
 
+def land_in_three_files(rows, folder: Path) -> None:
+    folder.mkdir()
+    for number, positions in enumerate(np.array_split(np.arange(len(rows)), 3), 1):
+        pq.write_table(rows.take(positions), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (number, number))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_three_batches_and_a_crash_give_the_defined_result(spark, store, data_dir, tmp_path, name):
     job, table, feeds = JOBS[name]
     for feed in feeds:
-        rows = pq.read_table(Path(data_dir) / f"{feed}.parquet").sort_by("landed_at")
-        has_watermark = job is glucose.keep_daily_glucose
-        order = np.arange(len(rows)) if has_watermark else np.random.default_rng(5).permutation(len(rows))
-        (tmp_path / f"{feed}.parquet").mkdir()
-        for number, positions in enumerate(np.array_split(order, 3), 1):
-            path = tmp_path / f"{feed}.parquet" / f"{number}.parquet"
-            pq.write_table(rows.take(positions), path)
-            os.utime(path, (number, number))
+        rows = pq.read_table(Path(data_dir) / f"{feed}.parquet")
+        land_in_three_files(rows.take(np.random.default_rng(5).permutation(len(rows))), tmp_path / f"{feed}.parquet")
 
     landing = streamed_feeds(spark, str(tmp_path), files_per_batch=1)
     with pytest.raises(StreamingQueryException, match="made to fail"):
@@ -84,6 +86,52 @@ def test_three_batches_and_a_crash_give_the_defined_result(spark, store, data_di
     assert_matches_sql(store.read(table), data_dir, standalone(f"FROM {name}"))
 
 
+def test_files_split_by_person_lose_no_reading_and_no_off_time_count(spark, store, data_dir, tmp_path):
+    export = pq.read_table(Path(data_dir) / "glucose_export.parquet")
+    land_in_three_files(export.sort_by("user_id"), tmp_path / "glucose_export.parquet")
+    landing = streamed_feeds(spark, str(tmp_path), files_per_batch=1)
+    crashing = CrashingStore(store, glucose.LIVE_OFF_TIME_READINGS)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        glucose.keep_daily_glucose(landing, crashing, DEFAULT_PERIOD).awaitTermination()
+    glucose.keep_daily_glucose(landing, store, DEFAULT_PERIOD).awaitTermination()
+    assert_matches_sql(store.read(glucose.LIVE_GLUCOSE_DAYS), data_dir, standalone("FROM stream_daily_glucose"))
+    off_time = """
+        SELECT user_id, landed_at::DATE AS date, count(*) AS readings FROM glucose_export
+        WHERE seq IN (SELECT seq FROM glucose_readings EXCEPT SELECT seq FROM on_time_readings) GROUP BY ALL
+    """
+    assert_matches_sql(store.read(glucose.LIVE_OFF_TIME_READINGS), data_dir, standalone(off_time))
+
+
+# For each job, one record of its first feed for a day.
+RECORDS = {
+    "stream_watch_upsert": watch_day,
+    "stream_training_load": workout,
+    "stream_glucose_ingest": partial(reading, glucose=150.0),
+    "stream_daily_glucose": partial(reading, glucose=150.0),
+    "stream_glucose_spikes": partial(reading, glucose=150.0),
+}
+
+
+@pytest.mark.parametrize("name", RECORDS)
+def test_a_small_batch_opens_and_replaces_only_its_own_partitions(store, deliver, monkeypatch, name):
+    job, table, (feed,) = JOBS[name]
+
+    def records(dates, people):
+        return [RECORDS[name](date, user_id=user_id, landed_at=at(date)) for date in dates for user_id in people]
+
+    def recording(read_table, folders):
+        opened.update(folders if read_table is table else ())
+        return Store.read_folders(store, read_table, folders)
+
+    deliver(job, **{feed: records(["04-01", "05-01", "06-01", "06-29"], range(20))})
+    before, opened = set(store.folders(table)), set()
+    monkeypatch.setattr(store, "read_folders", recording)
+    deliver(job, **{feed: records(["06-29"], [7])})
+    assert len(before) >= 16
+    assert len(opened) == 1
+    assert before - set(store.folders(table)) == opened
+
+
 def test_a_running_job_picks_up_new_files_and_keeps_the_highest_seq(spark, store, tmp_path):
     def land(seq: int, stress: float) -> None:
         # Spark skips names that start with a dot, so it never sees the file half written.

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from vitals.jobs.landing import refresh_from_landing
-from vitals.jobs.refresh import refresh
+from vitals.jobs.refresh import last_run, refresh
+from vitals.jobs.reports import report_days
 from vitals.period import Period
 from vitals.queries.catalog import QUERIES
 from vitals.session import session_builder
@@ -47,10 +48,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _refreshed_store(spark: SparkSession, folder: str) -> Store:
+    store = Store(spark, folder)
+    if not last_run(store):
+        raise SystemExit(f"No refresh has run on {folder}.")
+    return store
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     query = QUERIES[options.name]
-    dates = {"period": _period(options)} if "period" in inspect.signature(query).parameters else {}
-    rows = query(spark, options.input, **dates)
+    accepted = inspect.signature(query).parameters
+    arguments = {"period": _period(options)} if "period" in accepted else {}
+    if options.store:
+        if "store" not in accepted:
+            raise SystemExit(f"{options.name} takes no store beside its input.")
+        arguments["store"] = _refreshed_store(spark, options.store)
+    rows = query(spark, options.input, **arguments)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -58,6 +71,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    report_days(_refreshed_store(spark, options.store), options.output, options.first, options.last)
+    return 0
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
     for folder in Store(spark, options.store).unused_folders():
         print(folder)
@@ -94,8 +112,16 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", parents=[common], help="run a query; reports also take a store as --input")
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("--output", help="new folder for the result as Parquet; by default, show the first rows")
+    command.add_argument("--store", help="for studies and drift audits: take the cleaned tables from this store")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("report", help="write the charts, curves and meals of a day or range from a store")
+    command.add_argument("--store", required=True, help="folder of the stored tables")
+    command.add_argument("--first", type=date.fromisoformat, help="first day; by default, no limit")
+    command.add_argument("--last", type=date.fromisoformat, help="last day; by default, no limit")
+    command.add_argument("--output", required=True, help="new folder for the report's Parquet tables")
+    command.set_defaults(run=_report)
+
     command = commands.add_parser("unused", help="list a store's superseded folders, for housekeeping")
     command.add_argument("--store", required=True, help="folder of the stored tables")
     command.set_defaults(run=_unused)

@@ -93,6 +93,12 @@ def time_of_day(time: str) -> str:
     return f"left(substring_index(CAST({time} AS STRING), ' ', -1), 8)"
 
 
+def hours_after_noon(clock: str) -> str:
+    """The hours from the preceding noon to an `HH:mm:ss` time, a scale on which midnight is no break."""
+    seconds = f"int(substr({clock}, 1, 2)) * 3600 + int(substr({clock}, 4, 2)) * 60 + int(substr({clock}, 7, 2))"
+    return f"pmod({seconds} - 12 * 3600, 24 * 3600) / 3600"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Whole seconds from start to end, cut toward zero."""
     return f"CAST(({end}) - ({start}) AS BIGINT)"
@@ -102,16 +108,6 @@ def epoch_seconds(time: str) -> str:
     return seconds_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'", time)
 
 
-def as_instant(time: str) -> str:
-    """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return f"timestamp_seconds({epoch_seconds(time)})"
-
-
-def day_of_instant(instant: str) -> str:
-    """An instant's day in UTC."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
-
-
 def interval(span: timedelta) -> str:
     return f"INTERVAL {int(span.total_seconds())} SECONDS"
 

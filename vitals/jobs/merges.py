@@ -1,29 +1,23 @@
 """Changing a stored table. Each change rewrites only the partitions it touches, and lands whole or not at all."""
 
-from collections.abc import Callable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vitals.functions.sql import literal
-from vitals.operators import incremental
-from vitals.operators.columns import project
+from vitals.functions.sql import array, literal, over
+from vitals.operators import PERSON, PERSON_DAY, incremental
+from vitals.operators.columns import derive, project, summarise
+from vitals.operators.rows import rank_rows, salted_join
 from vitals.session import cached
-from vitals.sources.store import Store, Table
+from vitals.sources.store import OPEN, Store, Table, partition_of
 
-
-def _merge(store: Store, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the partitions that the changes fall into by `merge(their stored rows, changes)`."""
-    if not store.partitions(table):
-        store.write(table, merge(store.read_stored(table), changes))
-        return
-    with cached(changes):
-        if touched := table.partitions_of(changes):
-            store.write(table, merge(store.read_stored(table, touched), changes), replacing=touched)
+# A partition that has gathered so many folders is rewritten into one.
+COMPACT_AT = 32
 
 
-def append(store: Store, table: Table, rows: DataFrame, tag: str, compact_at: int = 32) -> None:
-    """Add rows, once per tag. A partition that has gathered `compact_at` folders is rewritten into one."""
+def append(store: Store, table: Table, rows: DataFrame, tag: str, compact_at: int = COMPACT_AT) -> None:
+    """Add rows, once per tag."""
     scattered = store.partitions(table, least_folders=compact_at)
     both = store.read_stored(table, scattered).unionByName(project(rows, *table.stored_columns))
     store.write(table, both, replacing=scattered, tag=tag)
@@ -32,25 +26,103 @@ def append(store: Store, table: Table, rows: DataFrame, tag: str, compact_at: in
 def upsert(store: Store, table: Table, changes: DataFrame, order: str | None = "seq") -> None:
     """Merge rows into a table by its key, which must determine the partition. Doing it again changes nothing.
 
-    The row with the greatest `order` wins, so loads may come in any order; without one, the changes win.
+    The row with the greatest `order` wins, so loads may come in any order; without one, the changes win. New keys
+    are appended. Only a partition that already holds one of the keys is rewritten.
     """
     rows = project(changes, *table.stored_columns)
-    _merge(store, table, rows, lambda stored, new: incremental.upsert(stored, new, table.key, order))
+
+    def merge_into(partitions: set[int]) -> None:
+        merged = incremental.upsert(store.read_stored(table, partitions), rows, table.key, order)
+        store.write(table, merged, replacing=partitions)
+
+    if not store.partitions(table):
+        merge_into(set())
+        return
+    with cached(rows):
+        if touched := table.partitions_of(rows):
+            stored = store.read(table, touched)
+            known = stored.join(rows, [stored[name].eqNullSafe(rows[name]) for name in table.key], "left_semi")
+            merge_into(table.partitions_of(known) | store.partitions(table, least_folders=COMPACT_AT))
+
+
+def replace_keys(store: Store, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """Delete the rows with these keys and add the given ones, which have no others. Doing it again changes nothing."""
+    if touched := table.partitions_of(keys):
+        kept = store.read_stored(table, touched).join(keys, list(table.key), "left_anti")
+        store.write(table, kept.unionByName(project(rows, *table.stored_columns)), replacing=touched)
 
 
 def apply_changes(store: Store, table: Table, changes: DataFrame) -> None:
     """Apply the inserts, updates and deletes of `incremental.change_set`. Doing it again changes nothing."""
-    _merge(store, table, changes, lambda stored, new: incremental.apply_change_set(stored, new, table.key))
+    with cached(changes):
+        if touched := table.partitions_of(changes):
+            changed = incremental.apply_change_set(store.read_stored(table, touched), changes, table.key)
+            store.write(table, changed, replacing=touched)
 
 
-def replace_from(store: Store, table: Table, cuts: DataFrame, fresh: DataFrame, tag: str | None = None) -> None:
-    """Replace each person's stored rows from their cut on by the fresh ones. People without a cut load in full."""
-    touched = store.partitions(table) and table.partitions_of(incremental.superseded_rows(store.read(table), cuts))
+def last_dates(store: Store, table: Table) -> DataFrame:
+    """Each person's last `date` in each `folder` of a table, numbered by `recency` from 1.
+
+    They are kept in a small table of their own, whose tag names the version that they describe. Only the folders
+    written since then are scanned, whichever job wrote them.
+    """
+    columns = {"user_id": "BIGINT", "folder": "STRING", "date": "DATE", "recency": "INT"}
+    kept = Table(f"{table.name}_last_dates", columns, partition=None)
+    current, described = store.version(table.name), int(store.version(kept.name)["tag"] or 0)
+    if described != current["number"]:
+        known = set(store.ledger(table.name).get(described)["folders"]) if described else set()
+        dropped = array(map(literal, known.difference(current["folders"]) or [""]))
+        dates = store.read(kept).where(f"NOT array_contains({dropped}, folder)").drop("recency")
+        if new := [f"{store.root}/{table.name}/{folder}" for folder in current["folders"] if folder not in known]:
+            folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
+            rows = project(store.read_folders(table, new), *PERSON_DAY, folder=folder)
+            dates = dates.union(summarise(rows, [*PERSON, "folder"], date="max(date)"))
+        store.write(kept, rank_rows(dates, PERSON, "date DESC", "recency"), tag=str(current["number"]))
+    return store.read(kept)
+
+
+def partitions_reached(store: Store, table: Table, cuts: DataFrame) -> set[int]:
+    """The partitions that hold a row which the cuts remove."""
+    if not store.partitions(table):
+        return set()
+    folders = incremental.superseded_rows(last_dates(store, table), cuts).select("folder").distinct()
+    return {partition_of(row.folder) for row in folders.collect()}
+
+
+def replace_from(
+    store: Store,
+    table: Table,
+    cuts: DataFrame,
+    fresh: DataFrame,
+    tag: str | None = None,
+    *,
+    open_days: int | None = None,
+    within: Collection[int] | None = None,
+) -> None:
+    """Replace each person's stored rows from their cut on by the fresh ones. People without a cut load in full.
+
+    Args:
+        open_days: Keep each person's last day, and so many before it, in the partition `OPEN`. A row then joins its
+            month once, when it closes, and a month is rewritten only if a cut reaches back into it.
+        within: The partitions that the cuts can reach, if the caller knows them.
+    """
+    touched = partitions_reached(store, table, cuts) if within is None else within
     rows = incremental.lookback_refresh(store.read_stored(table, touched), project(fresh, *table.stored_columns), cuts)
-    store.write(table, rows, replacing=touched, tag=tag)
+    options = {"replacing": touched, "tag": tag}
+    is_open = f"datediff(mark, date) <= {open_days}"
+    if open_days is None:
+        store.write(table, rows, **options)
+    elif table.key == PERSON_DAY:
+        store.write(table, derive(rows, mark=f"max(date) {over(PERSON)}"), is_open=is_open, **options)
+    else:
+        # The calendar does not bound these rows, so a person's are not gathered in one task.
+        with cached(rows):
+            marked = salted_join(rows, incremental.high_water_mark(rows), PERSON, ", ".join(table.key))
+            store.write(table, marked, is_open=is_open, **options)
 
 
 def truncate_from(store: Store, table: Table, day: date) -> None:
     """Delete every row dated `day` or later. Earlier months are not rewritten, and later ones are just dropped."""
-    if touched := table.partitions_of(store.read(table).where(f"date >= {literal(day)}")):
+    if months := table.partitions_of(store.read_days(table, day)):
+        touched = months | {OPEN}
         store.write(table, store.read_stored(table, touched).where(f"date < {literal(day)}"), replacing=touched)

@@ -3,29 +3,32 @@
 The same call fills an empty store and updates a filled one. A feed that fails leaves its tables as they were and
 does not hold up the others. A run that is stopped can be started again: it skips the feeds that it has already
 loaded, and rebuilds what is derived from them.
+
+An incremental table keeps each person's last days in one open partition. A night's run rewrites that partition and
+appends the rows that have closed to their months, however long ago some people stopped.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property, partial
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitals.functions.sql import array, literal, struct
-from vitals.jobs import publish, validation
-from vitals.jobs.merges import replace_from
+from vitals.jobs import merges, publish, validation
 from vitals.operators import PERSON
 from vitals.operators.columns import derive, project, summarise
-from vitals.operators.incremental import freeze_stale, fresh_increment, kept_rows, lookback_cuts
+from vitals.operators.incremental import freeze_stale, fresh_increment, superseded_rows
 from vitals.period import Period
 from vitals.plans import glucose, integration, training, wellness
 from vitals.plans.cleaning import Cleaned
 from vitals.plans.quality import source_dates, table_extents
-from vitals.session import materialize, run_together
+from vitals.session import Scratch, run_together
 from vitals.sources import tables
-from vitals.sources.feeds import Feeds
+from vitals.sources.feeds import Feeds, as_landed_by
 from vitals.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -41,6 +44,9 @@ LOOKBACK_DAYS = {
     "glucose_daily": 0,
 }
 
+# A withdrawn last day moves the next cut backwards. Rows stay open this much longer, so that it rarely reaches a month.
+_SPARE_OPEN_DAYS = 2
+
 # The date of a raw row, in the feeds where it decides which day the row can affect. A correction can move a sleep
 # to another day, so sleeps can be cut only after their newest version is known.
 _RAW_DATES = {"workouts": training.WORKOUT_DATE, "watch_days": "calendar_date", "food_diaries": "diary_date"}
@@ -58,6 +64,7 @@ class Run:
     store: Store
     period: Period
     number: int
+    table_names: frozenset[str]
 
     @property
     def tag(self) -> str:
@@ -78,19 +85,17 @@ class Run:
         return Cleaned(recent, self.period)
 
     def current(self, table: Table) -> DataFrame:
-        """A table as this run stored it or, if it has not, as derived from the feeds."""
-        return self.store.read(table) if self.store.has(table, self.tag) else self.fresh.read(table)
-
-    def cuts(self, table: Table, rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The cuts that a rule derives from a stored table, computed once. An empty table has none."""
-        stored = self.store.read(table)
-        return materialize(rule(stored), "cuts") if self.store.partitions(table) else lookback_cuts(stored, 0)
+        """A table as it is stored, even if this run failed to update it; one that is no part of the run is derived."""
+        return self.store.read(table) if table.name in self.table_names else self.fresh.read(table)
 
     def lookback_cuts(self, table: Table) -> DataFrame:
-        return self.cuts(table, partial(lookback_cuts, lookback_days=LOOKBACK_DAYS[table.name]))
+        marks = merges.last_dates(self.store, table).where("recency = 1")
+        return project(marks, *PERSON, cut=f"date_sub(date, {LOOKBACK_DAYS[table.name]})")
 
-    def replace_from(self, table: Table, cuts: DataFrame, fresh: DataFrame) -> None:
-        replace_from(self.store, table, cuts, derive(fresh, loaded_run=str(self.number)), self.tag)
+    def replace_from(self, table: Table, cuts: DataFrame, fresh: DataFrame, within: set[int] | None = None) -> None:
+        open_days = LOOKBACK_DAYS[table.name] + _SPARE_OPEN_DAYS if table.name in LOOKBACK_DAYS else None
+        loaded = derive(fresh, loaded_run=str(self.number))
+        merges.replace_from(self.store, table, cuts, loaded, self.tag, open_days=open_days, within=within)
 
 
 @dataclass(frozen=True)
@@ -131,23 +136,35 @@ def _look_back(run: Run, table: Table) -> None:
 
 
 def _look_back_and_carry(run: Run, table: Table) -> None:
-    """VO2max is carried over the stored days and the fresh ones together, so that it crosses the cut."""
+    """VO2max crosses the cut in the rows that are replaced, so no earlier day is read."""
     cuts = run.lookback_cuts(table)
-    recent = run.fresh_from(cuts)
+    recent, reached = run.fresh_from(cuts), merges.partitions_reached(run.store, table, cuts)
     observed = wellness.observed_days(recent.feeds("watch_days"), recent.activities, run.period)
-    history = project(kept_rows(run.store.read_stored(table), cuts), *observed.columns).union(observed)
-    run.replace_from(table, cuts, wellness.complete_days(history))
+    superseded = superseded_rows(run.store.read_stored(table, reached), cuts)
+    run.replace_from(table, cuts, wellness.resumed_days(observed, superseded, cuts), reached)
+
+
+def readings_for(store: Store, days: DataFrame) -> DataFrame:
+    """The stored readings of just those months in which one of these people's days can have any."""
+    table = tables.GLUCOSE_READINGS
+    recorded = project(merges.last_dates(store, table), *PERSON, month=table.partition, last_date="date")
+    possible = derive(days, month=table.partition).join(recorded, [*PERSON, "month"]).where("date <= last_date")
+    return store.read(table, table.partitions_of(possible))
 
 
 def _extend_if_current(run: Run, table: Table) -> None:
     """Glucose exports are made by hand. People without one from today are reported and keep what is stored."""
-    export, days = run.feeds("glucose_export"), LOOKBACK_DAYS[table.name]
-    cuts = run.cuts(table, lambda stored: freeze_stale(lookback_cuts(stored, days), export, run.period.today))
-    if run.store.partitions(table):
-        run.store.write(STALE_EXPORTS, cuts.where("cut IS NULL"), tag=run.tag)
-        logger.info("Skipped %d people whose glucose export is stale.", run.store.read(STALE_EXPORTS).count())
-    readings = fresh_increment(run.current(tables.GLUCOSE_READINGS), cuts)
-    run.replace_from(table, cuts, glucose.glucose_daily(readings, run.fresh.wake_times))
+    export, wake_times = run.feeds("glucose_export"), run.fresh.wake_times
+    cuts, readings = run.lookback_cuts(table), run.current(tables.GLUCOSE_READINGS)
+    with Scratch(run.store.spark, "glucose-cuts") as scratch:
+        if run.store.partitions(table):
+            cuts = scratch.keep(freeze_stale(cuts, export, run.period.today))
+            run.store.write(STALE_EXPORTS, cuts.where("cut IS NULL"), tag=run.tag)
+            logger.info("Skipped %d people whose glucose export is stale.", run.store.read(STALE_EXPORTS).count())
+            wake_times = scratch.keep(fresh_increment(wake_times, cuts))
+            if tables.GLUCOSE_READINGS.name in run.table_names:
+                readings = readings_for(run.store, wake_times)
+        run.replace_from(table, cuts, glucose.glucose_daily(readings, wake_times))
 
 
 def _recompute_load(run: Run, table: Table) -> None:
@@ -157,8 +174,9 @@ def _recompute_load(run: Run, table: Table) -> None:
 
 def _resume_load(run: Run, table: Table) -> None:
     workouts, today = run.current(tables.ACTIVITIES), run.period.today
-    cuts = materialize(training.first_changed_days(run.store.read(table), workouts, today), "cuts")
-    run.replace_from(table, cuts, training.resumed_load(run.store.read_stored(table), workouts, cuts, today))
+    with Scratch(run.store.spark, "load-cuts") as scratch:
+        cuts = scratch.keep(training.first_changed_days(run.store.read(table), workouts, today))
+        run.replace_from(table, cuts, training.resumed_load(run.store.read_stored(table), workouts, cuts, today))
 
 
 def _validate_load(run: Run, table: Table) -> None:
@@ -171,14 +189,19 @@ def _integrate(run: Run, table: Table) -> None:
 
 
 def _cut_dashboard(run: Run, table: Table) -> None:
-    days = integration.dashboard_daily(run.store.read(tables.INTEGRATED_DAILY), run.fresh.profiles)
-    run.store.write(table, days)
+    days = integration.with_height(run.store.read(tables.INTEGRATED_DAILY), run.fresh.profiles)
+    run.store.write(table, integration.dashboard_daily(days))
 
 
 def _announce(run: Run, table: Table) -> None:
     publish.announce(run.store, table)
 
 
+def _announce_with_profiles(run: Run, table: Table) -> None:
+    keep_profiles = partial(run.store.write, tables.PROFILES, run.fresh.profiles)
+    run_together(run.store.spark, partial(_announce, run, table), keep_profiles)
+
+
 STEPS = {
     step.table.name: step
     for step in (
@@ -192,10 +215,11 @@ STEPS = {
         Step(tables.NUTRITION_DAILY, _look_back),
         Step(tables.JOURNAL_DAILY, _reload),
         Step(tables.BODY_DAILY, _reload),
-        Step(tables.INTEGRATED_DAILY, _integrate, needs=tables.DAILY_SOURCES, follow_up=_announce),
+        Step(tables.INTEGRATED_DAILY, _integrate, needs=tables.DAILY_SOURCES, follow_up=_announce_with_profiles),
         Step(tables.DASHBOARD_DAILY, _cut_dashboard, needs=(tables.INTEGRATED_DAILY,), follow_up=_announce),
     )
 }
+ALL_STEPS = tuple(STEPS.values())
 
 # An alternative to recomputing the training load: replay each athlete only from the first day that changed.
 RESUME_LOAD = Step(tables.TRAINING_LOAD, _resume_load, needs=(tables.ACTIVITIES,))
@@ -229,14 +253,15 @@ def last_run(store: Store) -> dict | None:
     return store.ledger(_RUNS).latest()
 
 
-def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] = tuple(STEPS.values())) -> Report:
+def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] = ALL_STEPS) -> Report:
     """Bring a store up to `period.today`, and record the outcome in its run log.
 
     Args:
         steps: The tables to refresh; by default all twelve.
     """
     previous = last_run(store)
-    run = Run(feeds, store, period, number=previous["number"] + 1 if previous else 1)
+    names = frozenset(step.table.name for step in steps)
+    run = Run(feeds, store, period, previous["number"] + 1 if previous else 1, names)
     failed = _run_steps(run, steps)
     report = Report(run.number, tuple(step.table.name for step in steps if step.table.name not in failed), failed)
     messages = {name: str(error) for name, error in failed.items()}
@@ -244,6 +269,22 @@ def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] =
     return report
 
 
+def new_store(spark: SparkSession, feeds: Feeds, period: Period, steps: Sequence[Step] = ALL_STEPS) -> Store:
+    """A store in the shared folder, filled by one run in which nothing may fail."""
+    store = Store.new(spark)
+    refresh(feeds, store, period, steps).raise_for_failures()
+    return store
+
+
+def replayed_store(
+    spark: SparkSession, feeds: Feeds, period: Period, earlier: date, steps: Sequence[Step] = ALL_STEPS
+) -> Store:
+    """A new store that is filled from the feeds as they stood at the end of an earlier day, and then refreshed."""
+    store = new_store(spark, as_landed_by(feeds, earlier), replace(period, today=earlier), steps)
+    refresh(feeds, store, period, steps).raise_for_failures()
+    return store
+
+
 def describe_store(store: Store) -> DataFrame:
     """Each person's number of rows and of days, and their first and last date, in each of the twelve tables."""
     return table_extents({name: store.read(step.table) for name, step in STEPS.items()})

@@ -14,7 +14,7 @@ from vitals.functions.sql import array, case, literal, struct
 from vitals.functions.times import day_of
 from vitals.operators import PERSON
 from vitals.operators.columns import derive, project, summarise
-from vitals.operators.rows import dedup_latest
+from vitals.operators.rows import dedup_latest, for_every_salt, with_salt
 
 
 def high_water_mark(stored: DataFrame) -> DataFrame:
@@ -34,8 +34,10 @@ def freeze_stale(cuts: DataFrame, feed: DataFrame, today: date) -> DataFrame:
 
 
 def _against_cuts(rows: DataFrame, cuts: DataFrame, condition: str, how: str) -> DataFrame:
-    by_person = project(cuts, "cut", cut_user_id="user_id")
-    return rows.join(by_person, F.expr(f"user_id = cut_user_id AND ({condition})"), how)
+    salted = with_salt(rows, "seq" if "seq" in rows.columns else "date")
+    by_person = for_every_salt(project(cuts, "cut", cut_user_id="user_id"), "cut_salt")
+    matches = F.expr(f"user_id = cut_user_id AND _salt = cut_salt AND ({condition})")
+    return salted.join(by_person, matches, how).drop("_salt")
 
 
 def superseded_rows(stored: DataFrame, cuts: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Choosing among rows: versions, top-k, ordered splits and joins on hot keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from vitals.functions.sql import over
+from vitals.functions.sql import over, struct
 from vitals.operators.columns import derive, project, summarise
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
+SALTS = 8
+
+# Keeps the newest row of each key: `dedup_latest` or `shared_latest`.
+type Newest = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name; a column that a table lacks is null."""
@@ -29,6 +34,17 @@ def dedup_latest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Da
     return project(summarise(rows, keys, **{column: f"max_by({column}, {order})" for column in payload}), *rows.columns)
 
 
+def shared_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`dedup_latest` for non-null keys, where several branches of one plan use the result.
+
+    Spark shares a scan and its shuffle only between branches that need them in exactly the same form. So the rows
+    travel as one struct, which no branch can prune, and under the null tests that a later join would add.
+    """
+    row = struct(*(column for column in rows.columns if column not in keys))
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return project(summarise(keyed, keys, newest=f"max_by({row}, seq)"), *keys, "newest.*")
+
+
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the rows of each key from 1. Meant for groups of bounded size; see `top_rows` otherwise."""
     return derive(rows, **{name: f"row_number() {over(keys, order)}"})
@@ -63,12 +79,19 @@ def ordered_split(
     return project(blocked.join(offsets, blocks), *rows.columns, split=split)
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: str, salts: int = 8) -> DataFrame:
-    """Join rows to the one row that their key has in `per_key`, without gathering a hot key in a single task.
+def with_salt(rows: DataFrame, row_id: str) -> DataFrame:
+    """Add `_salt`, one of `SALTS` values, by a hash of what tells a key's rows apart."""
+    return derive(rows, _salt=f"pmod(hash({row_id}), {SALTS})")
+
+
+def for_every_salt(rows: DataFrame, name: str = "_salt") -> DataFrame:
+    return project(rows, "*", **{name: f"explode(sequence(0, {SALTS - 1}))"})
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """Join rows to the few rows that their key has in `per_key`, without gathering a hot key in a single task.
 
-    The salt alone divides a key by `salts`. It also forces a shuffle before any later step by key, and only then
+    The salt alone divides a key by `SALTS`. It also forces a shuffle before any later step by key, and only then
     is Spark willing to split whatever partition is still too large.
     """
-    salted = derive(rows, _salt=f"pmod(hash({row_id}), {salts})")
-    copies = project(per_key, "*", _salt=f"explode(sequence(0, {salts - 1}))")
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return with_salt(rows, row_id).join(for_every_salt(per_key), [*keys, "_salt"], how).drop("_salt")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from vitals.functions.bands import GREEN, RED, YELLOW, grade, status_band
 from vitals.functions.formatting import fixed, sleep_length
-from vitals.functions.sql import lookup, switch
-from vitals.functions.times import add_seconds, sleep_start
+from vitals.functions.sql import lookup, struct, switch
+from vitals.functions.times import add_seconds, day_of, sleep_start
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, long_form, project, summarise
-from vitals.operators.rows import rank_rows
+from vitals.operators.daily import join_daily_sources
+from vitals.operators.rows import rank_rows, salted_join
 from vitals.plans.glucose import GREEN_ZONE, RANGE_HIGH
 from vitals.plans.scorecard import INDICATORS
 
@@ -28,6 +29,9 @@ DAILY_FLAGS = {
 
 READING_ZONES = {f"> {RANGE_HIGH}": RED, f"< {GREEN_ZONE}": GREEN}
 
+# A sleep that is recorded as longer than this is a fault of the wristband, and says nothing about any reading.
+LONGEST_SLEEP_DAYS = 2
+
 
 def trend_series(integrated: DataFrame) -> DataFrame:
     """The plotted series as one long table, with the colour of those that are drawn as bars."""
@@ -67,14 +71,31 @@ def day_detail(integrated: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def day_glucose_curve(readings: DataFrame, sleep_recovery: DataFrame) -> DataFrame:
-    """The points of the daily glucose chart: every reading with its zone, and whether it fell into that day's sleep."""
-    nights = project(_with_sleep_interval(sleep_recovery), *PERSON_DAY, "sleep_start", "sleep_end")
+    """The points of the daily glucose chart: every reading with its zone, and whether it fell into a main sleep.
+
+    A sleep counts on every date that it covers. `asleep` is null if no recorded sleep touches the reading's date.
+    """
+    nights = _with_sleep_interval(sleep_recovery.where(f"sleep_duration BETWEEN 0 AND {24 * LONGEST_SLEEP_DAYS}"))
+    covered = f"explode(sequence({day_of('sleep_start')}, {day_of('sleep_end')}))"
+    by_date = project(nights, *PERSON, date=covered, night=struct("sleep_start", "sleep_end"))
     return project(
-        readings.join(nights, list(PERSON_DAY), "left"),
+        salted_join(readings, summarise(by_date, PERSON_DAY, nights="collect_list(night)"), PERSON_DAY, "seq", "left"),
         "seq",
         *PERSON_DAY,
         "ts",
         "glucose",
         zone=grade("glucose", READING_ZONES, "neutral"),
-        asleep="ts BETWEEN sleep_start AND sleep_end",
+        asleep="exists(nights, night -> ts >= night.sleep_start AND ts <= night.sleep_end)",
     )
+
+
+def day_summaries(integrated: DataFrame, readings: DataFrame, meal_items: DataFrame) -> DataFrame:
+    """Each day's charted metrics and sleep, beside the number and peak of its readings and the total of its foods."""
+    charted = [metric for metrics in CHARTS.values() for metric in metrics]
+    sources = [
+        project(integrated, *PERSON_DAY, *charted, "sleep_time", "sleep_duration"),
+        summarise(readings, PERSON_DAY, readings="count(*)", peak_glucose="max(glucose)"),
+        summarise(meal_items, PERSON_DAY, food_entries="count(*)", food_calories="sum(calories)"),
+    ]
+    totals = {"readings": "0L", "food_entries": "0L", "food_calories": "0D"}
+    return derive(join_daily_sources(sources), **{name: f"coalesce({name}, {zero})" for name, zero in totals.items()})

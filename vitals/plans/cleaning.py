@@ -1,14 +1,15 @@
 """How each cleaned and published table derives from the raw feeds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators.columns import project
+from vitals.operators.rows import Newest, dedup_latest, shared_latest
 from vitals.period import Period
 from vitals.plans import body, glucose, integration, journal, nutrition, sleep, training, wellness
-from vitals.session import run_together
+from vitals.session import materialize, run_together
 from vitals.sources import tables
 from vitals.sources.feeds import Feeds, parquet_feeds, read_either
 from vitals.sources.store import Table
@@ -16,15 +17,26 @@ from vitals.sources.store import Table
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Every table as a lazy plan over the feeds, with exactly its declared columns. Nothing is stored."""
+    """Every table as a lazy plan over the feeds, with exactly its declared columns. Nothing is stored.
+
+    Attributes:
+        newest: How versions of workouts and sleeps are chosen, which are each used by two tables.
+        parsed_readings: The glucose readings, if they have been computed already.
+    """
 
     feeds: Feeds
     period: Period
+    newest: Newest = dedup_latest
+    parsed_readings: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, period: Period) -> "Cleaned":
         return cls(parquet_feeds(spark, data_dir), period)
 
+    def parsing_once(self) -> "Cleaned":
+        """The same tables over readings that are parsed now, for plans that use the largest feed more than once."""
+        return replace(self, parsed_readings=materialize(self.glucose_readings, "readings"))
+
     def read(self, table: Table) -> DataFrame:
         return getattr(self, table.name)
 
@@ -37,9 +49,13 @@ class Cleaned:
     def profiles(self) -> DataFrame:
         return self.feeds("profiles")
 
+    @cached_property
+    def _sleeps(self) -> DataFrame:
+        return sleep.current_sleeps(self.feeds("sleeps"), self.period, self.newest)
+
     @cached_property
     def wake_times(self) -> DataFrame:
-        return sleep.wake_times(self.feeds("sleeps"))
+        return sleep.first_wake_times(self._sleeps)
 
     @cached_property
     def body_daily(self) -> DataFrame:
@@ -55,7 +71,7 @@ class Cleaned:
 
     @cached_property
     def activities(self) -> DataFrame:
-        return _as(tables.ACTIVITIES, training.activities(self.feeds("workouts"), self.period))
+        return _as(tables.ACTIVITIES, training.activities(self.feeds("workouts"), self.period, self.newest))
 
     @cached_property
     def wellness_daily(self) -> DataFrame:
@@ -68,7 +84,7 @@ class Cleaned:
 
     @cached_property
     def sleep_recovery(self) -> DataFrame:
-        nights = sleep.sleep_recovery(self.feeds("sleeps"), self.feeds("recoveries"), self.period)
+        nights = sleep.nights_with_recovery(self._sleeps, sleep.recovery_versions(self.feeds("recoveries")))
         return _as(tables.SLEEP_RECOVERY, nights)
 
     @cached_property
@@ -78,19 +94,26 @@ class Cleaned:
 
     @cached_property
     def glucose_readings(self) -> DataFrame:
+        if self.parsed_readings is not None:
+            return self.parsed_readings
         return _as(tables.GLUCOSE_READINGS, glucose.glucose_readings(self.feeds("glucose_export"), self.period))
 
     @cached_property
     def glucose_daily(self) -> DataFrame:
         return glucose.glucose_daily(self.glucose_readings, self.wake_times)
 
+    @cached_property
+    def days_with_height(self) -> DataFrame:
+        sources = replace(self, newest=shared_latest).read_all(*tables.DAILY_SOURCES)
+        return integration.integrated_daily(sources, self.profiles, self.period, "height_m")
+
     @cached_property
     def integrated_daily(self) -> DataFrame:
-        return integration.integrated_daily(self.read_all(*tables.DAILY_SOURCES), self.profiles, self.period)
+        return self.days_with_height.drop("height_m")
 
     @cached_property
     def dashboard_daily(self) -> DataFrame:
-        return integration.dashboard_daily(self.integrated_daily, self.profiles)
+        return integration.dashboard_daily(self.days_with_height)
 
 
 def _as(table: Table, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,12 @@ from vitals.plans.scorecard import INDICATORS, digest_text, in_scorecard_order,
 type ModelLoader = Callable[[], Callable[[list[str]], Sequence[str]]]
 
 # The request put to the model; the digest takes the place of %s.
-PROMPT = "Provide insights based on the following metrics:\n\n%s\n\nInsights:"
+PROMPT = (
+    "Below is one person's scorecard. Each of its nine lines gives an indicator's mean over the last two weeks and, "
+    "in brackets, how far that lies above or below the month before. CTL is fitness, ATL is fatigue and TSB is "
+    "freshness.\n\n%s\n\nIn three sentences, tell this person what is going well, what is slipping, and what to try "
+    "next week.\n"
+)
 
 _FINDINGS = {
     "Needs attention": f"status = {literal(RED)}",
@@ -53,21 +58,16 @@ def model_commentary(scorecard: DataFrame, load_model: ModelLoader, batch_size:
     write = predict_batch_udf(make_predictor, return_type=StringType(), batch_size=batch_size)
     # Digests are tiny and generation is slow, so their size is no guide to the number of tasks.
     digests = scorecard_digest(scorecard).repartition(scorecard.sparkSession.sparkContext.defaultParallelism)
-    prompts = derive(digests, author="'model'", prompt=f"format_string({literal(PROMPT)}, digest)")
-    return project(prompts.withColumn("commentary", write("prompt")), *PERSON, "digest", "commentary", "author")
+    prompts = derive(digests, prompt=f"format_string({literal(PROMPT)}, digest)")
+    return project(prompts.withColumn("commentary", write("prompt")), *PERSON, "digest", "commentary")
 
 
-def rule_commentary(scorecard: DataFrame) -> DataFrame:
-    """The same columns without a model: sentences that sort the indicators by their traffic lights."""
+def scorecard_findings(scorecard: DataFrame) -> DataFrame:
+    """Each digest with `findings`: sentences that sort the indicators by their traffic lights."""
     title = lookup("metric", {metric: shown.title for metric, shown in INDICATORS.items()})
     sentences = (
         f"concat('{heading}: ', nullif({in_scorecard_order(f'IF({applies}, title, NULL)', ', ')}, ''), '.')"
         for heading, applies in _FINDINGS.items()
     )
-    return summarise(
-        derive(scorecard, title=title),
-        PERSON,
-        digest=digest_text(),
-        commentary=f"concat_ws(' ', {', '.join(sentences)})",
-        author="'rules'",
-    )
+    findings = f"concat_ws(' ', {', '.join(sentences)})"
+    return summarise(derive(scorecard, title=title), PERSON, digest=digest_text(), findings=findings)

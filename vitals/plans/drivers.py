@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from vitals.functions.sql import array, literal, struct
-from vitals.operators import PERSON
-from vitals.operators.columns import derive, project, summarise
+from vitals.functions.bands import RED, grade
+from vitals.functions.numbers import round_half_even
+from vitals.functions.sql import array, literal, over, struct
+from vitals.functions.times import day_of, hours_after_noon
+from vitals.operators import PERSON, PERSON_DAY
+from vitals.operators.columns import derive, long_form, project, summarise
 from vitals.operators.daily import day_before
 from vitals.operators.regression import correlation
+from vitals.operators.rows import rank_rows
+from vitals.plans.charts import DAILY_FLAGS
+from vitals.plans.journal import HABITS
 
 # The outcome that each habit is thought to move.
 HABIT_OUTCOMES = {
@@ -27,6 +33,9 @@ OUTCOME_DRIVERS = {
     "predicted_marathon": ("distance", "elevation_gain", "atl"),
 }
 
+# What going to bed later is thought to move.
+SLEEP_OUTCOMES = ("sleep_score_performance", "sleep_duration", "sleep_score_efficiency")
+
 
 def habit_effects(integrated: DataFrame) -> DataFrame:
     """Each person's mean outcome on the morning after a yes and after a no, and the difference."""
@@ -62,3 +71,45 @@ def driver_correlations(integrated: DataFrame, least_pairs: int = 3) -> DataFram
         pairs="count(*)",
         r=correlation("x", "y"),
     ).where(f"pairs >= {least_pairs}")
+
+
+def bedtime_effects(integrated: DataFrame, least_nights: int = 3) -> DataFrame:
+    """Each person's usual bed time in hours after noon, and how each sleep outcome changes per hour later."""
+    nights = derive(integrated, bedtime=hours_after_noon("sleep_time"))
+    pairs = long_form(nights, [*PERSON, "bedtime"], SLEEP_OUTCOMES).withColumnRenamed("metric", "outcome")
+    slope = "try_divide(covar_pop(bedtime, value), var_pop(bedtime))"
+    return summarise(
+        pairs.where("bedtime IS NOT NULL AND value IS NOT NULL"),
+        [*PERSON, "outcome"],
+        nights="count(*)",
+        usual_bedtime="median(bedtime)",
+        change_per_hour=f"IF(min(bedtime) < max(bedtime), {slope}, NULL)",
+        r=correlation("bedtime", "value"),
+    ).where(f"nights >= {least_nights}")
+
+
+def worst_situations(meal_rises: DataFrame, integrated: DataFrame, least_meals: int = 3) -> DataFrame:
+    """Rank each person's situations by how much more their meals raise glucose than at the factor's other levels.
+
+    A situation is an answer on a habit of the evening before, or the colour of that morning's recovery. Meals are
+    summed per day before they meet their situations.
+    """
+    situations = [struct(date="date_add(date, 1)", factor=literal(habit), level=habit) for habit in HABITS]
+    colour = f"IF(recovery_score IS NULL, NULL, {grade('recovery_score', DAILY_FLAGS['recovery_score'], RED)})"
+    situations.append(struct("date", factor="'recovery_score'", level=colour))
+    known = project(integrated, *PERSON, f"inline({array(situations)})").where("level IS NOT NULL")
+    days = summarise(derive(meal_rises, date=day_of("ts")), PERSON_DAY, meals="count(*)", rise="sum(rise)")
+    met = known.join(days, list(PERSON_DAY)).repartition(*PERSON)
+    levels = summarise(met, [*PERSON, "factor", "level"], meals="sum(meals)", rise="sum(rise)")
+
+    def at_other_levels(column: str) -> str:
+        """Subtracting a level from the total would lose the others beside an absurd value."""
+        frames = ("UNBOUNDED PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND UNBOUNDED FOLLOWING")
+        windows = (over([*PERSON, "factor"], "level", f"ROWS BETWEEN {frame}") for frame in frames)
+        return " + ".join(f"coalesce(sum({column}) {window}, 0)" for window in windows)
+
+    compared = derive(levels, other_meals=at_other_levels("meals"), other_rise=at_other_levels("rise"))
+    rises = {"mean_rise": "rise / meals", "excess_rise": "rise / meals - other_rise / other_meals"}
+    enough = compared.where(f"least(meals, other_meals) >= {least_meals}")
+    order = f"{round_half_even('excess_rise', 6)} DESC, factor, level"
+    return rank_rows(project(enough, *PERSON, "factor", "level", "meals", **rises), PERSON, order, "situation_rank")

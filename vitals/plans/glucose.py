@@ -32,6 +32,12 @@ DAY_STATISTICS = {"mean_glucose": "avg(glucose)", "std_glucose": "stddev_samp(gl
 # The last digits of a standard deviation depend on the order of its rows; at this precision it does not.
 STABLE_STD = round_half_even("std_glucose", 9)
 
+TARGET_FLAGS = {
+    "mean_on_target": f"mean_glucose <= {MEAN_TARGET}",
+    "std_on_target": f"{STABLE_STD} <= {STD_TARGET}",
+    "wake_on_target": f"wake_up_glucose <= {WAKE_TARGET}",
+}
+
 _HOURS_PER_JOIN_KEY = 6
 
 
@@ -46,12 +52,12 @@ def _beside_wake_time(readings: DataFrame, wake_times: DataFrame, how: str) -> D
     """Join each reading to its day's `wake_ts`, unless it lies in an earlier quarter of the day.
 
     Joining by quarter spreads a hot account's day over several tasks. It also puts a shuffle of partial sums between
-    the join and the daily aggregate, which leaves Spark free to split a quarter that is still too large. The
-    hint hashes the wake times, one per key; left alone, Spark may broadcast the well-compressed readings.
+    the join and the daily aggregate, which leaves Spark free to split a quarter that is still too large. A
+    merge join can spill; left alone, Spark may broadcast the well-compressed readings.
     """
     quarters = f"explode(sequence(hour(wake_ts) DIV {_HOURS_PER_JOIN_KEY}, 23 DIV {_HOURS_PER_JOIN_KEY}))"
     return derive(readings, quarter=f"hour(ts) DIV {_HOURS_PER_JOIN_KEY}").join(
-        project(wake_times, "*", quarter=quarters).hint("shuffle_hash"), [*PERSON_DAY, "quarter"], how
+        project(wake_times, "*", quarter=quarters).hint("merge"), [*PERSON_DAY, "quarter"], how
     )
 
 
@@ -69,12 +75,17 @@ def day_targets(readings: DataFrame, wake_times: DataFrame) -> DataFrame:
         **DAY_STATISTICS,
         wake_up_glucose="min_by(glucose, (ts, seq)) FILTER (WHERE ts >= wake_ts)",
     )
-    return derive(
-        days.drop("max_glucose"),
-        mean_on_target=f"mean_glucose <= {MEAN_TARGET}",
-        std_on_target=f"{STABLE_STD} <= {STD_TARGET}",
-        wake_on_target=f"wake_up_glucose <= {WAKE_TARGET}",
-    )
+    return _against_targets(days)
+
+
+def stored_day_targets(readings: DataFrame, waking_days: DataFrame) -> DataFrame:
+    """`day_targets` with the wake-up values of a `glucose_daily` table instead of wake times."""
+    wake_ups = project(waking_days, *PERSON_DAY, "wake_up_glucose")
+    return _against_targets(summarise(readings, PERSON_DAY, **DAY_STATISTICS).join(wake_ups, list(PERSON_DAY), "left"))
+
+
+def _against_targets(days: DataFrame) -> DataFrame:
+    return derive(days.drop("max_glucose"), **TARGET_FLAGS)
 
 
 def instants_with_peak(readings: DataFrame, **measures: str) -> DataFrame:

@@ -44,34 +44,36 @@ DASHBOARD_DECIMALS = {
     **_decimals(0, "predicted_5k predicted_10k predicted_half predicted_marathon"),
 }
 
+BMI = f"IF({finite('height_m')} > 0, try_divide(weight, height_m * height_m), NULL)"
+
 _DASHBOARD_NAMES = {"sleep_time": "sleep_start_time", "calories_consumed_snacks": "snacks"}
 
 
-def from_start_date(days: DataFrame, profiles: DataFrame, period: Period) -> DataFrame:
+def from_start_date(days: DataFrame, profiles: DataFrame, period: Period, *carried: str) -> DataFrame:
     """The days from each person's own start date on, or from the period's if their profile names none."""
-    with_start = days.join(project(profiles, *PERSON, "start_date"), list(PERSON), "left")
+    with_start = days.join(project(profiles, *PERSON, "start_date", *carried), list(PERSON), "left")
     return with_start.where(f"date >= coalesce(start_date, {literal(period.start)})").drop("start_date")
 
 
-def integrated_daily(sources: Mapping[str, DataFrame], profiles: DataFrame, period: Period) -> DataFrame:
+def integrated_daily(sources: Mapping[str, DataFrame], profiles: DataFrame, period: Period, *carried: str) -> DataFrame:
     """The seven daily tables, given by name, side by side: rounded, and with answers reduced to `Yes` and `No`.
 
     A day without any value is dropped. Only the journal can supply one, so only its rows are tested, and a report
-    that uses a few columns does not have to compute the others.
+    that uses a few columns does not have to compute the others. `carried` names profile columns to add.
     """
     parts = {name: rows.drop(*NOT_INTEGRATED) for name, rows in sources.items()}
     answers = derive(parts[JOURNAL_DAILY.name], **{habit: normalize_answer(habit) for habit in HABITS})
     parts[JOURNAL_DAILY.name] = drop_empty_days(answers)
     parts[GLUCOSE_DAILY.name] = derive(parts[GLUCOSE_DAILY.name], std_glucose=STABLE_STD)
-    days = from_start_date(join_daily_sources(parts.values()), profiles, period)
-    return round_metrics(project(days, *INTEGRATED_DAILY.columns), INTEGRATED_DECIMALS)
+    days = from_start_date(join_daily_sources(parts.values()), profiles, period, *carried)
+    return round_metrics(project(days, *INTEGRATED_DAILY.columns, *carried), INTEGRATED_DECIMALS)
+
+
+def with_height(integrated: DataFrame, profiles: DataFrame) -> DataFrame:
+    return integrated.join(project(profiles, *PERSON, "height_m"), list(PERSON), "left")
 
 
-def dashboard_daily(integrated: DataFrame, profiles: DataFrame) -> DataFrame:
+def dashboard_daily(days_with_height: DataFrame) -> DataFrame:
     """The dashboard's columns, with BMI and fat weight. The five strength columns have no feed yet and stay null."""
-    composed = derive(
-        integrated.join(project(profiles, *PERSON, "height_m"), list(PERSON), "left"),
-        bmi=f"IF({finite('height_m')} > 0, try_divide(weight, height_m * height_m), NULL)",
-        fat_weight="weight * (body_fat / 100)",
-    )
+    composed = derive(days_with_height, bmi=BMI, fat_weight="weight * (body_fat / 100)")
     return conform_schema(round_metrics(composed, DASHBOARD_DECIMALS), DASHBOARD_DAILY.columns, _DASHBOARD_NAMES)

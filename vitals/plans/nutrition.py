@@ -14,6 +14,7 @@ from vitals.operators.columns import derive, project, summarise
 from vitals.operators.daily import filter_dates
 from vitals.operators.rows import dedup_latest
 from vitals.period import Period
+from vitals.session import materialize
 
 MEALS = ("breakfast", "lunch", "dinner", "snacks")
 
@@ -106,6 +107,7 @@ def food_catalogue(items: DataFrame) -> DataFrame:
 def frequent_foods(items: DataFrame, least_share: float = 0.005) -> DataFrame:
     """The display names that make up at least a share of all entries, with a sketch's estimate of their users."""
     named = derive(items.where("food IS NOT NULL"), clean_name=clean_food_name("food"))
-    counted = summarise(named, ["clean_name"], entries="count(*)", users=approx_distinct("user_id"))
-    total = summarise(named, [], entries="count(*)").scalar()
+    names = summarise(named, ["clean_name"], entries="count(*)", users=approx_distinct("user_id"))
+    counted = materialize(names, "food-counts")
+    total = summarise(counted, [], entries="sum(entries)").scalar()
     return counted.where(F.try_divide("entries", total) >= least_share)

@@ -1,6 +1,7 @@
 """Checks on the tables: implausible loads, gaps, coverage, unusable raw rows and drift."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -132,6 +133,44 @@ def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _rows_per_day(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return summarise(source_dates(tables), [*_PERSON_SOURCE, "date"], rows="count(*)")
+
+
+def table_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For everyone with a row in any of the named tables, their extent and gaps in each of them."""
+    measures = {
+        "row_count": "sum(rows)",
+        "day_count": "count(*)",
+        "first_date": "min(date)",
+        "mark": "max(date)",
+        "days_missing": "sum(gap_days)",
+        "gaps": "count_if(gap_days > 0)",
+        "longest_gap": "max(gap_days)",
+    }
+    days = with_gap_after(_rows_per_day(tables).repartition(*PERSON), _PERSON_SOURCE)
+    by_table = f"map_from_entries(collect_list((source, {struct(*measures)})))"
+    people = summarise(summarise(days, _PERSON_SOURCE, **measures), PERSON, found=by_table)
+    every_table = project(people, "*", table_name=f"explode({array(map(literal, tables))})")
+    audited = project(every_table, "table_name", *PERSON, **{name: f"found[table_name].{name}" for name in measures})
+    return audited.fillna(0)
+
+
+def future_dated_rows(tables: Mapping[str, DataFrame], today: date) -> DataFrame:
+    """Each person's rows dated after today in each of the named tables, beside their last date that is not."""
+    ahead = f"date > {literal(today)}"
+    return summarise(
+        _rows_per_day(tables),
+        _PERSON_SOURCE,
+        future_rows=f"sum(rows) FILTER (WHERE {ahead})",
+        future_days=f"count_if({ahead})",
+        first_future_date=f"min(date) FILTER (WHERE {ahead})",
+        last_future_date="max(date)",
+        days_ahead=f"datediff(max(date), {literal(today)})",
+        last_valid_date=f"max(date) FILTER (WHERE NOT {ahead})",
+    ).where("future_days > 0")
+
+
 def _quarantined(feed: str, rows: DataFrame, reason: str) -> DataFrame:
     rejected = derive_once(rows, "reason", reason).where("reason IS NOT NULL")
     raw = f"to_json({struct(*rows.columns)})"

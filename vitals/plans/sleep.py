@@ -7,7 +7,7 @@ from vitals.functions.sql import literal
 from vitals.functions.times import day_of, sleep_day, time_of_day, to_local_time
 from vitals.operators import PERSON_DAY
 from vitals.operators.columns import coerce_numeric, derive, flatten_payload, project, summarise
-from vitals.operators.rows import dedup_latest
+from vitals.operators.rows import Newest, dedup_latest
 from vitals.period import Period
 
 SLEEP = ("user_id", "sleep_id")
@@ -24,7 +24,7 @@ _STAGES = {
     "sleep_light": "light_sleep_time",
     "sleep_awake": "awake_time",
 }
-_VITALS = {
+VITALS = {
     "recovery_score": "recovery_score",
     "resting_hr": "resting_heart_rate",
     "hrv": "hrv_rmssd_milli",
@@ -32,6 +32,8 @@ _VITALS = {
     "skin_temp": "skin_temp_celsius",
 }
 
+_WAKE_TIME = f"IF(NOT nap, {to_local_time('end_utc', 'timezone_offset')}, NULL)"
+
 
 def flat_sleeps(sleeps: DataFrame) -> DataFrame:
     """Sleep payloads without nesting. Stage times lose `total_` and `_milli` and turn into hours."""
@@ -56,28 +58,28 @@ def sleep_versions(sleeps: DataFrame, period: Period) -> DataFrame:
         sleep_time=time_of_day("local_start"),
         **_SCORES,
         **_STAGES,
+        wake_ts=_WAKE_TIME,
     )
 
 
 def recovery_versions(recoveries: DataFrame) -> DataFrame:
     """Every fetched version of a recovery, flattened. Heart-rate variability stays in milliseconds."""
-    return project(recoveries, *SLEEP, "seq", **{name: finite(f"score.{field}") for name, field in _VITALS.items()})
+    return project(recoveries, *SLEEP, "seq", **{name: finite(f"score.{field}") for name, field in VITALS.items()})
 
 
-def main_sleep_per_day(candidates: DataFrame) -> DataFrame:
-    """Of several main sleeps on one date, the one that was fetched last."""
-    return dedup_latest(candidates, PERSON_DAY).drop("seq")
+def current_sleeps(sleeps: DataFrame, period: Period, newest: Newest = dedup_latest) -> DataFrame:
+    """The newest of each sleep's `sleep_versions`."""
+    return newest(sleep_versions(sleeps, period), SLEEP)
 
 
-def sleep_recovery(sleeps: DataFrame, recoveries: DataFrame, period: Period) -> DataFrame:
-    """One main sleep per person and day, with the recovery that followed it, if there is one."""
-    main = dedup_latest(sleep_versions(sleeps, period), SLEEP).where("date IS NOT NULL")
-    following = dedup_latest(recovery_versions(recoveries), SLEEP).drop("seq")
-    return main_sleep_per_day(main.join(following, list(SLEEP), "left"))
+def nights_with_recovery(current: DataFrame, recoveries: DataFrame) -> DataFrame:
+    """Each day's main sleep with its newest recovery, if any. Of several on one date, the last fetched counts."""
+    following = dedup_latest(recoveries, SLEEP).drop("seq")
+    main = current.where("date IS NOT NULL").drop("wake_ts")
+    return dedup_latest(main.join(following, list(SLEEP), "left"), PERSON_DAY).drop("seq")
 
 
-def wake_times(sleeps: DataFrame) -> DataFrame:
+def first_wake_times(current: DataFrame) -> DataFrame:
     """The earliest local time, `wake_ts`, at which a sleep other than a nap ended on each date, scored or not."""
-    ends = project(sleeps, *SLEEP, "seq", wake_ts=f"IF(NOT nap, {to_local_time('end_utc', 'timezone_offset')}, NULL)")
-    current = dedup_latest(ends, SLEEP).where("wake_ts IS NOT NULL")
-    return summarise(derive(current, date=day_of("wake_ts")), PERSON_DAY, wake_ts="min(wake_ts)")
+    woken = derive(current.where("wake_ts IS NOT NULL"), date=day_of("wake_ts"))
+    return summarise(woken, PERSON_DAY, wake_ts="min(wake_ts)")

@@ -11,7 +11,7 @@ from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, derive_once, fill_defaults, project, summarise
 from vitals.operators.daily import densify_calendar, filter_dates
 from vitals.operators.incremental import compare_versions
-from vitals.operators.rows import dedup_latest, union_by_name
+from vitals.operators.rows import Newest, dedup_latest, union_by_name
 from vitals.operators.smoothing import exponential_load
 from vitals.period import Period
 
@@ -66,9 +66,9 @@ def extract_activities(workouts: DataFrame, period: Period, *carried: str) -> Da
     )
 
 
-def activities(workouts: DataFrame, period: Period) -> DataFrame:
+def activities(workouts: DataFrame, period: Period, newest: Newest = dedup_latest) -> DataFrame:
     """Workouts without repeats: the newest row per person, date, type and duration."""
-    return dedup_latest(extract_activities(workouts, period), [*PERSON_DAY, "type", "duration"])
+    return newest(extract_activities(workouts, period), [*PERSON_DAY, "type", "duration"])
 
 
 def training_days(workouts: DataFrame, *, skip_missing_hr: bool = False) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from vitals.functions.numbers import finite
-from vitals.operators import PERSON_DAY
+from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, fill_defaults, project, summarise
-from vitals.operators.daily import carry_forward, filter_dates
-from vitals.operators.rows import dedup_latest
+from vitals.operators.daily import BY_DATE, carry_forward, filter_dates
+from vitals.operators.rows import dedup_latest, union_by_name
 from vitals.period import Period
 from vitals.plans.training import STRENGTH_TYPE
 from vitals.sources.schemas import WATCH_STATS
@@ -18,6 +18,8 @@ _PREDICTIONS = {
     "predicted_marathon": "time_marathon",
 }
 
+_MEASURED = "distance > 0"
+
 
 def extract_wellness(watch_days: DataFrame) -> DataFrame:
     """Every successful fetch of a dated watch day, flattened. A failed fetch has no stats and never erases a day."""
@@ -51,12 +53,25 @@ def observed_days(watch_days: DataFrame, activities: DataFrame, period: Period)
 
 
 def complete_days(observed: DataFrame) -> DataFrame:
-    """Add `vo2max` and turn missing numbers into 0. Completed days can be completed again, with later ones.
+    """Add `vo2max` and turn missing numbers into 0.
 
     The watch measures VO2max only when the wearer covers some distance, so other days take the last such value.
+    `earlier_vo2max` is what a day took over from those before it, so that a later run can resume there.
+    """
+    earlier = f"lag(IF({_MEASURED}, own_vo2max, NULL)) IGNORE NULLS {BY_DATE}"
+    carried = derive(observed, vo2max=carry_forward("own_vo2max", trusted=_MEASURED), earlier_vo2max=earlier)
+    numbers = [name for name, kind in carried.dtypes if kind == "double" and not name.endswith("_vo2max")]
+    return fill_defaults(carried, numbers)
+
+
+def resumed_days(observed: DataFrame, superseded: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Complete the days from each cut on, with the VO2max that the first of the superseded days took over.
+
+    The result includes one stand-in day before each cut, which carries that value.
     """
-    carried = derive(observed, vo2max=carry_forward("own_vo2max", trusted="distance > 0"))
-    return fill_defaults(carried, [name for name, kind in carried.dtypes if kind == "double" and name != "own_vo2max"])
+    taken_over = summarise(superseded, PERSON, own_vo2max="min_by(earlier_vo2max, date)").join(cuts, list(PERSON))
+    seeds = project(taken_over, *PERSON, "own_vo2max", date="date_sub(cut, 1)", distance="1D")
+    return complete_days(union_by_name([observed, seeds]))
 
 
 def wellness_daily(watch_days: DataFrame, activities: DataFrame, period: Period) -> DataFrame:

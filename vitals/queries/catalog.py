@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from vitals.queries import cleaned, dashboards, glucose, models, quality, refreshes, streams
+from vitals.queries import cleaned, dashboards, glucose, models, quality, refreshes, stored, streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (cleaned, refreshes, dashboards, glucose, models, quality, streams)
+    for module in (cleaned, refreshes, dashboards, glucose, models, quality, stored, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

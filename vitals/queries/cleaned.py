@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.jobs.refresh import STEPS, refresh
+from vitals.jobs.refresh import STEPS, new_store
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import journal, training
 from vitals.queries.inputs import read_table
@@ -14,9 +14,7 @@ JOURNAL_EXPORT_DAILY = Table("journal_export_daily", tables.DAY_COLUMNS | dict.f
 
 
 def _build(spark: SparkSession, data_dir: str, period: Period, table: Table) -> DataFrame:
-    store = Store.new(spark)
-    refresh(parquet_feeds(spark, data_dir), store, period, [STEPS[table.name]]).raise_for_failures()
-    return store.read(table)
+    return new_store(spark, parquet_feeds(spark, data_dir), period, [STEPS[table.name]]).read(table)
 
 
 def body_daily(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

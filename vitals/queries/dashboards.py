@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitals.jobs import publish
 from vitals.period import DEFAULT_PERIOD, Period
-from vitals.plans import charts, commentary, nutrition, overview
+from vitals.plans import board, charts, commentary, integration, nutrition, overview
 from vitals.plans import scorecard as summary
 from vitals.plans.cleaning import Cleaned
-from vitals.queries.inputs import read_table
+from vitals.queries.inputs import as_store, read_table, read_tables
 from vitals.sources.store import Store, Table
-from vitals.sources.tables import DASHBOARD_DAILY, GLUCOSE_READINGS, INTEGRATED_DAILY, MEAL_ITEMS, SLEEP_RECOVERY
+from vitals.sources.tables import (
+    DASHBOARD_DAILY,
+    GLUCOSE_READINGS,
+    INTEGRATED_DAILY,
+    MEAL_ITEMS,
+    PROFILES,
+    SLEEP_RECOVERY,
+)
 
 # The session setting that names the language model for commentary.
 COMMENTARY_MODEL = "spark.vitals.commentary.model"
@@ -53,12 +60,25 @@ def scorecard_digest(spark: SparkSession, data_dir: str, period: Period = DEFAUL
     return summary.scorecard_digest(period_comparison(spark, data_dir, period))
 
 
+def scorecard_findings(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each person's indicators in sentences, sorted by whether they need attention."""
+    return commentary.scorecard_findings(scorecard(spark, data_dir, period))
+
+
 def scorecard_commentary(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Insights on each person's scorecard: by the language model that the session names, or else by rules."""
-    graded = scorecard(spark, data_dir, period)
-    if model := spark.conf.get(COMMENTARY_MODEL, None):
-        return commentary.model_commentary(graded, commentary.pretrained_model(model))
-    return commentary.rule_commentary(graded)
+    """Insights on each person's scorecard, written by the language model that the session names."""
+    if not (model := spark.conf.get(COMMENTARY_MODEL, None)):
+        raise ValueError(f"Commentary needs a language model: name one in the setting {COMMENTARY_MODEL}.")
+    return commentary.model_commentary(scorecard(spark, data_dir, period), commentary.pretrained_model(model))
+
+
+def key_indicator_board(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each person's key indicators with their supporting metrics and drivers: latest value and last month's mean."""
+    if store := as_store(spark, data_dir):
+        days = integration.with_height(store.read(INTEGRATED_DAILY), store.read(PROFILES))
+    else:
+        days = Cleaned.of(spark, data_dir, period).days_with_height
+    return board.key_indicator_board(days, period.today)
 
 
 def overview_cards(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -98,12 +118,12 @@ def trend_series(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PE
 
 def day_detail(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily glucose view: each day's list position, status, peak, zone counts and sleep interval."""
-    days, readings = (read_table(spark, data_dir, period, table) for table in (INTEGRATED_DAILY, GLUCOSE_READINGS))
+    days, readings = read_tables(spark, data_dir, period, INTEGRATED_DAILY, GLUCOSE_READINGS, parse_once=True).values()
     return charts.day_detail(days, readings)
 
 
 def day_glucose_curve(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The daily glucose chart: every reading with its zone, and whether it fell into that day's sleep."""
+    """The daily glucose chart: every reading with its zone, and whether it fell into a main sleep."""
     readings, nights = (read_table(spark, data_dir, period, table) for table in (GLUCOSE_READINGS, SLEEP_RECOVERY))
     return charts.day_glucose_curve(readings, nights)
 

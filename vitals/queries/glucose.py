@@ -1,29 +1,45 @@
-"""Glucose studies, and the response of glucose to meals."""
+"""Glucose studies, and the response of glucose to meals.
+
+The meal studies take the timed meals from `data_dir`, and the readings from a `store` if one is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.period import DEFAULT_PERIOD, Period
-from vitals.plans import glucose, meals
+from vitals.plans import drivers, glucose, meals
 from vitals.plans.cleaning import Cleaned
-from vitals.queries.inputs import read_table
+from vitals.queries.inputs import as_store, read_table, read_tables
 from vitals.session import materialize
-from vitals.sources.tables import GLUCOSE_READINGS
+from vitals.sources.feeds import parquet_feeds
+from vitals.sources.store import Store
+from vitals.sources.tables import GLUCOSE_DAILY, GLUCOSE_READINGS, INTEGRATED_DAILY
 
 
-def _meals_and_readings(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
-    cleaned = Cleaned.of(spark, data_dir, period)
-    return meals.clean_meals(cleaned.feeds("timed_meals"), period), cleaned.glucose_readings
+def _meals(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return meals.clean_meals(parquet_feeds(spark, data_dir)("timed_meals"), period)
+
+
+def _meals_and_readings(
+    spark: SparkSession, data_dir: str, period: Period, store: Store | None
+) -> tuple[DataFrame, DataFrame]:
+    return _meals(spark, data_dir, period), read_table(spark, data_dir, period, GLUCOSE_READINGS, store)
+
+
+def _readings_parsed_once(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return read_tables(spark, data_dir, period, GLUCOSE_READINGS, parse_once=True)[GLUCOSE_READINGS.name]
 
 
 def glucose_day_targets(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each day's whole-day mean, variability and wake-up value, tested against their targets."""
+    if store := as_store(spark, data_dir):
+        return glucose.stored_day_targets(store.read(GLUCOSE_READINGS), store.read(GLUCOSE_DAILY))
     cleaned = Cleaned.of(spark, data_dir, period)
     return glucose.day_targets(cleaned.glucose_readings, cleaned.wake_times)
 
 
 def glucose_forward_peak(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every reading with the highest value of the two hours that start with it."""
-    return glucose.readings_with_peak(read_table(spark, data_dir, period, GLUCOSE_READINGS))
+    return glucose.readings_with_peak(_readings_parsed_once(spark, data_dir, period))
 
 
 def glucose_time_in_range(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -36,42 +52,68 @@ def glucose_hourly_percentiles(spark: SparkSession, data_dir: str, period: Perio
     return glucose.hourly_percentiles(read_table(spark, data_dir, period, GLUCOSE_READINGS))
 
 
-def meal_glucose_timeline(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def meal_glucose_timeline(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Readings and timed meals on one timeline per person."""
-    return meals.meal_glucose_timeline(*_meals_and_readings(spark, data_dir, period))
+    readings = _readings_parsed_once(spark, store.root if store else data_dir, period)
+    return meals.meal_glucose_timeline(_meals(spark, data_dir, period), readings)
 
 
-def meal_nearest_reading(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def meal_nearest_reading(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Every timed meal with the person's nearest reading, before or after it."""
-    return meals.nearest_readings(*_meals_and_readings(spark, data_dir, period))
+    return meals.nearest_readings(*_meals_and_readings(spark, data_dir, period, store))
 
 
-def meal_response(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def meal_response(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Every fully logged meal with its nutrients and the two-hour glucose peak that followed."""
-    return meals.meal_response(*_meals_and_readings(spark, data_dir, period))
+    return meals.meal_response(*_meals_and_readings(spark, data_dir, period, store))
 
 
-def worst_meals(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def worst_meals(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Each person's ten meals with the greatest rise in glucose."""
-    return meals.worst_meals(*_meals_and_readings(spark, data_dir, period))
+    return meals.worst_meals(*_meals_and_readings(spark, data_dir, period, store))
+
+
+def worst_situations(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
+    """Each person's ranking of the habits and recovery levels after which their meals raise glucose most."""
+    folder = store.root if store else data_dir
+    days, readings = read_tables(spark, folder, period, INTEGRATED_DAILY, GLUCOSE_READINGS, parse_once=True).values()
+    return drivers.worst_situations(meals.meal_rises(_meals(spark, data_dir, period), readings), days)
 
 
-def meal_response_model(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def meal_response_model(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """How much each gram of each nutrient moves each person's two-hour peak, ranked by size."""
-    return meals.nutrient_effects(meals.fit_meal_response(meal_response(spark, data_dir, period)))
+    return meals.nutrient_effects(meals.fit_meal_response(meal_response(spark, data_dir, period, store)))
 
 
-def meal_predictions(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def meal_predictions(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Every meal's peak beside the one that the person's model predicts from its nutrients."""
-    responses = materialize(meal_response(spark, data_dir, period), "meal-responses")
+    responses = materialize(meal_response(spark, data_dir, period, store), "meal-responses")
     return meals.predict_peaks(responses, meals.fit_meal_response(responses))
 
 
-def meal_top_residuals(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def meal_top_residuals(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Each person's five meals whose peak their nutrients explain least."""
-    return meals.top_residuals(meal_predictions(spark, data_dir, period))
+    return meals.top_residuals(meal_predictions(spark, data_dir, period, store))
 
 
-def nutrient_peak_correlation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def nutrient_peak_correlation(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """How strongly each nutrient goes with the two-hour peak across everyone, overall and within persons."""
-    return meals.nutrient_peak_correlation(meal_response(spark, data_dir, period))
+    return meals.nutrient_peak_correlation(meal_response(spark, data_dir, period, store))

@@ -8,7 +8,24 @@ from vitals.plans.cleaning import Cleaned
 from vitals.sources.store import Store, Table
 
 
-def read_table(spark: SparkSession, data_dir: str, period: Period, table: Table) -> DataFrame:
-    """A table as it is stored, if the folder is a refreshed store; otherwise derived from the raw feeds in it."""
+def as_store(spark: SparkSession, data_dir: str) -> Store | None:
+    """The folder as a store, if a refresh has run on it."""
     store = Store(spark, data_dir)
-    return store.read(table) if last_run(store) else Cleaned.of(spark, data_dir, period).read(table)
+    return store if last_run(store) else None
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, period: Period, table: Table, store: Store | None = None
+) -> DataFrame:
+    """A table as it is stored, if a store is given or the folder is one; otherwise derived from the folder's feeds."""
+    return (store or as_store(spark, data_dir) or Cleaned.of(spark, data_dir, period)).read(table)
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, period: Period, *wanted: Table, parse_once: bool = False
+) -> dict[str, DataFrame]:
+    """Several tables by name. `parse_once` is for reports that use the readings more than once."""
+    if store := as_store(spark, data_dir):
+        return {table.name: store.read(table) for table in wanted}
+    cleaned = Cleaned.of(spark, data_dir, period)
+    return (cleaned.parsing_once() if parse_once else cleaned).read_all(*wanted)

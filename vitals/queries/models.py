@@ -1,4 +1,7 @@
-"""Fitted models of training stress, and the analysis of what drives sleep, recovery and body fat."""
+"""Fitted models of training stress, and the analysis of what drives sleep, recovery and body fat.
+
+The stress models take the outside log from `data_dir`, and the workouts from a `store` if one is given.
+"""
 
 from datetime import date
 
@@ -7,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.jobs import models
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import drivers, run_models, stress_models
-from vitals.plans.cleaning import Cleaned
 from vitals.queries.inputs import read_table
 from vitals.session import materialize
 from vitals.sources.feeds import parquet_feeds
 from vitals.sources.store import Store
-from vitals.sources.tables import INTEGRATED_DAILY
+from vitals.sources.tables import ACTIVITIES, INTEGRATED_DAILY
 
 
-def _activities_and_log(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
-    cleaned = Cleaned.of(spark, data_dir, period)
-    return cleaned.activities, cleaned.feeds("workout_log")
+def _activities_and_log(
+    spark: SparkSession, data_dir: str, period: Period, store: Store | None
+) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, period, ACTIVITIES, store), parquet_feeds(spark, data_dir)("workout_log")
 
 
 def _runs_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,47 +28,64 @@ def _runs_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return runs, run_models.fit_holdout(runs)
 
 
-def stress_model_features(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_model_features(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """The training days that the outside log scores, with their totals: the table that the stress models learn from."""
-    return stress_models.model_features(*_activities_and_log(spark, data_dir, period))
+    return stress_models.model_features(*_activities_and_log(spark, data_dir, period, store))
 
 
-def stress_model_by_category(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_model_by_category(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Each athlete's own stress-score formula per activity category, with its fit and its equation as text."""
-    return stress_models.describe_models(stress_models.fit_by_athlete(stress_model_features(spark, data_dir, period)))
+    days = stress_model_features(spark, data_dir, period, store)
+    return stress_models.describe_models(stress_models.fit_by_athlete(days))
 
 
-def stress_model_attributions(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_model_attributions(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Every labelled day's score under the athlete's own formula, explained by the contribution of each feature."""
-    days = materialize(stress_model_features(spark, data_dir, period), "labelled-days")
+    days = materialize(stress_model_features(spark, data_dir, period, store), "labelled-days")
     return stress_models.attributions(days, stress_models.fit_by_athlete(days))
 
 
-def stress_feature_importance(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_feature_importance(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """The features of every athlete's formula, ranked by their mean absolute attribution."""
-    return stress_models.feature_importance(stress_model_attributions(spark, data_dir, period))
+    return stress_models.feature_importance(stress_model_attributions(spark, data_dir, period, store))
 
 
-def stress_model_pooled(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_model_pooled(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """The three built-in formulas, refitted on all athletes together."""
-    return stress_models.pooled_terms(stress_models.fit_pooled(stress_model_features(spark, data_dir, period)))
+    return stress_models.pooled_terms(stress_models.fit_pooled(stress_model_features(spark, data_dir, period, store)))
 
 
-def stress_model_robust(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_model_robust(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """The pooled formulas under the Huber loss, which double-logged and mistyped scores cannot pull far."""
-    return models.fit_robust_models(stress_model_features(spark, data_dir, period))
+    return models.fit_robust_models(stress_model_features(spark, data_dir, period, store))
 
 
-def stress_model_scoring(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_model_scoring(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """Store the pooled models, then estimate the outside score of every training day, labelled or not, with them."""
-    inputs, store = _activities_and_log(spark, data_dir, period), Store.new(spark)
-    models.store_pooled_models(store, stress_models.model_features(*inputs))
-    return models.score_with_stored_models(store, stress_models.model_features(*inputs, keep_unlabelled=True))
+    inputs, registry = _activities_and_log(spark, data_dir, period, store), Store.new(spark)
+    models.store_pooled_models(registry, stress_models.model_features(*inputs))
+    return models.score_with_stored_models(registry, stress_models.model_features(*inputs, keep_unlabelled=True))
 
 
-def stress_formula_validation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stress_formula_validation(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
     """The errors of the built-in formulas against the outside log, per athlete and category."""
-    return stress_models.formula_validation(*_activities_and_log(spark, data_dir, period))
+    return stress_models.formula_validation(*_activities_and_log(spark, data_dir, period, store))
 
 
 def single_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +134,11 @@ def driver_correlations(spark: SparkSession, data_dir: str, period: Period = DEF
     return drivers.driver_correlations(read_table(spark, data_dir, period, INTEGRATED_DAILY))
 
 
+def bedtime_sleep_effects(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """How each person's sleep score, time in bed and efficiency change with every hour later to bed."""
+    return drivers.bedtime_effects(read_table(spark, data_dir, period, INTEGRATED_DAILY))
+
+
 def recovery_driver_model(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, holdout_start: date = date(2024, 6, 1)
 ) -> DataFrame:

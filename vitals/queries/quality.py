@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.jobs import validation
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import quality
-from vitals.plans.cleaning import Cleaned
-from vitals.queries.inputs import read_table
+from vitals.queries.inputs import read_table, read_tables
 from vitals.session import materialize
 from vitals.sources import tables
 from vitals.sources.feeds import parquet_feeds
@@ -32,13 +31,25 @@ def load_verdicts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_P
 def missing_days(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The gaps in each person's sleep, nutrition, watch and weight history."""
     daily = (tables.SLEEP_RECOVERY, tables.NUTRITION_DAILY, tables.WELLNESS_DAILY, tables.BODY_DAILY)
-    return quality.missing_days(Cleaned.of(spark, data_dir, period).read_all(*daily))
+    return quality.missing_days(read_tables(spark, data_dir, period, *daily))
 
 
 def source_coverage(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each person's date range, number of days and first missing days in each of the seven daily sources."""
-    cleaned = Cleaned.of(spark, data_dir, period)
-    return quality.source_coverage(cleaned.read_all(*tables.DAILY_SOURCES), cleaned.profiles, period)
+    sources = read_tables(spark, data_dir, period, *tables.DAILY_SOURCES)
+    return quality.source_coverage(sources, read_table(spark, data_dir, period, tables.PROFILES), period)
+
+
+def future_dated_rows(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Who has rows dated after today, and in which table; one mistyped year is enough to blank a scorecard."""
+    unbounded = (
+        tables.SLEEP_RECOVERY,
+        tables.JOURNAL_DAILY,
+        tables.GLUCOSE_READINGS,
+        tables.GLUCOSE_DAILY,
+        tables.INTEGRATED_DAILY,
+    )
+    return quality.future_dated_rows(read_tables(spark, data_dir, period, *unbounded, parse_once=True), period.today)
 
 
 def column_completeness(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -21,6 +21,7 @@ from vitals.operators.rows import union_by_name
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import body, quality
 from vitals.plans.cleaning import Cleaned
+from vitals.queries.inputs import read_table, read_tables
 from vitals.session import materialize, new_folder
 from vitals.sources import tables
 from vitals.sources.csv_files import read_csv, write_csv
@@ -33,10 +34,7 @@ BODY_HISTORY = Table("body_history", {**tables.BODY_DAILY.columns, "seq": "BIGIN
 
 
 def _replay(spark: SparkSession, data_dir: str, period: Period, earlier: date, steps: Sequence[job.Step]) -> Store:
-    feeds, store = parquet_feeds(spark, data_dir), Store.new(spark)
-    job.refresh(as_landed_by(feeds, earlier), store, replace(period, today=earlier), steps).raise_for_failures()
-    job.refresh(feeds, store, period, steps).raise_for_failures()
-    return store
+    return job.replayed_store(spark, parquet_feeds(spark, data_dir), period, earlier, steps)
 
 
 def _replay_table(spark: SparkSession, data_dir: str, period: Period, earlier: date, table: Table) -> DataFrame:
@@ -46,9 +44,7 @@ def _replay_table(spark: SparkSession, data_dir: str, period: Period, earlier: d
 
 def full_refresh(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Fill an empty store with all twelve tables, and describe each person's rows in each of them."""
-    store = Store.new(spark)
-    job.refresh(parquet_feeds(spark, data_dir), store, period).raise_for_failures()
-    return job.describe_store(store)
+    return job.describe_store(job.new_store(spark, parquet_feeds(spark, data_dir), period))
 
 
 def nightly_refresh(
@@ -109,20 +105,24 @@ def training_load_resume(
 
 
 def lookback_drift(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    earlier: date = EARLIER,
+    store: Store | None = None,
 ) -> DataFrame:
     """The stored days that differ from a full rebuild because rows came too late for the week's look-back."""
     audited = (tables.ACTIVITIES, tables.WELLNESS_DAILY, tables.SLEEP_RECOVERY)
-    store = _replay(spark, data_dir, period, earlier, [job.STEPS[table.name] for table in audited])
+    store = store or _replay(spark, data_dir, period, earlier, [job.STEPS[table.name] for table in audited])
     rebuilt = Cleaned.of(spark, data_dir, period)
     return union_by_name(quality.table_drift(table, store.read(table), rebuilt.read(table)) for table in audited)
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each person's last date in each incrementally kept table, and the date from which the next refresh reloads."""
-    cleaned = Cleaned.of(spark, data_dir, period)
     incremental = [table for table in tables.CLEANED if table.name in job.LOOKBACK_DAYS]
-    return job.high_water_marks(cleaned.read_all(*incremental), cleaned.profiles, period)
+    stored = read_tables(spark, data_dir, period, *incremental)
+    return job.high_water_marks(stored, read_table(spark, data_dir, period, tables.PROFILES), period)
 
 
 def body_upsert(

@@ -1,9 +1,4 @@
-WITH stored_rows AS (
-    SELECT * FROM cleaned_dates
-    UNION ALL SELECT 'integrated_daily', user_id, date FROM integrated_daily
-    UNION ALL SELECT 'dashboard_daily', user_id, date FROM dashboard_daily
-)
 SELECT table_name, user_id, count(*) AS row_count, count(DISTINCT date) AS day_count, min(date) AS first_date,
     max(date) AS last_date
-FROM stored_rows
+FROM stored_dates
 GROUP BY table_name, user_id

@@ -1,12 +1,5 @@
-WITH rises AS (
-    SELECT m.user_id, meal_seq, m.ts, dish, n.glucose, max_glucose_2h, max_glucose_2h - n.glucose AS rise
-    FROM clean_meals m
-    JOIN meal_nearest_reading n USING (meal_seq)
-    JOIN glucose_forward_peak p ON p.seq = n.reading_seq
-    WHERE gap_seconds BETWEEN -900 AND 900
-)
 SELECT user_id,
     (row_number() OVER (PARTITION BY user_id ORDER BY rise DESC, max_glucose_2h DESC, meal_seq))::INT AS meal_rank,
     * EXCLUDE (user_id)
-FROM rises
+FROM meal_rises
 QUALIFY meal_rank <= 10

@@ -1,11 +1,15 @@
 """CSV for interchange: a dialect that carries any text there and back, and a reader for other systems' exports."""
 
+import io
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.functions.sql import array, literal, struct
+from vitals.functions.sql import array, literal
 from vitals.operators.columns import Columns, derive, project, require_columns, summarise
 from vitals.session import materialize
 from vitals.sources.schemas import ddl
@@ -38,27 +42,37 @@ def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
 
 
 def _find_headers(spark: SparkSession, folder: str, headers: list[str]) -> DataFrame:
-    """One row per non-empty `file`, with the `cells` of its header line: the first that names the most headers."""
-    wanted = array(map(literal, headers))
-    mentions = " OR ".join(f"contains(value, {literal(header)})" for header in headers)
-    cells = f"regexp_extract_all(concat(',', value), {literal(_CELL)})"
-    candidates = project(
-        spark.read.text(folder).where(mentions),
-        file="_metadata.file_path",
-        block="_metadata.file_block_start",
-        line="monotonically_increasing_id()",
-        cells=f"""transform({cells}, cell -> btrim(cell, '"'))""",
-    )
-    rank = struct(absent=f"size(array_except({wanted}, cells))", block="block", line="line")
-    found = summarise(candidates, ["file"], cells=f"min_by(cells, {rank})")
+    """One row per non-empty `file`, with the `cells` of its header line: the first that names the most headers.
+
+    Spark's readers cannot stop early, so tasks open the files themselves and read no further than a complete header.
+    """
+
+    def header_of(uri: str) -> list[str]:
+        storage, path = FileSystem.from_uri(uri)
+        best, most = [], 0
+        with io.TextIOWrapper(storage.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
+            for line in (line for line in lines if any(header in line for header in headers)):
+                cells = [cell.strip('"') for cell in re.findall(_CELL, f",{line.rstrip('\n')}")]
+                if (named := sum(header in cells for header in headers)) > most:
+                    best, most = cells, named
+                if most == len(headers):
+                    break
+        return best
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            cells = [header_of(uri) for uri in files["file"].to_pylist()]
+            yield files.append_column("cells", pa.array(cells, pa.list_(pa.string())))
+
     files = project(spark.read.format("binaryFile").load(folder).where("length > 0"), file="_metadata.file_path")
-    return derive(files.join(found, "file", "left"), absent=f"array_except({wanted}, coalesce(cells, array()))")
+    found = files.mapInArrow(find, "file STRING, cells ARRAY<STRING>")
+    return derive(found, absent=f"array_except({array(map(literal, headers))}, cells)")
 
 
 def read_by_header(spark: SparkSession, folder: str, columns: Columns, headers: Mapping[str, str]) -> DataFrame:
     """Read exports whose files may each start with a preamble line and order their columns differently.
 
-    Spark's reader can do neither. So a cheap line scan finds each file's header, and the positions are joined to
+    Spark's reader can do neither. So each file's header is looked up first, and the positions are joined to
     the cells by file. Cells that do not fit their declared type are null.
 
     Args:

@@ -13,25 +13,34 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.operators.columns import Columns, conform_schema, project, require_columns
+from vitals.operators.columns import Columns, conform_schema, derive, project, require_columns
+from vitals.operators.daily import filter_dates
 from vitals.session import new_folder
 from vitals.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from vitals.sources.schemas import ddl, no_rows
 
 _PART = "part"
 
+# The partition in which a table by month may set apart the rows that the next run will replace.
+OPEN = -1
+
+# Into how many partitions `by_days_and_person` divides a span of days. It must not change under an existing store.
+PERSON_BUCKETS = 4
+
 
 def by_month(column: str = "date") -> str:
     """The partition expression that puts June 2024 into 202406."""
     return f"year({column}) * 100 + month({column})"
 
 
-def by_week(column: str = "date") -> str:
-    """The partition expression that puts the 26th ISO week of 2024 into 202426, for tables of single readings."""
-    return f"extract(YEAROFWEEK FROM {column}) * 100 + weekofyear({column})"
+def by_days_and_person(days: int, column: str = "date") -> str:
+    """The partition expression for tables that change a few rows at a time: spans of days, by a hash of the person."""
+    span = f"floor(unix_date(CAST({column} AS DATE)) / {days})"
+    return f"{span} * {PERSON_BUCKETS} + pmod(hash(user_id), {PERSON_BUCKETS})"
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,7 @@ class Table:
         bookkeeping: Further stored columns that only the jobs which maintain the table need.
         clustered: Shuffle before writing, so that rows which share the key's first column share a file. Most tables
             come out of a shuffle that has already sized their tasks, and are spared another.
+        gathered: Shuffle by partition alone before writing, so that many partitions do not mean many more files.
     """
 
     name: str
@@ -53,6 +63,7 @@ class Table:
     partition: str | None = by_month()
     bookkeeping: Columns = field(default_factory=dict)
     clustered: bool = False
+    gathered: bool = False
     file_format: str = "parquet"
 
     @property
@@ -72,6 +83,10 @@ class Ledger:
         self._path = self._hadoop.fs.Path
         self._folder = folder
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._last_seen = 0
+
+    def _record(self, number: int) -> object:
+        return self._path(f"{self._folder}/{number:09d}.json")
 
     def _matches(self, pattern: str) -> Sequence:
         """Hadoop's statuses of the paths that match a pattern, sorted by path."""
@@ -81,20 +96,27 @@ class Ledger:
         """The paths that match a pattern, which is relative to the folder."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
-    def latest(self) -> dict | None:
-        """The last record, with its `number`."""
-        records = self._matches("[0-9]*.json")
-        if not records:
-            return None
-        with closing(self._files.open(records[-1].getPath())) as stream:
+    def get(self, number: int) -> dict:
+        with closing(self._files.open(self._record(number))) as stream:
             return json.loads(self._hadoop.io.IOUtils.readFullyToByteArray(stream))
 
+    def latest(self) -> dict | None:
+        """The last record, with its `number`. The folder is listed once; later calls only look for successors."""
+        if not (number := self._last_seen):
+            if not (records := self._matches("[0-9]*.json")):
+                return None
+            number = int(records[-1].getPath().getName().removesuffix(".json"))
+        while self._files.exists(self._record(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.get(number)
+
     def add(self, number: int, **record: object) -> None:
         """Write a record under a number that must still be free."""
         draft = self._path(f"{self._folder}/draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft)) as stream:
             stream.write(json.dumps({"number": number, **record}, indent=1).encode())
-        target = self._path(f"{self._folder}/{number:09d}.json")
+        target = self._record(number)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"Another job has written {target.toString()}; a table can have only one writer.")
 
@@ -109,6 +131,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ledgers: dict[str, Ledger] = {}
 
     @classmethod
     def new(cls, spark: SparkSession) -> "Store":
@@ -116,39 +139,51 @@ class Store:
         return cls(spark, new_folder(spark, "store"))
 
     def ledger(self, name: str) -> Ledger:
-        return Ledger(self.spark, f"{self.root}/{name}")
+        if name not in self._ledgers:
+            self._ledgers[name] = Ledger(self.spark, f"{self.root}/{name}")
+        return self._ledgers[name]
 
-    def _version(self, name: str) -> dict:
+    def version(self, name: str) -> dict:
+        """A table's current `number`, the `tag` of its last write, and its `folders`."""
         return self.ledger(name).latest() or {"number": 0, "tag": None, "folders": []}
 
     def has(self, table: Table, tag: str) -> bool:
         """Whether the table's last write carried this tag."""
-        return self._version(table.name)["tag"] == tag
+        return self.version(table.name)["tag"] == tag
 
     def partitions(self, table: Table, least_folders: int = 1) -> set[int]:
         """The partitions that hold data, or those whose data is spread over at least that many folders."""
-        counts = Counter(map(_partition, self._version(table.name)["folders"]))
+        counts = Counter(map(partition_of, self.version(table.name)["folders"]))
         return {partition for partition, folders in counts.items() if folders >= least_folders}
 
+    def partitions_from(self, table: Table, rows: DataFrame) -> set[int]:
+        """In a table `by_days_and_person`, the partitions that hold these people from these rows' days on."""
+        if not (stored := self.partitions(table)):
+            return set()
+        firsts = {first % PERSON_BUCKETS: first for first in sorted(table.partitions_of(rows), reverse=True)}
+        return {partition for partition in stored if partition >= firsts.get(partition % PERSON_BUCKETS, partition + 1)}
+
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's current files."""
         return [
             f"{self.root}/{table.name}/{folder}"
-            for folder in self._version(table.name)["folders"]
-            if partitions is None or _partition(folder) in partitions
+            for folder in self.version(table.name)["folders"]
+            if partitions is None or partition_of(folder) in partitions
         ]
 
     def unused_folders(self) -> list[str]:
         """All tables' folders of earlier versions and of failed writes. They can go once no job uses the store."""
         unused = []
         for name in sorted({path.split("/")[-2] for path in Ledger(self.spark, self.root).glob("*/[0-9]*.json")}):
-            current = set(self._version(name)["folders"])
+            current = set(self.version(name)["folders"])
             unused += [path for path in self.ledger(name).glob(f"*/{_PART}=*") if _relative(path) not in current]
         return unused
 
     def read_stored(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, with its bookkeeping columns."""
-        folders = self.folders(table, partitions)
+        return self.read_folders(table, self.folders(table, partitions))
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table.stored_columns)
         options = READ_OPTIONS if table.file_format == "csv" else {}
@@ -158,28 +193,44 @@ class Store:
         """The table, or some of its partitions. Later writes do not change the result."""
         return self.read_stored(table, partitions).drop(*table.bookkeeping)
 
+    def read_days(self, table: Table, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of a table by month between two dates, both included. No other month is opened."""
+        months = range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
+        wanted = {partition for partition in self.partitions(table) if partition == OPEN or partition in months}
+        return filter_dates(self.read(table, wanted), first, last)
+
     def write(
-        self, table: Table, rows: DataFrame, *, replacing: Collection[int] | None = None, tag: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        replacing: Collection[int] | None = None,
+        tag: str | None = None,
+        is_open: str = "false",
     ) -> None:
-        """Add rows and, in the same step, drop the partitions in `replacing`: by default, the whole table."""
-        version = self._version(table.name)
+        """Add rows and, in the same step, drop the partitions in `replacing`: by default, the whole table.
+
+        Rows that meet the condition `is_open` go to the partition `OPEN` instead of their own.
+        """
+        version = self.version(table.name)
         if tag is not None and version["tag"] == tag:
             return
         require_columns(rows, table.stored_columns, f"table {table.name}")
-        kept = [] if replacing is None else [path for path in version["folders"] if _partition(path) not in replacing]
-        added = self._write_files(table, conform_schema(rows, table.stored_columns))
+        kept = [path for path in version["folders"] if replacing is not None and partition_of(path) not in replacing]
+        added = self._write_files(table, rows, is_open)
         self.ledger(table.name).add(version["number"] + 1, tag=tag, folders=kept + added)
 
-    def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write_files(self, table: Table, rows: DataFrame, is_open: str) -> list[str]:
         """Write to a new folder. Unlike repartitioning, rebalancing splits the task of a hot key."""
         batch = uuid.uuid4().hex
         path = f"{self.root}/{table.name}/{batch}"
         if table.partition is None:
             parts, path = [], f"{path}/{_PART}=0"
         else:
-            parts, rows = [_PART], project(rows, "*", **{_PART: table.partition})
-        if table.clustered:
-            rows = rows.hint("rebalance", *parts, table.key[0])
+            parts, rows = [_PART], derive(rows, **{_PART: f"IF({is_open}, {OPEN}, {table.partition})"})
+        rows = conform_schema(rows, {**table.stored_columns, **dict.fromkeys(parts, "BIGINT")})
+        if table.clustered or table.gathered:
+            rows = rows.hint("rebalance", *parts, *(table.key[:1] if table.clustered else ()))
         options = WRITE_OPTIONS if table.file_format == "csv" else {}
         rows.sortWithinPartitions(*parts, *table.key).write.save(path, table.file_format, partitionBy=parts, **options)
         return [_relative(folder) for folder in self.ledger(table.name).glob(f"{batch}/{_PART}=*")]
@@ -189,5 +240,6 @@ def _relative(path: str) -> str:
     return "/".join(path.split("/")[-2:])
 
 
-def _partition(folder: str) -> int:
+def partition_of(folder: str) -> int:
+    """The partition whose rows a folder holds."""
     return int(folder.rpartition("=")[2])

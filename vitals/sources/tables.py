@@ -1,6 +1,6 @@
 """The ten cleaned tables and the two published ones."""
 
-from vitals.sources.schemas import WATCH_STATS, typed
+from vitals.sources.schemas import FEED_COLUMNS, WATCH_STATS, typed
 from vitals.sources.store import Table
 
 DAY_COLUMNS = {"user_id": "BIGINT", "date": "DATE"}
@@ -58,7 +58,7 @@ WELLNESS_DAILY = Table(
         **typed("DOUBLE", "predicted_5k predicted_10k predicted_half predicted_marathon vo2max"),
         **typed("DOUBLE", "training_load device_tss duration distance elevation_gain strength_minutes"),
     },
-    bookkeeping={"own_vo2max": "DOUBLE", **_LOADED_RUN},
+    bookkeeping=typed("DOUBLE", "own_vo2max earlier_vo2max") | _LOADED_RUN,
 )
 
 TRAINING_LOAD = Table(
@@ -137,5 +137,8 @@ DASHBOARD_DAILY = Table(
     },
 )
 
+# A copy of the profiles as of the last refresh, so that reports need nothing but the store.
+PROFILES = Table("profiles", FEED_COLUMNS["profiles"], key=("user_id",), partition=None)
+
 CLEANED = (ACTIVITIES, MEAL_ITEMS, GLUCOSE_READINGS, *DAILY_SOURCES)
 PUBLISHED = (INTEGRATED_DAILY, DASHBOARD_DAILY)

@@ -6,19 +6,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.functions.times import as_instant, day_of, day_of_instant, interval
+from vitals.functions.times import day_of, interval
 from vitals.jobs.merges import append, upsert
 from vitals.jobs.validation import FEED_REJECTS
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
+from vitals.operators.rows import union_by_name
 from vitals.operators.temporal import PERSON_INSTANT, merge_intervals
 from vitals.period import Period
-from vitals.plans.glucose import DAY_STATISTICS, RANGE_HIGH, glucose_readings
+from vitals.plans.glucose import RANGE_HIGH, glucose_readings
 from vitals.plans.quality import unusable_rows
 from vitals.session import cached, run_together
 from vitals.sources.feeds import Feeds
 from vitals.sources.schemas import typed
-from vitals.sources.store import Store, Table, by_month, by_week
+from vitals.sources.store import Store, Table, by_days_and_person, by_month
 from vitals.sources.tables import DAY_COLUMNS
 from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, batch_tag, start
 
@@ -28,8 +29,22 @@ EPISODE_GAP = timedelta(minutes=30)
 # Local time runs up to a day ahead of the UTC time of landing.
 _ON_TIME = f"{DAYS_LATE} BETWEEN -1 AND {ALLOWED_LATENESS_DAYS}"
 
-# An on-time reading trails the newest one by less than its lateness, the day ahead, and the rest of that day.
-_WATERMARK_DELAY = f"{ALLOWED_LATENESS_DAYS + 2} days"
+# A batch's share of a day, with `squares` as the sum of squared distances from the mean.
+_DAY_PARTS = {
+    "readings": "count(*)",
+    "mean_glucose": "avg(glucose)",
+    "squares": "var_pop(glucose) * count(*)",
+    "max_glucose": "max(glucose)",
+}
+
+# How a day's stored row and a batch's add up; either may be absent.
+_MEANS_APART = "(max(mean_glucose) - min(mean_glucose))"
+_DAY_SUMS = {
+    "readings": "sum(readings)",
+    "mean_glucose": f"IF({_MEANS_APART} = 0, max(mean_glucose), sum(readings * mean_glucose) / sum(readings))",
+    "squares": f"sum(squares) + pow({_MEANS_APART}, 2) * min(readings) * max(readings) / sum(readings)",
+    "max_glucose": "max(max_glucose)",
+}
 
 _EPISODE_MEASURES = {"readings": "sum(readings)", "peak_glucose": "max(peak_glucose)"}
 
@@ -43,23 +58,29 @@ LIVE_READINGS = Table(
         "glucose": "DOUBLE",
     },
     key=("user_id", "ts", "device_serial", "record_type"),
-    partition=by_week("ts"),
+    partition=by_days_and_person(1, "ts"),
+    gathered=True,
 )
 LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects", partition=by_month("landed_at"))
 LIVE_GLUCOSE_DAYS = Table(
     "live_glucose_days",
     {**DAY_COLUMNS, "readings": "BIGINT", **typed("DOUBLE", "mean_glucose std_glucose max_glucose")},
-    clustered=True,
+    partition=by_days_and_person(7),
+    bookkeeping={"squares": "DOUBLE"},
+    gathered=True,
 )
 
 # How many of a person's readings were not on time, by the day on which they landed.
-LIVE_OFF_TIME_READINGS = Table("live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"}, clustered=True)
+LIVE_OFF_TIME_READINGS = Table(
+    "live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"}, partition=by_days_and_person(7), gathered=True
+)
 
 LIVE_GLUCOSE_SPIKES = Table(
     "live_glucose_spikes",
     {"user_id": "BIGINT", **typed("TIMESTAMP_NTZ", "start_ts end_ts"), "readings": "BIGINT", "peak_glucose": "DOUBLE"},
     key=("user_id", "start_ts"),
-    partition=by_month("start_ts"),
+    partition=by_days_and_person(7, "end_ts"),
+    gathered=True,
 )
 
 
@@ -76,28 +97,34 @@ def keep_readings(feeds: Feeds, store: Store, period: Period, every: str | None
     return start(feeds("glucose_export"), store, LIVE_READINGS.name, apply, every)
 
 
+def _add_to_days(store: Store, table: Table, parts: DataFrame, tag: str, **derived: str) -> None:
+    """Add a batch's parts of days to the stored days, once per tag."""
+    if touched := table.partitions_of(parts):
+        sums = {name: total for name, total in _DAY_SUMS.items() if name in table.stored_columns}
+        days = summarise(union_by_name([store.read_stored(table, touched), parts]), PERSON_DAY, **sums)
+        store.write(table, derive(days, **derived), replacing=touched, tag=tag)
+
+
 def keep_daily_glucose(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep whole-day statistics of on-time readings in `LIVE_GLUCOSE_DAYS`, and count the others.
 
-    Days are tumbling windows whose state a watermark evicts, so files must come in the order in which they landed.
-    A reading that is not on time is timed by its landing, which keeps a wrong clock from moving the watermark.
+    A reading's own two times tell whether it is on time, and the statistics of parts of a day add up. So there is no
+    watermark and no state but the tables, and files may come in any order.
     """
     judged = derive(glucose_readings(feeds("glucose_export"), period), on_time=_ON_TIME)
-    timed = derive(judged, event_time=as_instant("IF(on_time, ts, landed_at)"))
-    in_days = project(timed.withWatermark("event_time", _WATERMARK_DELAY), "*", "window(event_time, '1 day')")
-    windows = summarise(in_days, [*PERSON, "on_time", "window"], readings="count(*)", **DAY_STATISTICS)
+    dated = project(judged, *PERSON, "on_time", "glucose", date=f"IF(on_time, date, {day_of('landed_at')})")
+    deviation = "sqrt(try_divide(squares, readings - 1))"
 
-    def apply(updated: DataFrame, _: int) -> None:
-        with cached(derive(updated, date=day_of_instant("window.start"))) as days:
-            # Counting runs the stateful step once, in full; the two writes then read its cached output.
-            if days.count():
-                run_together(
-                    days.sparkSession,
-                    lambda: upsert(store, LIVE_GLUCOSE_DAYS, days.where("on_time"), order="readings"),
-                    lambda: upsert(store, LIVE_OFF_TIME_READINGS, days.where("NOT on_time"), order="readings"),
-                )
+    def apply(readings: DataFrame, batch: int) -> None:
+        tag = batch_tag(batch)
+        with cached(summarise(readings, [*PERSON_DAY, "on_time"], **_DAY_PARTS)) as parts:
+            run_together(
+                parts.sparkSession,
+                lambda: _add_to_days(store, LIVE_GLUCOSE_DAYS, parts.where("on_time"), tag, std_glucose=deviation),
+                lambda: _add_to_days(store, LIVE_OFF_TIME_READINGS, parts.where("NOT on_time"), tag),
+            )
 
-    return start(windows, store, LIVE_GLUCOSE_DAYS.name, apply, every)
+    return start(dated, store, LIVE_GLUCOSE_DAYS.name, apply, every)
 
 
 def _episodes_within_days(high_readings: DataFrame) -> DataFrame:
@@ -107,11 +134,12 @@ def _episodes_within_days(high_readings: DataFrame) -> DataFrame:
     return merge_intervals(points, PERSON_DAY, EPISODE_GAP, **_EPISODE_MEASURES).drop("date")
 
 
-def _months_in_reach(store: Store, pieces: DataFrame) -> set[int]:
+def _partitions_in_reach(store: Store, pieces: DataFrame) -> set[int]:
     """The partitions of the stored episodes that the new pieces may extend or join."""
     gap = interval(EPISODE_GAP)
     reach = summarise(pieces, PERSON, earliest=f"min(start_ts) - {gap}", latest=f"max(end_ts) + {gap}")
-    stored = store.read(LIVE_GLUCOSE_SPIKES).join(reach, list(PERSON))
+    recent = store.partitions_from(LIVE_GLUCOSE_SPIKES, project(reach, *PERSON, end_ts="earliest"))
+    stored = store.read(LIVE_GLUCOSE_SPIKES, recent).join(reach, list(PERSON))
     return LIVE_GLUCOSE_SPIKES.partitions_of(stored.where("end_ts > earliest AND start_ts < latest"))
 
 
@@ -119,15 +147,16 @@ def keep_spikes(feeds: Feeds, store: Store, period: Period, every: str | None =
     """Keep the episodes of on-time readings above the range in `LIVE_GLUCOSE_SPIKES`, open ones included.
 
     A session window would show an episode only once the week's watermark had passed it. Episodes can be merged, so
-    each batch finds its own, day by day, and merges them with the stored ones that they can reach.
+    each batch finds its own, day by day, and merges them with the stored ones that they can reach. Those
+    are filed by their end, so however long they are, they lie in the batch's own weeks or later ones.
     """
     high = glucose_readings(feeds("glucose_export"), period).where(f"{_ON_TIME} AND glucose > {RANGE_HIGH}")
 
     def apply(readings: DataFrame, batch: int) -> None:
         with cached(_episodes_within_days(readings)) as pieces:
-            months = _months_in_reach(store, pieces)
-            known = store.read(LIVE_GLUCOSE_SPIKES, months).unionByName(pieces)
+            reached = _partitions_in_reach(store, pieces)
+            known = store.read(LIVE_GLUCOSE_SPIKES, reached).unionByName(pieces)
             episodes = merge_intervals(known, PERSON, EPISODE_GAP, **_EPISODE_MEASURES)
-            store.write(LIVE_GLUCOSE_SPIKES, episodes, replacing=months, tag=batch_tag(batch))
+            store.write(LIVE_GLUCOSE_SPIKES, episodes, replacing=reached, tag=batch_tag(batch))
 
     return start(project(high, *PERSON_INSTANT, "glucose"), store, LIVE_GLUCOSE_SPIKES.name, apply, every)

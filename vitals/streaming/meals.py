@@ -15,7 +15,7 @@ from vitals.plans.meals import clean_meals, meal_peaks
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
 from vitals.sources.schemas import typed
-from vitals.sources.store import Store, Table, by_month, by_week
+from vitals.sources.store import Store, Table, by_days_and_person
 from vitals.streaming.sink import batch_tag, start
 
 LIVE_MEAL_PEAKS = Table(
@@ -28,7 +28,8 @@ LIVE_MEAL_PEAKS = Table(
         "peak_ts": "TIMESTAMP_NTZ",
     },
     key=("user_id", "ts", "meal_seq"),
-    partition=by_month("ts"),
+    partition=by_days_and_person(7, "ts"),
+    gathered=True,
 )
 
 # Every reading seen so far, for meals that are logged after their readings.
@@ -36,7 +37,8 @@ LIVE_MEAL_READINGS = Table(
     "live_meal_readings",
     {"user_id": "BIGINT", "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"},
     key=PERSON_INSTANT,
-    partition=by_week("ts"),
+    partition=by_days_and_person(7, "ts"),
+    gathered=True,
 )
 
 _SPAN = interval(PEAK_SPAN)
@@ -55,7 +57,7 @@ def _stored_meals_before(store: Store, readings: DataFrame) -> DataFrame:
 def _update_peaks(store: Store, meals: DataFrame) -> None:
     """Recompute meals from the stored readings of their weeks. Readings only accumulate, so more means newer."""
     with cached(project(meals, *LIVE_MEAL_PEAKS.key)) as due:
-        weeks = LIVE_MEAL_READINGS.partitions_of(project(due, ts=f"explode(array(ts, ts + {_SPAN}))"))
+        weeks = LIVE_MEAL_READINGS.partitions_of(project(due, *PERSON, ts=f"explode(array(ts, ts + {_SPAN}))"))
         upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, store.read(LIVE_MEAL_READINGS, weeks)), order="readings")
 
 

@@ -5,63 +5,58 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.functions.sql import struct
-from vitals.operators.columns import project, summarise
-from vitals.operators.rows import union_by_name
+from vitals.jobs.merges import append, replace_keys
+from vitals.operators import PERSON, PERSON_DAY
+from vitals.operators.columns import derive, project
+from vitals.operators.rows import dedup_latest, salted_join, union_by_name
 from vitals.period import Period
-from vitals.plans.sleep import SLEEP, main_sleep_per_day, recovery_versions, sleep_versions
+from vitals.plans.sleep import SLEEP, VITALS, nights_with_recovery, recovery_versions, sleep_versions
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
-from vitals.sources.store import Store, Table
+from vitals.sources.store import Store, Table, by_days_and_person
 from vitals.sources.tables import SLEEP_RECOVERY
-from vitals.streaming.sink import start
+from vitals.streaming.sink import batch_tag, start
 
-LIVE_SLEEP_RECOVERY = replace(SLEEP_RECOVERY, name="live_sleep_recovery", bookkeeping={})
+LIVE_SLEEP_RECOVERY = replace(
+    SLEEP_RECOVERY, name="live_sleep_recovery", partition=by_days_and_person(7), bookkeeping={}, gathered=True
+)
 
-# Every current main sleep, so that another can take the place of one that is withdrawn.
-LIVE_MAIN_SLEEPS = Table(
-    "live_main_sleeps",
-    SLEEP_RECOVERY.columns,
-    key=("user_id", "date", "sleep_id"),
-    bookkeeping={"seq": "BIGINT"},
-    clustered=True,
+# Every version of every sleep and recovery. A recovery has no date, so they are filed by person alone.
+LIVE_SLEEP_VERSIONS = Table(
+    "live_sleep_versions",
+    {**SLEEP_RECOVERY.columns, "seq": "BIGINT", "is_sleep": "BOOLEAN"},
+    key=(*SLEEP, "seq"),
+    partition="pmod(hash(user_id), 32)",
+    gathered=True,
 )
 
 
-def _packed(versions: DataFrame, name: str) -> DataFrame:
-    payload = struct(*(column for column in versions.columns if column not in (*SLEEP, "seq")))
-    return project(versions, *SLEEP, **{name: payload, f"{name}_seq": "seq"})
+def _update_nights(store: Store, changed: DataFrame) -> None:
+    """Choose the main sleep anew for every date that one of the changed sleeps has ever had."""
+    filed = store.read(LIVE_SLEEP_VERSIONS, LIVE_SLEEP_VERSIONS.partitions_of(changed))
+    with cached(salted_join(filed, project(changed, *PERSON).distinct(), PERSON, "seq", "left_semi")) as versions:
+        dated = versions.where("date IS NOT NULL").join(changed, list(SLEEP), "left_semi")
+        days = project(dated, *PERSON_DAY).distinct()
+        sleeps = dedup_latest(versions.where("is_sleep").drop(*VITALS), SLEEP)
+        nights = nights_with_recovery(sleeps, project(versions.where("NOT is_sleep"), *SLEEP, "seq", *VITALS))
+        replace_keys(store, LIVE_SLEEP_RECOVERY, days, nights.join(days, list(PERSON_DAY), "left_semi"))
 
 
 def keep_sleep_recovery(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_SLEEP_RECOVERY` equal to the batch table over everything that has landed.
 
-    A stream-stream join cannot take a row back, so the two streams meet in a stateful aggregate instead. It holds
-    each sleep's newest version and recovery, and the dates it has ever had, which tell the months to rewrite. No row
-    is too late, so that state is never evicted; use the RocksDB state store on a cluster.
+    A stream-stream join cannot take a row back, and no row is too late, so its state could never be evicted. The
+    versions are appended to a table instead, and a batch looks up those of its own people there.
     """
     versions = [
-        _packed(sleep_versions(feeds("sleeps"), period), "sleep"),
-        _packed(recovery_versions(feeds("recoveries")), "recovery"),
+        derive(sleep_versions(feeds("sleeps"), period), is_sleep="true"),
+        derive(recovery_versions(feeds("recoveries")), is_sleep="false"),
     ]
-    pairs = summarise(
-        union_by_name(versions),
-        SLEEP,
-        seq="max(sleep_seq)",
-        sleep="max_by(sleep, sleep_seq)",
-        recovery="max_by(recovery, recovery_seq)",
-        dates="collect_set(sleep.date)",
-    )
 
-    def apply(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            months = LIVE_MAIN_SLEEPS.partitions_of(project(changed, date="explode(dates)"))
-            if not months:
-                return
-            unchanged = store.read_stored(LIVE_MAIN_SLEEPS, months).join(changed, list(SLEEP), "left_anti")
-            current = project(changed, *SLEEP, "seq", "sleep.*", "recovery.*").where("date IS NOT NULL")
-            store.write(LIVE_MAIN_SLEEPS, unchanged.unionByName(current), replacing=months)
-        nights = main_sleep_per_day(store.read_stored(LIVE_MAIN_SLEEPS, months))
-        store.write(LIVE_SLEEP_RECOVERY, nights, replacing=months)
+    def apply(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            append(store, LIVE_SLEEP_VERSIONS, rows, tag=batch_tag(batch))
+            _update_nights(store, project(rows, *SLEEP))
 
-    return start(pairs, store, LIVE_SLEEP_RECOVERY.name, apply, every)
+    landed = project(union_by_name(versions), *LIVE_SLEEP_VERSIONS.columns)
+    return start(landed, store, LIVE_SLEEP_RECOVERY.name, apply, every)

@@ -15,14 +15,16 @@ from vitals.plans.wellness import extract_wellness
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
 from vitals.sources.schemas import WATCH_STATS
-from vitals.sources.store import Store, Table
+from vitals.sources.store import Store, Table, by_days_and_person
 from vitals.sources.tables import ACTIVITIES, DAY_COLUMNS, TRAINING_LOAD
 from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, start
 
-LIVE_WATCH_DAYS = Table("live_watch_days", {**DAY_COLUMNS, "seq": "BIGINT", **WATCH_STATS})
-LIVE_ACTIVITIES = replace(ACTIVITIES, name="live_activities", bookkeeping={})
+_WEEKLY = {"partition": by_days_and_person(7), "gathered": True}
+
+LIVE_WATCH_DAYS = Table("live_watch_days", {**DAY_COLUMNS, "seq": "BIGINT", **WATCH_STATS}, **_WEEKLY)
+LIVE_ACTIVITIES = replace(ACTIVITIES, name="live_activities", bookkeeping={}, **_WEEKLY)
 LIVE_TRAINING_LOAD = replace(
-    TRAINING_LOAD, name="live_training_load", bookkeeping=dict.fromkeys(TIME_CONSTANTS, "DOUBLE")
+    TRAINING_LOAD, name="live_training_load", bookkeeping=dict.fromkeys(TIME_CONSTANTS, "DOUBLE"), **_WEEKLY
 )
 
 
@@ -33,16 +35,27 @@ def keep_watch_days(feeds: Feeds, store: Store, period: Period, every: str | Non
 
 
 def _replay_from(store: Store, cuts: DataFrame, today: date) -> None:
-    """Recompute the athletes in `cuts` from there to today, reading only the months from the earliest seed on."""
+    """Recompute the athletes in `cuts` from there to today, opening only their partitions from the day before on."""
     with cached(cuts):
-        seed_months = LIVE_TRAINING_LOAD.partitions_of(project(cuts, date="date_sub(cut, 1)"))
-        if not seed_months:
+        if cuts.isEmpty():
             return
-        load, workouts = (
-            store.read_stored(table, {month for month in store.partitions(table) if month >= min(seed_months)})
-            for table in (LIVE_TRAINING_LOAD, LIVE_ACTIVITIES)
-        )
-        replace_from(store, LIVE_TRAINING_LOAD, cuts, resumed_load(load, workouts, cuts, today))
+        seed_days = project(cuts, *PERSON, date="date_sub(cut, 1)")
+        reached = store.partitions_from(LIVE_TRAINING_LOAD, seed_days)
+        workouts = store.read(LIVE_ACTIVITIES, store.partitions_from(LIVE_ACTIVITIES, seed_days))
+        resumed = resumed_load(store.read_stored(LIVE_TRAINING_LOAD, reached), workouts, cuts, today)
+        replace_from(store, LIVE_TRAINING_LOAD, cuts, resumed, within=reached)
+
+
+def _move_to(store: Store, today: date) -> None:
+    """Bring everyone's load to a new today. A job that is started again on the same day reads nothing for this."""
+    days = store.ledger(f"_checkpoints/{LIVE_TRAINING_LOAD.name}_days")
+    last = days.latest() or {"number": 0, "today": None}
+    if last["today"] == str(today):
+        return
+    if store.partitions(LIVE_ACTIVITIES):
+        behind = first_changed_days(store.read(LIVE_TRAINING_LOAD), store.read(LIVE_ACTIVITIES), today)
+        _replay_from(store, behind, today)
+    days.add(last["number"] + 1, today=str(today))
 
 
 def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
@@ -51,9 +64,7 @@ def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str |
     An athlete's state is their stored, unrounded fitness and fatigue, and a batch replays them from the earliest
     day it touches. Workouts dated after today are kept, and count once the job is started again with a later today.
     """
-    if store.partitions(LIVE_ACTIVITIES):
-        behind = first_changed_days(store.read(LIVE_TRAINING_LOAD), store.read(LIVE_ACTIVITIES), period.today)
-        _replay_from(store, behind, period.today)
+    _move_to(store, period.today)
 
     def apply(workouts: DataFrame, _: int) -> None:
         with cached(workouts):
