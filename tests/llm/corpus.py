@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Hashable, Iterable
 
 import pyarrow.parquet as pq
@@ -43,6 +44,14 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"'own' AS {name}" for name in CLASHING))
 
 
+def odd_table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+    return with_clashing_columns(frame(spark, schema, rows))
+
+
+def ids_and_texts(rows: list) -> Counter:
+    return Counter((row.doc_id, row.text) for row in rows)
+
+
 def assert_clashing_columns_pass(rows: list) -> None:
     assert rows
     assert {row[name] for row in rows for name in CLASHING} == {"own"}

@@ -16,7 +16,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     rows += [(20, prose(20, 80).replace(" ", " ### "), "en", "a", 1), (None, prose(21, 80), None, None, None), rows[1]]
     rows += [(200, rows[2][1], "en", "a", 1), (30, long_text, "en", "c", 1)]
     rows += [(31, long_text.translate(str.maketrans("abcdefghijklm", "ABCDEFGHIJKLM")), "en", "c", 1)]
-    docs = corpus.with_clashing_columns(frame(spark, DOCUMENTS, rows)).selectExpr("*", "1 AS removed", "2 AS kept", "3 AS copies")
+    docs = corpus.odd_table(spark, rows, DOCUMENTS).selectExpr("*", "1 AS removed", "2 AS kept", "3 AS copies")
     tables = [docs]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], ""), name))

@@ -27,7 +27,8 @@ def test_classes_and_features_equal_a_window_by_window_search(rarity):
     windows = [data[start : start + WINDOW] for start in range(len(data) - WINDOW + 1)]
     shares = [np.array(list(Counter(window).values())) / WINDOW for window in windows]
     classes = entropy_classes(text)[: len(windows)]
-    assert classes == pytest.approx([-1_000 * (share * np.log2(share)).sum() / np.log2(WINDOW) for share in shares], abs=1)
+    entropies = np.array([-(share * np.log2(share)).sum() for share in shares])
+    assert classes == pytest.approx(1_000 * entropies / np.log2(WINDOW), abs=1)
 
     neighbourhoods = (range(max(end - WINDOW, 0), min(end, len(windows))) for end in range(1, len(windows) + WINDOW))
     wins = Counter(min(starts, key=lambda start: rarity.ranks[classes[start]]) for starts in neighbourhoods)

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,6 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, without_spans
-from tests.support import frame
 from vitals.llm.fuzzy_lines import remove_similar_lines
 from vitals.llm.minhash import Banding, similar_lines
 
@@ -35,7 +35,8 @@ def by_all_pairs(texts):
         for position, line in enumerate(text.split("\n"))
         if line.strip()
     }
-    first = smallest_reachable(lines, (pair for pair in combinations(lines, 2) if jaccard(*map(lines.get, pair)) >= 0.8))
+    links = (pair for pair in combinations(lines, 2) if jaccard(*map(lines.get, pair)) >= 0.8)
+    first = smallest_reachable(lines, links)
     return [
         "\n".join(line for at, line in enumerate(text.split("\n")) if first.get((doc, at), (doc, at)) == (doc, at))
         for doc, text in enumerate(texts)
@@ -79,9 +80,9 @@ def test_verification_is_exact_at_the_threshold():
 def test_odd_rows(spark):
     line, long_line = prose(1, 30), prose(2, 40_000)
     rows = [*enumerate(ODD_TEXTS), (20, line), (20, line), (21, long_line), (22, long_line + " more"), (None, line + "!")]
-    result = remove_similar_lines(corpus.with_clashing_columns(frame(spark, "doc_id long, text string", rows))).collect()
+    result = remove_similar_lines(corpus.odd_table(spark, rows)).collect()
     expected = [*rows[:-2], (22, ""), (None, "")]
-    assert sorted(((row.doc_id, row.text) for row in result), key=str) == sorted(expected, key=str)
+    assert corpus.ids_and_texts(result) == Counter(expected)
     corpus.assert_clashing_columns_pass(result)
 
 

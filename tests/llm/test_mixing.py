@@ -71,7 +71,7 @@ def test_budgets_nest_and_partitioning_changes_nothing(spark):
 def test_odd_rows(spark):
     rows = [(doc, text, "é" if doc % 2 else None) for doc, text in enumerate(ODD_TEXTS)]
     rows += [(20, prose(1, 100_000), "Z"), (21, None, "empty"), (22, "a b", ""), (22, "a b", ""), (None, "c", "z")]
-    docs = corpus.with_clashing_columns(frame(spark, "doc_id long, text string, source string", rows))
+    docs = corpus.odd_table(spark, rows, "doc_id long, text string, source string")
     plan = plan_mix(docs, word_count("text"), cycling_weights((1, 2, 3)))
     result = assign_copies(docs.withColumn("target", F.lit("old")), plan).collect()
     assert len(result) == len(rows)

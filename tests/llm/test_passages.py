@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def test_leading_and_neighbouring_cuts_are_one_span(spark):
 
 def test_paragraphs_are_compared_whole_however_they_are_wrapped(spark):
     texts = [f"{A}\n{B}\n\n{C}", f"{A} {B}\r\n \r\n{A}"]
-    assert values(remove_repeated_passages(documents(spark, texts), PARAGRAPH), "doc_id", "text") == [(0, texts[0]), (1, A)]
+    result = remove_repeated_passages(documents(spark, texts), PARAGRAPH)
+    assert values(result, "doc_id", "text") == [(0, texts[0]), (1, A)]
 
 
 def test_rank_decides_before_id_and_null_ranks_last(spark):
@@ -54,10 +56,10 @@ def test_rank_decides_before_id_and_null_ranks_last(spark):
 def test_odd_rows(spark):
     long_text = "\n".join(f"line number {n % 30_000} of a long text" for n in range(40_000))
     rows = [*enumerate(ODD_TEXTS), (20, A), (20, A), (20, B), (None, A), (None, C), (21, long_text)]
-    docs = corpus.with_clashing_columns(frame(spark, "doc_id long, text string", rows)).withColumn("removed", F.lit(1))
+    docs = corpus.odd_table(spark, rows).withColumn("removed", F.lit(1))
     result = remove_repeated_passages(docs).collect()
     expected = [*rows[:-3], (None, ""), (None, C), (21, "\n".join(long_text.split("\n")[:30_000]))]
-    assert sorted(((row.doc_id, row.text) for row in result), key=str) == sorted(expected, key=str)
+    assert corpus.ids_and_texts(result) == Counter(expected)
     corpus.assert_clashing_columns_pass(result)
 
 

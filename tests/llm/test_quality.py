@@ -5,9 +5,15 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, words_of
-from tests.support import frame
 from vitals.llm import queries
-from vitals.llm.quality import BASE_COUNTS, RULES, assess_quality, drop_low_quality, estimate_accuracies, fit_label_model
+from vitals.llm.quality import (
+    BASE_COUNTS,
+    RULES,
+    assess_quality,
+    drop_low_quality,
+    estimate_accuracies,
+    fit_label_model,
+)
 
 
 def counted(text):
@@ -33,7 +39,8 @@ def test_the_corpus_has_the_plain_counts_and_agrees_with_labels_that_were_never_
     judged = [(result[label["doc_id"]], label["quality"]) for label in sample_rows(data_dir, "labels")]
     assert not any(row.kept for row, _ in judged if row.base_failed)
     for label in (0, 1):
-        assert np.mean([row.kept == label for row, quality in judged if quality == label and not row.base_failed]) > 0.98
+        verdicts = [row.kept for row, quality in judged if quality == label and not row.base_failed]
+        assert np.mean(np.equal(verdicts, label)) > 0.98
 
 
 def test_accuracies_are_recovered_from_votes_alone():
@@ -60,8 +67,9 @@ def test_one_objection_is_outvoted_and_clean_texts_stay_with_or_without_junk(spa
 
 def test_odd_rows(spark):
     good, half = prose(1, 50), prose(2, 50) + " " + " ".join([prose(3, 25)] * 2)
-    texts = [*ODD_TEXTS, "a a a a", "a b", "c a b c", "x\n \nx\n \nx\r", prose(4, 49), half, prose(5, 200_000), good, good]
-    docs = corpus.with_clashing_columns(frame(spark, "doc_id long, text string", [(None, text) for text in texts]))
+    texts = [*ODD_TEXTS, "a a a a", "a b", "c a b c", "x\n \nx\n \nx\r"]
+    texts += [prose(4, 49), half, prose(5, 200_000), good, good]
+    docs = corpus.odd_table(spark, [(None, text) for text in texts])
     model = fit_label_model(docs)
     result = assess_quality(docs.selectExpr("*", "'old' AS kept"), model).collect()
     assert [reported(row) for row in result] == [counted(row.text) for row in result]

@@ -63,7 +63,7 @@ def test_a_unigram_vocabulary_gets_its_likeliest_segmentation():
 
 def test_odd_rows(spark, model, library):
     texts = [*ODD_TEXTS, prose(1, 100_000), "ab" * 3_000, "same", "same", "a ▁ mark"]
-    docs = corpus.with_clashing_columns(frame(spark, "doc_id long, text string", [(None, text) for text in texts]))
+    docs = corpus.odd_table(spark, [(None, text) for text in texts])
     encoded = encode_pieces(docs.selectExpr("*", "'old' AS n_tokens"), model)
     result = decode_pieces(encoded, model, text_column="decoded").collect()
     assert [row.token_ids for row in result] == [library.encode(text or "") for text in texts]
@@ -73,8 +73,8 @@ def test_odd_rows(spark, model, library):
 
 
 def test_odd_ids_decode(spark, model, library):
-    hello = library.encode("Hello")
-    rows = [(None,), ([],), ([1, *hello, None, 2],), ([*hello, 99_999, -1],), ([*hello, library.piece_to_id("<0xFF>")],)]
+    hello, stray_byte = library.encode("Hello"), library.piece_to_id("<0xFF>")
+    rows = [(None,), ([],), ([1, *hello, None, 2],), ([*hello, 99_999, -1],), ([*hello, stray_byte],)]
     decoded = [row.text for row in decode_pieces(frame(spark, "token_ids array<int>", rows), model).collect()]
     assert decoded == ["", "", "Hello", library.decode([*hello, 0, 0]), "Hello\ufffd"]
 

@@ -1,5 +1,6 @@
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,7 +51,8 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark, max_parts, bl
     with Scratch(spark, "test") as scratch:
         rows = frame(spark, "fingerprint long", [(value,) for value in signed])
         found = dict(values(hamming_components(rows, 4, scratch, max_parts, block)))
-    assert found == {node: root for node, root in by_all_pairs({value: value for value in signed}).items() if node != root}
+    expected = by_all_pairs({value: value for value in signed})
+    assert found == {node: root for node, root in expected.items() if node != root}
 
 
 def test_components_agree_across_many_shards(spark):
@@ -95,8 +97,8 @@ def test_odd_rows(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(seed, 50) for seed in range(3))
     rows = [(5, a), (5, a), (7, a.replace(" ", "\n")), (None, a), (5, b), (None, c), (None, c), (9, None), (8, "")]
-    result = drop_near_duplicates(corpus.with_clashing_columns(frame(spark, "doc_id long, text string", rows))).collect()
-    assert sorted(((row.doc_id, row.text) for row in result), key=str) == sorted([(5, a), (5, b), (None, c), (8, "")], key=str)
+    result = drop_near_duplicates(corpus.odd_table(spark, rows)).collect()
+    assert corpus.ids_and_texts(result) == Counter([(5, a), (5, b), (None, c), (8, "")])
     corpus.assert_clashing_columns_pass(result)
 
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
-from tests.support import frame, values
+from tests.support import values
 from vitals.llm import queries
 from vitals.llm.arrays import Ragged
 from vitals.llm.bit_packing import bits_for, pack, unpack
@@ -24,8 +24,8 @@ def tokenizer_file():
 
 
 def library_ids(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def ids_of(row):
@@ -53,7 +53,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_file):
 def test_a_full_cache_still_encodes_every_word():
     cache = WordCache(lambda words: Ragged(words.values.astype(np.int32), words.offsets), max_bytes=100)
     for words in (["a", "bb", "a"], [f"w{number}" for number in range(50)], ["bb", "w7", "new"]):
-        assert cache.encode(Ragged.from_binary(pa.array(words))).to_lists().to_pylist() == [[*word.encode()] for word in words]
+        encoded = cache.encode(Ragged.from_binary(pa.array(words)))
+        assert encoded.to_lists().to_pylist() == [[*word.encode()] for word in words]
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 15, 16, 17, 31, 32])
@@ -91,11 +92,12 @@ def test_a_small_vocabulary_takes_few_bits_and_any_span_can_be_read(spark, tmp_p
 
 def test_odd_rows(spark, tmp_path, tokenizer_file):
     rows = [(-5, prose(1, 50_000)), *enumerate(ODD_TEXTS), (20, "same"), (20, "same"), (None, "no id")]
-    docs = corpus.with_clashing_columns(frame(spark, "doc_id long, text string", reversed(rows)))
+    docs = corpus.odd_table(spark, reversed(rows))
     write_token_files(docs, str(tmp_path / "tokens"), tokenizer_file, end_id=2)
     result = sorted(read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in result] == [doc for doc, _ in rows]
-    assert [ids_of(row) for row in result] == [[*ids, 2] for ids in library_ids(tokenizer_file, [text for _, text in rows])]
+    expected = library_ids(tokenizer_file, [text for _, text in rows])
+    assert [ids_of(row) for row in result] == [[*ids, 2] for ids in expected]
 
 
 def test_an_empty_table(spark, tmp_path, tokenizer_file):

@@ -24,7 +24,8 @@ def test_every_page_reads_back_as_a_response_or_a_revisit(spark, data_dir):
         original = first.get(payload) if len(payload) >= 100 else None
         first.setdefault(payload, page["page_id"])
         kind = "response" if original is None else "revisit"
-        expected.append((page["page_id"], len(payload), hashlib.sha256(payload).hexdigest(), kind, original, page["url"]))
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page["page_id"], len(payload), digest, kind, original, page["url"]))
     assert values(queries.warc_archives(spark, data_dir)) == expected
 
 
@@ -49,7 +50,7 @@ def test_odd_rows(spark, tmp_path):
     rows += [(1, "http://a/ é\r\nWARC-Type: x", small), (2, "", small), (4, None, None), (5, "u", ""), (6, "u", tricky)]
     rows += [(8, "u", prose(1, 300_000)), (7, "http://a/7", large)]
     folder = str(tmp_path / "with space")
-    write_warc(corpus.with_clashing_columns(frame(spark, PAGES, rows)), folder)
+    write_warc(corpus.odd_table(spark, rows, PAGES), folder)
     records = read_warc(spark, folder)
     assert values(records.where("record_type = 'revisit'"), "page_id", "refers_to", "payload_bytes", "payload") == [
         (page, 3, 100, None) for page in (None, 7, 7)
@@ -76,7 +77,10 @@ def test_even_equal_empty_records_train_a_dictionary_or_none(count):
     assert bool(train_dictionary([format_record(None, None, b"", DATE)] * count, 112_640)) == (count >= 8)
 
 
-@pytest.mark.parametrize(("damage", "message"), [(lambda r: r.replace(b"abc", b"abd"), "digest"), (lambda r: r[:-9], "cut")])
+@pytest.mark.parametrize(
+    ("damage", "message"),
+    [(lambda record: record.replace(b"<p>", b"<b>"), "stated digest"), (lambda record: record[:-9], "cut short")],
+)
 def test_a_damaged_record_is_an_error(damage, message):
     # The record is corrupted on purpose for this test.
     with pytest.raises(ValueError, match=message):

@@ -7,6 +7,7 @@ probability of being good is high enough, so one dissenting rule does not reject
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import inf
 
 import numpy as np
@@ -214,7 +215,8 @@ def assess_quality(
 
     Only the text is read, so ids may be null or repeated, and equal texts get equal verdicts.
     """
-    return with_derived(docs, text_counts(text_column), lambda counts: _verdict(counts, model, min_probability, min_words))
+    verdict = partial(_verdict, model=model, min_probability=min_probability, min_words=min_words)
+    return with_derived(docs, text_counts(text_column), verdict)
 
 
 def drop_low_quality(

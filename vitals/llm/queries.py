@@ -73,8 +73,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def packed_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as bit-packed token files, and give each document's place and checksum as read from them."""
-    folder = new_folder(spark, "tokens")
-    token_files.write_token_files(_texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(_texts(spark, data_dir), folder, tokenizer, END_ID)
     documents = token_files.read_token_files(spark, folder)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

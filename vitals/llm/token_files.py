@@ -27,7 +27,7 @@ from vitals.session import Scratch
 
 MAGIC = b"VTOKEN1"
 _ENCODED_BYTES = 4 << 20
-_WRITTEN_BLOCKS = "shard int, file string, offset long, start long, count long, doc_ids array<long>, lengths array<long>"
+_BLOCK_COLUMNS = "shard int, file string, offset long, start long, count long, doc_ids array<long>, lengths array<long>"
 
 
 def write_token_files(
@@ -50,7 +50,7 @@ def write_token_files(
     uri = fresh_folder_uri(spark, folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = bits_for(max(vocabulary_size(definition), end_id + 1))
-    schema = to_arrow_schema(StructType.fromDDL(_WRITTEN_BLOCKS))
+    schema = to_arrow_schema(StructType.fromDDL(_BLOCK_COLUMNS))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], _ENCODED_BYTES))
@@ -72,7 +72,7 @@ def write_token_files(
     order = document_key("doc_id", "text")
     ordered = rows.repartitionByRange(shards, order).sortWithinPartitions(order["id"], order["variant"])
     with Scratch(spark, "token-blocks") as scratch:
-        blocks = scratch.keep(ordered.mapInArrow(write_shard, _WRITTEN_BLOCKS))
+        blocks = scratch.keep(ordered.mapInArrow(write_shard, _BLOCK_COLUMNS))
         _with_corpus_starts(blocks).withColumn("bits", F.lit(bits)).write.parquet(_index_path(folder))
 
 

@@ -133,7 +133,9 @@ def fit_toxicity(
     return ToxicityModel(characters, cues, *_fit_weights(found, toxic, strengths, penalty))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """Add every row's `score`, from 0 to 1, and `predicted`, which is 1 if the score reaches the threshold.
 
     Only the text is read, whole. Null and empty texts get the score of any text without cues. Nothing is shuffled.

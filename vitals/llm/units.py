@@ -70,8 +70,8 @@ class Units:
 
         rewritten = F.arrow_udf(rewrite, _REWRITTEN).asNondeterministic()(F.make_valid_utf8(self.text_column), kept)
         joined = docs.withColumn(key, self.document).join(positions, key, "left")
-        result = with_derived(joined, rewritten, lambda new: {self.text_column: new["text"], spans_column: new["spans"]})
-        return result.drop(key, kept)
+        cut = with_derived(joined, rewritten, lambda new: {self.text_column: new["text"], spans_column: new["spans"]})
+        return cut.drop(key, kept)
 
     def _cut(self, text: str | None, survivors: list[int] | None) -> tuple[str | None, list[tuple[int, int]]]:
         """A unit goes with the separator before it, or with the one after it while no unit has stayed yet."""

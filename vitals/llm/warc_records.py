@@ -34,7 +34,9 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
-def format_record(page_id: int | None, url: str | None, payload: bytes, date: str, original: dict | None = None) -> bytes:
+def format_record(
+    page_id: int | None, url: str | None, payload: bytes, date: str, original: dict | None = None
+) -> bytes:
     """A response record, or a revisit record without the payload if the `original` page's id and url are given."""
     digest = hashlib.sha256(payload).hexdigest()
     block = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
