@@ -5,8 +5,9 @@ reading that is likeliest under those channel costs and a character language mod
 that show no sign of disguise have only their literal reading, so only the others need a search.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, product
 from math import log
 
 import numpy as np
@@ -46,8 +47,8 @@ _LITERAL_DIGIT = log(10)
 _LITERAL_PUNCTUATION = 2.0
 _LITERAL_SIGN = 7.0
 _STRETCHED = 1.0
-_DOUBLED = 6.0
-_SPACED = 1.5
+_DOUBLED = 8.0
+_SPACED = 0.5
 _SPLIT = 5.0
 
 # The language model predicts a symbol from the three before it in the word. Its 32 symbols are the word boundary,
@@ -127,20 +128,21 @@ def _literal_cost(character: str) -> float:
     return _LITERAL_PUNCTUATION if character in ".,;:!?'\"()-/" else _LITERAL_SIGN
 
 
-def _lattice(span: str) -> list[list[tuple[str, float]]]:
-    """For each written character, what it may stand for and at what cost."""
-    slots = []
+def _lattice(span: str) -> Iterator[list[tuple[str, float]]]:
+    """For each run of one written character, what it may stand for and at what cost."""
     spaced_out = 3 * sum(character in JOINERS or character == " " for character in span) >= len(span)
     for character, run in groupby(span):
-        readings = [(character, _literal_cost(character))]
-        letters = LOOKALIKES.get(character, "")
-        readings += [(letter, _SUBSTITUTION + log(len(letters))) for letter in letters]
+        written = len(list(run))
+        readings = [(character * written, _literal_cost(character) * written)]
         if character in JOINERS or character == " ":
-            readings.append(("", _SPACED if spaced_out else _SPLIT))
-        repeats = len(list(run)) - 1
-        surplus = _STRETCHED if repeats > 1 else _DOUBLED + _SUBSTITUTION * bool(letters)
-        slots += [readings, *[[*readings, ("", surplus)]] * repeats]
-    return slots
+            readings.append(("", (_SPACED if spaced_out else _SPLIT) * written))
+        letters = LOOKALIKES.get(character, character if character.isalpha() and written > 1 else "")
+        for meant in range(1, min(written, 2) + 1) if letters else ():
+            cost = _SUBSTITUTION * (character in LOOKALIKES) + meant * log(len(letters))
+            if meant < written:
+                cost += _STRETCHED if written > 2 else _DOUBLED
+            readings += [("".join(chosen), cost) for chosen in product(letters, repeat=meant)]
+        yield readings
 
 
 @dataclass(frozen=True)
@@ -168,10 +170,10 @@ class CharacterModel:
         for readings in _lattice(span):
             reached = {}
             for reading, channel in readings:
-                symbol = _symbol(reading) if reading else None
+                symbols = [_symbol(character) for character in reading]
                 for context, (cost, path) in states.items():
                     cost += channel
-                    if symbol is not None:
+                    for symbol in symbols:
                         gram = context << _BITS | symbol
                         cost, context = cost + costs[gram], gram & _CONTEXT_MASK if symbol else 0
                     if context not in reached or cost < reached[context][0]:
