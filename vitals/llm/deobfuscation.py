@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from vitals.llm.arrays import code_points, is_space, run_spans, text_slices
+from vitals.llm.arrays import Ragged, code_points, is_space, run_spans, text_slices
 from vitals.llm.frames import text_function, text_of, total_counts
 
 # Signs and the letters that they are used for.
@@ -43,18 +43,17 @@ JOINERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 # Channel costs, as negative log probabilities.
 _SUBSTITUTION = 3.0
-_LITERAL_DIGIT = log(10)
 _LITERAL_PUNCTUATION = 2.0
-_LITERAL_SIGN = 7.0
+_LITERAL_SIGN = 8.0
 _STRETCHED = 1.0
-_DOUBLED = 8.0
-_SPACED = 0.5
+_DOUBLED = 10.0
+_SPACED = 1.5
 _SPLIT = 5.0
 
 # The language model predicts a symbol from the three before it in the word. Its 32 symbols are the word boundary,
-# a to z, any digit, and four classes of all other letters.
+# which any non-letter is, a to z, and five classes of all other letters.
 _ORDER, _BITS = 4, 5
-_BOUNDARY, _DIGIT = 0, 27
+_BOUNDARY, _OTHER_LETTERS = 0, 27
 _CONTEXT_MASK = (1 << (_BITS * (_ORDER - 1))) - 1
 _BACKOFF_WEIGHT = 10.0
 _SLICE_BYTES = 1 << 18
@@ -64,9 +63,7 @@ _LETTER, _LOOKALIKE, _JOINER = 1, 2, 4
 def _symbol(character: str) -> int:
     if "a" <= character <= "z":
         return ord(character) - ord("a") + 1
-    if character.isalpha():
-        return _DIGIT + 1 + ord(character) % 4
-    return _DIGIT if character.isdigit() else _BOUNDARY
+    return _OTHER_LETTERS + ord(character) % 5 if character.isalpha() else _BOUNDARY
 
 
 def _kind(character: str) -> int:
@@ -76,22 +73,36 @@ def _kind(character: str) -> int:
 _SYMBOLS, _KINDS = (np.array([rule(chr(point)) for point in range(1 << 16)], np.uint8) for rule in (_symbol, _kind))
 
 
+def _grams(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each symbol with those before it in its word, as one number. A boundary is added after every text."""
+    symbols = np.insert(symbols, offsets[1:], _BOUNDARY)
+    grams, in_word = symbols.astype(np.int32), True
+    for back in range(1, _ORDER):
+        earlier = np.roll(symbols, back) * in_word
+        grams |= earlier.astype(np.int32) << (_BITS * back)
+        in_word = earlier != _BOUNDARY
+    return grams
+
+
 def _count_grams(texts: pa.Array) -> np.ndarray:
+    """Suspect spans are left out, or the model would learn the disguises that it is meant to undo."""
     counts = np.zeros(1 << (_BITS * _ORDER), np.int64)
     for rows in text_slices(texts, _SLICE_BYTES):
         text = code_points(pc.utf8_lower(texts[rows]))
-        symbols = np.insert(_SYMBOLS.take(text.values, mode="clip"), text.offsets[1:], _BOUNDARY)
-        grams, in_word = symbols.astype(np.int32), True
-        for back in range(1, _ORDER):
-            earlier = np.roll(symbols, back) * in_word
-            grams |= earlier.astype(np.int32) << (_BITS * back)
-            in_word = earlier != _BOUNDARY
-        np.add.at(counts, grams, 1)
+        symbols = _SYMBOLS.take(text.values, mode="clip")
+        for start, end in zip(*_suspect_spans(text), strict=True):
+            symbols[start:end] = _BOUNDARY
+        np.add.at(counts, _grams(symbols, text.offsets), 1)
     return counts
 
 
-def _suspect_spans(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with a sign or joiner among their letters or a letter thrice in a row, and runs of single letters."""
+def _suspect_spans(text: Ragged, surprising: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of what may be disguised.
+
+    That is a run of single letters, or a word with a sign or joiner among its letters, a letter thrice in a row, or
+    a doubled letter that is `surprising`.
+    """
+    characters, offsets = text.values, text.offsets
 
     def at(flags: np.ndarray, step: int) -> np.ndarray:
         """Each position's flag `step` places on; nothing lies beyond the ends of a text."""
@@ -111,7 +122,7 @@ def _suspect_spans(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndar
     suspect = (
         (sign & (before_letter | (after_letter & ~ornament & (characters != ord("!")))))
         | (joiner & after_letter & before_letter)
-        | (letter & thrice)
+        | (letter & (thrice | (same_as_last & surprising)))
         | (at(gap, 1) & at(gap, -1))
     )
     starts, ends = run_spans(~is_space(characters) | gap, offsets)
@@ -120,11 +131,9 @@ def _suspect_spans(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndar
 
 
 def _literal_cost(character: str) -> float:
-    """The language model sees only that a digit or a boundary comes; which one it is costs this much more."""
+    """The language model sees only that a boundary comes; which character that is costs this much more."""
     if character.isalpha() or character == " ":
         return 0.0
-    if character.isdigit():
-        return _LITERAL_DIGIT
     return _LITERAL_PUNCTUATION if character in ".,;:!?'\"()-/" else _LITERAL_SIGN
 
 
@@ -153,8 +162,11 @@ class CharacterModel:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "CharacterModel":
-        """Each order is smoothed towards the next lower one."""
-        grams = counts.reshape((1 << _BITS,) * _ORDER).astype(np.float32)
+        """Each order is smoothed towards the next lower one.
+
+        Counts enter by their square root, or a few very common words would make every rare one look misspelt.
+        """
+        grams = np.sqrt(counts, dtype=np.float32).reshape((1 << _BITS,) * _ORDER)
         grams[(_BOUNDARY,) * _ORDER] = 0
         probabilities = np.float32(1 / (1 << _BITS))
         for dropped in reversed(range(_ORDER)):
@@ -186,11 +198,16 @@ class CharacterModel:
             backwards.append(reading)
         return "".join(reversed(backwards))
 
+    def _surprising(self, text: Ragged) -> np.ndarray:
+        """Where a character and the next cost more than it would to take the character for an idle repeat."""
+        costs = self.costs.take(_grams(_SYMBOLS.take(text.values, mode="clip"), text.offsets))
+        return np.delete(costs + np.roll(costs, -1) > _DOUBLED, text.offsets[1:] + np.arange(len(text)))
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspect span replaced by its best reading."""
         lowered = pc.utf8_lower(texts)
         characters, restored, readings = code_points(lowered), lowered.to_pylist(), {}
-        starts, ends = _suspect_spans(characters.values, characters.offsets)
+        starts, ends = _suspect_spans(characters, self._surprising(characters))
         rows = np.searchsorted(characters.offsets, starts, "right") - 1
         spans = np.column_stack([rows, starts - characters.offsets[rows], ends - characters.offsets[rows]]).tolist()
         for row, of_row in groupby(spans, key=lambda span: span[0]):
