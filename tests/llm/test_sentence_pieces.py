@@ -1,4 +1,6 @@
 import random
+import struct
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,18 @@ def test_a_unigram_vocabulary_gets_its_likeliest_segmentation():
         assert scores[found[found >= 0]].sum() == pytest.approx(max(scores[way].sum() for way in ways))
 
 
+def test_the_same_pieces_declared_as_a_unigram_model_get_the_ids_of_the_library(tmp_path, library):
+    content = Path(queries.tokenizer_file(queries.PIECE_MODEL)).read_bytes()
+    # The model type, 2 for BPE and 1 for unigram, is field 3 of the settings and precedes the vocabulary size.
+    content = content.replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01")
+    # Spaces score minus a billion, beside which single-precision sums would lose all other scores.
+    (tmp_path / "unigram.model").write_bytes(content.replace(struct.pack("<f", -1e9), struct.pack("<f", -40.5)))
+    texts = [*ODD_TEXTS[1:], *(prose(seed, 5) for seed in range(500))]
+    expected = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model")).encode(texts)
+    encoded = PieceEncoder(PieceModel(str(tmp_path / "unigram.model"))).encode(pa.array(texts))
+    assert encoded.to_lists().to_pylist() == expected != library.encode(texts)
+
+
 def test_odd_rows(spark, model, library):
     texts = [*ODD_TEXTS, prose(1, 100_000), "ab" * 3_000, "same", "same", "a ▁ mark"]
     docs = corpus.odd_table(spark, [(None, text) for text in texts])

@@ -39,6 +39,15 @@ def _surface(source: SentencePieceProcessor, number: int) -> bytes:
     return piece.replace(_SPACE_MARK, " ").encode()
 
 
+def _is_unigram(source: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only a unigram model can rank segmentations."""
+    try:
+        source.nbest_encode_as_ids("a", 1)
+    except RuntimeError:
+        return False
+    return True
+
+
 class PieceModel:
     """A model file's vocabulary as arrays. The file is needed only where the job is submitted."""
 
@@ -49,8 +58,7 @@ class PieceModel:
         kinds = (source.is_byte, source.is_control, source.is_unknown, source.is_unused)
         pieces = {source.id_to_piece(number): number for number in numbers if not any(kind(number) for kind in kinds)}
         scores = np.array([source.get_score(number) for number in numbers])
-        # A BPE model's scores are the negated ranks of its merges; a unigram model's are log probabilities.
-        if is_bpe := np.array_equal(scores, scores.round()):
+        if is_bpe := not _is_unigram(source):
             priorities = dict(zip(pieces, scores[list(pieces.values())].tolist(), strict=True))
             histories = {piece: merge_history(piece, priorities) for piece in pieces}
             pieces = {piece: number for piece, number in pieces.items() if histories[piece][-1][0] == piece}
