@@ -75,8 +75,10 @@ def hamming_components(
     return bucket_components(members, verify, scratch, block, _VERIFIED_AT_ONCE)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
-    """Every row's `member` (its key and id) and `fingerprint`, with the `first` member of its group."""
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's `member` (its key and id) and `fingerprint`, and the `first` member of each fingerprint's group."""
     fingerprint = text_function(lambda texts: _fingerprints(texts, shingle_words), "long")(text_of(text_column))
     member = F.struct(document_key(id_column, text_column).alias("key"), F.col(id_column).alias("id"))
     signed = materialize(docs.select(member.alias("member"), fingerprint.alias("fingerprint")), "simhashes")
@@ -87,7 +89,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_column:
         labelled = scratch.keep(labelled)
         firsts = scratch.keep(labelled.groupBy("component").agg(F.min("first").alias("first")))
         groups = labelled.drop("first").join(firsts, "component").select(F.col("node").alias("fingerprint"), "first")
-        return signed.join(materialize(groups, "simhash-groups"), "fingerprint")
+        return signed, materialize(groups, "simhash-groups")
 
 
 def near_duplicate_groups(
@@ -102,7 +104,8 @@ def near_duplicate_groups(
 
     Copies are reduced to one fingerprint before the search, and no text is shuffled.
     """
-    return _grouped(docs, shingle_words, max_distance, id_column, text_column).select(
+    signed, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column)
+    return signed.join(groups, "fingerprint").select(
         F.col("member.id").alias(id_column),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("first.id").alias("component_id"),
@@ -117,8 +120,8 @@ def drop_near_duplicates(
     Of rows that agree in id and text, an arbitrary one stays.
     """
     key, copy = spare_name(), spare_name()
-    grouped = _grouped(docs, shingle_words, max_distance, id_column, text_column)
-    staying = grouped.select(F.col("first.key").alias(key)).distinct()
+    _, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column)
+    staying = groups.select(F.col("first.key").alias(key)).distinct()
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
     return once.join(staying, key, "left_semi").drop(key, copy)
