@@ -2,5 +2,6 @@
 
 Jobs whose purpose is a stored table write it to a new store in the cluster's shared folder and return it as read
 back. Reports return a lazy plan; those that need only cleaned tables also take a refreshed store as `data_dir`, and
-then skip the cleaning. The files in `sql/` state the same results in plain SQL.
+then skip the cleaning. Studies take such a `store` beside the folder of their own feeds. The files in `sql/` state
+the same results in plain SQL.
 """
