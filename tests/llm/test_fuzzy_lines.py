@@ -79,7 +79,8 @@ def test_verification_is_exact_at_the_threshold():
 
 def test_odd_rows(spark):
     line, long_line = prose(1, 30), prose(2, 40_000)
-    rows = [*enumerate(ODD_TEXTS), (20, line), (20, line), (21, long_line), (22, long_line + " more"), (None, line + "!")]
+    rows = [*enumerate(ODD_TEXTS), (20, line), (20, line)]
+    rows += [(21, long_line), (22, long_line + " more"), (None, line + "!")]
     result = remove_similar_lines(corpus.odd_table(spark, rows)).collect()
     expected = [*rows[:-2], (22, ""), (None, "")]
     assert corpus.ids_and_texts(result) == Counter(expected)

@@ -2,8 +2,8 @@
 
 A bucket that fits the capacity is verified whole, in one tile. A larger one is dealt into blocks that all get its
 smallest node, so a crowd of near copies joins up at linear cost. Whatever then lies outside the bucket's main
-component is compared with every block. No link between two members of a bucket is lost, and no task holds more than
-two blocks of it at a time.
+component is compared with every block. No link between two members of a bucket is lost, and no tile holds more than
+two blocks of it.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,7 +36,8 @@ def bucket_components(
 
     `members` has `bucket`, `node`, `weight` and `resident`. A pair is a candidate if at least one of the two is a
     resident. A block weighs about `capacity`, and one call of `verify` gets about `batch_weight`. The columns of
-    `details`, which has one row per `node`, are attached to the members just before they are verified.
+    `details`, which has one row per `node`, are attached to the members just before they are verified. They are
+    costly to move, so with them the small buckets of one leader share a tile.
     """
 
     def links(placed: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def bucket_components(
         return _verified_links(tiled if details is None else tiled.join(details, "node"), verify, batch_weight)
 
     buckets = scratch.keep(_distinct_buckets(members, capacity))
-    components = connected_components(links(_within_blocks(members.join(buckets, "bucket"))), scratch)
+    blocked = _within_blocks(members.join(buckets, "bucket"))
+    components = connected_components(links(blocked if details is None else _pooled_by_leader(blocked)), scratch)
     crowded = buckets.where("blocks > 1")
     if not crowded.count():
         return components
@@ -86,6 +88,13 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return members.withColumns({"component": F.col("node"), "tile": F.explode(tiles)})
 
 
+def _pooled_by_leader(blocked: DataFrame) -> DataFrame:
+    """A family of near copies fills many buckets with slightly different members, mostly under the same leader."""
+    pool = F.when(F.col("blocks") == 1, F.col("leader")).otherwise(F.col("bucket")).alias("bucket")
+    by_node = blocked.repartition("node").groupBy(pool, "tile", "node", "component", "weight")
+    return by_node.agg(F.bool_or("resident").alias("resident"))
+
+
 def _unsettled_buckets(labelled: DataFrame, capacity: int) -> DataFrame:
     """The buckets with several components: their `main` one, and the number of blocks that the rest fills."""
     parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def _shared_bands(lines: DataFrame, banding: Banding, shards: int) -> DataFrame:
             yield from _packed(np.concatenate(nodes), np.concatenate(keys), shards)
 
     named = lines.select(F.xxhash64("unit").alias("node"), "unit")
-    packed = named.mapInArrow(sign, "shard long, keys binary, nodes binary")
+    packed = named.mapInArrow(sign, "shard long, settled boolean, keys binary, nodes binary")
     shared = packed.groupBy("shard").applyInArrow(_shared_keys, "bucket long, node long")
     return shared.repartition("node").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
 
@@ -90,8 +91,8 @@ def _shared_bands(lines: DataFrame, banding: Banding, shards: int) -> DataFrame:
 def _packed(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """Deal some lines' keys to the shards.
 
-    Two lines prove to a shard that their key is shared. Further ones go to a negative shard of this task's own, so a
-    key that a third of all lines have loads no shard more than any other key does.
+    Two lines prove to a shard that their key is shared. Further ones are `settled` and may go to any shard, so a key
+    that a third of all lines have is spread like the tasks that read them.
     """
     nodes, distinct = np.unique(nodes, return_index=True)
     bands, keys = keys.shape[1], keys[distinct].ravel()
@@ -100,32 +101,39 @@ def _packed(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.Rec
     surplus = np.zeros(len(keys), bool)
     surplus[2:] = keys[2:] == keys[:-2]
     homes = (((keys >> 32) * np.uint64(shards)) >> 32).view(np.int64)
-    targets = np.where(surplus, -1 - TaskContext.get().partitionId(), homes)
-    for chosen in (~surplus, surplus):
+    targets = np.where(surplus, TaskContext.get().partitionId() % shards, homes)
+    for settled in (False, True):
+        chosen = surplus == settled
         runs = run_offsets(targets[chosen])
+        labels = [targets[chosen][runs[:-1]], np.full(len(runs) - 1, settled)]
         blocks = [Ragged(values[chosen], runs).to_binary().cast(pa.binary()) for values in (keys, nodes)]
-        yield pa.record_batch([targets[chosen][runs[:-1]], *blocks], ["shard", "keys", "nodes"])
+        yield pa.record_batch([*labels, *blocks], ["shard", "settled", "keys", "nodes"])
+
+
+def _unpacked(blocks: pa.Table) -> list[np.ndarray]:
+    return [Ragged.from_binary(blocks[name].combine_chunks(), np.int64).values for name in ("keys", "nodes")]
 
 
 def _shared_keys(shard: pa.Table) -> pa.Table:
-    keys, nodes = (Ragged.from_binary(shard[name].combine_chunks(), np.int64).values for name in ("keys", "nodes"))
-    if shard["shard"][0].as_py() >= 0:
-        order = np.argsort(keys)
-        keys, nodes = keys[order], nodes[order]
-        runs = run_offsets(keys)
-        meets_another = np.flatnonzero((keys[1:] == keys[:-1]) & (nodes[1:] != nodes[:-1]))
-        is_shared = np.zeros(len(runs) - 1, bool)
-        is_shared[np.searchsorted(runs, meets_another, "right") - 1] = True
-        chosen = np.repeat(is_shared, np.diff(runs))
-        keys, nodes = keys[chosen], nodes[chosen]
-    return pa.table({"bucket": keys, "node": nodes})
+    settled = pa.table(_unpacked(shard.filter(shard["settled"])), ["bucket", "node"])
+    keys, nodes = _unpacked(shard.filter(pc.invert(shard["settled"])))
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    runs = run_offsets(keys)
+    meets_another = np.flatnonzero((keys[1:] == keys[:-1]) & (nodes[1:] != nodes[:-1]))
+    is_shared = np.zeros(len(runs) - 1, bool)
+    is_shared[np.searchsorted(runs, meets_another, "right") - 1] = True
+    chosen = np.repeat(is_shared, np.diff(runs))
+    return pa.concat_tables([settled, pa.table({"bucket": keys[chosen], "node": nodes[chosen]})])
 
 
 def _texts_at(wanted: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
     """Fetch each wanted line from the one document in which it first occurs."""
     positions = wanted.groupBy("place.document").agg(F.collect_list("place.position").alias("positions"))
-    holders = docs.select(units.document.alias("document"), units.trimmed.alias("lines")).join(positions, "document")
-    lines = holders.select(F.explode(F.transform("positions", lambda at: F.col("lines")[at])).alias("line")).distinct()
+    holders = docs.select(units.document.alias("document"), F.col(units.text_column).alias("text"))
+    split = holders.join(positions, "document").select(units.trimmed("text").alias("lines"), "positions")
+    picked = split.select("lines", F.explode("positions").alias("position"))
+    lines = picked.select(F.col("lines")[F.col("position")].alias("line")).distinct()
     return lines.select(F.xxhash64("line").alias("node"), "line", F.length("line").alias("chars"))
 
 

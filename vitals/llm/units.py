@@ -31,10 +31,9 @@ class Units:
     def document(self) -> Column:
         return document_key(self.id_column, self.text_column)
 
-    @property
-    def trimmed(self) -> Column:
-        """A document's units without the white space around them."""
-        units = F.split(text_of(self.text_column), self.separator)
+    def trimmed(self, text_column: str) -> Column:
+        """A text's units without the white space around them."""
+        units = F.split(text_of(text_column), self.separator)
         return F.transform(units, lambda unit: F.btrim(unit, F.lit(WHITESPACE)))
 
     def explode(
@@ -42,7 +41,8 @@ class Units:
     ) -> DataFrame:
         """One row per unit that is long enough: its normalised text as `unit`, and its `place`, which sorts."""
         long_enough = F.transform(
-            self.trimmed, lambda unit: F.when(F.substring(unit, max(self.min_chars, 1), 1) != "", normalise(unit))
+            self.trimmed(self.text_column),
+            lambda unit: F.when(F.substring(unit, max(self.min_chars, 1), 1) != "", normalise(unit)),
         )
         order = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
         order["document"] = self.document
