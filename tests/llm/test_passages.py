@@ -13,22 +13,43 @@ from vitals.llm.units import PARAGRAPH
 A, B, C = (prose(seed, 8) for seed in range(3))
 
 
-def test_the_corpus_equals_one_pass_in_order_of_id(spark, data_dir):
-    result, seen = by_id(queries.passage_dedup(spark, data_dir)), set()
-    for doc in sorted(sample_rows(data_dir, "documents"), key=lambda doc: doc["doc_id"]):
-        kept = []
-        for line in doc["text"].split("\n"):
+def by_one_pass(docs, min_chars, min_words):
+    """Each document's remaining text, from reading the corpus in order of id."""
+    remaining, seen = {}, set()
+    for doc in sorted(docs, key=lambda doc: doc["doc_id"]):
+        lines, runs = doc["text"].split("\n"), [[]]
+        for position, line in enumerate(lines):
             key = " ".join(re.findall(r"(?:[^\W_]|[$+<=>^`|~©])+", line.lower()))
-            if len(line.strip()) < 20:
-                kept.append(line)
-            elif key not in seen:
-                kept.append(line)
+            if len(line.strip()) >= min_chars and key in seen:
+                runs[-1].append(position)
+            elif len(line.strip()) >= min_chars:
                 seen.add(key)
+                runs.append([])
+        cut = {at for run in runs if sum(len(lines[at].split()) for at in run) >= min_words for at in run}
+        remaining[doc["doc_id"]] = "\n".join(line for at, line in enumerate(lines) if at not in cut)
+    return remaining
+
+
+def test_the_corpus_loses_its_repeated_passages_and_nothing_else(spark, data_dir):
+    docs, result = sample_rows(data_dir, "documents"), by_id(queries.passage_dedup(spark, data_dir))
+    assert {doc: row.text for doc, row in result.items()} == by_one_pass(docs, min_chars=1, min_words=50)
+    for doc in docs:
         row = result[doc["doc_id"]]
-        assert row.text == "\n".join(kept) == without_spans(doc["text"], row.removed)
+        assert row.text == without_spans(doc["text"], row.removed)
         assert row.removed_chars == len(doc["text"]) - len(row.text)
 
 
+def test_without_a_least_length_every_repeated_line_goes(spark, data_dir):
+    result = remove_repeated_passages(queries.read_table(spark, data_dir, "documents"))
+    assert dict(values(result, "doc_id", "text")) == by_one_pass(sample_rows(data_dir, "documents"), 20, 0)
+
+
+def test_neighbouring_repeats_count_together_even_across_blank_lines(spark):
+    texts = [f"{A}\n{B}", f"{A}\n\n{B}\n{C}", f"{A}\n{prose(9, 8)}\n{B}"]
+    result = remove_repeated_passages(documents(spark, texts), min_words=16)
+    assert values(result, "doc_id", "text") == [(0, texts[0]), (1, f"\n{C}"), (2, texts[2])]
+
+
 def test_case_punctuation_and_spacing_do_not_hide_a_repeat(spark):
     disguised = "  " + A.upper().replace(" ", ",  ") + "!"
     result = by_id(remove_repeated_passages(documents(spark, [f"{A}\nshort", f"🙂 {B}\n{disguised}\nshort\n{C}\n{C}"])))

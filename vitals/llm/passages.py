@@ -15,6 +15,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     separator: str = LINE,
     min_chars: int = 20,
+    min_words: int = 0,
     rank: Column | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -22,9 +23,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Keep only the first occurrence of every line, or of every paragraph with `separator=PARAGRAPH`.
 
-    Units are equal if they differ only in case, punctuation and spacing. Those under `min_chars` characters repeat
-    by chance and are left alone. The first occurrence is that of the lowest `rank`, then id, then position; null
-    ranks and ids come last.
+    Units are equal if they differ only in case, punctuation and spacing. The first occurrence is that of the lowest
+    `rank`, then id, then position; null ranks and ids come last. Two limits spare what is too short to be a passage:
+    a unit under `min_chars` characters, and a run of repeated units with under `min_words` words in all.
 
     Every row comes back, with its text rewritten and a column `removed`: the spans `(start, end)` of the original
     text that were cut, in characters from zero, end excluded. Null and empty texts stay as they are. Rows that agree
@@ -32,5 +33,5 @@ def remove_repeated_passages(
 
     Only digests are grouped. The texts move once, to meet the list of their own surviving positions.
     """
-    units = Units(separator, min_chars, id_column, text_column)
+    units = Units(separator, min_chars, id_column, text_column, min_words)
     return units.keep_only(docs, first_occurrences(units.explode(docs, normalised, rank)), spans_column)

@@ -12,6 +12,7 @@ from vitals.session import materialize, new_folder
 SOURCE_WEIGHTS = mixing.cycling_weights((1, 2, 3))
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PASSAGE_WORDS = 50
 END_ID = 2
 FOLDS = 5
 
@@ -36,8 +37,9 @@ def _removed_chars() -> Column:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that came earlier in the corpus, and the spans that were cut."""
-    return passages.remove_repeated_passages(_texts(spark, data_dir)).withColumn("removed_chars", _removed_chars())
+    """Every document without the passages of 50 words or more that came earlier, and the spans that were cut."""
+    cleaned = passages.remove_repeated_passages(_texts(spark, data_dir), min_chars=1, min_words=PASSAGE_WORDS)
+    return cleaned.withColumn("removed_chars", _removed_chars())
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

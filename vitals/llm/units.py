@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,14 +19,24 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _REWRITTEN = "struct<text: string, spans: array<struct<start: int, end: int>>>"
 
 
+def _has_words(text: str, count: int) -> bool:
+    return len(text.split(maxsplit=count)) >= count
+
+
 @dataclass(frozen=True)
 class Units:
-    """How texts are cut: at a pattern that Java and Python read alike. Units of fewer characters always stay."""
+    """How texts are cut, at a pattern that Java and Python read alike, and what is too short to be removed.
+
+    Attributes:
+        min_chars: Shorter units always stay.
+        min_run_words: Neighbouring units that are due for removal stay unless they have so many words together.
+    """
 
     separator: str
     min_chars: int
     id_column: str
     text_column: str
+    min_run_words: int = 0
 
     @property
     def document(self) -> Column:
@@ -73,18 +84,25 @@ class Units:
         cut = with_derived(joined, rewritten, lambda new: {self.text_column: new["text"], spans_column: new["spans"]})
         return cut.drop(key, kept)
 
+    def _going(self, units: list[str], survivors: set[int]) -> set[int]:
+        """The positions to remove."""
+        judged = (at for at, unit in enumerate(units) if len(unit.strip(WHITESPACE)) >= max(self.min_chars, 1))
+        runs = (list(run) for survives, run in groupby(judged, key=survivors.__contains__) if not survives)
+        long_runs = (run for run in runs if _has_words(" ".join(units[at] for at in run), self.min_run_words))
+        return {at for run in long_runs for at in run}
+
     def _cut(self, text: str | None, survivors: list[int] | None) -> tuple[str | None, list[tuple[int, int]]]:
         """A unit goes with the separator before it, or with the one after it while no unit has stayed yet."""
         if not text:
             return text, []
-        staying = set(survivors or ())
         parts = ["", *re.split(f"({self.separator})", text), ""]
+        going = self._going(parts[1::2], set(survivors or ()))
         left, spans, end = [], [], 0
         for position in range(len(parts) // 2):
             before, unit, after = parts[2 * position : 2 * position + 3]
             start = end + len(before)
             end = start + len(unit)
-            if position in staying or len(unit.strip(WHITESPACE)) < max(self.min_chars, 1):
+            if position not in going:
                 left.append(before + unit if left else unit)
                 continue
             low, high = (start - len(before), end) if left else (start, end + len(after))
