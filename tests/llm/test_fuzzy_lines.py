@@ -9,7 +9,7 @@ import pytest
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, without_spans
 from vitals.llm.fuzzy_lines import remove_similar_lines
-from vitals.llm.minhash import Banding, similar_lines
+from vitals.llm.minhash import Banding, rarest_shingles, shingle_sets, similar_lines
 
 
 def shingles(line):
@@ -49,6 +49,7 @@ def test_the_result_equals_a_comparison_of_all_pairs(spark, block_chars):
     lines = [prose(seed, draw.randint(1, 40)) for seed in range(150)] + [prose(500, 9)] * 60 + ["", "  "] * 5
     lines += [mutated(prose(1_000, 25), draw, draw.randint(0, 5)) for _ in range(120)]
     lines += [mutated(prose(seed, 20), draw, edits) for seed in range(2_000, 2_020) for edits in (0, 2, 4)]
+    lines += [f"{prose(3_000, 20)} {prose(seed % 90, 3)}{seed // 90}" for seed in range(120)]
     for _ in range(25):
         lines.append(mutated(lines[-1], draw, 2))
     draw.shuffle(lines)
@@ -77,6 +78,19 @@ def test_verification_is_exact_at_the_threshold():
     assert (left.tolist(), right.tolist()) == ([0], [1])
 
 
+def test_similar_lines_share_a_rare_shingle_whatever_counts_as_rare():
+    draw = random.Random(2)
+    lines = [mutated(prose(1, 12), draw, draw.randint(0, 2))[draw.randint(0, 12) :] for _ in range(150)] + ["ab", "ab"]
+    sets = shingle_sets(pa.array(lines), 5)
+    assert sets.lengths.tolist() == [len(shingles(line)) for line in lines]
+    rows, hashes, foremost = rarest_shingles(sets, sets.values % 7, 0.8)
+    similar = [(a, b) for a, b in combinations(range(len(lines)), 2) if jaccard(set(sets[a]), set(sets[b])) >= 0.8]
+    assert len(similar) > 500
+    for pair in similar:
+        small, large = sorted(pair, key=lambda line: len(sets[line]))
+        assert set(hashes[(rows == small) & foremost]) & set(hashes[rows == large])
+
+
 def test_odd_rows(spark):
     line, long_line = prose(1, 30), prose(2, 40_000)
     rows = [*enumerate(ODD_TEXTS), (20, line), (20, line)]

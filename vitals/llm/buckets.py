@@ -1,9 +1,9 @@
 """From buckets of candidates to components of verified links, without listing a bucket's pairs.
 
 A bucket that fits the capacity is verified whole, in one tile. A larger one is dealt into blocks that all get its
-smallest node, so a crowd of near copies joins up at linear cost. Whatever then lies outside the bucket's main
-component is compared with every block. No link between two members of a bucket is lost, and no tile holds more than
-two blocks of it.
+smallest node, so a crowd of near copies joins up at linear cost. The strays that then lie outside the bucket's main
+component are compared with every block. Where strays are many, the bucket's key says little about its members, and
+they are first dealt into new buckets by an exact method that looks at just them. No link is lost on any of these ways.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +22,7 @@ from vitals.session import Scratch
 Verifier = Callable[[pa.StructArray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _LINKS = "node long, component long"
+_MOST_GRID_ROWS = 3
 
 
 def bucket_components(
@@ -31,13 +32,17 @@ def bucket_components(
     capacity: int,
     batch_weight: int,
     details: DataFrame | None = None,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components of all verified links within buckets, in the form of `connected_components`.
 
-    `members` has `bucket`, `node`, `weight` and `resident`. A pair is a candidate if at least one of the two is a
-    resident. A block weighs about `capacity`, and one call of `verify` gets about `batch_weight`. The columns of
-    `details`, which has one row per `node`, are attached to the members just before they are verified. They are
-    costly to move, so with them the small buckets of one leader share a tile.
+    Args:
+        members: Has `bucket`, `node`, `weight` and `resident`. A pair is a candidate if either is a resident.
+        capacity: About what a block weighs.
+        batch_weight: About what one call of `verify` gets.
+        details: Columns by `node`, which are attached to the members just before they are verified. They are costly
+            to move, so with them the small buckets of one leader share a tile.
+        regroup: Turns a table of nodes into members of new buckets, such that every two that link share one.
     """
 
     def links(placed: DataFrame) -> DataFrame:
@@ -50,11 +55,16 @@ def bucket_components(
     crowded = buckets.where("blocks > 1")
     if not crowded.count():
         return components
+
     labelled = members.join(crowded, "bucket").join(components, "node", "left")
     labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
     unsettled = scratch.keep(_unsettled_buckets(labelled, capacity))
-    across = scratch.keep(links(_strays_against_blocks(labelled.join(unsettled, "bucket"))))
-    return connected_components(components.union(across), scratch) if across.count() else components
+    scattered = (F.col("grid_rows") > _MOST_GRID_ROWS) & F.lit(regroup is not None)
+    further = scratch.keep(links(_in_grid(labelled.join(unsettled.where(~scattered), "bucket"))))
+    if unsettled.where(scattered).count():
+        nodes = scratch.keep(labelled.join(unsettled.where(scattered), "bucket").select("node").distinct())
+        further = further.union(bucket_components(regroup(nodes), verify, scratch, capacity, batch_weight, details))
+    return connected_components(components.union(further), scratch) if further.count() else components
 
 
 def _blocks_for(size: Column, weight: Column, capacity: int) -> Column:
@@ -96,20 +106,33 @@ def _pooled_by_leader(blocked: DataFrame) -> DataFrame:
 
 
 def _unsettled_buckets(labelled: DataFrame, capacity: int) -> DataFrame:
-    """The buckets with several components: their `main` one, and the number of blocks that the rest fills."""
-    parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    """The buckets with several components, and their `main` one.
+
+    Every pair that is still open has a stray in it, and a resident. So it is enough to compare all members with
+    either kind, and `grid_rows` is the number of blocks that the rarer kind fills.
+    """
+    resident, weight = F.col("resident").cast("long"), F.col("weight")
+    amounts = {"size": F.lit(1), "weight": weight, "residents": resident, "resident_weight": resident * weight}
+    parts = labelled.groupBy("bucket", "component").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     main = F.max(F.struct("weight", "size", "component"))
-    stray_blocks = _blocks_for(F.sum("size") - main["size"], F.sum("weight") - main["weight"], capacity)
-    described = parts.groupBy("bucket").agg(main["component"].alias("main"), stray_blocks.alias("stray_blocks"))
-    return described.where("stray_blocks > 0")
+    strays = _blocks_for(F.sum("size") - main["size"], F.sum("weight") - main["weight"], capacity)
+    residents = _blocks_for(F.sum("residents"), F.sum("resident_weight"), capacity)
+    described = parts.groupBy("bucket").agg(
+        main["component"].alias("main"),
+        (strays <= residents).alias("by_strays"),
+        F.least(strays, residents).alias("grid_rows"),
+    )
+    return described.where("grid_rows > 0")
 
 
-def _strays_against_blocks(members: DataFrame) -> DataFrame:
-    """A grid of tiles with a row for each block of strays and a column for each block of the bucket."""
-    column = F.transform(_every("stray_blocks"), lambda row: row * F.col("blocks") + _own("blocks"))
-    row = F.transform(_every("blocks"), lambda block: _own("stray_blocks") * F.col("blocks") + block)
-    tiles = F.when(F.col("component") == F.col("main"), column).otherwise(F.array_union(column, row))
-    return members.withColumn("tile", F.explode(tiles))
+def _in_grid(members: DataFrame) -> DataFrame:
+    """Tiles with a column for each block of the bucket, and a row for each block of the kind that is compared."""
+    compared = F.when(F.col("by_strays"), F.col("component") != F.col("main")).otherwise(F.col("resident"))
+    column = F.transform(_every("grid_rows"), lambda row: row * F.col("blocks") + _own("blocks"))
+    row = F.transform(_every("blocks"), lambda block: _own("grid_rows") * F.col("blocks") + block)
+    tiles = F.when(compared, F.array_union(column, row)).otherwise(column)
+    in_own_row = F.floor(F.col("tile") / F.col("blocks")) == _own("grid_rows")
+    return members.withColumn("tile", F.explode(tiles)).withColumn("resident", compared & in_own_row)
 
 
 def _verified_links(tiled: DataFrame, verify: Verifier, batch_weight: int) -> DataFrame:

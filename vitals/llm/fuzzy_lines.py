@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from vitals.llm.arrays import Ragged, run_offsets, text_slices
 from vitals.llm.buckets import bucket_components
-from vitals.llm.minhash import Banding, similar_lines
+from vitals.llm.frames import total_counts
+from vitals.llm.minhash import Banding, rarest_shingles, shingle_sets, similar_lines
 from vitals.llm.units import LINE, Units, first_occurrences
 from vitals.session import Scratch, materialize
 
 _SIGNED_BYTES = 1 << 18
 _PACKED_LINES = 50_000
 _SHARD_KEYS = 500_000
+_COUNTER_BITS = 20
 # In a block, a line counts as at least so many characters; that bounds the number of lines as well as their size.
 _LEAST_WEIGHT = 1_000
 
@@ -55,11 +57,15 @@ def remove_similar_lines(
         shards = (firsts.agg(F.sum("copies")).first()[0] or 0) * banding.bands // _SHARD_KEYS + 1
         candidates = scratch.keep(_shared_bands(lines, banding, shards))
         texts = scratch.keep(_texts_at(firsts.join(candidates, "node", "left_semi"), docs, units))
-        weights = texts.select("node", F.greatest("chars", F.lit(_LEAST_WEIGHT)).alias("weight"))
-        members = scratch.keep(candidates.join(weights, "node")).select(
+        members = scratch.keep(candidates.join(texts.drop("line"), "node")).select(
             F.explode("buckets").alias("bucket"), "node", "weight", F.lit(True).alias("resident")
         )
-        components = bucket_components(members, verify, scratch, block_chars, _SIGNED_BYTES, texts.drop("chars"))
+
+        def regroup(nodes: DataFrame) -> DataFrame:
+            return scratch.keep(_by_rare_shingles(scratch.keep(texts.join(nodes, "node")), banding.shingle, threshold))
+
+        details = texts.drop("weight")
+        components = bucket_components(members, verify, scratch, block_chars, _SIGNED_BYTES, details, regroup)
         survivors = materialize(_earliest_per_component(firsts, components), "surviving-lines")
     return units.keep_only(docs, survivors, spans_column)
 
@@ -134,7 +140,29 @@ def _texts_at(wanted: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
     split = holders.join(positions, "document").select(units.trimmed("text").alias("lines"), "positions")
     picked = split.select("lines", F.explode("positions").alias("position"))
     lines = picked.select(F.col("lines")[F.col("position")].alias("line")).distinct()
-    return lines.select(F.xxhash64("line").alias("node"), "line", F.length("line").alias("chars"))
+    weight = F.greatest(F.length("line"), F.lit(_LEAST_WEIGHT))
+    return lines.select(F.xxhash64("line").alias("node"), "line", weight.alias("weight"))
+
+
+def _by_rare_shingles(texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Buckets for lines that fill in one template: they share bands, but not the shingles that are rare among them."""
+
+    def count(lines: pa.Array) -> np.ndarray:
+        counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+        for rows in text_slices(lines, _SIGNED_BYTES):
+            np.add.at(counts, shingle_sets(lines[rows], shingle).values >> (64 - _COUNTER_BITS), 1)
+        return counts
+
+    counters = total_counts(texts.select("line"), count, 1 << _COUNTER_BITS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["line"], _SIGNED_BYTES)):
+            sets = shingle_sets(part["line"], shingle)
+            rows, hashes, foremost = rarest_shingles(sets, counters[sets.values >> (64 - _COUNTER_BITS)], threshold)
+            columns = [hashes.view(np.int64), part["node"].take(rows), part["weight"].take(rows), foremost]
+            yield pa.record_batch(columns, ["bucket", "node", "weight", "resident"])
+
+    return texts.mapInArrow(deal, "bucket long, node long, weight int, resident boolean")
 
 
 def _earliest_per_component(firsts: DataFrame, components: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vitals.llm.arrays import Ragged, code_points, dense_codes, offsets_of, scramble
+from vitals.llm.arrays import Ragged, code_points, dense_codes, offsets_of, owners, scramble
 
 _EMPTY = np.uint32(0xFFFFFFFF)
+_EXACT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _shingle_hashes(lines: pa.Array, size: int, multiplier: np.unsignedinteger) -> Ragged:
@@ -72,11 +73,33 @@ def _densified(minima: np.ndarray, bins: int) -> np.ndarray:
     return dense
 
 
+def shingle_sets(lines: pa.Array, size: int) -> Ragged:
+    """The hashes of each line's distinct shingles."""
+    hashes = _shingle_hashes(lines, size, _EXACT_MULTIPLIER)
+    unfinished = (hashes.offsets[1:, None] - np.arange(1, size)).ravel()
+    codes, distinct = dense_codes(np.delete(hashes.values, unfinished))
+    _, cells = dense_codes(np.delete(owners(hashes.offsets), unfinished) * len(distinct) + codes)
+    return Ragged(distinct[cells % len(distinct)], np.searchsorted(cells // len(distinct), np.arange(len(lines) + 1)))
+
+
+def rarest_shingles(sets: Ragged, frequency: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """Prefix filtering (Xiao et al., 2008): the line and hash of each set's rarest shingles, and which are foremost.
+
+    Two sets that reach the threshold share one of these, which is foremost in the smaller set. That holds for any
+    common order, so each shingle's `frequency` may be a rough estimate.
+    """
+    line = owners(sets.offsets)
+    ordered = sets.values[np.lexsort((sets.values, frequency, line))]
+    remaining = (sets.offsets[line + 1] - np.arange(len(line))) / sets.lengths[line] + 1e-9
+    chosen = remaining >= threshold
+    return line[chosen], ordered[chosen], remaining[chosen] >= 2 * threshold / (1 + threshold)
+
+
 def similar_lines(
     lines: pa.Array, components: np.ndarray, tiles: np.ndarray, shingle: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Enough pairs to connect the lines of each tile whose shingle sets reach the Jaccard threshold."""
-    hashes = _shingle_hashes(lines, shingle, np.uint64(0x9E3779B97F4A7C15))
+    hashes = _shingle_hashes(lines, shingle, _EXACT_MULTIPLIER)
     starts, ends = hashes.offsets[:-1].tolist(), (hashes.offsets[1:] - (shingle - 1)).tolist()
     pairs = []
     for first, stop in pairwise(tiles.tolist()):
@@ -98,11 +121,18 @@ def _as_sets(shingles: list[np.ndarray]) -> tuple[Ragged, int]:
     return Ragged(np.concatenate(sets), offsets_of([len(line) for line in sets])), len(distinct)
 
 
+def _could_link(sets: Ragged, threshold: float) -> np.ndarray:
+    """Which lines would reach the threshold if the smallest set had every shingle that they share with any other."""
+    shared = np.add.reduceat((np.bincount(sets.values) > 1)[sets.values], sets.offsets[:-1], dtype=np.int32)
+    return shared / (sets.lengths + np.maximum(sets.lengths.min() - shared, 0)) >= threshold
+
+
 def _spanning_pairs(shingles: list[np.ndarray], components: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """A graph search that compares each line only with those not yet reached, so near copies take one sweep."""
     sets, universe = _as_sets(shingles)
     marked = np.zeros(universe, np.int32)
-    waiting, sizes, pooled = np.arange(len(sets)), sets.lengths, sets.values
+    hopeful = _could_link(sets, threshold)
+    waiting, sizes, pooled = hopeful.nonzero()[0], sets.lengths[hopeful], sets.values[hopeful.repeat(sets.lengths)]
     pairs, frontier = [], []
     while len(waiting) > (0 if frontier else 1):
         if frontier:

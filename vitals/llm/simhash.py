@@ -68,11 +68,15 @@ def hamming_components(
 ) -> DataFrame:
     """The components of distinct 64-bit values that differ in `max_distance` bits at most; no link is missed.
 
-    The result has the form of `connected_components`. `max_parts` and `block` change only the cost.
+    The result has the form of `connected_components`. `max_parts` and `block` change only the cost. A crowd of
+    values that share buckets without linking gets a plan of its own.
     """
-    members = probes(fingerprints, plan_search(fingerprints, max_distance, max_parts)).withColumn("weight", F.lit(1))
+
+    def members(nodes: DataFrame) -> DataFrame:
+        return probes(nodes, plan_search(nodes, max_distance, max_parts)).withColumn("weight", F.lit(1))
+
     verify = partial(_close_pairs, max_distance=max_distance)
-    return bucket_components(members, verify, scratch, block, _VERIFIED_AT_ONCE)
+    return bucket_components(members(fingerprints), verify, scratch, block, _VERIFIED_AT_ONCE, regroup=members)
 
 
 def _grouped(
