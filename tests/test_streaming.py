@@ -83,6 +83,7 @@ def test_three_batches_and_a_crash_give_the_defined_result(spark, store, data_di
     resumed = job(landing, store, DEFAULT_PERIOD)
     resumed.awaitTermination()
     assert [progress.batchId for progress in resumed.recentProgress][:2] == [1, 2]
+    assert resumed.lastProgress.stateOperators == []
     assert_matches_sql(store.read(table), data_dir, standalone(f"FROM {name}"))
 
 
