@@ -29,4 +29,6 @@ class WordCache:
         ids = pa.concat_arrays([self._ids, self._encode(new).to_binary()])
         if self._words.nbytes + new.values.nbytes + ids.nbytes <= self._max_bytes:
             self._words, self._ids = pa.concat_arrays([self._words, new.to_binary()]), ids
+        # The arrays grow with every call, so the allocator could never reuse the space of their predecessors.
+        pa.default_memory_pool().release_unused()
         return Ragged.from_binary(ids.take(slots[numbers]), np.int32)
