@@ -4,13 +4,15 @@ Each stage takes the table that the one before it kept, with the columns `doc_id
 any others. Any of them may be null, rows may repeat, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.llm import fuzzy_lines, mixing, quality, sentence_pieces, simhash
 from vitals.llm.frames import WHITESPACE, spare_name, word_count
 from vitals.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, tokenizer_file
-from vitals.session import Scratch, materialize
+from vitals.session import Scratch, materialize, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenised mix, as Parquet")
+    options = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
