@@ -88,13 +88,15 @@ def plan_mix(
 ) -> DataFrame:
     """One row per budget and source: `source_size`, `target`, whole `passes` and the `threshold` of the last pass.
 
-    A budget is a share of the corpus's total size. No target exceeds `max_passes` times its source, and what the mix
-    takes misses the target by half a document at most. Null is a source like any other. Null or negative sizes and
-    weights count as zero. Rows with one id, null included, are all counted and are taken together.
+    `size` counts a row's words or tokens, and a budget is a share of their total. No target exceeds `max_passes`
+    times its source, and what the mix takes misses the target by half a document at most. Null is a source like any
+    other. Null or negative sizes and weights count as zero. Rows with one id, null included, are all counted and are
+    taken together.
 
     The corpus is read once. The number of sources should be modest, as one task shares out each budget.
     """
-    columns = {"source": F.col(source_column), "size": F.greatest(size, F.lit(0)), "draw": _draw(id_column, seed)}
+    whole_size = F.greatest(size.cast("long"), F.lit(0))
+    columns = {"source": F.col(source_column), "size": whole_size, "draw": _draw(id_column, seed)}
     with Scratch(docs.sparkSession, "mix") as scratch:
         sized = scratch.keep(docs.select(*(value.alias(name) for name, value in columns.items())))
         wanted = F.least(F.col("target") - F.col("passes") * F.col("source_size"), F.col("source_size"))
