@@ -116,11 +116,12 @@ def _suspect_spans(text: Ragged, surprising: np.ndarray | bool = False) -> tuple
     thrice = same_as_last & at(same_as_last, 1)
     ornament = at(thrice, 1)
     after_letter, before_letter = at(letter, -1), at(letter, 1)
+    sign &= ~(after_letter & ~before_letter & (ornament | (characters == ord("!"))))
     glyph = letter | (sign & ~joiner)
     single = glyph & ~at(glyph, 1) & ~at(glyph, -1)
     gap = (joiner | (characters == ord(" "))) & at(single, 1) & at(single, -1)
     suspect = (
-        (sign & (before_letter | (after_letter & ~ornament & (characters != ord("!")))))
+        (sign & (before_letter | after_letter))
         | (joiner & after_letter & before_letter)
         | (letter & (thrice | (same_as_last & surprising)))
         | (at(gap, 1) & at(gap, -1))
