@@ -87,3 +87,8 @@ def test_odd_rows(spark):
 def test_an_empty_table(spark):
     result = remove_repeated_passages(documents(spark, []))
     assert (result.columns, result.collect()) == (["doc_id", "text", "removed"], [])
+
+
+def test_a_text_is_not_carried_along_with_each_of_its_lines(spark, data_dir, capsys):
+    remove_repeated_passages(queries.read_table(spark, data_dir, "documents")).explain("formatted")
+    assert re.search(r"\[document#\d+\], false, \[position#\d+, unit#\d+\]", capsys.readouterr().out)

@@ -52,14 +52,14 @@ class Units:
     ) -> DataFrame:
         """One row per unit that is long enough: its normalised text as `unit`, and its `place`, which sorts."""
         long_enough = F.transform(
-            self.trimmed(self.text_column),
+            self.trimmed("text"),
             lambda unit: F.when(F.substring(unit, max(self.min_chars, 1), 1) != "", normalise(unit)),
         )
         order = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
         order["document"] = self.document
-        units = docs.select(
-            *(value.alias(name) for name, value in order.items()), F.posexplode(long_enough).alias("position", "unit")
-        )
+        # The key comes in a step of its own; beside the generator, it would hash the whole text for every unit.
+        keyed = docs.select(*order.values(), self.text_column).toDF(*order, "text")
+        units = keyed.select(*order, F.posexplode(long_enough).alias("position", "unit"))
         return units.where(F.col("unit").isNotNull()).select("unit", F.struct(*order, "position").alias("place"))
 
     def keep_only(self, docs: DataFrame, survivors: DataFrame, spans_column: str) -> DataFrame:
