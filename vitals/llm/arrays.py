@@ -29,7 +29,8 @@ class Ragged:
     @classmethod
     def from_binary(cls, rows: pa.Array, dtype: np.dtype | type = np.uint8) -> "Ragged":
         """The bytes of each string or binary value, read as `dtype`; a null has none."""
-        rows = rows.cast(pa.large_binary()).fill_null(b"")
+        rows = rows.cast(pa.large_binary())
+        rows = rows.fill_null(b"") if rows.null_count else rows
         _, offsets, data = rows.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(rows) + 1, rows.offset * 8)
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
@@ -59,6 +60,14 @@ class Ragged:
         encoded = self.to_binary().dictionary_encode()
         return encoded.indices.to_numpy(), self.from_binary(encoded.dictionary, self.values.dtype)
 
+    def padded(self, length: int, filler: int) -> "Ragged":
+        """The rows, with those that are shorter filled up to this length."""
+        missing = np.maximum(length - self.lengths, 0)
+        if not missing.any():
+            return self
+        values = np.insert(self.values, np.repeat(self.offsets[1:], missing), filler)
+        return type(self)(values, offsets_of(self.lengths + missing))
+
     def joined(self, groups: np.ndarray) -> "Ragged":
         """One row for each run of rows; `groups` holds the offsets of the runs."""
         return type(self)(self.values, self.offsets[groups])
@@ -118,9 +127,9 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def code_points(texts: pa.Array) -> Ragged:
-    """The characters of each text."""
+    """The characters of each text; none may be null."""
     joined = str(Ragged.from_binary(texts).values.data, "utf-8")
-    lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+    lengths = pc.utf8_length(texts).to_numpy()
     return Ragged(np.frombuffer(joined.encode("utf-32-le"), np.uint32), offsets_of(lengths))
 
 

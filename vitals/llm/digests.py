@@ -37,11 +37,7 @@ _STEPS = np.diff(_TERMS).astype(np.int32)
 
 def _padded(texts: pa.Array) -> Ragged:
     """The texts' bytes; one shorter than a window is filled up with zeros, which makes it its own only feature."""
-    text = Ragged.from_binary(texts)
-    missing = np.maximum(WINDOW - text.lengths, 0)
-    if not missing.any():
-        return text
-    return Ragged(np.insert(text.values, np.repeat(text.offsets[1:], missing), 0), offsets_of(text.lengths + missing))
+    return Ragged.from_binary(texts).padded(WINDOW, 0)
 
 
 def entropy_classes(text: Ragged) -> np.ndarray:

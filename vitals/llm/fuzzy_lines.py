@@ -9,18 +9,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitals.llm.arrays import Ragged, run_offsets, text_slices
+from vitals.llm.arrays import Ragged, bounded_slices, run_offsets, text_slices
 from vitals.llm.buckets import bucket_components
-from vitals.llm.frames import total_counts
+from vitals.llm.frames import SLICE_BYTES, total_counts
 from vitals.llm.minhash import Banding, rarest_shingles, shingle_sets, similar_lines
 from vitals.llm.units import LINE, Units, first_occurrences
 from vitals.session import Scratch, materialize
 
-_SIGNED_BYTES = 1 << 18
+_SHINGLED_BYTES = 1 << 18
 _PACKED_LINES = 50_000
 _SHARD_KEYS = 500_000
 _COUNTER_BITS = 20
-# In a block, a line counts as at least so many characters; that bounds the number of lines as well as their size.
+# In a block or a slice, a line counts as at least so many characters, which bounds the number of lines too.
 _LEAST_WEIGHT = 1_000
 
 
@@ -52,11 +52,12 @@ def remove_similar_lines(
         components = members.field("component").to_numpy()
         return similar_lines(members.field("line"), components, tiles, banding.shingle, threshold)
 
+    firsts = materialize(first_occurrences(lines).selectExpr("digest AS node", "place", "copies"), "first-lines")
+    shards = (firsts.agg(F.sum("copies")).first()[0] or 0) * banding.bands // _SHARD_KEYS + 1
     with Scratch(docs.sparkSession, "similar-lines") as scratch:
-        firsts = scratch.keep(first_occurrences(lines).withColumnRenamed("digest", "node"))
-        shards = (firsts.agg(F.sum("copies")).first()[0] or 0) * banding.bands // _SHARD_KEYS + 1
         candidates = scratch.keep(_shared_bands(lines, banding, shards))
-        texts = scratch.keep(_texts_at(firsts.join(candidates, "node", "left_semi"), docs, units))
+        places = scratch.keep(firsts.join(candidates, "node", "left_semi"))
+        texts = scratch.keep(_texts_at(places, docs, units))
         members = scratch.keep(candidates.join(texts.drop("line"), "node")).select(
             F.explode("buckets").alias("bucket"), "node", "weight", F.lit(True).alias("resident")
         )
@@ -65,9 +66,9 @@ def remove_similar_lines(
             return scratch.keep(_by_rare_shingles(scratch.keep(texts.join(nodes, "node")), banding.shingle, threshold))
 
         details = texts.drop("weight")
-        components = bucket_components(members, verify, scratch, block_chars, _SIGNED_BYTES, details, regroup)
-        survivors = materialize(_earliest_per_component(firsts, components), "surviving-lines")
-    return units.keep_only(docs, survivors, spans_column)
+        components = bucket_components(members, verify, scratch, block_chars, _SHINGLED_BYTES, details, regroup)
+        later = materialize(_later_in_component(places, components), "similar-lines")
+    return units.keep_only(docs, firsts.join(later, "node", "left_anti"), spans_column)
 
 
 def _shared_bands(lines: DataFrame, banding: Banding, shards: int) -> DataFrame:
@@ -80,8 +81,9 @@ def _shared_bands(lines: DataFrame, banding: Banding, shards: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, keys = [], []
         for batch in batches:
+            weights = np.maximum(pc.binary_length(batch["unit"]).to_numpy(), _LEAST_WEIGHT)
             nodes.append(batch["node"].to_numpy().copy())
-            keys += [banding.keys(batch["unit"][rows]) for rows in text_slices(batch["unit"], _SIGNED_BYTES)]
+            keys += [banding.keys(batch["unit"][rows]) for rows in bounded_slices(weights, 4 * SLICE_BYTES)]
             if sum(map(len, nodes)) >= _PACKED_LINES:
                 yield from _packed(np.concatenate(nodes), np.concatenate(keys), shards)
                 nodes, keys = [], []
@@ -149,14 +151,14 @@ def _by_rare_shingles(texts: DataFrame, shingle: int, threshold: float) -> DataF
 
     def count(lines: pa.Array) -> np.ndarray:
         counts = np.zeros(1 << _COUNTER_BITS, np.int64)
-        for rows in text_slices(lines, _SIGNED_BYTES):
+        for rows in text_slices(lines, _SHINGLED_BYTES):
             np.add.at(counts, shingle_sets(lines[rows], shingle).values >> (64 - _COUNTER_BITS), 1)
         return counts
 
     counters = total_counts(texts.select("line"), count, 1 << _COUNTER_BITS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["line"], _SIGNED_BYTES)):
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["line"], _SHINGLED_BYTES)):
             sets = shingle_sets(part["line"], shingle)
             rows, hashes, foremost = rarest_shingles(sets, counters[sets.values >> (64 - _COUNTER_BITS)], threshold)
             columns = [hashes.view(np.int64), part["node"].take(rows), part["weight"].take(rows), foremost]
@@ -165,8 +167,8 @@ def _by_rare_shingles(texts: DataFrame, shingle: int, threshold: float) -> DataF
     return texts.mapInArrow(deal, "bucket long, node long, weight int, resident boolean")
 
 
-def _earliest_per_component(firsts: DataFrame, components: DataFrame) -> DataFrame:
-    roots = components.select(F.col("component").alias("node"), "component").distinct()
-    labelled = firsts.select("node", "place").join(components.union(roots), "node", "left")
-    linked = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("place"))
-    return labelled.where("component IS NULL").select("place").union(linked.select("place"))
+def _later_in_component(places: DataFrame, components: DataFrame) -> DataFrame:
+    """Every node but the earliest of each component."""
+    labelled = places.join(components, "node", "left")
+    earliest = labelled.groupBy(F.coalesce("component", "node")).agg(F.min_by("node", "place").alias("node"))
+    return places.select("node").join(earliest.select("node"), "node", "left_anti")

@@ -1,16 +1,19 @@
 """Character shingles of many lines at once: their MinHash bands and their exact Jaccard similarity."""
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from vitals.llm.arrays import Ragged, code_points, dense_codes, offsets_of, owners, scramble
+from vitals.llm.arrays import Ragged, code_points, dense_codes, offsets_of, owners, scramble, text_slices
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 _EXACT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# So much text, with its temporary arrays, stays inside the processor's cache.
+_CACHED_BYTES = 1 << 16
+# Up to so many lines are compared pair by pair, which is cheaper than numbering their shingles first.
+_FEW_LINES = 12
 
 
 def _shingle_hashes(lines: pa.Array, size: int, multiplier: np.unsignedinteger) -> Ragged:
@@ -18,7 +21,7 @@ def _shingle_hashes(lines: pa.Array, size: int, multiplier: np.unsignedinteger)
 
     A shorter line is padded with line breaks, which makes it its own only shingle.
     """
-    characters = code_points(pc.utf8_rpad(lines, size, "\n"))
+    characters = code_points(lines).padded(size, ord("\n"))
     values = characters.values.astype(multiplier.dtype, copy=False)
     hashes = values * multiplier
     for shift in range(1, size):
@@ -42,14 +45,20 @@ class Banding:
     def signatures(self, lines: pa.Array) -> np.ndarray:
         """One-permutation MinHash: one hash per shingle picks a bin and competes for that bin's minimum."""
         bins = self.bands * self.rows
+        minima = [self._bin_minima(lines[rows], bins) for rows in text_slices(lines, _CACHED_BYTES)]
+        return _densified(np.concatenate(minima), bins).reshape(len(lines), bins)
+
+    def _bin_minima(self, lines: pa.Array, bins: int) -> np.ndarray:
         shingles = _shingle_hashes(lines, self.shingle, np.uint32(0x9E3779B1))
-        hashes = (shingles.values ^ (shingles.values >> 15)) * np.uint32(0x85EBCA6B)
-        cells = np.repeat(np.arange(len(lines)) * bins, shingles.lengths)
-        cells += ((hashes >> 16) * np.uint32(bins)) >> 16
+        hashes = shingles.values
+        hashes ^= hashes >> 15
+        hashes *= np.uint32(0x85EBCA6B)
+        cells = ((hashes >> 16) * np.uint32(bins)) >> 16
+        cells += np.repeat(np.arange(len(lines), dtype=np.uint32) * bins, shingles.lengths)
         hashes[shingles.offsets[1:, None] - np.arange(1, self.shingle)] = _EMPTY
         minima = np.full(len(lines) * bins, _EMPTY)
-        np.minimum.at(minima, cells, hashes)
-        return _densified(minima, bins).reshape(len(lines), bins)
+        np.minimum.at(minima, cells.astype(np.intp), hashes)
+        return minima
 
     def keys(self, lines: pa.Array) -> np.ndarray:
         """One 64-bit key per line and band."""
@@ -104,10 +113,28 @@ def similar_lines(
     pairs = []
     for first, stop in pairwise(tiles.tolist()):
         shingles = [hashes.values[starts[line] : ends[line]] for line in range(first, stop)]
-        pairs += [(first + a, first + b) for a, b in _spanning_pairs(shingles, components[first:stop], threshold)]
+        connect = _connect_few if len(shingles) <= _FEW_LINES else _connect_many
+        pairs += [(first + a, first + b) for a, b in connect(shingles, components[first:stop], threshold)]
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
+def _count_distinct(hashes: np.ndarray) -> int:
+    ordered = np.sort(hashes)
+    return np.count_nonzero(ordered[1:] != ordered[:-1]) + 1
+
+
+def _connect_few(shingles: list[np.ndarray], components: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Compare each two lines that are not connected yet."""
+    sizes, groups, pairs = [_count_distinct(line) for line in shingles], components.tolist(), []
+    for a, b in combinations(range(len(shingles)), 2):
+        if groups[a] != groups[b]:
+            union = _count_distinct(np.concatenate([shingles[a], shingles[b]]))
+            if (sizes[a] + sizes[b] - union) / union >= threshold:
+                pairs.append((a, b))
+                groups = [groups[a] if group == groups[b] else group for group in groups]
+    return pairs
+
+
 def _as_sets(shingles: list[np.ndarray]) -> tuple[Ragged, int]:
     """Each line's distinct shingles as numbers from zero, and how many numbers there are."""
     codes, distinct = dense_codes(np.concatenate(shingles))
@@ -127,7 +154,7 @@ def _could_link(sets: Ragged, threshold: float) -> np.ndarray:
     return shared / (sets.lengths + np.maximum(sets.lengths.min() - shared, 0)) >= threshold
 
 
-def _spanning_pairs(shingles: list[np.ndarray], components: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+def _connect_many(shingles: list[np.ndarray], components: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """A graph search that compares each line only with those not yet reached, so near copies take one sweep."""
     sets, universe = _as_sets(shingles)
     marked = np.zeros(universe, np.int32)

@@ -3,7 +3,9 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,12 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _REWRITTEN = "struct<text: string, spans: array<struct<start: int, end: int>>>"
 
 
+def _trim(unit: Column) -> Column:
+    """`btrim` walks through the whole string, so it is spared the many units that have nothing to trim."""
+    padded = reduce(or_, (unit.startswith(space) | unit.endswith(space) for space in WHITESPACE))
+    return F.when(padded, F.btrim(unit, F.lit(WHITESPACE))).otherwise(unit)
+
+
 def _has_words(text: str, count: int) -> bool:
     return len(text.split(maxsplit=count)) >= count
 
@@ -44,8 +52,7 @@ class Units:
 
     def trimmed(self, text_column: str) -> Column:
         """A text's units without the white space around them."""
-        units = F.split(text_of(text_column), self.separator)
-        return F.transform(units, lambda unit: F.btrim(unit, F.lit(WHITESPACE)))
+        return F.transform(F.split(text_of(text_column), self.separator), _trim)
 
     def explode(
         self, docs: DataFrame, normalise: Callable[[Column], Column] = lambda unit: unit, rank: Column | None = None
