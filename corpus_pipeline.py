@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.llm import fuzzy_lines, mixing, quality, sentence_pieces, simhash
-from vitals.llm.frames import WHITESPACE, spare_name, word_count
+from vitals.llm.frames import WHITESPACE, spare_name, use_small_batches, word_count
 from vitals.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, tokenizer_file
 from vitals.session import Scratch, materialize, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the voting rules reject, which includes null, empty and very short texts."""
+    use_small_batches(spark)
     return quality.drop_low_quality(docs, quality.fit_label_model(docs))
 
 
@@ -25,6 +26,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document goes if that leaves none of its words; one that had none to begin with passes as it is.
     """
+    use_small_batches(spark)
     spans = spare_name()
     cleaned = fuzzy_lines.remove_similar_lines(docs, spans_column=spans)
     emptied = (F.size(spans) > 0) & (F.btrim("text", F.lit(WHITESPACE)) == "")
@@ -33,6 +35,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near duplicates; texts without words are one group."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -43,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids; a null text has none."""
+    use_small_batches(spark)
     model = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL))
     return sentence_pieces.encode_pieces(docs, model).drop("text")
 

@@ -1,17 +1,19 @@
 """The DataFrame plumbing that the text operators share."""
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.llm.arrays import text_slices
 
 WHITESPACE = " \t\n\v\f\r"
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
 _LAST_ID = 2**63 - 1
 
 
@@ -46,6 +48,21 @@ def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], dict
     return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time.
+
+    A batch is held several times over outside the heap, which at Spark's default size takes hundreds of megabytes.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system; a Python worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
@@ -55,6 +72,7 @@ def text_function(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
+            _release_memory()
 
     # The flag keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()
@@ -67,6 +85,7 @@ def total_counts(rows: DataFrame, count: Callable[[pa.Array], np.ndarray], cells
         counts = np.zeros(cells, np.int64)
         for batch in batches:
             counts += count(batch.column(0))
+        _release_memory()
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "n": counts[used]})
 

@@ -21,7 +21,6 @@ from vitals.llm.piece_lattice import MergeRules, PieceTable, merge_history, segm
 from vitals.llm.word_cache import WordCache
 
 _SPACE_MARK = "▁"
-_ENCODED_BYTES = 2 << 20
 _DECODED_IDS = 1 << 20
 _PAIR_BITS = 20
 
@@ -135,7 +134,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text")
         ids = encoder.encode(texts)
         return pa.StructArray.from_arrays([ids.to_lists(), pc.equal(model.decode(ids), texts)], ["ids", "lossless"])
 
-    encoded = text_function(encode, "struct<ids: array<int>, lossless: boolean>", _ENCODED_BYTES)(text_of(text_column))
+    encoded = text_function(encode, "struct<ids: array<int>, lossless: boolean>")(text_of(text_column))
     return with_derived(
         docs,
         encoded,
