@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitals.llm.arrays import bounded_slices, offsets_of
 from vitals.llm.components import connected_components, union_find
+from vitals.llm.joins import spread_join
 from vitals.session import Scratch
 
 # Takes the members of consecutive tiles and the tiles' offsets, and returns the positions of linked members. Each
@@ -50,23 +51,27 @@ def bucket_components(
         return _verified_links(tiled if details is None else tiled.join(details, "node"), verify, batch_weight)
 
     buckets = scratch.keep(_distinct_buckets(members, capacity))
-    blocked = _within_blocks(members.join(buckets, "bucket"))
+    blocked = _within_blocks(_in_buckets(members, buckets))
     components = connected_components(links(blocked if details is None else _pooled_by_leader(blocked)), scratch)
     crowded = buckets.where("blocks > 1")
     if not crowded.count():
         return components
 
-    labelled = members.join(crowded, "bucket").join(components, "node", "left")
+    labelled = _in_buckets(members, crowded).join(components, "node", "left")
     labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
     unsettled = scratch.keep(_unsettled_buckets(labelled, capacity))
     scattered = (F.col("grid_rows") > _MOST_GRID_ROWS) & F.lit(regroup is not None)
-    further = scratch.keep(links(_in_grid(labelled.join(unsettled.where(~scattered), "bucket"))))
+    further = scratch.keep(links(_in_grid(_in_buckets(labelled, unsettled.where(~scattered)))))
     if unsettled.where(scattered).count():
-        nodes = scratch.keep(labelled.join(unsettled.where(scattered), "bucket").select("node").distinct())
+        nodes = scratch.keep(_in_buckets(labelled, unsettled.where(scattered)).select("node").distinct())
         further = further.union(bucket_components(regroup(nodes), verify, scratch, capacity, batch_weight, details))
     return connected_components(components.union(further), scratch) if further.count() else components
 
 
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    return spread_join(members, buckets, "bucket", uses="size", spread="node")
+
+
 def _blocks_for(size: Column, weight: Column, capacity: int) -> Column:
     return F.least(size, F.ceil(weight / capacity))
 
@@ -90,7 +95,7 @@ def _distinct_buckets(members: DataFrame, capacity: int) -> DataFrame:
     )
     blocks = _blocks_for(F.col("size"), F.col("weight"), capacity).alias("blocks")
     useful = described.where("size > 1 AND inhabited")
-    return useful.groupBy("roster", "leader", blocks).agg(F.min("bucket").alias("bucket")).drop("roster")
+    return useful.groupBy("roster", "leader", "size", blocks).agg(F.min("bucket").alias("bucket")).drop("roster")
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
@@ -121,6 +126,7 @@ def _unsettled_buckets(labelled: DataFrame, capacity: int) -> DataFrame:
         main["component"].alias("main"),
         (strays <= residents).alias("by_strays"),
         F.least(strays, residents).alias("grid_rows"),
+        F.sum("size").alias("size"),
     )
     return described.where("grid_rows > 0")
 

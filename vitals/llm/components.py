@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitals.llm.joins import spread_join
 from vitals.session import Scratch
 
 
@@ -44,11 +45,15 @@ def _unite(forest: DataFrame, shards: int) -> DataFrame:
     return sharded.groupBy("shard").applyInArrow(_unite_shard, "node long, component long, moved boolean")
 
 
-def _jump(forest: DataFrame) -> DataFrame:
-    parents = forest.select(F.col("node").alias("component"), F.col("component").alias("above"))
-    return forest.join(parents, "component", "left").select(
-        "node", F.coalesce("above", "component").alias("component"), F.col("above").isNotNull().alias("moved")
-    )
+def _parents(forest: DataFrame) -> DataFrame:
+    """Each parent (`component`) with its number of `children` and its own parent, `above`, which a root lacks."""
+    upward = forest.select(F.col("node").alias("component"), F.col("component").alias("above"))
+    return forest.groupBy("component").agg(F.count("*").alias("children")).join(upward, "component", "left")
+
+
+def _jump(forest: DataFrame, parents: DataFrame) -> DataFrame:
+    placed = spread_join(forest, parents, "component", uses="children", spread="node")
+    return placed.select("node", F.coalesce("above", "component").alias("component"))
 
 
 def connected_components(links: DataFrame, scratch: Scratch, shard_links: int = 250_000) -> DataFrame:
@@ -57,13 +62,13 @@ def connected_components(links: DataFrame, scratch: Scratch, shard_links: int =
     `links` has two columns of non-null longs. Every link points from the larger node to the smaller and travels to
     the shard of the larger, which unites about `shard_links` of them. That is repeated until no node has two parents,
     and then paths are halved until every parent is a root. The number of links never grows, and a huge component
-    stays spread over all shards. Only the halving joins on parents; both its sides are stored tables, so Spark splits
-    a popular parent's rows.
+    stays spread over all shards, also where the halving joins it to one parent.
     """
     forest = scratch.keep(links.mapInArrow(_unite_batches, "node long, component long"))
     shards = forest.count() // shard_links + 1
-    for step in (lambda rows: _unite(rows, shards), _jump):
-        forest = scratch.keep(step(forest))
-        while forest.where("moved").count():
-            forest = scratch.keep(step(forest))
-    return forest.drop("moved")
+    forest = scratch.keep(_unite(forest, shards))
+    while forest.where("moved").count():
+        forest = scratch.keep(_unite(forest, shards))
+    while (parents := scratch.keep(_parents(forest))).where("above IS NOT NULL").count():
+        forest = scratch.keep(_jump(forest, parents))
+    return forest.select("node", "component")

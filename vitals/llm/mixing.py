@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitals.llm.frames import spare_name
+from vitals.llm.joins import with_entry
 from vitals.session import Scratch, materialize
 
 # Gives the weight of each source, in a table that has one row per source.
@@ -19,7 +20,7 @@ Weights = Callable[[Column], Column]
 _HASH_BITS = 62
 # The leading bits of the hash that successive histograms tell apart. The last sees one document in 16 million.
 _LEVELS = (12, 24, _HASH_BITS)
-_PLAN = ("budget", "source", "source_size", "target", "passes")
+_PLAN = ("budget", "source", "source_rows", "source_size", "target", "passes")
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -49,7 +50,7 @@ def _targets(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_p
     Sources run out in the order of their supply per weight. Supposing that all before some source have run out gives
     a size per weight for the rest, and the highest of those is the one at which nothing is left to reshare.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sized.groupBy("source").agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
     weighed = sources.withColumn("weight", F.greatest(weights(F.col("source")).cast("double"), F.lit(0.0)))
     rows = weighed.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
     supply, weight = F.col("source_size") * float(max_passes), F.col("weight")
@@ -63,6 +64,13 @@ def _targets(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_p
     return targets.withColumn("passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
 
 
+def _coarse(sized: DataFrame) -> DataFrame:
+    """Sizes summed to the first histogram, so that a source meets its target with a few thousand rows at most."""
+    unused = _HASH_BITS - _LEVELS[0]
+    leading = F.shiftleft(F.shiftright("draw", unused), unused).alias("draw")
+    return sized.groupBy("source", leading).agg(F.sum("size").alias("size"))
+
+
 def _narrowed(sized: DataFrame, bounds: DataFrame, known_bits: int, bits: int) -> DataFrame:
     """Split each boundary bucket (`prefix`) by more bits, and keep the part in which the `wanted` size is reached."""
     rows = sized.withColumnRenamed("source", "origin")
@@ -86,7 +94,7 @@ def plan_mix(
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
-    """One row per budget and source: `source_size`, `target`, whole `passes` and the `threshold` of the last pass.
+    """Per budget and source: `source_rows`, `source_size`, `target`, whole `passes` and the last one's `threshold`.
 
     `size` counts a row's words or tokens, and a budget is a share of their total. No target exceeds `max_passes`
     times its source, and what the mix takes misses the target by half a document at most. Null is a source like any
@@ -103,7 +111,7 @@ def plan_mix(
         targets = _targets(sized, weights, budgets, max_passes)
         bounds = targets.select(*_PLAN, wanted.alias("wanted"), F.lit(0).cast("long").alias("prefix"))
         for known_bits, bits in zip((0, *_LEVELS), _LEVELS, strict=False):
-            bounds = _narrowed(sized, scratch.keep(bounds), known_bits, bits)
+            bounds = _narrowed(sized if known_bits else _coarse(sized), scratch.keep(bounds), known_bits, bits)
         nearer_with_it = (2 * F.col("wanted") > F.col("bucket_size")).cast("long")
         threshold = (F.col("prefix") + nearer_with_it).alias("threshold")
         return materialize(bounds.select(*_PLAN, threshold, F.lit(seed).alias("seed")), "mix-plan")
@@ -116,7 +124,7 @@ def assign_copies(
 
     Sources that the plan does not know get no copies.
     """
-    planned, share = _with_share(docs, plan, budget, source_column)
+    planned, share = _with_share(docs, plan, budget, id_column, source_column)
     added = {name: F.col(share)[name] for name in ("source_size", "target")}
     return planned.withColumns({**added, "copies": _copies(F.col(share), id_column)}).drop(share)
 
@@ -125,16 +133,17 @@ def mix_sources(
     docs: DataFrame, plan: DataFrame, budget: float = 1.0, id_column: str = "doc_id", source_column: str = "source"
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as `assign_copies` says."""
-    planned, share = _with_share(docs, plan, budget, source_column)
+    planned, share = _with_share(docs, plan, budget, id_column, source_column)
     repeats = F.explode(F.array_repeat(F.lit(True), _copies(F.col(share), id_column).cast("int")))
     return planned.withColumn(share, repeats).drop(share)
 
 
-def _with_share(docs: DataFrame, plan: DataFrame, budget: float, source_column: str) -> tuple[DataFrame, str]:
-    """The plan is a stored table, so Spark broadcasts it if it measures small, and can split a hot source if not."""
-    share = spare_name()
-    shares = plan.where(F.col("budget") == budget).select(F.struct("*").alias(share))
-    return docs.join(shares, F.col(source_column).eqNullSafe(F.col(share)["source"]), "left"), share
+def _with_share(
+    docs: DataFrame, plan: DataFrame, budget: float, id_column: str, source_column: str
+) -> tuple[DataFrame, str]:
+    """The plan is a stored table, so Spark broadcasts it if it measures small; if not, large sources move by id."""
+    share, shares = spare_name(), plan.where(F.col("budget") == budget)
+    return with_entry(docs, F.col(source_column), F.col(id_column), shares, "source", "source_rows", share), share
 
 
 def _copies(share: Column, id_column: str) -> Column:

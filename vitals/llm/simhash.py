@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitals.llm.arrays import Ragged, is_space, offsets_of, owners, split_runs
 from vitals.llm.buckets import bucket_components
 from vitals.llm.frames import document_key, spare_name, text_function, text_of
+from vitals.llm.joins import spread_join
 from vitals.llm.pigeonhole import plan_search, probes
 from vitals.session import Scratch, materialize
 
@@ -82,18 +83,19 @@ def hamming_components(
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row's `member` (its key and id) and `fingerprint`, and the `first` member of each fingerprint's group."""
+    """Every row's `member` (key and id) and `fingerprint`; each fingerprint's `copies` and its group's `first`."""
     fingerprint = text_function(lambda texts: _fingerprints(texts, shingle_words), "long")(text_of(text_column))
     member = F.struct(document_key(id_column, text_column).alias("key"), F.col(id_column).alias("id"))
     signed = materialize(docs.select(member.alias("member"), fingerprint.alias("fingerprint")), "simhashes")
     with Scratch(docs.sparkSession, "simhash-groups") as scratch:
-        distinct = scratch.keep(signed.groupBy(F.col("fingerprint").alias("node")).agg(F.min("member").alias("first")))
+        by_fingerprint = signed.groupBy(F.col("fingerprint").alias("node"))
+        distinct = scratch.keep(by_fingerprint.agg(F.min("member").alias("first"), F.count("*").alias("copies")))
         components = hamming_components(distinct.select("node"), max_distance, scratch)
         labelled = distinct.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         labelled = scratch.keep(labelled)
-        firsts = scratch.keep(labelled.groupBy("component").agg(F.min("first").alias("first")))
-        groups = labelled.drop("first").join(firsts, "component").select(F.col("node").alias("fingerprint"), "first")
-        return signed, materialize(groups, "simhash-groups")
+        firsts = labelled.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("nodes"))
+        groups = spread_join(labelled.drop("first"), scratch.keep(firsts), "component", uses="nodes", spread="node")
+        return signed, materialize(groups.selectExpr("node AS fingerprint", "copies", "first"), "simhash-groups")
 
 
 def near_duplicate_groups(
@@ -109,7 +111,7 @@ def near_duplicate_groups(
     Copies are reduced to one fingerprint before the search, and no text is shuffled.
     """
     signed, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column)
-    return signed.join(groups, "fingerprint").select(
+    return spread_join(signed, groups, "fingerprint", uses="copies", spread="member").select(
         F.col("member.id").alias(id_column),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("first.id").alias("component_id"),

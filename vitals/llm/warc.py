@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from vitals.llm.arrays import text_slices
 from vitals.llm.files import fresh_folder_uri, open_file, published_file
 from vitals.llm.frames import SLICE_BYTES, document_key
+from vitals.llm.joins import spread_join
 from vitals.llm.warc_records import dictionary_frame, format_record, read_records, record_compressor, train_dictionary
 from vitals.session import Scratch
 
@@ -92,13 +93,14 @@ def _sample(rows: DataFrame, limit: int, date: str) -> list[bytes]:
 def _revisits(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
     """The `key` of each page that repeats a payload, with its `original`.
 
-    Only digests meet by content, in a join of stored tables that Spark can split. The payloads move by page.
+    Only digests meet by content, and those of a common payload stay spread over tasks. The payloads move by page.
     """
     page = F.struct("key", "page_id", "url").alias("page")
     large = pages.where(F.length("payload") >= min_bytes)
     digests = scratch.keep(large.select(F.unhex(F.sha2("payload", 256)).alias("digest"), page))
     groups = digests.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("copies"))
-    repeats = digests.join(scratch.keep(groups.where("copies > 1")), "digest").where("page.key != original.key")
+    shared = spread_join(digests, scratch.keep(groups.where("copies > 1")), "digest", uses="copies", spread="page")
+    repeats = shared.where("page.key != original.key")
     return scratch.keep(repeats.select("page.key", F.col("original").dropFields("key").alias("original")).distinct())
 
 
