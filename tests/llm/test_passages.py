@@ -1,10 +1,13 @@
+import random
 import re
+import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, without_spans
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, without_spans, words_of
 from tests.support import frame, values
 from vitals.llm import queries
 from vitals.llm.passages import remove_repeated_passages
@@ -30,15 +33,67 @@ def by_one_pass(docs, min_chars, min_words):
     return remaining
 
 
+def words_left(texts, size, cut_spans=None):
+    """Each text's words outside the given spans and outside every window of `size` words that was seen before."""
+    left, seen = {}, set()
+    for doc, text in sorted(texts.items()):
+        words, going = list(re.finditer(r"[^\x20\x09-\x0D]+", text or "")), set()
+        plain = [re.sub(f"[{re.escape(string.punctuation)}]", "", word[0].lower()) for word in words]
+        for at in range(len(words) - size + 1):
+            if (window := " ".join(plain[at : at + size])) in seen:
+                going.update(range(at, at + size))
+            seen.add(window)
+        for start, end in (cut_spans or {}).get(doc, ()):
+            going.update(at for at, word in enumerate(words) if start <= word.start() < end)
+        left[doc] = [word[0] for at, word in enumerate(words) if at not in going]
+    return left
+
+
 def test_the_corpus_loses_its_repeated_passages_and_nothing_else(spark, data_dir):
     docs, result = sample_rows(data_dir, "documents"), by_id(queries.passage_dedup(spark, data_dir))
-    assert {doc: row.text for doc, row in result.items()} == by_one_pass(docs, min_chars=1, min_words=50)
+    lines = by_id(remove_repeated_passages(queries.read_table(spark, data_dir, "documents"), min_chars=1, min_words=50))
+    assert {doc: row.text for doc, row in lines.items()} == by_one_pass(docs, min_chars=1, min_words=50)
+    texts, cut_lines = {doc["doc_id"]: doc["text"] for doc in docs}, {doc: row.removed for doc, row in lines.items()}
+    assert {doc: words_of(row.text) for doc, row in result.items()} == words_left(texts, 50, cut_lines)
     for doc in docs:
         row = result[doc["doc_id"]]
         assert row.text == without_spans(doc["text"], row.removed)
         assert row.removed_chars == len(doc["text"]) - len(row.text)
 
 
+def test_a_passage_inside_other_lines_goes_to_the_word_and_a_shorter_one_stays(spark):
+    passage = prose(7, 50)
+    short, wrapped = passage.split(" ", 1)[1], passage.upper().replace(" ", ",\n", 3)
+    texts = [f"{A} {passage} {B}", f"🙂 {passage} end", f"x {short} y", f"top\n{wrapped} rest", f"{passage} tail"]
+    texts += [f"head {passage}\nnext"]
+    result = by_id(remove_repeated_passages(documents(spark, texts), min_words=50, window_words=50))
+    assert [result[n].text for n in range(6)] == [texts[0], "🙂 end", texts[2], "top\nrest", "tail", "head\nnext"]
+    assert [tuple(span) for span in result[1].removed] == [(1, 2 + len(passage))]
+
+
+@pytest.mark.parametrize(("size", "vocabulary"), [(5, "abcde"), (12, "ab")])
+def test_windows_equal_one_pass_on_texts_full_of_chance_repeats(spark, size, vocabulary):
+    draw = random.Random(size)
+    words = ([draw.choice(vocabulary) + draw.choice("   \n") for _ in range(draw.randint(0, 70))] for _ in range(60))
+    texts = dict(enumerate([*ODD_TEXTS, "la " * 40, "- " * 30, *map("".join, words)]))
+    docs = documents(spark, texts.values())
+    cut_lines = {doc: row.removed for doc, row in by_id(remove_repeated_passages(docs, min_chars=9)).items()}
+    result = by_id(remove_repeated_passages(docs, min_chars=9, window_words=size))
+    assert {doc: words_of(row.text) for doc, row in result.items()} == words_left(texts, size, cut_lines)
+    assert all(row.text == without_spans(texts[doc], row.removed) for doc, row in result.items())
+
+
+def test_windows_on_odd_rows_follow_the_rank(spark):
+    long_text = prose(5, 80_000)
+    rows = [(1, f"a {A} b", 2), (2, f"c {A} d", 1), (2, f"c {A} d", 3), (None, f"e {A} f", None), (3, None, None)]
+    rows += [(4, long_text, 1), (5, f"g {long_text} h", 1)]
+    docs = corpus.odd_table(spark, rows, "doc_id long, text string, tier int")
+    result = remove_repeated_passages(docs, rank=F.col("tier"), window_words=8).collect()
+    expected = [(1, "a b"), rows[1][:2], rows[2][:2], (None, "e f"), (3, None), (4, long_text), (5, "g h")]
+    assert corpus.ids_and_texts(result) == Counter(expected)
+    corpus.assert_clashing_columns_pass(result)
+
+
 def test_without_a_least_length_every_repeated_line_goes(spark, data_dir):
     result = remove_repeated_passages(queries.read_table(spark, data_dir, "documents"))
     assert dict(values(result, "doc_id", "text")) == by_one_pass(sample_rows(data_dir, "documents"), 20, 0)
@@ -84,8 +139,9 @@ def test_odd_rows(spark):
     corpus.assert_clashing_columns_pass(result)
 
 
-def test_an_empty_table(spark):
-    result = remove_repeated_passages(documents(spark, []))
+@pytest.mark.parametrize("window_words", [None, 50])
+def test_an_empty_table(spark, window_words):
+    result = remove_repeated_passages(documents(spark, []), window_words=window_words)
     assert (result.columns, result.collect()) == (["doc_id", "text", "removed"], [])
 
 

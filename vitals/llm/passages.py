@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitals.llm.stretches import repeated_stretches
 from vitals.llm.units import LINE, Units, first_occurrences
 
 
@@ -20,6 +21,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     spans_column: str = "removed",
+    window_words: int | None = None,
 ) -> DataFrame:
     """Keep only the first occurrence of every line, or of every paragraph with `separator=PARAGRAPH`.
 
@@ -27,11 +29,16 @@ def remove_repeated_passages(
     `rank`, then id, then position; null ranks and ids come last. Two limits spare what is too short to be a passage:
     a unit under `min_chars` characters, and a run of repeated units with under `min_words` words in all.
 
+    A passage that begins or ends inside a unit changes that unit's digest. With `window_words`, an exact check
+    follows that also cuts every run of so many words that occurred earlier, apart from case and ASCII punctuation.
+    The earlier run may overlap it, so a phrase that is repeated over and over shrinks to one copy.
+
     Every row comes back, with its text rewritten and a column `removed`: the spans `(start, end)` of the original
     text that were cut, in characters from zero, end excluded. Null and empty texts stay as they are. Rows that agree
     in id and text count as one document and share its result.
 
-    Only digests are grouped. The texts move once, to meet the list of their own surviving positions.
+    Only digests are grouped. The texts move once, to meet their own positions, and once more for the exact check.
     """
     units = Units(separator, min_chars, id_column, text_column, min_words)
-    return units.keep_only(docs, first_occurrences(units.explode(docs, normalised, rank)), spans_column)
+    stretches = repeated_stretches(units.ranked(docs, rank), window_words) if window_words else None
+    return units.keep_only(docs, first_occurrences(units.explode(docs, normalised, rank)), spans_column, stretches)

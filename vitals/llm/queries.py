@@ -38,7 +38,8 @@ def _removed_chars() -> Column:
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that came earlier, and the spans that were cut."""
-    cleaned = passages.remove_repeated_passages(_texts(spark, data_dir), min_chars=1, min_words=PASSAGE_WORDS)
+    docs = _texts(spark, data_dir)
+    cleaned = passages.remove_repeated_passages(docs, min_chars=1, min_words=PASSAGE_WORDS, window_words=PASSAGE_WORDS)
     return cleaned.withColumn("removed_chars", _removed_chars())
 
 

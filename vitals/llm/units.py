@@ -1,7 +1,7 @@
 """Cutting documents into lines or paragraphs, and putting together what stays of them."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -19,6 +19,9 @@ PARAGRAPH = r"\n(?:[ \t\r\n]*\n)"
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _REWRITTEN = "struct<text: string, spans: array<struct<start: int, end: int>>>"
+_WORD = re.compile(f"[^{WHITESPACE}]+")
+_LINE_BREAK = re.compile(f"[ \t\r]*\n[{WHITESPACE}]*")
+_GAP_IN_LINE = re.compile(f"[ \t]+(?=[^{WHITESPACE}])")
 
 
 def _trim(unit: Column) -> Column:
@@ -31,6 +34,33 @@ def _has_words(text: str, count: int) -> bool:
     return len(text.split(maxsplit=count)) >= count
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _with_stretches(text: str, spans: list[tuple[int, int]], stretches: list[dict]) -> list[tuple[int, int]]:
+    """Add runs of words to the spans. A run goes with the space before it, or with that after it if it opens a line."""
+    words = [word.span() for word in _WORD.finditer(text)] + [(len(text), len(text))]
+    runs = _merged((stretch["first"], stretch["end"]) for stretch in stretches)
+    added = [(words[first - 1][1], words[end - 1][1]) if first else (0, words[end][0]) for first, end in runs]
+    widened = []
+    for start, end in _merged(spans + added):
+        line_break, gap = _LINE_BREAK.match(text, start, end), _GAP_IN_LINE.match(text, end)
+        widened.append((line_break.end(), gap.end()) if start and line_break and gap else (start, end))
+    return widened
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    borders = [0, *(border for span in spans for border in span), len(text)]
+    return "".join(text[start:end] for start, end in zip(borders[::2], borders[1::2], strict=True))
+
+
 @dataclass(frozen=True)
 class Units:
     """How texts are cut, at a pattern that Java and Python read alike, and what is too short to be removed.
@@ -54,6 +84,11 @@ class Units:
         """A text's units without the white space around them."""
         return F.transform(F.split(text_of(text_column), self.separator), _trim)
 
+    def ranked(self, docs: DataFrame, rank: Column | None = None) -> DataFrame:
+        """Each row's `text`, after the columns that order the documents; the last of those is `document`."""
+        order = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
+        return docs.select(*order.values(), self.document, self.text_column).toDF(*order, "document", "text")
+
     def explode(
         self, docs: DataFrame, normalise: Callable[[Column], Column] = lambda unit: unit, rank: Column | None = None
     ) -> DataFrame:
@@ -62,34 +97,41 @@ class Units:
             self.trimmed("text"),
             lambda unit: F.when(F.substring(unit, max(self.min_chars, 1), 1) != "", normalise(unit)),
         )
-        order = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
-        order["document"] = self.document
         # The key comes in a step of its own; beside the generator, it would hash the whole text for every unit.
-        keyed = docs.select(*order.values(), self.text_column).toDF(*order, "text")
+        keyed = self.ranked(docs, rank)
+        order = keyed.drop("text").columns
         units = keyed.select(*order, F.posexplode(long_enough).alias("position", "unit"))
         return units.where(F.col("unit").isNotNull()).select("unit", F.struct(*order, "position").alias("place"))
 
-    def keep_only(self, docs: DataFrame, survivors: DataFrame, spans_column: str) -> DataFrame:
+    def keep_only(
+        self, docs: DataFrame, survivors: DataFrame, spans_column: str, stretches: DataFrame | None = None
+    ) -> DataFrame:
         """Remove every unit that is long enough and whose `place` is not among the survivors.
 
-        The text column is rewritten, and `spans_column` lists what was cut as spans of the original text.
+        The text column is rewritten, and `spans_column` lists what was cut as spans of the original text. The runs of
+        words in `stretches`, a result of `repeated_stretches`, go as well.
         """
-        key, kept = spare_name(), spare_name()
+        key, kept, runs = spare_name(), spare_name(), spare_name()
         positions = survivors.groupBy(F.col("place.document").alias(key)).agg(
             F.collect_list("place.position").alias(kept)
         )
 
-        def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for texts, staying in batches:
-                for rows in text_slices(texts, SLICE_BYTES):
-                    left, spans = zip(*map(self._cut, texts[rows].to_pylist(), staying[rows].to_pylist()), strict=True)
+        def rewrite(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for rows in text_slices(batch[0], SLICE_BYTES):
+                    left, spans = zip(*map(self._cut, *(column[rows].to_pylist() for column in batch)), strict=True)
                     columns = [pa.array(left, pa.string()), pa.array(spans, _SPANS)]
                     yield pa.StructArray.from_arrays(columns, ["text", "spans"])
 
-        rewritten = F.arrow_udf(rewrite, _REWRITTEN).asNondeterministic()(F.make_valid_utf8(self.text_column), kept)
+        text = F.make_valid_utf8(self.text_column)
+        rewritten = F.arrow_udf(rewrite, _REWRITTEN).asNondeterministic()(text, kept, runs)
         joined = docs.withColumn(key, self.document).join(positions, key, "left")
+        if stretches is None:
+            joined = joined.withColumn(runs, F.lit(None).cast("array<struct<first: long, end: long>>"))
+        else:
+            joined = joined.join(stretches.toDF(key, runs), key, "left")
         cut = with_derived(joined, rewritten, lambda new: {self.text_column: new["text"], spans_column: new["spans"]})
-        return cut.drop(key, kept)
+        return cut.drop(key, kept, runs)
 
     def _going(self, units: list[str], survivors: set[int]) -> set[int]:
         """The positions to remove."""
@@ -98,7 +140,9 @@ class Units:
         long_runs = (run for run in runs if _has_words(" ".join(units[at] for at in run), self.min_run_words))
         return {at for run in long_runs for at in run}
 
-    def _cut(self, text: str | None, survivors: list[int] | None) -> tuple[str | None, list[tuple[int, int]]]:
+    def _cut(
+        self, text: str | None, survivors: list[int] | None, stretches: list[dict] | None
+    ) -> tuple[str | None, list[tuple[int, int]]]:
         """A unit goes with the separator before it, or with the one after it while no unit has stayed yet."""
         if not text:
             return text, []
@@ -116,7 +160,10 @@ class Units:
             if spans and spans[-1][1] == low:
                 low = spans.pop()[0]
             spans.append((low, high))
-        return "".join(left), spans
+        if not stretches:
+            return "".join(left), spans
+        spans = _with_stretches(text, spans, stretches)
+        return _without(text, spans), spans
 
 
 def first_occurrences(units: DataFrame) -> DataFrame:
