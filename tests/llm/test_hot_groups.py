@@ -35,7 +35,8 @@ def assert_spread(rows, count):
 def test_a_hot_key_is_spread_and_every_row_finds_its_entry(spark, hot):
     keys = [hot if n % 3 == 0 else n + 10 for n in range(6_000)]
     entries = [(key, uses, f"entry {key}") for key, uses in Counter(keys).items() if key != 11]
-    rows, table = frame(spark, "id long, key long", enumerate(keys)), frame(spark, "key long, n long, v string", entries)
+    rows = frame(spark, "id long, key long", enumerate(keys))
+    table = frame(spark, "key long, n long, v string", entries)
     result = with_tasks(joins.spread_join(rows, table, "key", uses="n", spread="id"))
     assert sorted(row[:3] for row in result) == [(n, key, f"entry {key}") for n, key in enumerate(keys) if key != 11]
     assert_spread([row for row in result if row.key == hot], 2_000)

@@ -51,7 +51,8 @@ def words_left(texts, size, cut_spans=None):
 
 def test_the_corpus_loses_its_repeated_passages_and_nothing_else(spark, data_dir):
     docs, result = sample_rows(data_dir, "documents"), by_id(queries.passage_dedup(spark, data_dir))
-    lines = by_id(remove_repeated_passages(queries.read_table(spark, data_dir, "documents"), min_chars=1, min_words=50))
+    table = queries.read_table(spark, data_dir, "documents")
+    lines = by_id(remove_repeated_passages(table, min_chars=1, min_words=50))
     assert {doc: row.text for doc, row in lines.items()} == by_one_pass(docs, min_chars=1, min_words=50)
     texts, cut_lines = {doc["doc_id"]: doc["text"] for doc in docs}, {doc: row.removed for doc, row in lines.items()}
     assert {doc: words_of(row.text) for doc, row in result.items()} == words_left(texts, 50, cut_lines)
