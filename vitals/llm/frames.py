@@ -3,6 +3,7 @@
 import ctypes
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.llm.arrays import text_slices
+from vitals.session import setting
 
 WHITESPACE = " \t\n\v\f\r"
 SLICE_BYTES = 1 << 20
@@ -48,6 +50,11 @@ def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], dict
     return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the session send texts to Python a few megabytes at a time, until the block ends."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send texts to Python a few megabytes at a time.
 
@@ -56,7 +63,7 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give freed memory back to the system; a Python worker outlives its task and would keep its peak."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
@@ -72,7 +79,7 @@ def text_function(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
-            _release_memory()
+            release_memory()
 
     # The flag keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()
@@ -85,7 +92,7 @@ def total_counts(rows: DataFrame, count: Callable[[pa.Array], np.ndarray], cells
         counts = np.zeros(cells, np.int64)
         for batch in batches:
             counts += count(batch.column(0))
-        _release_memory()
+        release_memory()
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "n": counts[used]})
 
