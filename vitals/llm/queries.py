@@ -1,11 +1,25 @@
 """The text operators with their production settings, over a folder of Parquet tables."""
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm import fuzzy_lines, mixing, passages, quality, sentence_pieces, simhash, token_files, toxicity, warc
+from vitals.llm import (
+    collocations,
+    fuzzy_lines,
+    infilling,
+    jaccard,
+    mixing,
+    passages,
+    quality,
+    sentence_pieces,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from vitals.llm.frames import word_count
 from vitals.session import materialize, new_folder
 
@@ -96,3 +110,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of four-word shingles, and the smallest id that links of 85% similarity lead to."""
+    return jaccard.similar_documents(_texts(spark, data_dir), shingle_words=4, threshold=Fraction(85, 100))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts go together most strongly."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form as a fill-in-the-middle example, with checksums of it and of its way back."""
+    examples = infilling.fill_in_middle(_texts(spark, data_dir))
+    checksums = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(infilling.original_text(), 256)}
+    return examples.withColumns(checksums).drop("text")
