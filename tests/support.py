@@ -101,6 +101,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert [pair for pair in zip(got, wanted, strict=True) if not all(map(same, *pair))][:3] == []
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a filtered scan takes from its files."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def sql_result(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB with the raw feeds as views."""
     connection = duckdb.connect()

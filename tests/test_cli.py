@@ -4,6 +4,7 @@ from tests.records import watch_day, workout
 from tests.support import day, table_rows, values, write_feed
 from vitals.cli import main
 from vitals.queries.catalog import QUERIES
+from vitals.sources.tables import BODY_DAILY
 from vitals.streaming.watch import LIVE_WATCH_DAYS
 
 
@@ -31,9 +32,9 @@ def test_a_stream_catches_up_and_stops(store, tmp_path):
 
 
 def test_only_superseded_folders_are_listed_as_unused(spark, store, capsys):
-    days = table_rows(spark, LIVE_WATCH_DAYS, [{"date": day("05-01")}])
-    store.write(LIVE_WATCH_DAYS, days)
-    (superseded,) = store.folders(LIVE_WATCH_DAYS)
-    store.write(LIVE_WATCH_DAYS, days)
+    days = table_rows(spark, BODY_DAILY, [{"date": day("05-01")}])
+    store.write(BODY_DAILY, days)
+    (superseded,) = store.folders(BODY_DAILY)
+    store.write(BODY_DAILY, days)
     assert main(["unused", "--store", store.root]) == 0
     assert capsys.readouterr().out.split() == [f"file:{superseded}"]

@@ -63,23 +63,6 @@ def test_a_second_writer_is_noticed(store):
         store.ledger("log").add(1)
 
 
-def test_upserts_commute_and_leave_other_months_alone(spark, store):
-    merges.upsert(store, TABLE, numbers(spark, [APRIL, MAY], seq=2, x=None))
-    april = store.folders(TABLE, {202404})
-    for load in ([MAY, JUNE], [MAY, JUNE], []):
-        merges.upsert(store, TABLE, numbers(spark, load, seq=1))
-    assert values(store.read(TABLE), "date", "seq", "x") == [(APRIL, 2, None), (MAY, 2, None), (JUNE, 1, 1.0)]
-    assert store.folders(TABLE, {202404}) == april
-
-
-def test_new_keys_are_appended_without_rewriting_their_month(spark, store):
-    merges.upsert(store, TABLE, numbers(spark, [MAY]))
-    before = store.folders(TABLE)
-    merges.upsert(store, TABLE, numbers(spark, [MAY, MAY], user_id=2))
-    assert set(before) < set(store.folders(TABLE))
-    assert values(store.read(TABLE), "user_id") == [(1,), (2,)]
-
-
 def test_last_dates_follow_whichever_job_changed_the_table(spark, store):
     store.write(TABLE, numbers(spark, [APRIL, day("05-01"), MAY, JUNE]), is_open="month(date) = 6")
     assert values(merges.last_dates(store, TABLE), "recency", "date") == [(1, JUNE), (2, MAY), (3, APRIL)]

@@ -19,6 +19,11 @@ def literal(value: Constant) -> str:
     return str(value)
 
 
+def quoted(name: str) -> str:
+    """Any text as the name of a column."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result of the first (condition, result) pair whose condition holds."""
     whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)

@@ -23,35 +23,6 @@ def append(store: Store, table: Table, rows: DataFrame, tag: str, compact_at: in
     store.write(table, both, replacing=scattered, tag=tag)
 
 
-def upsert(store: Store, table: Table, changes: DataFrame, order: str | None = "seq") -> None:
-    """Merge rows into a table by its key, which must determine the partition. Doing it again changes nothing.
-
-    The row with the greatest `order` wins, so loads may come in any order; without one, the changes win. New keys
-    are appended. Only a partition that already holds one of the keys is rewritten.
-    """
-    rows = project(changes, *table.stored_columns)
-
-    def merge_into(partitions: set[int]) -> None:
-        merged = incremental.upsert(store.read_stored(table, partitions), rows, table.key, order)
-        store.write(table, merged, replacing=partitions)
-
-    if not store.partitions(table):
-        merge_into(set())
-        return
-    with cached(rows):
-        if touched := table.partitions_of(rows):
-            stored = store.read(table, touched)
-            known = stored.join(rows, [stored[name].eqNullSafe(rows[name]) for name in table.key], "left_semi")
-            merge_into(table.partitions_of(known) | store.partitions(table, least_folders=COMPACT_AT))
-
-
-def replace_keys(store: Store, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Delete the rows with these keys and add the given ones, which have no others. Doing it again changes nothing."""
-    if touched := table.partitions_of(keys):
-        kept = store.read_stored(table, touched).join(keys, list(table.key), "left_anti")
-        store.write(table, kept.unionByName(project(rows, *table.stored_columns)), replacing=touched)
-
-
 def apply_changes(store: Store, table: Table, changes: DataFrame) -> None:
     """Apply the inserts, updates and deletes of `incremental.change_set`. Doing it again changes nothing."""
     with cached(changes):

@@ -2,19 +2,19 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitals.functions.numbers import finite, or_zero, round_half_even
-from vitals.functions.sql import literal
+from vitals.functions.sql import literal, quoted
 
 # Column names with their SQL types, in order.
 type Columns = Mapping[str, str]
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
 
 
 def project(rows: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
@@ -35,7 +35,7 @@ def derive_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({sql})) AS `{name}`")
 
 
-def summarise(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
+def summarise(rows: DataFrame, keys: Iterable[str | Column], /, **measures: str) -> DataFrame:
     """Group by columns and compute named SQL aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, _named(measures)))
 
@@ -64,7 +64,7 @@ def conform_schema(rows: DataFrame, columns: Columns, renamed: Mapping[str, str]
 
     def value(name: str, sql_type: str) -> str:
         names = [name, *(other for other, declared in (renamed or {}).items() if declared == name)]
-        found = [f"`{candidate}`" for candidate in names if candidate in present] or ["NULL"]
+        found = [quoted(candidate) for candidate in names if candidate in present] or ["NULL"]
         return f"CAST(coalesce({', '.join(found)}) AS {sql_type})"
 
     return project(rows, **{name: value(name, sql_type) for name, sql_type in columns.items()})

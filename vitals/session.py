@@ -56,12 +56,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the block. Of overlapping blocks, the first restores it."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before != value:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
             spark.conf.set(key, before)
 
 
@@ -70,12 +72,13 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, keep_in: "Scratch | None" = None) -> DataFrame:
     """Compute rows once into the shared folder and read them back.
 
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
+    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size. The table stays
+    for good, unless the caller names a `Scratch` that releases it.
     """
-    return _written(rows, new_folder(rows.sparkSession, label))
+    return keep_in.keep(rows) if keep_in else _written(rows, new_folder(rows.sparkSession, label))
 
 
 class Scratch:

@@ -25,7 +25,8 @@ def streamed_feeds(spark: SparkSession, folder: str, files_per_batch: int | None
     """The layout of `parquet_feeds` read as streams, to which new files add rows, oldest file first."""
 
     def read(name: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(FEED_COLUMNS[name]))
+        # By default, Spark would pass over a file that arrives with a time a week before the newest one's.
+        reader = spark.readStream.schema(ddl(FEED_COLUMNS[name])).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only through a glob.

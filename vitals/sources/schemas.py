@@ -4,8 +4,11 @@ Every feed but `profiles` starts with three columns that the loader fills: `seq`
 higher marks the newer version of a record; `user_id`; and `landed_at`, the arrival time in UTC.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vitals.functions.sql import literal, quoted
 from vitals.operators.columns import Columns, conform_schema
 
 
@@ -15,7 +18,7 @@ def typed(sql_type: str, names: str) -> dict[str, str]:
 
 
 def ddl(columns: Columns) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 
 def _struct(fields: Columns) -> str:
@@ -107,3 +110,9 @@ FEED_COLUMNS: dict[str, Columns] = {
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return conform_schema(spark.range(0).where("false").drop("id"), columns)
+
+
+def rows_of(spark: SparkSession, columns: Columns, records: list[dict]) -> DataFrame:
+    """A few records whose values are as JSON has them, such as observed metrics. Absent fields are null."""
+    parsed = f"from_json({literal(json.dumps(records))}, {literal(_list(columns))})"
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({parsed})")

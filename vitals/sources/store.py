@@ -10,21 +10,26 @@ Nothing is ever deleted here; `Store.unused_folders` lists what housekeeping may
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators.columns import Columns, conform_schema, derive, project, require_columns
 from vitals.operators.daily import filter_dates
+from vitals.operators.observing import Observed
 from vitals.session import new_folder
 from vitals.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from vitals.sources.schemas import ddl, no_rows
 
 _PART = "part"
 
+# The one folder of a write to a table without partitions.
+WHOLE = f"{_PART}=0"
+
 # The partition in which a table by month may set apart the rows that the next run will replace.
 OPEN = -1
 
@@ -38,7 +43,7 @@ def by_month(column: str = "date") -> str:
 
 
 def by_days_and_person(days: int, column: str = "date") -> str:
-    """The partition expression for tables that change a few rows at a time: spans of days, by a hash of the person."""
+    """The partition expression for tables that are searched by time: spans of days, by a hash of the person."""
     span = f"floor(unix_date(CAST({column} AS DATE)) / {days})"
     return f"{span} * {PERSON_BUCKETS} + pmod(hash(user_id), {PERSON_BUCKETS})"
 
@@ -74,6 +79,26 @@ class Table:
         """The partitions that rows fall into. The calendar bounds their number."""
         return {row[0] for row in project(rows, self.partition or "0").distinct().collect()}
 
+    def load(self, store: "Store", folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, of which there is at least one."""
+        options = READ_OPTIONS if self.file_format == "csv" else {}
+        return store.spark.read.load(folders, self.file_format, ddl(self.stored_columns), **options)
+
+    def save(self, rows: DataFrame, path: str, is_open: str, measures: Mapping[str, str]) -> dict:
+        """Write rows to a new folder, and measure them. Unlike repartitioning, rebalancing splits a hot key's task."""
+        if self.partition is None:
+            parts, path = [], f"{path}/{WHOLE}"
+        else:
+            parts, rows = [_PART], derive(rows, **{_PART: f"IF({is_open}, {OPEN}, {self.partition})"})
+        rows = conform_schema(rows, {**self.stored_columns, **dict.fromkeys(parts, "BIGINT")})
+        if self.clustered or self.gathered:
+            rows = rows.hint("rebalance", *parts, *(self.key[:1] if self.clustered else ()))
+        observed, order = Observed(rows, measures), [*parts, *self.key]
+        ordered = observed.rows.sortWithinPartitions(*order) if order else observed.rows
+        options = WRITE_OPTIONS if self.file_format == "csv" else {}
+        ordered.write.save(path, self.file_format, partitionBy=parts, **options)
+        return observed.metrics()
+
 
 class Ledger:
     """A folder of numbered JSON records, each of which appears whole or not at all."""
@@ -85,6 +110,11 @@ class Ledger:
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self._last_seen = 0
 
+    @property
+    def address(self) -> str:
+        """The folder's full address; Spark's catalog would look for a relative one inside its warehouse."""
+        return self._files.makeQualified(self._path(self._folder)).toString()
+
     def _record(self, number: int) -> object:
         return self._path(f"{self._folder}/{number:09d}.json")
 
@@ -96,6 +126,11 @@ class Ledger:
         """The paths that match a pattern, which is relative to the folder."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders in this one, without hidden ones."""
+        names = (status.getPath().getName() for status in self._matches("*") if status.isDirectory())
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def get(self, number: int) -> dict:
         with closing(self._files.open(self._record(number))) as stream:
             return json.loads(self._hadoop.io.IOUtils.readFullyToByteArray(stream))
@@ -126,18 +161,34 @@ class Store:
 
     A write may carry a `tag` that names its run or micro-batch. If the table's last write had the same tag, the
     write is skipped, so a job that is stopped and started again has each effect exactly once.
+
+    Args:
+        buckets: Into how many buckets a new store divides its keyed tables; by default, the session's number of
+            shuffle partitions. Choose it in proportion to the people, since a lookup reads whole buckets.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._ledgers: dict[str, Ledger] = {}
+        self._wanted_buckets, self._layout_lock = buckets, Lock()
 
     @classmethod
     def new(cls, spark: SparkSession) -> "Store":
         """An empty store inside the cluster's shared folder."""
         return cls(spark, new_folder(spark, "store"))
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets, which the first use records for good."""
+        with self._layout_lock:
+            if not (layout := self.ledger("_layout").latest()):
+                layout = {"buckets": self._wanted_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))}
+                self.ledger("_layout").add(1, **layout)
+        if self._wanted_buckets not in (None, layout["buckets"]):
+            raise ValueError(f"{self.root} has {layout['buckets']} buckets, which cannot change.")
+        return layout["buckets"]
+
     def ledger(self, name: str) -> Ledger:
         if name not in self._ledgers:
             self._ledgers[name] = Ledger(self.spark, f"{self.root}/{name}")
@@ -184,10 +235,7 @@ class Store:
         return self.read_folders(table, self.folders(table, partitions))
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, table.stored_columns)
-        options = READ_OPTIONS if table.file_format == "csv" else {}
-        return self.spark.read.load(folders, table.file_format, ddl(table.stored_columns), **options)
+        return table.load(self, folders) if folders else no_rows(self.spark, table.stored_columns)
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes do not change the result."""
@@ -207,33 +255,25 @@ class Store:
         replacing: Collection[int] | None = None,
         tag: str | None = None,
         is_open: str = "false",
+        observe: Mapping[str, str] | None = None,
     ) -> None:
         """Add rows and, in the same step, drop the partitions in `replacing`: by default, the whole table.
 
-        Rows that meet the condition `is_open` go to the partition `OPEN` instead of their own.
+        Rows that meet the condition `is_open` go to the partition `OPEN` instead of their own. The SQL aggregates in
+        `observe` are computed over the rows as they are written; `metrics` gives them afterwards.
         """
-        version = self.version(table.name)
+        version, batch = self.version(table.name), uuid.uuid4().hex
         if tag is not None and version["tag"] == tag:
             return
         require_columns(rows, table.stored_columns, f"table {table.name}")
         kept = [path for path in version["folders"] if replacing is not None and partition_of(path) not in replacing]
-        added = self._write_files(table, rows, is_open)
-        self.ledger(table.name).add(version["number"] + 1, tag=tag, folders=kept + added)
-
-    def _write_files(self, table: Table, rows: DataFrame, is_open: str) -> list[str]:
-        """Write to a new folder. Unlike repartitioning, rebalancing splits the task of a hot key."""
-        batch = uuid.uuid4().hex
-        path = f"{self.root}/{table.name}/{batch}"
-        if table.partition is None:
-            parts, path = [], f"{path}/{_PART}=0"
-        else:
-            parts, rows = [_PART], derive(rows, **{_PART: f"IF({is_open}, {OPEN}, {table.partition})"})
-        rows = conform_schema(rows, {**table.stored_columns, **dict.fromkeys(parts, "BIGINT")})
-        if table.clustered or table.gathered:
-            rows = rows.hint("rebalance", *parts, *(table.key[:1] if table.clustered else ()))
-        options = WRITE_OPTIONS if table.file_format == "csv" else {}
-        rows.sortWithinPartitions(*parts, *table.key).write.save(path, table.file_format, partitionBy=parts, **options)
-        return [_relative(folder) for folder in self.ledger(table.name).glob(f"{batch}/{_PART}=*")]
+        metrics = table.save(rows, f"{self.root}/{table.name}/{batch}", is_open, observe or {})
+        added = [_relative(folder) for folder in self.ledger(table.name).glob(f"{batch}/{_PART}=*")]
+        self.ledger(table.name).add(version["number"] + 1, tag=tag, folders=kept + added, metrics=metrics)
+
+    def metrics(self, table: Table) -> dict:
+        """What the table's last write observed."""
+        return self.version(table.name).get("metrics", {})
 
 
 def _relative(path: str) -> str:
