@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their rows are split and wherever they are stopped."""
 
 import os
+from collections import Counter
+from datetime import timedelta
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -11,19 +13,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.records import reading, recovery, sleep, timed_meal, watch_day, workout
-from tests.support import assert_matches_sql, at, day, feeds_of, values, write_feed
+from tests.support import assert_matches_sql, at, day, feeds_of, rows_scanned, values, write_feed
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans.cleaning import Cleaned
 from vitals.queries.definitions import standalone
+from vitals.sources import keyed
 from vitals.sources.feeds import streamed_feeds
-from vitals.sources.store import Store
-from vitals.streaming import glucose, meals, watch
+from vitals.sources.keyed import KeyedTable
+from vitals.sources.store import Ledger, Store
+from vitals.streaming import glucose, load, meals, watch
 from vitals.streaming import sleep as sleep_stream
+from vitals.streaming.load_state import Athlete
+from vitals.streaming.sink import Chain
 
 # Each job with its table, the definition of its result, and its feeds.
 JOBS = {
     "stream_watch_upsert": (watch.keep_watch_days, watch.LIVE_WATCH_DAYS, ["watch_days"]),
-    "stream_training_load": (watch.keep_training_load, watch.LIVE_TRAINING_LOAD, ["workouts"]),
+    "stream_training_load": (load.keep_training_load, load.LIVE_TRAINING_LOAD, ["workouts"]),
     "stream_sleep_recovery": (
         sleep_stream.keep_sleep_recovery,
         sleep_stream.LIVE_SLEEP_RECOVERY,
@@ -36,29 +42,56 @@ JOBS = {
 }
 
 
-class CrashingStore(Store):
-    """Dies right after its second write to a table, before Spark has recorded that batch as done."""
+def crashing(store: Store, table, at_write: int = 2) -> Store:
+    """The store for a job that dies right after a write to a table, before Spark has recorded that batch as done."""
+    doomed, writes = Store(store.spark, store.root), count(1)
 
-    def __init__(self, store: Store, watched):
-        super().__init__(store.spark, store.root)
-        self._watched, self._writes = watched, count(1)
-
-    def write(self, table, rows, **options):
-        super().write(table, rows, **options)
-        if table is self._watched and next(self._writes) == 2:
+    def add(number, **record):
+        Ledger.add(doomed.ledger(table.name), number, **record)
+        if next(writes) == at_write:
             raise OSError("made to fail")
 
+    doomed.ledger(table.name).add = add
+    return doomed
+
+
+def last_write(store: Store, table: KeyedTable, *columns: str) -> list[tuple]:
+    return values(store.read_folders(table, store.folders(table)[-1:]), *columns)
+
+
+@pytest.fixture
+def traffic(monkeypatch):
+    """Counts the rows that are read from the keyed tables' files and written to them."""
+    rows, versions, add_folder = Counter(), KeyedTable.versions, keyed._add_folder
+
+    def reading(table, store, folders, locators=None):
+        rows["read"] += rows_scanned(versions(table, store, folders, locators))
+        return versions(table, store, folders, locators)
+
+    def writing(store, table, bucketed, kept, tag):
+        before = set(store.folders(table))
+        add_folder(store, table, bucketed, kept, tag)
+        for folder in set(store.folders(table)) - before:
+            rows["written"] += sum(pq.read_metadata(path).num_rows for path in Path(folder).glob("*.parquet"))
+
+    monkeypatch.setattr(KeyedTable, "versions", reading)
+    monkeypatch.setattr(keyed, "_add_folder", writing)
+    return rows
+
 
 @pytest.fixture
-def deliver(store, tmp_path):
+def deliver(store):
     """Lands one more file per feed, and lets a job catch up from its checkpoint."""
     files, arrivals = count(), count(1)
 
-    def land_and_run(job, period=DEFAULT_PERIOD, **rows):
+    def land_and_run(job, period=DEFAULT_PERIOD, into=store, **rows):
+        landing = Path(f"{into.root}-landing")
         for feed, records in rows.items():
             numbered = [{"seq": next(arrivals), **record} for record in records]
-            write_feed(tmp_path / f"{feed}.parquet" / f"{next(files)}.parquet", feed, numbered)
-        job(streamed_feeds(store.spark, str(tmp_path)), store, period).awaitTermination()
+            write_feed(landing / f"{feed}.parquet" / f"{next(files)}.parquet", feed, numbered)
+        query = job(streamed_feeds(store.spark, str(landing)), into, period)
+        query.awaitTermination()
+        return query
 
     return land_and_run
 
@@ -78,12 +111,13 @@ def test_three_batches_and_a_crash_give_the_defined_result(spark, store, data_di
         land_in_three_files(rows.take(np.random.default_rng(5).permutation(len(rows))), tmp_path / f"{feed}.parquet")
 
     landing = streamed_feeds(spark, str(tmp_path), files_per_batch=1)
+    written_per_file = load.LIVE_DAY_SCORES if table is load.LIVE_TRAINING_LOAD else table
     with pytest.raises(StreamingQueryException, match="made to fail"):
-        job(landing, CrashingStore(store, table), DEFAULT_PERIOD).awaitTermination()
+        job(landing, crashing(store, written_per_file), DEFAULT_PERIOD).awaitTermination()
     resumed = job(landing, store, DEFAULT_PERIOD)
     resumed.awaitTermination()
-    assert [progress.batchId for progress in resumed.recentProgress][:2] == [1, 2]
-    assert resumed.lastProgress.stateOperators == []
+    reader = resumed.feeder if isinstance(resumed, Chain) else resumed
+    assert [progress.batchId for progress in reader.recentProgress][:2] == [1, 2]
     assert_matches_sql(store.read(table), data_dir, standalone(f"FROM {name}"))
 
 
@@ -91,9 +125,9 @@ def test_files_split_by_person_lose_no_reading_and_no_off_time_count(spark, stor
     export = pq.read_table(Path(data_dir) / "glucose_export.parquet")
     land_in_three_files(export.sort_by("user_id"), tmp_path / "glucose_export.parquet")
     landing = streamed_feeds(spark, str(tmp_path), files_per_batch=1)
-    crashing = CrashingStore(store, glucose.LIVE_OFF_TIME_READINGS)
+    doomed = crashing(store, glucose.LIVE_OFF_TIME_READINGS)
     with pytest.raises(StreamingQueryException, match="made to fail"):
-        glucose.keep_daily_glucose(landing, crashing, DEFAULT_PERIOD).awaitTermination()
+        glucose.keep_daily_glucose(landing, doomed, DEFAULT_PERIOD).awaitTermination()
     glucose.keep_daily_glucose(landing, store, DEFAULT_PERIOD).awaitTermination()
     assert_matches_sql(store.read(glucose.LIVE_GLUCOSE_DAYS), data_dir, standalone("FROM stream_daily_glucose"))
     off_time = """
@@ -103,34 +137,50 @@ def test_files_split_by_person_lose_no_reading_and_no_off_time_count(spark, stor
     assert_matches_sql(store.read(glucose.LIVE_OFF_TIME_READINGS), data_dir, standalone(off_time))
 
 
-# For each job, one record of its first feed for a day.
+# For each job with keyed tables, one record of its first feed for a day.
 RECORDS = {
     "stream_watch_upsert": watch_day,
     "stream_training_load": workout,
+    "stream_sleep_recovery": lambda date, **more: sleep(date, date, **more),
     "stream_glucose_ingest": partial(reading, glucose=150.0),
     "stream_daily_glucose": partial(reading, glucose=150.0),
-    "stream_glucose_spikes": partial(reading, glucose=150.0),
 }
 
 
 @pytest.mark.parametrize("name", RECORDS)
-def test_a_small_batch_opens_and_replaces_only_its_own_partitions(store, deliver, monkeypatch, name):
-    job, table, (feed,) = JOBS[name]
+def test_a_fixed_batch_costs_about_the_same_with_ten_times_the_people(spark, tmp_path, deliver, traffic, name):
+    job, _, (feed, *other_feeds) = JOBS[name]
+    costs, history = [], [f"05-{number:02d}" for number in range(1, 21)]
 
     def records(dates, people):
         return [RECORDS[name](date, user_id=user_id, landed_at=at(date)) for date in dates for user_id in people]
 
-    def recording(read_table, folders):
-        opened.update(folders if read_table is table else ())
-        return Store.read_folders(store, read_table, folders)
+    for people in (40, 400):
+        store = Store(spark, str(tmp_path / f"of-{people}"), buckets=people // 10)
+        deliver(job, into=store, **{feed: records(history, range(people))}, **dict.fromkeys(other_feeds, ()))
+        traffic.clear()
+        deliver(job, into=store, **{feed: records(["05-01", "06-29"], [7])})
+        costs.append(traffic.copy())
+    few, many = costs
+    assert 0 < few["written"] == many["written"] <= 6
+    assert many["read"] <= 2 * few["read"] < 400 * len(history)
+
+
+def test_a_small_batch_of_spikes_opens_and_replaces_only_its_own_partition(store, deliver, monkeypatch):
+    def records(dates, people):
+        return [reading(date, 150.0, user_id=user_id, landed_at=at(date)) for date in dates for user_id in people]
+
+    def recording(table, folders):
+        opened.update(folders)
+        return Store.read_folders(store, table, folders)
 
-    deliver(job, **{feed: records(["04-01", "05-01", "06-01", "06-29"], range(20))})
-    before, opened = set(store.folders(table)), set()
+    deliver(glucose.keep_spikes, glucose_export=records(["04-01", "05-01", "06-01", "06-29"], range(20)))
+    before, opened = set(store.folders(glucose.LIVE_GLUCOSE_SPIKES)), set()
     monkeypatch.setattr(store, "read_folders", recording)
-    deliver(job, **{feed: records(["06-29"], [7])})
+    deliver(glucose.keep_spikes, glucose_export=records(["06-29"], [7]))
     assert len(before) >= 16
     assert len(opened) == 1
-    assert before - set(store.folders(table)) == opened
+    assert before - set(store.folders(glucose.LIVE_GLUCOSE_SPIKES)) == opened
 
 
 def test_a_running_job_picks_up_new_files_and_keeps_the_highest_seq(spark, store, tmp_path):
@@ -157,10 +207,83 @@ def test_load_is_extended_to_a_later_today_and_ignores_late_workouts(spark, stor
     first = [workout(date, user_id=user_id, landed_at=at(date)) for user_id, date in dates.items()]
     corrected = workout("05-28", load=200.0, landed_at=at("06-04 23:59"))
     too_late = workout("05-28", load=9.0, landed_at=at("06-05"))
-    deliver(watch.keep_training_load, earlier, workouts=first)
-    deliver(watch.keep_training_load, later, workouts=[corrected, too_late])
+    deliver(load.keep_training_load, earlier, workouts=first)
+    deliver(load.keep_training_load, later, workouts=[corrected, too_late])
     expected = Cleaned(feeds_of(spark, workouts=[*first, corrected]), later).training_load
-    assert values(store.read(watch.LIVE_TRAINING_LOAD)) == values(expected)
+    assert values(store.read(load.LIVE_TRAINING_LOAD)) == values(expected)
+
+
+def assert_load_of(store, workouts, period):
+    expected = Cleaned(feeds_of(store.spark, workouts=workouts), period).training_load
+    assert values(store.read(load.LIVE_TRAINING_LOAD)) == values(expected)
+
+
+def test_the_state_emits_only_changed_days_and_reaches_a_new_day_without_reading(store, deliver, traffic):
+    today, later, table = Period(day("06-10")), Period(day("06-12")), load.LIVE_TRAINING_LOAD
+    workouts = [workout(date, user_id=user_id, landed_at=at(date)) for user_id in (1, 2) for date in ("04-01", "06-08")]
+    deliver(load.keep_training_load, today, workouts=workouts)
+
+    workouts += [workouts[3], workout("06-09", landed_at=at("06-10"))]
+    deliver(load.keep_training_load, today, workouts=workouts[-2:])
+    assert last_write(store, table, "user_id", "date") == [(1, day("06-09")), (1, day("06-10"))]
+
+    traffic.clear()
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        deliver(load.keep_training_load, later, into=crashing(store, table, at_write=1))
+    (state,) = deliver(load.keep_training_load, later).last.lastProgress.stateOperators
+    assert traffic == {"written": 4}
+    assert (state.operatorName, state.numRowsTotal) == ("applyInPandasWithState", 2)
+    assert_load_of(store, workouts, later)
+
+    workouts += [workouts[2], workout("05-01", landed_at=at("05-02"))]
+    deliver(load.keep_training_load, later, workouts=workouts[-2:])
+    assert last_write(store, table, "user_id", "date") == [(1, day("05-01") + timedelta(days)) for days in range(43)]
+    assert_load_of(store, workouts, later)
+    with pytest.raises(ValueError, match="cannot go back"):
+        deliver(load.keep_training_load, today)
+
+
+def test_both_streams_of_the_load_keep_running_and_an_athlete_is_one_row_between_them(spark, store, tmp_path):
+    workouts = [workout("06-28", duration=float(seconds), load=0.1, landed_at=at("06-28")) for seconds in range(3_000)]
+    write_feed(tmp_path / "workouts.parquet" / "hot.parquet", "workouts", workouts)
+    running = load.keep_training_load(streamed_feeds(spark, str(tmp_path)), store, DEFAULT_PERIOD, every="0 seconds")
+    try:
+        running.processAllAvailable()
+        assert running.feeder.isActive and running.last.isActive
+    finally:
+        running.stop()
+    changes = spark.read.parquet(f"{store.root}/live_day_scores_changes/*")
+    assert values(changes.where("user_id = 1").selectExpr("size(scores)")) == [(1,)]
+    assert_load_of(store, workouts, DEFAULT_PERIOD)
+
+
+def test_an_athletes_state_does_not_grow_with_their_history():
+    daily, at_once = Athlete(), Athlete()
+    for today in range(1_000):
+        daily.take(today, {today: float(today % 90)}, None)
+        last_day = daily.run_to(today, [0.9, 0.5], load.OPEN_DAYS)[-1]
+        assert len(daily.scores) <= load.OPEN_DAYS
+    at_once.take(0, {today: float(today % 90) for today in range(1_000)}, restated_from=0)
+    assert at_once.run_to(999, [0.9, 0.5], load.OPEN_DAYS)[-1] == last_day
+    assert (at_once.closed_load, at_once.scores) == (daily.closed_load, daily.scores)
+    assert daily.take(999, {999: 1.0}, None) == []
+
+
+def test_glucose_state_holds_nine_days_and_older_ones_are_merged_exactly(store, deliver, traffic):
+    def on_time(date, value):
+        return reading(date, value, landed_at=at(date))
+
+    month = [on_time(f"05-{number:02d}", 90.0) for number in range(1, 31)]
+    (state,) = deliver(glucose.keep_daily_glucose, glucose_export=month).lastProgress.stateOperators
+    assert state.numRowsTotal == 9
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+    for date, from_the_table in [("05-22", False), ("05-21", True)]:
+        traffic.clear()
+        deliver(glucose.keep_daily_glucose, glucose_export=[on_time(date, 100.0), on_time(date, 110.0)])
+        assert (traffic["read"] > 0) == from_the_table
+        written = last_write(store, glucose.LIVE_GLUCOSE_DAYS, *glucose.LIVE_GLUCOSE_DAYS.columns)
+        assert written == [(1, day(date), 3, 100.0, pytest.approx(10.0), 110.0)]
 
 
 def test_a_moved_sleep_gives_its_place_to_another(store, deliver):

@@ -32,6 +32,8 @@ VITALS = {
     "skin_temp": "skin_temp_celsius",
 }
 
+SLEEP_DATE = sleep_day(to_local_time("start_utc", "timezone_offset"))
+
 _WAKE_TIME = f"IF(NOT nap, {to_local_time('end_utc', 'timezone_offset')}, NULL)"
 
 
@@ -72,11 +74,15 @@ def current_sleeps(sleeps: DataFrame, period: Period, newest: Newest = dedup_lat
     return newest(sleep_versions(sleeps, period), SLEEP)
 
 
+def with_recovery(current: DataFrame, recoveries: DataFrame) -> DataFrame:
+    """Every scored main sleep with its newest recovery, if any."""
+    following = dedup_latest(recoveries, SLEEP).drop("seq")
+    return current.where("date IS NOT NULL").drop("wake_ts").join(following, list(SLEEP), "left")
+
+
 def nights_with_recovery(current: DataFrame, recoveries: DataFrame) -> DataFrame:
     """Each day's main sleep with its newest recovery, if any. Of several on one date, the last fetched counts."""
-    following = dedup_latest(recoveries, SLEEP).drop("seq")
-    main = current.where("date IS NOT NULL").drop("wake_ts")
-    return dedup_latest(main.join(following, list(SLEEP), "left"), PERSON_DAY).drop("seq")
+    return dedup_latest(with_recovery(current, recoveries), PERSON_DAY).drop("seq")
 
 
 def first_wake_times(current: DataFrame) -> DataFrame:

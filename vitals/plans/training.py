@@ -112,13 +112,17 @@ def daily_stress_score(workouts: DataFrame, today: date) -> DataFrame:
     return densify_calendar(scored_days(workouts), today).fillna({"category": "other", "is_trail": 0, "tss": 0.0})
 
 
-def _advance(days: DataFrame, today: date) -> DataFrame:
-    """Run the recurrence to today. Values are carried and subtracted unrounded; only the output is rounded."""
-    exact = exponential_load(fill_defaults(densify_calendar(days, today), ["tss"]), "tss", TIME_CONSTANTS)
+def rounded_load(exact: DataFrame) -> DataFrame:
+    """Add `ctl`, `atl` and `tsb`. Values are carried and subtracted unrounded; only the output is rounded."""
     shown = {"ctl": "exact_ctl", "atl": "exact_atl", "tsb": "exact_ctl - exact_atl"}
     return derive(exact, **{name: round_half_even(value, 1) for name, value in shown.items()})
 
 
+def _advance(days: DataFrame, today: date) -> DataFrame:
+    """Run the recurrence to today."""
+    return rounded_load(exponential_load(fill_defaults(densify_calendar(days, today), ["tss"]), "tss", TIME_CONSTANTS))
+
+
 def training_load(workouts: DataFrame, today: date) -> DataFrame:
     """`tss`, `ctl`, `atl` and `tsb` for every day up to today, with the unrounded `exact_ctl` and `exact_atl`."""
     return _advance(project(scored_days(workouts), *PERSON_DAY, "tss"), today)

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.sources.feeds import Feeds, streamed_feeds
 from vitals.sources.store import Store, Table
-from vitals.streaming import glucose, meals, sleep, watch
+from vitals.streaming import glucose, load, meals, sleep, watch
+from vitals.streaming.sink import Chain
 
-type StreamingJob = Callable[[Feeds, Store, Period], StreamingQuery]
+type StreamingJob = Callable[[Feeds, Store, Period], StreamingQuery | Chain]
 
 
 def _catch_up(spark: SparkSession, data_dir: str, period: Period, job: StreamingJob, table: Table) -> DataFrame:
@@ -26,7 +27,7 @@ def stream_watch_upsert(spark: SparkSession, data_dir: str, period: Period = DEF
 
 def stream_training_load(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every athlete's fitness, fatigue and form, accepting a week of late workouts and corrections."""
-    return _catch_up(spark, data_dir, period, watch.keep_training_load, watch.LIVE_TRAINING_LOAD)
+    return _catch_up(spark, data_dir, period, load.keep_training_load, load.LIVE_TRAINING_LOAD)
 
 
 def stream_sleep_recovery(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

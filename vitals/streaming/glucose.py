@@ -4,10 +4,11 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitals.functions.times import day_of, interval
-from vitals.jobs.merges import append, upsert
+from vitals.jobs.merges import append
 from vitals.jobs.validation import FEED_REJECTS
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
@@ -18,6 +19,7 @@ from vitals.plans.glucose import RANGE_HIGH, glucose_readings
 from vitals.plans.quality import unusable_rows
 from vitals.session import cached, run_together
 from vitals.sources.feeds import Feeds
+from vitals.sources.keyed import KeyedTable, lookup, upsert
 from vitals.sources.schemas import typed
 from vitals.sources.store import Store, Table, by_days_and_person, by_month
 from vitals.sources.tables import DAY_COLUMNS
@@ -29,11 +31,11 @@ EPISODE_GAP = timedelta(minutes=30)
 # Local time runs up to a day ahead of the UTC time of landing.
 _ON_TIME = f"{DAYS_LATE} BETWEEN -1 AND {ALLOWED_LATENESS_DAYS}"
 
-# A batch's share of a day, with `squares` as the sum of squared distances from the mean.
+# The statistics of a day or of a part of it, with `squares` as the sum of squared distances from the mean.
 _DAY_PARTS = {
-    "readings": "count(*)",
+    "readings": "count(glucose)",
     "mean_glucose": "avg(glucose)",
-    "squares": "var_pop(glucose) * count(*)",
+    "squares": "var_pop(glucose) * count(glucose)",
     "max_glucose": "max(glucose)",
 }
 
@@ -48,7 +50,7 @@ _DAY_SUMS = {
 
 _EPISODE_MEASURES = {"readings": "sum(readings)", "peak_glucose": "max(peak_glucose)"}
 
-LIVE_READINGS = Table(
+LIVE_READINGS = KeyedTable(
     "live_readings",
     {
         **typed("BIGINT", "seq user_id"),
@@ -58,22 +60,18 @@ LIVE_READINGS = Table(
         "glucose": "DOUBLE",
     },
     key=("user_id", "ts", "device_serial", "record_type"),
-    partition=by_days_and_person(1, "ts"),
-    gathered=True,
+    located_by=("user_id", day_of("ts"), "device_serial"),
+    newest="seq",
 )
 LIVE_READING_REJECTS = replace(FEED_REJECTS, name="live_reading_rejects", partition=by_month("landed_at"))
-LIVE_GLUCOSE_DAYS = Table(
+LIVE_GLUCOSE_DAYS = KeyedTable(
     "live_glucose_days",
     {**DAY_COLUMNS, "readings": "BIGINT", **typed("DOUBLE", "mean_glucose std_glucose max_glucose")},
-    partition=by_days_and_person(7),
     bookkeeping={"squares": "DOUBLE"},
-    gathered=True,
 )
 
 # How many of a person's readings were not on time, by the day on which they landed.
-LIVE_OFF_TIME_READINGS = Table(
-    "live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"}, partition=by_days_and_person(7), gathered=True
-)
+LIVE_OFF_TIME_READINGS = KeyedTable("live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"})
 
 LIVE_GLUCOSE_SPIKES = Table(
     "live_glucose_spikes",
@@ -97,34 +95,44 @@ def keep_readings(feeds: Feeds, store: Store, period: Period, every: str | None
     return start(feeds("glucose_export"), store, LIVE_READINGS.name, apply, every)
 
 
-def _add_to_days(store: Store, table: Table, parts: DataFrame, tag: str, **derived: str) -> None:
-    """Add a batch's parts of days to the stored days, once per tag."""
-    if touched := table.partitions_of(parts):
-        sums = {name: total for name, total in _DAY_SUMS.items() if name in table.stored_columns}
-        days = summarise(union_by_name([store.read_stored(table, touched), parts]), PERSON_DAY, **sums)
-        store.write(table, derive(days, **derived), replacing=touched, tag=tag)
+def _store_days(store: Store, table: KeyedTable, days: DataFrame, tag: str, **derived: str) -> None:
+    """Store a batch's whole days as they are, and add its parts of days to the stored ones, once per tag."""
+    sums = {name: total for name, total in _DAY_SUMS.items() if name in table.stored_columns}
+    parts = days.where("NOT is_whole")
+    stored = lookup(store, table, parts).join(parts, list(PERSON_DAY), "left_semi")
+    merged = summarise(union_by_name([stored, parts]), PERSON_DAY, **sums)
+    upsert(store, table, derive(union_by_name([days.where("is_whole"), merged]), **derived), tag)
 
 
 def keep_daily_glucose(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep whole-day statistics of on-time readings in `LIVE_GLUCOSE_DAYS`, and count the others.
 
-    A reading's own two times tell whether it is on time, and the statistics of parts of a day add up. So there is no
-    watermark and no state but the tables, and files may come in any order.
+    A windowed aggregate holds the days that can still get a reading on time, and emits those that a batch changes. A
+    reading that is not on time counts under the day on which it landed, so a wrong clock never moves the watermark.
+
+    Spark drops rows behind the watermark without a word. So the readings also pass beside the aggregate, and those
+    of a day for which it emitted nothing are added to the stored day. Files may therefore come in any order.
     """
     judged = derive(glucose_readings(feeds("glucose_export"), period), on_time=_ON_TIME)
     dated = project(judged, *PERSON, "on_time", "glucose", date=f"IF(on_time, date, {day_of('landed_at')})")
+    timed = derive(dated, midnight="timestamp_seconds(unix_date(date) * 86400L)")
+    watermarked, keys = timed.withWatermark("midnight", f"{ALLOWED_LATENESS_DAYS + 1} days"), [*PERSON_DAY, "on_time"]
+    totals = summarise(watermarked, [*keys, F.window("midnight", "1 day")], **_DAY_PARTS).drop("window")
+    total_or_part = {name: f"coalesce(max({name}), {part})" for name, part in _DAY_PARTS.items()}
     deviation = "sqrt(try_divide(squares, readings - 1))"
 
-    def apply(readings: DataFrame, batch: int) -> None:
+    def apply(rows: DataFrame, batch: int) -> None:
         tag = batch_tag(batch)
-        with cached(summarise(readings, [*PERSON_DAY, "on_time"], **_DAY_PARTS)) as parts:
-            run_together(
-                parts.sparkSession,
-                lambda: _add_to_days(store, LIVE_GLUCOSE_DAYS, parts.where("on_time"), tag, std_glucose=deviation),
-                lambda: _add_to_days(store, LIVE_OFF_TIME_READINGS, parts.where("NOT on_time"), tag),
-            )
-
-    return start(dated, store, LIVE_GLUCOSE_DAYS.name, apply, every)
+        with cached(summarise(rows, keys, is_whole="count(readings) > 0", **total_or_part)) as days:
+            # The count runs the whole batch, which is what commits its state, also if the tables already have it.
+            if days.count():
+                run_together(
+                    days.sparkSession,
+                    lambda: _store_days(store, LIVE_GLUCOSE_DAYS, days.where("on_time"), tag, std_glucose=deviation),
+                    lambda: _store_days(store, LIVE_OFF_TIME_READINGS, days.where("NOT on_time"), tag),
+                )
+
+    return start(union_by_name([totals, dated]), store, LIVE_GLUCOSE_DAYS.name, apply, every)
 
 
 def _episodes_within_days(high_readings: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """The glucose peak after each meal, from streams of meals and readings."""
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vitals.functions.sql import array
 from vitals.functions.times import day_of, interval
-from vitals.jobs.merges import append, upsert
-from vitals.operators import PERSON, PERSON_DAY
-from vitals.operators.columns import derive, project
+from vitals.operators import PERSON
+from vitals.operators.columns import project, summarise
 from vitals.operators.rows import union_by_name
 from vitals.operators.temporal import PERSON_INSTANT
 from vitals.period import Period
@@ -14,11 +17,15 @@ from vitals.plans.glucose import PEAK_SPAN, glucose_readings
 from vitals.plans.meals import clean_meals, meal_peaks
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
+from vitals.sources.keyed import KeyedTable, lookup, upsert
 from vitals.sources.schemas import typed
-from vitals.sources.store import Store, Table, by_days_and_person
-from vitals.streaming.sink import batch_tag, start
+from vitals.sources.store import Store
+from vitals.streaming.sink import start
+
+_HOUR = timedelta(hours=1)
+_PERSON_HOUR = (*PERSON, day_of("ts"), "hour(ts)")
 
-LIVE_MEAL_PEAKS = Table(
+LIVE_MEAL_PEAKS = KeyedTable(
     "live_meal_peaks",
     {
         **typed("BIGINT", "meal_seq user_id"),
@@ -27,53 +34,42 @@ LIVE_MEAL_PEAKS = Table(
         "peak_glucose": "DOUBLE",
         "peak_ts": "TIMESTAMP_NTZ",
     },
-    key=("user_id", "ts", "meal_seq"),
-    partition=by_days_and_person(7, "ts"),
-    gathered=True,
+    key=(*PERSON_INSTANT, "meal_seq"),
+    located_by=_PERSON_HOUR,
 )
 
 # Every reading seen so far, for meals that are logged after their readings.
-LIVE_MEAL_READINGS = Table(
+LIVE_MEAL_READINGS = KeyedTable(
     "live_meal_readings",
-    {"user_id": "BIGINT", "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"},
-    key=PERSON_INSTANT,
-    partition=by_days_and_person(7, "ts"),
-    gathered=True,
+    {**typed("BIGINT", "seq user_id"), "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"},
+    key=(*PERSON_INSTANT, "seq"),
+    located_by=_PERSON_HOUR,
 )
 
-_SPAN = interval(PEAK_SPAN)
-
-
-def _stored_meals_before(store: Store, readings: DataFrame) -> DataFrame:
-    """The stored meals of the days on which a meal can have one of the readings within its two hours."""
-    if not store.partitions(LIVE_MEAL_PEAKS):
-        return store.read(LIVE_MEAL_PEAKS)
-    meal_times = project(readings, *PERSON, ts=f"explode(array(ts - {_SPAN}, ts))")
-    meal_days = project(meal_times, *PERSON, date=day_of("ts")).distinct()
-    stored = store.read(LIVE_MEAL_PEAKS, LIVE_MEAL_PEAKS.partitions_of(meal_times))
-    return derive(stored, date=day_of("ts")).join(meal_days, list(PERSON_DAY), "left_semi")
-
 
-def _update_peaks(store: Store, meals: DataFrame) -> None:
-    """Recompute meals from the stored readings of their weeks. Readings only accumulate, so more means newer."""
-    with cached(project(meals, *LIVE_MEAL_PEAKS.key)) as due:
-        weeks = LIVE_MEAL_READINGS.partitions_of(project(due, *PERSON, ts=f"explode(array(ts, ts + {_SPAN}))"))
-        upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, store.read(LIVE_MEAL_READINGS, weeks)), order="readings")
+def _hours_in_reach(rows: DataFrame, direction: int) -> DataFrame:
+    """A time in every hour that lies within the peak's span after one of the rows (1), or before it (-1)."""
+    hourly = summarise(project(rows, *PERSON_INSTANT, hour=LIVE_MEAL_PEAKS.place), [*PERSON, "hour"], ts="min(ts)")
+    times = array(f"ts + {interval(direction * hours * _HOUR)}" for hours in range(math.ceil(PEAK_SPAN / _HOUR) + 1))
+    return project(hourly, *PERSON, ts=f"explode({times})")
 
 
 def keep_meal_peaks(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep each meal's two-hour peak in `LIVE_MEAL_PEAKS`, whether the meal or its readings land first.
 
     No row is too late, so both sides are kept in tables instead of join state. A batch recomputes its own meals and
-    the stored ones that its readings can follow.
+    the stored ones that its readings can follow, from the readings of their hours.
     """
-    readings = project(glucose_readings(feeds("glucose_export"), period), *PERSON_INSTANT, "glucose")
-    meals = project(clean_meals(feeds("timed_meals"), period), *PERSON_INSTANT, "meal_seq")
+    readings = project(glucose_readings(feeds("glucose_export"), period), *LIVE_MEAL_READINGS.columns)
+    meals = project(clean_meals(feeds("timed_meals"), period), *LIVE_MEAL_PEAKS.key)
 
-    def apply(rows: DataFrame, batch: int) -> None:
+    def apply(rows: DataFrame, _: int) -> None:
         with cached(rows):
             new_readings, new_meals = rows.where("meal_seq IS NULL"), rows.where("meal_seq IS NOT NULL")
-            append(store, LIVE_MEAL_READINGS, new_readings, tag=batch_tag(batch))
-            _update_peaks(store, union_by_name([_stored_meals_before(store, new_readings), new_meals]))
+            upsert(store, LIVE_MEAL_READINGS, new_readings)
+            followed = lookup(store, LIVE_MEAL_PEAKS, _hours_in_reach(new_readings, -1))
+            with cached(project(union_by_name([followed, new_meals]), *LIVE_MEAL_PEAKS.key)) as due:
+                following = lookup(store, LIVE_MEAL_READINGS, _hours_in_reach(due, 1))
+                upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, following))
 
     return start(union_by_name([readings, meals]), store, LIVE_MEAL_PEAKS.name, apply, every)

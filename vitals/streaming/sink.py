@@ -1,11 +1,14 @@
 """Running a stream into the store."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitals.functions.times import day_of
+from vitals.session import setting
 from vitals.sources.store import Store
 
 # Rows may land this many days after the day they describe.
@@ -13,6 +16,12 @@ ALLOWED_LATENESS_DAYS = 7
 
 DAYS_LATE = f"datediff({day_of('landed_at')}, date)"
 
+# State lives in RocksDB, outside the heap, and a batch checkpoints only the keys that it changed.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None], every: str | None
@@ -23,13 +32,37 @@ def start(
         every: An interval such as `"5 minutes"` to keep running; None takes what has landed and stops.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-        .foreachBatch(apply)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+    # A stream copies the session's settings as it starts, so the caller's session need not keep them.
+    with ExitStack() as settings:
+        for key, value in _STATE_SETTINGS.items():
+            settings.enter_context(setting(stream.sparkSession, f"spark.sql.streaming.stateStore.{key}", value))
+        return writer.foreachBatch(apply).trigger(**trigger).start()
+
+
+@dataclass(frozen=True)
+class Chain:
+    """Two streams, of which the `last` reads what the `feeder` writes, with the controls of a single one."""
+
+    feeder: StreamingQuery
+    last: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait for the last stream to end. If either fails, the other is stopped and the error is raised."""
+        try:
+            while not self.last.awaitTermination(1):
+                if error := self.feeder.exception():
+                    raise error
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        self.feeder.processAllAvailable()
+        self.last.processAllAvailable()
+
+    def stop(self) -> None:
+        self.feeder.stop()
+        self.last.stop()
 
 
 def batch_tag(batch: int) -> str:

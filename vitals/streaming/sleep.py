@@ -1,62 +1,68 @@
 """The daily sleep table from streams of sleeps and recoveries, which arrive apart and get corrected."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.jobs.merges import append, replace_keys
-from vitals.operators import PERSON, PERSON_DAY
+from vitals.operators import PERSON_DAY
 from vitals.operators.columns import derive, project
-from vitals.operators.rows import dedup_latest, salted_join, union_by_name
+from vitals.operators.rows import dedup_latest, union_by_name
 from vitals.period import Period
-from vitals.plans.sleep import SLEEP, VITALS, nights_with_recovery, recovery_versions, sleep_versions
+from vitals.plans.sleep import SLEEP, VITALS, recovery_versions, sleep_versions, with_recovery
 from vitals.session import cached
 from vitals.sources.feeds import Feeds
-from vitals.sources.store import Store, Table, by_days_and_person
+from vitals.sources.keyed import KeyedTable, lookup, upsert
+from vitals.sources.store import Store
 from vitals.sources.tables import SLEEP_RECOVERY
-from vitals.streaming.sink import batch_tag, start
+from vitals.streaming.sink import start
 
-LIVE_SLEEP_RECOVERY = replace(
-    SLEEP_RECOVERY, name="live_sleep_recovery", partition=by_days_and_person(7), bookkeeping={}, gathered=True
-)
+LIVE_SLEEP_RECOVERY = KeyedTable("live_sleep_recovery", SLEEP_RECOVERY.columns, present="sleep_id IS NOT NULL")
 
-# Every version of every sleep and recovery. A recovery has no date, so they are filed by person alone.
-LIVE_SLEEP_VERSIONS = Table(
+# A sleep's newest recovery, and its newest version for every date that it has ever had.
+LIVE_SLEEP_VERSIONS = KeyedTable(
     "live_sleep_versions",
     {**SLEEP_RECOVERY.columns, "seq": "BIGINT", "is_sleep": "BOOLEAN"},
-    key=(*SLEEP, "seq"),
-    partition="pmod(hash(user_id), 32)",
-    gathered=True,
+    key=(*SLEEP, "is_sleep", "date"),
+    located_by=SLEEP,
+    newest="seq",
+)
+
+# The main sleeps that now compete for each date.
+LIVE_SLEEP_CLAIMS = KeyedTable(
+    "live_sleep_claims",
+    {**SLEEP_RECOVERY.columns, "seq": "BIGINT"},
+    key=(*PERSON_DAY, "sleep_id"),
+    located_by=PERSON_DAY,
+    present="seq IS NOT NULL",
 )
 
 
-def _update_nights(store: Store, changed: DataFrame) -> None:
-    """Choose the main sleep anew for every date that one of the changed sleeps has ever had."""
-    filed = store.read(LIVE_SLEEP_VERSIONS, LIVE_SLEEP_VERSIONS.partitions_of(changed))
-    with cached(salted_join(filed, project(changed, *PERSON).distinct(), PERSON, "seq", "left_semi")) as versions:
-        dated = versions.where("date IS NOT NULL").join(changed, list(SLEEP), "left_semi")
-        days = project(dated, *PERSON_DAY).distinct()
-        sleeps = dedup_latest(versions.where("is_sleep").drop(*VITALS), SLEEP)
-        nights = nights_with_recovery(sleeps, project(versions.where("NOT is_sleep"), *SLEEP, "seq", *VITALS))
-        replace_keys(store, LIVE_SLEEP_RECOVERY, days, nights.join(days, list(PERSON_DAY), "left_semi"))
+def _claims(versions: DataFrame) -> DataFrame:
+    """A row for every date that a sleep has ever had, which is empty unless its newest version has that date."""
+    key = list(LIVE_SLEEP_CLAIMS.key)
+    sleeps = dedup_latest(versions.where("is_sleep").drop(*VITALS), SLEEP)
+    standing = with_recovery(sleeps, project(versions.where("NOT is_sleep"), *SLEEP, "seq", *VITALS))
+    return project(versions.where("date IS NOT NULL"), *key).join(standing, key, "left")
 
 
 def keep_sleep_recovery(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_SLEEP_RECOVERY` equal to the batch table over everything that has landed.
 
-    A stream-stream join cannot take a row back, and no row is too late, so its state could never be evicted. The
-    versions are appended to a table instead, and a batch looks up those of its own people there.
+    A stream-stream join cannot take a row back, and no row is too late, so its state could never be evicted. A batch
+    looks up its own sleeps in a table instead, and then their dates, for which it chooses the main sleep anew.
     """
     versions = [
         derive(sleep_versions(feeds("sleeps"), period), is_sleep="true"),
         derive(recovery_versions(feeds("recoveries")), is_sleep="false"),
     ]
 
-    def apply(rows: DataFrame, batch: int) -> None:
+    def apply(rows: DataFrame, _: int) -> None:
         with cached(rows):
-            append(store, LIVE_SLEEP_VERSIONS, rows, tag=batch_tag(batch))
-            _update_nights(store, project(rows, *SLEEP))
+            upsert(store, LIVE_SLEEP_VERSIONS, rows)
+            with cached(_claims(lookup(store, LIVE_SLEEP_VERSIONS, rows))) as claims:
+                upsert(store, LIVE_SLEEP_CLAIMS, claims)
+                days = project(claims, *PERSON_DAY).distinct()
+                nights = dedup_latest(lookup(store, LIVE_SLEEP_CLAIMS, days), PERSON_DAY)
+                upsert(store, LIVE_SLEEP_RECOVERY, days.join(nights, list(PERSON_DAY), "left"))
 
     landed = project(union_by_name(versions), *LIVE_SLEEP_VERSIONS.columns)
     return start(landed, store, LIVE_SLEEP_RECOVERY.name, apply, every)

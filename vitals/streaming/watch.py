@@ -1,76 +1,20 @@
-"""Daily watch statistics and training load from streams of the watch's payloads."""
+"""Daily watch statistics from a stream of the watch's payloads."""
 
-from dataclasses import replace
-from datetime import date
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.jobs.merges import replace_from, upsert
-from vitals.operators import PERSON
-from vitals.operators.columns import project, summarise
 from vitals.period import Period
-from vitals.plans.training import TIME_CONSTANTS, extract_activities, first_changed_days, resumed_load
 from vitals.plans.wellness import extract_wellness
-from vitals.session import cached
 from vitals.sources.feeds import Feeds
+from vitals.sources.keyed import KeyedTable, upsert
 from vitals.sources.schemas import WATCH_STATS
-from vitals.sources.store import Store, Table, by_days_and_person
-from vitals.sources.tables import ACTIVITIES, DAY_COLUMNS, TRAINING_LOAD
-from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, start
-
-_WEEKLY = {"partition": by_days_and_person(7), "gathered": True}
+from vitals.sources.store import Store
+from vitals.sources.tables import DAY_COLUMNS
+from vitals.streaming.sink import start
 
-LIVE_WATCH_DAYS = Table("live_watch_days", {**DAY_COLUMNS, "seq": "BIGINT", **WATCH_STATS}, **_WEEKLY)
-LIVE_ACTIVITIES = replace(ACTIVITIES, name="live_activities", bookkeeping={}, **_WEEKLY)
-LIVE_TRAINING_LOAD = replace(
-    TRAINING_LOAD, name="live_training_load", bookkeeping=dict.fromkeys(TIME_CONSTANTS, "DOUBLE"), **_WEEKLY
-)
+LIVE_WATCH_DAYS = KeyedTable("live_watch_days", {**DAY_COLUMNS, "seq": "BIGINT", **WATCH_STATS}, newest="seq")
 
 
 def keep_watch_days(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Upsert every fetched day, of any date, into `LIVE_WATCH_DAYS`. The highest `seq` wins, whenever it lands."""
-    days = extract_wellness(feeds("watch_days"))
+    days = extract_wellness(feeds("watch_days")).select(*LIVE_WATCH_DAYS.columns)
     return start(days, store, LIVE_WATCH_DAYS.name, lambda rows, _: upsert(store, LIVE_WATCH_DAYS, rows), every)
-
-
-def _replay_from(store: Store, cuts: DataFrame, today: date) -> None:
-    """Recompute the athletes in `cuts` from there to today, opening only their partitions from the day before on."""
-    with cached(cuts):
-        if cuts.isEmpty():
-            return
-        seed_days = project(cuts, *PERSON, date="date_sub(cut, 1)")
-        reached = store.partitions_from(LIVE_TRAINING_LOAD, seed_days)
-        workouts = store.read(LIVE_ACTIVITIES, store.partitions_from(LIVE_ACTIVITIES, seed_days))
-        resumed = resumed_load(store.read_stored(LIVE_TRAINING_LOAD, reached), workouts, cuts, today)
-        replace_from(store, LIVE_TRAINING_LOAD, cuts, resumed, within=reached)
-
-
-def _move_to(store: Store, today: date) -> None:
-    """Bring everyone's load to a new today. A job that is started again on the same day reads nothing for this."""
-    days = store.ledger(f"_checkpoints/{LIVE_TRAINING_LOAD.name}_days")
-    last = days.latest() or {"number": 0, "today": None}
-    if last["today"] == str(today):
-        return
-    if store.partitions(LIVE_ACTIVITIES):
-        behind = first_changed_days(store.read(LIVE_TRAINING_LOAD), store.read(LIVE_ACTIVITIES), today)
-        _replay_from(store, behind, today)
-    days.add(last["number"] + 1, today=str(today))
-
-
-def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
-    """Keep `LIVE_TRAINING_LOAD` current up to `period.today`, from workouts that land at most a week late.
-
-    An athlete's state is their stored, unrounded fitness and fatigue, and a batch replays them from the earliest
-    day it touches. Workouts dated after today are kept, and count once the job is started again with a later today.
-    """
-    _move_to(store, period.today)
-
-    def apply(workouts: DataFrame, _: int) -> None:
-        with cached(workouts):
-            upsert(store, LIVE_ACTIVITIES, workouts)
-            _replay_from(store, summarise(workouts, PERSON, cut="min(date)"), period.today)
-
-    versions = extract_activities(feeds("workouts"), replace(period, today=date.max), "landed_at")
-    accepted = versions.where(f"{DAYS_LATE} <= {ALLOWED_LATENESS_DAYS}")
-    return start(accepted, store, LIVE_TRAINING_LOAD.name, apply, every)
