@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -52,3 +53,11 @@ def refreshed_store(spark: SparkSession, data_dir: str) -> Store:
     filled = Store.new(spark)
     refresh(parquet_feeds(spark, data_dir), filled, DEFAULT_PERIOD).raise_for_failures()
     return filled
+
+
+@pytest.fixture
+def mounted(spark: SparkSession, tmp_path: Path) -> str:
+    """`tmp_path` under a `viewfs://` address, which only Hadoop's file systems can resolve."""
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.m{table}.link./mounted", tmp_path.as_uri())
+    return f"viewfs://m{table}/mounted"

@@ -1,13 +1,19 @@
 """CSV, JSON and Parquet files from other systems. Their contents, broken lines included, are made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from tests.support import at, day, frame, values
 from vitals.period import DEFAULT_PERIOD
 from vitals.plans.glucose import glucose_readings
 from vitals.plans.sleep import flat_sleeps
+from vitals.session import Scratch, setting
 from vitals.sources import landing
 from vitals.sources.csv_files import read_csv, write_csv
+from vitals.sources.csv_records import read_records, with_cells
 from vitals.sources.layouts import read_layouts
 from vitals.sources.schemas import ddl
 
@@ -31,7 +37,31 @@ def test_csv_carries_any_text_there_and_back(spark, tmp_path):
     assert values(read_csv(spark, folder, columns)) == values(table)
 
 
-def test_exports_are_read_by_each_files_own_header(spark, tmp_path):
+@pytest.mark.parametrize(("block_bytes", "line_end"), [(61, "\n"), (500, "\r\n")])
+def test_one_file_with_line_breaks_in_its_cells_is_read_in_many_blocks(spark, tmp_path, block_bytes, line_end):
+    draw = random.Random(block_bytes)
+
+    def cell():
+        if draw.random() < 0.6:
+            return draw.choice(["plain", "é🍽", '12" sub', 'inch"', " padded ", "back\\"])
+        return '"' + "".join(draw.choices(["a", ",", '""', "\n", "\r\n", "x,y,z\n"], k=draw.choice([1, 3, 50]))) + '"'
+
+    content = "".join(f"{number},{cell()},{cell()}{line_end}" for number in range(block_bytes // 3))
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(block_bytes)), Scratch(spark, "test") as scratch:
+        found = values(with_cells(read_records(spark, str(tmp_path), scratch).texts, 3), "block", "line", "cells")
+    assert [cells for *_, cells in found] == list(csv.reader(io.StringIO(content, newline="")))
+    reading_tasks = {line >> 33 for _, line, _ in found}
+    assert len(reading_tasks) > 10
+
+
+def test_an_export_that_was_cut_off_inside_a_cell_is_named(spark, tmp_path):
+    (tmp_path / "half.csv").write_text(f'user_id,{TIME},{HISTORIC},{SCAN},notes\n1,,90,,"felt\n1,,91,,\n')
+    with pytest.raises(ValueError, match="half.csv ends inside a quoted cell"):
+        landing.read_export(spark, str(tmp_path), "glucose_export", ["user_id"])
+
+
+def test_exports_are_read_by_each_files_own_header(spark, tmp_path, mounted):
     note = f'"felt ""ok"", then\n{TIME},{HISTORIC},{SCAN},user_id"'
     first = [
         "Report for user_id 1",
@@ -47,9 +77,7 @@ def test_exports_are_read_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "first export.csv").write_text("\n".join(first), encoding="utf-8")
     (tmp_path / "second.csv").write_bytes("\r\n".join(second).encode())
     (tmp_path / "empty.csv").touch()
-    readings = glucose_readings(
-        landing.read_export(spark, str(tmp_path), "glucose_export", ["user_id"]), DEFAULT_PERIOD
-    )
+    readings = glucose_readings(landing.read_export(spark, mounted, "glucose_export", ["user_id"]), DEFAULT_PERIOD)
     assert values(readings, "user_id", "ts", "glucose") == [
         (1, at("05-02 06:45"), 80.0),
         *[(2, at("05-02 08:00"), 150.0)] * 2,

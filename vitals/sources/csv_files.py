@@ -1,17 +1,14 @@
 """CSV for interchange: a dialect that carries any text there and back, and a reader for other systems' exports."""
 
-import io
-import re
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Mapping
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.functions.sql import array, literal
+from vitals.functions.sql import array, case, literal, struct
 from vitals.operators.columns import Columns, derive, project, require_columns, summarise
-from vitals.session import materialize
+from vitals.operators.rows import salted_join
+from vitals.session import Scratch
+from vitals.sources.csv_records import NO_NULL_MARKER, Records, header_cells, read_records, with_cells
 from vitals.sources.schemas import ddl
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -24,10 +21,7 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Spark reads `""` as null too, unless the null marker is some other text. Empty cells stay null either way.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
-
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": NO_NULL_MARKER}
 
 
 def write_csv(rows: DataFrame, folder: str, columns: Columns, mode: str = "error") -> None:
@@ -41,59 +35,66 @@ def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     return spark.read.options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(folder, ddl(columns))
 
 
-def _find_headers(spark: SparkSession, folder: str, headers: list[str]) -> DataFrame:
-    """One row per non-empty `file`, with the `cells` of its header line: the first that names the most headers.
-
-    Spark's readers cannot stop early, so tasks open the files themselves and read no further than a complete header.
-    """
-
-    def header_of(uri: str) -> list[str]:
-        storage, path = FileSystem.from_uri(uri)
-        best, most = [], 0
-        with io.TextIOWrapper(storage.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
-            for line in (line for line in lines if any(header in line for header in headers)):
-                cells = [cell.strip('"') for cell in re.findall(_CELL, f",{line.rstrip('\n')}")]
-                if (named := sum(header in cells for header in headers)) > most:
-                    best, most = cells, named
-                if most == len(headers):
-                    break
-        return best
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            cells = [header_of(uri) for uri in files["file"].to_pylist()]
-            yield files.append_column("cells", pa.array(cells, pa.list_(pa.string())))
-
-    files = project(spark.read.format("binaryFile").load(folder).where("length > 0"), file="_metadata.file_path")
-    found = files.mapInArrow(find, "file STRING, cells ARRAY<STRING>")
-    return derive(found, absent=f"array_except({array(map(literal, headers))}, cells)")
-
-
-def read_by_header(spark: SparkSession, folder: str, columns: Columns, headers: Mapping[str, str]) -> DataFrame:
-    """Read exports whose files may each start with a preamble line and order their columns differently.
-
-    Spark's reader can do neither. So each file's header is looked up first, and the positions are joined to
-    the cells by file. Cells that do not fit their declared type are null.
+def _layouts(records: Records, headers: list[str]) -> DataFrame:
+    """Each `file` with its `header`, the first record that names the most headers, or else with its `problem`."""
+    wanted = array(map(literal, headers))
+    naming = records.texts.where(" OR ".join(f"contains(text, {literal(header)})" for header in headers))
+    split = derive(naming, cells=header_cells("text"))
+    rated = struct(lacking=f"size(array_except({wanted}, cells))", block="block", line="line", cells="cells")
+    found = records.files.join(summarise(split, ["file"], header=f"min({rated})"), "file", "left")
+    absent = f"array_except({wanted}, nvl(header.cells, array()))"
+    problems = [
+        ("cut_off", "'ends inside a quoted cell'"),
+        (f"size({absent}) > 0", f"concat('lacks the columns ', array_join({absent}, ', '))"),
+    ]
+    return project(found, "file", "header", problem=case(problems))
+
+
+def scan_by_header(
+    spark: SparkSession,
+    folder: str,
+    columns: Columns,
+    headers: Mapping[str, str],
+    scratch: Scratch,
+    only: Collection[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Read exports whose files may each start with a preamble and order their columns differently.
+
+    Spark's CSV reader can do neither, nor split a file with line breaks in its cells. So the files are cut into
+    records first, and each file's positions are joined to its rows. Cells that do not fit their declared type are null.
 
     Args:
         headers: The header of each column that the files do not call by its declared name.
+        only: The files to read, as for `read_records`.
 
-    Raises:
-        ValueError: If a file lacks one of the columns.
+    Returns:
+        The rows with their `file`, and each `file` that gave none because of a `problem`.
     """
     header_of = {name: headers.get(name, name) for name in columns}
-    layouts = materialize(_find_headers(spark, folder, list(header_of.values())), "csv-headers")
-    first_incomplete = "min((file, absent)) FILTER (WHERE size(absent) > 0)"
-    check = summarise(layouts, [], width="max(size(cells))", bad=first_incomplete).first()
-    if check.bad:
-        raise ValueError(f"{check.bad.file} lacks the columns {', '.join(map(repr, check.bad.absent))}")
-
-    cells = [f"_c{position}" for position in range(check.width or 1)]
-    # `header` drops each file's first line, whichever it is; a header after a preamble is dropped by its content.
-    lines = spark.read.options(**READ_OPTIONS).csv(folder, ddl(dict.fromkeys(cells, "STRING")))
-    positions = {name: f"int(array_position(cells, {literal(header)}))" for name, header in header_of.items()}
-    placed = project(lines, *cells, file="_metadata.file_path").join(project(layouts, "file", **positions), "file")
-    texts = project(placed, **{name: f"elt({name}, {', '.join(cells)})" for name in columns})
+    records = read_records(spark, folder, scratch, only)
+    layouts = scratch.keep(_layouts(records, list(header_of.values())))
+    width = summarise(layouts, [], width="max(size(header.cells))").first().width or 1
+    positions = array(f"int(array_position(header.cells, {literal(header)})) - 1" for header in header_of.values())
+    readable = project(layouts.where("problem IS NULL"), "file", at=positions, top="(header.block, header.line)")
+    below_header = salted_join(records.texts, readable, ["file"], "line").where("(block, line) > top")
+    cells = {name: f"cells[at[{position}]]" for position, name in enumerate(columns)}
+    texts = project(with_cells(project(below_header, "file", "at", "text"), width), "file", **cells)
+    # Exports that were pasted together repeat their header.
     is_header = " AND ".join(f"{name} <=> {literal(header)}" for name, header in header_of.items())
     typed_cells = {name: f"try_cast({name} AS {sql_type})" for name, sql_type in columns.items()}
-    return project(texts.where(f"NOT ({is_header})"), **typed_cells)
+    problems = layouts.where("problem IS NOT NULL").select("file", "problem")
+    return project(texts.where(f"NOT ({is_header})"), "file", **typed_cells), problems
+
+
+def read_by_header(
+    spark: SparkSession, folder: str, columns: Columns, headers: Mapping[str, str], scratch: Scratch
+) -> DataFrame:
+    """The declared columns of `scan_by_header`.
+
+    Raises:
+        ValueError: If a file lacks one of the columns, or ends inside a quoted cell.
+    """
+    rows, problems = scan_by_header(spark, folder, columns, headers, scratch)
+    if first := problems.orderBy("file").first():
+        raise ValueError(f"{first.file} {first.problem}")
+    return rows.drop("file")
