@@ -6,10 +6,20 @@ from functools import partial
 import pytest
 
 from tests.records import diary, food, reading, scale_pull, sleep, watch_day, workout
-from tests.support import at, day, feeds_of, values
+from tests.support import at, day, feeds_of, table_rows, values
 from vitals.jobs.landing import refresh_from_landing
-from vitals.jobs.refresh import RESUME_LOAD, STALE_EXPORTS, STEPS, Step, describe_run, last_run, refresh
-from vitals.jobs.validation import BROKEN_DOCUMENTS, LOAD_FINDINGS
+from vitals.jobs.publish import write_summarised
+from vitals.jobs.refresh import (
+    RESUME_LOAD,
+    STALE_EXPORTS,
+    STEPS,
+    Step,
+    describe_run,
+    last_run,
+    observed_metrics,
+    refresh,
+)
+from vitals.jobs.validation import BROKEN_DOCUMENTS, stored_findings
 from vitals.period import Period
 from vitals.plans import glucose, training
 from vitals.sources import tables
@@ -145,10 +155,24 @@ def test_findings_are_reported_and_do_not_stop_the_write(store, caplog):
     with caplog.at_level(logging.INFO, "vitals"):
         run(store, FIRST_NIGHT, "training_load", workouts=[workout("05-20", load=1000.0)])
     assert store.read(tables.TRAINING_LOAD).count() == 1
-    assert values(store.read(LOAD_FINDINGS), "rule") == [("high_atl",), ("high_ctl",), ("high_tss",)]
+    assert values(stored_findings(store), "rule") == [("high_atl",), ("high_ctl",), ("high_tss",)]
     assert "high_tss" in caplog.text
 
 
+def test_counts_and_breaches_come_from_the_writing_pass(store, monkeypatch):
+    monkeypatch.setattr(store, "read_folders", lambda *_: pytest.fail("a stored table was read"))
+    run(store, FIRST_NIGHT, "training_load", workouts=[workout("05-19", load=1000.0), workout("05-20", user_id=2)])
+    breaches = {"high_tss": 1, "high_ctl": 2, "high_atl": 2, "tsb_jump": 1}
+    assert values(observed_metrics(store).where("days > 0").drop("table_name", "measure")) == [
+        (rule, days, 3, day("05-19"), day("05-20")) for rule, days in sorted(breaches.items())
+    ]
+    for weights, filled in [([70.0, None], 1), ([], 0)]:
+        days = table_rows(store.spark, tables.BODY_DAILY, [{"date": day("05-01"), "weight": kg} for kg in weights])
+        write_summarised(store, tables.BODY_DAILY, days.distinct())
+        metrics = store.metrics(tables.BODY_DAILY)
+        assert (metrics["row_count"], metrics["filled"]) == (len(weights), {"weight": filled, "body_fat": 0})
+
+
 def test_a_stopped_run_does_not_cut_a_table_twice(store):
     def stop(*_):
         raise KeyboardInterrupt
@@ -185,7 +209,7 @@ def test_a_failing_feed_keeps_its_table_and_the_rest_is_published(store):
         report.raise_for_failures()
 
 
-def test_a_landing_folder_may_lack_feeds_and_hold_broken_lines(store, tmp_path):
+def test_a_landing_folder_may_lack_feeds_and_hold_broken_lines(store, tmp_path, mounted):
     # The second document is cut short on purpose.
     document = '{"seq": 1, "user_id": 1, "body-weight": [{"date_time": "2024-05-01", "value": "70"}]}'
     journal = (
@@ -198,7 +222,7 @@ def test_a_landing_folder_may_lack_feeds_and_hold_broken_lines(store, tmp_path):
     }.items():
         (tmp_path / "landing" / name).parent.mkdir(parents=True)
         (tmp_path / "landing" / name).write_text(text)
-    report = refresh_from_landing(str(tmp_path / "landing"), feeds_of(store.spark)("profiles"), store, FIRST_NIGHT)
+    report = refresh_from_landing(f"{mounted}/landing", feeds_of(store.spark)("profiles"), store, FIRST_NIGHT)
     derived = {"training_load", "integrated_daily", "dashboard_daily"}
     assert set(report.refreshed) == {"body_daily", "journal_daily", *derived}
     assert values(store.read(tables.DASHBOARD_DAILY), "date", "weight", "stretch") == [(day("05-01"), 70.0, "Yes")]

@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from vitals.functions.sql import struct
 from vitals.operators import PERSON_DAY
-from vitals.operators.columns import summarise
 from vitals.operators.grids import as_text, grid_export
-from vitals.session import run_together
+from vitals.plans.quality import EXTENT
 from vitals.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -27,23 +27,19 @@ def export_csv(store: Store, table: Table) -> None:
     logger.info("Exported %s to %s", table.name, ", ".join(store.folders(csv_copy(table))))
 
 
-def log_summary(store: Store, table: Table) -> None:
-    """Log a daily table's date range, its number of rows and the number of values in each column."""
-    counts = {name: f"count({name})" for name in table.columns if name not in PERSON_DAY}
-    totals = summarise(store.read(table), [], rows="count(*)", first="min(date)", last="max(date)", **counts).first()
-    filled = {name: totals[name] for name in counts if totals[name]}
-    logger.info("%s: %d rows from %s to %s; values: %s", table.name, totals.rows, totals.first, totals.last, filled)
-
-
-def announce(store: Store, table: Table) -> None:
-    """Export and summarise a daily table as it is stored."""
-    run_together(store.spark, lambda: export_csv(store, table), lambda: log_summary(store, table))
+def write_summarised(store: Store, table: Table, rows: DataFrame) -> None:
+    """Replace a daily table. The writing pass also finds its extent and each column's number of values, for the log."""
+    filled = struct(**{name: f"count({name})" for name in table.columns if name not in PERSON_DAY})
+    store.write(table, rows, observe={**EXTENT, "filled": filled})
+    *extent, filled = store.metrics(table).values()
+    values = {name: count for name, count in filled.items() if count}
+    logger.info("%s: %d rows from %s to %s; values: %s", table.name, *extent, values)
 
 
 def publish(store: Store, table: Table, rows: DataFrame) -> None:
-    """Replace a daily table, then export and summarise it."""
-    store.write(table, rows)
-    announce(store, table)
+    """Replace a daily table and its CSV copy."""
+    write_summarised(store, table, rows)
+    export_csv(store, table)
 
 
 def sheets_of(table: Table) -> Table:

@@ -25,10 +25,11 @@ from vitals.operators.incremental import freeze_stale, fresh_increment, supersed
 from vitals.period import Period
 from vitals.plans import glucose, integration, training, wellness
 from vitals.plans.cleaning import Cleaned
-from vitals.plans.quality import source_dates, table_extents
+from vitals.plans.quality import EXTENT, source_dates, table_extents, with_findings
 from vitals.session import Scratch, run_together
 from vitals.sources import tables
 from vitals.sources.feeds import Feeds, as_landed_by
+from vitals.sources.schemas import rows_of, typed
 from vitals.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ _SPARE_OPEN_DAYS = 2
 
 # The date of a raw row, in the feeds where it decides which day the row can affect. A correction can move a sleep
 # to another day, so sleeps can be cut only after their newest version is known.
-_RAW_DATES = {"workouts": training.WORKOUT_DATE, "watch_days": "calendar_date", "food_diaries": "diary_date"}
+RAW_DATES = {"workouts": training.WORKOUT_DATE, "watch_days": "calendar_date", "food_diaries": "diary_date"}
 
 STALE_EXPORTS = Table("stale_glucose_exports", {"user_id": "BIGINT"}, key=PERSON, partition=None)
 
@@ -65,6 +66,7 @@ class Run:
     period: Period
     number: int
     table_names: frozenset[str]
+    recent: Feeds
 
     @property
     def tag(self) -> str:
@@ -77,12 +79,12 @@ class Run:
     def fresh_from(self, cuts: DataFrame) -> Cleaned:
         """Like `fresh`, but raw rows before a person's cut are dropped before any work is spent on them."""
 
-        def recent(name: str) -> DataFrame:
-            if name not in _RAW_DATES:
-                return self.feeds(name)
-            return fresh_increment(derive(self.feeds(name), date=_RAW_DATES[name]), cuts).drop("date")
+        def from_cut(name: str) -> DataFrame:
+            if name not in RAW_DATES:
+                return self.recent(name)
+            return fresh_increment(derive(self.recent(name), date=RAW_DATES[name]), cuts).drop("date")
 
-        return Cleaned(recent, self.period)
+        return Cleaned(from_cut, self.period)
 
     def current(self, table: Table) -> DataFrame:
         """A table as it is stored, even if this run failed to update it; one that is no part of the run is derived."""
@@ -169,37 +171,34 @@ def _extend_if_current(run: Run, table: Table) -> None:
 
 def _recompute_load(run: Run, table: Table) -> None:
     load = training.training_load(run.current(tables.ACTIVITIES), run.period.today)
-    run.store.write(table, derive(load, loaded_run=str(run.number)))
+    validation.write_checked_load(run.store, derive(load, loaded_run=str(run.number)))
 
 
 def _resume_load(run: Run, table: Table) -> None:
     workouts, today = run.current(tables.ACTIVITIES), run.period.today
     with Scratch(run.store.spark, "load-cuts") as scratch:
         cuts = scratch.keep(training.first_changed_days(run.store.read(table), workouts, today))
-        run.replace_from(table, cuts, training.resumed_load(run.store.read_stored(table), workouts, cuts, today))
-
-
-def _validate_load(run: Run, table: Table) -> None:
-    validation.report_findings(run.store, run.store.read(table))
+        resumed = training.resumed_load(run.store.read_stored(table), workouts, cuts, today)
+        run.replace_from(table, cuts, with_findings(resumed))
 
 
 def _integrate(run: Run, table: Table) -> None:
     sources = {source.name: run.store.read(source) for source in tables.DAILY_SOURCES}
-    run.store.write(table, integration.integrated_daily(sources, run.fresh.profiles, run.period))
+    publish.write_summarised(run.store, table, integration.integrated_daily(sources, run.fresh.profiles, run.period))
 
 
 def _cut_dashboard(run: Run, table: Table) -> None:
     days = integration.with_height(run.store.read(tables.INTEGRATED_DAILY), run.fresh.profiles)
-    run.store.write(table, integration.dashboard_daily(days))
+    publish.write_summarised(run.store, table, integration.dashboard_daily(days))
 
 
-def _announce(run: Run, table: Table) -> None:
-    publish.announce(run.store, table)
+def _export(run: Run, table: Table) -> None:
+    publish.export_csv(run.store, table)
 
 
-def _announce_with_profiles(run: Run, table: Table) -> None:
+def _export_with_profiles(run: Run, table: Table) -> None:
     keep_profiles = partial(run.store.write, tables.PROFILES, run.fresh.profiles)
-    run_together(run.store.spark, partial(_announce, run, table), keep_profiles)
+    run_together(run.store.spark, partial(_export, run, table), keep_profiles)
 
 
 STEPS = {
@@ -208,15 +207,15 @@ STEPS = {
         Step(tables.GLUCOSE_READINGS, _reload),
         Step(tables.GLUCOSE_DAILY, _extend_if_current, needs=(tables.GLUCOSE_READINGS,)),
         Step(tables.ACTIVITIES, _look_back),
-        Step(tables.TRAINING_LOAD, _recompute_load, needs=(tables.ACTIVITIES,), follow_up=_validate_load),
+        Step(tables.TRAINING_LOAD, _recompute_load, needs=(tables.ACTIVITIES,)),
         Step(tables.WELLNESS_DAILY, _look_back_and_carry),
         Step(tables.SLEEP_RECOVERY, _look_back),
         Step(tables.MEAL_ITEMS, _look_back),
         Step(tables.NUTRITION_DAILY, _look_back),
         Step(tables.JOURNAL_DAILY, _reload),
         Step(tables.BODY_DAILY, _reload),
-        Step(tables.INTEGRATED_DAILY, _integrate, needs=tables.DAILY_SOURCES, follow_up=_announce_with_profiles),
-        Step(tables.DASHBOARD_DAILY, _cut_dashboard, needs=(tables.INTEGRATED_DAILY,), follow_up=_announce),
+        Step(tables.INTEGRATED_DAILY, _integrate, needs=tables.DAILY_SOURCES, follow_up=_export_with_profiles),
+        Step(tables.DASHBOARD_DAILY, _cut_dashboard, needs=(tables.INTEGRATED_DAILY,), follow_up=_export),
     )
 }
 ALL_STEPS = tuple(STEPS.values())
@@ -253,15 +252,18 @@ def last_run(store: Store) -> dict | None:
     return store.ledger(_RUNS).latest()
 
 
-def refresh(feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] = ALL_STEPS) -> Report:
+def refresh(
+    feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] = ALL_STEPS, recent: Feeds | None = None
+) -> Report:
     """Bring a store up to `period.today`, and record the outcome in its run log.
 
     Args:
         steps: The tables to refresh; by default all twelve.
+        recent: Feeds that need hold only each person's rows from their cut on, for the tables that look back.
     """
     previous = last_run(store)
     names = frozenset(step.table.name for step in steps)
-    run = Run(feeds, store, period, previous["number"] + 1 if previous else 1, names)
+    run = Run(feeds, store, period, previous["number"] + 1 if previous else 1, names, recent or feeds)
     failed = _run_steps(run, steps)
     report = Report(run.number, tuple(step.table.name for step in steps if step.table.name not in failed), failed)
     messages = {name: str(error) for name, error in failed.items()}
@@ -290,6 +292,19 @@ def describe_store(store: Store) -> DataFrame:
     return table_extents({name: store.read(step.table) for name, step in STEPS.items()})
 
 
+def observed_metrics(store: Store) -> DataFrame:
+    """What the last refresh counted as it wrote: the `days` on which a column is `filled`, or a rule has `breaches`."""
+    columns = {**typed("STRING", "table_name measure subject"), **typed("BIGINT", "days row_count")}
+    records = []
+    for table in (tables.TRAINING_LOAD, *tables.PUBLISHED):
+        metrics = store.metrics(table)
+        extent = {name: metrics.get(name) for name in EXTENT}
+        for measure in metrics.keys() - extent.keys():
+            about = {"table_name": table.name, "measure": measure, **extent}
+            records += [{**about, "subject": subject, "days": days} for subject, days in metrics[measure].items()]
+    return rows_of(store.spark, columns | typed("DATE", "first_date last_date"), records)
+
+
 def describe_run(store: Store, report: Report) -> DataFrame:
     """Each person's rows in each table after a run, with whether the run `refreshed` the table or `kept` it."""
     status = f"IF(array_contains({array(map(literal, report.refreshed))}, table_name), 'refreshed', 'kept')"

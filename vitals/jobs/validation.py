@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from vitals.functions.sql import struct
 from vitals.operators.columns import summarise
 from vitals.operators.rows import union_by_name
 from vitals.plans import quality
@@ -12,7 +13,7 @@ from vitals.sources.feeds import Feeds
 from vitals.sources.landing import broken_documents, intact_documents
 from vitals.sources.schemas import typed
 from vitals.sources.store import Store, Table
-from vitals.sources.tables import DAY_COLUMNS
+from vitals.sources.tables import DAY_COLUMNS, TRAINING_LOAD
 
 logger = logging.getLogger(__name__)
 
@@ -37,17 +38,33 @@ FEED_REJECTS = Table(
 )
 BROKEN_DOCUMENTS = Table("broken_documents", typed("STRING", "feed file raw"), key=("file", "raw"), partition=None)
 
+_SEVERITIES = {rule: severity for rule, (severity, *_) in quality.LOAD_RULES.items()} | {quality.MISSING_DAY: "warning"}
 
-def report_findings(store: Store, load: DataFrame) -> None:
-    """Store the findings on a training load table, and log their number per rule."""
-    store.write(LOAD_FINDINGS, quality.load_findings(load))
-    for found in sorted(summarise(store.read(LOAD_FINDINGS), ["severity", "rule"], days="count(*)").collect()):
-        logger.log(logging.WARNING if found.severity == "error" else logging.INFO, "Load %s %s: %d days.", *found)
+
+def _log_breaches(breaches: Mapping[str, int]) -> None:
+    for rule, days in breaches.items():
+        if days:
+            level = logging.WARNING if _SEVERITIES[rule] == "error" else logging.INFO
+            logger.log(level, "Load %s %s: %d days.", _SEVERITIES[rule], rule, days)
+
+
+def write_checked_load(store: Store, load: DataFrame) -> None:
+    """Replace the training load. The same pass checks it, stores each day's findings beside it and counts them."""
+    days = {rule: f"nvl(sum(array_size(filter(findings, it -> it.rule = '{rule}'))), 0)" for rule in _SEVERITIES}
+    store.write(TRAINING_LOAD, quality.with_findings(load), observe={**quality.EXTENT, "breaches": struct(**days)})
+    _log_breaches(store.metrics(TRAINING_LOAD)["breaches"])
+
+
+def stored_findings(store: Store) -> DataFrame:
+    """The findings on the stored training load, with the columns of `LOAD_FINDINGS`."""
+    return quality.listed_findings(store.read_stored(TRAINING_LOAD))
 
 
 def report_verdicts(store: Store, load: DataFrame) -> None:
-    """Report the findings on a stored training load table, and store whether each athlete passed."""
-    report_findings(store, load)
+    """Store the findings on any training load table and whether each athlete passed, and log their number per rule."""
+    days = {rule: f"count_if(rule = '{rule}')" for rule in _SEVERITIES}
+    store.write(LOAD_FINDINGS, quality.load_findings(load), observe=days)
+    _log_breaches(store.metrics(LOAD_FINDINGS))
     store.write(LOAD_VERDICTS, quality.load_verdicts(load, store.read(LOAD_FINDINGS)))
     logger.info("The verdict per athlete is in %s", ", ".join(store.folders(LOAD_VERDICTS)))
 

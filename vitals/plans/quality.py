@@ -32,6 +32,10 @@ LOAD_RULES = {
     "high_atl": ("warning", "atl", "> 200"),
     "tsb_jump": ("warning", "tsb_change", "NOT BETWEEN -30 AND 30"),
 }
+MISSING_DAY = "missing_day"
+
+# The extent of a daily table.
+EXTENT = {"row_count": "count(*)", "first_date": "min(date)", "last_date": "max(date)"}
 
 
 def _any_null(*values: str) -> str:
@@ -58,8 +62,8 @@ REJECT_REASONS = {
 _PERSON_SOURCE = ("user_id", "source")
 
 
-def load_findings(load: DataFrame) -> DataFrame:
-    """One row per day and broken rule of a training load table, and one `missing_day` per date that it skips."""
+def with_findings(load: DataFrame) -> DataFrame:
+    """Add each day's `findings`: one per rule that it breaks, and a `missing_day` per date that is skipped after it."""
     checked = with_gap_after(derive(load, tsb_change=round_half_even(daily_change("tsb"), 1)))
 
     def finding(day: str, rule: str, severity: str, value: str) -> str:
@@ -69,9 +73,20 @@ def load_findings(load: DataFrame) -> DataFrame:
         f"IF({value} {breaks}, {finding('date', rule, severity, value)}, NULL)"
         for rule, (severity, value, breaks) in LOAD_RULES.items()
     )
-    missing = finding("date_add(date, ahead)", "missing_day", "warning", "double(NULL)")
+    missing = finding("date_add(date, ahead)", MISSING_DAY, "warning", "double(NULL)")
     skipped = f"transform(slice(sequence(0, gap_days), 2, gap_days), ahead -> {missing})"
-    return project(checked, *PERSON, f"inline(concat(array_compact({broken}), {skipped}))")
+    is_suspect = " OR ".join(["gap_days > 0", *(f"{value} {breaks}" for _, value, breaks in LOAD_RULES.values())])
+    findings = f"IF({is_suspect}, concat(array_compact({broken}), {skipped}), NULL)"
+    return project(checked, *load.drop("findings").columns, findings=findings)
+
+
+def listed_findings(checked: DataFrame) -> DataFrame:
+    return project(checked, *PERSON, "inline(findings)")
+
+
+def load_findings(load: DataFrame) -> DataFrame:
+    """One row per day and broken rule of a training load table, and one `missing_day` per date that it skips."""
+    return listed_findings(with_findings(load))
 
 
 def load_verdicts(load: DataFrame, findings: DataFrame) -> DataFrame:

@@ -64,7 +64,11 @@ WELLNESS_DAILY = Table(
 TRAINING_LOAD = Table(
     "training_load",
     DAY_COLUMNS | typed("DOUBLE", "tss ctl atl tsb"),
-    bookkeeping=typed("DOUBLE", "exact_ctl exact_atl") | _LOADED_RUN,
+    bookkeeping={
+        **typed("DOUBLE", "exact_ctl exact_atl"),
+        "findings": "ARRAY<STRUCT<date DATE, rule STRING, severity STRING, value DOUBLE>>",
+        **_LOADED_RUN,
+    },
 )
 
 SLEEP_RECOVERY = Table(
