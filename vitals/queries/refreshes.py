@@ -14,6 +14,7 @@ from vitals.functions.sql import literal
 from vitals.functions.times import day_of
 from vitals.jobs import merges
 from vitals.jobs import refresh as job
+from vitals.jobs.archive import SUPPLIES, Archive
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import project, summarise
 from vitals.operators.incremental import change_set
@@ -21,16 +22,17 @@ from vitals.operators.rows import union_by_name
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import body, quality
 from vitals.plans.cleaning import Cleaned
-from vitals.queries.inputs import read_table, read_tables
-from vitals.session import materialize, new_folder
+from vitals.queries.inputs import as_store, read_table, read_tables
+from vitals.session import Scratch, materialize, new_folder
 from vitals.sources import tables
 from vitals.sources.csv_files import read_csv, write_csv
 from vitals.sources.feeds import as_landed_by, parquet_feeds
+from vitals.sources.keyed import KeyedTable, upsert
 from vitals.sources.store import Store, Table
 
 EARLIER = date(2024, 5, 31)
 
-BODY_HISTORY = Table("body_history", {**tables.BODY_DAILY.columns, "seq": "BIGINT"})
+BODY_HISTORY = KeyedTable("body_history", {**tables.BODY_DAILY.columns, "seq": "BIGINT"}, newest="seq")
 
 
 def _replay(spark: SparkSession, data_dir: str, period: Period, earlier: date, steps: Sequence[job.Step]) -> Store:
@@ -54,6 +56,43 @@ def nightly_refresh(
     return _replay(spark, data_dir, period, earlier, list(job.STEPS.values())).read(tables.DASHBOARD_DAILY)
 
 
+def refresh_metrics(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The filled days per published column and the breaches per load rule, as a refresh counted them while writing."""
+    store = as_store(spark, data_dir) or job.new_store(spark, parquet_feeds(spark, data_dir), period)
+    return job.observed_metrics(store)
+
+
+def feed_archive_fetch(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER
+) -> DataFrame:
+    """Archive five raw feeds, and list the rows that the next refresh fetches: each person's from their cut on."""
+    feeds = parquet_feeds(spark, data_dir)
+    steps = {table.name: job.STEPS[table.name] for supplied in SUPPLIES.values() for table in supplied}
+    store = job.new_store(spark, as_landed_by(feeds, earlier), replace(period, today=earlier), list(steps.values()))
+    archive = Archive.of(store, period)
+    archive.add(feeds, f"all by {period.today}")
+    fetched = archive.fetch(Scratch(spark, "fetched"))
+    listed = (project(rows, f"{literal(feed)} AS feed", "seq", *PERSON_DAY, "cut") for feed, rows in fetched.items())
+    return union_by_name(listed)
+
+
+def archived_nightly_refresh(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER
+) -> DataFrame:
+    """The dashboard table of two runs that each archive what has landed, and refresh from what they fetch."""
+    feeds, store = parquet_feeds(spark, data_dir), Store.new(spark)
+    before = as_landed_by(feeds, earlier)
+
+    def since(feed: str) -> DataFrame:
+        return feeds(feed).where(f"{day_of('landed_at')} > {literal(earlier)}")
+
+    for today, landed, seen in [(earlier, before, before), (period.today, since, feeds)]:
+        archive = Archive.of(store, replace(period, today=today))
+        archive.add(landed, f"new by {today}")
+        archive.refresh(seen).raise_for_failures()
+    return store.read(tables.DASHBOARD_DAILY)
+
+
 def activities_lookback_refresh(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, earlier: date = EARLIER
 ) -> DataFrame:
@@ -132,7 +171,7 @@ def body_upsert(
     feeds, store = parquet_feeds(spark, data_dir), Store.new(spark)
     for comparison in ("<=", ">"):
         pulls = feeds("body_series").where(f"{day_of('landed_at')} {comparison} {literal(earlier)}")
-        merges.upsert(store, BODY_HISTORY, body.body_history(pulls, feeds("profiles"), period))
+        upsert(store, BODY_HISTORY, body.body_history(pulls, feeds("profiles"), period))
     return store.read(BODY_HISTORY)
 
 
