@@ -1,4 +1,4 @@
-"""The command line: refresh a store, keep it current from streams, or run a query."""
+"""The command line: refresh a store, keep it current from streams, import files, or run a query."""
 
 import argparse
 import inspect
@@ -8,7 +8,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from vitals.jobs.archive import refresh_through_archive
+from vitals.jobs.csv_import import import_folders
+from vitals.jobs.drop_folder import refresh_from_drop_folder
 from vitals.jobs.landing import refresh_from_landing
+from vitals.jobs.payloads import flatten_feeds
 from vitals.jobs.refresh import last_run, refresh
 from vitals.jobs.reports import report_days
 from vitals.period import Period
@@ -16,11 +20,11 @@ from vitals.queries.catalog import QUERIES
 from vitals.session import session_builder
 from vitals.sources.feeds import parquet_feeds, streamed_feeds
 from vitals.sources.store import Store
-from vitals.streaming import glucose, meals, sleep, watch
+from vitals.streaming import glucose, load, meals, sleep, watch
 
 STREAMS = {
     "watch-days": watch.keep_watch_days,
-    "training-load": watch.keep_training_load,
+    "training-load": load.keep_training_load,
     "sleep-recovery": sleep.keep_sleep_recovery,
     "glucose-readings": glucose.keep_readings,
     "glucose-days": glucose.keep_daily_glucose,
@@ -37,14 +41,33 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     feeds, store = parquet_feeds(spark, options.input), Store(spark, options.store)
     if options.landing:
         report = refresh_from_landing(options.landing, feeds("profiles"), store, _period(options))
+    elif options.archive:
+        report = refresh_through_archive(options.input, store, _period(options))
     else:
         report = refresh(feeds, store, _period(options))
     return 1 if report.failed else 0
 
 
+def _load_drops(spark: SparkSession, options: argparse.Namespace) -> int:
+    refresh_from_drop_folder(options.input, Store(spark, options.store), _period(options))
+    return 0
+
+
+def _import_csv(spark: SparkSession, options: argparse.Namespace) -> int:
+    columns = import_folders(Store(spark, options.store), options.input)
+    columns.show(columns.count(), truncate=False)
+    return 0
+
+
+def _flatten(spark: SparkSession, options: argparse.Namespace) -> int:
+    flatten_feeds(Store(spark, options.store), options.input)
+    return 0
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     feeds = streamed_feeds(spark, options.input, options.files_per_batch)
-    STREAMS[options.job](feeds, Store(spark, options.store), _period(options), options.every).awaitTermination()
+    store = Store(spark, options.store, options.buckets)
+    STREAMS[options.job](feeds, store, _period(options), options.every).awaitTermination()
     return 0
 
 
@@ -83,13 +106,14 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder with one <feed>.parquet per raw feed")
-    common.add_argument("--today", required=True, type=date.fromisoformat, help="the last, still unfinished day")
-    common.add_argument("--start", default=Period.start, type=date.fromisoformat, help="first day of every feed")
-    common.add_argument(
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--today", required=True, type=date.fromisoformat, help="the last, still unfinished day")
+    dated.add_argument("--start", default=Period.start, type=date.fromisoformat, help="first day of every feed")
+    dated.add_argument(
         "--glucose-start", default=Period.glucose_start, type=date.fromisoformat, help="first glucose day"
     )
+    common = argparse.ArgumentParser(add_help=False, parents=[dated])
+    common.add_argument("--input", required=True, help="folder with one <feed>.parquet per raw feed")
 
     parser = argparse.ArgumentParser(prog="vitals", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -97,16 +121,27 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("refresh", parents=[common], help="fill or update a store; exits 1 if a feed failed")
     command.add_argument("--store", required=True, help="folder of the stored tables")
-    command.add_argument(
-        "--landing", help="read downloaded JSON and CSV files from here, and only profiles from --input"
-    )
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--landing", help="read downloaded JSON and CSV files from here; only profiles from --input")
+    source.add_argument("--archive", action="store_true", help="archive new raw files, and fetch only recent days")
     command.set_defaults(run=_refresh)
 
+    for name, run, parents, purpose, layout in [
+        ("load-drops", _load_drops, [dated], "load new and changed glucose exports", "folder of CSV exports"),
+        ("import-csv", _import_csv, [], "import CSV files and infer their types", "folder with a subfolder per table"),
+        ("flatten", _flatten, [], "store and report every field of JSON lines", "folder with a subfolder per feed"),
+    ]:
+        command = commands.add_parser(name, parents=parents, help=purpose)
+        command.add_argument("--input", required=True, help=layout)
+        command.add_argument("--store", required=True, help="folder of the stored tables")
+        command.set_defaults(run=run)
+
     command = commands.add_parser("stream", parents=[common], help="keep a table current as files land")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--store", required=True, help="folder of the stored tables and their checkpoints")
     command.add_argument("--every", help="interval such as '5 minutes'; by default, catch up and stop")
     command.add_argument("--files-per-batch", type=int, help="most files of a feed in one micro-batch")
+    command.add_argument("--buckets", type=int, help="buckets of a new store; by default, the shuffle partitions")
     command.set_defaults(run=_stream)
 
     command = commands.add_parser("query", parents=[common], help="run a query; reports also take a store as --input")
