@@ -4,14 +4,20 @@ The stress models take the outside log from `data_dir`, and the workouts from a
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.jobs import models
+from vitals.functions.sql import literal
+from vitals.jobs import models, pooled_studies
+from vitals.jobs.pooled_studies import MEAL_STUDY, RUN_STUDY, Study
+from vitals.operators.columns import derive
+from vitals.operators.rows import union_by_name
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import drivers, run_models, stress_models
+from vitals.queries.glucose import meal_response
 from vitals.queries.inputs import read_table
-from vitals.session import materialize
+from vitals.session import materialize, run_together
 from vitals.sources.feeds import parquet_feeds
 from vitals.sources.store import Store
 from vitals.sources.tables import ACTIVITIES, INTEGRATED_DAILY
@@ -124,6 +130,38 @@ def run_model_large_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models.large_errors(run_model_predictions(spark, data_dir))
 
 
+def _study_rows(spark: SparkSession, data_dir: str, period: Period) -> dict[Study, DataFrame]:
+    """The complete runs and meals, each with its `row_id`. All meals are training rows."""
+    runs = derive(single_run_days(spark, data_dir).where("split IS NOT NULL"), row_id="activity_id")
+    meals = derive(meal_response(spark, data_dir, period), row_id="meal_seq", split="'train'")
+    stored = run_together(spark, partial(materialize, runs, "runs"), partial(materialize, meals, "meals"))
+    return dict(zip((RUN_STUDY, MEAL_STUDY), stored, strict=True))
+
+
+def pooled_study_models(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
+    """Fit and store the run and meal models of everyone together; give their terms and the reloaded models' errors."""
+    describe = partial(pooled_studies.train_and_describe, store or Store.new(spark))
+    studies = _study_rows(spark, data_dir, period).items()
+    return union_by_name(run_together(spark, *(partial(describe, study, rows) for study, rows in studies)))
+
+
+def pooled_study_predictions(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store: Store | None = None
+) -> DataFrame:
+    """Every run and meal beside the prediction of the stored pooled model, which is trained only if there is none."""
+    store, scored = store or Store.new(spark), []
+    for study, rows in _study_rows(spark, data_dir, period).items():
+        if pooled_studies.has_model(store, study) or pooled_studies.train(store, study, rows):
+            predicted = pooled_studies.score(pooled_studies.load_model(store, study), rows)
+        else:
+            predicted = derive(rows, predicted="double(NULL)")
+        named = derive(predicted, model=literal(study.name), actual=study.label)
+        scored.append(named.select("model", "user_id", "row_id", "split", "actual", "predicted"))
+    return union_by_name(scored)
+
+
 def habit_effects(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """How each person's next-day sleep, recovery and body fat differ after a habit's yes and after its no."""
     return drivers.habit_effects(read_table(spark, data_dir, period, INTEGRATED_DAILY))
