@@ -6,6 +6,7 @@ from math import sqrt
 from tests.records import answer, diary, food, reading, recovery, scale_pull, sleep, timed_meal, watch_day, workout
 from tests.support import assert_same_rows, at, day, feeds_of, frame, table_rows, values
 from vitals.jobs.refresh import high_water_marks
+from vitals.jobs.reports import report_days
 from vitals.period import DEFAULT_PERIOD
 from vitals.plans import board, charts, drivers, glucose, meals, overview, quality, stress_models
 from vitals.plans.cleaning import Cleaned
@@ -148,12 +149,28 @@ def test_a_reading_is_asleep_on_either_side_of_midnight(spark):
         ("05-02 06:31", 141.0, "red", False),
         ("05-03 03:00", 141.0, "red", None),
     ]
-    sleeps = [sleep("a", "05-01 01:00"), sleep("b", "05-01 22:30"), sleep("absurd", "04-20", hours=9_000)]
+    sleeps = [sleep("a", "05-01 01:00"), sleep("b", "05-01 22:30")]
     source = cleaned(spark, sleeps=sleeps, glucose_export=[reading(*row[:2]) for row in expected])
     curve = charts.day_glucose_curve(source.glucose_readings, source.sleep_recovery)
     assert values(curve, "ts", "glucose", "zone", "asleep") == [(at(time), *rest) for time, *rest in expected]
 
 
+def test_a_sleep_of_any_length_covers_its_readings_also_in_a_later_report(spark, store, tmp_path):
+    hours = {1: 47, 2: 49, 3: 9_000, 4: 2e12}
+    sleeps = [sleep("long", "04-20", length, user_id=who) for who, length in hours.items() if length < 1e4]
+    endless = {"stage_summary": {"total_in_bed_time_milli": int(hours[4] * 3_600_000)}}
+    sleeps += [sleep("long", "04-20", user_id=4, score=endless), sleep("short", "06-10 10:00", 1, user_id=2)]
+    export = [reading(time, 99.0, user_id=who) for who in hours for time in ("04-22 00:30", "06-10 09:00")]
+    source = cleaned(spark, sleeps=sleeps, glucose_export=export)
+    points = charts.day_glucose_curve(source.glucose_readings, source.sleep_recovery)
+    curve = values(points, "date", "user_id", "asleep")
+    assert [asleep for *_, asleep in curve] == [None, True, True, True, None, False, True, True]
+    for table in (tables.SLEEP_RECOVERY, tables.GLUCOSE_READINGS):
+        store.write(table, source.read(table).selectExpr("*", "1 AS loaded_run"))
+    june = report_days(store, str(tmp_path / "report"), day("06-10"), day("06-10"))["curves"]
+    assert values(june, "date", "user_id", "asleep") == curve[4:]
+
+
 def test_tomorrow_is_future_and_today_is_not(spark):
     dates = [(1, day("06-30")), (1, day("07-01")), (1, day("07-01")), (1, date(2025, 6, 30))]
     dates += [(2, day("07-01")), (3, TODAY)]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from vitals.functions.bands import GREEN, RED, YELLOW, grade, status_band
 from vitals.functions.formatting import fixed, sleep_length
-from vitals.functions.sql import lookup, struct, switch
+from vitals.functions.sql import lookup, over, struct, switch
 from vitals.functions.times import add_seconds, day_of, sleep_start
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, long_form, project, summarise
 from vitals.operators.daily import join_daily_sources
-from vitals.operators.rows import rank_rows, salted_join
+from vitals.operators.rows import rank_rows, salted_join, union_by_name
 from vitals.plans.glucose import GREEN_ZONE, RANGE_HIGH
 from vitals.plans.scorecard import INDICATORS
 
@@ -29,9 +29,6 @@ DAILY_FLAGS = {
 
 READING_ZONES = {f"> {RANGE_HIGH}": RED, f"< {GREEN_ZONE}": GREEN}
 
-# A sleep that is recorded as longer than this is a fault of the wristband, and says nothing about any reading.
-LONGEST_SLEEP_DAYS = 2
-
 
 def trend_series(integrated: DataFrame) -> DataFrame:
     """The plotted series as one long table, with the colour of those that are drawn as bars."""
@@ -70,16 +67,29 @@ def day_detail(integrated: DataFrame, readings: DataFrame) -> DataFrame:
     return project(detailed, *PERSON_DAY, "day_rank", "mean_glucose", "status", "label", *zones, *night)
 
 
+def _nights_by_date(readings: DataFrame, sleep_recovery: DataFrame) -> DataFrame:
+    """The `nights` that touch each date with a reading: those that start on it, and the longest of the earlier ones.
+
+    The latest end is carried along each person's dates, so a sleep of any length costs one row.
+    """
+    timed = _with_sleep_interval(sleep_recovery.where("sleep_duration >= 0"))
+    night = struct(sleep_end="nvl(sleep_end, TIMESTAMP_NTZ'9999-12-31 23:59:59')", sleep_start="sleep_start")
+    starts = project(timed, *PERSON, date=day_of("sleep_start"), night=night).where("date IS NOT NULL")
+    rows = union_by_name([starts, project(readings, *PERSON_DAY).distinct()])
+    days = summarise(rows, PERSON_DAY, starting="collect_list(night)")
+    before = over(PERSON, "date", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    carried = derive(days, earlier=f"max(array_max(starting)) {before}")
+    nights = f"IF({day_of('earlier.sleep_end')} >= date, array_append(starting, earlier), starting)"
+    return project(carried, *PERSON_DAY, nights=nights).where("size(nights) > 0")
+
+
 def day_glucose_curve(readings: DataFrame, sleep_recovery: DataFrame) -> DataFrame:
     """The points of the daily glucose chart: every reading with its zone, and whether it fell into a main sleep.
 
     A sleep counts on every date that it covers. `asleep` is null if no recorded sleep touches the reading's date.
     """
-    nights = _with_sleep_interval(sleep_recovery.where(f"sleep_duration BETWEEN 0 AND {24 * LONGEST_SLEEP_DAYS}"))
-    covered = f"explode(sequence({day_of('sleep_start')}, {day_of('sleep_end')}))"
-    by_date = project(nights, *PERSON, date=covered, night=struct("sleep_start", "sleep_end"))
     return project(
-        salted_join(readings, summarise(by_date, PERSON_DAY, nights="collect_list(night)"), PERSON_DAY, "seq", "left"),
+        salted_join(readings, _nights_by_date(readings, sleep_recovery), PERSON_DAY, "seq", "left"),
         "seq",
         *PERSON_DAY,
         "ts",

@@ -2,7 +2,7 @@ WITH nights AS (
     SELECT user_id, date - (sleep_time > '20:00:00')::INT + sleep_time::TIME AS fell_asleep,
         fell_asleep + to_seconds(round_even(sleep_duration * 3600, 0)) AS woke
     FROM sleep_recovery
-    WHERE sleep_duration BETWEEN 0 AND 48
+    WHERE sleep_duration >= 0
 )
 SELECT seq, r.user_id, date, ts, glucose,
     CASE WHEN glucose > 140 THEN 'red' WHEN glucose < 100 THEN 'green' ELSE 'neutral' END AS zone,
