@@ -1,6 +1,6 @@
 import random
-from itertools import combinations
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,12 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, without_spans
+from tests.support import frame
+from vitals.llm import queries
+from vitals.llm.buckets import bucket_components
 from vitals.llm.fuzzy_lines import remove_similar_lines
 from vitals.llm.minhash import Banding, rarest_shingles, shingle_sets, similar_lines
+from vitals.session import Scratch
 
 
 def shingles(line):
@@ -28,14 +32,16 @@ def mutated(line, draw, edits):
 
 
 def by_all_pairs(texts):
-    """Compare every two lines, and keep the first of each component."""
+    """Test every two lines for a common band and their similarity, and keep the first of each component."""
     lines = {
-        (doc, position): shingles(line.strip())
+        (doc, position): (shingles(line.strip()), set(Banding().keys(pa.array([line.strip()]))[0]))
         for doc, text in enumerate(texts)
         for position, line in enumerate(text.split("\n"))
         if line.strip()
     }
-    links = (pair for pair in combinations(lines, 2) if jaccard(*map(lines.get, pair)) >= 0.8)
+    similar = [(a, b) for a, b in combinations(lines, 2) if jaccard(lines[a][0], lines[b][0]) >= 0.8]
+    links = [(a, b) for a, b in similar if lines[a][1] & lines[b][1]]
+    assert len(links) > 0.99 * len(similar)
     first = smallest_reachable(lines, links)
     return [
         "\n".join(line for at, line in enumerate(text.split("\n")) if first.get((doc, at), (doc, at)) == (doc, at))
@@ -43,8 +49,8 @@ def by_all_pairs(texts):
     ]
 
 
-@pytest.mark.parametrize("block_chars", [1_000_000, 6_000])
-def test_the_result_equals_a_comparison_of_all_pairs(spark, block_chars):
+@pytest.mark.parametrize("block_chars", ["of the query", 6_000])
+def test_the_result_equals_a_comparison_of_all_pairs(spark, tmp_path, block_chars):
     draw = random.Random(1)
     lines = [prose(seed, draw.randint(1, 40)) for seed in range(150)] + [prose(500, 9)] * 60 + ["", "  "] * 5
     lines += [mutated(prose(1_000, 25), draw, draw.randint(0, 5)) for _ in range(120)]
@@ -54,7 +60,12 @@ def test_the_result_equals_a_comparison_of_all_pairs(spark, block_chars):
         lines.append(mutated(lines[-1], draw, 2))
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
-    result = by_id(remove_similar_lines(documents(spark, texts).repartition(3), block_chars=block_chars))
+    docs = documents(spark, texts).repartition(3)
+    if block_chars == "of the query":
+        docs.write.parquet(str(tmp_path / "documents.parquet"))
+        result = by_id(queries.fuzzy_line_dedup(spark, str(tmp_path)))
+    else:
+        result = by_id(remove_similar_lines(docs, block_chars=block_chars))
     assert [result[doc].text for doc in range(len(texts))] == by_all_pairs(texts)
     assert all(row.text == without_spans(texts[doc], row.removed) for doc, row in result.items())
 
@@ -72,12 +83,30 @@ def test_the_bands_find_pairs_just_above_the_threshold(words):
     assert not (left[1:] == left[:-1]).any()
 
 
-def test_verification_is_exact_at_the_threshold():
-    lines = pa.array(["abcdefghijklmn", "abcdefghijkl", "abcdefghijklmn", "abcdefghijk"])
-    left, right = similar_lines(lines, np.arange(4), np.array([0, 2, 4]), shingle=5, threshold=0.8)
+@pytest.mark.parametrize("others", [0, 20])
+def test_a_link_needs_the_exact_threshold_and_a_common_band_in_any_tile(others):
+    lines = ["abcdefghijklmn", "abcdefghijkl", "ABCDEFGHIJKLMN", "ABCDEFGHIJK", "0123456789abcd", "0123456789abc"]
+    lines += [prose(seed, 5) for seed in range(others)]
+    bands, alone = np.zeros((len(lines), 2), np.uint64), np.arange(len(lines))
+    bands[1, 0] = bands[5] = 1
+    left, right = similar_lines(pa.array(lines), bands, alone, np.array([0, len(lines)]), shingle=5, threshold=0.8)
     assert (left.tolist(), right.tolist()) == ([0], [1])
 
 
+def test_many_small_buckets_of_one_leader_are_pooled_within_the_capacity(spark):
+    def link_all(members, tiles):
+        if np.diff(tiles).max() > 40:
+            raise ValueError("a tile exceeds the capacity")
+        return np.repeat(tiles[:-1], np.diff(tiles)), np.arange(len(members))
+
+    rows = [(bucket, bucket * 100 + member) for bucket in range(1, 40) for member in range(bucket)]
+    members = frame(spark, "bucket long, node long", rows + [(bucket, 0) for bucket in range(1, 40)])
+    with Scratch(spark, "test") as scratch:
+        weighed, details = members.selectExpr("*", "1 AS weight", "true AS resident"), members.select("node").distinct()
+        components = bucket_components(weighed, link_all, scratch, 40, 1_000, details)
+        assert sorted(components.collect()) == [(node, 0) for _, node in rows]
+
+
 def test_similar_lines_share_a_rare_shingle_whatever_counts_as_rare():
     draw = random.Random(2)
     lines = [mutated(prose(1, 12), draw, draw.randint(0, 2))[draw.randint(0, 12) :] for _ in range(150)] + ["ab", "ab"]

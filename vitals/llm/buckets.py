@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitals.llm.arrays import bounded_slices, offsets_of
@@ -42,7 +42,7 @@ def bucket_components(
         capacity: About what a block weighs.
         batch_weight: About what one call of `verify` gets.
         details: Columns by `node`, which are attached to the members just before they are verified. They are costly
-            to move, so with them the small buckets of one leader share a tile.
+            to move, so with them the small buckets of one leader share tiles, each within the capacity.
         regroup: Turns a table of nodes into members of new buckets, such that every two that link share one.
     """
 
@@ -50,9 +50,10 @@ def bucket_components(
         tiled = placed.select("bucket", "tile", "resident", "node", "component", "weight")
         return _verified_links(tiled if details is None else tiled.join(details, "node"), verify, batch_weight)
 
-    buckets = scratch.keep(_distinct_buckets(members, capacity))
+    distinct = _distinct_buckets(members, capacity)
+    buckets = scratch.keep((distinct if details is None else _with_pool(distinct, capacity)).drop("weight"))
     blocked = _within_blocks(_in_buckets(members, buckets))
-    components = connected_components(links(blocked if details is None else _pooled_by_leader(blocked)), scratch)
+    components = connected_components(links(blocked if details is None else _pooled(blocked)), scratch)
     crowded = buckets.where("blocks > 1")
     if not crowded.count():
         return components
@@ -95,7 +96,8 @@ def _distinct_buckets(members: DataFrame, capacity: int) -> DataFrame:
     )
     blocks = _blocks_for(F.col("size"), F.col("weight"), capacity).alias("blocks")
     useful = described.where("size > 1 AND inhabited")
-    return useful.groupBy("roster", "leader", "size", blocks).agg(F.min("bucket").alias("bucket")).drop("roster")
+    alike = useful.groupBy("roster", "leader", "size", "weight", blocks)
+    return alike.agg(F.min("bucket").alias("bucket")).drop("roster")
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
@@ -103,10 +105,19 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return members.withColumns({"component": F.col("node"), "tile": F.explode(tiles)})
 
 
-def _pooled_by_leader(blocked: DataFrame) -> DataFrame:
-    """A family of near copies fills many buckets with slightly different members, mostly under the same leader."""
-    pool = F.when(F.col("blocks") == 1, F.col("leader")).otherwise(F.col("bucket")).alias("bucket")
-    by_node = blocked.repartition("node").groupBy(pool, "tile", "node", "component", "weight")
+def _with_pool(buckets: DataFrame, capacity: int) -> DataFrame:
+    """A family of near copies fills many buckets with slightly different members, mostly under the same leader.
+
+    Those of up to half the capacity are pooled, and a new pool starts at every half capacity of their running weight.
+    """
+    half = max(capacity // 2, 1)
+    light = F.when(F.col("weight") <= half, F.col("weight"))
+    before = F.sum(light).over(Window.partitionBy("leader").orderBy("bucket")) - light
+    return buckets.withColumn("pool", F.nvl2(light, F.xxhash64("leader", F.floor(before / half)), F.col("bucket")))
+
+
+def _pooled(blocked: DataFrame) -> DataFrame:
+    by_node = blocked.repartition("node").groupBy(F.col("pool").alias("bucket"), "tile", "node", "component", "weight")
     return by_node.agg(F.bool_or("resident").alias("resident"))
 
 

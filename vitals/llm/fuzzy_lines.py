@@ -5,20 +5,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitals.llm.arrays import Ragged, bounded_slices, run_offsets, text_slices
+from vitals.llm.arrays import bounded_slices, text_slices
 from vitals.llm.buckets import bucket_components
 from vitals.llm.frames import SLICE_BYTES, total_counts
 from vitals.llm.minhash import Banding, rarest_shingles, shingle_sets, similar_lines
+from vitals.llm.shared_keys import shared_keys
 from vitals.llm.units import LINE, Units, first_occurrences
 from vitals.session import Scratch, materialize
 
 _SHINGLED_BYTES = 1 << 18
-_PACKED_LINES = 50_000
-_SHARD_KEYS = 500_000
 _COUNTER_BITS = 20
 # In a block or a slice, a line counts as at least so many characters, which bounds the number of lines too.
 _LEAST_WEIGHT = 1_000
@@ -29,10 +27,11 @@ def remove_similar_lines(
     threshold: float = 0.8,
     banding: Banding = Banding(),
     min_chars: int = 1,
-    block_chars: int = 1_000_000,
+    block_chars: int = 250_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     spans_column: str = "removed",
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """Keep one line of every group of equal or similar lines: that of the lowest id, then position.
 
@@ -43,19 +42,20 @@ def remove_similar_lines(
 
     Every row comes back, with its text rewritten and a column `removed`: the spans `(start, end)` of the original
     text that were cut. Null and empty texts stay as they are, and null ids come last. Rows that agree in id and text
-    count as one document and share its result.
+    count as one document and share its result. The result reads stored tables, which stay for good or in `keep_in`.
     """
     units = Units(LINE, min_chars, id_column, text_column)
     lines = units.explode(docs)
 
     def verify(members: pa.StructArray, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        components = members.field("component").to_numpy()
-        return similar_lines(members.field("line"), components, tiles, banding.shingle, threshold)
+        texts, components = members.field("line"), members.field("component").to_numpy()
+        return similar_lines(texts, _band_keys(texts, banding), components, tiles, banding.shingle, threshold)
 
-    firsts = materialize(first_occurrences(lines).selectExpr("digest AS node", "place", "copies"), "first-lines")
-    shards = (firsts.agg(F.sum("copies")).first()[0] or 0) * banding.bands // _SHARD_KEYS + 1
+    distinct = first_occurrences(lines).selectExpr("digest AS node", "place", "copies")
+    firsts = materialize(distinct, "first-lines", keep_in)
+    count = firsts.agg(F.sum("copies")).first()[0] or 0
     with Scratch(docs.sparkSession, "similar-lines") as scratch:
-        candidates = scratch.keep(_shared_bands(lines, banding, shards))
+        candidates = scratch.keep(_shared_bands(lines, banding, count))
         places = scratch.keep(firsts.join(candidates, "node", "left_semi"))
         texts = scratch.keep(_texts_at(places, docs, units))
         members = scratch.keep(candidates.join(texts.drop("line"), "node")).select(
@@ -67,72 +67,24 @@ def remove_similar_lines(
 
         details = texts.drop("weight")
         components = bucket_components(members, verify, scratch, block_chars, _SHINGLED_BYTES, details, regroup)
-        later = materialize(_later_in_component(places, components), "similar-lines")
+        later = materialize(_later_in_component(places, components), "similar-lines", keep_in)
     return units.keep_only(docs, firsts.join(later, "node", "left_anti"), spans_column)
 
 
-def _shared_bands(lines: DataFrame, banding: Banding, shards: int) -> DataFrame:
-    """Each distinct line (`node`) that shares a band with a different one, with the keys of those `buckets`.
+def _band_keys(lines: pa.Array, banding: Banding) -> np.ndarray:
+    weights = np.maximum(pc.binary_length(lines).to_numpy(), _LEAST_WEIGHT)
+    return np.concatenate([banding.keys(lines[rows]) for rows in bounded_slices(weights, 4 * SLICE_BYTES)])
 
-    Almost every key occurs once. Keys therefore cross the shuffle packed into byte strings, by range, and only the
-    shared ones ever become rows.
-    """
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, keys = [], []
-        for batch in batches:
-            weights = np.maximum(pc.binary_length(batch["unit"]).to_numpy(), _LEAST_WEIGHT)
-            nodes.append(batch["node"].to_numpy().copy())
-            keys += [banding.keys(batch["unit"][rows]) for rows in bounded_slices(weights, 4 * SLICE_BYTES)]
-            if sum(map(len, nodes)) >= _PACKED_LINES:
-                yield from _packed(np.concatenate(nodes), np.concatenate(keys), shards)
-                nodes, keys = [], []
-        if keys:
-            yield from _packed(np.concatenate(nodes), np.concatenate(keys), shards)
-
-    named = lines.select(F.xxhash64("unit").alias("node"), "unit")
-    packed = named.mapInArrow(sign, "shard long, settled boolean, keys binary, nodes binary")
-    shared = packed.groupBy("shard").applyInArrow(_shared_keys, "bucket long, node long")
-    return shared.repartition("node").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-
-
-def _packed(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Deal some lines' keys to the shards.
-
-    Two lines prove to a shard that their key is shared. Further ones are `settled` and may go to any shard, so a key
-    that a third of all lines have is spread like the tasks that read them.
-    """
-    nodes, distinct = np.unique(nodes, return_index=True)
-    bands, keys = keys.shape[1], keys[distinct].ravel()
-    order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[order // bands]
-    surplus = np.zeros(len(keys), bool)
-    surplus[2:] = keys[2:] == keys[:-2]
-    homes = (((keys >> 32) * np.uint64(shards)) >> 32).view(np.int64)
-    targets = np.where(surplus, TaskContext.get().partitionId() % shards, homes)
-    for settled in (False, True):
-        chosen = surplus == settled
-        runs = run_offsets(targets[chosen])
-        labels = [targets[chosen][runs[:-1]], np.full(len(runs) - 1, settled)]
-        blocks = [Ragged(values[chosen], runs).to_binary().cast(pa.binary()) for values in (keys, nodes)]
-        yield pa.record_batch([*labels, *blocks], ["shard", "settled", "keys", "nodes"])
-
-
-def _unpacked(blocks: pa.Table) -> list[np.ndarray]:
-    return [Ragged.from_binary(blocks[name].combine_chunks(), np.int64).values for name in ("keys", "nodes")]
-
-
-def _shared_keys(shard: pa.Table) -> pa.Table:
-    settled = pa.table(_unpacked(shard.filter(shard["settled"])), ["bucket", "node"])
-    keys, nodes = _unpacked(shard.filter(pc.invert(shard["settled"])))
-    order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[order]
-    runs = run_offsets(keys)
-    meets_another = np.flatnonzero((keys[1:] == keys[:-1]) & (nodes[1:] != nodes[:-1]))
-    is_shared = np.zeros(len(runs) - 1, bool)
-    is_shared[np.searchsorted(runs, meets_another, "right") - 1] = True
-    chosen = np.repeat(is_shared, np.diff(runs))
-    return pa.concat_tables([settled, pa.table({"bucket": keys[chosen], "node": nodes[chosen]})])
+def _shared_bands(lines: DataFrame, banding: Banding, count: int) -> DataFrame:
+    """Each distinct line (`node`) that shares a band with a different one, with the keys of those `buckets`."""
+
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        nodes, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
+        yield _band_keys(batch["unit"].take(firsts), banding).ravel(), np.repeat(nodes, banding.bands)
+
+    shared = shared_keys(lines.select(F.xxhash64("unit").alias("node"), "unit"), sign, count * banding.bands)
+    return shared.repartition("node").groupBy("node").agg(F.collect_set("key").alias("buckets"))
 
 
 def _texts_at(wanted: DataFrame, docs: DataFrame, units: Units) -> DataFrame:

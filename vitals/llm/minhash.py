@@ -105,16 +105,20 @@ def rarest_shingles(sets: Ragged, frequency: np.ndarray, threshold: float) -> tu
 
 
 def similar_lines(
-    lines: pa.Array, components: np.ndarray, tiles: np.ndarray, shingle: int, threshold: float
+    lines: pa.Array, bands: np.ndarray, components: np.ndarray, tiles: np.ndarray, shingle: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Enough pairs to connect the lines of each tile whose shingle sets reach the Jaccard threshold."""
+    """Enough pairs to connect the lines of each tile that agree in one of their `bands` and reach the threshold.
+
+    The bands are tested here again, so that a link does not depend on how two lines came to share a tile.
+    """
     hashes = _shingle_hashes(lines, shingle, _EXACT_MULTIPLIER)
     starts, ends = hashes.offsets[:-1].tolist(), (hashes.offsets[1:] - (shingle - 1)).tolist()
     pairs = []
     for first, stop in pairwise(tiles.tolist()):
         shingles = [hashes.values[starts[line] : ends[line]] for line in range(first, stop)]
         connect = _connect_few if len(shingles) <= _FEW_LINES else _connect_many
-        pairs += [(first + a, first + b) for a, b in connect(shingles, components[first:stop], threshold)]
+        found = connect(shingles, bands[first:stop], components[first:stop], threshold)
+        pairs += [(first + a, first + b) for a, b in found]
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
@@ -123,11 +127,13 @@ def _count_distinct(hashes: np.ndarray) -> int:
     return np.count_nonzero(ordered[1:] != ordered[:-1]) + 1
 
 
-def _connect_few(shingles: list[np.ndarray], components: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+def _connect_few(
+    shingles: list[np.ndarray], bands: np.ndarray, components: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
     """Compare each two lines that are not connected yet."""
     sizes, groups, pairs = [_count_distinct(line) for line in shingles], components.tolist(), []
     for a, b in combinations(range(len(shingles)), 2):
-        if groups[a] != groups[b]:
+        if groups[a] != groups[b] and (bands[a] == bands[b]).any():
             union = _count_distinct(np.concatenate([shingles[a], shingles[b]]))
             if (sizes[a] + sizes[b] - union) / union >= threshold:
                 pairs.append((a, b))
@@ -154,7 +160,9 @@ def _could_link(sets: Ragged, threshold: float) -> np.ndarray:
     return shared / (sets.lengths + np.maximum(sets.lengths.min() - shared, 0)) >= threshold
 
 
-def _connect_many(shingles: list[np.ndarray], components: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+def _connect_many(
+    shingles: list[np.ndarray], bands: np.ndarray, components: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
     """A graph search that compares each line only with those not yet reached, so near copies take one sweep."""
     sets, universe = _as_sets(shingles)
     marked = np.zeros(universe, np.int32)
@@ -170,7 +178,8 @@ def _connect_many(shingles: list[np.ndarray], components: np.ndarray, threshold:
         marked[own] = 1
         shared = np.add.reduceat(marked[pooled], sizes.cumsum() - sizes, dtype=np.int32)
         marked[own] = 0
-        near = (shared / (len(own) + sizes - shared) >= threshold) | (components[waiting] == components[line])
+        near = (shared / (len(own) + sizes - shared) >= threshold) & (bands[waiting] == bands[line]).any(axis=1)
+        near |= components[waiting] == components[line]
         if reached := waiting[near].tolist():
             pairs += [(line, other) for other in reached]
             frontier += reached
