@@ -9,7 +9,7 @@ from tests.llm import corpus
 from tests.llm.corpus import prose, sample_rows
 from tests.support import frame, values
 from vitals.llm import queries
-from vitals.llm.files import published_file
+from vitals.llm.files import arrow_address, published_file
 from vitals.llm.warc import read_warc, restore_payloads, write_warc
 from vitals.llm.warc_records import format_record, read_records, train_dictionary
 
@@ -67,14 +67,27 @@ def test_odd_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("pages", [0, 1])
-def test_too_few_pages_for_a_dictionary(spark, tmp_path, pages):
-    write_warc(frame(spark, PAGES, [(1, "u", "<p>")] * pages), str(tmp_path / "warc"))
-    assert values(read_warc(spark, str(tmp_path / "warc")), "payload") == [(b"<p>",)] * pages
-
-
-@pytest.mark.parametrize("count", [7, 8, 9, 10, 20, 1_000])
-def test_even_equal_empty_records_train_a_dictionary_or_none(count):
-    assert bool(train_dictionary([format_record(None, None, b"", DATE)] * count, 112_640)) == (count >= 8)
+def test_even_one_page_gets_a_dictionary_of_its_whole_payload_also_on_a_mount(spark, tmp_path, mounted, pages):
+    html = prose(1, 9_000)
+    index = write_warc(frame(spark, PAGES, [(1, "u", html)] * pages), f"{mounted}/new/warc")
+    assert values(read_warc(spark, f"{mounted}/new/warc"), "payload") == [(html.encode(),)] * pages
+    for entry in index.collect():
+        assert struct.unpack_from("<I", (tmp_path / "new" / "warc" / entry.file).read_bytes()) == (0x184D2A5D,)
+        assert entry.length < len(html) / 100
+
+
+@pytest.mark.parametrize("count", [1, 2, 5, 7, 8, 9, 20, 1_000])
+def test_any_number_of_records_gives_a_dictionary_that_helps(count):
+    record = format_record(None, None, b"", DATE)
+    dictionary = zstandard.ZstdCompressionDict(train_dictionary([record] * count, 112_640))
+    assert len(zstandard.ZstdCompressor(dict_data=dictionary).compress(record)) < len(zstandard.compress(record))
+
+
+def test_hadoop_schemes_are_mapped_or_refused_before_any_task():
+    assert arrow_address("s3a://bucket/a.blob.b") == "s3://bucket/a.blob.b"
+    assert arrow_address("wasbs://box@name.blob.example/a") == "abfss://box@name.dfs.example/a"
+    with pytest.raises(ValueError, match="Tasks cannot open ftp:"):
+        arrow_address("ftp://example/a")
 
 
 @pytest.mark.parametrize(

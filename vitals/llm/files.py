@@ -3,22 +3,48 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes, and PyArrow's for the same storage. PyArrow takes its credentials from the executors' environment.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    **dict.fromkeys(("s3", "s3a", "s3n"), "s3"),
+    "gs": "gs",
+    **dict.fromkeys(("abfs", "wasb"), "abfs"),
+    **dict.fromkeys(("abfss", "wasbs"), "abfss"),
+}
 
-def fresh_folder_uri(spark: SparkSession, folder: str) -> str:
-    """The full address under which every executor finds the folder that Spark means by this path.
 
-    The folder must not exist yet, so that files of two runs are never mixed.
+def arrow_address(hadoop_uri: str) -> str:
+    """An address of Hadoop's as PyArrow names it.
+
+    Raises:
+        ValueError: If PyArrow has no file system for it.
+    """
+    scheme, _, rest = hadoop_uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Tasks cannot open {hadoop_uri}; use one of the schemes {', '.join(_ARROW_SCHEMES)}.")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest.replace('.blob.', '.dfs.', 1) if scheme.startswith('wasb') else rest}"
+
+
+def folder_uri(spark: SparkSession, folder: str, fresh: bool = False) -> str:
+    """The address under which every task finds the folder that Spark means by this path, with mounts resolved.
+
+    A `fresh` folder must not exist yet, so that files of two runs are never mixed.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if storage.exists(path):
+    if fresh and storage.exists(path):
         raise FileExistsError(folder)
-    return storage.makeQualified(path).toUri().toASCIIString()
+    existing, missing = storage.makeQualified(path), []
+    while not storage.exists(existing):
+        existing, missing = existing.getParent(), [quote(existing.getName()), *missing]
+    return arrow_address("/".join([storage.resolvePath(existing).toUri().toASCIIString().rstrip("/"), *missing]))
 
 
 @contextmanager

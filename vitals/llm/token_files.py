@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from vitals.llm.arrays import Ragged, bounded_slices, offsets_of, text_slices
 from vitals.llm.bit_packing import LANES, bits_for, pack, packed_size, unpack
 from vitals.llm.byte_bpe import TextEncoder, vocabulary_size
-from vitals.llm.files import fresh_folder_uri, open_file, published_file
+from vitals.llm.files import folder_uri, open_file, published_file
 from vitals.llm.frames import document_key, text_of
 from vitals.session import Scratch
 
@@ -47,7 +47,7 @@ def write_token_files(
     id alone, and null ids come last. The texts are shuffled once, by range of id.
     """
     spark = docs.sparkSession
-    uri = fresh_folder_uri(spark, folder)
+    uri = folder_uri(spark, folder, fresh=True)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = bits_for(max(vocabulary_size(definition), end_id + 1))
     schema = to_arrow_schema(StructType.fromDDL(_BLOCK_COLUMNS))
@@ -102,7 +102,7 @@ def _index_path(folder: str) -> str:
 def _read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index, with the full address of each file."""
     index = spark.read.parquet(_index_path(folder))
-    return index.withColumn("file", F.concat(F.regexp_replace("_metadata.file_path", "index/[^/]*$", ""), "file"))
+    return index.withColumn("file", F.concat(F.lit(f"{folder_uri(spark, folder)}/"), "file"))
 
 
 def _spread(blocks: DataFrame) -> DataFrame:

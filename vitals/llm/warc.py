@@ -5,13 +5,13 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitals.llm.arrays import text_slices
-from vitals.llm.files import fresh_folder_uri, open_file, published_file
+from vitals.llm.files import folder_uri, open_file, published_file
 from vitals.llm.frames import SLICE_BYTES, document_key
 from vitals.llm.joins import spread_join
 from vitals.llm.warc_records import dictionary_frame, format_record, read_records, record_compressor, train_dictionary
@@ -23,8 +23,6 @@ RECORD_COLUMNS = (
     "payload binary"
 )
 _SUFFIX = ".warc.zst"
-# A dictionary helps only the start of a record, so only that is learned from.
-_SAMPLED_BYTES = 16_384
 
 
 def write_warc(
@@ -33,6 +31,7 @@ def write_warc(
     fetched_at: datetime = datetime(1970, 1, 1, tzinfo=UTC),
     min_revisit_bytes: int = 100,
     sample_records: int = 1_000,
+    sample_bytes: int = 32 << 20,
     dictionary_bytes: int = 112_640,
     level: int = 3,
     id_column: str = "page_id",
@@ -41,22 +40,22 @@ def write_warc(
 ) -> DataFrame:
     """Write one record per row into a new folder, and return the index of where each lies (`INDEX_COLUMNS`).
 
-    The dictionary is trained on `sample_records` records at most and leads every archive in a skippable frame; a
-    handful of pages get none. Each record is its own frame and can be read alone. Of pages with equal payloads of
-    `min_revisit_bytes` or more, that of the smallest id is a response and the others revisit it.
+    The dictionary is built from a random sample of whole records, which ends at `sample_records` or once it holds
+    `sample_bytes`. It leads every archive in a skippable frame. Each record is its own frame and can be read alone. Of
+    pages with equal payloads of `min_revisit_bytes` or more, the smallest id is a response and the others revisit it.
 
     A null payload is empty, and null ids come last. A null or empty url reads back as null; spaces and control
     characters in it are percent-encoded. Rows that agree in id and payload get equal records.
     """
     spark = pages.sparkSession
-    uri = fresh_folder_uri(spark, folder)
+    uri = folder_uri(spark, folder, fresh=True)
     date = f"{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
         F.make_valid_utf8(url_column).alias("url"),
         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    dictionary = train_dictionary(_sample(rows, sample_records, date), dictionary_bytes)
+    dictionary = train_dictionary(_sample(rows, sample_records, sample_bytes, date), dictionary_bytes)
     leading_frame = dictionary_frame(dictionary)
     index_schema = to_arrow_schema(StructType.fromDDL(INDEX_COLUMNS))
 
@@ -84,10 +83,12 @@ def write_warc(
     return spark.read.schema(INDEX_COLUMNS).parquet(index)
 
 
-def _sample(rows: DataFrame, limit: int, date: str) -> list[bytes]:
-    drawn = rows.sample(min(1.0, limit / max(rows.count(), 1)), seed=0)
-    starts = drawn.withColumn("payload", F.substring("payload", 1, _SAMPLED_BYTES)).limit(limit)
-    return [format_record(**page, date=date) for page in starts.toArrow().to_pylist()]
+def _sample(rows: DataFrame, records: int, most_bytes: int, date: str) -> list[bytes]:
+    """Twice the share that is needed is drawn, so that chance hardly ever leaves the sample short."""
+    drawn = rows.sample(min(1.0, (2 * records + 50) / max(rows.count(), 1)), seed=0).withColumn("lot", F.rand(0))
+    held = F.sum(F.length("payload")).over(Window.orderBy("lot")) - F.length("payload")
+    chosen = drawn.orderBy("lot").limit(records).withColumn("held", held).where(F.col("held") < most_bytes)
+    return [format_record(**page, date=date) for page in chosen.select(rows.columns).toArrow().to_pylist()]
 
 
 def _revisits(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
@@ -125,7 +126,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(pages, schema)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
-    return archives.select("_metadata.file_path").mapInArrow(read_archives, RECORD_COLUMNS)
+    address = F.concat(F.lit(f"{folder_uri(spark, folder)}/"), "_metadata.file_name")
+    return archives.select(address.alias("file_path")).mapInArrow(read_archives, RECORD_COLUMNS)
 
 
 def restore_payloads(records: DataFrame) -> DataFrame:

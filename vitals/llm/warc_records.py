@@ -18,7 +18,6 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _NO_URL = "about:invalid"
 _DIGEST_LABEL = "sha256:"
 _BLANK_LINE = b"\r\n\r\n"
-_LEAST_SAMPLES = 8
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -63,23 +62,21 @@ def format_record(
 
 
 def train_dictionary(records: list[bytes], size: int) -> bytes:
-    """A dictionary of what these records have in common; empty if they are too few to learn from."""
-    if len(records) < _LEAST_SAMPLES:
-        return b""
-    return zstandard.train_dictionary(size, records, k=256, d=8).as_bytes()
+    """A dictionary of what these records have in common. Where that cannot be learned, it is their raw content."""
+    try:
+        return zstandard.train_dictionary(size, records, k=256, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(records)[:size]
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
     """What an archive starts with. Plain Zstandard tools skip it."""
-    if not dictionary:
-        return b""
     content = zstandard.compress(dictionary)
     return struct.pack(_FRAME_HEADER, DICTIONARY_MAGIC, len(content)) + content
 
 
 def record_compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
-    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(level=level, dict_data=shared, write_checksum=True)
+    return zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
 
 
 def _decompressor(archive: BinaryIO) -> zstandard.ZstdDecompressor:
