@@ -2,7 +2,8 @@
 
 Each written character may stand for itself, for a letter that it resembles, or for nothing. Viterbi decoding picks the
 reading that is likeliest under those channel costs and a character language model counted from the corpus. Words
-that show no sign of disguise have only their literal reading, so only the others need a search.
+that show no sign of disguise have only their literal reading, so only the others need a search. That search is a
+loop over characters, so a text that is suspect throughout, such as base64, costs some forty times as much as prose.
 """
 
 from collections.abc import Iterator
@@ -40,6 +41,7 @@ LOOKALIKES = {
 }
 # What is put between the letters of a word, besides spaces.
 JOINERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
+_BLANKS = " \t"
 
 # Channel costs, as negative log probabilities.
 _SUBSTITUTION = 3.0
@@ -49,6 +51,7 @@ _STRETCHED = 1.0
 _DOUBLED = 10.0
 _SPACED = 1.5
 _SPLIT = 5.0
+_TORN = 10.0
 
 # The language model predicts a symbol from the three before it in the word. Its 32 symbols are the word boundary,
 # which any non-letter is, a to z, and five classes of all other letters.
@@ -99,8 +102,8 @@ def _count_grams(texts: pa.Array) -> np.ndarray:
 def _suspect_spans(text: Ragged, surprising: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of what may be disguised.
 
-    That is a run of single letters, or a word with a sign or joiner among its letters, a letter thrice in a row, or
-    a doubled letter that is `surprising`.
+    That is a run of single letters, however far apart in their line; a word with a sign or joiner among its letters or
+    with a letter thrice in a row; and a doubled letter, or a space between two words, that is `surprising`.
     """
     characters, offsets = text.values, text.offsets
 
@@ -119,33 +122,42 @@ def _suspect_spans(text: Ragged, surprising: np.ndarray | bool = False) -> tuple
     sign &= ~(after_letter & ~before_letter & (ornament | (characters == ord("!"))))
     glyph = letter | (sign & ~joiner)
     single = glyph & ~at(glyph, 1) & ~at(glyph, -1)
-    gap = (joiner | (characters == ord(" "))) & at(single, 1) & at(single, -1)
+    blank = (characters == ord(" ")) | (characters == ord("\t"))
+    spacer = joiner | blank
+    firsts, stops = run_spans(spacer, offsets)
+    torn = blank & after_letter & before_letter & surprising
+    gap = np.zeros_like(spacer)
+    gap[spacer] = np.repeat(at(single, -1)[firsts] & at(single, 1)[stops - 1], stops - firsts)
     suspect = (
         (sign & (before_letter | after_letter))
         | (joiner & after_letter & before_letter)
         | (letter & (thrice | (same_as_last & surprising)))
-        | (at(gap, 1) & at(gap, -1))
+        | (single & at(gap, 1) & at(gap, -1))
+        | torn
     )
-    starts, ends = run_spans(~is_space(characters) | gap, offsets)
+    starts, ends = run_spans(~is_space(characters) | gap | torn, offsets)
     chosen = np.unique(np.searchsorted(starts, np.flatnonzero(suspect), "right") - 1)
     return starts[chosen], ends[chosen]
 
 
 def _literal_cost(character: str) -> float:
     """The language model sees only that a boundary comes; which character that is costs this much more."""
-    if character.isalpha() or character == " ":
+    if character.isalpha() or character in _BLANKS:
         return 0.0
     return _LITERAL_PUNCTUATION if character in ".,;:!?'\"()-/" else _LITERAL_SIGN
 
 
 def _lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one written character, what it may stand for and at what cost."""
-    spaced_out = 3 * sum(character in JOINERS or character == " " for character in span) >= len(span)
+    spaced_out = 3 * sum(character in JOINERS + _BLANKS for character in span) >= len(span)
+    in_gap = False
     for character, run in groupby(span):
         written = len(list(run))
         readings = [(character * written, _literal_cost(character) * written)]
-        if character in JOINERS or character == " ":
-            readings.append(("", (_SPACED if spaced_out else _SPLIT) * written))
+        # A gap is paid for once, however wide it is.
+        gap_cost = 0.0 if in_gap else _SPACED if spaced_out else _TORN if character in _BLANKS else _SPLIT
+        if in_gap := character in JOINERS + _BLANKS:
+            readings.append(("", gap_cost))
         letters = LOOKALIKES.get(character, character if character.isalpha() and written > 1 else "")
         for meant in range(1, min(written, 2) + 1) if letters else ():
             cost = _SUBSTITUTION * (character in LOOKALIKES) + meant * log(len(letters))
@@ -200,9 +212,18 @@ class CharacterModel:
         return "".join(reversed(backwards))
 
     def _surprising(self, text: Ragged) -> np.ndarray:
-        """Where a character and the next cost more than it would to take the character for an idle repeat."""
-        costs = self.costs.take(_grams(_SYMBOLS.take(text.values, mode="clip"), text.offsets))
-        return np.delete(costs + np.roll(costs, -1) > _DOUBLED, text.offsets[1:] + np.arange(len(text)))
+        """Where a letter and the next cost more than an idle repeat, or a boundary more than a word torn in two."""
+        grams = _grams(_SYMBOLS.take(text.values, mode="clip"), text.offsets)
+        costs, symbols = self.costs.take(grams), grams & (1 << _BITS) - 1
+        surprising, boundaries = costs + np.roll(costs, -1) > _DOUBLED, np.flatnonzero(symbols == _BOUNDARY)
+        saved, context, in_word = costs[boundaries], grams[boundaries] >> _BITS, True
+        for ahead in range(1, _ORDER):
+            following = symbols.take(boundaries + ahead, mode="clip")
+            joined = context << _BITS | following
+            saved += (costs.take(boundaries + ahead, mode="clip") - self.costs.take(joined)) * in_word
+            context, in_word = joined & _CONTEXT_MASK, in_word & (following != _BOUNDARY)
+        surprising[boundaries] = saved > _TORN
+        return np.delete(surprising, text.offsets[1:] + np.arange(len(text)))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspect span replaced by its best reading."""

@@ -77,15 +77,15 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
 
 
-def _choose_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that mostly occur in toxic texts, sorted, with a measure of how sure that is."""
+def _choose_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features that mostly occur in toxic examples, sorted, with a measure of how sure that is."""
     counted = examples.mapInArrow(_count_features, "feature long, toxic long, clean long")
     totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     telling = totals.where((toxic >= _LEAST_TOXIC_TEXTS) & (toxic > _LEAST_PRECISION * (toxic + clean)))
     ranked = telling.select("feature", F.log((toxic + 1) / (clean + 1)).alias("strength"))
-    best = ranked.orderBy(F.desc("strength"), "feature").limit(limit).toArrow().sort_by("feature")
-    return best["feature"].to_numpy(), best["strength"].to_numpy()
+    cues = ranked.toArrow().sort_by("feature")
+    return cues["feature"].to_numpy(), cues["strength"].to_numpy()
 
 
 def _fit_weights(found: Ragged, toxic: np.ndarray, strengths: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
@@ -108,7 +108,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_cues: int = 5_000,
     penalty: float = 2.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -126,7 +125,7 @@ def fit_toxicity(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = scratch.keep(texts.select(restored_text("text", characters).alias("text"), "toxic").distinct())
-        cues, strengths = _choose_cues(examples, max_cues)
+        cues, strengths = _choose_cues(examples)
         cues_in = text_function(lambda restored: _cues_in(restored, cues).to_lists(), "array<long>")
         table = examples.select(cues_in("text").alias("cues"), "toxic").limit(max_examples).toArrow()
     found, toxic = Ragged.from_lists(table["cues"].combine_chunks()), table["toxic"].to_numpy()
