@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from vitals.llm import digests
-from vitals.llm.arrays import Ragged
+from vitals.llm.arrays import Ragged, scramble
 from vitals.llm.digests import FEATURES_PER_FILTER, FILTER_BYTES, WINDOW, chain_likeness, entropy_classes
 
 
@@ -35,6 +35,40 @@ def test_classes_and_features_equal_a_window_by_window_search(rarity):
     assert rarity.features(text).tolist() == sorted(start for start, count in wins.items() if count >= WINDOW // 4)
 
 
+def plain_chain(rarity, text):
+    """A text's filters as sets of bits, filled feature by feature."""
+    data = text.encode().ljust(WINDOW, b"\0")
+    starts, filters = rarity.features(Ragged.from_binary(pa.array([data]))), []
+    for number, window in enumerate(dict.fromkeys(data[start : start + WINDOW] for start in starts)):
+        hashed = np.zeros(1, np.uint64)
+        for word in np.frombuffer(window, "<u8"):
+            hashed = scramble(hashed + word + 1)
+        if number % FEATURES_PER_FILTER == 0:
+            filters.append(set())
+        filters[-1] |= {int(hashed[0]) // 2048**probe % 2048 for probe in range(5)}
+    return filters
+
+
+def plain_likeness(*chains):
+    def beyond_chance(own, other):
+        density = len(other) / 2048
+        chance = len(own) * density + 4 * (len(own) * density * (1 - density)) ** 0.5
+        return max((len(own & other) - chance) / max(min(len(own), len(other)) - chance, 1e-9), 0)
+
+    small, large = sorted(chains, key=lambda chain: sum(map(len, chain)))
+    return sum(len(own) * max(beyond_chance(own, other) for other in large) for own in small) / sum(map(len, small))
+
+
+def test_chains_and_likeness_equal_sets_that_are_filled_one_by_one(rarity):
+    text = prose(1, 2_500)
+    texts = [text, text[:9_000] + prose(2, 900), text[4_000:5_000] * 2, prose(3, 700), "short", ""]
+    packed, chains = rarity.digests(pa.array(texts)).to_pylist(), [plain_chain(rarity, own) for own in texts]
+    for digest, chain in zip(packed, chains, strict=True):
+        filters = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, 8 * FILTER_BYTES)
+        assert [set(np.flatnonzero(bits)) for bits in filters] == chain
+        assert chain_likeness(packed[0], digest) == pytest.approx(plain_likeness(chains[0], chain))
+
+
 def test_rare_classes_rank_before_common_ones_and_padding_last(rarity):
     counts = np.bincount(entropy_classes(Ragged.from_binary(pa.array([prose(7, 5_000)])))[:-WINDOW])
     rare, common = np.flatnonzero(counts)[0], counts.argmax()

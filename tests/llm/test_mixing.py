@@ -42,7 +42,17 @@ def assert_near_targets(rows, size_of, weigh):
         assert max(row.copies for row in own) <= min(3, min(row.copies for row in own) + 1)
 
 
-def test_the_corpus_comes_within_half_a_document_of_each_target(spark, data_dir):
+def assert_taken_in_order(sorted_rows):
+    """Go round a source's sorted documents for as long as the next one brings the total nearer to its target."""
+    left, copies = sorted_rows[0].target, Counter()
+    for row in sorted_rows * 3:
+        if 2 * left <= row.size:
+            break
+        left, copies[row.doc_id] = left - row.size, copies[row.doc_id] + 1
+    assert Counter({row.doc_id: row.copies for row in sorted_rows}) == copies
+
+
+def test_the_corpus_nears_each_target_with_the_rows_that_a_sort_by_hash_would_take(spark, data_dir):
     result = by_id(queries.source_mix(spark, data_dir))
     assert {doc: row.size for doc, row in result.items()} == {
         doc["doc_id"]: len(words_of(doc["text"])) for doc in sample_rows(data_dir, "documents")
@@ -50,6 +60,11 @@ def test_the_corpus_comes_within_half_a_document_of_each_target(spark, data_dir)
     assert all(row.taken == row.size * row.copies for row in result.values())
     assert_near_targets(result.values(), lambda row: row.size, in_turn)
 
+    hashes = values(queries.read_table(spark, data_dir, "documents").selectExpr("doc_id", "xxhash64(0, doc_id)"))
+    by_hash = [result[doc] for doc, _ in sorted(hashes, key=lambda pair: pair[1] % 2**64)]
+    for source in {row.source for row in by_hash}:
+        assert_taken_in_order([row for row in by_hash if row.source == source])
+
 
 def test_budgets_nest_and_partitioning_changes_nothing(spark):
     draw = random.Random(0)

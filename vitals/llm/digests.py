@@ -119,7 +119,11 @@ def similarity_digest(text_column: str, rarity: Rarity) -> Column:
 
 
 def chain_likeness(first: bytes, second: bytes) -> float:
-    """The mean, over the bits of the digest with fewer, of their filter's best overlap with a filter of the other."""
+    """The mean, over the bits of the digest with fewer, of their filter's best overlap with a filter of the other.
+
+    Every filter meets every other, so the time grows with the product of the texts' lengths: about two seconds for
+    two texts of 16 MB.
+    """
     chains = (np.frombuffer(digest, np.uint64).reshape(-1, FILTER_BYTES // 8) for digest in sorted((first, second)))
     counted = [(chain, np.bitwise_count(chain).sum(axis=1, dtype=np.float64)) for chain in chains]
     (small, small_bits), (large, large_bits) = sorted(counted, key=lambda chain: chain[1].sum())

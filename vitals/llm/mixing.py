@@ -93,6 +93,7 @@ def plan_mix(
     seed: int = 0,
     id_column: str = "doc_id",
     source_column: str = "source",
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """Per budget and source: `source_rows`, `source_size`, `target`, whole `passes` and the last one's `threshold`.
 
@@ -101,7 +102,8 @@ def plan_mix(
     other. Null or negative sizes and weights count as zero. Rows with one id, null included, are all counted and are
     taken together.
 
-    The corpus is read once. The number of sources should be modest, as one task shares out each budget.
+    The corpus is read once. The number of sources should be modest, as one task shares out each budget. The plan is
+    stored: for good, or in `keep_in`.
     """
     whole_size = F.greatest(size.cast("long"), F.lit(0))
     columns = {"source": F.col(source_column), "size": whole_size, "draw": _draw(id_column, seed)}
@@ -114,7 +116,7 @@ def plan_mix(
             bounds = _narrowed(sized if known_bits else _coarse(sized), scratch.keep(bounds), known_bits, bits)
         nearer_with_it = (2 * F.col("wanted") > F.col("bucket_size")).cast("long")
         threshold = (F.col("prefix") + nearer_with_it).alias("threshold")
-        return materialize(bounds.select(*_PLAN, threshold, F.lit(seed).alias("seed")), "mix-plan")
+        return materialize(bounds.select(*_PLAN, threshold, F.lit(seed).alias("seed")), "mix-plan", keep_in)
 
 
 def assign_copies(

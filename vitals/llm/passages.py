@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitals.llm.stretches import repeated_stretches
 from vitals.llm.units import LINE, Units, first_occurrences
+from vitals.session import Scratch
 
 
 def normalised(unit: Column) -> Column:
@@ -22,6 +23,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     spans_column: str = "removed",
     window_words: int | None = None,
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """Keep only the first occurrence of every line, or of every paragraph with `separator=PARAGRAPH`.
 
@@ -37,8 +39,9 @@ def remove_repeated_passages(
     text that were cut, in characters from zero, end excluded. Null and empty texts stay as they are. Rows that agree
     in id and text count as one document and share its result.
 
-    Only digests are grouped. The texts move once, to meet their own positions, and once more for the exact check.
+    Only digests are grouped. The texts move once, to meet their own positions, and once more for the exact check,
+    whose findings are stored: for good, or in `keep_in`.
     """
     units = Units(separator, min_chars, id_column, text_column, min_words)
-    stretches = repeated_stretches(units.ranked(docs, rank), window_words) if window_words else None
+    stretches = repeated_stretches(units.ranked(docs, rank), window_words, keep_in) if window_words else None
     return units.keep_only(docs, first_occurrences(units.explode(docs, normalised, rank)), spans_column, stretches)

@@ -70,7 +70,7 @@ class _Windows:
         return pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), segments)
 
 
-def repeated_stretches(ranked: DataFrame, size: int) -> DataFrame:
+def repeated_stretches(ranked: DataFrame, size: int, keep_in: Scratch | None = None) -> DataFrame:
     """Each `document` that has a window of `size` words with an earlier occurrence, and those windows' `stretches`.
 
     `ranked` has the form of `Units.ranked`. Words end at ASCII white space; case and ASCII punctuation are ignored.
@@ -89,7 +89,7 @@ def repeated_stretches(ranked: DataFrame, size: int) -> DataFrame:
         first = F.col("place.position")
         stretch = F.struct(first.alias("first"), (first + F.col("windows") + size - 1).alias("end"))
         by_document = repeats.groupBy("place.document").agg(F.collect_set(stretch).alias("stretches"))
-        return materialize(by_document, "repeated-stretches")
+        return materialize(by_document, "repeated-stretches", keep_in)
 
 
 def _sharing_anchors(segments: DataFrame, scratch: Scratch) -> DataFrame:
