@@ -23,6 +23,8 @@ from vitals.session import Scratch
 
 _LINKS = pa.schema({"node": pa.int64(), "component": pa.int64()})
 _SHARD = ("pivot", "part")
+# Each resident is checked against all others, so their number is bounded as well as their tokens.
+_SHARD_SETS = 128
 
 
 def reaches(part: Column, whole: Column, share: Fraction) -> Column:
@@ -42,7 +44,8 @@ def jaccard_components(
     ordered = scratch.keep(_rarest_first(sets, threshold, scratch))
     postings = _prefix_postings(ordered, threshold)
     followers = scratch.keep(_with_pivot(postings, scratch))
-    parts = F.least(F.count("*"), F.ceil(F.sum("size") / shard_tokens)).alias("parts")
+    needed = F.ceil(F.greatest(F.sum("size") / shard_tokens, F.count("*") / _SHARD_SETS))
+    parts = F.least(F.count("*"), needed).alias("parts")
     families = scratch.keep(followers.groupBy("pivot").agg(F.count("*").alias("followers"), parts))
     dealt = spread_join(followers, families, "pivot", uses="followers", spread="node")
     homes = scratch.keep(dealt.select("node", "pivot", F.pmod(F.xxhash64("node"), "parts").alias("part")))
@@ -127,7 +130,7 @@ def _visits(postings: DataFrame, threshold: Fraction, scratch: Scratch) -> DataF
 
 
 def _each_with_each(lookers: DataFrame, blocks: DataFrame, scratch: Scratch, per_lane: int = 1_000) -> DataFrame:
-    """Join sets to the blocks of their token. A token with many sets is divided into lanes, which all get the blocks."""
+    """Join sets to the blocks of their token. The sets of a common token divide into lanes, each with all blocks."""
     lanes = F.ceil(F.sum("lookers") / per_lane).alias("lanes")
     tokens = scratch.keep(blocks.groupBy("token").agg(lanes, (F.sum("lookers") + F.count("*")).alias("uses")))
     own = spread_join(lookers, tokens, "token", uses="uses", spread="node")
