@@ -112,6 +112,20 @@ def score_phrases(sides: DataFrame, absorbed_percent: int) -> DataFrame:
     )
 
 
+def _ranked(scored: DataFrame, top: int, scratch: Scratch) -> DataFrame:
+    """Each group's first `top` phrases with their `rank`. No group is sorted in one task.
+
+    A histogram of a few hundred tiers of scores tells how many phrases stand before each tier, so every tier is
+    numbered by itself.
+    """
+    tiered, tier = scored.withColumn("tier", F.floor(16 * F.log2(F.col("score") + 1))), ["group", "tier"]
+    before = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("tier"))) - F.col("count")
+    leading = scratch.keep(tiered.groupBy(tier).count().withColumn("before", before).where(F.col("before") < top))
+    within = F.row_number().over(Window.partitionBy(tier).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    numbered = tiered.withColumn("within", within).where(F.col("within") <= top).join(leading, tier)
+    return numbered.withColumn("rank", F.col("before") + F.col("within")).where(F.col("rank") <= top)
+
+
 def mine_collocations(
     docs: DataFrame,
     max_words: int = 4,
@@ -137,13 +151,12 @@ def mine_collocations(
     read. An empty table gives no rows.
     """
     group = F.coalesce(F.col(group_column).cast("string"), F.lit(UNKNOWN_GROUP))
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     spark = docs.sparkSession
     with small_batches(spark), Scratch(spark, "phrases") as scratch:
         counts = count_phrases(docs, text_of(text_column), group, scratch, max_words, min_count, breaks, sizes)
-        ranked = score_phrases(_with_both_sides(counts, sizes), absorbed_percent).withColumn("rank", rank)
-        leading = F.col("group").alias(group_column), F.col("rank").cast("long").alias("rank")
-        best = ranked.where(F.col("rank") <= top).select(*leading, "phrase", "a", "l", "r", "n", "score", "cut_after")
-        # Up to this rank, Spark has every task keep its own best phrases before a group meets in one.
+        ranked = _ranked(scratch.keep(score_phrases(_with_both_sides(counts, sizes), absorbed_percent)), top, scratch)
+        measures = "rank", "phrase", "a", "l", "r", "n", "score", "cut_after"
+        best = ranked.select(F.col("group").alias(group_column), *measures)
+        # Up to this rank, Spark has every task keep its own best phrases before a tier meets in one.
         with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", str(top)):
             return materialize(best, "collocations")
