@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, words_of
-from vitals.llm import queries
+from vitals.llm import quality, queries
 from vitals.llm.quality import (
     BASE_COUNTS,
     RULES,
@@ -43,6 +43,40 @@ def test_the_corpus_has_the_plain_counts_and_agrees_with_labels_that_were_never_
         assert np.mean(np.equal(verdicts, label)) > 0.98
 
 
+def by_plain_em(votes):
+    """Each document's probability of being good, from expectation-maximisation document by document."""
+
+    def smoothed(hits, total, prior):
+        return (hits + quality._PRIOR_DOCUMENTS * prior) / (total + quality._PRIOR_DOCUMENTS)
+
+    def accuracy(weights, rule, right, prior):
+        voted = [(weight, own[rule]) for weight, own in zip(weights, votes, strict=True) if own[rule]]
+        return smoothed(sum(weight for weight, vote in voted if vote == right), sum(w for w, _ in voted), prior)
+
+    good = bad = [0.0] * len(votes)
+    for _ in range(200):
+        share = smoothed(sum(good), sum(good) + sum(bad), quality._PRIOR_GOOD)
+        if_good, if_bad = [share] * len(votes), [1 - share] * len(votes)
+        for rule in range(len(RULES)):
+            on_good = accuracy(good, rule, 1, quality._PRIOR_RIGHT_ON_GOOD)
+            on_bad = max(accuracy(bad, rule, -1, quality._PRIOR_RIGHT_ON_BAD), 1 - on_good)
+            for doc, own in enumerate(votes):
+                if_good[doc] *= {1: on_good, 0: 1, -1: 1 - on_good}[own[rule]]
+                if_bad[doc] *= {1: 1 - on_bad, 0: 1, -1: on_bad}[own[rule]]
+        good = [a / (a + b) for a, b in zip(if_good, if_bad, strict=True)]
+        bad = [1 - probability for probability in good]
+    return good
+
+
+def test_the_verdicts_equal_expectation_maximisation_over_single_documents(spark, data_dir):
+    counts = queries.read_table(spark, data_dir, "documents").select("doc_id", quality.text_counts("text").alias("of"))
+    votes = {doc: own for doc, *own in counts.select("doc_id", *(rule.vote(counts.of) for rule in RULES)).collect()}
+    expected = dict(zip(votes, by_plain_em(list(votes.values())), strict=True))
+    result = by_id(queries.quality_verdicts(spark, data_dir))
+    assert {doc: row.quality_probability for doc, row in result.items()} == pytest.approx(expected, abs=1e-9)
+    assert all(row.kept == (expected[doc] >= 0.5 and not row.base_failed) for doc, row in result.items())
+
+
 def test_accuracies_are_recovered_from_votes_alone():
     draw = np.random.default_rng(0)
     on_good, on_bad = np.array([0.99, 0.9, 0.95, 0.7, 0.97]), np.array([0.9, 0.8, 0.5, 0.6, 0.95])

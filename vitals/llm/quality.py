@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitals.llm.arrays import Ragged, dense_codes, is_space, owners, row_sums, split_runs
 from vitals.llm.frames import spare_name, text_function, text_of, with_derived
 
+MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COUNTS = (
@@ -178,11 +179,20 @@ def estimate_accuracies(
     return model
 
 
-def fit_label_model(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> LabelModel:
-    """Estimate the rules' accuracies from their votes on all documents, which Spark counts by pattern."""
+def _counts(text_column: str, counts_column: str | None) -> Column:
+    return F.col(counts_column) if counts_column else text_counts(text_column)
+
+
+def fit_label_model(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text", counts_column: str | None = None
+) -> LabelModel:
+    """Estimate the rules' accuracies from their votes on all documents, which Spark counts by pattern.
+
+    To fit and judge with one pass over the texts, store their `text_counts` and name that `counts_column` in both.
+    """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give 1 to {MAX_RULES} rules, not {len(rules)}.")
-    counted = docs.select(text_counts(text_column).alias("counts"))
+    counted = docs.select(_counts(text_column, counts_column).alias("counts"))
     votes = [rule.vote(F.col("counts")).alias(f"vote_{number}") for number, rule in enumerate(rules)]
     *columns, documents = (column.to_numpy() for column in counted.groupBy(*votes).count().toArrow().columns)
     return estimate_accuracies(rules, np.column_stack(columns), documents)
@@ -202,7 +212,12 @@ def _verdict(counts: Column, model: LabelModel, min_probability: float, min_word
 
 
 def assess_quality(
-    docs: DataFrame, model: LabelModel, min_probability: float = 0.5, min_words: int = 50, text_column: str = "text"
+    docs: DataFrame,
+    model: LabelModel,
+    min_probability: float = 0.5,
+    min_words: int = MIN_WORDS,
+    text_column: str = "text",
+    counts_column: str | None = None,
 ) -> DataFrame:
     """Add each row's counts and verdict. Words end at ASCII white space.
 
@@ -216,13 +231,18 @@ def assess_quality(
     Only the text is read, so ids may be null or repeated, and equal texts get equal verdicts.
     """
     verdict = partial(_verdict, model=model, min_probability=min_probability, min_words=min_words)
-    return with_derived(docs, text_counts(text_column), verdict)
+    return with_derived(docs, _counts(text_column, counts_column), verdict)
 
 
 def drop_low_quality(
-    docs: DataFrame, model: LabelModel, min_probability: float = 0.5, min_words: int = 50, text_column: str = "text"
+    docs: DataFrame,
+    model: LabelModel,
+    min_probability: float = 0.5,
+    min_words: int = MIN_WORDS,
+    text_column: str = "text",
+    counts_column: str | None = None,
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with their columns unchanged. Nothing is shuffled."""
     counts = spare_name()
     kept = _verdict(F.col(counts), model, min_probability, min_words)["kept"]
-    return docs.withColumn(counts, text_counts(text_column)).where(kept).drop(counts)
+    return docs.withColumn(counts, _counts(text_column, counts_column)).where(kept).drop(counts)
