@@ -81,12 +81,12 @@ def hamming_components(
 
 
 def _grouped(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
+    docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str, keep_in: Scratch | None
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's `member` (key and id) and `fingerprint`; each fingerprint's `copies` and its group's `first`."""
     fingerprint = text_function(lambda texts: _fingerprints(texts, shingle_words), "long")(text_of(text_column))
     member = F.struct(document_key(id_column, text_column).alias("key"), F.col(id_column).alias("id"))
-    signed = materialize(docs.select(member.alias("member"), fingerprint.alias("fingerprint")), "simhashes")
+    signed = materialize(docs.select(member.alias("member"), fingerprint.alias("fingerprint")), "simhashes", keep_in)
     with Scratch(docs.sparkSession, "simhash-groups") as scratch:
         by_fingerprint = signed.groupBy(F.col("fingerprint").alias("node"))
         distinct = scratch.keep(by_fingerprint.agg(F.min("member").alias("first"), F.count("*").alias("copies")))
@@ -95,11 +95,17 @@ def _grouped(
         labelled = scratch.keep(labelled)
         firsts = labelled.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("nodes"))
         groups = spread_join(labelled.drop("first"), scratch.keep(firsts), "component", uses="nodes", spread="node")
-        return signed, materialize(groups.selectExpr("node AS fingerprint", "copies", "first"), "simhash-groups")
+        entries = groups.selectExpr("node AS fingerprint", "copies", "first")
+        return signed, materialize(entries, "simhash-groups", keep_in)
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """For every row: its id, its `fingerprint` as 16 hex digits, and `component_id`, the smallest id it can reach.
 
@@ -108,9 +114,10 @@ def near_duplicate_groups(
     fingerprint zero and link like any other. Documents link if their fingerprints differ in `max_distance` bits at
     most. Repeated rows each get their row; a group whose ids are all null has a null `component_id`.
 
-    Copies are reduced to one fingerprint before the search, and no text is shuffled.
+    Copies are reduced to one fingerprint before the search, and no text is shuffled. The result reads stored
+    fingerprints, which stay for good or in `keep_in`.
     """
-    signed, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column)
+    signed, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column, keep_in)
     return spread_join(signed, groups, "fingerprint", uses="copies", spread="member").select(
         F.col("member.id").alias(id_column),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
@@ -119,15 +126,28 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`: that of the smallest id, with null ids last.
 
-    Of rows that agree in id and text, an arbitrary one stays.
+    Of rows that agree in id and text, an arbitrary one stays. The texts meet only the keys that lose a row, so they
+    are not shuffled while Spark measures those small enough to broadcast.
     """
     key, copy = spare_name(), spare_name()
-    _, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column)
-    staying = groups.select(F.col("first.key").alias(key)).distinct()
+    with Scratch(docs.sparkSession, "simhashes") as scratch:
+        signed, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column, scratch)
+        members = spread_join(signed, groups, "fingerprint", uses="copies", spread="member")
+        judged = members.groupBy(F.col("member.key").alias(key), F.expr("member.key = first.key AS stays")).count()
+        losing = materialize(judged.where("NOT stays OR count > 1"), "near-duplicates", keep_in)
     keyed = docs.withColumn(key, document_key(id_column, text_column))
-    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    return once.join(staying, key, "left_semi").drop(key, copy)
+    kept = keyed.join(losing, key, "left_anti")
+    if not losing.where("stays").isEmpty():
+        repeated = keyed.join(losing.where("stays"), key, "left_semi")
+        numbered = repeated.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        kept = kept.union(numbered.where(F.col(copy) == 1).drop(copy))
+    return kept.drop(key)
