@@ -49,8 +49,16 @@ def words_left(texts, size, cut_spans=None):
     return left
 
 
-def test_the_corpus_loses_its_repeated_passages_and_nothing_else(spark, data_dir):
+def test_no_repeated_line_survives_and_the_spans_are_those_of_the_original(spark, data_dir):
     docs, result = sample_rows(data_dir, "documents"), by_id(queries.passage_dedup(spark, data_dir))
+    assert {doc: row.text for doc, row in result.items()} == by_one_pass(docs, min_chars=1, min_words=0)
+    lines = [line for row in result.values() for line in row.text.split("\n") if line.strip()]
+    assert len(lines) == len(set(lines))
+    assert all(result[doc["doc_id"]].text == without_spans(doc["text"], result[doc["doc_id"]].removed) for doc in docs)
+
+
+def test_the_corpus_loses_its_long_repeated_passages_and_nothing_else(spark, data_dir):
+    docs, result = sample_rows(data_dir, "documents"), by_id(queries.long_passage_dedup(spark, data_dir))
     table = queries.read_table(spark, data_dir, "documents")
     lines = by_id(remove_repeated_passages(table, min_chars=1, min_words=50))
     assert {doc: row.text for doc, row in lines.items()} == by_one_pass(docs, min_chars=1, min_words=50)

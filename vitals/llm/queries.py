@@ -51,7 +51,13 @@ def _removed_chars() -> Column:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that came earlier, and the spans that were cut."""
+    """Every document without the lines that came earlier, however short, and the spans that were cut."""
+    cleaned = passages.remove_repeated_passages(_texts(spark, data_dir), min_chars=1)
+    return cleaned.withColumn("removed_chars", _removed_chars())
+
+
+def long_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that came earlier, also inside lines; shorter stay."""
     docs = _texts(spark, data_dir)
     cleaned = passages.remove_repeated_passages(docs, min_chars=1, min_words=PASSAGE_WORDS, window_words=PASSAGE_WORDS)
     return cleaned.withColumn("removed_chars", _removed_chars())
@@ -69,8 +75,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its probability of being good prose, and whether it is kept."""
-    docs = _texts(spark, data_dir)
-    return quality.assess_quality(docs, quality.fit_label_model(docs)).drop("text")
+    counted = _texts(spark, data_dir).select("doc_id", quality.text_counts("text").alias("counts"))
+    counted = materialize(counted, "text-counts")
+    model = quality.fit_label_model(counted, counts_column="counts")
+    return quality.assess_quality(counted, model, counts_column="counts").drop("counts")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
