@@ -2,6 +2,9 @@
 
 Each stage takes the table that the one before it kept, with the columns `doc_id`, `text`, `source` and `n_chars` and
 any others. Any of them may be null, rows may repeat, and an empty table stays empty.
+
+A stage's result is lazy. It reads intermediate tables, which stay for good or in `keep_in`, and it needs the small
+Arrow batches that the stage sets on the session. `run` releases the tables and restores the setting.
 """
 
 import argparse
@@ -10,41 +13,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.llm import fuzzy_lines, mixing, quality, sentence_pieces, simhash
-from vitals.llm.frames import WHITESPACE, spare_name, use_small_batches, word_count
+from vitals.llm.frames import small_batches, spare_name, use_small_batches, word_count
 from vitals.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, tokenizer_file
 from vitals.session import Scratch, materialize, session_builder
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_in: Scratch | None = None) -> DataFrame:
     """Drop what the voting rules reject, which includes null, empty and very short texts."""
     use_small_batches(spark)
-    return quality.drop_low_quality(docs, quality.fit_label_model(docs))
+    counts = spare_name()
+    counted = materialize(docs.withColumn(counts, quality.text_counts("text")), "counted-documents", keep_in)
+    model = quality.fit_label_model(counted, counts_column=counts)
+    return quality.drop_low_quality(counted, model, counts_column=counts).drop(counts)
 
 
-def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_in: Scratch | None = None) -> DataFrame:
     """Cut lines that equal or resemble earlier ones, and recount `n_chars`.
 
-    A document goes if that leaves none of its words; one that had none to begin with passes as it is.
+    A document goes as a whole if the cuts leave only a fragment: under half of its words, or fewer than the quality
+    rules allow. Otherwise the edited lines of a near copy would stay behind, and resemble no document any more. One
+    that loses no line always passes.
     """
     use_small_batches(spark)
-    spans = spare_name()
-    cleaned = fuzzy_lines.remove_similar_lines(docs, spans_column=spans)
-    emptied = (F.size(spans) > 0) & (F.btrim("text", F.lit(WHITESPACE)) == "")
-    return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).drop(spans)
+    spans, before = spare_name(), spare_name()
+    sized = docs.withColumn(before, word_count("text"))
+    cleaned = fuzzy_lines.remove_similar_lines(sized, spans_column=spans, keep_in=keep_in)
+    is_fragment = (F.size(spans) > 0) & (word_count("text") < F.greatest(F.col(before) / 2, F.lit(quality.MIN_WORDS)))
+    return cleaned.where(~is_fragment).withColumn("n_chars", F.length("text").cast("long")).drop(spans, before)
+
 
+def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_in: Scratch | None = None) -> DataFrame:
+    """Keep the document of the smallest id in each group of near duplicates; texts without words are one group.
 
-def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near duplicates; texts without words are one group."""
+    This finds the copies that no line gives away, because they are wrapped or capitalised differently.
+    """
     use_small_batches(spark)
-    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4, keep_in=keep_in)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_in: Scratch | None = None) -> DataFrame:
     """Bring the sources to their weights. A document appears zero to three times, always under its own id."""
-    return mixing.mix_sources(docs, mixing.plan_mix(docs, word_count("text"), SOURCE_WEIGHTS))
+    return mixing.mix_sources(docs, mixing.plan_mix(docs, word_count("text"), SOURCE_WEIGHTS, keep_in=keep_in))
 
 
-def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_in: Scratch | None = None) -> DataFrame:
     """Replace each row's text by its SentencePiece ids; a null text has none."""
     use_small_batches(spark)
     model = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL))
@@ -63,11 +75,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's `documents`. Each is written to the shared folder; only the last is kept."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (name, last) = STAGES
-    with Scratch(spark, "corpus") as scratch:
-        for _, stage in earlier:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), name)
+    with small_batches(spark), Scratch(spark, "corpus") as earlier:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            with Scratch(spark, name) as own:
+                docs = materialize(stage(spark, docs, sf_dir, own), name, earlier if number < len(STAGES) else None)
+    return docs
 
 
 def main() -> None:
