@@ -1,10 +1,12 @@
+import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose
-from tests.support import frame
-from vitals.session import materialize
+from tests.support import frame, values
+from vitals.session import materialize, setting
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,6 +40,28 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     corpus.assert_clashing_columns_pass(encoded)
 
 
+def test_edited_copies_leave_one_whole_document_and_a_run_leaves_only_its_result(spark, tmp_path):
+    def edited(lines, rewritten):
+        changed = [line.replace("a", "o", 1) for line in lines]
+        for at in draw.sample(range(len(lines)), rewritten):
+            changed[at] = prose(draw.getrandbits(40), 30)
+        return "\n".join(changed)
+
+    draw, originals = random.Random(1), [[prose(10 * doc + at, 30) for at in range(10)] for doc in range(12)]
+    texts = ["\n".join(lines) for lines in originals]
+    texts += [edited(lines, rewritten) for lines in originals for rewritten in (0, 1, 3)]
+    texts += [" ".join(lines) for lines in originals]
+    rows = [(doc, text, "en", "web", len(text)) for doc, text in enumerate(texts)]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    shared, batch_limit = Path(spark.conf.get("spark.checkpoint.dir")), "spark.sql.execution.arrow.maxBytesPerBatch"
+    folders = set(shared.glob("*"))
+    with setting(spark, batch_limit, "12345678"):
+        mixed = corpus_pipeline.run(spark, str(tmp_path))
+        assert spark.conf.get(batch_limit) == "12345678"
+    assert values(mixed, "doc_id", "n_chars") == [(doc, len(texts[doc])) for doc in range(12)]
+    assert len(set(shared.glob("*")) - folders) == 1
+
+
 def test_an_empty_folder_of_documents_runs_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
