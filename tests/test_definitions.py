@@ -12,7 +12,7 @@ FROM_THE_STORE = (
     *("period_comparison", "scorecard_digest", "overview_weekly", "overview_sparklines", "target_status"),
     *("preset_range_summary", "trend_series", "day_detail", "day_glucose_curve", "dashboard_sheet_export"),
     *("habit_effects", "driver_correlations", "column_completeness", "load_verdicts"),
-    *("bedtime_sleep_effects", "date_range_report", "future_dated_rows"),
+    *("bedtime_sleep_effects", "date_range_report", "future_dated_rows", "refresh_metrics"),
 )
 
 

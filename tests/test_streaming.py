@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, at, day, feeds_of, rows_scanned, v
 from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans.cleaning import Cleaned
 from vitals.queries.definitions import standalone
+from vitals.session import setting
 from vitals.sources import keyed
 from vitals.sources.feeds import streamed_feeds
 from vitals.sources.keyed import KeyedTable
@@ -42,6 +43,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_buckets_and_state_stores(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "3"):
+        yield
+
+
 def crashing(store: Store, table, at_write: int = 2) -> Store:
     """The store for a job that dies right after a write to a table, before Spark has recorded that batch as done."""
     doomed, writes = Store(store.spark, store.root), count(1)

@@ -99,8 +99,8 @@ def _add_folder(store: Store, table: KeyedTable, bucketed: DataFrame, kept: dict
     writer = counted.rows.write.bucketBy(store.buckets, "locator").sortBy("locator", *table.key)
     with _catalog_name(bucketed.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=f"{store.ledger(table.name).address}/{folder}", **_FILE_OPTIONS)
-    if rows := counted.metrics()["rows"]:
-        sizes, number = {**kept, folder: rows}, store.version(table.name)["number"] + 1
+    if store.ledger(table.name).glob(f"{folder}/*.parquet"):
+        sizes, number = {**kept, folder: counted.metrics()["rows"]}, store.version(table.name)["number"] + 1
         store.ledger(table.name).add(number, tag=tag, folders=list(sizes), sizes=sizes)
 
 

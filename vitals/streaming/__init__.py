@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows land.
 
 Each job's tables end up the same however the rows are split into micro-batches, and after a stop and restart: its
-writes are either idempotent or tagged with their batch, which the store applies only once.
+writes are either idempotent or tagged with their batch, which the store applies only once. Most of the tables are
+keyed (`sources.keyed`), so a batch writes only the rows that it changes.
 """
