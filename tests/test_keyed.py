@@ -2,7 +2,9 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import day, frame, rows_scanned, table_rows, values
@@ -62,6 +64,17 @@ def test_a_lookup_opens_only_its_buckets_and_the_stored_side_is_never_shuffled(s
     assert 31 <= rows_scanned(BY_SEQ.versions(store, store.folders(BY_SEQ), [locator])) < 200 * 31 / 8
 
 
+def test_a_lookup_that_reaches_every_bucket_pushes_its_dates_into_the_scan(spark, store, capsys):
+    upsert(store, BY_SEQ, numbers(spark, [APRIL, MAY, JUNE], people=range(100)))
+    found = lookup(store, BY_SEQ, numbers(spark, [JUNE], people=range(100)), their_dates=True)
+    found.explain("formatted")
+    assert "EqualTo(date,2024-06-01)" in capsys.readouterr().out
+    assert values(found, "user_id", "date") == [(user_id, JUNE) for user_id in range(100)]
+    for file in Path(*store.folders(BY_SEQ)).glob("*.parquet"):
+        dates = pq.ParquetFile(file).read()["date"].to_pylist()
+        assert dates == sorted(dates)
+
+
 def test_a_tagged_or_failed_upsert_takes_effect_once(spark, store, monkeypatch):
     def lose_connection(*_, **__):
         raise OSError("made to fail")

@@ -2,7 +2,8 @@
 
 An upsert reads nothing and writes only its own rows, into the same buckets as the earlier versions of their keys. So
 choosing the newest version, joining to the table and folding small writes together never shuffle the stored rows, and
-a lookup opens only the buckets of its keys.
+a lookup opens only the buckets of its keys. Files are sorted by date first, so a batch that is large enough to reach
+every bucket still reads only its own days.
 """
 
 import uuid
@@ -56,6 +57,11 @@ class KeyedTable(Table):
     def place(self) -> str:
         return f"struct({', '.join(f'{value} AS _{position}' for position, value in enumerate(self.located_by))})"
 
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        leading = ("date", "locator") if "date" in self.key else ("locator",)
+        return tuple(dict.fromkeys([*leading, *self.key]))
+
     def versions(self, store: Store, folders: list[str], locators: Collection[int] | None = None) -> DataFrame:
         """Every version in some folders, with `locator`, the hash of its place, and the number of its write.
 
@@ -66,7 +72,7 @@ class KeyedTable(Table):
         with _catalog_name(store.spark) as name:
             store.spark.sql(
                 f"""CREATE TABLE {name} ({ddl(self.stored_columns)}, locator BIGINT, written BIGINT) USING parquet
-                CLUSTERED BY (locator) SORTED BY (locator, {", ".join(self.key)}) INTO {store.buckets} BUCKETS
+                CLUSTERED BY (locator) SORTED BY ({", ".join(self.file_order)}) INTO {store.buckets} BUCKETS
                 LOCATION {literal(location)}"""
             )
             rows = store.spark.table(name)
@@ -96,7 +102,7 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
 def _add_folder(store: Store, table: KeyedTable, bucketed: DataFrame, kept: dict[str, int], tag: str | None) -> None:
     """Make the table the `kept` folders, given with their numbers of rows, and one more, unless that is empty."""
     folder, counted = f"{uuid.uuid4().hex}/{WHOLE}", Observed(bucketed, {"rows": "count(*)"})
-    writer = counted.rows.write.bucketBy(store.buckets, "locator").sortBy("locator", *table.key)
+    writer = counted.rows.write.bucketBy(store.buckets, "locator").sortBy(*table.file_order)
     with _catalog_name(bucketed.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=f"{store.ledger(table.name).address}/{folder}", **_FILE_OPTIONS)
     if store.ledger(table.name).glob(f"{folder}/*.parquet"):
@@ -137,8 +143,11 @@ def upsert(store: Store, table: KeyedTable, changes: DataFrame, tag: str | None
     _fold(store, table, tag)
 
 
-def lookup(store: Store, table: KeyedTable, probes: DataFrame) -> DataFrame:
-    """The current rows at the places of the probes, which need the columns of `located_by` in their stored types."""
+def lookup(store: Store, table: KeyedTable, probes: DataFrame, their_dates: bool = False) -> DataFrame:
+    """The current rows at the places of the probes, which need the columns of `located_by` in their stored types.
+
+    With `their_dates`, only rows on a `date` that one of the probes has are read. The calendar bounds that list.
+    """
     if not (folders := store.folders(table)):
         return store.read_stored(table)
     wanted = project(probes, wanted_place=table.place, wanted_locator=f"xxhash64({table.place})").distinct()
@@ -146,6 +155,9 @@ def lookup(store: Store, table: KeyedTable, probes: DataFrame) -> DataFrame:
     if not (locators := [row.wanted_locator for row in wanted.select("wanted_locator").limit(most + 1).collect()]):
         return store.read_folders(table, [])
     rows = table.winners(table.versions(store, folders, locators if len(locators) <= most else None))
+    if their_dates:
+        dates = probes.select("date").distinct().collect()
+        rows = rows.where(f"date IN ({', '.join(literal(row.date) for row in dates)})")
     # A second equality would become a join key, and Spark would shuffle the buckets to honour it.
     meets = f"locator = wanted_locator AND {table.place} >= wanted_place AND {table.place} <= wanted_place"
     return project(rows.where(table.present).join(wanted, F.expr(meets), "left_semi"), *table.stored_columns)

@@ -99,7 +99,7 @@ def _store_days(store: Store, table: KeyedTable, days: DataFrame, tag: str, **de
     """Store a batch's whole days as they are, and add its parts of days to the stored ones, once per tag."""
     sums = {name: total for name, total in _DAY_SUMS.items() if name in table.stored_columns}
     parts = days.where("NOT is_whole")
-    stored = lookup(store, table, parts).join(parts, list(PERSON_DAY), "left_semi")
+    stored = lookup(store, table, parts, their_dates=True).join(parts, list(PERSON_DAY), "left_semi")
     merged = summarise(union_by_name([stored, parts]), PERSON_DAY, **sums)
     upsert(store, table, derive(union_by_name([days.where("is_whole"), merged]), **derived), tag)
 

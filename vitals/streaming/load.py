@@ -108,7 +108,7 @@ def _keep_scores(feeds: Feeds, store: Store, period: Period, every: str | None)
         with cached(workouts):
             upsert(store, LIVE_ACTIVITIES, with_salt(workouts, "type, duration"))
             touched = for_every_salt(project(workouts, *PERSON_DAY).distinct())
-            with cached(scored_days(lookup(store, LIVE_ACTIVITIES, touched))) as scores:
+            with cached(scored_days(lookup(store, LIVE_ACTIVITIES, touched, their_dates=True))) as scores:
                 # The changes go first: once the scores are stored, a repeated batch would find nothing to restate.
                 _send(store, _score_changes(store, scores, period.today), batch, period.today)
                 upsert(store, LIVE_DAY_SCORES, scores)

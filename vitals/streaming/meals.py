@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitals.functions.sql import array
 from vitals.functions.times import day_of, interval
-from vitals.operators import PERSON
-from vitals.operators.columns import project, summarise
+from vitals.operators import PERSON, PERSON_DAY
+from vitals.operators.columns import derive, project, summarise
 from vitals.operators.rows import union_by_name
 from vitals.operators.temporal import PERSON_INSTANT
 from vitals.period import Period
@@ -23,7 +23,7 @@ from vitals.sources.store import Store
 from vitals.streaming.sink import start
 
 _HOUR = timedelta(hours=1)
-_PERSON_HOUR = (*PERSON, day_of("ts"), "hour(ts)")
+_PERSON_HOUR = (*PERSON_DAY, "hour(ts)")
 
 LIVE_MEAL_PEAKS = KeyedTable(
     "live_meal_peaks",
@@ -34,24 +34,29 @@ LIVE_MEAL_PEAKS = KeyedTable(
         "peak_glucose": "DOUBLE",
         "peak_ts": "TIMESTAMP_NTZ",
     },
-    key=(*PERSON_INSTANT, "meal_seq"),
+    key=(*PERSON_DAY, "ts", "meal_seq"),
+    bookkeeping={"date": "DATE"},
     located_by=_PERSON_HOUR,
 )
 
 # Every reading seen so far, for meals that are logged after their readings.
 LIVE_MEAL_READINGS = KeyedTable(
     "live_meal_readings",
-    {**typed("BIGINT", "seq user_id"), "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"},
-    key=(*PERSON_INSTANT, "seq"),
+    {**typed("BIGINT", "seq user_id"), "date": "DATE", "ts": "TIMESTAMP_NTZ", "glucose": "DOUBLE"},
+    key=(*PERSON_DAY, "ts", "seq"),
     located_by=_PERSON_HOUR,
 )
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return derive(rows, date=day_of("ts"))
+
+
 def _hours_in_reach(rows: DataFrame, direction: int) -> DataFrame:
     """A time in every hour that lies within the peak's span after one of the rows (1), or before it (-1)."""
     hourly = summarise(project(rows, *PERSON_INSTANT, hour=LIVE_MEAL_PEAKS.place), [*PERSON, "hour"], ts="min(ts)")
     times = array(f"ts + {interval(direction * hours * _HOUR)}" for hours in range(math.ceil(PEAK_SPAN / _HOUR) + 1))
-    return project(hourly, *PERSON, ts=f"explode({times})")
+    return _dated(project(hourly, *PERSON, ts=f"explode({times})"))
 
 
 def keep_meal_peaks(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
@@ -61,15 +66,15 @@ def keep_meal_peaks(feeds: Feeds, store: Store, period: Period, every: str | Non
     the stored ones that its readings can follow, from the readings of their hours.
     """
     readings = project(glucose_readings(feeds("glucose_export"), period), *LIVE_MEAL_READINGS.columns)
-    meals = project(clean_meals(feeds("timed_meals"), period), *LIVE_MEAL_PEAKS.key)
+    meals = project(_dated(clean_meals(feeds("timed_meals"), period)), *LIVE_MEAL_PEAKS.key)
 
     def apply(rows: DataFrame, _: int) -> None:
         with cached(rows):
             new_readings, new_meals = rows.where("meal_seq IS NULL"), rows.where("meal_seq IS NOT NULL")
             upsert(store, LIVE_MEAL_READINGS, new_readings)
-            followed = lookup(store, LIVE_MEAL_PEAKS, _hours_in_reach(new_readings, -1))
+            followed = lookup(store, LIVE_MEAL_PEAKS, _hours_in_reach(new_readings, -1), their_dates=True)
             with cached(project(union_by_name([followed, new_meals]), *LIVE_MEAL_PEAKS.key)) as due:
-                following = lookup(store, LIVE_MEAL_READINGS, _hours_in_reach(due, 1))
-                upsert(store, LIVE_MEAL_PEAKS, meal_peaks(due, following))
+                following = lookup(store, LIVE_MEAL_READINGS, _hours_in_reach(due, 1), their_dates=True)
+                upsert(store, LIVE_MEAL_PEAKS, _dated(meal_peaks(due, following)))
 
     return start(union_by_name([readings, meals]), store, LIVE_MEAL_PEAKS.name, apply, every)

@@ -61,7 +61,7 @@ def keep_sleep_recovery(feeds: Feeds, store: Store, period: Period, every: str |
             with cached(_claims(lookup(store, LIVE_SLEEP_VERSIONS, rows))) as claims:
                 upsert(store, LIVE_SLEEP_CLAIMS, claims)
                 days = project(claims, *PERSON_DAY).distinct()
-                nights = dedup_latest(lookup(store, LIVE_SLEEP_CLAIMS, days), PERSON_DAY)
+                nights = dedup_latest(lookup(store, LIVE_SLEEP_CLAIMS, days, their_dates=True), PERSON_DAY)
                 upsert(store, LIVE_SLEEP_RECOVERY, days.join(nights, list(PERSON_DAY), "left"))
 
     landed = project(union_by_name(versions), *LIVE_SLEEP_VERSIONS.columns)
