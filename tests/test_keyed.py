@@ -1,6 +1,7 @@
 """Keyed tables write only their changes and never shuffle what is stored."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -60,8 +61,18 @@ def test_a_lookup_opens_only_its_buckets_and_the_stored_side_is_never_shuffled(s
             assert values(found.groupBy("user_id").sum("seq")) == [(who, 31) for who in people if who < 200]
     store.read(BY_SEQ).explain()
     assert "Exchange" not in capsys.readouterr().out
-    locator = BY_SEQ.versions(store, store.folders(BY_SEQ)).first().locator
-    assert 31 <= rows_scanned(BY_SEQ.versions(store, store.folders(BY_SEQ), [locator])) < 200 * 31 / 8
+
+
+@pytest.mark.parametrize(("buckets", "people", "most_read"), [(2, 5, 5 * 2 * 256), (60, 220, 60_000)])
+def test_a_few_places_cost_a_page_each_however_large_the_buckets_are(spark, tmp_path, buckets, people, most_read):
+    store = Store(spark, str(tmp_path), buckets)
+    columns = "id DIV 3 AS user_id", "date_from_unix_date(int(id % 3)) AS date", "id AS seq", "1D AS x"
+    by_sample = replace(BY_SEQ, key=("user_id", "seq"))
+    upsert(store, by_sample, spark.range(60_000).selectExpr(*columns))
+    wanted = by_sample.versions(store, store.folders(by_sample)).where(f"user_id < {people}")
+    locators = dict(values(wanted, "locator", "bucket"))
+    assert rows_scanned(by_sample.versions(store, store.folders(by_sample), locators)) <= most_read
+    assert values(lookup(store, by_sample, wanted), "seq") == [(seq,) for seq in range(3 * people)]
 
 
 def test_a_lookup_that_reaches_every_bucket_pushes_its_dates_into_the_scan(spark, store, capsys):

@@ -7,7 +7,7 @@ every bucket still reads only its own days.
 """
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.functions.sql import literal
-from vitals.operators import PERSON
+from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import conform_schema, derive, project, require_columns
 from vitals.operators.observing import Observed
 from vitals.operators.rows import top_rows
@@ -25,11 +25,14 @@ from vitals.sources.store import WHOLE, Store, Table
 # So many writes gather before they are folded into one.
 FOLD_AT = 8
 
-# A lookup of more places than this many per bucket would open nearly every bucket anyway, so it lists none.
+# A lookup of up to so many places names each with its bucket, which lets Parquet read one small page per place.
+_PAGED_PLACES = 200
+# A larger one lists its places only while that can rule out buckets, up to this many per bucket.
 _LISTED_PER_BUCKET = 4
 
 # Within its buckets, a lookup skips the row groups whose Bloom filter knows none of its places.
 _FILE_OPTIONS = {
+    "parquet.page.row.count.limit": 256,
     "parquet.bloom.filter.enabled#locator": True,
     "parquet.bloom.filter.adaptive.enabled": True,
     "parquet.bloom.filter.candidates.number#locator": 11,
@@ -59,24 +62,30 @@ class KeyedTable(Table):
 
     @property
     def file_order(self) -> tuple[str, ...]:
-        leading = ("date", "locator") if "date" in self.key else ("locator",)
+        leading = ("date", "locator") if self.key[:2] == PERSON_DAY else ("locator",)
         return tuple(dict.fromkeys([*leading, *self.key]))
 
-    def versions(self, store: Store, folders: list[str], locators: Collection[int] | None = None) -> DataFrame:
-        """Every version in some folders, with `locator`, the hash of its place, and the number of its write.
+    def versions(self, store: Store, folders: list[str], locators: Mapping[int, int] | None = None) -> DataFrame:
+        """Every version in some folders, with `locator`, the hash of its place, its `bucket` and its write's number.
 
+        `locators` maps the only ones that are wanted to their buckets.
         Spark learns of buckets only through its catalog, so the folders are declared there for a moment.
         """
         writes = ",".join(folder.split("/")[-2] for folder in folders)
         location = f"{store.ledger(self.name).address}/{{{writes}}}/{WHOLE}"
         with _catalog_name(store.spark) as name:
             store.spark.sql(
-                f"""CREATE TABLE {name} ({ddl(self.stored_columns)}, locator BIGINT, written BIGINT) USING parquet
-                CLUSTERED BY (locator) SORTED BY ({", ".join(self.file_order)}) INTO {store.buckets} BUCKETS
+                f"""CREATE TABLE {name} ({ddl(self.stored_columns)}, locator BIGINT, bucket INT, written BIGINT)
+                USING parquet CLUSTERED BY (locator)
+                SORTED BY ({", ".join(self.file_order)}) INTO {store.buckets} BUCKETS
                 LOCATION {literal(location)}"""
             )
             rows = store.spark.table(name)
-        return rows if locators is None else rows.where(f"locator IN ({', '.join(f'{one}L' for one in locators)})")
+        if locators is None:
+            return rows
+        if len(locators) > _PAGED_PLACES:
+            return rows.where(f"locator IN ({', '.join(f'{locator}L' for locator in locators)})")
+        return rows.where(" OR ".join(f"(locator = {one}L AND bucket = {bucket})" for one, bucket in locators.items()))
 
     def winners(self, versions: DataFrame) -> DataFrame:
         order = ", ".join(f"{column} DESC" for column in (self.newest, "written") if column)
@@ -110,6 +119,10 @@ def _add_folder(store: Store, table: KeyedTable, bucketed: DataFrame, kept: dict
         store.ledger(table.name).add(number, tag=tag, folders=list(sizes), sizes=sizes)
 
 
+def _bucket_of(store: Store, locator: str) -> str:
+    return f"pmod(hash({locator}), {store.buckets})"
+
+
 def _sizes(store: Store, table: KeyedTable) -> dict[str, int]:
     return store.version(table.name).get("sizes", {})
 
@@ -138,7 +151,7 @@ def upsert(store: Store, table: KeyedTable, changes: DataFrame, tag: str | None
     require_columns(changes, table.stored_columns, f"table {table.name}")
     number = store.version(table.name)["number"] + 1
     rows = derive(conform_schema(changes, table.stored_columns), locator=f"xxhash64({table.place})")
-    reduced = table.winners(derive(rows, written=f"{number}L"))
+    reduced = table.winners(derive(rows, bucket=_bucket_of(store, "locator"), written=f"{number}L"))
     _add_folder(store, table, reduced.repartition(store.buckets, "locator"), _sizes(store, table), tag)
     _fold(store, table, tag)
 
@@ -151,10 +164,11 @@ def lookup(store: Store, table: KeyedTable, probes: DataFrame, their_dates: bool
     if not (folders := store.folders(table)):
         return store.read_stored(table)
     wanted = project(probes, wanted_place=table.place, wanted_locator=f"xxhash64({table.place})").distinct()
-    most = _LISTED_PER_BUCKET * store.buckets
-    if not (locators := [row.wanted_locator for row in wanted.select("wanted_locator").limit(most + 1).collect()]):
+    most = max(_LISTED_PER_BUCKET * store.buckets, _PAGED_PLACES)
+    listed = project(wanted, "wanted_locator", bucket=_bucket_of(store, "wanted_locator")).take(most + 1)
+    if not listed:
         return store.read_folders(table, [])
-    rows = table.winners(table.versions(store, folders, locators if len(locators) <= most else None))
+    rows = table.winners(table.versions(store, folders, dict(listed) if len(listed) <= most else None))
     if their_dates:
         dates = probes.select("date").distinct().collect()
         rows = rows.where(f"date IN ({', '.join(literal(row.date) for row in dates)})")
