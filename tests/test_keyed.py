@@ -47,6 +47,17 @@ def test_many_small_writes_are_folded_and_leave_a_large_one_alone(spark, store):
     assert values(store.read(BY_WRITE), "user_id", "x") == [(who, x) for who, x in expected.items() if x is not None]
 
 
+def test_a_whole_fold_forgets_withdrawn_keys_unless_an_older_version_can_still_win(spark, store):
+    versioned = replace(BY_SEQ, present=BY_WRITE.present)
+    for table, stored in [(BY_WRITE, [(2,)]), (versioned, [(1,), (2,)])]:
+        upsert(store, table, numbers(spark, [MAY], people=(1, 2)))
+        for _ in range(FOLD_AT - 1):
+            upsert(store, table, numbers(spark, [MAY], seq=2, x=None))
+        assert values(table.versions(store, store.folders(table)), "user_id") == stored
+    upsert(store, versioned, numbers(spark, [MAY]))
+    assert values(store.read(versioned), "user_id") == values(store.read(BY_WRITE), "user_id") == [(2,)]
+
+
 def test_a_lookup_opens_only_its_buckets_and_the_stored_side_is_never_shuffled(spark, tmp_path, capsys):
     store, month = Store(spark, str(tmp_path), buckets=20), [MAY + timedelta(days) for days in range(30)]
     upsert(store, BY_SEQ, numbers(spark, month, people=range(200)))

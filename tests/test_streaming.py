@@ -151,6 +151,7 @@ RECORDS = {
     "stream_sleep_recovery": lambda date, **more: sleep(date, date, **more),
     "stream_glucose_ingest": partial(reading, glucose=150.0),
     "stream_daily_glucose": partial(reading, glucose=150.0),
+    "stream_glucose_spikes": partial(reading, glucose=150.0),
 }
 
 
@@ -173,21 +174,37 @@ def test_a_fixed_batch_costs_about_the_same_with_ten_times_the_people(spark, tmp
     assert many["read"] <= 2 * few["read"] < 400 * len(history)
 
 
-def test_a_small_batch_of_spikes_opens_and_replaces_only_its_own_partition(store, deliver, monkeypatch):
-    def records(dates, people):
-        return [reading(date, 150.0, user_id=user_id, landed_at=at(date)) for date in dates for user_id in people]
-
-    def recording(table, folders):
-        opened.update(folders)
-        return Store.read_folders(store, table, folders)
-
-    deliver(glucose.keep_spikes, glucose_export=records(["04-01", "05-01", "06-01", "06-29"], range(20)))
-    before, opened = set(store.folders(glucose.LIVE_GLUCOSE_SPIKES)), set()
-    monkeypatch.setattr(store, "read_folders", recording)
-    deliver(glucose.keep_spikes, glucose_export=records(["06-29"], [7]))
-    assert len(before) >= 16
-    assert len(opened) == 1
-    assert before - set(store.folders(glucose.LIVE_GLUCOSE_SPIKES)) == opened
+def test_a_batch_of_spikes_writes_only_the_episodes_that_it_changes(store, deliver):
+    def land(*times, people=(7,)):
+        highs = [reading(time, 150.0, user_id=user_id, landed_at=at("06-03")) for time in times for user_id in people]
+        deliver(glucose.keep_spikes, glucose_export=highs)
+
+    three_days = [f"{at('05-30') + timedelta(minutes=20 * step):%m-%d %H:%M}" for step in range(3 * 72)]
+    land(*three_days, "06-02 05:00", "06-02 08:00", "06-02 08:40", people=range(10))
+    land("05-30 12:10", "06-02 08:20")
+    assert last_write(store, glucose.LIVE_GLUCOSE_SPIKES, "user_id", "start_ts", "end_ts", "readings") == [
+        (7, at("05-30"), at("06-01 23:40"), 217),
+        (7, at("06-02 08:00"), at("06-02 08:40"), 3),
+    ]
+    land("06-02 00:09")
+    land("06-02 00:39")
+    land()
+    episodes = store.read(glucose.LIVE_GLUCOSE_SPIKES)
+    assert values(episodes.groupBy("user_id").count()) == [(user_id, 4) for user_id in range(10)]
+    assert values(episodes.where("user_id = 7"), "end_ts", "readings")[:2] == [
+        (at("06-02 00:09"), 218),
+        (at("06-02 00:39"), 1),
+    ]
+
+
+def test_spikes_from_everyone_read_only_recent_episodes(spark, store, deliver):
+    dates, people = [f"05-{number:02d}" for number in range(1, 31)], range(900)
+    highs = [reading(date, 150.0, user_id=user_id, landed_at=at(date)) for date in dates for user_id in people]
+    deliver(glucose.keep_spikes, glucose_export=highs)
+    last_day = Cleaned(feeds_of(spark, glucose_export=highs[-len(people) :]), DEFAULT_PERIOD).glucose_readings
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        reached = glucose._episodes_in_reach(store, glucose._episodes_within_days(last_day))
+        assert reached.count() == len(people) <= rows_scanned(reached) < len(highs) / 5
 
 
 def test_a_running_job_picks_up_new_files_and_keeps_the_highest_seq(spark, store, tmp_path):

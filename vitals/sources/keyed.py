@@ -131,13 +131,14 @@ def _fold(store: Store, table: KeyedTable, tag: str | None) -> None:
     """Fold the newest writes into one, from the oldest on that the later ones have outgrown.
 
     A large write is therefore rewritten only after as many rows have followed it, and a row a logarithmic number
-    of times in all.
+    of times in all. Withdrawn keys are forgotten once no version remains, or can still come, that they have to hide.
     """
     sizes = list(_sizes(store, table).items())
     for first, (_, rows) in enumerate(sizes[: max(len(sizes) - FOLD_AT + 1, 0)]):
         if rows <= sum(later for _, later in sizes[first + 1 :]):
             folded = table.winners(table.versions(store, store.folders(table)[first:]))
-            _add_folder(store, table, folded, dict(sizes[:first]), tag)
+            needed = folded if first or table.newest else folded.where(table.present)
+            _add_folder(store, table, needed, dict(sizes[:first]), tag)
             return
 
 

@@ -33,21 +33,12 @@ WHOLE = f"{_PART}=0"
 # The partition in which a table by month may set apart the rows that the next run will replace.
 OPEN = -1
 
-# Into how many partitions `by_days_and_person` divides a span of days. It must not change under an existing store.
-PERSON_BUCKETS = 4
-
 
 def by_month(column: str = "date") -> str:
     """The partition expression that puts June 2024 into 202406."""
     return f"year({column}) * 100 + month({column})"
 
 
-def by_days_and_person(days: int, column: str = "date") -> str:
-    """The partition expression for tables that are searched by time: spans of days, by a hash of the person."""
-    span = f"floor(unix_date(CAST({column} AS DATE)) / {days})"
-    return f"{span} * {PERSON_BUCKETS} + pmod(hash(user_id), {PERSON_BUCKETS})"
-
-
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table.
@@ -207,13 +198,6 @@ class Store:
         counts = Counter(map(partition_of, self.version(table.name)["folders"]))
         return {partition for partition, folders in counts.items() if folders >= least_folders}
 
-    def partitions_from(self, table: Table, rows: DataFrame) -> set[int]:
-        """In a table `by_days_and_person`, the partitions that hold these people from these rows' days on."""
-        if not (stored := self.partitions(table)):
-            return set()
-        firsts = {first % PERSON_BUCKETS: first for first in sorted(table.partitions_of(rows), reverse=True)}
-        return {partition for partition in stored if partition >= firsts.get(partition % PERSON_BUCKETS, partition + 1)}
-
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's current files."""
         return [

@@ -1,7 +1,7 @@
 """Readings, daily statistics and red-zone episodes from the stream of glucose exports."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from vitals.jobs.merges import append
 from vitals.jobs.validation import FEED_REJECTS
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
+from vitals.operators.daily import filter_dates
 from vitals.operators.rows import union_by_name
 from vitals.operators.temporal import PERSON_INSTANT, merge_intervals
 from vitals.period import Period
@@ -21,7 +22,7 @@ from vitals.session import cached, run_together
 from vitals.sources.feeds import Feeds
 from vitals.sources.keyed import KeyedTable, lookup, upsert
 from vitals.sources.schemas import typed
-from vitals.sources.store import Store, Table, by_days_and_person, by_month
+from vitals.sources.store import Store, by_month
 from vitals.sources.tables import DAY_COLUMNS
 from vitals.streaming.sink import ALLOWED_LATENESS_DAYS, DAYS_LATE, batch_tag, start
 
@@ -73,12 +74,13 @@ LIVE_GLUCOSE_DAYS = KeyedTable(
 # How many of a person's readings were not on time, by the day on which they landed.
 LIVE_OFF_TIME_READINGS = KeyedTable("live_off_time_readings", {**DAY_COLUMNS, "readings": "BIGINT"})
 
-LIVE_GLUCOSE_SPIKES = Table(
+# Episodes are keyed by their end. However long they are, those that a reading can reach end at most a gap before it.
+LIVE_GLUCOSE_SPIKES = KeyedTable(
     "live_glucose_spikes",
     {"user_id": "BIGINT", **typed("TIMESTAMP_NTZ", "start_ts end_ts"), "readings": "BIGINT", "peak_glucose": "DOUBLE"},
-    key=("user_id", "start_ts"),
-    partition=by_days_and_person(7, "end_ts"),
-    gathered=True,
+    key=(*PERSON_DAY, "end_ts"),
+    bookkeeping={"date": "DATE"},
+    present="readings IS NOT NULL",
 )
 
 
@@ -142,29 +144,36 @@ def _episodes_within_days(high_readings: DataFrame) -> DataFrame:
     return merge_intervals(points, PERSON_DAY, EPISODE_GAP, **_EPISODE_MEASURES).drop("date")
 
 
-def _partitions_in_reach(store: Store, pieces: DataFrame) -> set[int]:
-    """The partitions of the stored episodes that the new pieces may extend or join."""
+def _episodes_in_reach(store: Store, pieces: DataFrame) -> DataFrame:
+    """The stored episodes that the new pieces may extend or join. Only their people's are read, from their days on."""
     gap = interval(EPISODE_GAP)
     reach = summarise(pieces, PERSON, earliest=f"min(start_ts) - {gap}", latest=f"max(end_ts) + {gap}")
-    recent = store.partitions_from(LIVE_GLUCOSE_SPIKES, project(reach, *PERSON, end_ts="earliest"))
-    stored = store.read(LIVE_GLUCOSE_SPIKES, recent).join(reach, list(PERSON))
-    return LIVE_GLUCOSE_SPIKES.partitions_of(stored.where("end_ts > earliest AND start_ts < latest"))
+    first_day = project(pieces, day_of(f"min(start_ts) - {gap}")).first()[0] or date.max
+    recent = filter_dates(lookup(store, LIVE_GLUCOSE_SPIKES, pieces), first_day)
+    return recent.join(reach, list(PERSON)).where("end_ts > earliest AND start_ts < latest").drop("earliest", "latest")
+
+
+def _changed_episodes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The episodes that hold a new piece, and a row without readings for each stored end that is now inside one."""
+    known = union_by_name([derive(stored, stored_end="end_ts"), pieces])
+    origins = {"stored_ends": "collect_list(stored_end)", "has_new_piece": "any(stored_end IS NULL)"}
+    episodes = merge_intervals(known, PERSON, EPISODE_GAP, **_EPISODE_MEASURES, **origins).where("has_new_piece")
+    ends = project(episodes, "*", any_end="explode(array_union(stored_ends, array(end_ts)))")
+    return derive(ends, readings="IF(any_end = end_ts, readings, NULL)", end_ts="any_end", date=day_of("any_end"))
 
 
 def keep_spikes(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep the episodes of on-time readings above the range in `LIVE_GLUCOSE_SPIKES`, open ones included.
 
     A session window would show an episode only once the week's watermark had passed it. Episodes can be merged, so
-    each batch finds its own, day by day, and merges them with the stored ones that they can reach. Those
-    are filed by their end, so however long they are, they lie in the batch's own weeks or later ones.
+    each batch finds its own, day by day, merges them with the stored ones that they can reach, and writes only those
+    that change.
     """
     high = glucose_readings(feeds("glucose_export"), period).where(f"{_ON_TIME} AND glucose > {RANGE_HIGH}")
 
     def apply(readings: DataFrame, batch: int) -> None:
         with cached(_episodes_within_days(readings)) as pieces:
-            reached = _partitions_in_reach(store, pieces)
-            known = store.read(LIVE_GLUCOSE_SPIKES, reached).unionByName(pieces)
-            episodes = merge_intervals(known, PERSON, EPISODE_GAP, **_EPISODE_MEASURES)
-            store.write(LIVE_GLUCOSE_SPIKES, episodes, replacing=reached, tag=batch_tag(batch))
+            changes = _changed_episodes(_episodes_in_reach(store, pieces), pieces)
+            upsert(store, LIVE_GLUCOSE_SPIKES, changes, batch_tag(batch))
 
     return start(project(high, *PERSON_INSTANT, "glucose"), store, LIVE_GLUCOSE_SPIKES.name, apply, every)
