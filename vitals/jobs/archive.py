@@ -12,15 +12,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vitals.functions.sql import literal, struct
+from vitals.functions.sql import array, literal, struct
+from vitals.functions.times import day_of
 from vitals.jobs import merges
 from vitals.jobs.refresh import ALL_STEPS, LOOKBACK_DAYS, RAW_DATES, Report, Step, refresh
-from vitals.operators import PERSON
+from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, derive_once, project, summarise
 from vitals.operators.observing import Observed
 from vitals.operators.rows import dedup_latest, salted_join, union_by_name
 from vitals.period import Period
-from vitals.plans.sleep import SLEEP, SLEEP_DATE
+from vitals.plans.sleep import SLEEP, SLEEP_DATE, WAKE_TIME, first_wake_times
 from vitals.session import Scratch, cached, run_together
 from vitals.sources import tables
 from vitals.sources.feeds import Feeds, parquet_feeds, streamed_feeds
@@ -55,9 +56,18 @@ ARCHIVES = {
 }
 
 # All rows of a sleep and its recoveries are filed under the latest date that any of its versions has had, so that a
-# correction which moves a sleep is always fetched together with the version that it replaces.
-SLEEP_DATES = KeyedTable(
-    "archived_sleep_dates", {"user_id": "BIGINT", "sleep_id": "STRING", "date": "DATE"}, SLEEP, located_by=SLEEP
+# correction which moves a sleep is always fetched together with the version that it replaces. `seq` and `wake_ts`
+# are those of its newest version.
+_SLEEP_COLUMNS = {"user_id": "BIGINT", "sleep_id": "STRING", "date": "DATE", "wake_ts": "TIMESTAMP_NTZ"}
+SLEEP_DATES = KeyedTable("archived_sleep_dates", {**_SLEEP_COLUMNS, "seq": "BIGINT"}, SLEEP, located_by=SLEEP)
+
+# Sleeps by the day on which they end. A wrong or unreadable start can file their raw rows anywhere.
+WAKE_TIMES = KeyedTable(
+    "archived_wake_times",
+    _SLEEP_COLUMNS,
+    key=(*PERSON_DAY, "sleep_id"),
+    located_by=PERSON_DAY,
+    present="wake_ts IS NOT NULL",
 )
 
 _NIGHT_FEEDS = ("sleeps", "recoveries")
@@ -102,12 +112,20 @@ class Archive:
         options = {"replacing": replacing, "tag": tag, "is_open": "date >= cut", "observe": total}
         self.store.write(ARCHIVES[feed], self._with_cut(feed, rows), **options)
 
+    def _move_wake_times(self, sleeps: DataFrame) -> None:
+        """Enter each changed `wake_ts` under its day, and withdraw the sleep from the day of its `old_wake_ts`."""
+        days = f"explode(array_distinct(array_compact({array(map(day_of, ('wake_ts', 'old_wake_ts')))})))"
+        changed = project(sleeps.where("wake_ts IS DISTINCT FROM old_wake_ts"), *SLEEP, "wake_ts", date=days)
+        upsert(self.store, WAKE_TIMES, derive(changed, wake_ts=f"IF({day_of('wake_ts')} = date, wake_ts, NULL)"))
+
     def _add_nights(self, landed: Mapping[str, DataFrame], tag: str) -> None:
         """File sleeps and recoveries, and move the earlier rows of those sleeps whose date has risen."""
-        sleeps, recoveries = project(landed["sleeps"], *SLEEP, date=SLEEP_DATE), project(landed["recoveries"], *SLEEP)
-        named = union_by_name([sleeps, recoveries])
-        dates = union_by_name([named, derive(lookup(self.store, SLEEP_DATES, named), filed="date", known="true")])
-        latest = summarise(dates, SLEEP, latest="max(date)", filed="max(filed)", known="any(known)")
+        sleeps = project(landed["sleeps"], *SLEEP, "seq", date=SLEEP_DATE, wake_ts=WAKE_TIME)
+        named = union_by_name([sleeps, project(landed["recoveries"], *SLEEP)])
+        stored = derive(lookup(self.store, SLEEP_DATES, named), filed="date", known="true", old_wake_ts="wake_ts")
+        before = {name: f"max({name})" for name in ("filed", "known", "old_wake_ts")}
+        now = {"latest": "max(date)", "wake_ts": "max_by(wake_ts, seq)", "seq": "max(seq)"}
+        latest = summarise(union_by_name([named, stored]), SLEEP, **before, **now)
         with cached(latest):
             moved = project(latest.where("known AND latest IS DISTINCT FROM filed"), *PERSON, cut="filed").distinct()
             reached = {OPEN} if moved.where("cut IS NULL").isEmpty() else {OPEN, UNDATED}
@@ -116,6 +134,7 @@ class Archive:
                 rows = union_by_name([self.store.read_stored(ARCHIVES[feed], replacing), new])
                 dated = salted_join(rows, project(latest, *SLEEP, "latest"), SLEEP, "seq", "left")
                 self._file(feed, derive(dated, date="coalesce(latest, date)"), replacing, tag)
+            self._move_wake_times(latest)
             # This comes last, so that a repeated load finds the same sleeps moved.
             upsert(self.store, SLEEP_DATES, derive(latest, date="latest"))
 
@@ -162,6 +181,10 @@ class Archive:
         folders = [f"{home}/{row.folder}" for row in reached.select("folder").distinct().collect()]
         return dedup_latest(self._with_cut(feed, self.store.read_folders(table, folders)).where("date >= cut"), ["seq"])
 
+    def wake_times(self, days: DataFrame) -> DataFrame:
+        """The first `wake_ts` on some people's days. No raw sleep is read, and no day that nobody asks for."""
+        return first_wake_times(lookup(self.store, WAKE_TIMES, days, their_dates=True))
+
     def fetch(self, scratch: Scratch) -> dict[str, DataFrame]:
         """Keep `from_cuts` of every feed, and log and record how many rows are archived and were fetched."""
 
@@ -181,17 +204,26 @@ class Archive:
     ) -> Report:
         """Refresh the store: the tables in `SUPPLIES` from a fetch, and the others from the whole `feeds`.
 
-        The tables of the `unarchived` feeds fail with those errors, and stay as they were.
+        Daily glucose takes its wake times from the archive too, so none of the archived `feeds` is opened. The
+        tables of the `unarchived` feeds fail with those errors, and stay as they were.
         """
+
+        def require(feed: str) -> None:
+            if unarchived and feed in unarchived:
+                raise unarchived[feed]
+
         with Scratch(self.store.spark, "fetched") as scratch:
             fetched = self.fetch(scratch)
 
             def recent(feed: str) -> DataFrame:
-                if unarchived and feed in unarchived:
-                    raise unarchived[feed]
+                require(feed)
                 return project(fetched[feed], *FEED_COLUMNS[feed])
 
-            return refresh(feeds, self.store, self.period, steps, recent)
+            def woken(days: DataFrame) -> DataFrame:
+                require("sleeps")
+                return self.wake_times(scratch.keep(days))
+
+            return refresh(feeds, self.store, self.period, steps, recent, woken)
 
 
 def last_fetch(store: Store) -> dict | None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitals.functions.sql import array, literal, struct
 from vitals.jobs import merges, publish, validation
-from vitals.operators import PERSON
+from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
 from vitals.operators.incremental import freeze_stale, fresh_increment, superseded_rows
 from vitals.period import Period
@@ -56,6 +56,9 @@ STALE_EXPORTS = Table("stale_glucose_exports", {"user_id": "BIGINT"}, key=PERSON
 
 _RUNS = "_runs"
 
+# Gives the wake times of some people's days.
+type WakeTimes = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -67,6 +70,7 @@ class Run:
     number: int
     table_names: frozenset[str]
     recent: Feeds
+    woken: WakeTimes | None
 
     @property
     def tag(self) -> str:
@@ -86,6 +90,12 @@ class Run:
 
         return Cleaned(from_cut, self.period)
 
+    def wake_times(self, readings: DataFrame, cuts: DataFrame) -> DataFrame:
+        """Wake times, at least of the days with readings that the cuts let in."""
+        if self.woken is None:
+            return self.fresh.wake_times
+        return self.woken(fresh_increment(project(readings, *PERSON_DAY).distinct(), cuts))
+
     def current(self, table: Table) -> DataFrame:
         """A table as it is stored, even if this run failed to update it; one that is no part of the run is derived."""
         return self.store.read(table) if table.name in self.table_names else self.fresh.read(table)
@@ -156,16 +166,18 @@ def readings_for(store: Store, days: DataFrame) -> DataFrame:
 
 def _extend_if_current(run: Run, table: Table) -> None:
     """Glucose exports are made by hand. People without one from today are reported and keep what is stored."""
-    export, wake_times = run.feeds("glucose_export"), run.fresh.wake_times
+    export = run.feeds("glucose_export")
     cuts, readings = run.lookback_cuts(table), run.current(tables.GLUCOSE_READINGS)
     with Scratch(run.store.spark, "glucose-cuts") as scratch:
         if run.store.partitions(table):
             cuts = scratch.keep(freeze_stale(cuts, export, run.period.today))
             run.store.write(STALE_EXPORTS, cuts.where("cut IS NULL"), tag=run.tag)
             logger.info("Skipped %d people whose glucose export is stale.", run.store.read(STALE_EXPORTS).count())
-            wake_times = scratch.keep(fresh_increment(wake_times, cuts))
+            wake_times = scratch.keep(fresh_increment(run.wake_times(readings, cuts), cuts))
             if tables.GLUCOSE_READINGS.name in run.table_names:
                 readings = readings_for(run.store, wake_times)
+        else:
+            wake_times = run.wake_times(readings, cuts)
         run.replace_from(table, cuts, glucose.glucose_daily(readings, wake_times))
 
 
@@ -253,17 +265,23 @@ def last_run(store: Store) -> dict | None:
 
 
 def refresh(
-    feeds: Feeds, store: Store, period: Period, steps: Sequence[Step] = ALL_STEPS, recent: Feeds | None = None
+    feeds: Feeds,
+    store: Store,
+    period: Period,
+    steps: Sequence[Step] = ALL_STEPS,
+    recent: Feeds | None = None,
+    woken: WakeTimes | None = None,
 ) -> Report:
     """Bring a store up to `period.today`, and record the outcome in its run log.
 
     Args:
         steps: The tables to refresh; by default all twelve.
         recent: Feeds that need hold only each person's rows from their cut on, for the tables that look back.
+        woken: Where daily glucose finds its wake times; by default they are derived from all raw sleeps.
     """
     previous = last_run(store)
     names = frozenset(step.table.name for step in steps)
-    run = Run(feeds, store, period, previous["number"] + 1 if previous else 1, names, recent or feeds)
+    run = Run(feeds, store, period, previous["number"] + 1 if previous else 1, names, recent or feeds, woken)
     failed = _run_steps(run, steps)
     report = Report(run.number, tuple(step.table.name for step in steps if step.table.name not in failed), failed)
     messages = {name: str(error) for name, error in failed.items()}

@@ -34,7 +34,7 @@ VITALS = {
 
 SLEEP_DATE = sleep_day(to_local_time("start_utc", "timezone_offset"))
 
-_WAKE_TIME = f"IF(NOT nap, {to_local_time('end_utc', 'timezone_offset')}, NULL)"
+WAKE_TIME = f"IF(NOT nap, {to_local_time('end_utc', 'timezone_offset')}, NULL)"
 
 
 def flat_sleeps(sleeps: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def sleep_versions(sleeps: DataFrame, period: Period) -> DataFrame:
         sleep_time=time_of_day("local_start"),
         **_SCORES,
         **_STAGES,
-        wake_ts=_WAKE_TIME,
+        wake_ts=WAKE_TIME,
     )
 
 
