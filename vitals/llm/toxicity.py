@@ -1,8 +1,9 @@
 """Scoring texts for toxicity after their disguises are undone.
 
-A few words make a text toxic, however long it is. The score is therefore a logistic regression on which cues the
-restored text contains. A cue is a word or the start of longer words, and none can lower the score, so padding an
-insult with harmless prose does not hide it.
+A few words make a text toxic, however long it is. The score is therefore a logistic regression on how many different
+words of the restored text carry each cue. A cue is a word or the start of longer words, and none can lower the score.
+Long texts meet cues by chance, so a cue counts up to five times in a text of few different words, and never less than
+once: padding with harmless prose takes away only that bonus.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ _STEM_BYTES = range(3, 9)
 _LEAST_TOXIC_TEXTS = 2
 _LEAST_PRECISION = 0.5
 _STEPS = 400
+# A cue's bonus in the shortest texts, and the number of different words at which half of it is left.
+_SHORT_TEXT_BONUS = 4
+_HALF_BONUS_WORDS = 100
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,9 +51,22 @@ def _present(owner: np.ndarray, numbers: np.ndarray, columns: np.ndarray, texts:
     return Ragged(cells % width, np.searchsorted(cells // width, np.arange(texts + 1)))
 
 
-def _cues_in(restored: pa.Array, cues: np.ndarray) -> Ragged:
+def _cues_in(restored: pa.Array, cues: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Each text's cues, once for every different word that carries them, and how much a cue counts in that text."""
     owner, numbers, keys = _word_features(restored)
-    return _present(owner, numbers, find_sorted(cues, keys), len(restored))
+    owner, numbers = np.divmod(dense_codes(owner * len(keys) + numbers)[1], len(keys))
+    columns = find_sorted(cues, keys)
+    telling = (columns >= 0).any(axis=1)[numbers]
+    of_words = columns[numbers[telling]]
+    holders = np.repeat(owner[telling], (of_words >= 0).sum(axis=1))
+    found = Ragged(of_words[of_words >= 0], np.searchsorted(holders, np.arange(len(restored) + 1)))
+    different_words = np.bincount(owner, minlength=len(restored))
+    return found, 1 + _SHORT_TEXT_BONUS / (1 + different_words / _HALF_BONUS_WORDS)
+
+
+def _evidence(restored: pa.Array, cues: np.ndarray) -> pa.Array:
+    found, emphasis = _cues_in(restored, cues)
+    return pa.StructArray.from_arrays([found.to_lists(), emphasis], ["cues", "emphasis"])
 
 
 @dataclass(frozen=True)
@@ -62,8 +79,8 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        found = _cues_in(self.characters.restore(texts), self.cues)
-        evidence = np.bincount(owners(found.offsets), self.weights[found.values], len(texts))
+        found, emphasis = _cues_in(self.characters.restore(texts), self.cues)
+        evidence = emphasis * np.bincount(owners(found.offsets), self.weights[found.values], len(texts))
         return pa.array(1 / (1 + np.exp(-self.bias - evidence)))
 
 
@@ -88,16 +105,19 @@ def _choose_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return cues["feature"].to_numpy(), cues["strength"].to_numpy()
 
 
-def _fit_weights(found: Ragged, toxic: np.ndarray, strengths: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _fit_weights(
+    found: Ragged, emphasis: np.ndarray, toxic: np.ndarray, strengths: np.ndarray, penalty: float
+) -> tuple[np.ndarray, float]:
     """Logistic regression with weights of zero or more, by projected Adam. Surer cues are penalised less."""
     owner, ridge = owners(found.offsets), np.append(penalty / strengths**2, 0.0)
     parameters, mean, spread = np.zeros((3, len(ridge)))
     for step in range(_STEPS):
-        logits = parameters[-1] + np.bincount(owner, parameters[found.values], len(toxic))
+        logits = parameters[-1] + emphasis * np.bincount(owner, parameters[found.values], len(toxic))
         errors = 1 / (1 + np.exp(-logits)) - toxic
         # One clean text without cues is imagined, a tenth of which is toxic, so that any labels give a finite bias.
         bias_error = errors.sum() + 1 / (1 + np.exp(-parameters[-1])) - 0.1
-        gradient = np.append(np.bincount(found.values, errors[owner], len(strengths)), bias_error) + ridge * parameters
+        cue_errors = np.bincount(found.values, (emphasis * errors)[owner], len(strengths))
+        gradient = np.append(cue_errors, bias_error) + ridge * parameters
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.95 * spread + 0.05 * gradient**2
         parameters -= 0.2 * (1 - step / _STEPS) * mean / (np.sqrt(spread) + 1e-9)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
@@ -126,10 +146,11 @@ def fit_toxicity(
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = scratch.keep(texts.select(restored_text("text", characters).alias("text"), "toxic").distinct())
         cues, strengths = _choose_cues(examples)
-        cues_in = text_function(lambda restored: _cues_in(restored, cues).to_lists(), "array<long>")
-        table = examples.select(cues_in("text").alias("cues"), "toxic").limit(max_examples).toArrow()
-    found, toxic = Ragged.from_lists(table["cues"].combine_chunks()), table["toxic"].to_numpy()
-    return ToxicityModel(characters, cues, *_fit_weights(found, toxic, strengths, penalty))
+        evidence = text_function(lambda some: _evidence(some, cues), "struct<cues: array<long>, emphasis: double>")
+        table = examples.select(evidence("text").alias("seen"), "toxic").limit(max_examples).toArrow().flatten()
+    found, emphasis = Ragged.from_lists(table["seen.cues"].combine_chunks()), table["seen.emphasis"].to_numpy()
+    weights, bias = _fit_weights(found, emphasis, table["toxic"].to_numpy(), strengths, penalty)
+    return ToxicityModel(characters, cues, weights, bias)
 
 
 def score_toxicity(
