@@ -10,7 +10,7 @@ import pytest
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, smallest_reachable
 from tests.support import frame, values
-from vitals.llm import queries
+from vitals.llm import link_counts, queries
 from vitals.llm.arrays import Ragged
 from vitals.llm.jaccard import similar_documents
 from vitals.llm.set_join import jaccard_components
@@ -37,6 +37,23 @@ def by_all_pairs(sets, threshold=THRESHOLD):
     return [(doc, len(sets[doc]), first[doc], sizes[first[doc]]) for doc in sorted(sets)]
 
 
+def links_by_all_pairs(sets, copies, threshold=THRESHOLD):
+    counts = Counter()
+    for a, b in combinations(sets, 2):
+        if links(sets[a], sets[b], threshold):
+            counts.update({a: copies[b], b: copies[a]})
+    return counts
+
+
+def counted_links(spark, sets, copies, threshold, shard_tokens):
+    rows = [(node, list(own), copies[node]) for node, own in sets.items()]
+    table = frame(spark, "node long, tokens array<long>, copies long", rows)
+    joined = [(node, first) for node, _, first, _ in by_all_pairs(sets, threshold) if node != first]
+    components = frame(spark, "node long, component long", joined)
+    with Scratch(spark, "test") as scratch, setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
+        return dict(values(link_counts.link_counts(table, components, threshold, scratch, shard_tokens)))
+
+
 def varied(draw, base, changes, universe):
     return frozenset(draw.sample(sorted(base), len(base) - draw.randint(0, changes))).union(
         draw.sample(range(universe), draw.randint(0, changes))
@@ -70,6 +87,43 @@ def test_no_link_is_lost_between_shards(spark, threshold, shard_tokens):
     assert found == expected
 
 
+def test_the_corpus_has_the_link_counts_of_a_comparison_of_all_pairs(spark, data_dir):
+    sets = {doc["doc_id"]: shingles(doc["text"]) for doc in sample_rows(data_dir, "documents")}
+    counts = links_by_all_pairs(sets, dict.fromkeys(sets, 1))
+    result = queries.jaccard_link_counts(spark, data_dir)
+    assert result.columns == ["doc_id", "n_shingles", "component_id", "component_size", "n_links"]
+    assert values(result, "doc_id", "n_links") == [(doc, counts[doc]) for doc in sorted(sets)]
+
+
+@pytest.mark.parametrize(("threshold", "shard_tokens"), [(THRESHOLD, 150), (Fraction(7, 10), 5)])
+def test_every_link_of_crowds_and_chains_counts_once_for_either_side(spark, threshold, shard_tokens):
+    draw = random.Random(shard_tokens)
+    bases = [frozenset(draw.sample(range(200), size)) for size in (20, 40, 100)]
+    sets = [varied(draw, base, len(base) // 6, universe) for base in bases for universe in (200, 9_000) * 50]
+    for _ in range(60):
+        sets.append(varied(draw, sets[-1], 5, 400))
+    sets = dict(enumerate(sets))
+    copies = {node: draw.choice([1, 1, 2, 1_000]) for node in sets}
+    expected = links_by_all_pairs(sets, copies, threshold)
+    assert len(set(expected.values())) > 100
+    assert counted_links(spark, sets, copies, threshold, shard_tokens) == expected
+
+
+def test_a_tight_crowd_is_counted_without_a_shard(spark, monkeypatch):
+    sets = {node: frozenset(range(100)) - {node % 100} | {1_000 + node} for node in range(300)}
+    monkeypatch.setattr(link_counts, "_count_in_shard", lambda *_: ())
+    assert counted_links(spark, sets, dict.fromkeys(sets, 2), THRESHOLD, 500) == dict.fromkeys(sets, 598)
+
+
+def test_link_counts_of_odd_rows(spark):
+    words = prose(1, 23).split()
+    rows = [(1, None), (2, ""), (2, ""), (3, "x"), (3, "x"), (None, "X"), (4, "alone")]
+    rows += [(length, " ".join(words[:length])) for length in (19, 20, 23)]
+    table = corpus.odd_table(spark, rows).selectExpr("*", "1 AS n_links")
+    counts = values(similar_documents(table, 4, THRESHOLD, count_links=True), "doc_id", "n_links")
+    assert counts == [(None, 2), (1, 0), (2, 0), (2, 0), (3, 2), (3, 2), (4, 0), (19, 1), (20, 2), (23, 1)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), THRESHOLD, Fraction(1)])
 def test_a_shard_gives_exactly_the_similar_residents(threshold):
     draw = random.Random(3)
@@ -109,5 +163,6 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert Counter(tuple(row)[:3] for row in result.collect()) == Counter(expected)
 
 
-def test_an_empty_table(spark):
-    assert similar_documents(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(spark, count_links):
+    assert similar_documents(documents(spark, []), count_links=count_links).collect() == []

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitals.llm.arrays import Ragged, consecutive, is_space, offsets_of, row_sums, scramble, split_runs
 from vitals.llm.frames import document_key, small_batches, text_function, text_of
 from vitals.llm.joins import spread_join
+from vitals.llm.link_counts import link_counts
 from vitals.llm.set_join import jaccard_components, reaches
 from vitals.llm.shared_keys import shared_keys
 from vitals.session import Scratch, materialize
@@ -80,6 +81,7 @@ def similar_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_tokens: int = 200_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row: its id, `n_shingles`, `component_id`, the smallest id that links lead to, and `component_size`.
 
@@ -88,6 +90,9 @@ def similar_documents(
     Jaccard similarity reaches the threshold. Every link counts, but copies and near copies are not expanded into
     pairs. `shard_tokens` changes only the cost.
 
+    `count_links` adds `n_links`, the exact number of other rows that a row links to, its copies and repeats included.
+    Unlike the components, this takes quadratic time in a crowd of loose near copies (see `link_counts`).
+
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows each get their row and count
     in `component_size`. Null ids come last, so only a component without any id has a null `component_id`. No other
     column is read or returned.
@@ -114,10 +119,20 @@ def similar_documents(
             distinct = scratch.keep(unnumbered.withColumn("node", F.monotonically_increasing_id()))
         hopeful = texts.join(distinct.where("hopeful").select("node", "first.key"), F.col("member.key") == F.col("key"))
         sets = hopeful.select("node", text_function(listed, "array<long>")("text").alias("tokens"))
-        components = jaccard_components(scratch.keep(sets.dropDuplicates(["node"])), threshold, scratch, shard_tokens)
-        groups = spread_join(members, _with_group(distinct, components, scratch), "set", "copies", spread="member")
+        sets = scratch.keep(sets.dropDuplicates(["node"]))
+        components = jaccard_components(sets, threshold, scratch, shard_tokens)
+        if count_links:
+            weighted = sets.join(distinct.select("node", "copies"), "node")
+            distinct = _with_links(distinct, link_counts(weighted, components, threshold, scratch, shard_tokens))
+        by_set = _with_group(distinct, components, scratch)
+        groups = spread_join(members, by_set, "set", "copies", spread="member")
         columns = F.col("member.id").alias(id_column), F.col("size").alias("n_shingles")
-        return materialize(groups.select(*columns, "component_id", "component_size"), "jaccard-groups")
+        return materialize(groups.select(*columns, *by_set.drop("set", "copies").columns), "jaccard-groups")
+
+
+def _with_links(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    own_copies = F.when(F.col("set.alone").isNull(), F.col("copies") - 1).otherwise(0)
+    return distinct.join(links, "node", "left").withColumn("n_links", own_copies + F.zeroifnull("links")).drop("links")
 
 
 def _with_group(distinct: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
@@ -127,4 +142,5 @@ def _with_group(distinct: DataFrame, components: DataFrame, scratch: Scratch) ->
         F.min("first")["id"].alias("component_id"), F.sum("copies").alias("component_size"), F.count("*").alias("nodes")
     )
     placed = spread_join(labelled, scratch.keep(groups), "component", uses="nodes", spread="node")
-    return scratch.keep(placed.select("set", "copies", "component_id", "component_size"))
+    counts = {"n_links"}.intersection(placed.columns)
+    return scratch.keep(placed.select("set", "copies", "component_id", "component_size", *counts))

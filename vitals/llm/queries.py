@@ -27,6 +27,7 @@ SOURCE_WEIGHTS = mixing.cycling_weights((1, 2, 3))
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PASSAGE_WORDS = 50
+JACCARD_RULE = {"shingle_words": 4, "threshold": Fraction(85, 100)}
 END_ID = 2
 FOLDS = 5
 
@@ -122,7 +123,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of four-word shingles, and the smallest id that links of 85% similarity lead to."""
-    return jaccard.similar_documents(_texts(spark, data_dir), shingle_words=4, threshold=Fraction(85, 100))
+    return jaccard.similar_documents(_texts(spark, data_dir), **JACCARD_RULE)
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `jaccard_groups`, with the number of documents that each one links to directly."""
+    return jaccard.similar_documents(_texts(spark, data_dir), **JACCARD_RULE, count_links=True)
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from vitals.llm.skip_index import SkipIndex
 from vitals.session import Scratch
 
 _LINKS = pa.schema({"node": pa.int64(), "component": pa.int64()})
-_SHARD = ("pivot", "part")
+SHARD = ("pivot", "part")
 # Each resident is checked against all others, so their number is bounded as well as their tokens.
 _SHARD_SETS = 128
 
@@ -41,8 +41,8 @@ def jaccard_components(
     one shard holds, changes only the cost. That is quadratic, though spread over tasks, only for a crowd of sets
     which stay just short of the threshold although their rarest tokens agree.
     """
-    ordered = scratch.keep(_rarest_first(sets, threshold, scratch))
-    postings = _prefix_postings(ordered, threshold)
+    ordered = scratch.keep(rarest_first(sets, threshold, scratch))
+    postings = prefix_postings(ordered, threshold)
     followers = scratch.keep(_with_pivot(postings, scratch))
     needed = F.ceil(F.greatest(F.sum("size") / shard_tokens, F.count("*") / _SHARD_SETS))
     parts = F.least(F.count("*"), needed).alias("parts")
@@ -56,13 +56,13 @@ def jaccard_components(
 
     labelled = homes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = scratch.keep(ordered.join(labelled, "node"))
-    visits = scratch.keep(_visits(_prefix_postings(placed, threshold), threshold, scratch))
-    visited = homes.join(visits.select(*_SHARD).distinct(), list(_SHARD))
-    further = scratch.keep(_links(visited, visits, placed.drop(*_SHARD), threshold, among_residents=False))
+    visits = scratch.keep(_visits(prefix_postings(placed, threshold), threshold, scratch))
+    visited = homes.join(visits.select(*SHARD).distinct(), list(SHARD))
+    further = scratch.keep(_links(visited, visits, placed.drop(*SHARD), threshold, among_residents=False))
     return connected_components(components.union(further), scratch) if further.count() else components
 
 
-def _rarest_first(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def rarest_first(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The sets that share enough tokens to link at all: `size`, those `tokens` in order, and how `typical` they are."""
     held = sets.select("node", F.size("tokens").cast("long").alias("size"), "tokens")
     held = held.select("node", "size", F.explode("tokens").alias("token"))
@@ -75,7 +75,7 @@ def _rarest_first(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     return ordered.where(reaches(F.size("tokens"), F.col("size"), threshold))
 
 
-def _prefix_postings(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+def prefix_postings(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each `token` that can be a set's first in common with a similar set, with its `reach`."""
     least = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}")
     prefix = F.slice("tokens", 1, (F.size("tokens") - least + 1).cast("int"))
@@ -97,7 +97,7 @@ def _visits(postings: DataFrame, threshold: Fraction, scratch: Scratch) -> DataF
 
     Of two such sets at least one lies outside the largest component in their token's list, so only those look.
     """
-    shard = F.struct(*_SHARD)
+    shard = F.struct(*SHARD)
     by_component = postings.groupBy("token", "component").agg(
         F.count("*").alias("entries"), F.min(F.xxhash64(shard)).alias("low"), F.max(F.xxhash64(shard)).alias("high")
     )
@@ -109,7 +109,14 @@ def _visits(postings: DataFrame, threshold: Fraction, scratch: Scratch) -> DataF
     unsettled = scratch.keep(lists.where("unsettled").drop("unsettled"))
     entries = postings.select("token", "node", "component", "size", "reach", shard.alias("home"))
     entries = scratch.keep(spread_join(entries, unsettled, "token", uses="entries", spread="node"))
+    return unskipped_shards(entries.withColumn("looks", F.col("component") != F.col("main")), threshold, scratch)
 
+
+def unskipped_shards(entries: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """For each `node` whose entries are marked `looks`, the shards but its `home` whose blocks it cannot skip.
+
+    A block is skipped if it holds only the node's own `component`, or if sizes and positions rule out a link.
+    """
     # An entry can serve only partners up to this size; one further back in its set serves smaller ones.
     share, whole = threshold.as_integer_ratio()
     serves = F.expr(f"reach * {share + whole}L DIV {share} - size")
@@ -117,10 +124,9 @@ def _visits(postings: DataFrame, threshold: Fraction, scratch: Scratch) -> DataF
         F.min("size").alias("smallest"),
         F.max(serves).alias("serves"),
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"),
-        F.count_if(F.col("component") != F.col("main")).alias("lookers"),
+        F.count_if("looks").alias("lookers"),
     )
-    lookers = entries.where("component != main")
-    met = _each_with_each(lookers, scratch.keep(blocks), scratch).where(
+    met = _each_with_each(entries.where("looks"), scratch.keep(blocks), scratch).where(
         (F.col("shard") != F.col("home"))
         & ~F.col("component").eqNullSafe(F.col("only"))
         & (F.col("size") <= F.col("serves"))
@@ -150,7 +156,7 @@ def _links(
 
     def over_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
-        for _, pieces in groupby(_pieces(batches), key=lambda piece: [piece[name][0] for name in _SHARD]):
+        for pieces in by_shard(batches):
             for link in _shard_links(pieces, threshold, among_residents):
                 links.append(dict(zip(_LINKS.names, link, strict=True)))
                 if len(links) == 10_000:
@@ -160,17 +166,22 @@ def _links(
 
     members = homes.withColumn("visitor", F.lit(0)).unionByName(visits.withColumn("visitor", F.lit(1)))
     filled = members.join(sets.select("node", "component", "size", "tokens"), "node")
-    shards = filled.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "visitor")
+    shards = filled.repartition(*SHARD).sortWithinPartitions(*SHARD, "visitor")
     return shards.mapInArrow(over_shards, "node long, component long")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut wherever the shard changes or its visitors begin."""
     for batch in batches:
-        borders = np.unique(np.concatenate([run_offsets(batch[name].to_numpy()) for name in (*_SHARD, "visitor")]))
+        borders = np.unique(np.concatenate([run_offsets(batch[name].to_numpy()) for name in (*SHARD, "visitor")]))
         yield from (batch[start:stop] for start, stop in pairwise(borders.tolist()))
 
 
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Each shard's pieces of the sorted batches. No piece holds both residents and visitors."""
+    return (pieces for _, pieces in groupby(_pieces(batches), key=lambda piece: [piece[name][0] for name in SHARD]))
+
+
 def _shard_links(pieces: Iterator[pa.RecordBatch], threshold: Fraction, among_residents: bool) -> Iterator[tuple]:
     roles = groupby(pieces, key=lambda piece: piece["visitor"][0])
     residents = pa.concat_batches(list(next(roles)[1]))
