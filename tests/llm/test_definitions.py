@@ -11,6 +11,7 @@ from vitals.llm import definitions, queries
     ("query", "sql"),
     [
         pytest.param(queries.jaccard_groups, definitions.JACCARD_GROUPS, id="jaccard"),
+        pytest.param(queries.jaccard_link_counts, definitions.JACCARD_LINK_COUNTS, id="link counts"),
         pytest.param(queries.phrase_collocations, definitions.PHRASE_COLLOCATIONS, id="collocations"),
         pytest.param(queries.infilling_examples, definitions.INFILLING_EXAMPLES, id="infilling"),
     ],

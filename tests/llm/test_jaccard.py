@@ -87,14 +87,6 @@ def test_no_link_is_lost_between_shards(spark, threshold, shard_tokens):
     assert found == expected
 
 
-def test_the_corpus_has_the_link_counts_of_a_comparison_of_all_pairs(spark, data_dir):
-    sets = {doc["doc_id"]: shingles(doc["text"]) for doc in sample_rows(data_dir, "documents")}
-    counts = links_by_all_pairs(sets, dict.fromkeys(sets, 1))
-    result = queries.jaccard_link_counts(spark, data_dir)
-    assert result.columns == ["doc_id", "n_shingles", "component_id", "component_size", "n_links"]
-    assert values(result, "doc_id", "n_links") == [(doc, counts[doc]) for doc in sorted(sets)]
-
-
 @pytest.mark.parametrize(("threshold", "shard_tokens"), [(THRESHOLD, 150), (Fraction(7, 10), 5)])
 def test_every_link_of_crowds_and_chains_counts_once_for_either_side(spark, threshold, shard_tokens):
     draw = random.Random(shard_tokens)

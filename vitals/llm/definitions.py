@@ -2,7 +2,7 @@
 
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-JACCARD_GROUPS = rf"""
+_JACCARD_STEPS = rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), sets AS (
@@ -22,11 +22,18 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+), grouped AS (
+    SELECT doc_id, size AS n_shingles, min(other) AS component_id, count(*) AS component_size
+    FROM sets
+    JOIN reached USING (doc_id)
+    GROUP BY doc_id, size
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM sets
-JOIN reached USING (doc_id)
-GROUP BY doc_id, size
+"""
+
+JACCARD_GROUPS = f"{_JACCARD_STEPS} SELECT * FROM grouped"
+
+JACCARD_LINK_COUNTS = f"""{_JACCARD_STEPS}
+SELECT *, (SELECT count(*) FROM links WHERE one = doc_id AND other != doc_id) AS n_links FROM grouped
 """
 
 PHRASE_COLLOCATIONS = rf"""
