@@ -37,6 +37,38 @@ def test_csv_carries_any_text_there_and_back(spark, tmp_path):
     assert values(read_csv(spark, folder, columns)) == values(table)
 
 
+def test_a_large_file_is_split_and_gives_the_rows_that_one_task_would(spark, tmp_path, mounted):
+    columns = {"line": "STRING", "id": "INT", "date": "DATE", "x": "DOUBLE", "ts": "TIMESTAMP_NTZ", "text": "STRING"}
+    texts = [text and text[:5_000] for text in [*AWKWARD_TEXTS, "ends in\r", f"\n{','.join(columns)}\n"]]
+    rows = [(text, n, day("03-31"), n / 7, at("03-31 02:30:00.000001"), text) for n, text in enumerate(texts * 4)]
+    table = frame(spark, ddl(columns), [*rows, (None,) * len(columns)]).coalesce(1)
+    write_csv(table.where("id < 3"), f"{mounted}/csv", columns)
+    write_csv(table.where("id >= 3 OR id IS NULL"), f"{mounted}/csv", columns, "append")
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"),
+        Scratch(spark, "test") as scratch,
+    ):
+        split = read_csv(spark, f"{mounted}/csv", columns, task_bytes=2_000, keep_in=scratch)
+        assert values(split) == values(read_csv(spark, str(tmp_path / "csv"), columns)) == values(table)
+        assert len(set(values(split.where("id >= 3").selectExpr("spark_partition_id()")))) > 1
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("text,id\n1,2\n", "header does not conform"),
+        ("id,text\none,a\n", "MALFORMED_RECORD"),
+        ("id,text\n1,a,b\n", "MALFORMED_RECORD"),
+    ],
+)
+@pytest.mark.parametrize("task_bytes", [1, 1_000])
+def test_a_file_that_breaks_its_declaration_fails_at_any_size(spark, tmp_path, task_bytes, content, complaint):
+    (tmp_path / "broken.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), {"id": "INT", "text": "STRING"}, task_bytes).collect()
+
+
 @pytest.mark.parametrize(("block_bytes", "line_end"), [(61, "\n"), (500, "\r\n")])
 def test_one_file_with_line_breaks_in_its_cells_is_read_in_many_blocks(spark, tmp_path, block_bytes, line_end):
     draw = random.Random(block_bytes)

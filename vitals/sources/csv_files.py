@@ -3,11 +3,12 @@
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitals.functions.sql import array, case, literal, struct
 from vitals.operators.columns import Columns, derive, project, require_columns, summarise
 from vitals.operators.rows import salted_join
-from vitals.session import Scratch
+from vitals.session import Scratch, materialize
 from vitals.sources.csv_records import NO_NULL_MARKER, Records, header_cells, read_records, with_cells
 from vitals.sources.schemas import ddl
 
@@ -23,6 +24,9 @@ WRITE_OPTIONS = {
 
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": NO_NULL_MARKER}
 
+# What Spark gives to one task by default.
+TASK_BYTES = 128 << 20
+
 
 def write_csv(rows: DataFrame, folder: str, columns: Columns, mode: str = "error") -> None:
     """Write the declared columns, in the declared order, with a header. `mode` is Spark's save mode."""
@@ -30,9 +34,35 @@ def write_csv(rows: DataFrame, folder: str, columns: Columns, mode: str = "error
     rows.select(*columns).write.options(**WRITE_OPTIONS).csv(folder, mode)
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-    """Read what `write_csv` wrote. A file with other headers, or a cell of the wrong type, fails the read."""
-    return spark.read.options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(folder, ddl(columns))
+def _declared_rows(records: Records, columns: Columns) -> DataFrame:
+    """The typed records below each file's first line, which has to be the declared header."""
+    if first := records.files.where("cut_off").orderBy("file").first():
+        raise ValueError(f"{first.file} ends inside a quoted cell")
+    marked = records.texts.join(project(records.files, line="first_line", is_header="true"), "line", "left")
+    conforms = f"{header_cells('lower(text)')} = {array(literal(name.lower()) for name in columns)}"
+    refusal = "raise_error(concat('CSV header does not conform to the schema in ', file))"
+    below_header = marked.where(case([("is_header IS NULL", "true"), (conforms, "false")], refusal))
+    parsed = F.from_csv("text", ddl(columns), {"escape": '"', "nullValue": NO_NULL_MARKER, "mode": "FAILFAST"})
+    return below_header.select(F.inline(F.array(parsed)))
+
+
+def read_csv(
+    spark: SparkSession, folder: str, columns: Columns, task_bytes: int = TASK_BYTES, keep_in: Scratch | None = None
+) -> DataFrame:
+    """Read what `write_csv` wrote. A file with other headers, or a cell of the wrong type, fails the read.
+
+    Cells may hold line breaks, so Spark's reader would give every file to a single task. It gets only those of up to
+    `task_bytes`, which changes the cost and not the rows. Larger ones are cut into records and parsed by many tasks at
+    once; their rows stay in the shared folder, for good or in `keep_in`.
+    """
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
+    small = reader.csv(folder, ddl(columns)).where(f"_metadata.file_size <= {task_bytes}")
+    sizes = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("length")
+    if sizes.where(f"length > {task_bytes}").isEmpty():
+        return small
+    with Scratch(spark, "csv-records") as scratch:
+        large = _declared_rows(read_records(spark, folder, scratch, above_bytes=task_bytes), columns)
+        return small.unionByName(materialize(large, "csv-rows", keep_in))
 
 
 def _layouts(records: Records, headers: list[str]) -> DataFrame:

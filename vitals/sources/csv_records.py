@@ -34,9 +34,9 @@ class Records:
     """What a folder of CSV files holds.
 
     Attributes:
-        files: Each `file` that is not empty, and whether it is `cut_off` inside a quoted cell.
+        files: Each `file` that is not empty, its `first_line`, and whether it is `cut_off` inside a quoted cell.
         texts: The `file`, `block`, `line` and `text` of every record that is not blank, in the files that are not cut
-            off. `block` and `line` order the records of a file.
+            off. `block` and `line` order the records of a file, and no two records have the same `line`.
     """
 
     files: DataFrame
@@ -64,12 +64,13 @@ def _blocks(lines: DataFrame) -> DataFrame:
         has_breaks="any(opens)",
         closing_line="min(IF(stays, NULL, line))",
     )
-    blocks = lines.select(*_BLOCK).distinct().join(steps, list(_BLOCK), "left")
+    blocks = summarise(lines, _BLOCK, first_line="min(line)").join(steps, list(_BLOCK), "left")
     chained = _composed(blocks.fillna({"opens": False, "stays": True, "has_breaks": False}), ["file"], "block")
     entered = derive(chained, inside=f"lag(from_outside, 1, false) {over(['file'], 'block')}")
     return project(
         entered,
         *_BLOCK,
+        "first_line",
         "inside",
         "closing_line",
         tangled="inside OR has_breaks",
@@ -88,12 +89,15 @@ def _reassembled(lines: DataFrame) -> DataFrame:
     return project(gathered, "file", block="parts[0].block", line="parts[0].line", text=r"array_join(parts.text, '\n')")
 
 
-def read_records(spark: SparkSession, folder: str, scratch: Scratch, only: Collection[str] | None = None) -> Records:
-    """The records of all files under a folder, or `only` of those with these values of `_metadata.file_path`.
+def read_records(
+    spark: SparkSession, folder: str, scratch: Scratch, only: Collection[str] | None = None, above_bytes: int = 0
+) -> Records:
+    """The records of a folder's files that are larger than `above_bytes`, or `only` of those with these file paths.
 
     The files are read once, by Spark's text reader. Only blocks that have a line break inside a cell are sorted.
+    Paths are spelt as in `_metadata.file_path`.
     """
-    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.file_size > {above_bytes}")
     if only is not None:
         raw = raw.where(f"_metadata.file_path IN ({', '.join(map(literal, only))})")
     quote = literal('"')
@@ -111,7 +115,7 @@ def read_records(spark: SparkSession, folder: str, scratch: Scratch, only: Colle
     whole = lines.join(blocks.where("tangled OR cut_off"), list(_BLOCK), "left_anti").drop("opens", "stays")
     records = whole.unionByName(_reassembled(lines.join(blocks.where("tangled AND NOT cut_off"), list(_BLOCK))))
     texts = derive(records, text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)").where("text != ''")
-    return Records(blocks.select("file", "cut_off").distinct(), texts)
+    return Records(summarise(blocks, ["file", "cut_off"], first_line="min_by(first_line, block)"), texts)
 
 
 def header_cells(text: str) -> str:
