@@ -102,9 +102,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
 
 def rows_scanned(rows: DataFrame) -> int:
-    """How many rows a filtered scan takes from its files."""
+    """How many rows the filtered scans of a plan without adaptive steps take from their files."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def sql_result(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:

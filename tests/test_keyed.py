@@ -97,6 +97,29 @@ def test_a_lookup_that_reaches_every_bucket_pushes_its_dates_into_the_scan(spark
         assert dates == sorted(dates)
 
 
+def test_a_large_lookup_without_dates_reads_recent_writes_and_a_page_per_old_place(spark, tmp_path, capsys):
+    by_id = KeyedTable("by_id", {"id": "BIGINT", "seq": "BIGINT"}, key=("id",), located_by=("id",), newest="seq")
+    # Of three old keys, one gets a newer version, one an older version, and one is only looked up.
+    batch = [*((-number, 1) for number in range(1, 301)), (5, 3), (6, 1)]
+    probes = frame(spark, "id long", [*((key,) for key, _ in batch), (7,), (-999,)])
+    for history in (10_000, 100_000):
+        store = Store(spark, str(tmp_path / f"of-{history}"), buckets=4)
+        upsert(store, by_id, spark.range(history).selectExpr("id", "2L AS seq"))
+        upsert(store, by_id, frame(spark, "id long, seq long", batch))
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            assert rows_scanned(lookup(store, by_id, probes)) <= len(batch) + 3 * 2 * 256
+        assert values(lookup(store, by_id, probes)) == sorted([*batch[:-1], (6, 2), (7, 2)])
+    assert values(lookup(store, by_id, spark.range(1_000)).groupBy().sum("seq")) == [(2_001,)]
+    assert values(lookup(store, by_id, spark.range(-2_000, -1_000))) == []
+    assert values(lookup(store, by_id, spark.range(-2_000, -299))) == [(-300, 1)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = lookup(store, by_id, probes)
+        found.explain()
+        shuffles = [step for step in capsys.readouterr().out.splitlines() if "Exchange" in step]
+        assert shuffles and all("hashpartitioning(wanted_" in step for step in shuffles)
+        assert found.count() == len(batch) + 1
+
+
 def test_a_tagged_or_failed_upsert_takes_effect_once(spark, store, monkeypatch):
     def lose_connection(*_, **__):
         raise OSError("made to fail")

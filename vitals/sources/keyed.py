@@ -3,11 +3,11 @@
 An upsert reads nothing and writes only its own rows, into the same buckets as the earlier versions of their keys. So
 choosing the newest version, joining to the table and folding small writes together never shuffle the stored rows, and
 a lookup opens only the buckets of its keys. Files are sorted by date first, so a batch that is large enough to reach
-every bucket still reads only its own days.
+every bucket still reads only its own days. Of a table without dates, it reads the recent writes and a few old pages.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ from vitals.functions.sql import literal
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import conform_schema, derive, project, require_columns
 from vitals.operators.observing import Observed
-from vitals.operators.rows import top_rows
+from vitals.operators.rows import top_rows, union_by_name
 from vitals.sources.schemas import ddl
 from vitals.sources.store import WHOLE, Store, Table
 
@@ -84,7 +84,7 @@ class KeyedTable(Table):
         if locators is None:
             return rows
         if len(locators) > _PAGED_PLACES:
-            return rows.where(f"locator IN ({', '.join(f'{locator}L' for locator in locators)})")
+            return rows.where(_among(locators))
         return rows.where(" OR ".join(f"(locator = {one}L AND bucket = {bucket})" for one, bucket in locators.items()))
 
     def winners(self, versions: DataFrame) -> DataFrame:
@@ -98,6 +98,10 @@ class KeyedTable(Table):
         raise TypeError(f"Table {self.name} is written by upsert alone.")
 
 
+def _among(locators: Iterable[int]) -> str:
+    return f"locator IN ({', '.join(f'{locator}L' for locator in locators)})"
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Dropping it leaves its files, and plans that have resolved it, as they are."""
@@ -157,6 +161,25 @@ def upsert(store: Store, table: KeyedTable, changes: DataFrame, tag: str | None
     _fold(store, table, tag)
 
 
+def _scans_for_many(store: Store, table: KeyedTable, wanted: DataFrame, most: int) -> list[DataFrame]:
+    """Scans for more than the `most` places that can be listed. Each wanted place has all its versions in just one.
+
+    Most places in a batch are new or were written lately, while most rows are old. Where no date tells them apart, a
+    pass over the locators alone finds the batch's oldest versions. Those are listed, and only later writes read whole.
+    """
+    folders = store.folders(table)
+    every = table.versions(store, folders)
+    if table.file_order[0] == "date" or len(folders) == 1:
+        return [every]
+    met = project(every, "written", "locator").join(wanted, F.expr("locator = wanted_locator"), "left_semi")
+    oldest = derive(met.distinct(), bucket=_bucket_of(store, "locator")).orderBy("written").take(most + 1)
+    since = oldest[most].written if len(oldest) > most else store.version(table.name)["number"] + 1
+    recent = every.where(f"written >= {since}")
+    if listed := {row.locator: row.bucket for row in oldest if row.written < since}:
+        return [recent.where(f"NOT {_among(listed)}"), table.versions(store, folders, listed)]
+    return [recent]
+
+
 def lookup(store: Store, table: KeyedTable, probes: DataFrame, their_dates: bool = False) -> DataFrame:
     """The current rows at the places of the probes, which need the columns of `located_by` in their stored types.
 
@@ -169,10 +192,16 @@ def lookup(store: Store, table: KeyedTable, probes: DataFrame, their_dates: bool
     listed = project(wanted, "wanted_locator", bucket=_bucket_of(store, "wanted_locator")).take(most + 1)
     if not listed:
         return store.read_folders(table, [])
-    rows = table.winners(table.versions(store, folders, dict(listed) if len(listed) <= most else None))
+    if len(listed) <= most:
+        scans = [table.versions(store, folders, dict(listed))]
+    else:
+        scans = _scans_for_many(store, table, wanted, most)
+    parts = [table.winners(scan).where(table.present) for scan in scans]
     if their_dates:
         dates = probes.select("date").distinct().collect()
-        rows = rows.where(f"date IN ({', '.join(literal(row.date) for row in dates)})")
+        parts = [part.where(f"date IN ({', '.join(literal(row.date) for row in dates)})") for part in parts]
     # A second equality would become a join key, and Spark would shuffle the buckets to honour it.
     meets = f"locator = wanted_locator AND {table.place} >= wanted_place AND {table.place} <= wanted_place"
-    return project(rows.where(table.present).join(wanted, F.expr(meets), "left_semi"), *table.stored_columns)
+    # A union forgets the buckets, so it comes last.
+    found = union_by_name([part.join(wanted, F.expr(meets), "left_semi") for part in parts])
+    return project(found, *table.stored_columns)
