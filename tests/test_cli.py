@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from tests.records import watch_day, workout
 from tests.support import day, table_rows, values, write_feed
 from vitals.cli import main
@@ -31,6 +33,14 @@ def test_a_stream_catches_up_and_stops(store, tmp_path):
     assert values(store.read(LIVE_WATCH_DAYS), "date", "average_stress_level") == [(day("05-01"), 30.0)]
 
 
+@pytest.mark.parametrize(
+    "job", [["watch-days", "--every", "1 second", "--follow-clock", "UTC"], ["training-load", "--follow-clock", "UTC"]]
+)
+def test_only_a_training_load_that_keeps_running_can_follow_the_clock(store, tmp_path, job):
+    with pytest.raises(SystemExit, match="only for training-load with --every"):
+        main(["stream", *job, "--input", str(tmp_path), "--store", store.root, "--today", "2024-06-30"])
+
+
 def test_only_superseded_folders_are_listed_as_unused(spark, store, capsys):
     days = table_rows(spark, BODY_DAILY, [{"date": day("05-01")}])
     store.write(BODY_DAILY, days)

@@ -281,6 +281,32 @@ def test_both_streams_of_the_load_keep_running_and_an_athlete_is_one_row_between
     assert_load_of(store, workouts, DEFAULT_PERIOD)
 
 
+def test_a_running_load_follows_the_clock_and_loses_no_workout_that_lands_at_midnight(spark, store, tmp_path):
+    workouts = []
+
+    def land(*dates, user_id):
+        numbered = enumerate(dates, len(workouts))
+        new = [workout(date, user_id=user_id, landed_at=at(date), seq=seq) for seq, date in numbered]
+        hidden = tmp_path / "workouts.parquet" / f".{user_id}"
+        write_feed(hidden, "workouts", new)
+        hidden.rename(hidden.with_name(f"{user_id}.parquet"))
+        workouts.extend(new)
+
+    def clock():
+        running.processAllAvailable()
+        assert_load_of(store, workouts, Period(day("06-10")))
+        land("05-28", "06-10", user_id=2)
+        yield from (day("06-11"), day("06-01"), day("06-12"))
+        running.processAllAvailable()
+        running.stop()
+        yield day("06-12")
+
+    land("05-01", "06-12", user_id=1)
+    running = load.keep_training_load(streamed_feeds(spark, str(tmp_path)), store, Period(day("06-10")), "0 seconds")
+    running.follow(partial(next, clock()))
+    assert_load_of(store, workouts, Period(day("06-12")))
+
+
 def test_an_athletes_state_does_not_grow_with_their_history():
     daily, at_once = Athlete(), Athlete()
     for today in range(1_000):

@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,13 @@ def _period(options: argparse.Namespace) -> Period:
     return Period(options.today, options.start, options.glucose_start)
 
 
+def _zone(name: str) -> ZoneInfo:
+    try:
+        return ZoneInfo(name)
+    except ZoneInfoNotFoundError:
+        raise argparse.ArgumentTypeError(f"{name} is not a time zone such as Europe/Madrid") from None
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     feeds, store = parquet_feeds(spark, options.input), Store(spark, options.store)
     if options.landing:
@@ -65,9 +73,15 @@ def _flatten(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.follow_clock and not (options.job == "training-load" and options.every):
+        raise SystemExit("--follow-clock is only for training-load with --every.")
     feeds = streamed_feeds(spark, options.input, options.files_per_batch)
     store = Store(spark, options.store, options.buckets)
-    STREAMS[options.job](feeds, store, _period(options), options.every).awaitTermination()
+    running = STREAMS[options.job](feeds, store, _period(options), options.every)
+    if options.follow_clock:
+        running.follow(lambda: datetime.now(options.follow_clock).date())
+    else:
+        running.awaitTermination()
     return 0
 
 
@@ -142,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="interval such as '5 minutes'; by default, catch up and stop")
     command.add_argument("--files-per-batch", type=int, help="most files of a feed in one micro-batch")
     command.add_argument("--buckets", type=int, help="buckets of a new store; by default, the shuffle partitions")
+    command.add_argument("--follow-clock", type=_zone, metavar="ZONE", help="training-load: add each day as it begins")
     command.set_defaults(run=_stream)
 
     command = commands.add_parser("query", parents=[common], help="run a query; reports also take a store as --input")

@@ -8,9 +8,12 @@ the new days from the state alone.
 
 import math
 import uuid
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
+from threading import Lock
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -78,6 +81,29 @@ def _announce(store: Store, today: date) -> None:
     _send(store, project(store.spark.range(1, numPartitions=1), days="array()", scores="array()"), -1, today)
 
 
+class _Calendar:
+    """A running job's today.
+
+    Changes that were stamped with one day but sent after the announcement of the next would fall behind the watermark
+    and be dropped. So the day stands still while a batch uses it.
+    """
+
+    def __init__(self, store: Store, today: date) -> None:
+        _announce(store, today)
+        self._store, self._today, self._lock = store, today, Lock()
+
+    def advance_to(self, today: date) -> None:
+        with self._lock:
+            if today > self._today:
+                _announce(self._store, today)
+                self._today = today
+
+    @contextmanager
+    def held(self) -> Iterator[date]:
+        with self._lock:
+            yield self._today
+
+
 def _score_changes(store: Store, scores: DataFrame, today: date) -> DataFrame:
     """One row per athlete with their new scores.
 
@@ -103,14 +129,15 @@ def _score_changes(store: Store, scores: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _keep_scores(feeds: Feeds, store: Store, period: Period, every: str | None) -> StreamingQuery:
+def _keep_scores(feeds: Feeds, store: Store, period: Period, calendar: _Calendar, every: str | None) -> StreamingQuery:
     def apply(workouts: DataFrame, batch: int) -> None:
         with cached(workouts):
             upsert(store, LIVE_ACTIVITIES, with_salt(workouts, "type, duration"))
             touched = for_every_salt(project(workouts, *PERSON_DAY).distinct())
             with cached(scored_days(lookup(store, LIVE_ACTIVITIES, touched, their_dates=True))) as scores:
                 # The changes go first: once the scores are stored, a repeated batch would find nothing to restate.
-                _send(store, _score_changes(store, scores, period.today), batch, period.today)
+                with calendar.held() as today:
+                    _send(store, _score_changes(store, scores, today), batch, today)
                 upsert(store, LIVE_DAY_SCORES, scores)
 
     versions = extract_activities(feeds("workouts"), replace(period, today=date.max), "landed_at")
@@ -133,14 +160,29 @@ def _keep_load(store: Store, every: str | None) -> StreamingQuery:
     return start(days, store, LIVE_TRAINING_LOAD.name, lambda rows, _: upsert(store, LIVE_TRAINING_LOAD, rows), every)
 
 
-def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> Chain:
+@dataclass(frozen=True)
+class RunningLoad(Chain):
+    """The two streams of the training load, which can move on to a new day without a restart."""
+
+    calendar: _Calendar
+
+    def advance_to(self, today: date) -> None:
+        """Extend everyone's load to this day. One that is not later than the job's today changes nothing."""
+        self.calendar.advance_to(today)
+
+    def follow(self, clock: Callable[[], date]) -> None:
+        """Wait for the streams to end, and meanwhile move on to each day that the clock shows."""
+        self.awaitTermination(each_second=lambda: self.advance_to(clock()))
+
+
+def keep_training_load(feeds: Feeds, store: Store, period: Period, every: str | None = None) -> RunningLoad:
     """Keep `LIVE_TRAINING_LOAD` current up to `period.today`, from workouts that land at most a week late.
 
-    Files may come in any order. Workouts dated after today are kept, and count once the job is started again with a
-    later today; an earlier one is refused.
+    Files may come in any order. Workouts dated after today are kept, and count once the running job is advanced to
+    their day or started again with it. A start with an earlier today is refused.
     """
-    _announce(store, period.today)
-    scoring = _keep_scores(feeds, store, period, every)
+    calendar = _Calendar(store, period.today)
+    scoring = _keep_scores(feeds, store, period, calendar, every)
     if every is None:
         scoring.awaitTermination()
-    return Chain(scoring, _keep_load(store, every))
+    return RunningLoad(scoring, _keep_load(store, every), calendar)

@@ -47,12 +47,13 @@ class Chain:
     feeder: StreamingQuery
     last: StreamingQuery
 
-    def awaitTermination(self) -> None:
+    def awaitTermination(self, each_second: Callable[[], None] = lambda: None) -> None:
         """Wait for the last stream to end. If either fails, the other is stopped and the error is raised."""
         try:
             while not self.last.awaitTermination(1):
                 if error := self.feeder.exception():
                     raise error
+                each_second()
         finally:
             self.stop()
 
