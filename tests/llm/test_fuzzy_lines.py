@@ -133,3 +133,22 @@ def test_odd_rows(spark):
 def test_an_empty_table(spark):
     result = remove_similar_lines(documents(spark, []))
     assert (result.columns, result.collect()) == (["doc_id", "text", "removed"], [])
+
+
+def test_a_crowd_that_fills_many_buckets_meets_its_strays_once(spark):
+    buckets, nodes, copies = 12, 120, spark.sparkContext.accumulator(0)
+
+    def link_the_lower_half_and_pairs_in_the_upper(members, tiles):
+        copies.add(len(members))
+        node, tile = members.field("node").to_numpy(), np.repeat(np.arange(len(tiles) - 1), np.diff(tiles))
+        group = np.where(node < 60, 0, node // 2)
+        return np.nonzero((group[:, None] == group) & (tile[:, None] == tile))
+
+    rows = [(bucket, node) for bucket in range(buckets) for node in range(nodes) if node != bucket + 1]
+    members = frame(spark, "bucket long, node long", rows).selectExpr("*", "1 AS weight", "true AS resident")
+    with Scratch(spark, "test") as scratch:
+        details = spark.range(nodes).toDF("node")
+        found = bucket_components(members, link_the_lower_half_and_pairs_in_the_upper, scratch, 10, 100, details)
+        linked = [(node, 0) for node in range(1, 60)] + [(node + 1, node) for node in range(60, nodes, 2)]
+        assert sorted(found.collect()) == linked
+    assert copies.value < 2 * len(rows)

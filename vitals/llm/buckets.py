@@ -4,6 +4,9 @@ A bucket that fits the capacity is verified whole, in one tile. A larger one is
 smallest node, so a crowd of near copies joins up at linear cost. The strays that then lie outside the bucket's main
 component are compared with every block. Where strays are many, the bucket's key says little about its members, and
 they are first dealt into new buckets by an exact method that looks at just them. No link is lost on any of these ways.
+
+Members with details, such as texts, are costly to copy. Their unsettled buckets are first merged by main component and
+cut into larger blocks, so a crowd is compared once, and not once for each of the many buckets that it fills.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +27,9 @@ Verifier = Callable[[pa.StructArray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _LINKS = "node long, component long"
 _MOST_GRID_ROWS = 3
+# New buckets copy a member's details dozens of times, and a grid at most twice for each of its rows.
+_MOST_MERGED_GRID_ROWS = 8
+_CAPACITIES_PER_MERGED_BLOCK = 8
 
 
 def bucket_components(
@@ -39,7 +45,7 @@ def bucket_components(
 
     Args:
         members: Has `bucket`, `node`, `weight` and `resident`. A pair is a candidate if either is a resident.
-        capacity: About what a block weighs.
+        capacity: About what a block weighs; one of merged buckets weighs eight times as much.
         batch_weight: About what one call of `verify` gets.
         details: Columns by `node`, which are attached to the members just before they are verified. They are costly
             to move, so with them the small buckets of one leader share tiles, each within the capacity.
@@ -58,10 +64,13 @@ def bucket_components(
     if not crowded.count():
         return components
 
-    labelled = _in_buckets(members, crowded).join(components, "node", "left")
+    labelled = _in_buckets(members, crowded.select("bucket", "size")).join(components, "node", "left")
     labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
-    unsettled = scratch.keep(_unsettled_buckets(labelled, capacity))
-    scattered = (F.col("grid_rows") > _MOST_GRID_ROWS) & F.lit(regroup is not None)
+    unsettled, most_rows = scratch.keep(_unsettled_buckets(labelled, capacity)), _MOST_GRID_ROWS
+    if details is not None:
+        labelled, most_rows = scratch.keep(_merged_by_main(_in_buckets(labelled, unsettled))), _MOST_MERGED_GRID_ROWS
+        unsettled = scratch.keep(_unsettled_buckets(labelled, capacity * _CAPACITIES_PER_MERGED_BLOCK))
+    scattered = (F.col("grid_rows") > most_rows) & F.lit(regroup is not None)
     further = scratch.keep(links(_in_grid(_in_buckets(labelled, unsettled.where(~scattered)))))
     if unsettled.where(scattered).count():
         nodes = scratch.keep(_in_buckets(labelled, unsettled.where(scattered)).select("node").distinct())
@@ -121,6 +130,12 @@ def _pooled(blocked: DataFrame) -> DataFrame:
     return by_node.agg(F.bool_or("resident").alias("resident"))
 
 
+def _merged_by_main(members: DataFrame) -> DataFrame:
+    """One bucket for all those with the same `main` component; it holds every pair that any of them held."""
+    by_node = members.groupBy(F.col("main").alias("bucket"), "node", "component", "weight")
+    return by_node.agg(F.bool_or("resident").alias("resident"))
+
+
 def _unsettled_buckets(labelled: DataFrame, capacity: int) -> DataFrame:
     """The buckets with several components, and their `main` one.
 
@@ -137,6 +152,7 @@ def _unsettled_buckets(labelled: DataFrame, capacity: int) -> DataFrame:
         main["component"].alias("main"),
         (strays <= residents).alias("by_strays"),
         F.least(strays, residents).alias("grid_rows"),
+        _blocks_for(F.sum("size"), F.sum("weight"), capacity).alias("blocks"),
         F.sum("size").alias("size"),
     )
     return described.where("grid_rows > 0")

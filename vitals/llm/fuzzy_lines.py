@@ -38,7 +38,7 @@ def remove_similar_lines(
     Two trimmed lines are linked if they share a MinHash band and the exact Jaccard similarity of their character
     shingles reaches the threshold. Groups are the components of those links. The default bands find 99.6% of the
     pairs at 0.8 and practically all above 0.85; equal lines always meet. Blank lines and those under `min_chars`
-    characters stay. `block_chars` bounds the text that is compared at once and does not change the result.
+    characters stay. `block_chars` sizes the blocks of text that are compared and does not change the result.
 
     Every row comes back, with its text rewritten and a column `removed`: the spans `(start, end)` of the original
     text that were cut. Null and empty texts stay as they are, and null ids come last. Rows that agree in id and text
