@@ -9,7 +9,7 @@ import pytest
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, without_spans
 from tests.support import frame
-from vitals.llm import queries
+from vitals.llm import minhash, queries
 from vitals.llm.buckets import bucket_components
 from vitals.llm.fuzzy_lines import remove_similar_lines
 from vitals.llm.minhash import Banding, rarest_shingles, shingle_sets, similar_lines
@@ -152,3 +152,19 @@ def test_a_crowd_that_fills_many_buckets_meets_its_strays_once(spark):
         linked = [(node, 0) for node in range(1, 60)] + [(node + 1, node) for node in range(60, nodes, 2)]
         assert sorted(found.collect()) == linked
     assert copies.value < 2 * len(rows)
+
+
+@pytest.mark.parametrize("joined_before", [0, 150])
+def test_a_large_tile_loses_no_link_without_a_sweep_over_all_shingles(monkeypatch, joined_before):
+    monkeypatch.delattr(minhash, "_connect_many")
+    draw = random.Random(3)
+    lines = [mutated(prose(1, 25), draw, draw.randint(1, 4))[draw.randint(0, 3) :] for _ in range(400)]
+    sets, bands = [shingles(line) for line in lines], Banding().keys(pa.array(lines))
+    known, pairs = [(0, line) for line in range(joined_before)], combinations(range(400), 2)
+    links = [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8 and (bands[a] == bands[b]).any()]
+    components = np.where(np.arange(400) < joined_before, 0, np.arange(400))
+    left, right = similar_lines(pa.array(lines), bands, components, np.array([0, 400]), shingle=5, threshold=0.8)
+    found = list(zip(left.tolist(), right.tolist(), strict=True))
+    expected = smallest_reachable(range(400), known + links)
+    assert 20 < len(set(expected.values())) < 300
+    assert smallest_reachable(range(400), known + found) == expected

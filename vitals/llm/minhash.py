@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 
-from vitals.llm.arrays import Ragged, code_points, dense_codes, offsets_of, owners, scramble, text_slices
+from vitals.llm.arrays import Ragged, code_points, consecutive, dense_codes, offsets_of, owners, scramble, text_slices
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 _EXACT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -14,6 +14,9 @@ _EXACT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_BYTES = 1 << 16
 # Up to so many lines are compared pair by pair, which is cheaper than numbering their shingles first.
 _FEW_LINES = 12
+# Among more lines than this, it pays to rule out most pairs by bitmaps first.
+_MANY_LINES = 300
+_BITS_PER_SHINGLE = 4
 
 
 def _shingle_hashes(lines: pa.Array, size: int, multiplier: np.unsignedinteger) -> Ragged:
@@ -116,7 +119,8 @@ def similar_lines(
     pairs = []
     for first, stop in pairwise(tiles.tolist()):
         shingles = [hashes.values[starts[line] : ends[line]] for line in range(first, stop)]
-        connect = _connect_few if len(shingles) <= _FEW_LINES else _connect_many
+        count = len(shingles)
+        connect = _connect_few if count <= _FEW_LINES else _connect_many if count <= _MANY_LINES else _connect_crowd
         found = connect(shingles, bands[first:stop], components[first:stop], threshold)
         pairs += [(first + a, first + b) for a, b in found]
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
@@ -185,3 +189,42 @@ def _connect_many(
             frontier += reached
             waiting, pooled, sizes = waiting[~near], pooled[np.repeat(~near, sizes)], sizes[~near]
     return pairs
+
+
+def _parities(sets: Ragged) -> np.ndarray:
+    """A bitmap for each set, as a column of words, in which every shingle flips one bit.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    bits = 64 * (_BITS_PER_SHINGLE * len(sets.values) // len(sets) // 64 + 1)
+    bitmaps = [np.packbits(np.bincount(sets[line] % bits, minlength=bits) & 1 == 1) for line in range(len(sets))]
+    return np.stack([bitmap.view(np.uint64) for bitmap in bitmaps], axis=1)
+
+
+def _connect_crowd(
+    shingles: list[np.ndarray], bands: np.ndarray, components: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
+    """Compare the lines outside the largest component with all others, exactly wherever their bitmaps allow a link."""
+    sets, universe = _as_sets(shingles)
+    groups, hopeful = dense_codes(components)[0], _could_link(sets, threshold)
+    in_main = groups == np.bincount(groups).argmax()
+    strays = np.flatnonzero(hopeful & ~in_main)
+    order = np.concatenate([strays, np.flatnonzero(hopeful & in_main)])
+    sizes, groups, bitmaps = sets.lengths[order], groups[order], _parities(sets).take(order, axis=1)
+    marked, pairs = np.zeros(universe, np.int32), []
+    for at, line in enumerate(strays.tolist()):
+        apart = np.bitwise_count(bitmaps[:, at:] ^ bitmaps[:, at, None]).sum(axis=0, dtype=np.int32)
+        both = sizes[at:] + sizes[at]
+        close = at + np.flatnonzero(((both - apart) / (both + apart) >= threshold) & (groups[at:] != groups[at]))
+        close = close[(bands[order[close]] == bands[line]).any(axis=1)]
+        if not len(close):
+            continue
+        pooled = sets.values[consecutive(sets.offsets[order[close]], sizes[close])]
+        marked[sets[line]] = 1
+        shared = np.add.reduceat(marked[pooled], offsets_of(sizes[close])[:-1], dtype=np.int32)
+        marked[sets[line]] = 0
+        near = close[shared / (sizes[at] + sizes[close] - shared) >= threshold]
+        reached, firsts = np.unique(groups[near], return_index=True)
+        pairs += [(line, other) for other in order[near[firsts]].tolist()]
+        groups[np.isin(groups, reached)] = groups[at]
+    return pairs
