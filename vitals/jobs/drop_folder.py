@@ -16,8 +16,8 @@ from vitals.operators.columns import derive, project, summarise
 from vitals.operators.rows import salted_join, union_by_name
 from vitals.period import Period
 from vitals.plans.glucose import glucose_readings
-from vitals.session import Scratch
-from vitals.sources.csv_files import scan_by_header
+from vitals.session import Scratch, even_scans
+from vitals.sources.csv_files import beside_file, scan_by_header
 from vitals.sources.landing import LANDED_NAMES, export_columns, list_files
 from vitals.sources.schemas import typed
 from vitals.sources.store import Store, Table
@@ -65,15 +65,15 @@ def _replace_readings(store: Store, files: DataFrame, lines: DataFrame, period:
     """
     name = files.select("file")
     known = store.read(DROPPED_FILES)
-    others = known.join(name, "file", "left_anti")
-    versions = union_by_name([known.join(name, "file", "left_semi"), derive(files, first_run=str(run))])
+    others, replaced = known.join(name, "file", "left_anti"), known.join(name, "file", "left_semi")
+    versions = union_by_name([replaced, derive(files, first_run=str(run))])
     reached = DROPPED_READINGS.partitions_of(versions.where("loaded IS NOT NULL"))
     store.write(DROPPED_FILES, others.unionByName(derive(versions, loaded="false")))
 
-    readings = project(glucose_readings(lines, period), *DROPPED_READINGS.columns, "file")
-    dated = salted_join(readings, files.drop("size"), ["file"], "ts, glucose")
-    kept = salted_join(store.read_stored(DROPPED_READINGS, reached), name, ["file"], "ts, glucose", "left_anti")
-    store.write(DROPPED_READINGS, kept.unionByName(dated), replacing=reached)
+    readings = project(glucose_readings(lines, period), *DROPPED_READINGS.stored_columns)
+    stored = store.read_stored(DROPPED_READINGS, reached)
+    kept = salted_join(stored, replaced.select("file"), ["file"], "ts, glucose", "left_anti")
+    store.write(DROPPED_READINGS, kept.unionByName(readings), replacing=reached)
 
     totals = summarise(
         union_by_name([readings, project(lines, "file", *PERSON).where("user_id IS NOT NULL")]),
@@ -87,14 +87,16 @@ def _replace_readings(store: Store, files: DataFrame, lines: DataFrame, period:
     store.write(DROPPED_FILES, others.unionByName(derive(recorded, last_run=str(run), loaded="true")))
 
 
-def _load(store: Store, folder: str, due: DataFrame, names: list[str], period: Period, run: int) -> None:
+def _parse(store: Store, folder: str, due: DataFrame, names: list[str], kept: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The readable ones among some due files, and their lines with the file's time. The others are reported."""
     columns, headers = export_columns("glucose_export", PERSON), LANDED_NAMES["glucose_export"]
     with Scratch(store.spark, "dropped-lines") as scratch:
         lines, problems = scan_by_header(store.spark, folder, columns, headers, scratch, only=names)
         if example := problems.first():
             logger.warning("%s %s; such files are listed in %s.", *example, UNREADABLE_FILES.name)
             store.write(UNREADABLE_FILES, store.read(UNREADABLE_FILES).unionByName(due.join(problems, "file")))
-        _replace_readings(store, due.join(problems, "file", "left_anti"), scratch.keep(lines), period, run)
+        dated = beside_file(lines, due.drop("size"), len(names), "device_time")
+        return kept.keep(due.join(problems, "file", "left_anti")), kept.keep(dated)
 
 
 def _marks(files: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def refresh_from_drop_folder(folder: str, store: Store, period: Period, files_pe
     is listed in `UNREADABLE_FILES`. People whose newest file is not from today are listed in `STALE_DROPS`.
 
     Args:
-        files_per_load: How many file names the driver holds. More files are loaded in several turns.
+        files_per_load: How many file names the driver holds. More files are parsed in turns, and stored together.
 
     Returns:
         Per `file` and person: `modified_at` in UTC; this run's `status`, which is `new`, `replaced` or `unchanged`;
@@ -116,14 +118,17 @@ def refresh_from_drop_folder(folder: str, store: Store, period: Period, files_pe
         whether that `is_current`.
     """
     run = (store.ledger(_RUNS).latest() or {"number": 0})["number"] + 1
-    with Scratch(store.spark, "dropped-files") as scratch:
+    with even_scans(store.spark), Scratch(store.spark, "dropped-files") as scratch:
         settled = union_by_name([store.read(DROPPED_FILES).where("loaded"), store.read(UNREADABLE_FILES)])
         unseen = scratch.keep(list_files(store.spark, folder).join(settled, list(_VERSION), "left_anti"))
-        turns = -(-(count := unseen.count()) // files_per_load)
+        turns, parsed = -(-(count := unseen.count()) // files_per_load), []
         for turn in range(turns):
             due = unseen.where(f"pmod(xxhash64(file), {turns}) = {turn}")
             if names := [row.file for row in due.select("file").collect()]:
-                _load(store, folder, due, names, period, run)
+                parsed.append(_parse(store, folder, due, names, scratch))
+        if parsed:
+            readable, lines = map(union_by_name, zip(*parsed, strict=True))
+            _replace_readings(store, readable, lines, period, run)
 
     files, is_current = store.read(DROPPED_FILES).where("loaded"), f"mark = {literal(period.today)}"
     store.write(STALE_DROPS, _marks(files).where(f"NOT ({is_current})"), observe={"people": "count(*)"})
