@@ -1,7 +1,10 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cache
 from pathlib import Path
@@ -110,6 +113,26 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the `rows` and `bytes` that its jobs wrote to shuffles."""
+    context, totals, tag = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(status.statusStore().lastStageAttempt, known))
+    assert stages
+    for stage in stages:
+        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def sql_result(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB with the raw feeds as views."""
     connection = duckdb.connect()

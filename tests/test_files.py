@@ -1,12 +1,13 @@
 """CSV, JSON and Parquet files from other systems. Their contents, broken lines included, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
-from tests.support import at, day, frame, values
+from tests.support import at, day, frame, shuffled, values
 from vitals.period import DEFAULT_PERIOD
 from vitals.plans.glucose import glucose_readings
 from vitals.plans.sleep import flat_sleeps
@@ -140,3 +141,14 @@ def test_layouts_combine_by_name(spark, tmp_path):
     frame(spark, "extra STRING, added DOUBLE, score DOUBLE, id INT", [("x", 3.0, 2.0, 2)]).write.parquet(new)
     combined = read_layouts(spark, [old, new], {"id": "INT", "score": "DOUBLE", "added": "DOUBLE"}, {"former": "score"})
     assert values(combined) == [(1, 1.0, None), (2, 2.0, 3.0)]
+
+
+def test_only_the_lines_of_records_with_a_line_break_are_shuffled(spark, tmp_path):
+    records = [f'{n},"two\nlines"' if n % 500 == 0 else f'{n},"one, line"' for n in range(5_000)]
+    (tmp_path / "plain.csv").write_text("\n".join(records[:2_500]))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(records[2_500:]).encode()))
+    # The second record with a line break then lies in two batches.
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "502"), Scratch(spark, "test") as scratch:
+        with shuffled(spark) as moved:
+            assert values(read_records(spark, str(tmp_path), scratch).texts, "text") == sorted(zip(records))
+    assert moved["rows"] < 100
