@@ -5,7 +5,7 @@ import logging
 
 import pytest
 
-from tests.support import at, day, frame, values
+from tests.support import at, day, frame, shuffled, values
 from vitals.cli import main
 from vitals.jobs import csv_import, payloads
 from vitals.operators.columns import summarise
@@ -114,3 +114,12 @@ def test_whatever_a_payload_holds_is_kept_and_new_fields_are_reported(store, tmp
     assert values(payloads.read_wide(store, "sleeps").selectExpr("variant_get(extra, '$[0]', 'int')"))[-1] == (1,)
     with pytest.raises(ValueError, match="over 2 fields"):
         payloads.read_wide(store, "rings", most_columns=2)
+
+
+def test_an_import_shuffles_no_plain_row(spark, store, tmp_path):
+    lines = [f'{n},"two\nlines"' if n % 500 == 0 else f"{n},plain" for n in range(3_000)]
+    folder = write(tmp_path / "in", {"a.csv": "\n".join(["", "id,note", *lines])})
+    with shuffled(spark) as moved:
+        csv_import.import_folder(store, "notes", folder)
+    assert values(csv_import.read_imported(store, "notes"), "id") == [(n,) for n in range(3_000)]
+    assert moved["rows"] < 300

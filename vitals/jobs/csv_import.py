@@ -75,15 +75,14 @@ def _headers_and_rows(store: Store, folder: str, scratch: Scratch) -> tuple[Data
     records = read_records(store.spark, folder, scratch)
     if cut_off := records.files.where("cut_off").first():
         raise ValueError(f"{cut_off.file} ends inside a quoted cell")
-    texts = scratch.keep(records.texts)
-    firsts = summarise(texts, ["file"], top=f"min({struct('block', 'line', 'text')})")
+    by_block = summarise(records.texts, ["file", "block"], line="min(line)")
+    tops = scratch.keep(summarise(by_block, ["file"], line="min_by(line, block)").select("line"))
     numbered = "concat(IF(name = '', 'column', name), '_', at + 1)"
     names = f"transform(names, (name, at) -> IF(name = '' OR array_position(names, name) <= at, {numbered}, name))"
-    named = derive(derive(firsts, names=header_cells("top.text")), headers=names)
-    headers = scratch.keep(project(named, "file", "headers", top_block="top.block", top_line="top.line"))
+    firsts = derive(records.texts.join(tops, "line", "left_semi"), names=header_cells("text"))
+    headers = scratch.keep(project(firsts, "file", headers=names))
     width = summarise(headers, [], width="max(size(headers))").first().width or 1
-    tops = project(headers, "file", block="top_block", line="top_line")
-    rows = texts.join(tops, tops.columns, "left_anti")
+    rows = records.texts.join(tops, "line", "left_anti")
     split = with_cells(derive(rows, surplus=f"IF({has_cells_beyond('text', width)}, text, NULL)"), width)
     return headers, derive(split, cells="array_append(cells, surplus)")
 
