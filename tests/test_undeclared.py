@@ -2,6 +2,7 @@
 
 import json
 import logging
+import random
 
 import pytest
 
@@ -123,3 +124,16 @@ def test_an_import_shuffles_no_plain_row(spark, store, tmp_path):
         csv_import.import_folder(store, "notes", folder)
     assert values(csv_import.read_imported(store, "notes"), "id") == [(n,) for n in range(3_000)]
     assert moved["rows"] < 300
+
+
+@pytest.mark.parametrize(("broadcast_seqs", "most_bytes"), [(10, 100_000), (0, 2_000_000)])
+def test_only_documents_with_copies_are_shuffled_while_they_are_few(
+    spark, store, tmp_path, monkeypatch, broadcast_seqs, most_bytes
+):
+    monkeypatch.setattr(payloads, "_BROADCAST_SEQS", broadcast_seqs, raising=False)
+    texts = [(seq, random.Random(seq).randbytes(2_000).hex()) for seq in range(250)]
+    lines = [json.dumps({"seq": seq, "user_id": 7, "text": text}) for seq, text in texts + texts[:2]]
+    with shuffled(spark) as moved:
+        payloads.flatten_feed(store, "notes", write(tmp_path / "in", {"a.json": "\n".join(lines)}))
+    assert values(store.read(payloads.values_of("notes")), "seq", "text_value") == texts
+    assert moved["bytes"] < most_bytes

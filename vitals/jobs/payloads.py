@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from vitals.functions.sql import literal
@@ -14,7 +15,7 @@ from vitals.jobs.validation import BROKEN_DOCUMENTS
 from vitals.operators.columns import derive, derive_once, project, summarise
 from vitals.operators.rows import dedup_latest
 from vitals.operators.variants import flatten_variants
-from vitals.session import Scratch, run_together
+from vitals.session import Scratch, even_scans, run_together
 from vitals.sources.landing import LANDED_NAMES
 from vitals.sources.schemas import FEED_COLUMNS, LOADER_COLUMNS, ddl, typed
 from vitals.sources.store import Ledger, Store, Table
@@ -33,11 +34,15 @@ VALUE_COLUMNS = {
 _AS_COLUMN = {"number": "number_value", "string": "text_value", "boolean": "text_value = 'true'", "list": "content"}
 
 _LOGGED_FIELDS = 100
+_BROADCAST_SEQS = 1_000_000
+
+# So many bytes of stored documents become about as many values as one task can sort in memory.
+_TASK_BYTES = 4 << 20
 
 
 def values_of(feed: str) -> Table:
     """The declaration of a feed's flattened payloads, as `flatten_variants` gives them."""
-    return Table(f"payload_values_{feed}", VALUE_COLUMNS, key=("field", "seq"), partition=None)
+    return Table(f"payload_values_{feed}", VALUE_COLUMNS, key=("field", "seq"), partition=None, compression="zstd")
 
 
 def fields_of(feed: str) -> Table:
@@ -76,6 +81,15 @@ def _documents(store: Store, folder: str) -> DataFrame:
     return derive(derive(parsed, **loaded), raw="IF(seq IS NULL, raw, NULL)")
 
 
+def _without_copies(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """One document per `seq`. Unless very many have copies, only those that do are shuffled and stored again."""
+    repeated = scratch.keep(summarise(documents, ["seq"], copies="count(*)").where("copies > 1").select("seq"))
+    if repeated.count() > _BROADCAST_SEQS:
+        return scratch.keep(dedup_latest(documents, ["seq"]), dense=True)
+    single, copied = (documents.join(F.broadcast(repeated), "seq", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(scratch.keep(dedup_latest(copied, ["seq"]), dense=True))
+
+
 def _report_fields(store: Store, feed: str) -> None:
     values = store.read(values_of(feed))
     found = summarise(values, ["field", "kind"], documents="count(*)", first_landed="min(landed_at)")
@@ -92,11 +106,11 @@ def flatten_feed(store: Store, feed: str, folder: str) -> None:
     Only `seq`, `user_id` and `landed_at` are known beforehand. Documents with one `seq` are copies and count once.
     Lines that are not an object with a `seq` are set aside.
     """
-    with Scratch(store.spark, "payloads") as scratch:
-        documents = scratch.keep(_documents(store, folder))
+    with even_scans(store.spark, _TASK_BYTES), Scratch(store.spark, "payloads") as scratch:
+        documents = scratch.keep(_documents(store, folder), dense=True)
         store.write(broken_of(feed), derive(documents.where("seq IS NULL"), feed=literal(feed)))
-        distinct = dedup_latest(project(documents.where("seq IS NOT NULL"), *LOADER_COLUMNS, "value"), ["seq"])
-        flat = flatten_variants(scratch.keep(distinct), list(LOADER_COLUMNS), scratch)
+        intact = project(documents.where("seq IS NOT NULL"), *LOADER_COLUMNS, "value")
+        flat = flatten_variants(_without_copies(intact, scratch), list(LOADER_COLUMNS), scratch)
         store.write(values_of(feed), flat.where(f"field NOT IN ({', '.join(map(literal, LOADER_COLUMNS))})"))
     _report_fields(store, feed)
 
@@ -104,7 +118,8 @@ def flatten_feed(store: Store, feed: str, folder: str) -> None:
 def flatten_feeds(store: Store, root: str) -> list[str]:
     """Flatten every subfolder as the feed of its name, and give those names."""
     feeds = Ledger(store.spark, root).subfolders()
-    run_together(store.spark, *(partial(flatten_feed, store, feed, f"{root}/{feed}") for feed in feeds))
+    with even_scans(store.spark, _TASK_BYTES):
+        run_together(store.spark, *(partial(flatten_feed, store, feed, f"{root}/{feed}") for feed in feeds))
     return feeds
 
 

@@ -31,7 +31,7 @@ def flatten_variants(objects: DataFrame, keys: Sequence[str], scratch: Scratch)
     while not levels or not objects.isEmpty():
         opened = project(objects, *keys, "field", f"explode({members_of('value')}) AS (name, member)")
         levels.append(project(opened, *keys, field="concat_ws('.', field, name)", value="member"))
-        objects = scratch.keep(levels[-1].where(f"{members_of('value')} IS NOT NULL"))
+        objects = scratch.keep(levels[-1].where(f"{members_of('value')} IS NOT NULL"), dense=True)
     leaves = union_by_name(levels).where(f"{members_of('value')} IS NULL")
     sized = derive(leaves, length="array_size(try_cast(value AS ARRAY<VARIANT>))")
     scalar_kind = switch("schema_of_variant(value)", _SCALAR_KINDS, otherwise="'number'")
