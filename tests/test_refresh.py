@@ -22,6 +22,7 @@ from vitals.jobs.refresh import (
 from vitals.jobs.validation import BROKEN_DOCUMENTS, stored_findings
 from vitals.period import Period
 from vitals.plans import glucose, training
+from vitals.session import setting
 from vitals.sources import tables
 from vitals.sources.store import partition_of
 
@@ -227,3 +228,12 @@ def test_a_landing_folder_may_lack_feeds_and_hold_broken_lines(store, tmp_path,
     assert set(report.refreshed) == {"body_daily", "journal_daily", *derived}
     assert values(store.read(tables.DASHBOARD_DAILY), "date", "weight", "stretch") == [(day("05-01"), 70.0, "Yes")]
     assert values(store.read(BROKEN_DOCUMENTS), "feed", "raw") == [("body_series", document[:30])]
+
+
+def test_a_refresh_reads_in_small_tasks_and_leaves_the_session_as_it_was(spark, store):
+    key, seen = "spark.sql.files.maxPartitionBytes", []
+    before, step = spark.conf.get(key), Step(tables.BODY_DAILY, lambda *_: seen.append(spark.conf.get(key)))
+    run(store, FIRST_NIGHT, step)
+    with setting(spark, key, "1m"):
+        run(store, SECOND_NIGHT, step)
+    assert (seen, spark.conf.get(key)) == ([str(16 << 20), "1m"], before)

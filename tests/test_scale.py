@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import day, table_rows
+from vitals.jobs import publish
 from vitals.operators.incremental import lookback_cuts, lookback_refresh
 from vitals.operators.rows import dedup_latest
 from vitals.period import DEFAULT_PERIOD
@@ -13,7 +16,7 @@ from vitals.plans.cleaning import Cleaned
 from vitals.queries.catalog import QUERIES
 from vitals.session import setting
 from vitals.sources.feeds import parquet_feeds
-from vitals.sources.tables import ACTIVITIES
+from vitals.sources.tables import ACTIVITIES, BODY_DAILY
 
 LAZY_QUERIES = (
     *("scorecard_digest", "overview_weekly", "day_detail", "driver_correlations", "source_coverage"),
@@ -94,3 +97,14 @@ def test_the_dashboard_picks_the_versions_of_sleeps_and_of_workouts_once(spark,
 )
 def test_a_feed_that_is_needed_twice_is_not_scanned_again(spark, data_dir, plan_of, name, feed):
     assert f"{feed}.parquet" not in plan_of(QUERIES[name](spark, data_dir), "formatted")
+
+
+def test_a_csv_copy_is_sorted_before_its_numbers_become_text(spark, store, plan_of, monkeypatch):
+    days = [{"user_id": user, "date": day(date), "weight": 70.0} for date in ("06-01", "05-01") for user in (2, 1)]
+    store.write(BODY_DAILY, table_rows(spark, BODY_DAILY, days))
+    write, plans = store.write, []
+    monkeypatch.setattr(store, "write", lambda table, rows: (plans.append(plan_of(rows)), write(table, rows)))
+    publish.export_csv(store, BODY_DAILY)
+    assert re.search("(?s)Generate .*Sort .*Exchange", plans[0])
+    (copy,) = Path(*store.folders(publish.csv_copy(BODY_DAILY))).glob("*.csv")
+    assert copy.read_text().split()[1:] == sorted(f"{row['user_id']},{row['date']},70.0," for row in days)

@@ -18,12 +18,16 @@ SHEET_SHARDS = 16
 def csv_copy(table: Table) -> Table:
     """The declaration of a table's spreadsheet-ready copy; `Store.folders` tells where its files are."""
     columns = {name: "STRING" if sql_type == "DOUBLE" else sql_type for name, sql_type in table.columns.items()}
-    return Table(f"{table.name}_csv", columns, table.key, partition=None, clustered=True, file_format="csv")
+    return Table(f"{table.name}_csv", columns, key=(), partition=None, file_format="csv")
 
 
 def export_csv(store: Store, table: Table) -> None:
-    """Replace a table's CSV copy, which has a header, plain numbers, and empty cells for nulls."""
-    store.write(csv_copy(table), as_text(store.read(table)))
+    """Replace a table's CSV copy, which has a header, plain numbers, and empty cells for nulls.
+
+    Rows are clustered and sorted by the table's key while they are still numbers, which are smaller than their texts.
+    """
+    ordered = store.read(table).hint("rebalance", *table.key[:1]).sortWithinPartitions(*table.key)
+    store.write(csv_copy(table), as_text(ordered))
     logger.info("Exported %s to %s", table.name, ", ".join(store.folders(csv_copy(table))))
 
 
