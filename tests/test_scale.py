@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import day, table_rows
 from vitals.jobs import publish
+from vitals.operators.daily import join_daily_sources
 from vitals.operators.incremental import lookback_cuts, lookback_refresh
 from vitals.operators.rows import dedup_latest
 from vitals.period import DEFAULT_PERIOD
@@ -108,3 +109,13 @@ def test_a_csv_copy_is_sorted_before_its_numbers_become_text(spark, store, plan_
     assert re.search("(?s)Generate .*Sort .*Exchange", plans[0])
     (copy,) = Path(*store.folders(publish.csv_copy(BODY_DAILY))).glob("*.csv")
     assert copy.read_text().split()[1:] == sorted(f"{row['user_id']},{row['date']},70.0," for row in days)
+
+
+def test_daily_sources_are_sorted_packed_and_unused_columns_are_not_read(spark, tmp_path, plan_of):
+    days = spark.range(3).selectExpr("id AS user_id", "DATE'2024-05-01' AS date")
+    for name in "abc":
+        metrics = (f"string(user_id + {n}) AS {name}_metric_{n}" for n in range(10))
+        days.selectExpr("*", *metrics).write.save(f"{tmp_path}/{name}")
+    joined = join_daily_sources(spark.read.load(f"{tmp_path}/{name}") for name in "abc")
+    assert re.findall(r"\) Sort\nInput \[(\d+)\]", plan_of(joined, "formatted")) == ["5"]
+    assert set(re.findall(r"\w_metric_\d", plan_of(joined.select("b_metric_3"), "formatted"))) == {"b_metric_3"}
