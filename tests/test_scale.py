@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import day, table_rows
+from tests.records import timed_meal
+from tests.support import day, feeds_of, shuffled, table_rows
 from vitals.jobs import publish
 from vitals.operators.daily import join_daily_sources
 from vitals.operators.incremental import lookback_cuts, lookback_refresh
 from vitals.operators.rows import dedup_latest
 from vitals.period import DEFAULT_PERIOD
+from vitals.plans import meals
 from vitals.plans.cleaning import Cleaned
 from vitals.queries.catalog import QUERIES
 from vitals.session import setting
@@ -119,3 +121,16 @@ def test_daily_sources_are_sorted_packed_and_unused_columns_are_not_read(spark,
     joined = join_daily_sources(spark.read.load(f"{tmp_path}/{name}") for name in "abc")
     assert re.findall(r"\) Sort\nInput \[(\d+)\]", plan_of(joined, "formatted")) == ["5"]
     assert set(re.findall(r"\w_metric_\d", plan_of(joined.select("b_metric_3"), "formatted"))) == {"b_metric_3"}
+
+
+@pytest.mark.parametrize("match", [meals.nearest_readings, meals.meal_response, meals.meal_rises, meals.worst_meals])
+def test_matching_meals_shuffles_the_readings_once_and_builds_no_hash_table(spark, plan_of, match):
+    time = "timestampadd(MINUTE, 15 * id, TIMESTAMP_NTZ'2024-05-01 00:00:00') AS ts"
+    readings = spark.range(5_000).selectExpr("id AS seq", "1L AS user_id", time, "double(id) AS glucose")
+    eaten = feeds_of(spark, timed_meals=[timed_meal("05-01 23:50")])("timed_meals")
+    matched = match(meals.clean_meals(eaten, DEFAULT_PERIOD), readings)
+    assert "HashAggregate" not in plan_of(matched)
+    with shuffled(spark) as moved:
+        (meal,) = matched.collect()
+    assert (meal.glucose, meal.asDict().get("max_glucose_2h", 103.0)) == (95.0, 103.0)
+    assert moved["rows"] < 6_000
