@@ -69,3 +69,13 @@ def test_a_parent_of_most_nodes_that_is_no_root(spark):
         scattered = frame(spark, "a long, b long", links).repartition(8, "a")
         result = connected_components(scattered, scratch, shard_links=400).collect()
     assert sorted(result) == [(node, 0) for node in range(1, 3_000)]
+
+
+@pytest.mark.parametrize("key", ["nullif(id, 0)", "named_struct('id', id, 'variant', -id)"])
+def test_rows_are_narrowed_to_a_tables_keys_without_losing_one(spark, key):
+    rows = spark.range(100_000).selectExpr("id", f"{key} AS key")
+    narrowed = joins.perhaps_among(rows, rows.where("id % 5 = 0"), "key")
+    found = [row.id for row in narrowed.collect()]
+    assert narrowed.columns == rows.columns
+    assert sorted(n for n in found if n % 5 == 0) == list(range(0, 100_000, 5))
+    assert len(found) < 20_200

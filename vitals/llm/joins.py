@@ -7,6 +7,7 @@ from vitals.llm.frames import spare_name
 
 _HOT_KEYS = 10_000
 _LEAST_HOT_USES = 1_000
+_BITMAPS, _BITMAP_BYTES = 1 << 14, 1 << 9
 
 
 def with_entry(
@@ -34,3 +35,17 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, uses: str, spread:
     entry = spare_name()
     found = with_entry(rows, F.col(key), F.col(spread), table, key, uses, entry).where(F.col(entry).isNotNull())
     return found.withColumns({name: F.col(entry)[name] for name in table.drop(key, uses).columns}).drop(entry)
+
+
+def perhaps_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` the table has, and few others, so that a join which follows has less to shuffle.
+
+    The keys' hashes are marked in bitmaps of 8 MB in all, which are broadcast. More keys only let more rows through.
+    """
+    number, bit, bitmap = spare_name(), spare_name(), spare_name()
+    cell = {number: F.pmod(F.xxhash64(key), F.lit(_BITMAPS)), bit: F.pmod(F.hash(key), F.lit(8 * _BITMAP_BYTES))}
+    marked = F.substring(F.bitmap_construct_agg(F.col(bit).cast("long")), 1, _BITMAP_BYTES)
+    bitmaps = table.select(key).withColumns(cell).repartition(number).groupBy(number).agg(marked.alias(bitmap))
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumns(cell).join(F.broadcast(bitmaps), number)
+    return placed.where(F.getbit(byte, F.col(bit) % 8) == 1).drop(number, bit, bitmap)

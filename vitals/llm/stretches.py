@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitals.llm.arrays import Ragged, is_space, offsets_of, owners, scramble, split_runs
 from vitals.llm.frames import text_function, text_of
-from vitals.llm.joins import spread_join, with_entry
+from vitals.llm.joins import perhaps_among, spread_join, with_entry
 from vitals.session import Scratch, materialize
 
 _BASE = 0x9E3779B97F4A7C15
@@ -93,8 +93,8 @@ def repeated_stretches(ranked: DataFrame, size: int, keep_in: Scratch | None = N
 
 
 def _sharing_anchors(segments: DataFrame, scratch: Scratch) -> DataFrame:
-    shared = segments.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1")
-    return spread_join(segments, scratch.keep(shared), "anchor", uses="uses", spread="place")
+    shared = scratch.keep(segments.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"))
+    return spread_join(perhaps_among(segments, shared, "anchor"), shared, "anchor", uses="uses", spread="place")
 
 
 def _with_repeated(units: DataFrame, scratch: Scratch) -> DataFrame:
@@ -111,7 +111,8 @@ def _windows_of(segments: DataFrame, ranked: DataFrame, size: int, scratch: Scra
     """One row for each window of the segments. Only the texts that hold one of them are hashed again."""
     order = ranked.drop("text").columns
     listed = F.collect_set(F.struct("anchor", "place.position", "windows")).alias("wanted")
-    holders = ranked.join(scratch.keep(segments.groupBy("place.document").agg(listed)), "document")
+    wanted = scratch.keep(segments.groupBy("place.document").agg(listed))
+    holders = perhaps_among(ranked, wanted, "document").join(wanted, "document")
     digests = text_function(lambda texts: _Windows(texts, size).digests(), "array<long>", _HASHED_BYTES)
     hashed = holders.select(*order, "wanted", digests(text_of("text")).alias("digests"))
     parts = "transform(wanted, s -> struct(s.anchor, s.position, slice(digests, int(s.position) + 1, int(s.windows))))"
