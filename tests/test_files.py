@@ -152,3 +152,17 @@ def test_only_the_lines_of_records_with_a_line_break_are_shuffled(spark, tmp_pat
         with shuffled(spark) as moved:
             assert values(read_records(spark, str(tmp_path), scratch).texts, "text") == sorted(zip(records))
     assert moved["rows"] < 100
+
+
+def test_lines_stay_in_place_where_the_session_broadcasts_nothing(spark, tmp_path):
+    records = [f"{n},plain" for n in range(3_000)]
+    records[1_500] = '1500,"' + "\n".join(["x" * 5_000] * 5) + '"'
+    (tmp_path / "large.csv").write_text("\n".join(records))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "16k"),
+        Scratch(spark, "test") as scratch,
+        shuffled(spark) as moved,
+    ):
+        assert values(read_records(spark, str(tmp_path), scratch).texts, "text") == sorted(zip(records))
+    assert moved["rows"] < 100
