@@ -22,7 +22,7 @@ from vitals.operators.observing import Observed
 from vitals.operators.rows import dedup_latest, salted_join, union_by_name
 from vitals.period import Period
 from vitals.plans.sleep import SLEEP, SLEEP_DATE, WAKE_TIME, first_wake_times
-from vitals.session import Scratch, cached, run_together
+from vitals.session import Scratch, cached, lean_tasks, run_together
 from vitals.sources import tables
 from vitals.sources.feeds import Feeds, parquet_feeds, streamed_feeds
 from vitals.sources.keyed import KeyedTable, lookup, upsert
@@ -149,7 +149,8 @@ class Archive:
 
     def add(self, landed: Feeds, tag: str) -> None:
         """Archive newly landed rows whole, undated ones and copies too. A load that is repeated needs the same tag."""
-        run_together(self.store.spark, *(partial(self._add_group, group, landed, tag) for group in _FEED_GROUPS))
+        with lean_tasks(self.store.spark):
+            run_together(self.store.spark, *(partial(self._add_group, group, landed, tag) for group in _FEED_GROUPS))
 
     def add_unseen_files(self, folder: str) -> dict[str, Exception]:
         """Archive the files that have been added to a folder of raw feeds since the last call; no other is opened.
@@ -170,7 +171,8 @@ class Archive:
             except Exception as error:
                 failed.update(dict.fromkeys(group, error))
 
-        run_together(self.store.spark, *(partial(catch_up, group) for group in _FEED_GROUPS))
+        with lean_tasks(self.store.spark):
+            run_together(self.store.spark, *(partial(catch_up, group) for group in _FEED_GROUPS))
         return failed
 
     def from_cuts(self, feed: str) -> DataFrame:
@@ -194,7 +196,9 @@ class Archive:
             logger.info("%s: %d rows are archived, %d were fetched.", feed, *counts.values())
             return rows, counts
 
-        fetched, counts = zip(*run_together(self.store.spark, *(partial(fetch_feed, f) for f in SUPPLIES)), strict=True)
+        with lean_tasks(self.store.spark):
+            results = run_together(self.store.spark, *(partial(fetch_feed, feed) for feed in SUPPLIES))
+        fetched, counts = zip(*results, strict=True)
         number = (last_fetch(self.store) or {"number": 0})["number"] + 1
         self.store.ledger(_FETCHES).add(number, **dict(zip(SUPPLIES, counts, strict=True)))
         return dict(zip(SUPPLIES, fetched, strict=True))
