@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support import feeds_of
+from vitals.jobs import reports
 from vitals.jobs.archive import Archive
 from vitals.jobs.refresh import STEPS, refresh
 from vitals.period import DEFAULT_PERIOD
@@ -48,3 +49,9 @@ def test_archiving_fetching_and_refreshing(spark, store, limits_at_writes):
     failed = refresh(feeds, store, DEFAULT_PERIOD, [STEPS["body_daily"]]).failed
     assert isinstance(failed["body_daily"], InterruptedError)
     assert limits_at_writes == {LEAN}
+
+
+def test_publishing_studies(spark, store, limits_at_writes):
+    with pytest.raises(InterruptedError):
+        reports.publish_studies(store, *map(feeds_of(spark), ("workout_log", "timed_meals")), DEFAULT_PERIOD)
+    assert limits_at_writes == {LEAN}
