@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.records import timed_meal
-from tests.support import day, feeds_of, shuffled, table_rows
+from tests.support import day, feeds_of, frame, shuffled, table_rows, values
 from vitals.jobs import publish
 from vitals.operators.daily import join_daily_sources
 from vitals.operators.incremental import lookback_cuts, lookback_refresh
@@ -134,3 +134,19 @@ def test_matching_meals_shuffles_the_readings_once_and_builds_no_hash_table(spar
         (meal,) = matched.collect()
     assert (meal.glucose, meal.asDict().get("max_glucose_2h", 103.0)) == (95.0, 103.0)
     assert moved["rows"] < 6_000
+
+
+def test_whole_daily_sources_are_joined_with_one_aggregate_each(spark, plan_of):
+    first, second = day("05-01"), day("05-02")
+    sources = [
+        frame(spark, "user_id long, date date, a double, b string", [(1, first, 1.5, "x"), (2, first, None, None)]),
+        frame(spark, "user_id long, date date, c double, d string", [(1, first, None, "y"), (1, second, 2.0, None)]),
+    ]
+    joined = join_daily_sources(sources, whole=True)
+    assert plan_of(joined).count("partial_max(") == 2
+    assert joined.dtypes == join_daily_sources(sources).dtypes
+    assert values(joined) == [
+        (1, first, 1.5, "x", None, "y"),
+        (1, second, None, None, 2.0, None),
+        (2, first, None, None, None, None),
+    ]
