@@ -55,3 +55,9 @@ def test_publishing_studies(spark, store, limits_at_writes):
     with pytest.raises(InterruptedError):
         reports.publish_studies(store, *map(feeds_of(spark), ("workout_log", "timed_meals")), DEFAULT_PERIOD)
     assert limits_at_writes == {LEAN}
+
+
+def test_reporting_days(store, tmp_path, limits_at_writes):
+    with pytest.raises(InterruptedError):
+        reports.report_days(store, str(tmp_path / "report"))
+    assert limits_at_writes == {LEAN}
