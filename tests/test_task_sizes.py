@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.support import feeds_of
+from tests.support import feeds_of, write_feed
 from vitals.jobs import reports
 from vitals.jobs.archive import Archive
 from vitals.jobs.refresh import STEPS, refresh
 from vitals.period import DEFAULT_PERIOD
+from vitals.queries.refreshes import integrated_change_merge
 from vitals.session import lean_tasks, setting
+from vitals.sources.schemas import FEED_COLUMNS
 
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 LEAN = (str(16 << 20), "8000")
@@ -61,3 +63,11 @@ def test_reporting_days(store, tmp_path, limits_at_writes):
     with pytest.raises(InterruptedError):
         reports.report_days(store, str(tmp_path / "report"))
     assert limits_at_writes == {LEAN}
+
+
+def test_merging_changes(spark, tmp_path, limits_at_writes):
+    for feed in FEED_COLUMNS:
+        write_feed(tmp_path / f"{feed}.parquet", feed, [])
+    with pytest.raises(InterruptedError):
+        integrated_change_merge(spark, str(tmp_path))
+    assert limits_at_writes == {LEAN}

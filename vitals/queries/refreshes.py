@@ -23,7 +23,7 @@ from vitals.period import DEFAULT_PERIOD, Period
 from vitals.plans import body, quality
 from vitals.plans.cleaning import Cleaned
 from vitals.queries.inputs import as_store, read_table, read_tables
-from vitals.session import Scratch, materialize, new_folder
+from vitals.session import Scratch, lean_tasks, materialize, new_folder
 from vitals.sources import tables
 from vitals.sources.csv_files import read_csv, write_csv
 from vitals.sources.feeds import as_landed_by, parquet_feeds
@@ -180,9 +180,12 @@ def integrated_change_merge(
 ) -> DataFrame:
     """Merge only the changed days into a stored integrated table, and return the inserts, updates and deletes."""
     feeds, store, table = parquet_feeds(spark, data_dir), Store.new(spark), tables.INTEGRATED_DAILY
-    store.write(table, Cleaned(as_landed_by(feeds, earlier), replace(period, today=earlier)).integrated_daily)
-    changes = materialize(change_set(store.read(table), Cleaned(feeds, period).integrated_daily, PERSON_DAY), "changes")
-    merges.apply_changes(store, table, changes)
+    old = Cleaned(as_landed_by(feeds, earlier), replace(period, today=earlier), whole=True).integrated_daily
+    new = Cleaned(feeds, period, whole=True).integrated_daily
+    with lean_tasks(spark, sized_by=new):
+        store.write(table, old)
+        changes = materialize(change_set(store.read(table), new, PERSON_DAY), "changes")
+        merges.apply_changes(store, table, changes)
     return changes.drop("new")
 
 
