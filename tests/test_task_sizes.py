@@ -3,14 +3,15 @@
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.support import feeds_of, write_feed
-from vitals.jobs import reports
+from tests.support import feeds_of, table_rows, write_feed
+from vitals.jobs import publish, reports
 from vitals.jobs.archive import Archive
 from vitals.jobs.refresh import STEPS, refresh
 from vitals.period import DEFAULT_PERIOD
 from vitals.queries.refreshes import integrated_change_merge
 from vitals.session import lean_tasks, setting
 from vitals.sources.schemas import FEED_COLUMNS
+from vitals.sources.tables import BODY_DAILY
 
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 LEAN = (str(16 << 20), "8000")
@@ -71,3 +72,18 @@ def test_merging_changes(spark, tmp_path, limits_at_writes):
     with pytest.raises(InterruptedError):
         integrated_change_merge(spark, str(tmp_path))
     assert limits_at_writes == {LEAN}
+
+
+def test_publishing_a_table(spark, store, limits_at_writes):
+    with pytest.raises(InterruptedError):
+        publish.publish(store, BODY_DAILY, table_rows(spark, BODY_DAILY, []))
+    assert limits_at_writes == {LEAN}
+
+
+def test_shuffle_partitions_follow_the_files(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism + 20
+    (tmp_path / "odd name 100%.txt").write_text("line\n" * 200 * tasks)
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with lean_tasks(spark, spark.read.text(str(tmp_path)), task_bytes=1_000):
+        assert spark.conf.get(key) == str(tasks)
+    assert spark.conf.get(key, None) is None

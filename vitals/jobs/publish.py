@@ -8,6 +8,7 @@ from vitals.functions.sql import struct
 from vitals.operators import PERSON_DAY
 from vitals.operators.grids import as_text, grid_export
 from vitals.plans.quality import EXTENT
+from vitals.session import lean_tasks
 from vitals.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -41,9 +42,10 @@ def write_summarised(store: Store, table: Table, rows: DataFrame) -> None:
 
 
 def publish(store: Store, table: Table, rows: DataFrame) -> None:
-    """Replace a daily table and its CSV copy."""
-    write_summarised(store, table, rows)
-    export_csv(store, table)
+    """Replace a daily table and its CSV copy. More input means more tasks, not larger ones."""
+    with lean_tasks(store.spark, sized_by=rows):
+        write_summarised(store, table, rows)
+        export_csv(store, table)
 
 
 def sheets_of(table: Table) -> Table:
