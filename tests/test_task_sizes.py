@@ -7,6 +7,7 @@ from tests.support import feeds_of, table_rows, write_feed
 from vitals.jobs import publish, reports
 from vitals.jobs.archive import Archive
 from vitals.jobs.refresh import STEPS, refresh
+from vitals.operators import temporal
 from vitals.period import DEFAULT_PERIOD
 from vitals.queries.refreshes import integrated_change_merge
 from vitals.session import lean_tasks, setting
@@ -87,3 +88,15 @@ def test_shuffle_partitions_follow_the_files(spark, tmp_path):
     with lean_tasks(spark, spark.read.text(str(tmp_path)), task_bytes=1_000):
         assert spark.conf.get(key) == str(tasks)
     assert spark.conf.get(key, None) is None
+
+
+def test_the_tasks_that_sort_readings_follow_their_files(spark, tmp_path, mounted, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    readings = spark.range(20_000).selectExpr("id AS user_id", "TIMESTAMP_NTZ'2024-05-01 08:00:00' AS ts")
+    readings.write.parquet(str(tmp_path / "readings"))
+    size = sum(file.stat().st_size for file in tmp_path.glob("readings/*.parquet"))
+    monkeypatch.setattr(temporal, "_TASK_BYTES", size // tasks)
+    instants = temporal.daily_instants(spark.read.parquet(f"{mounted}/readings"), readings="count(*)")
+    per_task = instants.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert per_task.sum() == 20_000
+    assert per_task.max() < 2 * 20_000 / tasks

@@ -13,9 +13,13 @@ from vitals.functions.sql import over, struct
 from vitals.functions.times import day_of, epoch_seconds, interval, seconds_between
 from vitals.operators import PERSON, PERSON_DAY
 from vitals.operators.columns import derive, project, summarise
+from vitals.session import tasks_for
 
 PERSON_INSTANT = ("user_id", "ts")
 
+# So many bytes of Parquet hold under a million readings, which one task sorts in about 100 MB.
+_TASK_BYTES = 4 << 20
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _NEIGHBOURS = {
     "before": f"lag(point) IGNORE NULLS {over(PERSON_DAY, 'ts')}",
@@ -50,10 +54,11 @@ def forward_peak(instants: DataFrame, value: str, span: timedelta, name: str) ->
 def daily_instants(rows: DataFrame, **measures: str) -> DataFrame:
     """Reduce rows to instants with a `date`, inside the shuffle by person and day that the windows here need anyway.
 
-    Where few rows share a time, reducing them beforehand only adds a shuffle and a hash table of all rows.
+    Where few rows share a time, reducing them beforehand only adds a shuffle and a hash table of all rows. The number
+    of tasks follows the input files: Spark would size them by the shuffle, which is far smaller than the sorted rows.
     """
     dated = rows if "date" in rows.columns else derive(rows, date=day_of("ts"))
-    return summarise(dated.repartition(*PERSON_DAY), [*PERSON_DAY, "ts"], **measures)
+    return summarise(dated.repartition(tasks_for(rows, _TASK_BYTES), *PERSON_DAY), [*PERSON_DAY, "ts"], **measures)
 
 
 def daily_instants_with_peak(rows: DataFrame, value: str, span: timedelta, name: str, **measures: str) -> DataFrame:
