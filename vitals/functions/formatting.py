@@ -1,5 +1,7 @@
 """Numbers as the text that dashboards and spreadsheets show."""
 
+from collections.abc import Sequence
+
 from vitals.functions.numbers import round_half_even
 from vitals.functions.sql import literal
 
@@ -48,7 +50,18 @@ def sleep_length(seconds: str) -> str:
     return f"IF({seconds} IS NULL, NULL, {_hours_and_minutes(seconds, '%dh %dm')})"
 
 
+def cast_number(value: str) -> str:
+    """A double as Spark prints it, but without a minus on zero. Very large and very small ones get an exponent."""
+    return f"CAST({value} + 0D AS STRING)"
+
+
+def cast_plainly(values: Sequence[str]) -> str:
+    """Whether `cast_number` writes all of these doubles in plain decimal notation. Nulls do not count."""
+    largest = f"greatest(1D, {', '.join(f'abs({value})' for value in values)})"
+    smallest = f"least(1D, {', '.join(f'IF({value} = 0, 1D, abs({value}))' for value in values)})"
+    return f"({largest} < 1E7 AND {smallest} >= 1E-3)"
+
+
 def plain_number(value: str) -> str:
     """The fewest digits that keep a double's value, with at least one decimal and never an exponent."""
-    prints_plainly = f"{value} = 0 OR (abs({value}) >= 1E-3 AND abs({value}) < 1E7)"
-    return f"IF({prints_plainly}, CAST({value} + 0D AS STRING), format_number({value}, {literal(_PLAIN_DECIMAL)}))"
+    return f"IF({cast_plainly([value])}, {cast_number(value)}, format_number({value}, {literal(_PLAIN_DECIMAL)}))"

@@ -28,7 +28,7 @@ def export_csv(store: Store, table: Table) -> None:
     Rows are clustered and sorted by the table's key while they are still numbers, which are smaller than their texts.
     """
     ordered = store.read(table).hint("rebalance", *table.key[:1]).sortWithinPartitions(*table.key)
-    store.write(csv_copy(table), as_text(ordered))
+    store.write(csv_copy(table), as_text(ordered, by_column=True))
     logger.info("Exported %s to %s", table.name, ", ".join(store.folders(csv_copy(table))))
 
 
