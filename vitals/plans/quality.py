@@ -137,14 +137,22 @@ def column_completeness(days: DataFrame) -> DataFrame:
 
 
 def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each person's number of rows and of days, and their first and last date, in each of the named tables."""
+    """Each person's number of rows and of days, and their first and last date, in each of the named tables.
+
+    Days are counted exactly, as the bits of one number per 64 days. Counting distinct dates would shuffle every day.
+    """
+    numbered = union_by_name(
+        project(rows, *PERSON_DAY, number=str(number), block="shiftright(unix_date(date), 6)")
+        for number, rows in enumerate(tables.values())
+    )
+    blocks = summarise(numbered, ["number", *PERSON, "block"], **EXTENT, days="bit_or(1L << (unix_date(date) & 63))")
     return summarise(
-        source_dates(tables).withColumnRenamed("source", "table_name"),
+        derive(blocks, table_name=f"{array(map(literal, tables))}[number]"),
         ["table_name", *PERSON],
-        row_count="count(*)",
-        day_count="count(DISTINCT date)",
-        first_date="min(date)",
-        last_date="max(date)",
+        row_count="coalesce(sum(row_count), 0)",
+        day_count="coalesce(sum(bit_count(days)), 0)",
+        first_date="min(first_date)",
+        last_date="max(last_date)",
     )
 
 
